@@ -13,6 +13,8 @@ SETTINGS = {
     # XML and readings shrink tenfold and more on disk, so even small files are worth splitting.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
+    # Waves and micro-batches repeat their plans; keep the compiled code of all their stages.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording a Python call site for each column expression slows planning down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

@@ -1,0 +1,39 @@
+"""Every ready-made job with an exact answer, against SQL or brute force on the sample tables."""
+
+import json
+
+import pytest
+
+from gaugeflow.queries import sql
+from gaugeflow.queries.catalog import jobs
+from tests.brute import jobs as brute
+from tests.brute.collector import runs_of
+from tests.brute.parsing import state_document
+from tests.helpers import assert_rows, rows_of
+
+JOBS = jobs()
+
+
+@pytest.mark.parametrize("name", sql.names())
+def test_job_matches_its_sql(spark, data_dir, duck, name):
+    result, expected = JOBS[name](spark, data_dir), duck.sql(sql.statement(name))
+    assert result.columns == expected.columns
+    assert_rows(result, expected.fetchall())
+
+
+@pytest.mark.parametrize("name", sorted(JOBS.keys() & vars(brute).keys()))
+def test_job_matches_brute_force(spark, data_dir, network, name):
+    assert_rows(JOBS[name](spark, data_dir), getattr(brute, name)(network))
+
+
+def test_exported_documents_import_as_the_same_state(spark, data_dir, network):
+    exported = {path: rest for path, *rest in rows_of(JOBS["state_to_json"](spark, data_dir))}
+    states = network.states()
+    assert len(exported) == len(states)
+    for (code, variable), series in states.items():
+        body, status, range_count = exported[f"meta/{variable}/{code}.json"]
+        ranges = [(*run, "has_data") for run in runs_of(series.data_days)]
+        ranges += [(*run, "empty") for run in runs_of(series.empty_days)]
+        ranges.sort(key=lambda bounds: bounds[0])
+        assert state_document(body) == ((code, variable, *series.state), ranges)
+        assert (status, range_count, len(json.loads(body))) == (series.status, len(ranges), 8)
