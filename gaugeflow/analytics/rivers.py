@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import peak, varies
 from gaugeflow.functions.times import date_of, duration
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import lookup, narrow
 from gaugeflow.operators.nearest import nearest_stations
 from gaugeflow.operators.readings import daily_flow, daily_rain, filled, plausible_readings
 from gaugeflow.operators.sequences import collapse_runs, exact_percentile, time_block
@@ -127,17 +127,17 @@ def rain_response(
 ) -> DataFrame:
     """The correlation of each river's daily flow with earlier rain at its nearest gauge."""
     matches = materialize(nearest_gauges(pool, stations, 1).select("station_code", "gauge_code"))
-    rain = daily_rain(pool).withColumnRenamed("station_code", "gauge_code")
-    rain = rain.join(matches.select("gauge_code").distinct(), "gauge_code", "left_semi")
+    gauges = matches.select(F.col("gauge_code").alias("station_code"))
+    rain = daily_rain(narrow(pool, gauges, ["station_code"]))
     spread = F.stddev_pop("flow") * F.stddev_pop("rain_mm")
     correlation = F.try_divide(F.covar_pop("flow", "rain_mm"), spread)
     bounded = F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0))
     return (
-        daily_flow(pool)
+        daily_flow(narrow(pool, matches, ["station_code"]))
         .join(matches, "station_code")
         .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
         .withColumn("reading_date", F.date_sub("reading_date", F.col("lag_days")))
-        .join(rain, ["gauge_code", "reading_date"])
+        .join(rain.withColumnRenamed("station_code", "gauge_code"), ["gauge_code", "reading_date"])
         .groupBy("station_code", "lag_days", "gauge_code")
         .agg(
             F.count("*").alias("pairs"),

@@ -37,6 +37,17 @@ def lookup(
     return shares.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
+def narrow(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
+    """Drop the facts of unwanted keys if that needs no shuffle, and otherwise keep them all.
+
+    This saves work ahead of an aggregation whose result is joined to the wanted keys anyway.
+    """
+    keys = wanted.select(*on)
+    if _estimated_bytes(keys) > _broadcast_threshold(keys):
+        return facts
+    return facts.join(F.broadcast(keys), list(on), "left_semi")
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 

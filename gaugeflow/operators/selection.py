@@ -34,9 +34,8 @@ def select_stations(valid: DataFrame, stations: DataFrame, geography: Geography)
     Where ``stations`` has an ``inventory_kind``, each request only sees the inventory that it
     draws on. Where it has a ``record_id``, each record is judged on its own.
     """
-    requests = valid.withColumns(
-        {"wanted_type": F.col("station_type"), "wanted_inventory": inventory_kind_for()}
-    )
+    requests = valid.withColumn("wanted_inventory", inventory_kind_for())
+    requests = requests.withColumnRenamed("station_type", "wanted_type")
     record = [*_record_key(stations), "station_type"]
     candidates = stations.select(*record, *POSITION)
     count, by_code, by_zone = valid.agg(
@@ -45,7 +44,7 @@ def select_stations(valid: DataFrame, stations: DataFrame, geography: Geography)
 
     branches = [_in_boxes(requests, candidates, count)]
     if by_code:
-        branches.append(_with_codes(requests, candidates))
+        branches.append(listed_entries(requests).join(candidates, "station_code"))
     if by_zone:
         branches.append(_in_zones(requests, candidates, geography, by_zone))
     pairs = reduce(DataFrame.unionByName, [branch.select(*_WANTS, *record) for branch in branches])
@@ -97,18 +96,16 @@ def shared_demand(demand: DataFrame) -> DataFrame:
     )
 
 
+def listed_entries(valid: DataFrame) -> DataFrame:
+    """One row per request that lists stations and ``station_code`` on its list."""
+    entries = valid.where(selects_by(CODES)).withColumn("station_code", F.explode(listed_codes()))
+    return entries.drop("selection")
+
+
 def listed_code_holdings(valid: DataFrame, stations: DataFrame, pool: DataFrame) -> DataFrame:
-    """For each code in a request's station list: is it ``selected``, and what does the pool hold?"""
+    """For each code on a request's list: whether it is ``selected``, and what the pool holds."""
     entry = ["request_id", "station_code"]
-    listed = materialize(
-        valid.where(selects_by(CODES)).select(
-            "request_id",
-            "variable",
-            *DATE_RANGE,
-            F.col("station_type").alias("wanted_type"),
-            F.explode(listed_codes()).alias("station_code"),
-        )
-    )
+    listed = materialize(listed_entries(valid).withColumnRenamed("station_type", "wanted_type"))
     held = (
         current_readings(within_windows(pool, listed), per=["request_id"])
         .groupBy(*entry)
@@ -133,11 +130,6 @@ def _record_key(stations: DataFrame) -> list[str]:
     return [name for name in key if name in stations.columns]
 
 
-def _with_codes(requests: DataFrame, candidates: DataFrame) -> DataFrame:
-    code = F.explode(listed_codes()).alias("station_code")
-    return requests.where(selects_by(CODES)).select(*_WANTS, code).join(candidates, "station_code")
-
-
 def _in_boxes(requests: DataFrame, candidates: DataFrame, count: int) -> DataFrame:
     """A request without a selection is a box around the whole globe."""
     boxes = requests.where(F.isnull("selection") | selects_by(AREA)).select(

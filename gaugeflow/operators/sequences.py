@@ -18,7 +18,7 @@ from gaugeflow.functions.times import time_bucket
 from gaugeflow.operators.joins import lookup
 
 TIME_BLOCK = timedelta(days=64)
-MAX_EVEN_BLOCKS = 1024
+MAX_EVEN_BLOCKS = 256
 SKETCH_ACCURACY = 10_000
 
 

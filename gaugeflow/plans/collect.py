@@ -92,7 +92,9 @@ class Collector:
         demand = materialize(demand.select(*columns, turn.alias("turn")))
 
         last_seq = self.archive.last_seq()
-        pending = _later_turns(demand, self._logged(demand, now), "left")
+        pending = demand
+        if self.archive.fetches.live_parts():
+            pending = _later_turns(demand, self._logged(demand, now), "left")
         while not pending.isEmpty():
             planned = plan_tasks(pending, *self.archive.history(pending), now, self.policy)
             due = first_per_group(planned, SERIES, "request_id")
@@ -105,7 +107,7 @@ class Collector:
             for done in range(last_seq, top_seq, step):
                 self._fetch(tasks.where(F.col("seq").between(done + 1, done + step)), now)
             last_seq = top_seq
-            pending = _later_turns(demand, tasks, "inner")
+            pending = _later_turns(pending, tasks, "inner")
         return self._logged(demand, now)
 
     def probe(
@@ -152,4 +154,4 @@ def _later_turns(demand: DataFrame, served: DataFrame, how: str) -> DataFrame:
     """
     last = served.groupBy(*SERIES).agg(F.max("request_id").alias("served"))
     is_later = F.col("served").isNull() | (F.col("request_id") > F.col("served"))
-    return demand.join(last, SERIES, how).where(is_later).drop("served")
+    return materialize(demand.join(last, SERIES, how).where(is_later).drop("served"))

@@ -18,8 +18,11 @@ from gaugeflow.plans.intake import Region, Request, request_table
 from gaugeflow.plans.inventory import INVENTORY_LIFETIME, InventoryCache
 from gaugeflow.plans.publish import Publisher
 from gaugeflow.sources.archive import Archive
+from gaugeflow.sources.file_cache import read_cached_readings, read_state_files
 from gaugeflow.sources.providers import Provider
+from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.state_json import parse_state_files, saved_state
 from gaugeflow.sources.stores import Stores
 from gaugeflow.vocabulary import RAIN, TELEMETRIC
 
@@ -78,6 +81,16 @@ class Workspace:
         """An experiment of named requests, which run in the order given."""
         return Experiment(self, name, requests)
 
+    def adopt_file_cache(self, folder: str) -> None:
+        """Take over a file-per-station cache, so that nothing in it is fetched again.
+
+        Corrupt state files count as absent and go to the quarantine.
+        """
+        files = materialize(parse_state_files(read_state_files(self.spark, folder)))
+        quarantine(files, self.folder, "state_files")
+        self.archive.add_readings(read_cached_readings(self.spark, folder))
+        self.archive.adopt(*saved_state(files))
+
     def probe(self, stations: DataFrame, *, variable: str = RAIN, days: int = 30) -> DataFrame:
         """Learn which of the stations have reported a variable lately."""
         return self.collector().probe(stations, self.clock(), variable=variable, days=days)

@@ -39,7 +39,7 @@ def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> I
         parsed = materialize(parse_replies(share))
         if parsed.isEmpty():
             continue
-        quarantine(failed_replies(replies, parsed), archive.folder, "replies")
+        quarantine(failed_replies(parsed), archive.folder, "replies")
         archive.add_readings(kept_readings(parsed))
         yield Progress(batch, POOLED)
         archive.add_fetches(fetch_results(parsed))

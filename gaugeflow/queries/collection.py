@@ -1,23 +1,44 @@
-"""Collect readings into the pool and the log. Recorded replies stand in for a live provider."""
+"""Collect readings into the pool and the log. The default provider replays recorded replies."""
 
+from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import count_changes, current_readings, of_series, positive_total
+from gaugeflow.operators.joins import lookup, narrow
+from gaugeflow.operators.readings import count_changes, current_readings, positive_total
 from gaugeflow.plans.collect import Collector
 from gaugeflow.plans.experiment import Workspace, collect_regional_rain
 from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
 from gaugeflow.plans.intake import Request, request_table
 from gaugeflow.queries.inputs import HISTORY_START, NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, POSITION, SERIES
-from gaugeflow.sources.providers import Provider
+from gaugeflow.sources.providers import LiveProvider, Provider
+from gaugeflow.sources.soap import SoapClient
 from gaugeflow.sources.stores import OBSERVATIONS, STATIONS
 from gaugeflow.vocabulary import RAIN, VARIABLES
 
 
+def fetch_from_live_service(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    url: str,
+    namespace: str,
+    out_dir: str | None = None,
+    start: date = HISTORY_START,
+    workers: int = 4,
+    batch_size: int = 2000,
+) -> DataFrame:
+    """Call the SOAP service at ``url`` for everything that is due now; return the raw replies."""
+    inputs = Inputs(spark, data_dir)
+    provider = LiveProvider(SoapClient(url, namespace), workers)
+    collector = replace(_collector(inputs, out_dir, provider), batch_size=batch_size)
+    collector.collect(_all_variables(spark, start, None), inputs.stations, datetime.now())
+    return collector.archive.replies.read()
+
+
 def incremental_collect(
     spark: SparkSession,
     data_dir: str,
@@ -34,7 +55,7 @@ def incremental_collect(
     state, _ = collector.archive.history(fetches)
     return (
         fetches.select(*SERIES, *DATE_RANGE, "result", F.col("readings").alias("returned"))
-        .join(_holdings(of_series(collector.archive.pool(), fetches)), SERIES, "left")
+        .join(_holdings(narrow(collector.archive.pool(), fetches, SERIES)), SERIES, "left")
         .fillna(0, ["readings", "value_sum"])
         .join(state.select(*SERIES, "status", "consecutive_errors", "known_data_end"), SERIES)
     )

@@ -1,14 +1,25 @@
 """Rain and river products."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from gaugeflow.analytics import grids, rain, rivers
+from gaugeflow.functions import times
+from gaugeflow.operators.readings import current_readings
 from gaugeflow.operators.sites import station_sites
 from gaugeflow.operators.stations import of_type
-from gaugeflow.queries.inputs import Inputs
+from gaugeflow.queries.inputs import NOW, Inputs
 from gaugeflow.vocabulary import TELEMETRIC
 
 
+def operational_day(spark: SparkSession, data_dir: str, *, day: date = NOW.date()) -> DataFrame:
+    """Read the current readings of one operational day, from noon the day before to eleven."""
+    pool = Inputs(spark, data_dir).pool.where(times.dated_within(day - timedelta(days=1), day))
+    return current_readings(pool.where(times.operational_day() == F.lit(day)))
+
+
 def operational_day_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     """Total each telemetric station's rain per operational day, from noon to eleven."""
     return rain.operational_totals(_telemetric_rain(spark, data_dir))

@@ -1,6 +1,5 @@
 """The inputs and defaults that the ready-made jobs share."""
 
-from collections.abc import Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -39,6 +38,11 @@ class Inputs:
     def positions(self) -> DataFrame:
         return self.stations.select("station_code", "station_type", *POSITION)
 
+    @property
+    def catalogued_series(self) -> DataFrame:
+        variable = F.explode(F.lit(list(VARIABLES))).alias("variable")
+        return self.stations.select("station_code", variable)
+
     @property
     def snapshots(self) -> DataFrame:
         return self.table("station_snapshots")
@@ -83,16 +87,10 @@ class Inputs:
         """Valid requests resolved against the station catalog."""
         return select_stations(valid, self.stations, self.geography)
 
-    def every_series(
-        self, start: date, end: date, variables: Sequence[str] = VARIABLES
-    ) -> DataFrame:
+    def every_series(self, start: date, end: date) -> DataFrame:
         """One date range for each station of the catalog and each variable."""
-        return self.stations.select(
-            "station_code",
-            F.explode(F.lit(list(variables))).alias("variable"),
-            F.lit(start).alias("start_date"),
-            F.lit(end).alias("end_date"),
-        )
+        dates = {"start_date": F.lit(start), "end_date": F.lit(end)}
+        return self.catalogued_series.withColumns(dates)
 
 
 def output_folder(spark: SparkSession, out_dir: str | None, label: str) -> str:

@@ -53,7 +53,7 @@ def telemetry_from_xml(
     replies = Inputs(spark, data_dir).replies.where(F.col("method") == TELEMETRY_METHOD)
     parsed = materialize(series_xml.parse_replies(replies))
     folder = output_folder(spark, out_dir, "telemetry")
-    quarantine(series_xml.failed_replies(replies, parsed), folder, "replies")
+    quarantine(series_xml.failed_replies(parsed), folder, "replies")
     return series_xml.all_readings(parsed)
 
 

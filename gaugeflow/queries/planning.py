@@ -5,10 +5,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import days_in_range, duration
 from gaugeflow.operators import backfill, state
 from gaugeflow.operators.backfill import DEFAULT_POLICY, FetchPolicy
-from gaugeflow.functions.times import days_in_range
-from gaugeflow.operators.intervals import merge_ranges, unchecked_ranges
+from gaugeflow.operators.intervals import envelope, merge_ranges, unchecked_ranges
 from gaugeflow.plans.collect import ask, task_results
 from gaugeflow.queries.inputs import HISTORY_START, NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, SERIES, SERIES_STATE
@@ -24,6 +24,12 @@ def station_state(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.series_state(Inputs(spark, data_dir).log)
 
 
+def attach_state(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Give the state of every variable of every catalogued station, fetched before or not."""
+    series = Inputs(spark, data_dir).catalogued_series
+    return state.attach_state(series, station_state(spark, data_dir))
+
+
 def status_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """Trace when each series went quiet, failed or came back."""
     return state.status_changes(Inputs(spark, data_dir).log)
@@ -78,6 +84,25 @@ def retry_schedule(
     return flagged.select(*SERIES, "status", "ttl_days", "empties_expired", "in_cooldown", "tail_due")
 
 
+def error_cooldown(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, policy: FetchPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """List the series that are being left alone after a failed call, and until when."""
+    flagged = backfill.with_retry_flags(station_state(spark, data_dir), now, policy)
+    until = (F.col("last_checked") + duration(policy.cooldown)).alias("cooling_until")
+    return flagged.where("in_cooldown").select(*SERIES, "status", "consecutive_errors", until)
+
+
+def live_tail(
+    spark: SparkSession, data_dir: str, *, now: datetime = NOW, policy: FetchPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Plan the frequent poll: yesterday and today, for every active series that is due."""
+    inputs = Inputs(spark, data_dir)
+    demand = inputs.every_series(HISTORY_START, now.date()).withColumn("is_live", F.lit(True))
+    tasks = _tasks(inputs, demand, now, policy)
+    return tasks.where(F.col("reason") == backfill.TAIL).select(*SERIES, *DATE_RANGE)
+
+
 def fetch_targets(
     spark: SparkSession,
     data_dir: str,
@@ -92,6 +117,22 @@ def fetch_targets(
     return backfill.target_ranges(wanted, *_history(inputs), now, policy)
 
 
+def fetch_envelope(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    start: date = HISTORY_START,
+    now: datetime = NOW,
+    policy: FetchPolicy = DEFAULT_POLICY,
+) -> DataFrame:
+    """Span each series' targets with one call, and count the days that it would fetch again."""
+    targets = fetch_targets(spark, data_dir, start=start, now=now, policy=policy)
+    spans = targets.groupBy(*SERIES).agg(
+        *envelope(), F.count("*").alias("targets"), F.sum(days_in_range()).alias("wanted_days")
+    )
+    return spans.withColumn("refetched_days", days_in_range() - F.col("wanted_days"))
+
+
 def backfill_worklist(
     spark: SparkSession, data_dir: str, *, now: datetime = NOW, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:

@@ -14,6 +14,11 @@ from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.series_xml import failed_replies, kept_readings, parse_replies
 
 
+def dedupe_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read the pool's current values: for each reading the newest one that is not null."""
+    return readings.current_readings(Inputs(spark, data_dir).pool)
+
+
 def compact_pool(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the pool to a new folder with one row per reading, in storage order."""
     compacted = readings.compact(Inputs(spark, data_dir).pool)
@@ -26,7 +31,7 @@ def upsert_observations(
     """Write the pool merged with a batch of raw replies, and say what became of each reading."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "pool")
     parsed = materialize(parse_replies(inputs.replies))
-    quarantine(failed_replies(inputs.replies, parsed), folder, "replies")
+    quarantine(failed_replies(parsed), folder, "replies")
     merged = readings.upsert(inputs.pool, kept_readings(parsed))
     return _publish_pool(merged, folder).drop("fetched_at")
 

@@ -1,7 +1,7 @@
 """Check requests, and resolve them to stations and readings."""
 
 import logging
-from dataclasses import replace
+from dataclasses import asdict, replace
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,37 +11,36 @@ from gaugeflow.functions.projections import ALL_SYSTEMS
 from gaugeflow.functions.times import dated_within
 from gaugeflow.operators import selection
 from gaugeflow.operators.geography import Geography
-from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import current_readings, of_stations
+from gaugeflow.operators.joins import lookup, narrow
+from gaugeflow.operators.readings import current_readings, of_series
 from gaugeflow.operators.rejects import accepted
 from gaugeflow.operators.requests import check_requests, experiment_coverage
-from gaugeflow.operators.stations import check_stations, in_box, latest_listing
+from gaugeflow.operators.stations import check_stations, in_box, latest_listing, of_type
+from gaugeflow.plans.intake import Area
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
-from gaugeflow.schemas import DATE_RANGE, STATION_ATTRIBUTES
+from gaugeflow.schemas import DATE_RANGE, SERIES, STATION_ATTRIBUTES
 from gaugeflow.sources.quarantine import publish_checked, quarantine
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.vocabulary import RAIN
 
 logger = logging.getLogger(__name__)
 
+SOUTH_EAST = Area(south=-26.0, north=-18.0, west=-52.0, east=-42.0)
+
 
 def latest_rain_in_box(
     spark: SparkSession,
     data_dir: str,
     *,
-    south: float = -26.0,
-    north: float = -18.0,
-    west: float = -52.0,
-    east: float = -42.0,
+    box: Area = SOUTH_EAST,
     start: date = date(2023, 12, 1),
     end: date = date(2024, 2, 19),
 ) -> DataFrame:
     """Read the newest rain values of the stations in a box between two dates."""
-    inputs = Inputs(spark, data_dir)
-    stations = inputs.stations.where(in_box(south=south, north=north, west=west, east=east))
+    stations = select_by_bbox(spark, data_dir, box=box)
     stations = stations.select("station_code", "name", "station_type")
-    rain = inputs.pool.where((F.col("variable") == RAIN) & dated_within(start, end))
-    readings = current_readings(of_stations(rain, stations)).drop("variable")
+    rain = Inputs(spark, data_dir).pool.where((F.col("variable") == RAIN) & dated_within(start, end))
+    readings = current_readings(narrow(rain, stations, ["station_code"])).drop("variable")
     return lookup(readings, stations, ["station_code"], spread_by=["datetime"])
 
 
@@ -68,6 +67,21 @@ def coverage_summary(spark: SparkSession, data_dir: str, *, now: datetime = NOW)
     return experiment_coverage(Inputs(spark, data_dir).valid_requests(now))
 
 
+def select_by_bbox(
+    spark: SparkSession, data_dir: str, *, box: Area = SOUTH_EAST, station_type: str | None = None
+) -> DataFrame:
+    """List the stations in a box, edges included, and optionally only those of one type."""
+    stations = Inputs(spark, data_dir).stations.where(in_box(**asdict(box)))
+    return stations if station_type is None else of_type(stations, station_type)
+
+
+def select_by_codes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """List the stations that any valid request names by code; unknown codes are ignored."""
+    inputs = Inputs(spark, data_dir)
+    named = selection.listed_entries(inputs.valid_requests(now))
+    return inputs.stations.join(named, "station_code", "left_semi")
+
+
 def select_by_region(spark: SparkSession, data_dir: str) -> DataFrame:
     """Assign stations to regions, and to the whole country, by position."""
     inputs = Inputs(spark, data_dir)
@@ -107,6 +121,13 @@ def select_for_requests(spark: SparkSession, data_dir: str, *, now: datetime = N
     )
 
 
+def scan_pool(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
+    """Read the whole current history of every series that a valid request names by code."""
+    inputs = Inputs(spark, data_dir)
+    named = selection.listed_entries(inputs.valid_requests(now)).select(*SERIES).distinct()
+    return current_readings(of_series(inputs.pool, materialize(named)))
+
+
 def scan_pool_by_codes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Show what the pool holds for each listed code, exposing unknown codes and empty series."""
     inputs = Inputs(spark, data_dir)

@@ -3,15 +3,23 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow import schemas
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import narrow
 from gaugeflow.operators.state import checked_ranges, series_state
-from gaugeflow.schemas import FETCH_LOG, LONG, POOL, READING, SERIES
+from gaugeflow.schemas import (
+    CHECKED_RANGES,
+    FETCH_LOG,
+    LONG,
+    POOL,
+    SERIES,
+    SERIES_REPLIES,
+    SERIES_STATE,
+    struct,
+)
 from gaugeflow.sources.folders import PartedTable
 
 # Log rows written here also say how many readings were kept and which request they served.
 # ``turn`` identifies one request of one run.
-LOGGED_FETCH = schemas.struct(FETCH_LOG, readings=LONG, request_id=LONG, turn=LONG)
+LOGGED_FETCH = struct(FETCH_LOG, readings=LONG, request_id=LONG, turn=LONG)
 
 
 class Archive:
@@ -33,9 +41,9 @@ class Archive:
         self.folder = str(folder)
         self.readings = PartedTable(spark, f"{folder}/pool", POOL)
         self.fetches = PartedTable(spark, f"{folder}/log", LOGGED_FETCH)
-        self.replies = PartedTable(spark, f"{folder}/replies", schemas.SERIES_REPLIES)
-        self._adopted_state = PartedTable(spark, f"{folder}/adopted_state", schemas.SERIES_STATE)
-        self._adopted_ranges = PartedTable(spark, f"{folder}/adopted_ranges", schemas.CHECKED_RANGES)
+        self.replies = PartedTable(spark, f"{folder}/replies", SERIES_REPLIES)
+        self._adopted_state = PartedTable(spark, f"{folder}/adopted/state", SERIES_STATE)
+        self._adopted_ranges = PartedTable(spark, f"{folder}/adopted/ranges", CHECKED_RANGES)
         self._base_pool = base_pool
         self._base_log = base_log
 
@@ -52,11 +60,8 @@ class Archive:
         return own if self._base_log is None else self._base_log.select(*own.columns).union(own)
 
     def history(self, series: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """The state and the checked ranges of the given series, or of all."""
-        log = self.log()
-        if series is not None:
-            wanted = series.select(*SERIES).distinct()
-            log = lookup(log, wanted, SERIES, "left_semi", spread_by=["seq"])
+        """The state and the checked ranges of at least the given series, or of all."""
+        log = self.log() if series is None else narrow(self.log(), series, SERIES)
         if not self._adopted_state.live_parts():
             return series_state(log), checked_ranges(log)
         ranges = checked_ranges(log).unionByName(self._adopted_ranges.read())
@@ -69,7 +74,7 @@ class Archive:
 
     def add_readings(self, rows: DataFrame) -> None:
         """Append pool rows, ordered so that they compress well and readers can skip pages."""
-        self.readings.append(rows.sortWithinPartitions("variable", *READING))
+        self.readings.append(rows.sortWithinPartitions("variable", "station_code", "datetime"))
 
     def add_fetches(self, results: DataFrame) -> None:
         """Append log rows. Call this only once their readings are in the pool."""

@@ -13,7 +13,8 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.markup import FIELD_TEXT, has_xml_field, xml_field, xml_records
 from gaugeflow.functions.text import first_failed, to_number, to_timestamp, translate_with
 from gaugeflow.functions.times import date_of, dated_within_own_range
-from gaugeflow.schemas import DATE_RANGE, POOL, SERIES
+from gaugeflow.operators.rejects import rejected
+from gaugeflow.schemas import DATE_RANGE, POOL, SERIES, SERIES_REPLIES
 from gaugeflow.session import ship_with_tasks
 from gaugeflow.vocabulary import (
     DAILY_METHOD,
@@ -28,8 +29,7 @@ from gaugeflow.vocabulary import (
 
 ship_with_tasks(__name__)
 
-_FETCH = ["seq", *SERIES, *DATE_RANGE, "fetched_at"]
-_REPLY = [*_FETCH, "is_daily", "reject_reason"]
+_REPLY = [*SERIES_REPLIES.names, "reject_reason"]
 _LAST_DATE = "9999-12-31"
 
 
@@ -37,7 +37,8 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply and ``datetime``, with the last readable ``value`` given for it.
 
     Every reply yields at least one row; rows with a null ``datetime`` only stand for the reply.
-    ``reject_reason`` says why a reply failed. Copies of a reply count once.
+    A failed reply has just that row, with its ``reject_reason``, and it alone keeps its
+    ``payload``. Copies of a reply count once.
     """
     candidates = _daily_candidates(replies).unionByName(_telemetry_candidates(replies))
     return (
@@ -60,7 +61,7 @@ def kept_readings(parsed: DataFrame) -> DataFrame:
 def fetch_results(parsed: DataFrame) -> DataFrame:
     """The fetch log row of each parsed reply, with the number of ``readings`` that it keeps."""
     kept_date = F.when(_is_kept(), date_of())
-    tallies = parsed.groupBy(*_REPLY).agg(
+    tallies = parsed.groupBy("seq", *SERIES, *DATE_RANGE, "fetched_at", "reject_reason").agg(
         F.count(kept_date).alias("readings"),
         F.min(kept_date).alias("data_start"),
         F.max(kept_date).alias("data_end"),
@@ -82,10 +83,9 @@ def fetch_results(parsed: DataFrame) -> DataFrame:
     )
 
 
-def failed_replies(replies: DataFrame, parsed: DataFrame) -> DataFrame:
+def failed_replies(parsed: DataFrame) -> DataFrame:
     """The raw replies that were judged errors, once each, with their ``reject_reason``."""
-    reasons = parsed.where(F.col("reject_reason").isNotNull()).select("seq", "reject_reason")
-    return replies.join(reasons, "seq").distinct()
+    return rejected(parsed).select(*_REPLY)
 
 
 def tag_text_counts(replies: DataFrame, tag_pattern: str) -> DataFrame:
@@ -103,25 +103,26 @@ def tag_text_counts(replies: DataFrame, tag_pattern: str) -> DataFrame:
 
 def _is_kept() -> Column:
     """Daily replies come in whole months and are cut back to the dates asked for."""
-    return F.col("datetime").isNotNull() & (~F.col("is_daily") | dated_within_own_range())
+    is_daily = F.col("method") == DAILY_METHOD
+    return F.col("datetime").isNotNull() & (~is_daily | dated_within_own_range())
 
 
 def _answers(replies: DataFrame, method: str, tags: dict[str, str]) -> DataFrame:
-    """The replies of one method, with the tag to look for and no payload after a failed call."""
+    """The replies of one method, with the ``tag`` to look for in the ``xml`` of those that came."""
     arrived = F.col("error").isNull()
     reason = first_failed(transport_error=arrived, no_payload=F.col("payload").isNotNull())
     return replies.where(F.col("method") == method).select(
-        *_FETCH,
-        F.lit(method == DAILY_METHOD).alias("is_daily"),
+        *SERIES_REPLIES.names,
         reason.alias("reject_reason"),
-        F.when(arrived, F.col("payload")).alias("payload"),
+        F.when(arrived, F.col("payload")).alias("xml"),
         translate_with(tags, "variable").alias("tag"),
     )
 
 
-def _reject(answers: DataFrame, condition: Column, reason: str) -> DataFrame:
-    first_reason = F.coalesce("reject_reason", F.when(condition, reason))
-    return answers.withColumn("reject_reason", first_reason)
+def _judge(answers: DataFrame, is_bad: Column, reason: str) -> DataFrame:
+    """Settle each reply's ``reject_reason``, and let go of the payloads of the sound ones."""
+    judged = answers.withColumn("reject_reason", F.coalesce("reject_reason", F.when(is_bad, reason)))
+    return judged.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
 
 
 def _prefixed_field(suffix: str) -> Column:
@@ -140,10 +141,10 @@ def _month_records(replies: DataFrame) -> DataFrame:
     has_stray_tag = F.regexp_like(first, _prefixed_field("(?![0-9]+>)[A-Za-z0-9]*+(?<!Status)"))
     answers = (
         _answers(replies, DAILY_METHOD, DAILY_TAGS)
-        .withColumn("records", xml_records("payload", "SerieHistorica"))
+        .withColumn("records", xml_records("xml", "SerieHistorica"))
         .withColumn("refused", has_undated | has_stray_tag)
     )
-    judged = _reject(answers, F.col("refused") & has_xml_field(first, TIME_TAG), "bad_record")
+    judged = _judge(answers, F.col("refused") & has_xml_field(first, TIME_TAG), "bad_record")
     usable = F.when(~F.col("refused"), F.col("records"))
     return judged.select(*_REPLY, "tag", F.posexplode_outer(usable).alias("record_no", "record"))
 
@@ -177,9 +178,9 @@ def _telemetry_candidates(replies: DataFrame) -> DataFrame:
     """Python only splits the documents, since Spark cannot tell whether XML is well formed."""
     split = F.arrow_udf(_split_documents, "array<struct<time string, value string>>")
     answers = _answers(replies, TELEMETRY_METHOD, TELEMETRY_TAGS)
-    answers = answers.withColumn("records", split("payload", "tag"))
+    answers = answers.withColumn("records", split("xml", "tag"))
     return (
-        _reject(answers, F.col("records").isNull(), "malformed_xml")
+        _judge(answers, F.col("records").isNull(), "malformed_xml")
         .select(*_REPLY, F.posexplode_outer("records").alias("position", "record"))
         .select(
             *_REPLY,

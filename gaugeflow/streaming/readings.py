@@ -52,7 +52,7 @@ class PoolStream(StreamJob):
         parsed = parse_replies(batch).persist()
         try:
             self._pool.merge(newest_rows(kept_readings(parsed)), batch_id)
-            quarantine(failed_replies(batch, parsed), self.folder, "replies", batch_id)
+            quarantine(failed_replies(parsed), self.folder, "replies", batch_id)
         finally:
             parsed.unpersist()
 
