@@ -10,10 +10,12 @@ from gaugeflow import build_session
 from gaugeflow.sources.tables import TABLE_SCHEMAS
 from tests.brute.network import Network
 from tests.helpers import setting
+from tests.hostile_network import write_tables
 
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder of TEST_DATA_DIR to check against")
+    parser.addoption("--hostile", type=int, help="check against a dirty network made from this seed")
 
 
 @pytest.fixture(scope="session")
@@ -42,8 +44,13 @@ def without_broadcasts(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request):
-    return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+def data_dir(request, tmp_path_factory):
+    seed = request.config.getoption("--hostile")
+    if seed is None:
+        return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
+    folder = tmp_path_factory.mktemp("hostile")
+    write_tables(folder, seed)
+    return str(folder)
 
 
 @pytest.fixture(scope="session")
