@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.text import translate_with
 from gaugeflow.functions.times import days_in_range, duration, moment, month_of
 from gaugeflow.operators.intervals import UNCHECKED, envelope, number_islands, split_by_coverage
+from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.state import attach_state, result_counts
 from gaugeflow.schemas import DATE_RANGE, SERIES
 from gaugeflow.vocabulary import (
@@ -147,10 +148,10 @@ def plan_tasks(
 def number_tasks(tasks: DataFrame, after: int) -> DataFrame:
     """Give each task its own ``seq`` above ``after``, the same on every attempt.
 
-    Tasks are counted in many interleaved lanes, so no task of Spark's has to count them all.
+    Tasks are counted in many interleaved lanes, so no single partition has to count them all.
     """
     identity = ["request_id", *SERIES]
-    laned = tasks.withColumn("_lane", F.pmod(F.xxhash64(*identity), F.lit(NUMBERING_LANES)))
+    laned = tasks.withColumn("_lane", share_of(identity, NUMBERING_LANES))
     place = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("long")
     seq = (place - 1) * NUMBERING_LANES + F.col("_lane") + (after + 1)
     return laned.withColumn("seq", seq).drop("_lane")

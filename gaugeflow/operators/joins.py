@@ -2,13 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 SALTS = 16
 BYTES_PER_ROW = 64
 
 
+def share_of(columns: Sequence[str], shares: int) -> Column:
+    """Deal rows into about equal shares, numbered from 0, the same way on every attempt."""
+    return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("int")
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,
@@ -30,7 +35,7 @@ def lookup(
     size = _estimated_bytes(table) if table_rows is None else table_rows * BYTES_PER_ROW
     if size <= _broadcast_threshold(table):
         return facts.join(F.broadcast(table), list(on), how)
-    shares = facts.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(SALTS)).cast("int"))
+    shares = facts.withColumn("_salt", share_of(spread_by, SALTS))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
     if table_rows is not None:
         copies = copies.hint("merge")

@@ -1,6 +1,7 @@
 """Collection: plan what is missing, fetch it, pool the readings and log the fetches."""
 
 import logging
+import math
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
 
@@ -16,6 +17,7 @@ from gaugeflow.operators.backfill import (
     route,
 )
 from gaugeflow.operators.geography import Geography
+from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.rejects import accepted, fail_on_rejects
 from gaugeflow.operators.requests import check_requests
 from gaugeflow.operators.selection import select_stations
@@ -52,7 +54,7 @@ class Collector:
     fetches only the tasks that are not logged yet.
 
     Attributes:
-        batch_size: Save after at most this many calls, which bounds what a stop can lose of a
+        batch_size: Save after about this many calls, which bounds what a stop can lose of a
             slow live run. By default all tasks that are due go out together.
     """
 
@@ -99,14 +101,13 @@ class Collector:
             planned = plan_tasks(pending, *self.archive.history(pending), now, self.policy)
             due = first_per_group(planned, SERIES, "request_id")
             tasks = materialize(number_tasks(due, after=last_seq))
-            count, top_seq = tasks.agg(F.count("*"), F.max("seq")).first()
+            count, last_seq = tasks.agg(F.count("*"), F.max("seq")).first()
             if not count:
                 break
             logger.info("Fetching %d tasks", count)
-            step = self.batch_size or top_seq - last_seq
-            for done in range(last_seq, top_seq, step):
-                self._fetch(tasks.where(F.col("seq").between(done + 1, done + step)), now)
-            last_seq = top_seq
+            batches = math.ceil(count / (self.batch_size or count))
+            for batch in range(batches):
+                self._fetch(tasks.where(share_of(["seq"], batches) == batch), now)
             pending = _later_turns(pending, tasks, "inner")
         return self._logged(demand, now)
 
@@ -135,8 +136,6 @@ class Collector:
     def _fetch(self, tasks: DataFrame, now: datetime) -> None:
         """Replies are saved first so that they are asked for once, and the log last so that it
         never claims readings that the pool lacks."""
-        if self.batch_size and tasks.isEmpty():
-            return
         replies = self.archive.replies.append(ask(self.provider, tasks, now))
         parsed = materialize(parse_replies(replies))
         self.archive.add_readings(kept_readings(parsed))

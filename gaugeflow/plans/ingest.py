@@ -4,8 +4,8 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
+from gaugeflow.operators.joins import share_of
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.scratch import materialize
@@ -35,7 +35,7 @@ def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> I
     """
     unlogged = replies.join(archive.log().select("seq"), "seq", "left_anti")
     for batch in range(batches):
-        share = unlogged.where(F.pmod(F.xxhash64("seq"), F.lit(batches)) == batch)
+        share = unlogged.where(share_of(["seq"], batches) == batch)
         parsed = materialize(parse_replies(share))
         if parsed.isEmpty():
             continue

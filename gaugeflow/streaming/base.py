@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.schemas import LONG, struct
 from gaugeflow.sources.folders import PartedTable, glob, move
@@ -110,8 +111,8 @@ def replay(
     """
     spark = table.sparkSession
     folder = temporary_folder(spark)
-    delivery = F.pmod(F.xxhash64(split_by), F.lit(deliveries))
-    table.withColumn("delivery", delivery).write.partitionBy("delivery").parquet(f"{folder}/waiting")
+    dealt = table.withColumn("delivery", share_of([split_by], deliveries))
+    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
     for number, files in enumerate(glob(spark, f"{folder}/waiting/delivery=*")):
         move(spark, files, f"{folder}/arrived/{number}")
         open_job().start(watch_folder(spark, f"{folder}/arrived", table.schema)).awaitTermination()
