@@ -1,6 +1,6 @@
 """How complete and how trustworthy each series is."""
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import count_distinct_small
@@ -97,11 +97,12 @@ def flag_readings(
     value = F.col("value")
 
     def with_flag(readings: DataFrame, window: WindowSpec) -> DataFrame:
-        def towers_over(neighbour):
+        def towers_over(neighbour: Column) -> Column:
             return (neighbour > 0) & (value > spike_factor * neighbour)
 
-        def full_runs_until(offset: int):
-            return F.count_if("fills_run").over(window.rowsBetween(Window.unboundedPreceding, offset))
+        def full_runs_until(offset: int) -> Column:
+            frame = window.rowsBetween(Window.unboundedPreceding, offset)
+            return F.count_if("fills_run").over(frame)
 
         previous, following = F.lag(value).over(window), F.lead(value).over(window)
         reach = stuck_readings - 1

@@ -6,6 +6,7 @@ from datetime import timedelta
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gaugeflow.errors import ValidationError
 from gaugeflow.functions.aggregates import count_distinct_small, peak
 from gaugeflow.functions.times import date_of, duration, month_of, operational_day, time_bucket
 from gaugeflow.operators.readings import daily_rain, of_stations, plausible_readings
@@ -102,14 +103,13 @@ def monthly_anomalies(pool: DataFrame, *, min_years: int = 3) -> DataFrame:
 def peak_totals(rain: DataFrame, hours: Sequence[int] = PEAK_DURATIONS_HOURS) -> DataFrame:
     """Per station, year and duration of up to four weeks: the wettest window and when it ended.
 
-    Stations are worked on a month at a time, each month with a copy of the hours before it. A
-    window's total is the difference of two running sums, so its length does not add to the work.
+    A dry reading adds nothing and never beats the window before it, so only wet readings and each
+    year's first one are kept. These are worked on a month at a time, with a copy of the hours
+    before. A total is the difference of two running sums, so long windows cost no more than short.
     """
-    if max(hours) > 28 * 24:
-        raise ValueError("A window cannot be longer than the shortest month")
-    own_month = month_of()
-    reached_month = F.trunc((F.col("datetime") + duration(timedelta(hours=max(hours)))).cast("date"), "month")
-    months = F.array_distinct(F.array(own_month, reached_month))
+    longest = timedelta(hours=max(hours))
+    if longest > timedelta(weeks=4):
+        raise ValidationError("A window cannot be longer than the shortest month")
 
     def fallen_until(hours_ago: int) -> Column:
         fallen = F.expr(
@@ -118,25 +118,23 @@ def peak_totals(rain: DataFrame, hours: Sequence[int] = PEAK_DURATIONS_HOURS) ->
         )
         return F.coalesce(fallen, F.lit(0.0))
 
-    totals = F.array(*[fallen_until(0) - fallen_until(length) for length in hours])
+    year = F.year(date_of()).alias("calendar_year")
+    wet = rain.where(F.col("value") > 0).select("station_code", year, "datetime", "value")
+    openers = rain.groupBy("station_code", year).agg(F.min("datetime").alias("datetime"))
+    reached_month = F.trunc((F.col("datetime") + duration(longest)).cast("date"), "month")
+    totals = F.array(*[settled(fallen_until(0) - fallen_until(length)) for length in hours])
     wettest = peak("total", "datetime")
     return (
-        rain.withColumn("month", F.explode(months))
+        wet.unionByName(openers.withColumn("value", F.lit(0.0)))
+        .withColumn("month", F.explode(F.array_distinct(F.array(month_of(), reached_month))))
         .withColumn("totals", F.map_from_arrays(F.lit(list(hours)), totals))
-        .withColumn("previous", F.lag("datetime").over(Window.partitionBy("station_code", "month").orderBy("datetime")))
-        .where((F.col("month") == own_month) & _can_end_peak())
-        .select("station_code", "datetime", F.explode("totals").alias("duration_hours", "total"))
-        .withColumn("total", settled("total"))
-        .groupBy("station_code", F.year(date_of()).alias("calendar_year"), "duration_hours")
+        .where(F.col("month") == month_of())
+        .select("*", F.explode("totals").alias("duration_hours", "total"))
+        .groupBy("station_code", "calendar_year", "duration_hours")
         .agg(wettest.value.alias("peak_mm"), wettest.at.alias("ended_at"))
     )
 
 
-def _can_end_peak() -> Column:
-    """A dry reading never beats the window that ended on the reading before it in the same year."""
-    return (F.col("value") > 0) | ~F.year(date_of("previous")).eqNullSafe(F.year(date_of()))
-
-
 def storms(rain: DataFrame, max_break: timedelta = STORM_BREAK) -> DataFrame:
     """One row per run of wet readings that follow each other within ``max_break``.
 

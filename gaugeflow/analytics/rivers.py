@@ -5,7 +5,7 @@ from datetime import timedelta
 from functools import partial
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import peak, varies
@@ -119,25 +119,41 @@ def nearest_gauges(pool: DataFrame, stations: DataFrame, count: int = 3) -> Data
     with_rain = filled(pool).where(F.col("variable") == RAIN).select("station_code").distinct()
     gauges = of_type(stations, RAIN_GAUGE).join(with_rain, "station_code", "left_semi")
     matches = nearest_stations(of_type(stations, RIVER_GAUGE), gauges, count)
-    return matches.withColumnsRenamed({"neighbour_rank": "gauge_rank", "neighbour_code": "gauge_code"})
+    return matches.withColumnsRenamed(
+        {"neighbour_rank": "gauge_rank", "neighbour_code": "gauge_code"}
+    )
 
 
 def rain_response(
     pool: DataFrame, stations: DataFrame, *, max_lag_days: int = 7, min_pairs: int = 30
 ) -> DataFrame:
-    """The correlation of each river's daily flow with earlier rain at its nearest gauge."""
+    """The correlation of each river's daily flow with earlier rain at its nearest gauge.
+
+    Flow and rain meet in short periods, and a day's rain is copied to the next period if a lag
+    reaches that far. Pairs of days thus arise after the shuffle and are aggregated at once.
+    """
     matches = materialize(nearest_gauges(pool, stations, 1).select("station_code", "gauge_code"))
     gauges = matches.select(F.col("gauge_code").alias("station_code"))
-    rain = daily_rain(narrow(pool, gauges, ["station_code"]))
+
+    def period(days_later: int) -> Column:
+        return F.floor((F.unix_date("reading_date") + days_later) / (2 * max_lag_days + 1))
+
+    rain = daily_rain(narrow(pool, gauges, ["station_code"])).select(
+        F.col("station_code").alias("gauge_code"),
+        F.col("reading_date").alias("rain_date"),
+        "rain_mm",
+        F.explode(F.sequence(period(0), period(max_lag_days))).alias("period"),
+    )
     spread = F.stddev_pop("flow") * F.stddev_pop("rain_mm")
     correlation = F.try_divide(F.covar_pop("flow", "rain_mm"), spread)
-    bounded = F.least(F.greatest(correlation, F.lit(-1.0)), F.lit(1.0))
+    bounded = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
     return (
         daily_flow(narrow(pool, matches, ["station_code"]))
         .join(matches, "station_code")
-        .withColumn("lag_days", F.explode(F.sequence(F.lit(0), F.lit(max_lag_days))))
-        .withColumn("reading_date", F.date_sub("reading_date", F.col("lag_days")))
-        .join(rain.withColumnRenamed("station_code", "gauge_code"), ["gauge_code", "reading_date"])
+        .withColumn("period", period(0))
+        .join(rain, ["gauge_code", "period"])
+        .withColumn("lag_days", F.datediff("reading_date", "rain_date"))
+        .where(F.col("lag_days").between(0, max_lag_days))
         .groupBy("station_code", "lag_days", "gauge_code")
         .agg(
             F.count("*").alias("pairs"),
@@ -153,12 +169,12 @@ def separate_baseflow(pool: DataFrame, recession: float = 0.925) -> DataFrame:
     Each day depends on the limited result of the day before, which no window can express. Spark
     sorts the daily flows, and a short loop streams over them while holding only the last day.
     """
-    days = daily_flow(pool).repartition("station_code")
     by_date = Window.partitionBy("station_code").orderBy("reading_date")
     follows_on = F.datediff("reading_date", F.lag("reading_date").over(by_date)) == 1
     change = F.when(follows_on, F.col("flow") - F.lag("flow").over(by_date))
     return (
-        days.withColumn("change", change)
+        daily_flow(pool)
+        .withColumn("change", change)
         .sortWithinPartitions("station_code", "reading_date")
         .mapInArrow(
             partial(_filter_forward, recession),
@@ -167,12 +183,15 @@ def separate_baseflow(pool: DataFrame, recession: float = 0.925) -> DataFrame:
     )
 
 
-def _filter_forward(recession: float, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _filter_forward(
+    recession: float, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     """A null ``change`` marks a day with no flow the day before, on which quickflow is 0."""
     gain, quick = (1 + recession) / 2, 0.0
     for batch in batches:
         base = []
         for flow, change in zip(batch["flow"].to_pylist(), batch["change"].to_pylist()):
-            quick = 0.0 if change is None else min(max(recession * quick + gain * change, 0.0), flow)
+            quick = 0.0 if change is None else recession * quick + gain * change
+            quick = min(max(quick, 0.0), flow)
             base.append(flow - quick)
         yield batch.drop_columns("change").append_column("baseflow", pa.array(base, pa.float64()))

@@ -45,8 +45,8 @@ def value_quantiles(pool: DataFrame, stations: DataFrame) -> DataFrame:
     basins = stations.select("station_code", "basin")
     readings = lookup(
         plausible_readings(pool), basins, ["station_code"], "left", spread_by=["datetime"]
-    )
-    return _quantiles(readings.fillna({"basin": "unknown"}), ["basin", "variable"], "value", "estimate")
+    ).fillna({"basin": "unknown"})
+    return _quantiles(readings, ["basin", "variable"], "value", "estimate")
 
 
 def arrival_delay_quantiles(pool: DataFrame) -> DataFrame:

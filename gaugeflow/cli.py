@@ -72,4 +72,6 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
             command.add_argument(flag, type=_READERS[kind], required=True)
         elif kind in _READERS:
             default = parameter.default
-            command.add_argument(flag, type=_READERS[kind], default=default, help=f"default: {default}")
+            command.add_argument(
+                flag, type=_READERS[kind], default=default, help=f"default: {default}"
+            )

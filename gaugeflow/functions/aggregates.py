@@ -19,10 +19,14 @@ def peak(value: str, at: str) -> Peak:
     return Peak(F.max(value), best["at"])
 
 
+def bit_set(number: Column) -> Column:
+    """A group's integers from 0 to 62, such as hours or days, as the bits of one number."""
+    return F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), number))
+
+
 def count_distinct_small(number: Column) -> Column:
-    """Count distinct integers from 0 to 62, such as hours or days, without a second shuffle."""
-    bit = F.call_function("shiftleft", F.lit(1).cast("long"), number)
-    return F.bit_count(F.bit_or(bit)).cast("long")
+    """Count distinct integers from 0 to 62 without the second shuffle of ``count_distinct``."""
+    return F.bit_count(bit_set(number)).cast("long")
 
 
 def steady_mean(column: str) -> Column:
@@ -35,8 +39,7 @@ def varies(column: str) -> Column:
     return F.min(column) != F.max(column)
 
 
-def weighted_mean(value: Column | str, weight: Column | str) -> Column:
+def weighted_mean(value: str, weight: str) -> Column:
     """A mean with positive weights, kept within the values' range despite rounding errors."""
-    value, weight = (F.col(part) if isinstance(part, str) else part for part in (value, weight))
-    mean = F.try_divide(F.sum(value * weight), F.sum(F.when(value.isNotNull(), weight)))
+    mean = F.sum(F.col(value) * F.col(weight)) / F.sum(weight)
     return F.least(F.greatest(mean, F.min(value)), F.max(value))

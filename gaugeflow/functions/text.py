@@ -31,7 +31,7 @@ def to_number(text: Column | str) -> Column:
     The shape is checked first because a bare cast also takes ``1d`` and ``0x1p3``.
     """
     bare = strip(text)
-    number = F.translate(bare, ",_", ".").try_cast("double")
+    number = F.replace(F.replace(bare, F.lit(","), F.lit(".")), F.lit("_")).try_cast("double")
     return F.when(bare.rlike(_NUMBER), number).when(bare.rlike(_NOT_A_NUMBER), float("nan"))
 
 

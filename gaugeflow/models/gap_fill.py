@@ -132,7 +132,9 @@ def _rain_nearby(months: DataFrame) -> DataFrame:
     a month and only then unpacked.
     """
     located = months.where(has_position()).drop("days")
-    links = nearest_stations(of_type(located, RAIN_GAUGE), located, NEIGHBOURS + 1, within=["month"])
+    links = nearest_stations(
+        of_type(located, RAIN_GAUGE), located, NEIGHBOURS + 1, within=["month"]
+    )
     packs = months.select(F.col("station_code").alias("neighbour_code"), "month", "days")
     weights = {f"weight_{km}": F.exp(-F.col("distance_m") / (1000 * km)) for km in RANGES_KM}
     rains = {f"rain_{km}": F.col(f"weight_{km}") * F.col("rain_mm") for km in RANGES_KM}

@@ -72,7 +72,9 @@ def semivariances(cells: DataFrame) -> DataFrame:
     return (
         pairs_along("row", "column")
         .union(pairs_along("column", "row"))
-        .withColumn("distance_km", distance_m(*POSITION, "other.latitude", "other.longitude") / 1000)
+        .withColumn(
+            "distance_km", distance_m(*POSITION, "other.latitude", "other.longitude") / 1000
+        )
         .where(F.col("other").isNotNull() & (F.col("distance_km") < MAX_LAG_KM))
         .groupBy(F.floor(F.col("distance_km") / LAG_STEP_KM).alias("lag"))
         .agg(
@@ -110,7 +112,9 @@ def krige(
 ) -> DataFrame:
     """Per day and node with a gauge in reach: ``rain_mm`` and its ``standard_error_mm``."""
     km_per_degree = np.radians(EARTH_RADIUS_M / 1000).item()
-    north, east = ((F.col(axis) - F.col(node)) * km_per_degree for axis, node in zip(POSITION, NODE))
+    north, east = (
+        (F.col(axis) - F.col(node)) * km_per_degree for axis, node in zip(POSITION, NODE)
+    )
     sample = F.array(east * F.cos(F.radians("node_latitude")), north, "rain_mm")
 
     @F.arrow_udf("rain_mm double, variance double")

@@ -1,9 +1,10 @@
 """Disagreements between the pool and the fetch log."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import date_of, days_in_range
+from gaugeflow.functions.aggregates import bit_set
+from gaugeflow.functions.times import date_of, days_in_range, month_of
 from gaugeflow.operators.intervals import coverage_timeline
 from gaugeflow.operators.readings import filled
 from gaugeflow.operators.state import checked_ranges
@@ -17,17 +18,33 @@ def unretried_holes(log: DataFrame, pool: DataFrame) -> DataFrame:
     A day with a reading is no hole, just as a day with an empty answer is none, so both enter
     the timeline as empty ranges and the holes are what is left as has_data.
     """
-    days_with_readings = filled(pool).select(
-        *SERIES, F.lit(EMPTY).alias("kind"), *[date_of().alias(end) for end in DATE_RANGE]
-    )
+    with_readings = _ranges_with_readings(pool).withColumn("kind", F.lit(EMPTY))
     return (
-        coverage_timeline(checked_ranges(log).unionByName(days_with_readings.distinct()))
+        coverage_timeline(checked_ranges(log).unionByName(with_readings))
         .where(F.col("coverage") == HAS_DATA)
         .withColumnsRenamed({"span_start": "start_date", "span_end": "end_date"})
         .select(*SERIES, *DATE_RANGE, days_in_range().alias("days"))
     )
 
 
+def _ranges_with_readings(pool: DataFrame) -> DataFrame:
+    """Runs of days with a reading, month by month. One number per series and month is shuffled."""
+    days = F.col("days")
+
+    def dates(bits: Column) -> Column:
+        numbers = F.filter(F.lit(list(range(1, 32))), lambda day: F.getbit(bits, day) == 1)
+        return F.transform(numbers, lambda day: F.date_add("month", day - 1))
+
+    starts = dates(days.bitwiseAND(F.bitwise_not(F.shiftleft(days, 1)))).alias("start_date")
+    ends = dates(days.bitwiseAND(F.bitwise_not(F.shiftright(days, 1)))).alias("end_date")
+    return (
+        filled(pool)
+        .groupBy(*SERIES, month_of().alias("month"))
+        .agg(bit_set(F.day(date_of())).alias("days"))
+        .select(*SERIES, F.inline(F.arrays_zip(starts, ends)))
+    )
+
+
 def reconcile(pool: DataFrame, log: DataFrame) -> DataFrame:
     """The fetches whose pool rows do not match their log row, each with its ``problem``."""
     fetch = ["seq", *SERIES]

@@ -6,8 +6,7 @@ points times shapes, and neither side has to fit in memory.
 """
 
 import math
-from collections.abc import Mapping, Sequence
-from functools import reduce
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -101,9 +100,11 @@ def points_in_zones(
     units = F.coalesce(
         *[F.when(F.col("epsg") == code, system.units_per_degree) for code, system in used.items()]
     )
-    projected = [_project(points, code, system) for code, system in used.items()]
+    # Points are small but cost much. Spread over all cores, they need no further shuffle
+    # as long as the rings can be broadcast.
+    cores = points.sparkSession.sparkContext.defaultParallelism
     near = points_in_boxes(
-        reduce(DataFrame.unionByName, projected),
+        _project(points.repartition(cores, *points.columns), used),
         measured.select("zone", "ring_id", "epsg", "band_height", *BOUNDS),
         ring_count,
         on=["epsg"],
@@ -132,14 +133,15 @@ def points_in_zones(
     )
 
 
-def _project(points: DataFrame, code: int, system: CoordinateSystem) -> DataFrame:
-    longitude, latitude = system.datum.locate(F.col("longitude"), F.col("latitude"))
-    x, y = system.project(F.col("x"), F.col("y"))
-    on_datum = points.withColumns({"epsg": F.lit(code), "x": longitude, "y": latitude})
-    # A generator keeps the optimizer from copying the formulas into every later condition.
-    return on_datum.select(
-        *points.columns, "epsg", F.inline(F.array(F.struct(x.alias("x"), y.alias("y"))))
-    )
+def _project(points: DataFrame, systems: Mapping[int, CoordinateSystem]) -> DataFrame:
+    """One row per point and coordinate system, with ``epsg``, ``x`` and ``y``."""
+
+    def image(code: int) -> Column:
+        system = systems[code]
+        x, y = system.project(*system.datum.locate(F.col("longitude"), F.col("latitude")))
+        return F.struct(F.lit(code).alias("epsg"), x.alias("x"), y.alias("y"))
+
+    return points.select("*", F.inline(F.array(*map(image, systems))))
 
 
 def _edges() -> Column:
@@ -154,7 +156,7 @@ def _measured(rings: DataFrame) -> DataFrame:
     Bands are as high as the ring's mean edge, so edges lie in at most three bands on average.
     """
 
-    def total(term) -> Column:
+    def total(term: Callable[[Column], Column]) -> Column:
         return F.aggregate("edges", F.lit(0.0), lambda so_far, edge: so_far + term(edge))
 
     def rise(edge: Column) -> Column:

@@ -45,7 +45,11 @@ def nearest_stations(
     tree = materialize(_summarize(sites, within))
     levels = (
         tree.groupBy("level")
-        .agg(F.count("*").alias("cubes"), F.max("size").alias("fullest"), F.sum("size").alias("sites"))
+        .agg(
+            F.count("*").alias("cubes"),
+            F.max("size").alias("fullest"),
+            F.sum("size").alias("sites"),
+        )
         .orderBy("level")
         .collect()
     )

@@ -56,15 +56,16 @@ def _linked_cells(located: DataFrame, side: float, radius_m: float) -> DataFrame
     Two patches are linked if one sample from each is near enough, and apart if their boxes are
     too far. Pairs that are neither are split into smaller patches until all are decided.
     """
-    pairs = materialize(_judge(_neighbouring_cells(_patches(located, side), side, radius_m), radius_m))
+    candidates = _neighbouring_cells(_patches(located, side), side, radius_m)
     links = []
     while True:
+        pairs = materialize(_judge(candidates, radius_m))
         links.append(pairs.where("linked").select("a", "b").distinct())
         undecided = lookup(pairs, links[-1], ["a", "b"], "left_anti", spread_by=["one.cube"])
         if undecided.isEmpty():
             return reduce(DataFrame.union, links)
         side /= cubes.SPLIT
-        pairs = materialize(_judge(_split(undecided, located, side), radius_m))
+        candidates = _split(undecided, located, side)
 
 
 def _patches(located: DataFrame, side: float) -> DataFrame:
@@ -98,7 +99,9 @@ def _split(pairs: DataFrame, located: DataFrame, side: float) -> DataFrame:
     """Replace each pair of patches by the pairs of their parts, which have the given side."""
     involved = pairs.select(F.explode(F.array("a", "b")).alias("cell")).distinct()
     nearby = lookup(located, involved, ["cell"], "left_semi", spread_by=["station_code"])
-    parts = materialize(_patches(nearby, side).select(cubes.parent_of("patch.cube").alias("whole"), "patch"))
+    parts = materialize(
+        _patches(nearby, side).select(cubes.parent_of("patch.cube").alias("whole"), "patch")
+    )
     for half in ("one", "other"):
         wholes = pairs.withColumn("whole", F.col(f"{half}.cube"))
         pairs = lookup(wholes, parts, ["whole"], spread_by=["one.cube", "other.cube"])

@@ -33,12 +33,13 @@ def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> I
     The log is written last and is the only record of progress. After a stop between the two
     writes the same readings are pooled again under the same ``seq``, and copies count once.
     """
-    unlogged = replies.join(archive.log().select("seq"), "seq", "left_anti")
+    offered, logged = (table.select("seq").distinct() for table in (replies, archive.log()))
+    unlogged = materialize(offered.join(logged, "seq", "left_anti"))
     for batch in range(batches):
         share = unlogged.where(share_of(["seq"], batches) == batch)
-        parsed = materialize(parse_replies(share))
-        if parsed.isEmpty():
+        if share.isEmpty():
             continue
+        parsed = materialize(parse_replies(replies.join(share, "seq", "left_semi")))
         quarantine(failed_replies(parsed), archive.folder, "replies")
         archive.add_readings(kept_readings(parsed))
         yield Progress(batch, POOLED)

@@ -106,7 +106,8 @@ def store_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
     before, after = set(earlier_versions), set(stores.current_versions())
 
     def sizes(versions: set[str], name: str) -> DataFrame:
-        return stores.read(OBSERVATIONS, versions).groupBy("experiment").agg(F.count("*").alias(name))
+        observations = stores.read(OBSERVATIONS, versions)
+        return observations.groupBy("experiment").agg(F.count("*").alias(name))
 
     changes = count_changes(
         stores.read(OBSERVATIONS, before - after),

@@ -63,8 +63,9 @@ def continue_from_state_files(
         state.with_range_totals(state.series_state(inputs.log, initial), ranges)
         .join(initial.select(*SERIES, F.lit(True).alias("imported")), SERIES, "left")
         .fillna({"imported": False})
+        .select(*SERIES_STATE.names, "checked_days", "imported")
     )
-    return publish(combined.select(*SERIES_STATE.names, "checked_days", "imported"), f"{folder}/state")
+    return publish(combined, f"{folder}/state")
 
 
 def unchecked_gaps(
@@ -72,7 +73,8 @@ def unchecked_gaps(
 ) -> DataFrame:
     """List the dates since ``start`` that were never successfully queried, for every series."""
     inputs = Inputs(spark, data_dir)
-    gaps = unchecked_ranges(inputs.every_series(start, now.date()), state.checked_ranges(inputs.log))
+    wanted = inputs.every_series(start, now.date())
+    gaps = unchecked_ranges(wanted, state.checked_ranges(inputs.log))
     return gaps.withColumn("days", days_in_range())
 
 
@@ -81,7 +83,9 @@ def retry_schedule(
 ) -> DataFrame:
     """Say for each series how long empty answers are trusted and whether a call is due."""
     flagged = backfill.with_retry_flags(station_state(spark, data_dir), now, policy)
-    return flagged.select(*SERIES, "status", "ttl_days", "empties_expired", "in_cooldown", "tail_due")
+    return flagged.select(
+        *SERIES, "status", "ttl_days", "empties_expired", "in_cooldown", "tail_due"
+    )
 
 
 def error_cooldown(
@@ -160,7 +164,7 @@ def route_tasks(
 def collection_report(
     spark: SparkSession, data_dir: str, *, now: datetime = NOW, policy: FetchPolicy = DEFAULT_POLICY
 ) -> DataFrame:
-    """Try each request alone against the recorded replies, saving nothing, and count the results."""
+    """Try each request alone against the recorded replies and count the results; pool nothing."""
     inputs = Inputs(spark, data_dir)
     valid = inputs.valid_requests(now)
     demand = materialize(inputs.demand(valid))

@@ -39,7 +39,8 @@ def latest_rain_in_box(
     """Read the newest rain values of the stations in a box between two dates."""
     stations = select_by_bbox(spark, data_dir, box=box)
     stations = stations.select("station_code", "name", "station_type")
-    rain = Inputs(spark, data_dir).pool.where((F.col("variable") == RAIN) & dated_within(start, end))
+    pool = Inputs(spark, data_dir).pool
+    rain = pool.where((F.col("variable") == RAIN) & dated_within(start, end))
     readings = current_readings(narrow(rain, stations, ["station_code"])).drop("variable")
     return lookup(readings, stations, ["station_code"], spread_by=["datetime"])
 

@@ -1,5 +1,6 @@
 -- uses: daily_flow
-SELECT station_code, unnest([5, 10, 25, 50, 75, 90, 95]) AS exceedance_pct, days, unnest(flows) AS flow
+SELECT
+    station_code, unnest([5, 10, 25, 50, 75, 90, 95]) AS exceedance_pct, days, unnest(flows) AS flow
 FROM (
     SELECT
         station_code, count(*) AS days,

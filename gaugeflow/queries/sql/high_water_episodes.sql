@@ -1,6 +1,7 @@
 -- uses: plausible_readings
 WITH thresholds AS (
-    SELECT station_code, variable, list(value ORDER BY value)[(95 * count(*) + 99) // 100] AS threshold
+    SELECT
+        station_code, variable, list(value ORDER BY value)[(95 * count(*) + 99) // 100] AS threshold
     FROM plausible_readings
     WHERE variable <> 'chuva'
     GROUP BY station_code, variable

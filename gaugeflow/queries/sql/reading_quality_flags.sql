@@ -5,7 +5,8 @@ WITH rivers AS (
         lag(value) OVER in_time AS earlier,
         lead(value) OVER in_time AS later,
         row_number() OVER in_time
-            - row_number() OVER (PARTITION BY station_code, variable, value ORDER BY datetime) AS run
+            - row_number() OVER (PARTITION BY station_code, variable, value ORDER BY datetime)
+            AS run
     FROM plausible_readings
     WHERE variable <> 'chuva'
     WINDOW in_time AS (PARTITION BY station_code, variable ORDER BY datetime)

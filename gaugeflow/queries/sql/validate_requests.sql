@@ -12,7 +12,8 @@ SELECT
         )
         WHEN selection.kind = 'area' THEN if(
             -90 <= selection.south AND selection.south < selection.north AND selection.north <= 90
-            AND -180 <= selection.west AND selection.west < selection.east AND selection.east <= 180,
+            AND -180 <= selection.west AND selection.west < selection.east
+            AND selection.east <= 180,
             NULL, 'bad_area'
         )
         WHEN selection.kind = 'region' THEN if(

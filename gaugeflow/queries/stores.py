@@ -71,14 +71,16 @@ def open_store(
         "by_both": {"station_code": station_code, "variable": RAIN},
         "no_match": {"variable": "snow"},
     }
-    reads = [
-        stores.open(name, OBSERVATIONS, ordered=False, **wanted).withColumn("read_name", F.lit(read))
-        for read, wanted in filters.items()
-    ]
-    numbered = number_readings(reduce(DataFrame.union, reads), per=["read_name"])
+
+    def read(read_name: str) -> DataFrame:
+        rows = stores.open(name, OBSERVATIONS, ordered=False, **filters[read_name])
+        return rows.withColumn("read_name", F.lit(read_name))
+
+    numbered = number_readings(reduce(DataFrame.union, map(read, filters)), per=["read_name"])
     names = tables[STATIONS].select("station_code", "name")
     named = lookup(numbered, names, ["station_code"], "left", spread_by=["datetime"])
-    return named.select("read_name", *READING, "value", "reading_no", "name")
+    order = ["read_name", *READING]
+    return named.select(*order, "value", "reading_no", "name").orderBy(*order)
 
 
 def _publisher(inputs: Inputs, folder: str, now: datetime) -> tuple[Stores, Publisher]:

@@ -39,7 +39,7 @@ def stream_latest_readings(
 ) -> DataFrame:
     """Keep a board of each series' two latest readings and of which have fallen silent."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "board-stream")
-    return replay(inputs.pool, lambda: LatestReadingStream(spark, folder, now), "seq")
+    return replay(inputs.pool, lambda: LatestReadingStream(spark, folder, lambda: now), "seq")
 
 
 def stream_service_health(

@@ -15,6 +15,10 @@ SETTINGS = {
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # Waves and micro-batches repeat their plans; keep the compiled code of all their stages.
     "spark.sql.codegen.cache.maxEntries": "2000",
+    # Streaming state never expires, so it must be able to outgrow memory.
+    "spark.sql.streaming.stateStore.providerClass": (
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+    ),
     # Recording a Python call site for each column expression slows planning down severalfold.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

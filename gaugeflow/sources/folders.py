@@ -20,28 +20,12 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at the path."""
-    file_system, located = hadoop_path(spark, path)
-    return file_system.exists(located)
-
-
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in ascending order."""
     file_system, located = hadoop_path(spark, pattern)
     return sorted(found.getPath().toString() for found in file_system.globStatus(located) or [])
 
 
-def move(spark: SparkSession, source: str, target: str) -> None:
-    """Rename a folder to a path that does not exist yet."""
-    file_system, destination = hadoop_path(spark, target)
-    if file_system.exists(destination):
-        raise FileExistsError(f"{target} already exists")
-    file_system.mkdirs(destination.getParent())
-    if not file_system.rename(hadoop_path(spark, source)[1], destination):
-        raise OSError(f"Could not move {source} to {target}")
-
-
 def unique_name(number: int) -> str:
     """A folder name that sorts by ``number`` and that no other attempt will take."""
     return f"{number:010d}-{uuid4().hex[:12]}"
@@ -50,12 +34,14 @@ def unique_name(number: int) -> str:
 def publish(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
     """Write a new table beside ``path``, move it there once it is whole, and read it back."""
     spark = rows.sparkSession
-    if exists(spark, path):
+    file_system, target = hadoop_path(spark, path)
+    if file_system.exists(target):
         raise FileExistsError(f"{path} already exists")
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     unfinished = f"{parent}{slash}_unfinished-{name}-{uuid4().hex}"
     rows.write.partitionBy(*partition_by).parquet(unfinished)
-    move(spark, unfinished, path)
+    if not file_system.rename(hadoop_path(spark, unfinished)[1], target):
+        raise OSError(f"Could not move {unfinished} to {path}")
     return spark.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
 
 

@@ -41,10 +41,11 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     ``payload``. Copies of a reply count once.
     """
     candidates = _daily_candidates(replies).unionByName(_telemetry_candidates(replies))
+    is_readable = F.col("value").isNotNull()
     return (
-        candidates.withColumn("datetime", F.when(F.col("value").isNotNull(), F.col("datetime")))
-        .groupBy(*_REPLY, "datetime")
-        .agg(F.max_by("value", "position").alias("value"))
+        candidates.groupBy(*_REPLY, "datetime")
+        .agg(F.max_by("value", F.when(is_readable, F.col("position"))).alias("value"))
+        .withColumn("datetime", F.when(is_readable, F.col("datetime")))
     )
 
 
@@ -121,7 +122,8 @@ def _answers(replies: DataFrame, method: str, tags: dict[str, str]) -> DataFrame
 
 def _judge(answers: DataFrame, is_bad: Column, reason: str) -> DataFrame:
     """Settle each reply's ``reject_reason``, and let go of the payloads of the sound ones."""
-    judged = answers.withColumn("reject_reason", F.coalesce("reject_reason", F.when(is_bad, reason)))
+    first_reason = F.coalesce("reject_reason", F.when(is_bad, reason))
+    judged = answers.withColumn("reject_reason", first_reason)
     return judged.withColumn("payload", F.when(F.isnotnull("reject_reason"), F.col("payload")))
 
 

@@ -115,7 +115,8 @@ class Stores:
             if value is not None:
                 observations = observations.where(F.col(column) == value)
         if ordered:
-            stations, observations = stations.orderBy("station_code"), observations.orderBy(*READING)
+            stations = stations.orderBy("station_code")
+            observations = observations.orderBy(*READING)
         tables = {STATIONS: stations, OBSERVATIONS: observations}
         return tables if table is None else tables[table]
 

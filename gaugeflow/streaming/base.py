@@ -11,7 +11,7 @@ from pyspark.sql.types import StructType
 from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.schemas import LONG, struct
-from gaugeflow.sources.folders import PartedTable, glob, move
+from gaugeflow.sources.folders import PartedTable, publish
 from gaugeflow.sources.scratch import temporary_folder
 
 MAX_LIVE_PARTS = 24
@@ -111,9 +111,7 @@ def replay(
     """
     spark = table.sparkSession
     folder = temporary_folder(spark)
-    dealt = table.withColumn("delivery", share_of([split_by], deliveries))
-    dealt.write.partitionBy("delivery").parquet(f"{folder}/waiting")
-    for number, files in enumerate(glob(spark, f"{folder}/waiting/delivery=*")):
-        move(spark, files, f"{folder}/arrived/{number}")
-        open_job().start(watch_folder(spark, f"{folder}/arrived", table.schema)).awaitTermination()
+    for number in range(deliveries):
+        publish(table.where(share_of([split_by], deliveries) == number), f"{folder}/{number}")
+        open_job().start(watch_folder(spark, folder, table.schema)).awaitTermination()
     return open_job().result()

@@ -1,5 +1,6 @@
 """Streams of replies and readings."""
 
+from collections.abc import Callable
 from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -107,10 +108,15 @@ class LatestReadingStream(StreamJob):
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, now: datetime, silent_after: timedelta = SILENT_AFTER
+        self,
+        spark: SparkSession,
+        folder: str,
+        clock: Callable[[], datetime] = datetime.now,
+        silent_after: timedelta = SILENT_AFTER,
     ) -> None:
         super().__init__(spark, folder)
-        self._silent_before = now - silent_after
+        self._clock = clock
+        self._silent_after = silent_after
         self._readings = FoldedTable(spark, f"{folder}/readings", POOL, _latest_two)
         self._board = KeyedTable(spark, f"{folder}/board", _BOARD, SERIES)
 
@@ -133,7 +139,7 @@ class LatestReadingStream(StreamJob):
 
     def result(self) -> DataFrame:
         """Silence comes with time rather than with data, so it is judged when the board is read."""
-        silent = F.col("latest_at") < moment(self._silent_before)
+        silent = F.col("latest_at") < moment(self._clock() - self._silent_after)
         return self._board.read().withColumn("silent", silent)
 
 

@@ -55,7 +55,10 @@ class Zone:
     def holds(self, x, y):
         """A point is inside if a tiny step from it, in any direction, ends in some polygon."""
         level = [
-            [tuple(map(Fraction, edge)) for edge in edges[(edges[:, 1] - y) * (edges[:, 3] - y) <= 0]]
+            [
+                tuple(map(Fraction, edge))
+                for edge in edges[(edges[:, 1] - y) * (edges[:, 3] - y) <= 0]
+            ]
             for edges, (west, south, east, north) in zip(self.edges, self.boxes)
             if west <= x <= east and south <= y <= north
         ]
@@ -67,7 +70,9 @@ class Zone:
             for sign in (1, -1)
             if (bx - ax) * (y - ay) == (by - ay) * (x - ax)
         }
-        probes = [(x + tiny * (dx - tiny * dy), y + tiny * (dy + tiny * dx)) for dx, dy in directions]
+        probes = [
+            (x + tiny * (dx - tiny * dy), y + tiny * (dy + tiny * dx)) for dx, dy in directions
+        ]
         return all(any(_encloses(edges, *probe) for edges in level) for probe in probes)
 
 

@@ -265,7 +265,10 @@ def route_tasks(net):
             call = "DadosHidrometeorologicos", None, variable.title(), start, end
         else:
             next_month = (end.replace(day=1) + timedelta(31)).replace(day=1)
-            content = {"chuva": ("2", "Chuva"), "vazao": ("3", "Vazao")}.get(variable, ("1", "Cota"))
+            content = {
+                "chuva": ("2", "Chuva"),
+                "vazao": ("3", "Vazao"),
+            }.get(variable, ("1", "Cota"))
             call = "HidroSerieHistorica", *content, start.replace(day=1), next_month - timedelta(1)
         yield request_id, code, variable, *call
 
@@ -277,7 +280,9 @@ def collection_report(net):
     selected = Counter(r.request_id for r, _ in net.demand)
     for r in net.requests:
         own = fetches[r.request_id]
-        results = [sum(f.result == result for f in own) for result in ("has_data", "empty", "error")]
+        results = [
+            sum(f.result == result for f in own) for result in ("has_data", "empty", "error")
+        ]
         yield *r[:3], selected[r.request_id], len(own), *results, sum(len(f.readings) for f in own)
 
 
@@ -328,7 +333,9 @@ def regional_rain_run(net):
         if (kind, station_type) == ("active", "telemetric"):
             if net.holds("region", "RJ", longitude, latitude):
                 fetch = net.serve(states, (code, "chuva"), start, TODAY, is_live=True)
-                held = _within(pool[code, "chuva"], start, TODAY) | (fetch.readings if fetch else {})
+                held = _within(pool[code, "chuva"], start, TODAY) | (
+                    fetch.readings if fetch else {}
+                )
                 for when, value in held.items():
                     if start <= when.date() <= TODAY:
                         yield code, when, "chuva", value, name, latitude, longitude
@@ -350,7 +357,9 @@ def stream_upsert(net):
 
 def resume_ingest_after_stop(net):
     log = {row.seq: tuple(row) for row in net.table("fetch_log")}
-    pool = net.merge_replies(net.pool(), [r for r in net.once("series_replies") if r.seq not in log])
+    pool = net.merge_replies(
+        net.pool(), [r for r in net.once("series_replies") if r.seq not in log]
+    )
     log = {row[0]: row[:6] + row[7:] for row in classify_responses(net)} | log
     fetches = Counter(row[1:3] for row in log.values())
     states = net.states(sorted(log.values()))

@@ -118,7 +118,9 @@ def station_row(fields, kind):
     code = fields.get("Codigo" if kind == "full" else "CodEstacao")
     code = code and code.strip(SPACE)
     if kind == "full":
-        name, texts = fields.get("Nome", ""), [fields.get(t, "0") for t in ("Latitude", "Longitude")]
+        name, texts = fields.get("Nome", ""), [
+            fields.get(t, "0") for t in ("Latitude", "Longitude")
+        ]
         types = {"1": "fluviometrica", "2": "pluviometrica", None: "pluviometrica"}
         is_telemetric = fields.get("TipoEstacaoTelemetrica") == "1"
         station_type = "telemetric" if is_telemetric else types.get(fields.get("TipoEstacao"))

@@ -15,7 +15,9 @@ from tests.hostile_network import write_tables
 
 def pytest_addoption(parser):
     parser.addoption("--tables", default="sf0.01", help="folder of TEST_DATA_DIR to check against")
-    parser.addoption("--hostile", type=int, help="check against a dirty network made from this seed")
+    parser.addoption(
+        "--hostile", type=int, help="check against a dirty network made from this seed"
+    )
 
 
 @pytest.fixture(scope="session")

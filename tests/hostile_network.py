@@ -77,7 +77,9 @@ def _snapshots(draw):
     usual = {code: _position(draw) for code in CODES}
     for record_id in range(400):
         code = draw.choice(CODES)
-        position = draw.choice([usual[code]] * 9 + [(NAN, 0.0), (None, 1.0), (91.0, 0.0), (1.0, 1.0)])
+        position = draw.choice(
+            [usual[code]] * 9 + [(NAN, 0.0), (None, 1.0), (91.0, 0.0), (1.0, 1.0)]
+        )
         yield station(
             draw.choice([code] * 6 + [f" {code}\n", " ", None]),
             *position,
@@ -121,7 +123,9 @@ def _pool(draw):
             when -= draw.choice(steps)
             if draw.random() < (0.3 if variable == "chuva" else 0.12):
                 value = draw.choice([0.0, 0.0, 0.0, 0.5, 1.0, 25.0, draw.randrange(400) / 4])
-            versions = [value] + draw.choice([[]] * 60 + [[None], [NAN], [INF], [-999.0], [9.0, value]])
+            versions = [value] + draw.choice(
+                [[]] * 60 + [[None], [NAN], [INF], [-999.0], [9.0, value]]
+            )
             for seq, version in zip(sorted(draw.sample(range(900), len(versions))), versions):
                 stamp = None if draw.random() < 0.002 else when
                 yield reading(stamp, version, seq, code, variable, NOW - draw.choice(AGES))
@@ -134,7 +138,9 @@ def _pool(draw):
     for code in CODES[2:]:
         for variable in draw.sample(VARIABLES, 3):
             count = draw.choice([0, 1, 2, 40, 40, 120, 120, 450, 2300])
-            yield from series(code, variable, count, daily if count > 200 else draw.choice([daily, fine]))
+            yield from series(
+                code, variable, count, daily if count > 200 else draw.choice([daily, fine])
+            )
 
 
 def _log(draw):
@@ -195,7 +201,9 @@ def _state_files(draw):
             "known_data_start": draw.choice(["2019-05-06 junk", "soon", 20190506, None]),
             "known_data_end": draw.choice(["2025-01-01", None]),
             "checked_ranges": draw.choice([draw.choices([*ranges, [1, 2, 3], "abc", []], k=3), {}]),
-            "last_checked": draw.choice([datetime(2022, 1, 1, 1, 1, 1, 500).isoformat(), "2022", 1]),
+            "last_checked": draw.choice(
+                [datetime(2022, 1, 1, 1, 1, 1, 500).isoformat(), "2022", 1]
+            ),
             "consecutive_errors": draw.choice([0, 1, 2, 5, -1, "2", 2.0, True]),
         }
         body = json.dumps({name: value for name, value in members.items() if draw.random() < 0.95})
@@ -208,7 +216,14 @@ def _requests(draw):
         None,
         {"kind": "codes", "codes": [" 007\t", "7", "nobody", CODES[-1]]},
         {"kind": "codes", "codes": ["7", "7 "]},
-        {"kind": "area", "south": -24.0, "north": -22.0, "west": -45.5, "east": -43.0, "layer": "?"},
+        {
+            "kind": "area",
+            "south": -24.0,
+            "north": -22.0,
+            "west": -45.5,
+            "east": -43.0,
+            "layer": "?",
+        },
         {"kind": "area", "south": -90.0, "north": 90.0, "west": -180.0, "east": 180.0},
         {"kind": "area", "south": NAN, "north": 1.0, "west": 0.0, "east": 1.0},
         *[{"kind": "region", "region": region} for region in ("BR", "RJ", "SP", "rj")],
@@ -218,7 +233,9 @@ def _requests(draw):
     for request_id in range(-3, 45):
         yield {
             "request_id": request_id,
-            "experiment": draw.choice(["007", "7", "2024-01-01", "1e3", "a", "A"] * 3 + ["a\n", "_a"]),
+            "experiment": draw.choice(
+                ["007", "7", "2024-01-01", "1e3", "a", "A"] * 3 + ["a\n", "_a"]
+            ),
             "request_name": "same",
             "start_date": day(draw.choice([-1400, -20, 1, 10, 31, 50, 51])),
             "end_date": draw.choice([day(30), day(49), day(51), day(51), None]),
@@ -254,10 +271,15 @@ def _layers(draw):
         return {"coordinates": rings, "type": "Polygon"}
 
     diamond = [[-44, -25], [-41, -22], [-44, -19], [-47, -22], [-44, -25]]
-    twins = {"type": "MultiPolygon", "coordinates": [[_box(-46, -24, -45, -21)], [_box(-45, -24, -44, -21)]]}
+    twins = {
+        "type": "MultiPolygon",
+        "coordinates": [[_box(-46, -24, -45, -21)], [_box(-45, -24, -44, -21)]],
+    }
     mercator = {"properties": {"name": "EPSG:3857"}}
     bodies = {
-        "catchments": collection(None, polygon(diamond), {"type": "Point", "coordinates": [1, 2]}, twins),
+        "catchments": collection(
+            None, polygon(diamond), {"type": "Point", "coordinates": [1, 2]}, twins
+        ),
         "web": collection(polygon(_box(-5.1e6, -3e7, 1e5, -2.4e6)), crs=mercator),
         "world": collection(polygon(_box(-180, -90, 180, 90))),
         "torn": collection(polygon(diamond))[:-1],

@@ -134,7 +134,9 @@ def test_a_river_answers_its_gauge_at_the_right_lag_unless_it_is_constant(spark)
     falls = [float(n * n % 7) for n in range(40)]
     pool = series(falls, code="gauge") + series([None, None, *falls], "vazao", "river")
     pool += series([0.1] * 100, "vazao", "canal", step_days=0.4)
-    stations = [station("gauge")] + [station(c, station_type="fluviometrica") for c in ("river", "canal")]
+    stations = [station("gauge")] + [
+        station(c, station_type="fluviometrica") for c in ("river", "canal")
+    ]
     response = rivers.rain_response(pool_of(spark, pool), stations_of(spark, stations))
     assert_rows(
         response.where("lag_days = 2").select("station_code", "correlation"),

@@ -13,14 +13,28 @@ def run(spark, monkeypatch):
 
 
 def test_keyword_arguments_become_typed_options():
-    arguments = ["regional_rain_run", "tables", "--region", "SP", "--end", "2024-01-02", "--refresh"]
+    arguments = [
+        "regional_rain_run",
+        "tables",
+        "--region",
+        "SP",
+        "--end",
+        "2024-01-02",
+        "--refresh",
+    ]
     options = cli.build_parser().parse_args(arguments)
     assert (options.region, options.start, options.end) == ("SP", None, date(2024, 1, 2))
     assert options.refresh
 
 
 def test_a_result_is_saved_but_never_over_another(spark, data_dir, tmp_path, network, run):
-    arguments = ["select_by_bbox", data_dir, "--box=-90,90,-180,180", "--station-type", "telemetric"]
+    arguments = [
+        "select_by_bbox",
+        data_dir,
+        "--box=-90,90,-180,180",
+        "--station-type",
+        "telemetric",
+    ]
     run(*arguments, "--save", tmp_path / "found")
     telemetric = [s for s in network.table("stations") if s.station_type == "telemetric"]
     assert spark.read.parquet(f"{tmp_path}/found").count() == len(telemetric)

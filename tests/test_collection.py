@@ -42,7 +42,9 @@ def collector(spark, tmp_path, service):
 
 
 def test_the_live_provider_paces_calls_and_turns_failures_into_errors(spark, service):
-    tasks = log_of(spark, [fetch(n, "empty", 9, 40, code) for n, code in enumerate(["A", "down", "B"])])
+    tasks = log_of(
+        spark, [fetch(n, "empty", 9, 40, code) for n, code in enumerate(["A", "down", "B"])]
+    )
     provider = LiveProvider(service, workers=1, pause_seconds=0.2)
     replies = ask(provider, tasks.withColumn("station_type", F.lit("pluviometrica")), NOW)
     assert rows_of(replies, "station_code", "error") == [
@@ -67,7 +69,9 @@ def test_the_soap_client_posts_an_escaped_envelope(monkeypatch):
     assert SoapClient("https://example.org/soap", "urn:gauges/")("Ask", {"code": "<&>"}) == "<ré/>"
     [(call, timeout)] = posted
     assert (call.get_header("Soapaction"), timeout) == ('"urn:gauges/Ask"', 120)
-    assert ElementTree.fromstring(call.data).findtext("*/{urn:gauges/}Ask/{urn:gauges/}code") == "<&>"
+    assert ElementTree.fromstring(call.data).findtext(
+        "*/{urn:gauges/}Ask/{urn:gauges/}code"
+    ) == "<&>"
 
 
 def test_a_stopped_run_resumes_with_the_tasks_that_are_not_logged(
@@ -114,7 +118,9 @@ def test_a_refresh_overrides_the_pool_and_an_unanswered_task_is_an_error(spark,
     )
     results = dict(rows_of(fetches, "station_code", "result"))
     assert results == {"A": "has_data", "lost": "error", "silent": "empty"}
-    assert rows_of(current_readings(archive.pool()), "datetime", "value") == [(at(1), 1), (at(2), 9)]
+    assert rows_of(
+        current_readings(archive.pool()), "datetime", "value"
+    ) == [(at(1), 1), (at(2), 9)]
 
 
 def test_a_second_probe_fetches_nothing(spark, collector, service):

@@ -54,7 +54,11 @@ def test_a_border_is_inside_only_where_polygons_surround_it(spark):
     centre, seam, inner, rim = (0, 0), (0, 1), (1, 1), (2, 1)
     assert_rows(
         members(spark, zones, [centre, seam, inner, rim]),
-        [(zone, *point) for zone in ("four quarters", "filled hole") for point in (centre, seam, inner)]
+        [
+            (zone, *point)
+            for zone in ("four quarters", "filled hole")
+            for point in (centre, seam, inner)
+        ]
         + [("touching corners", *inner)],
     )
 
@@ -76,13 +80,18 @@ def test_random_triangles_match_exact_probing(spark, without_broadcasts):
 
 def test_boxes_of_every_size_include_their_edges(spark):
     sizes = [2.0**power for power in range(-9, 9)] + [1e300]
-    boxes = spark.createDataFrame([(-s, s, -s / 2, s / 2) for s in sizes], "min_x double, max_x double, min_y double, max_y double")
+    boxes = spark.createDataFrame(
+        [(-s, s, -s / 2, s / 2) for s in sizes],
+        "min_x double, max_x double, min_y double, max_y double",
+    )
     points = points_of(spark, [(-s, s / 2) for s in sizes]).toDF("x", "y")
     found = rows_of(points_in_boxes(points, boxes, len(sizes)), "x", "max_x")
-    assert_rows(found, [(-inner, outer) for inner, outer in product(sizes, sizes) if inner <= outer])
+    assert_rows(
+        found, [(-inner, outer) for inner, outer in product(sizes, sizes) if inner <= outer]
+    )
 
 
-def test_a_survey_grid_selects_by_projected_position(spark):
+def test_a_local_grid_selects_by_projected_position(spark):
     plot = {"plot": [[box(499_900, 7_400_000, 500_100, 7_500_000)]]}
     points = [(-45.0, -23.0), (-45.002, -23.0), (-45.0, -22.5), (135.0, -23.0), (-45.0, 90.0)]
     assert members(spark, plot, points, epsg=32723) == [("plot", -45.0, -23.0)]
@@ -94,7 +103,11 @@ def test_a_survey_grid_selects_by_projected_position(spark):
         (TransverseMercator(datum=CLARKE_1866, meridian=-75), (-73.5, 40.5), (627106.5, 4484124.4)),
         (ALL_SYSTEMS[32631], (0.0, 0.0), (166021.44, 0.0)),
         (ALL_SYSTEMS[31983], (-45.0, 0.0), (500_000.0, 10_000_000.0)),
-        (Polyconic(datum=CLARKE_1866, meridian=-96, false_northing=-3319933.3), (-75, 40), (1776774.5, 1319657.8)),
+        (
+            Polyconic(datum=CLARKE_1866, meridian=-96, false_northing=-3319933.3),
+            (-75, 40),
+            (1776774.5, 1319657.8),
+        ),
         (ALL_SYSTEMS[5880], (-54.0, 0.0), (5_000_000.0, 10_000_000.0)),
         (ALL_SYSTEMS[3857], (180.0, 85.0511287798), (20037508.34, 20037508.34)),
     ],

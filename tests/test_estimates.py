@@ -95,7 +95,8 @@ def test_the_flow_forecast_beats_persistence(spark, data_dir, duck, tmp_path):
         "daily_flow",
         """SELECT station_code, reading_date, flow, lag(flow) OVER days FROM source
            WINDOW days AS (PARTITION BY station_code ORDER BY reading_date)
-           QUALIFY lag(reading_date, 3) OVER days = reading_date - 3 AND year(reading_date) > 2022""",
+           QUALIFY lag(reading_date, 3) OVER days = reading_date - 3
+               AND year(reading_date) > 2022""",
     )
     assert_rows([row[:4] for row in rows], expected)
     observed, previous, predicted = np.log1p([row[2:] for row in rows]).T
@@ -130,7 +131,9 @@ def test_a_fetch_does_not_see_its_own_or_later_results(spark):
         for code, results in histories.items()
         for step, result in enumerate(results)
     ]
-    features = [row[1] for row in rows_of(outcomes.fetch_examples(log_of(spark, log)), "seq", "features")]
+    features = [
+        row[1] for row in rows_of(outcomes.fetch_examples(log_of(spark, log)), "seq", "features")
+    ]
     assert features[2] == features[3] and features[4] != features[5]
 
 
@@ -168,7 +171,9 @@ def test_a_hidden_day_reaches_no_feature_but_its_neighbours_on_that_day(spark):
     ]
     stations = stations_of(spark, [station(code, latitude) for code, latitude in twins.items()])
     examples = gap_fill.rain_examples(pool_of(spark, falls), stations)
-    features = {row[:2]: row[2] for row in rows_of(examples, "station_code", "reading_date", "features")}
+    features = {
+        row[:2]: row[2] for row in rows_of(examples, "station_code", "reading_date", "features")
+    }
     differing = [
         (code, n)
         for twin, code in ("AB", "ab")

@@ -37,7 +37,9 @@ def service(tmp_path):
 def workspace(spark, tmp_path, service):
     # A made-up triangle stands for the region.
     outline = {"acronym": "RJ", "rings": [[(-45, -24), (-40, -24), (-45, -19), (-45, -24)]]}
-    geography = Geography.of(spark, outlines=literal_table(spark, schemas.REGION_OUTLINES, [outline]))
+    geography = Geography.of(
+        spark, outlines=literal_table(spark, schemas.REGION_OUTLINES, [outline])
+    )
     provider = LiveProvider(service, pause_seconds=0)
     return Workspace(spark, str(tmp_path / "work"), provider, geography, clock=lambda: NOW)
 
@@ -50,7 +52,9 @@ def test_a_fixed_request_is_fetched_once_and_rebuilt_only_when_its_data_changes(
     spark, workspace, service
 ):
     report = workspace.experiment("fixed", main=FIRST_DAYS).download()
-    assert rows_of(report, "request_name", "selected", "with_data", "readings") == [("main", 1, 1, 1)]
+    assert rows_of(
+        report, "request_name", "selected", "with_data", "readings"
+    ) == [("main", 1, 1, 1)]
     again = later(workspace, seconds=1).experiment("other", same=FIRST_DAYS).download()
     assert rows_of(again, "resolved") == [(0,)] and service.stations_asked() == ["A"]
 
@@ -66,7 +70,9 @@ def test_a_fixed_request_is_fetched_once_and_rebuilt_only_when_its_data_changes(
     assert len(list(Path(offline.publish()).iterdir())) == 1
     workspace.archive.add_readings(pool_of(spark, [reading(at(3, 23), 7.0, seq=-1)]))
     assert Path(offline.publish()) == store
-    assert rows_of(offline.open("observations"), "datetime", "value") == [(at(1), 1.5), (at(3, 23), 7)]
+    assert rows_of(
+        offline.open("observations"), "datetime", "value"
+    ) == [(at(1), 1.5), (at(3, 23), 7)]
     assert rows_of(offline.open("stations"), "station_code") == [("A",)]
     with pytest.raises(GaugeflowError, match="offline"):
         offline.download()
@@ -99,8 +105,15 @@ def test_a_stale_inventory_is_replaced_only_by_one_with_stations(spark, workspac
         stations = workspace.inventories.current(provider, NOW + timedelta(**age), ["active"])
         return rows_of(stations, "station_code", "refreshed")
 
-    page = {"reply_id": 1, "inventory_kind": "active", "fetched_at": NOW, "payload": station_record()}
-    barren = RecordedProvider(replies_of(spark, []), literal_table(spark, schemas.INVENTORY_REPLIES, [page]))
+    page = {
+        "reply_id": 1,
+        "inventory_kind": "active",
+        "fetched_at": NOW,
+        "payload": station_record(),
+    }
+    barren = RecordedProvider(
+        replies_of(spark, []), literal_table(spark, schemas.INVENTORY_REPLIES, [page])
+    )
     assert refreshed(workspace.provider) == [("T", True)]
     with pytest.raises(InventoryError, match="offline"):
         refreshed(None, days=7, seconds=1)
@@ -117,7 +130,11 @@ def test_an_adopted_file_cache_is_not_fetched_again(spark, tmp_path, workspace,
     for folder in ("meta/chuva", "observations/chuva"):
         (cache / folder).mkdir(parents=True)
     listed = {"code": "A", "name": "", "latitude": 1, "longitude": 2, "station_type": "telemetric"}
-    state = {"code": "A", "variable": "chuva", "checked_ranges": [["2024-01-01", "2024-01-05", "has_data"]]}
+    state = {
+        "code": "A",
+        "variable": "chuva",
+        "checked_ranges": [["2024-01-01", "2024-01-05", "has_data"]],
+    }
     readings = {"datetime": [at(2)], "value": [8.0], "station_code": ["A"]}
     (cache / "inventory.json").write_text(json.dumps([listed], indent=2))
     (cache / "meta/chuva/A.json").write_text(json.dumps(state, indent=2))

@@ -54,7 +54,9 @@ def test_sites_match_growing_them_station_by_station(spark):
 
     def cloud(name, north_m, count, size_m):
         offsets = [(north_m + draw.random() * size_m, draw.random() * size_m) for _ in range(count)]
-        return [station(f"{name}{n}", 20 + y * METRE, x * METRE) for n, (y, x) in enumerate(offsets)]
+        return [
+            station(f"{name}{n}", 20 + y * METRE, x * METRE) for n, (y, x) in enumerate(offsets)
+        ]
 
     stations = [
         *scattered("s", draw, 120),

@@ -19,7 +19,9 @@ def series():
     """(time, label) lists whose blocks of twenty hold anything from no row to twenty."""
     draw = random.Random(1)
     return {
-        key: [(time, int(draw.random() < 0.2)) for time in sorted(draw.sample(range(-200, 200), size))]
+        key: [
+            (time, int(draw.random() < 0.2)) for time in sorted(draw.sample(range(-200, 200), size))
+        ]
         for key, size in enumerate([1, 2, 15, 40, 120, 300, 400])
     }
 
@@ -35,13 +37,17 @@ def twenties():
 
 
 def test_rows_are_numbered_across_blocks(rows, series):
-    numbered = sequences.number_rows(rows, ["key"], "time", sequences.even_blocks(rows, "time"), "n")
+    numbered = sequences.number_rows(
+        rows, ["key"], "time", sequences.even_blocks(rows, "time"), "n"
+    )
     assert_rows(numbered, [(k, *row, n) for k in series for n, row in enumerate(series[k], 1)])
 
 
 def test_neighbours_are_seen_across_short_and_empty_blocks(rows, series):
     def derive(frame, window):
-        return frame.withColumns({"back": F.lag("time", 3).over(window), "on": F.lead("time", 3).over(window)})
+        return frame.withColumns(
+            {"back": F.lag("time", 3).over(window), "on": F.lead("time", 3).over(window)}
+        )
 
     found = sequences.with_neighbours(rows, ["key"], "time", twenties(), reach=3, derive=derive)
     expected = []
@@ -90,7 +96,9 @@ def test_a_salted_lookup_spreads_one_busy_key_over_many_tasks(spark, without_bro
     with setting(spark, "spark.sql.adaptive.enabled", "false"):
         with setting(spark, "spark.sql.shuffle.partitions", "64"):
             joined = lookup(facts, spark.range(5).toDF("key"), ["key"], spread_by=["id"])
-            shares = rows_of(joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count")
+            shares = rows_of(
+                joined.select(F.spark_partition_id().alias("task")).groupBy("task").count(), "count"
+            )
     assert shares[-1][0] < 4 * 20_000 / SALTS
 
 

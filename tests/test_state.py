@@ -15,7 +15,12 @@ from tests.brute.collector import Series
 from tests.helpers import NOW, assert_rows, day, fetch, log_of, rows_of
 
 DEMAND = schemas.struct(
-    schemas.SERIES_KEY, request_id=LONG, station_type=TEXT, start_date=DATE, end_date=DATE, is_live=BOOLEAN
+    schemas.SERIES_KEY,
+    request_id=LONG,
+    station_type=TEXT,
+    start_date=DATE,
+    end_date=DATE,
+    is_live=BOOLEAN,
 )
 RESULTS = ("has_data", "empty", "error")
 
@@ -35,7 +40,14 @@ def every_history():
     draw = random.Random(2)
     histories = [results for size in range(1, 6) for results in product(RESULTS, repeat=size)]
     return [
-        fetch(1000 * step + n, result, start, start + draw.randrange(4), str(n), checked_at=ago(days=step))
+        fetch(
+            1000 * step + n,
+            result,
+            start,
+            start + draw.randrange(4),
+            str(n),
+            checked_at=ago(days=step),
+        )
         for n, results in enumerate(histories)
         for step, (result, start) in enumerate(zip(results, draw.choices(range(12), k=5)))
     ]
@@ -79,7 +91,9 @@ def test_ranges_merge_within_a_kind_when_they_nest_or_touch(spark):
 
 def test_gaps_are_what_no_answer_covers(spark):
     log = log_of(spark, [fetch(1, "has_data", 1, 5, "partly"), fetch(2, "empty", 0, 20, "wholly")])
-    gaps = unchecked_ranges(demand_of(spark, ["partly", "wholly", "never"], 1, 10), state.checked_ranges(log))
+    gaps = unchecked_ranges(
+        demand_of(spark, ["partly", "wholly", "never"], 1, 10), state.checked_ranges(log)
+    )
     assert rows_of(gaps, "station_code", "start_date", "end_date") == [
         ("never", day(1), day(10)),
         ("partly", day(6), day(10)),
@@ -105,9 +119,17 @@ USUAL = {"new": WHOLE, "cooled": WHOLE, "stale tail": (50, 51, 2), "expired": (3
     [
         (FetchPolicy(), USUAL),
         (FetchPolicy(refresh=True), dict.fromkeys([*USUAL, "fresh tail", "trusted"], WHOLE)),
-        (FetchPolicy(backfill_active=True), USUAL | {"fresh tail": (46, 51, 6), "stale tail": (46, 51, 6)}),
         (
-            FetchPolicy(retry_bands=((400, 1), (5, 0)), unknown_ttl_days=29, tail_ttl=timedelta(2), cooldown=timedelta(2)),
+            FetchPolicy(backfill_active=True),
+            USUAL | {"fresh tail": (46, 51, 6), "stale tail": (46, 51, 6)},
+        ),
+        (
+            FetchPolicy(
+                retry_bands=((400, 1), (5, 0)),
+                unknown_ttl_days=29,
+                tail_ttl=timedelta(2),
+                cooldown=timedelta(2),
+            ),
             {"new": WHOLE, "trusted": WHOLE},
         ),
     ],
@@ -115,7 +137,9 @@ USUAL = {"new": WHOLE, "cooled": WHOLE, "stale tail": (50, 51, 2), "expired": (3
 def test_the_policy_decides_each_series_task(spark, policy, expected):
     log = log_of(spark, SITUATIONS)
     demand = demand_of(spark, {"new"} | {row["station_code"] for row in SITUATIONS})
-    tasks = backfill.plan_tasks(demand, state.series_state(log), state.checked_ranges(log), NOW, policy)
+    tasks = backfill.plan_tasks(
+        demand, state.series_state(log), state.checked_ranges(log), NOW, policy
+    )
     assert_rows(
         tasks.select("station_code", "start_date", "end_date", "wanted_days"),
         [(code, day(start), day(end), days) for code, (start, end, days) in expected.items()],
@@ -123,8 +147,12 @@ def test_the_policy_decides_each_series_task(spark, policy, expected):
 
 
 def test_daily_calls_cover_whole_months(spark):
-    tasks = demand_of(spark, ["A"], 29, 33).union(demand_of(spark, ["B"], 29, 33, True, "telemetric"))
-    assert rows_of(backfill.route(tasks), "station_code", "data_type", "query_start", "query_end") == [
+    tasks = demand_of(spark, ["A"], 29, 33).union(
+        demand_of(spark, ["B"], 29, 33, True, "telemetric")
+    )
+    assert rows_of(
+        backfill.route(tasks), "station_code", "data_type", "query_start", "query_end"
+    ) == [
         ("A", "2", day(1), day(60)),
         ("B", None, day(29), day(33)),
     ]
@@ -134,4 +162,6 @@ def test_task_numbers_are_unique_and_do_not_depend_on_partitioning(spark):
     tasks = demand_of(spark, map(str, range(20_000)))
     numbered = rows_of(backfill.number_tasks(tasks, after=70), "seq", "station_code")
     assert len(dict(numbered)) == 20_000 and numbered[0][0] > 70
-    assert numbered == rows_of(backfill.number_tasks(tasks.repartition(3), 70), "seq", "station_code")
+    assert numbered == rows_of(
+        backfill.number_tasks(tasks.repartition(3), 70), "seq", "station_code"
+    )

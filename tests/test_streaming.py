@@ -48,13 +48,19 @@ def test_a_replayed_or_older_reply_changes_nothing(spark, tmp_path, deliver):
 
     deliver(PoolStream(spark, tmp_path), replies_of(spark, [month(5, Chuva01="5"), reply(6, None)]))
     forget_last_commit(tmp_path)
-    pool = deliver(PoolStream(spark, tmp_path), replies_of(spark, [month(4, Chuva01="4", Chuva02="4")]))
+    pool = deliver(
+        PoolStream(spark, tmp_path), replies_of(spark, [month(4, Chuva01="4", Chuva02="4")])
+    )
     assert rows_of(pool, "datetime", "value", "seq") == [(at(1), 5.0, 5), (at(2), 4.0, 4)]
     assert rows_of(spark.read.parquet(f"{tmp_path}/quarantine/replies"), "seq") == [(6,)]
 
 
 def test_a_late_answer_cuts_an_error_streak_short(spark, tmp_path, deliver):
-    job, shown = SeriesStateStream(spark, tmp_path), ["status", "consecutive_errors", "checked_days"]
+    job, shown = SeriesStateStream(spark, tmp_path), [
+        "status",
+        "consecutive_errors",
+        "checked_days",
+    ]
     errors = [fetch(seq, "error") for seq in (1, 3, 4)]
     assert rows_of(deliver(job, log_of(spark, errors)), *shown) == [("error", 3, 0)]
     late = log_of(spark, [fetch(2, "has_data", 1, 9), *errors])
@@ -63,16 +69,25 @@ def test_a_late_answer_cuts_an_error_streak_short(spark, tmp_path, deliver):
 
 def test_revisions_withdraw_an_alert_and_a_whole_day(spark, tmp_path, deliver):
     stations = stations_of(spark, [station("A", station_type="telemetric")])
-    job, shown = OperationalRainStream(spark, tmp_path, stations), ["operational_day", "rain_mm", "heavy"]
-    first = pool_of(spark, [reading(at(1, 12), 30.0), reading(at(2, 11), 20.0), reading(at(9), 1.0)])
+    job, shown = OperationalRainStream(spark, tmp_path, stations), [
+        "operational_day",
+        "rain_mm",
+        "heavy",
+    ]
+    first = pool_of(
+        spark, [reading(at(1, 12), 30.0), reading(at(2, 11), 20.0), reading(at(9), 1.0)]
+    )
     assert rows_of(deliver(job, first), *shown) == [(day(2), 50.0, True), (day(9), 1.0, False)]
     revisions = pool_of(spark, [reading(at(2, 11), 2.0, seq=2), reading(at(9), -999.0, seq=2)])
     assert rows_of(deliver(job, revisions), *shown) == [(day(2), 32.0, False)]
 
 
 def test_the_board_follows_revisions_but_not_backfills(spark, tmp_path, deliver):
-    job, edge = LatestReadingStream(spark, tmp_path, NOW), NOW - timedelta(hours=48)
-    deliver(job, pool_of(spark, [reading(edge, 1.0), reading(at(9), 2.0), reading(at(1), 3.0, code="B")]))
+    job, edge = LatestReadingStream(spark, tmp_path, lambda: NOW), NOW - timedelta(hours=48)
+    deliver(
+        job,
+        pool_of(spark, [reading(edge, 1.0), reading(at(9), 2.0), reading(at(1), 3.0, code="B")]),
+    )
     board = deliver(job, pool_of(spark, [reading(at(8), 8.0, seq=2), reading(at(9), 9.0, seq=2)]))
     assert rows_of(board) == [
         ("A", "chuva", edge, 1.0, at(9), 9.0, False),
@@ -86,7 +101,10 @@ def test_a_fetch_counts_once_across_batches_and_a_crash(spark, tmp_path, deliver
     deliver(job, log_of(spark, errors[1:]))
     forget_last_commit(tmp_path)
     windows = deliver(job, log_of(spark, errors[:3]))
-    assert rows_of(windows, "window_start", "failed", "outage") == [(at(1), 3, True), (at(1, 6), 1, False)]
+    assert rows_of(windows, "window_start", "failed", "outage") == [
+        (at(1), 3, True),
+        (at(1, 6), 1, False),
+    ]
 
 
 def test_a_table_folds_its_parts_now_and_then(spark, tmp_path, monkeypatch):

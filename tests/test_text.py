@@ -52,5 +52,11 @@ def test_small_numbers_are_written_without_an_exponent(spark):
 
 
 def test_the_operational_day_runs_from_noon_to_eleven(spark):
-    expected = {at(1, 11): day(1), at(1, 11.001): None, at(1, 12): day(2), at(2): day(2), None: None}
+    expected = {
+        at(1, 11): day(1),
+        at(1, 11.001): None,
+        at(1, 12): day(2),
+        at(2): day(2),
+        None: None,
+    }
     assert_converts(spark, operational_day, expected, TIMESTAMP)
