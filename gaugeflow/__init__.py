@@ -8,7 +8,7 @@ from gaugeflow.plans.experiment import Experiment, Workspace, collect_regional_r
 from gaugeflow.plans.intake import Area, Codes, Layer, Region, Request
 from gaugeflow.session import build_session
 from gaugeflow.sources.archive import Archive
-from gaugeflow.sources.providers import LiveProvider, Provider, RecordedProvider
+from gaugeflow.sources.providers import FunctionProvider, LiveProvider, Provider, RecordedProvider
 from gaugeflow.sources.soap import SoapClient
 from gaugeflow.sources.stores import Stores
 
@@ -19,6 +19,7 @@ __all__ = [
     "Collector",
     "Experiment",
     "FetchPolicy",
+    "FunctionProvider",
     "GaugeflowError",
     "Geography",
     "InventoryError",

@@ -164,6 +164,8 @@ WEB_SYSTEMS = {
 }
 ALL_SYSTEMS = {
     **WEB_SYSTEMS,
+    # Not an EPSG code, but how the name OGC:CRS84 ends.
+    84: CoordinateSystem(),
     4618: CoordinateSystem(datum=SAD69),
     4225: CoordinateSystem(datum=CORREGO_ALEGRE),
     5880: Polyconic(datum=SIRGAS2000, meridian=-54, false_easting=5e6, false_northing=1e7),

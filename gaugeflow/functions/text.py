@@ -1,5 +1,6 @@
 """Conversions between the publisher's texts and typed values. Unreadable text becomes null."""
 
+import math
 from collections.abc import Mapping
 
 from pyspark.sql import Column
@@ -9,8 +10,8 @@ WHITE_SPACE = " \t\r\n"
 
 _DIGITS = "[0-9]++(?:_[0-9]++)*+"
 _DECIMAL = rf"(?:{_DIGITS}(?:[.,](?:{_DIGITS})?)?|[.,]{_DIGITS})(?:e[+-]?{_DIGITS})?"
-_NUMBER = rf"(?i)\A[+-]?(?:{_DECIMAL}|inf|infinity)\z"
-_NOT_A_NUMBER = r"(?i)\A[+-]?nan\z"
+_NUMBER = f"(?i)[+-]?(?:{_DECIMAL}|inf|infinity)"
+_NOT_A_NUMBER = "(?i)[+-]?nan"
 _DATE = "(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}"
 _TIME = r"[0-9]{2}:[0-9]{2}(?::[0-9]{2}(?:\.[0-9]{1,6})?)?"
 
@@ -25,26 +26,24 @@ def is_blank(text: Column | str) -> Column:
     return F.coalesce(text, F.lit("")) == ""
 
 
-def to_number(text: Column | str) -> Column:
+def to_number(text: Column) -> Column:
     """Read a number with a decimal point or comma, such as ``12,5``, ``1e3``, ``1_0`` or ``nan``.
 
     The shape is checked first because a bare cast also takes ``1d`` and ``0x1p3``.
     """
-    bare = strip(text)
-    number = F.replace(F.replace(bare, F.lit(","), F.lit(".")), F.lit("_")).try_cast("double")
-    return F.when(bare.rlike(_NUMBER), number).when(bare.rlike(_NOT_A_NUMBER), float("nan"))
+    number = F.replace(F.replace(text, F.lit(","), F.lit(".")), F.lit("_")).try_cast("double")
+    return F.when(_has_shape(text, _NUMBER), number).when(_has_shape(text, _NOT_A_NUMBER), math.nan)
 
 
-def to_timestamp(text: Column | str) -> Column:
+def to_timestamp(text: Column) -> Column:
     """Read an ISO date with an optional time of day and no zone.
 
     The shape is checked first because a bare cast takes a lone year and drops zone offsets.
     """
-    bare = strip(text)
-    return F.when(bare.rlike(rf"\A{_DATE}(?:[ T]{_TIME})?\z"), bare.try_cast("timestamp_ntz"))
+    return F.when(_has_shape(text, f"{_DATE}(?:[ T]{_TIME})?"), text).try_cast("timestamp_ntz")
 
 
-def to_leading_date(text: Column | str) -> Column:
+def to_leading_date(text: Column) -> Column:
     """Read the ISO date in the first ten characters."""
     head = F.substring(text, 1, 10)
     return F.when(head.rlike(_DATE), head.try_cast("date"))
@@ -68,3 +67,8 @@ def translate_with(mapping: Mapping[str, str], key: Column | str) -> Column:
 def first_failed(**checks: Column) -> Column:
     """The name of the first check that is false or null; null when all of them hold."""
     return F.coalesce(*[F.when(~check.eqNullSafe(True), name) for name, check in checks.items()])
+
+
+def _has_shape(text: Column, pattern: str) -> Column:
+    """Whether the whole text matches, but for white space around it, which casts ignore."""
+    return text.rlike(rf"\A[ \t\r\n]*+{pattern}[ \t\r\n]*+\z")

@@ -16,6 +16,7 @@ from gaugeflow.operators.joins import lookup
 from gaugeflow.sources.scratch import materialize
 
 BOUNDS = ["min_x", "max_x", "min_y", "max_y"]
+_EDGE_ENDS = ["low.x", "low.y", "high.x", "high.y"]
 
 # Cell sizes in degrees. A box goes on the finest grid where it spans at most CELLS_ACROSS cells.
 CELL_SIZES = (1 / 64, 1 / 8, 1.0, 8.0, 64.0)
@@ -120,9 +121,7 @@ def points_in_zones(
     pair = ["zone", *points.columns]
     covering = F.sum("change").over(Window.partitionBy(*pair).orderBy("angle"))
     return (
-        beside.where(F.col("y").between(F.col("low.y"), F.col("high.y")))
-        .select(*pair, F.inline(_cover_changes()))
-        .where(F.col("change").isNotNull())
+        _cover_changes(beside)
         .groupBy(*pair, "angle")
         .agg(F.sum("change").alias("change"))
         .withColumn("covering", covering)
@@ -190,50 +189,50 @@ def _banded_edges(measured: DataFrame) -> DataFrame:
     """Edges from their ``low`` to their ``high`` end, once for each band that they cross.
 
     Neighbouring polygons walk a shared border in opposite directions. Storing it one way makes
-    both do the same arithmetic, so no point slips between them.
+    both do the same arithmetic, so no point slips between them. ``upward`` and ``downward`` are
+    the edge's two directions, as angles above 0 and up to a full turn.
     """
+
+    def direction(start: str, end: str) -> Column:
+        turn = F.atan2(*[F.col(f"{end}.{axis}") - F.col(f"{start}.{axis}") for axis in "yx"])
+        return F.when(turn > 0, turn).otherwise(turn + 2 * math.pi)
+
     tail, head = F.col("tail"), F.col("head")
     rises = F.struct(tail["y"], tail["x"]) < F.struct(head["y"], head["x"])
     return (
         measured.where(F.col("sense") != 0)
         .select("ring_id", "sense", "min_y", "band_height", F.inline("edges"))
         .where(tail != head)
-        .withColumns(
-            {
-                "low": F.when(rises, tail).otherwise(head),
-                "high": F.when(rises, head).otherwise(tail),
-                "sense": F.when(rises, F.col("sense")).otherwise(-F.col("sense")),
-            }
+        .withColumn("low", F.when(rises, tail).otherwise(head))
+        .withColumn("high", F.when(rises, head).otherwise(tail))
+        .select(
+            "ring_id",
+            F.explode(F.sequence(_band("low.y"), _band("high.y"))).alias("band"),
+            *[F.col(end).alias(end.replace(".", "_")) for end in _EDGE_ENDS],
+            F.when(rises, F.col("sense")).otherwise(-F.col("sense")).alias("sense"),
+            direction("low", "high").alias("upward"),
+            direction("high", "low").alias("downward"),
         )
-        .withColumn("band", F.explode(F.sequence(_band("low.y"), _band("high.y"))))
-        .select("ring_id", "band", "low", "high", "sense")
     )
 
 
-def _cover_changes() -> Column:
-    """How an edge at the point's height changes the polygon count, and at what angle.
+def _cover_changes(beside: DataFrame) -> DataFrame:
+    """The ``change`` that an edge makes to the count of polygons around a point, by ``angle``.
 
-    An edge crossed by the eastward ray counts from angle 0. An edge through the point counts at
-    the angles, up to a full turn, under which its ends are seen.
+    An edge crossed by the eastward ray counts from angle 0. An edge through the point counts in
+    each direction in which it goes on from there.
     """
-    x, y, low, high, sense = (F.col(name) for name in ("x", "y", "low", "high", "sense"))
-    run, rise = high["x"] - low["x"], high["y"] - low["y"]
-    side = run * (y - low["y"]) - rise * (x - low["x"])
-    west, east = F.least(low["x"], high["x"]), F.greatest(low["x"], high["x"])
-    touches = (side == 0) & x.between(west, east)
-
-    def angle(dy: Column, dx: Column) -> Column:
-        turn = F.atan2(dy, dx)
-        return F.when(turn > 0, turn).otherwise(turn + 2 * math.pi)
-
-    def away_from(end: Column) -> Column:
-        return (x != end["x"]) | (y != end["y"])
-
-    def change(applies: Column, at: Column, by: Column) -> Column:
-        return F.struct(F.when(applies, at).alias("angle"), F.when(applies, by).alias("change"))
-
-    return F.array(
-        change((side > 0) & (y < high["y"]), F.lit(0.0), sense),
-        change(touches & away_from(high), angle(rise, run), sense),
-        change(touches & away_from(low), angle(-rise, -run), -sense),
+    side = "(high_x - low_x) * (y - low_y) - (high_y - low_y) * (x - low_x)"
+    changes = """stack(
+        3,
+        side > 0 AND y < high_y,                     0D,        sense,
+        side = 0 AND (x != high_x OR y != high_y),   upward,    sense,
+        side = 0 AND (x != low_x OR y != low_y),     downward, -sense
+    ) AS (applies, angle, change)"""
+    return (
+        beside.where("y >= low_y AND y <= high_y")
+        .withColumn("side", F.expr(side))
+        .where("side > 0 OR (side = 0 AND (x - low_x) * (x - high_x) <= 0)")
+        .selectExpr("*", changes)
+        .where("applies")
     )

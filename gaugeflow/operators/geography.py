@@ -1,12 +1,12 @@
 """The regions and polygon layers that requests can select stations by."""
 
 from collections.abc import Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.projections import LONGITUDE_LATITUDE, WEB_SYSTEMS, CoordinateSystem
+from gaugeflow.functions.projections import ALL_SYSTEMS, LONGITUDE_LATITUDE, CoordinateSystem
 from gaugeflow.operators.containment import points_in_zones
 from gaugeflow.operators.rejects import rejected
 from gaugeflow.schemas import LAYER_FILES, REGION_OUTLINES
@@ -23,7 +23,7 @@ class Geography:
 
     outlines: DataFrame
     layer_files: DataFrame
-    systems: Mapping[int, CoordinateSystem] = field(default_factory=WEB_SYSTEMS.copy)
+    systems: Mapping[int, CoordinateSystem]
 
     @classmethod
     def of(
@@ -32,9 +32,9 @@ class Geography:
         *,
         outlines: DataFrame | None = None,
         layer_files: DataFrame | None = None,
-        systems: Mapping[int, CoordinateSystem] = WEB_SYSTEMS,
+        systems: Mapping[int, CoordinateSystem] = ALL_SYSTEMS,
     ) -> "Geography":
-        """A geography in which any part that is not given is empty."""
+        """A geography in which a table that is not given is empty."""
         return cls(
             literal_table(spark, REGION_OUTLINES) if outlines is None else outlines,
             literal_table(spark, LAYER_FILES) if layer_files is None else layer_files,
@@ -58,7 +58,7 @@ class Geography:
 
     def stations_by_region(self, stations: DataFrame) -> DataFrame:
         """Pair stations with each ``region`` that they lie strictly inside."""
-        pairs = points_in_zones(stations, self.region_rings(), WEB_SYSTEMS)
+        pairs = points_in_zones(stations, self.region_rings(), self.systems)
         return pairs.withColumnRenamed("zone", "region")
 
     def stations_by_layer(self, stations: DataFrame) -> DataFrame:

@@ -12,7 +12,13 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean, varies
-from gaugeflow.functions.times import date_of, dated_within_own_range, moment
+from gaugeflow.functions.times import (
+    date_of,
+    dated_within,
+    dated_within_own_range,
+    moment,
+    month_of,
+)
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.sequences import even_blocks, number_rows, time_block, with_neighbours
 from gaugeflow.schemas import POOL, READING, SERIES
@@ -40,9 +46,20 @@ def of_series(pool: DataFrame, series: DataFrame) -> DataFrame:
     return lookup(pool, series.select(*SERIES), SERIES, "left_semi", spread_by=_POOL_ROW)
 
 
+def around_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
+    """The pool rows of the variables and whole months that the windows span between them.
+
+    The bounds become constants, so the scan skips the files and pages outside them.
+    """
+    variables, start, end = windows.agg(
+        F.collect_set("variable"), F.min(month_of("start_date")), F.max(F.last_day("end_date"))
+    ).first()
+    return pool.where(F.col("variable").isin(variables) & dated_within(start, end))
+
+
 def within_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
     """Pair pool rows with each window of their series whose date range holds them."""
-    paired = lookup(pool, windows, SERIES, spread_by=_POOL_ROW)
+    paired = lookup(around_windows(pool, windows), windows, SERIES, spread_by=_POOL_ROW)
     return paired.where(dated_within_own_range())
 
 

@@ -7,7 +7,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import moment, month_of
-from gaugeflow.operators.readings import count_changes, filled, positive_total
+from gaugeflow.operators.joins import narrow
+from gaugeflow.operators.readings import around_windows, count_changes, filled, positive_total
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
 from gaugeflow.operators.selection import (
     experiment_readings,
@@ -66,7 +67,7 @@ class Publisher:
         """
         content = F.bit_xor(F.xxhash64("seq", "datetime", "value"))
         months = (
-            filled(pool)
+            narrow(filled(around_windows(pool, self._windows)), self._windows, SERIES)
             .groupBy(*SERIES, month_of().alias("month"))
             .agg(F.count("*").alias("rows"), content.alias("content"))
         )

@@ -5,6 +5,7 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.projections import WEB_SYSTEMS
 from gaugeflow.operators.geography import Geography
 from gaugeflow.operators.selection import select_stations
 from gaugeflow.plans.intake import admit_requests
@@ -69,7 +70,7 @@ class Inputs:
 
     @property
     def geography(self) -> Geography:
-        return Geography(self.table("region_outlines"), self.table("layer_files"))
+        return Geography(self.table("region_outlines"), self.table("layer_files"), WEB_SYSTEMS)
 
     @property
     def recorded_provider(self) -> RecordedProvider:

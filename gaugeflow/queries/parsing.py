@@ -66,13 +66,13 @@ def parse_number(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct value text in the replies, how often it occurs and what it reads as."""
     tags = f"(?:{'|'.join(TELEMETRY_TAGS.values())})[0-9]*+"
     texts = series_xml.tag_text_counts(Inputs(spark, data_dir).replies, tags)
-    return texts.withColumn("value", to_number("raw_text"))
+    return texts.withColumn("value", to_number(F.col("raw_text")))
 
 
 def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every distinct time text in the replies, how often it occurs and what it reads as."""
     texts = series_xml.tag_text_counts(Inputs(spark, data_dir).replies, TIME_TAG)
-    return texts.withColumn("datetime", to_timestamp("raw_text"))
+    return texts.withColumn("datetime", to_timestamp(F.col("raw_text")))
 
 
 def state_from_json(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:

@@ -1,9 +1,12 @@
 """Everything collected so far: the pool of readings, the fetch log and the raw replies."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.operators.joins import narrow
+from gaugeflow.operators.readings import in_storage_order
 from gaugeflow.operators.state import checked_ranges, series_state
 from gaugeflow.schemas import (
     CHECKED_RANGES,
@@ -25,8 +28,8 @@ LOGGED_FETCH = struct(FETCH_LOG, readings=LONG, request_id=LONG, turn=LONG)
 class Archive:
     """Append-only tables in one folder, shared by all experiments and written by one at a time.
 
-    An existing pool and log can be given as a base. They are read in place and never copied or
-    changed, so a run writes only what it fetched.
+    A pool and log that no longer grow can be given as a base. They are read in place and never
+    copied or changed, so a run writes only what it fetched.
     """
 
     def __init__(
@@ -68,9 +71,17 @@ class Archive:
         return series_state(log, self._adopted_state.read()), ranges
 
     def last_seq(self) -> int:
-        """The highest ``seq`` in use, even by a fetch that was stopped before it was logged."""
-        used = self.pool().select("seq").union(self.log().select("seq"))
-        return used.union(self.replies.read().select("seq")).agg(F.max("seq")).first()[0] or 0
+        """The highest ``seq`` in use, even by a fetch that was stopped before it was logged.
+
+        Saved replies were numbered above the base, so the base is scanned only until there is one.
+        """
+        replies = self.replies.read()
+        if self.replies.live_parts() and not replies.isEmpty():
+            tables = [replies, self.readings.read(), self.fetches.read()]
+        else:
+            tables = [self.pool(), self.log()]
+        used = reduce(DataFrame.union, [table.select("seq") for table in tables])
+        return used.agg(F.max("seq")).first()[0] or 0
 
     def add_readings(self, rows: DataFrame) -> None:
         """Append pool rows, ordered so that they compress well and readers can skip pages."""
@@ -81,6 +92,11 @@ class Archive:
         absent = [name for name in ("request_id", "turn") if name not in results.columns]
         self.fetches.append(results.select("*", *[F.lit(None).cast(LONG).alias(n) for n in absent]))
 
+    def consolidate(self) -> None:
+        """Rewrite the many small parts that frequent runs leave as one sorted part per table."""
+        self.readings.replace(in_storage_order(self.readings.read()))
+        self.fetches.replace(self.fetches.read().orderBy("seq"))
+
     def adopt(self, state: DataFrame, ranges: DataFrame) -> None:
         """Take over what another collector knew before the log began."""
         self._adopted_ranges.replace(ranges)

@@ -13,6 +13,8 @@ from pyspark.sql.types import StructType
 
 from gaugeflow.sources.tables import literal_table
 
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+
 
 def hadoop_path(spark: SparkSession, path: str):
     """The Hadoop file system of a path, and the path in the form that it takes."""
@@ -56,7 +58,6 @@ class PartedTable:
     spark: SparkSession
     folder: str
     schema: StructType
-    partition_by: Sequence[str] = ()
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return them as written. A ``number`` that is taken is not written again."""
@@ -87,16 +88,11 @@ class PartedTable:
             number = max(parts, default=-1) + 1
         if number not in parts:
             parts[number] = f"{self.folder}/part={unique_name(number)}-{scope}"
-            (
-                rows.select(*self.schema.names)
-                .write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-                .partitionBy(*self.partition_by)
-                .parquet(parts[number])
-            )
+            writer = rows.select(*self.schema.names).write
+            writer.option(_MARK_SUCCESS, "true").parquet(parts[number])
         return self._read([parts[number]])
 
     def _read(self, parts: list[str]) -> DataFrame:
         if not parts:
             return literal_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*parts).select(*self.schema.names)
+        return self.spark.read.schema(self.schema).parquet(*parts)

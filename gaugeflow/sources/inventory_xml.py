@@ -87,8 +87,8 @@ def parse_active_inventory(pages: DataFrame) -> DataFrame:
         .withColumns(
             {
                 "name": strip("name"),
-                "latitude": to_number("latitude"),
-                "longitude": to_number("longitude"),
+                "latitude": to_number(F.col("latitude")),
+                "longitude": to_number(F.col("longitude")),
                 "station_type": F.lit(TELEMETRIC),
                 "state": F.lit(None).cast("string"),
             }

@@ -1,4 +1,4 @@
-"""Where replies come from: a live service, or a recording of one."""
+"""Where replies come from: a live service, a recording of one, or a function of the user's."""
 
 import time
 from collections.abc import Callable, Iterable, Iterator
@@ -8,7 +8,7 @@ from functools import partial
 from typing import Protocol
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.errors import InventoryError
@@ -17,7 +17,14 @@ from gaugeflow.operators.stations import latest_listing
 from gaugeflow.schemas import DATE_RANGE, INVENTORY_REPLIES, SERIES, SERIES_REPLIES, struct
 from gaugeflow.session import ship_with_tasks
 from gaugeflow.sources.tables import literal_table
-from gaugeflow.vocabulary import ACTIVE_INVENTORY, DAILY_METHOD, FULL_INVENTORY
+from gaugeflow.vocabulary import (
+    ACTIVE_INVENTORY,
+    DAILY_METHOD,
+    FULL_INVENTORY,
+    TELEMETRY_METHOD,
+    TELEMETRY_TAGS,
+    TIME_TAG,
+)
 
 ship_with_tasks(__name__)
 
@@ -104,11 +111,49 @@ class LiveProvider:
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         texts = [F.col(column).cast("string").alias(p) for p, column in SERIES_PARAMETERS.items()]
-        return (
-            calls.select(*CALL, F.struct(*texts).alias("parameters"))
-            .repartition(self.workers, "seq")
-            .mapInArrow(partial(_make_calls, self.transport, self.pause_seconds), ANSWER)
-        )
+        return _call_each(calls, F.struct(*texts), self.transport, self.workers, self.pause_seconds)
+
+
+@dataclass(frozen=True)
+class FunctionProvider:
+    """Gets readings, rather than XML, from any other source. Stations must come from snapshots.
+
+    Attributes:
+        read: A picklable function of ``station_code``, ``variable``, ``start_date`` and
+            ``end_date`` that gives (time, value) pairs. Whatever it raises becomes an error.
+        workers: How many calls may be under way at once.
+    """
+
+    read: Callable[..., Iterable[tuple[datetime, float]]]
+    workers: int = 4
+
+    def fetch_inventory(self, spark: SparkSession, kind: str, now: datetime) -> DataFrame:
+        raise InventoryError(f"This provider has no {kind} inventory; supply a fresh snapshot")
+
+    def fetch_series(self, calls: DataFrame) -> DataFrame:
+        """The readings are written as telemetry, so that all replies are saved and judged alike."""
+        as_telemetry = calls.withColumn("method", F.lit(TELEMETRY_METHOD))
+        transport = partial(_render_readings, self.read)
+        return _call_each(as_telemetry, F.struct(*SERIES, *DATE_RANGE), transport, self.workers, 0)
+
+
+def _call_each(
+    calls: DataFrame, parameters: Column, transport: Transport, workers: int, pause_seconds: float
+) -> DataFrame:
+    return (
+        calls.select(*CALL, parameters.alias("parameters"))
+        .repartition(workers, "seq")
+        .mapInArrow(partial(_make_calls, transport, pause_seconds), ANSWER)
+    )
+
+
+def _render_readings(read: Callable, method: str, parameters: dict) -> str:
+    tag = TELEMETRY_TAGS[parameters["variable"]]
+    rows = [
+        f"<row><{TIME_TAG}>{when}</{TIME_TAG}><{tag}>{value}</{tag}></row>"
+        for when, value in read(**parameters)
+    ]
+    return f"<DocumentElement>{''.join(rows)}</DocumentElement>"
 
 
 def _download_page(

@@ -187,8 +187,8 @@ def _telemetry_candidates(replies: DataFrame) -> DataFrame:
         .select(
             *_REPLY,
             F.col("position").cast("long"),
-            to_timestamp("record.time").alias("datetime"),
-            to_number("record.value").alias("value"),
+            to_timestamp(F.col("record.time")).alias("datetime"),
+            to_number(F.col("record.value")).alias("value"),
         )
     )
 

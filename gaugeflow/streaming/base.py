@@ -1,7 +1,8 @@
 """What the streaming jobs share: tables that batches merge into, and starting and replaying."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -96,6 +97,17 @@ class StreamJob(ABC):
         """The job's table as of the last finished batch."""
 
 
+@contextmanager
+def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
+    """Cache a batch's rows while several writes use them, as one partition per core at most."""
+    cached = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
+    try:
+        cached.count()
+        yield cached
+    finally:
+        cached.unpersist()
+
+
 def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
     """A stream of the Parquet files that arrive anywhere under a folder."""
     return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))

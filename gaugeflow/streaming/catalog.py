@@ -9,7 +9,7 @@ from gaugeflow.operators.stations import LISTING
 from gaugeflow.schemas import LONG, STATION_ATTRIBUTES, STATIONS, TEXT, TIMESTAMP, struct
 from gaugeflow.sources.inventory_xml import parse_inventory
 from gaugeflow.sources.quarantine import quarantine
-from gaugeflow.streaming.base import FoldedTable, StreamJob
+from gaugeflow.streaming.base import FoldedTable, StreamJob, computed_once
 from gaugeflow.vocabulary import INVENTORY_KINDS
 
 _CATALOG = struct(
@@ -31,8 +31,7 @@ class CatalogStream(StreamJob):
         self._catalog = FoldedTable(spark, f"{folder}/catalog", _CATALOG, _last_sightings)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        records = parse_inventory(batch).persist()
-        try:
+        with computed_once(parse_inventory(batch)) as records:
             sightings = accepted(records).withColumns(
                 {
                     "first_seen": F.col("fetched_at"),
@@ -42,8 +41,6 @@ class CatalogStream(StreamJob):
             )
             self._catalog.merge(_last_sightings(sightings), batch_id)
             quarantine(records, self.folder, "inventory_records", batch_id)
-        finally:
-            records.unpersist()
 
     def result(self) -> DataFrame:
         """A station is ``listed`` if it was seen in the latest listing of its kind."""

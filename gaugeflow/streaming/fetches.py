@@ -23,7 +23,7 @@ from gaugeflow.schemas import (
     TIMESTAMP,
     struct,
 )
-from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob
+from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob, computed_once
 
 HEALTH_WINDOW = timedelta(hours=6)
 # Fewer failures than this in a window point to single stations rather than to the service.
@@ -95,12 +95,8 @@ class ServiceHealthStream(StreamJob):
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
         """The batch is run even if it is written already, since only that commits its state."""
-        batch.persist()
-        try:
-            batch.count()
-            self._windows.merge(batch.hint("rebalance"), batch_id)
-        finally:
-            batch.unpersist()
+        with computed_once(batch) as windows:
+            self._windows.merge(windows, batch_id)
 
     def result(self) -> DataFrame:
         return self._windows.read()

@@ -25,7 +25,7 @@ from gaugeflow.schemas import (
 )
 from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.series_xml import failed_replies, kept_readings, parse_replies
-from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob
+from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob, computed_once
 
 HEAVY_RAIN_MM = 50.0
 SILENT_AFTER = timedelta(hours=48)
@@ -50,12 +50,9 @@ class PoolStream(StreamJob):
         self._pool = FoldedTable(spark, f"{folder}/pool", POOL, newest_rows)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        parsed = parse_replies(batch).persist()
-        try:
+        with computed_once(parse_replies(batch)) as parsed:
             self._pool.merge(newest_rows(kept_readings(parsed)), batch_id)
             quarantine(failed_replies(parsed), self.folder, "replies", batch_id)
-        finally:
-            parsed.unpersist()
 
     def result(self) -> DataFrame:
         return self._pool.read()

@@ -14,9 +14,9 @@ from tests.hostile_network import write_tables
 
 
 def pytest_addoption(parser):
-    parser.addoption("--tables", default="sf0.01", help="folder of TEST_DATA_DIR to check against")
     parser.addoption(
-        "--hostile", type=int, help="check against a dirty network made from this seed"
+        "--tables",
+        help="compare all jobs on this folder of TEST_DATA_DIR, or on a hostile network if a seed",
     )
 
 
@@ -26,7 +26,7 @@ def spark():
         "local[*]",
         {
             "spark.sql.shuffle.partitions": "8",
-            "spark.driver.memory": "6g",
+            "spark.driver.memory": "4g",
             "spark.buffer.pageSize": "2m",
             "spark.ui.showConsoleProgress": "false",
             # A zone whose clocks used to skip midnight, to show that no result depends on it.
@@ -46,13 +46,28 @@ def without_broadcasts(spark):
 
 
 @pytest.fixture(scope="session")
-def data_dir(request, tmp_path_factory):
-    seed = request.config.getoption("--hostile")
-    if seed is None:
-        return str(Path(os.environ["TEST_DATA_DIR"]) / request.config.getoption("--tables"))
-    folder = tmp_path_factory.mktemp("hostile")
-    write_tables(folder, seed)
-    return str(folder)
+def tables(request, tmp_path_factory):
+    """Find or make the tables that the command line asks for, or else the ones named here."""
+
+    def locate(default):
+        name = request.config.getoption("--tables") or default
+        if not name.isdigit():
+            return str(Path(os.environ["TEST_DATA_DIR"]) / name)
+        folder = tmp_path_factory.mktemp("hostile")
+        write_tables(folder, seed=int(name))
+        return str(folder)
+
+    return locate
+
+
+@pytest.fixture(scope="session")
+def data_dir(tables):
+    return tables("sf0.01")
+
+
+@pytest.fixture(scope="session")
+def hostile(tables):
+    return Network(tables("1"))
 
 
 @pytest.fixture(scope="session")

@@ -7,12 +7,22 @@ from xml.etree import ElementTree
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow import Archive, Collector, LiveProvider, RecordedProvider, Request, SoapClient
+from gaugeflow import (
+    Archive,
+    Collector,
+    FunctionProvider,
+    LiveProvider,
+    RecordedProvider,
+    Request,
+    SoapClient,
+)
 from gaugeflow.operators.audits import reconcile
 from gaugeflow.operators.readings import current_readings
 from gaugeflow.plans.collect import ask
 from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
 from gaugeflow.plans.intake import request_table
+from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.series_xml import fetch_results, kept_readings, parse_replies
 from tests.helpers import (
     NOW,
     at,
@@ -58,6 +68,18 @@ def test_the_live_provider_paces_calls_and_turns_failures_into_errors(spark, ser
     assert asked == {("HidroSerieHistorica", "2024-01-01", "2024-02-29", "2")}
 
 
+def test_a_function_can_provide_readings(spark):
+    def read(station_code, variable, start_date, end_date):
+        return {"A": [(at(start_date.day, 0.5), 1e-7), (at(9), None)], "B": []}[station_code]
+
+    tasks = log_of(spark, [fetch(n, "empty", 3, 4, code, "nivel") for n, code in enumerate("ABC")])
+    tasks = tasks.withColumn("station_type", F.lit("fluviometrica"))
+    parsed = parse_replies(materialize(ask(FunctionProvider(read), tasks, NOW)))
+    results = dict(rows_of(fetch_results(parsed), "station_code", "result"))
+    assert results == {"A": "has_data", "B": "empty", "C": "error"}
+    assert rows_of(kept_readings(parsed), "datetime", "value") == [(at(3, 0.5), 1e-7)]
+
+
 def test_the_soap_client_posts_an_escaped_envelope(monkeypatch):
     posted = []
 
@@ -145,6 +167,8 @@ def test_a_stopped_ingest_neither_loses_nor_doubles_a_reply(spark, tmp_path):
 
     archive = Archive(spark, tmp_path)
     assert (ingest(archive, replies, batches=2), ingest(archive, replies)) == (1, 0)
+    archive.consolidate()
+    assert len(archive.readings.live_parts()) == len(archive.fetches.live_parts()) == 1
     assert rows_of(archive.log(), "seq") == [(seq,) for seq in range(1, 9)]
     assert rows_of(archive.history()[0], "status", "consecutive_errors") == [("active", 2)]
     assert rows_of(current_readings(archive.pool()), "value") == [(6.0,)]

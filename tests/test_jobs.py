@@ -1,4 +1,4 @@
-"""Every ready-made job with an exact answer, against SQL or brute force on the sample tables."""
+"""Every ready-made job with an exact answer, against its SQL or against brute force."""
 
 import json
 
@@ -22,8 +22,10 @@ def test_job_matches_its_sql(spark, data_dir, duck, name):
 
 
 @pytest.mark.parametrize("name", sorted(JOBS.keys() & vars(brute).keys()))
-def test_job_matches_brute_force(spark, data_dir, network, name):
-    assert_rows(JOBS[name](spark, data_dir), getattr(brute, name)(network))
+def test_job_matches_brute_force(spark, hostile, name):
+    expected = list(getattr(brute, name)(hostile))
+    assert expected
+    assert_rows(JOBS[name](spark, hostile.folder), expected)
 
 
 def test_exported_documents_import_as_the_same_state(spark, data_dir, network):

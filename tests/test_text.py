@@ -14,7 +14,7 @@ from tests.helpers import INF, NAN, assert_rows, at, day
 
 def assert_converts(spark, convert, expected, kind=TEXT):
     table = literal_table(spark, struct(given=kind), [{"given": value} for value in expected])
-    assert_rows(table.withColumn("converted", convert("given")), expected.items())
+    assert_rows(table.withColumn("converted", convert(F.col("given"))), expected.items())
 
 
 def test_numbers_take_a_decimal_comma_and_refuse_java_literals(spark):
@@ -48,7 +48,7 @@ def test_timestamps_must_be_iso_and_exist(spark):
 
 def test_small_numbers_are_written_without_an_exponent(spark):
     expected = {-24.0: "-24.0", 0.001: "0.001", 1e-4: "0.0001", -1.05e-7: "-0.000000105"}
-    assert_converts(spark, lambda name: plain_decimal(F.col(name)), expected, DOUBLE)
+    assert_converts(spark, plain_decimal, expected, DOUBLE)
 
 
 def test_the_operational_day_runs_from_noon_to_eleven(spark):
@@ -59,4 +59,4 @@ def test_the_operational_day_runs_from_noon_to_eleven(spark):
         at(2): day(2),
         None: None,
     }
-    assert_converts(spark, operational_day, expected, TIMESTAMP)
+    assert_converts(spark, lambda _: operational_day("given"), expected, TIMESTAMP)
