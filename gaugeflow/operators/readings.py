@@ -1,4 +1,4 @@
-"""Current values and revisions in the append-only pool.
+"""Current values in the append-only pool.
 
 A reading is a station, a variable and a time. Fetches repeat and revise readings; the one with
 the highest ``seq`` wins, whatever the clocks say, and a null never erases a value. Everything is
@@ -6,23 +6,15 @@ grouped by reading, so a busy station spreads over all tasks and copies collapse
 """
 
 from collections.abc import Sequence
-from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.aggregates import steady_mean, varies
-from gaugeflow.functions.times import (
-    date_of,
-    dated_within,
-    dated_within_own_range,
-    moment,
-    month_of,
-)
+from gaugeflow.functions.aggregates import steady_mean
+from gaugeflow.functions.times import date_of, dated_within, dated_within_own_range, month_of
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.sequences import even_blocks, number_rows, time_block, with_neighbours
-from gaugeflow.schemas import POOL, READING, SERIES
-from gaugeflow.sources.scratch import materialize
+from gaugeflow.operators.sequences import number_rows, time_block
+from gaugeflow.schemas import READING, SERIES
 from gaugeflow.vocabulary import FLOW, RAIN
 
 _POOL_ROW = ["datetime", "seq"]
@@ -69,15 +61,20 @@ def current_readings(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def newest_rows(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """The winning pool row of every reading.
+    """The winning pool row of every reading."""
+    return filled(pool).groupBy(*per, *READING).agg(*winning_row(pool))
+
+
+def winning_row(pool: DataFrame) -> list[Column]:
+    """Aggregates for the ``value``, ``seq`` and ``fetched_at`` of a reading's newest row.
 
     Where the pool marks rows as ``appended``, as an archive's does, those win at equal ``seq``.
+    One number holds both ranks, because ranking by a struct would rule out hash aggregation.
     """
     recency = F.col("seq")
     if "appended" in pool.columns:
         recency = recency * 2 + F.col("appended").cast("long")
-    winners = [F.max_by(name, recency).alias(name) for name in ("value", "seq", "fetched_at")]
-    return filled(pool).groupBy(*per, *READING).agg(*winners)
+    return [F.max_by(name, recency).alias(name) for name in ("value", "seq", "fetched_at")]
 
 
 def is_plausible() -> Column:
@@ -128,110 +125,3 @@ def in_storage_order(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """
     order = [*per, "variable", "station_code", "datetime"]
     return readings.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def compact(pool: DataFrame) -> DataFrame:
-    """The winning row of every reading, with the number of fetches that gave it as ``versions``."""
-    return (
-        filled(pool)
-        .groupBy(*READING)
-        .agg(
-            F.max_by("value", "seq").alias("value"),
-            F.max("seq").alias("seq"),
-            F.max_by("fetched_at", "seq").alias("fetched_at"),
-            F.count_distinct("seq").alias("versions"),
-        )
-    )
-
-
-def upsert(pool: DataFrame, batch: DataFrame) -> DataFrame:
-    """The winning rows of a pool and a batch of new rows, which wins at equal ``seq``.
-
-    ``change_kind`` says whether the batch inserted a reading, revised it or left it unchanged.
-    """
-    rows = pool.select(*POOL.names, F.lit(False).alias("is_new")).unionByName(
-        batch.select(*POOL.names, F.lit(True).alias("is_new"))
-    )
-    recency = F.col("seq") * 2 + F.col("is_new").cast("long")
-    merged = (
-        filled(rows)
-        .groupBy(*READING)
-        .agg(
-            *[F.max_by(name, recency).alias(name) for name in ("value", "seq", "fetched_at")],
-            F.max_by("value", F.when(~F.col("is_new"), F.col("seq"))).alias("earlier"),
-        )
-    )
-    return merged.withColumn("change_kind", _change_kind()).drop("earlier")
-
-
-def count_changes(before: DataFrame, after: DataFrame, per: Sequence[str]) -> DataFrame:
-    """Count the readings of ``after`` that are ``added``, ``revised`` or ``unchanged``."""
-    key = list(dict.fromkeys([*per, *READING]))
-    kind = _change_kind()
-    return (
-        after.join(before.select(*key, F.col("value").alias("earlier")), key, "left")
-        .groupBy(*per)
-        .agg(
-            F.count_if(kind == "inserted").alias("added"),
-            F.count_if(kind == "revised").alias("revised"),
-            F.count_if(kind == "unchanged").alias("unchanged"),
-        )
-    )
-
-
-def _change_kind() -> Column:
-    return (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") != F.col("value"), "revised")
-        .otherwise("unchanged")
-    )
-
-
-def readings_as_of(pool: DataFrame, known_at: datetime) -> DataFrame:
-    """The readings as they were known at a past moment, beside their ``current_value``."""
-    known_seq = F.when(F.col("fetched_at") <= moment(known_at), F.col("seq"))
-    return (
-        filled(pool)
-        .groupBy(*READING)
-        .agg(
-            F.max_by("value", known_seq).alias("value"),
-            F.max(known_seq).alias("seq"),
-            F.max_by("value", "seq").alias("current_value"),
-        )
-        .where(F.col("seq").isNotNull())
-        .withColumn("revised_since", F.col("value") != F.col("current_value"))
-    )
-
-
-def revisions(pool: DataFrame) -> DataFrame:
-    """One row for each fetch that changed a reading's value, numbered per reading.
-
-    Few readings ever change, so an aggregate finds those first and only their rows are ordered.
-    """
-    rows = filled(pool).select(*POOL.names)
-    changed = (
-        rows.groupBy(*READING)
-        .agg(varies("value").alias("changed"))
-        .where("changed")
-        .select(*READING)
-    )
-    history = lookup(rows, materialize(changed), READING, "left_semi", spread_by=["seq"])
-    history = materialize(history.distinct())
-    block = even_blocks(history, "seq")
-
-    def with_old_value(versions: DataFrame, window: WindowSpec) -> DataFrame:
-        return versions.withColumn("old_value", F.lag("value").over(window))
-
-    steps = with_neighbours(history, READING, "seq", block, reach=1, derive=with_old_value)
-    steps = materialize(steps.where(F.col("old_value") != F.col("value")))
-    latest = steps.groupBy(*READING).agg(F.max("seq").alias("latest_seq"))
-    numbered = number_rows(steps, READING, "seq", block, "revision_no")
-    return lookup(numbered, latest, READING, spread_by=["seq"]).select(
-        *READING,
-        "seq",
-        "fetched_at",
-        "old_value",
-        F.col("value").alias("new_value"),
-        "revision_no",
-        (F.col("seq") == F.col("latest_seq")).alias("is_latest"),
-    )

@@ -70,11 +70,15 @@ class Workspace:
         """The experiments' published stores."""
         return Stores(self.spark, f"{self.folder}/stores")
 
-    def collector(self, **policy_changes: bool) -> Collector:
-        """A collector for the shared archive."""
+    def collector(self, *, refresh: bool = False, backfill_active: bool = False) -> Collector:
+        """A collector for the shared archive; the options turn on those of the policy."""
         if self.provider is None:
             raise GaugeflowError("The workspace is offline: it has no provider")
-        policy = replace(self.policy, **policy_changes)
+        policy = replace(
+            self.policy,
+            refresh=refresh or self.policy.refresh,
+            backfill_active=backfill_active or self.policy.backfill_active,
+        )
         return Collector(self.archive, self.provider, policy, self.batch_size)
 
     def experiment(self, name: str, /, **requests: Request) -> "Experiment":
@@ -118,7 +122,10 @@ class Experiment:
 
         See ``FetchPolicy`` for the two options.
         """
-        return self._download(self._resolve(), refresh=refresh, backfill_active=backfill_active)
+        collector = self.workspace.collector(refresh=refresh, backfill_active=backfill_active)
+        resolved = self._resolve()
+        fetches = collector.serve(resolved.demand, resolved.now)
+        return report_per_request(resolved.valid, resolved.demand, fetches)
 
     def publish(self, *, overwrite: bool = False) -> str:
         """Bring the store in line with the pool and return its path. No call is made."""
@@ -127,7 +134,7 @@ class Experiment:
     def run(self, *, refresh: bool = False) -> str:
         """Download and then publish; return the store's path."""
         resolved = self._resolve()
-        self._download(resolved, refresh=refresh)
+        self.workspace.collector(refresh=refresh).serve(resolved.demand, resolved.now)
         return self._publish(resolved, overwrite=False)
 
     def open(
@@ -153,11 +160,6 @@ class Experiment:
         demand = materialize(select_stations(valid, stations, geography))
         return _Resolved(now, valid, stations, demand)
 
-    def _download(self, resolved: "_Resolved", **options: bool) -> DataFrame:
-        collector = self.workspace.collector(**{name: on for name, on in options.items() if on})
-        fetches = collector.serve(resolved.demand, resolved.now)
-        return report_per_request(resolved.valid, resolved.demand, fetches)
-
     def _publish(self, resolved: "_Resolved", *, overwrite: bool) -> str:
         space = self.workspace
         publisher = Publisher(space.stores, resolved.valid, resolved.demand, resolved.stations)

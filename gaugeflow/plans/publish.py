@@ -2,21 +2,22 @@
 
 import logging
 from datetime import datetime
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import moment, month_of
+from gaugeflow.functions.times import date_of, moment, month_of
 from gaugeflow.operators.joins import narrow
-from gaugeflow.operators.readings import around_windows, count_changes, filled, positive_total
+from gaugeflow.operators.readings import around_windows, filled, positive_total
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
+from gaugeflow.operators.revisions import count_changes
 from gaugeflow.operators.selection import (
     experiment_readings,
     experiment_stations,
     experiment_windows,
 )
-from gaugeflow.schemas import SERIES
-from gaugeflow.schemas import STATIONS as STATION_SCHEMA
+from gaugeflow.schemas import SERIES, STATION_ATTRIBUTES
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.stores import (
     MANIFEST,
@@ -37,9 +38,10 @@ class Publisher:
         self, stores: Stores, valid: DataFrame, demand: DataFrame, stations: DataFrame
     ) -> None:
         members = experiment_stations(demand, stations)
+        members = members.select("experiment", "station_code", *STATION_ATTRIBUTES)
         self._stores = stores
         self._descriptions = _descriptions(valid)
-        self._stations = materialize(members.select("experiment", *STATION_SCHEMA.names))
+        self._stations = materialize(members)
         self._windows = experiment_windows(demand)
 
     def publish(self, pool: DataFrame, now: datetime, *, overwrite: bool = False) -> int:
@@ -61,26 +63,34 @@ class Publisher:
         return count
 
     def _signatures(self, pool: DataFrame) -> DataFrame:
-        """A hash of each experiment's requests, stations and the pool's months that it reads.
+        """A hash of each experiment's requests, stations and the pool's months that it reads."""
+        requests = self._descriptions.drop("coverage")
+        row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
+        inputs = (requests, self._stations, self._months_read(pool))
+        hashes = reduce(DataFrame.union, [rows.select("experiment", row_hash) for rows in inputs])
+        return hashes.groupBy("experiment").agg(F.bit_xor("hash").alias("signature"))
+
+    def _months_read(self, pool: DataFrame) -> DataFrame:
+        """A summary of each month of pool rows that a window reaches into.
 
-        The pool is scanned but not shuffled: only one row per series and month moves.
+        Only these summaries are shuffled. Windows are cut to the days with data, so a live store
+        does not go stale merely because a day has passed.
         """
-        content = F.bit_xor(F.xxhash64("seq", "datetime", "value"))
         months = (
             narrow(filled(around_windows(pool, self._windows)), self._windows, SERIES)
             .groupBy(*SERIES, month_of().alias("month"))
-            .agg(F.count("*").alias("rows"), content.alias("content"))
+            .agg(
+                F.count("*").alias("rows"),
+                F.bit_xor(F.xxhash64("seq", "datetime", "value")).alias("content"),
+                F.min(date_of()).alias("data_start"),
+                F.max(date_of()).alias("data_end"),
+            )
         )
-        read_months = self._windows.join(months, SERIES).where(
-            F.col("month").between(month_of("start_date"), F.col("end_date"))
-        )
-        row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
         return (
-            read_months.select("experiment", row_hash)
-            .union(self._stations.select("experiment", row_hash))
-            .union(self._descriptions.select("experiment", row_hash))
-            .groupBy("experiment")
-            .agg(F.bit_xor("hash").alias("signature"))
+            self._windows.join(months, SERIES)
+            .withColumn("start_date", F.greatest("start_date", "data_start"))
+            .withColumn("end_date", F.least("end_date", "data_end"))
+            .where(F.col("start_date") <= F.col("end_date"))
         )
 
 
@@ -127,9 +137,10 @@ def store_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
 
 
 def _descriptions(valid: DataFrame) -> DataFrame:
-    """The ``requests`` and ``coverage`` of each experiment's manifest."""
+    """The ``requests`` and ``coverage`` of each manifest. A live request has no end."""
     requests = (
         valid.withColumn("selectors", selector_labels())
+        .withColumn("end_date", F.when(~F.col("is_live"), F.col("end_date")))
         .groupBy("experiment")
         .agg(F.sort_array(F.collect_list(F.struct(*MANIFEST_REQUEST))).alias("requests"))
     )

@@ -6,8 +6,10 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.errors import GaugeflowError
 from gaugeflow.operators.joins import lookup, narrow
-from gaugeflow.operators.readings import count_changes, current_readings, positive_total
+from gaugeflow.operators.readings import current_readings, positive_total
+from gaugeflow.operators.revisions import count_changes
 from gaugeflow.plans.collect import Collector
 from gaugeflow.plans.experiment import Workspace, collect_regional_rain
 from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
@@ -163,6 +165,8 @@ def resume_ingest_after_stop(
 
     archive = inputs.archive(folder)
     ingest(archive, inputs.replies, batches)
+    if ingest(archive, inputs.replies):
+        raise GaugeflowError("The restarted ingest left replies behind")
     state, _ = archive.history()
     fetches = archive.log().groupBy(*SERIES).agg(F.count_distinct("seq").alias("fetches"))
     held = _holdings(archive.pool()).drop("value_sum")

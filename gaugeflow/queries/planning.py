@@ -12,6 +12,7 @@ from gaugeflow.operators.intervals import envelope, merge_ranges, unchecked_rang
 from gaugeflow.plans.collect import ask, task_results
 from gaugeflow.queries.inputs import HISTORY_START, NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, SERIES, SERIES_STATE
+from gaugeflow.sources.file_cache import write_state_files
 from gaugeflow.sources.folders import publish
 from gaugeflow.sources.quarantine import publish_checked
 from gaugeflow.sources.scratch import materialize
@@ -40,12 +41,19 @@ def merge_checked_ranges(spark: SparkSession, data_dir: str) -> DataFrame:
     return state.merged_checked_ranges(Inputs(spark, data_dir).log)
 
 
-def state_to_json(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Export each series' state as a JSON document, and read the written documents back."""
+def state_to_json(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, unpack_to: str | None = None
+) -> DataFrame:
+    """Export each series' state as a JSON document, and read the written documents back.
+
+    They are written as one table with their paths, and to ``unpack_to`` also as single files.
+    """
     log = Inputs(spark, data_dir).log
     ranges = merge_ranges(state.checked_ranges(log), [*SERIES, "kind"])
     files = render_state_files(state.series_state(log), ranges)
     written = publish(files, f"{output_folder(spark, out_dir, 'state')}/state_files")
+    if unpack_to is not None:
+        write_state_files(written, unpack_to)
     range_count = F.size("ranges").cast("long").alias("range_count")
     return parse_state_files(written).select("file_path", "body", "status", range_count)
 

@@ -5,7 +5,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.analytics import quality, summaries
-from gaugeflow.operators import audits, readings
+from gaugeflow.operators import audits, readings, revisions
 from gaugeflow.operators.rejects import rejected
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
 from gaugeflow.sources.folders import publish
@@ -21,7 +21,7 @@ def dedupe_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_pool(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the pool to a new folder with one row per reading, in storage order."""
-    compacted = readings.compact(Inputs(spark, data_dir).pool)
+    compacted = revisions.compact(Inputs(spark, data_dir).pool)
     return readings.number_readings(_publish_pool(compacted, output_folder(spark, out_dir, "pool")))
 
 
@@ -32,7 +32,7 @@ def upsert_observations(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "pool")
     parsed = materialize(parse_replies(inputs.replies))
     quarantine(failed_replies(parsed), folder, "replies")
-    merged = readings.upsert(inputs.pool, kept_readings(parsed))
+    merged = revisions.upsert(inputs.pool, kept_readings(parsed))
     return _publish_pool(merged, folder).drop("fetched_at")
 
 
@@ -45,12 +45,12 @@ def pool_as_of(
     spark: SparkSession, data_dir: str, *, known_at: datetime = NOW - timedelta(days=1)
 ) -> DataFrame:
     """Reproduce the readings as they were known at a past moment, and mark those revised since."""
-    return readings.readings_as_of(Inputs(spark, data_dir).pool, known_at)
+    return revisions.readings_as_of(Inputs(spark, data_dir).pool, known_at)
 
 
 def revision_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every time the publisher changed a value that had already been collected."""
-    return readings.revisions(Inputs(spark, data_dir).pool)
+    return revisions.value_changes(Inputs(spark, data_dir).pool)
 
 
 def pool_log_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,18 +1,25 @@
-"""Read the file-per-station cache of a single-machine collector as tables.
+"""Exchange data with the file-per-station cache of a single-machine collector.
 
     <folder>/inventory.json, active_inventory.json
     <folder>/meta/<variable>/<code>.json
     <folder>/observations/<variable>/<code>.parquet
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from collections.abc import Iterable
+from functools import partial
+from pathlib import Path
+
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gaugeflow.functions.text import translate_with
 from gaugeflow.schemas import LONG, OBSERVATIONS, POOL, SNAPSHOTS, STATIONS, TEXT, TIMESTAMP, struct
+from gaugeflow.session import ship_with_tasks
 from gaugeflow.vocabulary import ACTIVE_INVENTORY, FULL_INVENTORY
 
+ship_with_tasks(__name__)
+
 INVENTORY_FILES = {"inventory.json": FULL_INVENTORY, "active_inventory.json": ACTIVE_INVENTORY}
 
 
@@ -23,6 +30,22 @@ def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
     return files.select(path.alias("file_path"), F.col("value").alias("body"))
 
 
+def write_state_files(files: DataFrame, folder: str) -> None:
+    """Write each ``body`` to its ``file_path`` in a new folder on a mount that executors share."""
+    root = Path(folder).resolve()
+    root.mkdir(parents=True)
+    files.select("file_path", "body").foreachPartition(partial(_write_files, root))
+
+
+def _write_files(root: Path, files: Iterable[Row]) -> None:
+    for file_path, body in files:
+        target = (root / file_path).resolve()
+        if not target.is_relative_to(root):
+            raise ValueError(f"{file_path!r} leads out of {root}")
+        target.parent.mkdir(parents=True, exist_ok=True)
+        target.write_text(body, encoding="utf-8")
+
+
 def read_cached_readings(spark: SparkSession, folder: str) -> DataFrame:
     """The cached readings as pool rows. Their ``seq`` is 0, so any later fetch overrides them."""
     files = spark.read.schema(OBSERVATIONS).parquet(f"{folder}/observations/*")

@@ -48,7 +48,7 @@ SERIES_PARAMETERS = {
     "tipoDados": "data_type",
 }
 
-type Transport = Callable[[str, dict[str, str]], str]
+Transport = Callable[[str, dict[str, str]], str]
 
 
 class Provider(Protocol):

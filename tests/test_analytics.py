@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from gaugeflow.analytics import grids, quality, rain, rivers
-from gaugeflow.operators import audits, readings
+from gaugeflow.operators import audits, revisions
 from tests.helpers import (
     INF,
     NAN,
@@ -32,7 +32,9 @@ def test_an_upsert_lets_the_newest_value_win_and_the_batch_win_ties(spark):
     pool = [reading(at(n), value, seq=5) for n, value in enumerate([1.0, 1.0, 1.0, NAN, None])]
     batch = [(4, 2.0), (5, 2.0), (6, None), (6, NAN), (1, -9.0)]
     batch = [reading(at(n), value, seq) for n, (seq, value) in enumerate(batch)]
-    merged = readings.upsert(pool_of(spark, [*pool, reading(None, 1.0)]), pool_of(spark, batch * 2))
+    merged = revisions.upsert(
+        pool_of(spark, [*pool, reading(None, 1.0)]), pool_of(spark, batch * 2)
+    )
     assert_rows(
         merged.select("datetime", "value", "seq", "change_kind"),
         [
@@ -49,7 +51,7 @@ def test_revisions_of_one_much_fetched_reading(spark):
     values = [1.0, 1.0, None, NAN, NAN] * 200
     pool = pool_of(spark, [reading(at(1), value, seq) for seq, value in enumerate(values)] * 2)
     changes = [seq for seq in range(1, 1000) if seq % 5 in (0, 3)]
-    assert rows_of(readings.revisions(pool), "seq", "revision_no", "is_latest") == [
+    assert rows_of(revisions.value_changes(pool), "seq", "revision_no", "is_latest") == [
         (seq, number, seq == changes[-1]) for number, seq in enumerate(changes, 1)
     ]
 

@@ -21,6 +21,7 @@ from gaugeflow.operators.readings import current_readings
 from gaugeflow.plans.collect import ask
 from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
 from gaugeflow.plans.intake import request_table
+from gaugeflow.queries import collection
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.series_xml import fetch_results, kept_readings, parse_replies
 from tests.helpers import (
@@ -123,6 +124,35 @@ def test_a_stopped_run_resumes_with_the_tasks_that_are_not_logged(
     assert set(rows_of(set_aside, "request_name", "reject_reason")) == {("bad", "bad_dates")}
 
 
+def test_a_resumed_run_does_not_go_back_to_finished_requests(spark, tmp_path):
+    """The empty tail makes the series inactive, so planning it again would start a backfill."""
+    log = log_of(spark, [fetch(1, "has_data", 40, 45, checked_at=at(45))])
+    collector = Collector(
+        Archive(spark, tmp_path, base_log=log), RecordedProvider(replies_of(spark, []))
+    )
+    wanted = {"live": Request(start=day(1)), "later": Request(start=day(42), end=day(51))}
+    requests, stations = request_table(spark, "trial", wanted), stations_of(spark, [station("A")])
+    collector.collect(requests.where("request_name = 'live'"), stations, NOW)
+    assert rows_of(
+        collector.collect(requests, stations, NOW), "request_id", "start_date", "end_date"
+    ) == [
+        (1, day(50), day(51)),
+        (2, day(46), day(49)),
+    ]
+
+
+def test_the_live_job_saves_a_raw_reply_per_task(spark, tmp_path, service, monkeypatch):
+    monkeypatch.setattr(collection, "SoapClient", lambda url, namespace: service)
+    stations_of(spark, [station("A")]).write.parquet(f"{tmp_path}/stations.parquet")
+    log_of(spark, []).write.parquet(f"{tmp_path}/fetch_log.parquet")
+    pool_of(spark, []).write.parquet(f"{tmp_path}/observation_pool.parquet")
+    replies = collection.fetch_from_live_service(spark, str(tmp_path), url="", namespace="")
+    assert rows_of(replies.where("payload LIKE '<SerieHistorica%'"), "variable") == [
+        (variable,) for variable in ("chuva", "cota", "nivel", "vazao")
+    ]
+    assert len(service.calls()) == 4
+
+
 def test_a_refresh_overrides_the_pool_and_an_unanswered_task_is_an_error(spark, tmp_path):
     class Forgetful(RecordedProvider):
         def fetch_series(self, calls):

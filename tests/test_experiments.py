@@ -80,6 +80,8 @@ def test_a_fixed_request_is_fetched_once_and_rebuilt_only_when_its_data_changes(
 
 def test_a_later_live_run_fetches_the_tail_and_extends_the_same_store(workspace, service):
     first = collect_regional_rain(workspace)
+    unchanged = replace(first, workspace=later(workspace, days=1)).publish()
+    assert len(list(Path(unchanged).iterdir())) == 1
     second = collect_regional_rain(later(workspace, days=3))
     assert second.store_path == first.store_path
     assert rows_of(second.open("observations"), "datetime") == [(at(51),), (at(54),)]

@@ -28,9 +28,11 @@ def test_job_matches_brute_force(spark, hostile, name):
     assert_rows(JOBS[name](spark, hostile.folder), expected)
 
 
-def test_exported_documents_import_as_the_same_state(spark, data_dir, network):
-    exported = {path: rest for path, *rest in rows_of(JOBS["state_to_json"](spark, data_dir))}
-    states = network.states()
+def test_exported_documents_import_as_the_same_state(spark, hostile, tmp_path):
+    documents = JOBS["state_to_json"](spark, hostile.folder, unpack_to=tmp_path / "cache")
+    exported = {path: rest for path, *rest in rows_of(documents)}
+    assert all((tmp_path / "cache" / path).read_text() == exported[path][0] for path in exported)
+    states = hostile.states()
     assert len(exported) == len(states)
     for (code, variable), series in states.items():
         body, status, range_count = exported[f"meta/{variable}/{code}.json"]
