@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.projections import LONGITUDE_LATITUDE, CoordinateSystem
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import lookup, spread_over_cores
 from gaugeflow.sources.scratch import materialize
 
 BOUNDS = ["min_x", "max_x", "min_y", "max_y"]
@@ -101,11 +101,9 @@ def points_in_zones(
     units = F.coalesce(
         *[F.when(F.col("epsg") == code, system.units_per_degree) for code, system in used.items()]
     )
-    # Points are small but cost much. Spread over all cores, they need no further shuffle
-    # as long as the rings can be broadcast.
-    cores = points.sparkSession.sparkContext.defaultParallelism
+    # While the rings can be broadcast, spreading the points is the only shuffle.
     near = points_in_boxes(
-        _project(points.repartition(cores, *points.columns), used),
+        _project(spread_over_cores(points, points.columns), used),
         measured.select("zone", "ring_id", "epsg", "band_height", *BOUNDS),
         ring_count,
         on=["epsg"],

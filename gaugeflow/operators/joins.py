@@ -14,6 +14,11 @@ def share_of(columns: Sequence[str], shares: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("int")
 
 
+def spread_over_cores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Partition small rows that cost much work, which Spark would bundle by their size alone."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+
+
 def lookup(
     facts: DataFrame,
     table: DataFrame,

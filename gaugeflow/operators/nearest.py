@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.sphere import cartesian, distance_m
 from gaugeflow.operators import cubes
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import lookup, spread_over_cores
 from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.schemas import POSITION
 from gaugeflow.sources.scratch import materialize
@@ -36,49 +36,44 @@ def nearest_stations(
     which a pair must agree on. The result has those of the seeker, less its position, with
     ``neighbour_rank``, ``neighbour_code`` and ``distance_m``.
     """
-    place = [*within, *POSITION]
-    # Of the candidates that share a position, only the lowest codes can ever be chosen.
-    sites = first_per_group(
-        candidates.select(*place, "station_code"), place, "station_code", count=count
-    )
-    sites = materialize(sites.select(*place, "station_code", cartesian().alias("point")))
+    sites = materialize(_sites(candidates, count, within))
     tree = materialize(_summarize(sites, within))
-    levels = (
-        tree.groupBy("level")
-        .agg(
-            F.count("*").alias("cubes"),
-            F.max("size").alias("fullest"),
-            F.sum("size").alias("sites"),
-        )
-        .orderBy("level")
-        .collect()
-    )
+    levels = tree.groupBy("level").agg(F.count("*"), F.max("size"), F.sum("size")).collect()
 
-    roots = [cubes.vector(*map(F.lit, corner)) for corner in product((-1, 0), repeat=3)]
-    frontier = seekers.select(*place).distinct().withColumn("point", cartesian())
-    frontier = frontier.withColumn("root", F.explode(F.array(*roots)))
-    frontier = frontier.select(*place, "point", cubes.cube_of("root", 1).alias("cube"))
-    depth, site_count = 0, 0
-    for depth, cube_count, fullest, site_count in levels:
-        children = tree.where(F.col("level") == depth).drop("level")
+    frontier, depth, site_count = _at_the_roots(seekers, within), 0, 0
+    for depth, cube_count, fullest, site_count in sorted(levels):
+        children = tree.where(F.col("level") == depth)
         frontier = _descend(frontier, children, cube_count, count, within)
         if fullest <= LEAF_SIZE:
             break
 
-    leaves = sites.select(
+    seeker = [*within, "station_code"]
+    leaves = sites.withColumn("cube", cubes.cube_of("point", _side(F.lit(depth)))).drop("point")
+    pairs = lookup(frontier, leaves, [*within, "cube"], spread_by=seeker, table_rows=site_count)
+    metres = F.floor(distance_m(*POSITION, "site.latitude", "site.longitude") + 0.5)
+    pairs = pairs.select(*seeker, "neighbour_code", metres.alias("distance_m"))
+    best = first_per_group(pairs, seeker, "distance_m", "neighbour_code", count=count)
+    rank = F.col("place").alias("neighbour_rank")
+    return best.select(*seeker, rank, "neighbour_code", "distance_m")
+
+
+def _sites(candidates: DataFrame, count: int, within: Sequence[str]) -> DataFrame:
+    """The candidates that can be chosen at all: at each position, those with the lowest codes."""
+    return first_per_group(candidates, [*within, *POSITION], "station_code", count=count).select(
         *within,
-        cubes.cube_of("point", _side(F.lit(depth))).alias("cube"),
         F.col("station_code").alias("neighbour_code"),
         F.struct(*POSITION).alias("site"),
+        cartesian().alias("point"),
     )
-    pairs = lookup(frontier, leaves, [*within, "cube"], spread_by=POSITION, table_rows=site_count)
-    metres = F.floor(distance_m(*POSITION, "site.latitude", "site.longitude") + 0.5)
-    pairs = pairs.select(*place, "neighbour_code", metres.alias("distance_m"))
-    best = first_per_group(pairs, place, "distance_m", "neighbour_code", count=count)
-    best = best.withColumnRenamed("place", "neighbour_rank")
-    return lookup(seekers, best, place, spread_by=["station_code"]).select(
-        *within, "station_code", "neighbour_rank", "neighbour_code", "distance_m"
-    )
+
+
+def _at_the_roots(seekers: DataFrame, within: Sequence[str]) -> DataFrame:
+    """Each seeker with the eight root cubes, partitioned as every level's pruning needs it."""
+    corners = product([F.lit(index).cast("long") for index in (-1, 0)], repeat=3)
+    roots = F.explode(F.array(*[cubes.vector(*corner) for corner in corners]))
+    seeker = [*within, "station_code"]
+    spread = spread_over_cores(seekers.select(*seeker, *POSITION), seeker)
+    return spread.withColumn("point", cartesian()).withColumn("cube", roots)
 
 
 def _side(level: Column) -> Column:
@@ -100,23 +95,16 @@ def _descend(
     frontier: DataFrame, children: DataFrame, child_count: int, count: int, within: Sequence[str]
 ) -> DataFrame:
     """Step into the child cubes, and drop those beyond a radius known to hold enough candidates."""
-    place = [*within, *POSITION]
+    seeker = [*within, "station_code"]
     here, box = cubes.point_box(), F.col("box")
-    reached = lookup(
-        frontier, children, [*within, "cube"], spread_by=POSITION, table_rows=child_count
-    ).select(
-        *place,
-        "point",
-        "child",
-        "size",
-        cubes.least_distance(here, box).alias("near"),
-        cubes.greatest_distance(here, box).alias("far"),
-    )
-    seeker = Window.partitionBy(*place)
-    enough = F.sum("size").over(seeker.orderBy("far")) >= count
+    its_cubes = Window.partitionBy(*seeker)
+    enough = F.sum("size").over(its_cubes.orderBy("far")) >= count
     return (
-        reached.withColumn("radius", F.when(enough, F.col("far")).otherwise(float("inf")))
-        .withColumn("radius", F.min("radius").over(seeker))
+        lookup(frontier, children, [*within, "cube"], spread_by=seeker, table_rows=child_count)
+        .withColumn("near", cubes.least_distance(here, box))
+        .withColumn("far", cubes.greatest_distance(here, box))
+        .withColumn("radius", F.when(enough, F.col("far")).otherwise(float("inf")))
+        .withColumn("radius", F.min("radius").over(its_cubes))
         .where(F.col("near") <= F.col("radius") + TIE_MARGIN_M)
-        .select(*place, "point", F.col("child").alias("cube"))
+        .select(*seeker, *POSITION, "point", F.col("child").alias("cube"))
     )

@@ -114,7 +114,8 @@ def daily_flow(pool: DataFrame) -> DataFrame:
 
 def number_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``reading_no``, which counts each series' readings by time from 1."""
-    return number_rows(readings, [*per, *SERIES], "datetime", time_block(), "reading_no")
+    numbered = number_rows(readings, [*per, *SERIES], "datetime", time_block())
+    return numbered.withColumnRenamed("number", "reading_no").drop("length")
 
 
 def in_storage_order(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -94,14 +94,12 @@ def value_changes(pool: DataFrame) -> DataFrame:
 
     steps = with_neighbours(history, READING, "seq", block, reach=1, derive=with_old_value)
     steps = materialize(steps.where(F.col("old_value") != F.col("value")))
-    latest = steps.groupBy(*READING).agg(F.max("seq").alias("latest_seq"))
-    numbered = number_rows(steps, READING, "seq", block, "revision_no")
-    return lookup(numbered, latest, READING, spread_by=["seq"]).select(
+    return number_rows(steps, READING, "seq", block).select(
         *READING,
         "seq",
         "fetched_at",
         "old_value",
         F.col("value").alias("new_value"),
-        "revision_no",
-        (F.col("seq") == F.col("latest_seq")).alias("is_latest"),
+        F.col("number").alias("revision_no"),
+        (F.col("number") == F.col("length")).alias("is_latest"),
     )

@@ -43,18 +43,19 @@ def even_blocks(rows: DataFrame, order: str) -> Column:
     return search(0, len(cuts))
 
 
-def number_rows(
-    rows: DataFrame, keys: Sequence[str], order: str, block: Column, name: str
-) -> DataFrame:
-    """Add column ``name``, which numbers each series' rows from 1."""
+def number_rows(rows: DataFrame, keys: Sequence[str], order: str, block: Column) -> DataFrame:
+    """Add ``number``, which counts each series' rows from 1, and the series' ``length``."""
     blocks = [*keys, "_block"]
     blocked = rows.withColumn("_block", block)
-    so_far = F.sum("count").over(Window.partitionBy(*keys).orderBy("_block"))
-    sizes = blocked.groupBy(*blocks).count()
-    offsets = sizes.select(*blocks, (so_far - F.col("count")).alias("_offset"))
-    place = F.row_number().over(Window.partitionBy(*blocks).orderBy(order))
-    number = (F.col("_offset") + place).alias(name)
-    return blocked.join(offsets, blocks).select(*rows.columns, number)
+    series = Window.partitionBy(*keys)
+    before = F.sum("count").over(series.orderBy("_block")) - F.col("count")
+    offsets = (
+        blocked.groupBy(*blocks)
+        .count()
+        .select(*blocks, before.alias("_before"), F.sum("count").over(series).alias("length"))
+    )
+    number = F.col("_before") + F.row_number().over(Window.partitionBy(*blocks).orderBy(order))
+    return blocked.join(offsets, blocks).select(*rows.columns, number.alias("number"), "length")
 
 
 def with_neighbours(

@@ -31,23 +31,28 @@ def station_sites(stations: DataFrame, radius_m: float = SITE_RADIUS_M) -> DataF
     A station without a known position is a site of its own.
     """
     side = (chord_m(radius_m) - RESOLUTION_M) / math.sqrt(3)
-    located = stations.where(has_position()).withColumn("point", cartesian())
-    located = located.withColumn("cell", cubes.cube_of("point", side))
-    labels = connected_components(_linked_cells(located, side, radius_m)).toDF("cell", "site")
-
-    members = lookup(located, labels, ["cell"], "left", spread_by=["station_code"]).select(
-        "station_code", "station_type", F.coalesce("site", "cell").alias("site")
+    placed = stations.withColumn("point", cartesian())
+    placed = placed.withColumn("cell", F.when(has_position(), cubes.cube_of("point", side)))
+    links = _linked_cells(placed.where(has_position()), side, radius_m)
+    labels = connected_components(links).toDF("cell", "site")
+
+    members = lookup(placed, labels, ["cell"], "left", spread_by=["station_code"])
+    members = members.withColumn("site", F.coalesce("site", "cell"))
+    shared_sites = (
+        members.groupBy("site")
+        .agg(
+            F.min("station_code").alias("site_code"),
+            F.count("*").alias("site_size"),
+            F.count_distinct("station_type").alias("site_types"),
+        )
+        .where(F.col("site").isNotNull() & (F.col("site_size") > 1))
     )
-    sites = members.groupBy("site").agg(
-        F.min("station_code").alias("site_code"),
-        F.count("*").alias("site_size"),
-        F.count_distinct("station_type").alias("site_types"),
+    return (
+        lookup(members, shared_sites, ["site"], "left", spread_by=["station_code"])
+        .withColumn("site_code", F.coalesce("site_code", "station_code"))
+        .select("station_code", "site_code", "site_size", "site_types")
+        .fillna(1)
     )
-    one = F.lit(1).cast("long")
-    alone = stations.where(~has_position()).select("station_code", "station_code", one, one)
-    return lookup(members, sites, ["site"], spread_by=["station_code"]).select(
-        "station_code", *sites.columns[1:]
-    ).union(alone)
 
 
 def _linked_cells(located: DataFrame, side: float, radius_m: float) -> DataFrame:

@@ -51,13 +51,14 @@ def series_state(log: DataFrame, initial: DataFrame | None = None) -> DataFrame:
 
     ``initial`` holds the state of series before the log began, one row each.
     """
-    has_data, last_answer = F.col("result") == HAS_DATA, F.col("last_answer")
+    has_data = F.col("result") == HAS_DATA
+    streaks = _streak_errors(log).withColumn("streak_seq", F.col("seq"))
     tallies = (
-        _with_last_answer(log)
+        log.unionByName(streaks, allowMissingColumns=True)
         .groupBy(*SERIES)
         .agg(
-            F.max(F.when(F.col("seq") == last_answer, has_data)).alias("had_data"),
-            F.count_distinct(F.when(_in_streak(), F.col("seq"))).alias("consecutive_errors"),
+            F.max_by(has_data, _answer_seq()).alias("had_data"),
+            F.count_distinct("streak_seq").alias("consecutive_errors"),
             F.min(F.when(has_data, F.col("data_start"))).alias("known_data_start"),
             F.max(F.when(has_data, F.col("data_end"))).alias("known_data_end"),
             F.max_by("checked_at", "seq").alias("last_checked"),
@@ -92,8 +93,7 @@ def condense_log(log: DataFrame) -> DataFrame:
         .agg(F.max("end_date").alias("end_date"), *summary)
     )
     answers = number_islands(per_start, kind).groupBy(*kind, "island").agg(*envelope(), *summary)
-    streaks = _with_last_answer(log).where(~_answered() & _in_streak())
-    return answers.select(*FETCH_LOG.names).unionByName(streaks.select(*FETCH_LOG.names).distinct())
+    return answers.select(*FETCH_LOG.names).unionByName(_streak_errors(log).distinct())
 
 
 def status_changes(log: DataFrame) -> DataFrame:
@@ -142,13 +142,23 @@ def _answered() -> Column:
     return F.col("result") != ERROR
 
 
-def _with_last_answer(log: DataFrame) -> DataFrame:
-    last = log.where(_answered()).groupBy(*SERIES).agg(F.max("seq").alias("last_answer"))
-    return lookup(log, last, SERIES, "left", spread_by=["seq"])
+def _answer_seq() -> Column:
+    return F.when(_answered(), F.col("seq"))
 
 
-def _in_streak() -> Column:
-    return F.col("last_answer").isNull() | (F.col("seq") > F.col("last_answer"))
+def _streak_errors(log: DataFrame) -> DataFrame:
+    """The errors after each series' last answer. Only errors and failing series are joined."""
+
+    def after_last_answer(seq: str) -> Column:
+        return F.col("last_answer").isNull() | (F.col(seq) > F.col("last_answer"))
+
+    failing = (
+        log.groupBy(*SERIES)
+        .agg(F.max(_answer_seq()).alias("last_answer"), F.max("seq").alias("last_fetch"))
+        .where(after_last_answer("last_fetch"))
+    )
+    errors = lookup(log.where(~_answered()), failing, SERIES, spread_by=["seq"])
+    return errors.where(after_last_answer("seq")).select(*FETCH_LOG.names)
 
 
 def _status(streak: Column, unanswered: Column) -> Column:

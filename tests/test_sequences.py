@@ -37,10 +37,13 @@ def twenties():
 
 
 def test_rows_are_numbered_across_blocks(rows, series):
-    numbered = sequences.number_rows(
-        rows, ["key"], "time", sequences.even_blocks(rows, "time"), "n"
-    )
-    assert_rows(numbered, [(k, *row, n) for k in series for n, row in enumerate(series[k], 1)])
+    numbered = sequences.number_rows(rows, ["key"], "time", sequences.even_blocks(rows, "time"))
+    expected = [
+        (key, *row, number, len(items))
+        for key, items in series.items()
+        for number, row in enumerate(items, 1)
+    ]
+    assert_rows(numbered, expected)
 
 
 def test_neighbours_are_seen_across_short_and_empty_blocks(rows, series):
