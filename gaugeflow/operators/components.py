@@ -11,6 +11,9 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.joins import lookup
 from gaugeflow.sources.scratch import materialize
 
+# There are about as many nodes as edges, so every further copy of them is costly.
+_SALTS = 4
+
 
 def connected_components(edges: DataFrame) -> DataFrame:
     """A ``component`` label for each ``node`` of the undirected edges ``a``-``b``."""
@@ -23,10 +26,10 @@ def connected_components(edges: DataFrame) -> DataFrame:
         edges = materialize(_contract(edges, leaders))
     for leaders in reversed(passes):
         later = labels.withColumnRenamed("node", "leader")
-        labels = lookup(leaders, later, ["leader"], "left", spread_by=["node"]).select(
-            "node", F.coalesce("component", "leader").alias("component")
+        led = lookup(leaders, later, ["leader"], "left", spread_by=["node"], salts=_SALTS)
+        labels = materialize(
+            led.select("node", F.coalesce("component", "leader").alias("component"))
         )
-        labels = materialize(labels)
     return labels
 
 
@@ -43,7 +46,7 @@ def _leaders(edges: DataFrame, seed: int) -> DataFrame:
 def _contract(edges: DataFrame, leaders: DataFrame) -> DataFrame:
     for end in "ab":
         renamed = leaders.toDF(end, f"{end}_leader")
-        edges = lookup(edges, renamed, [end], spread_by=["a", "b"])
+        edges = lookup(edges, renamed, [end], spread_by=["a", "b"], salts=_SALTS)
     ends = ["a_leader", "b_leader"]
     merged = edges.select(F.least(*ends).alias("a"), F.greatest(*ends).alias("b"))
     return merged.where(F.col("a") != F.col("b")).distinct()

@@ -26,13 +26,15 @@ def lookup(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
+    salts: int = SALTS,
     table_rows: int | None = None,
 ) -> DataFrame:
     """Join many ``facts`` to a ``table`` that has few rows per key (inner, left, semi or anti).
 
     The table is broadcast if it is within the session's broadcast threshold. Otherwise the facts
-    of every key are split by a hash of ``spread_by`` and the table is repeated for each share;
-    adaptive execution splits further whatever is still too large.
+    of every key are split into ``salts`` shares by ``spread_by`` and the table is repeated for
+    each, so a table nearly as large as the facts should get few. Adaptive execution splits further
+    whatever is still too large.
 
     Pass ``table_rows``, an upper bound, for a table made by exploding arrays, whose size the
     optimizer underrates.
@@ -40,8 +42,8 @@ def lookup(
     size = _estimated_bytes(table) if table_rows is None else table_rows * BYTES_PER_ROW
     if size <= _broadcast_threshold(table):
         return facts.join(F.broadcast(table), list(on), how)
-    shares = facts.withColumn("_salt", share_of(spread_by, SALTS))
-    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+    shares = facts.withColumn("_salt", share_of(spread_by, salts))
+    copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
     if table_rows is not None:
         copies = copies.hint("merge")
     return shares.join(copies, [*on, "_salt"], how).drop("_salt")

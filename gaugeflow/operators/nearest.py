@@ -1,19 +1,21 @@
 """Exact nearest neighbours on the sphere, at any distance, without comparing all pairs.
 
-Candidates are summarized in nested cubes. All seekers walk down the levels together, one
-equi-join per level, and keep only the cubes that could still hold one of their nearest. A seeker
-in a crowd and one far out at sea both end with a handful of small cubes.
+Candidates are summarized in nested cubes. Each seeker carries a ``radius`` that is known to hold
+enough of them. All seekers walk down the levels together, one equi-join per level, shrinking the
+radius and dropping the cubes beyond it. A seeker in a crowd and one far out at sea both end with a
+handful of small cubes.
 """
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from itertools import product
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.sphere import cartesian, distance_m
+from gaugeflow.functions.sphere import EARTH_RADIUS_M, cartesian, distance_m
 from gaugeflow.operators import cubes
-from gaugeflow.operators.joins import lookup, spread_over_cores
+from gaugeflow.operators.joins import SALTS, lookup, spread_over_cores
 from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.schemas import POSITION
 from gaugeflow.sources.scratch import materialize
@@ -23,6 +25,8 @@ ROOT_SIDE_M = 2.0**23
 DEEPEST_LEVEL = 11
 # The walk ends at the first level whose fullest cube has no more candidates than this.
 LEAF_SIZE = 64
+# About this many cubes of a level stay within a seeker's radius.
+CUBES_IN_REACH = 4
 # Distances tie when they agree to the metre, so a cube a metre too far may still hold a winner.
 TIE_MARGIN_M = 1.01
 
@@ -36,75 +40,130 @@ def nearest_stations(
     which a pair must agree on. The result has those of the seeker, less its position, with
     ``neighbour_rank``, ``neighbour_code`` and ``distance_m``.
     """
-    sites = materialize(_sites(candidates, count, within))
-    tree = materialize(_summarize(sites, within))
-    levels = tree.groupBy("level").agg(F.count("*"), F.max("size"), F.sum("size")).collect()
-
-    frontier, depth, site_count = _at_the_roots(seekers, within), 0, 0
-    for depth, cube_count, fullest, site_count in sorted(levels):
-        children = tree.where(F.col("level") == depth)
-        frontier = _descend(frontier, children, cube_count, count, within)
+    search = _Search(count, list(within), seekers.count())
+    sites = materialize(search.sites(candidates))
+    tree = materialize(search.summarize(sites))
+    cube_counts = _cubes_per_level(tree)
+    depth = max(cube_counts, default=0)
+
+    frontier = search.start(seekers, tree, depth, sum(cube_counts.values()))
+    for level, cube_count in cube_counts.items():
+        frontier = search.descend(frontier, tree.where(F.col("level") == level), cube_count)
+    return search.rank(frontier, sites.withColumn("cube", _cube_at(F.lit(depth))))
+
+
+@dataclass(frozen=True)
+class _Search:
+    """The steps of one search. A frontier has one row per seeker and ``cube`` still in reach."""
+
+    count: int
+    within: list[str]
+    seeker_count: int
+
+    @property
+    def seeker(self) -> list[str]:
+        return [*self.within, "station_code"]
+
+    def sites(self, candidates: DataFrame) -> DataFrame:
+        """The candidates that can be chosen at all: at each position, the lowest codes."""
+        place = [*self.within, *POSITION]
+        return first_per_group(candidates, place, "station_code", count=self.count).select(
+            *self.within,
+            F.col("station_code").alias("neighbour_code"),
+            F.struct(*POSITION).alias("site"),
+            cartesian().alias("point"),
+        )
+
+    def summarize(self, sites: DataFrame) -> DataFrame:
+        """Per ``level`` and occupied ``cube``: its ``size`` and its tight ``box``."""
+        return (
+            _at_every_level(sites, DEEPEST_LEVEL)
+            .groupBy(*self.within, "level", "cube")
+            .agg(F.count("*").alias("size"), cubes.bounding_box().alias("box"))
+            .sortWithinPartitions("level")
+        )
+
+    def start(self, seekers: DataFrame, tree: DataFrame, depth: int, cube_count: int) -> DataFrame:
+        """The root cubes, with a first radius from the smallest full cube around each seeker."""
+        located = spread_over_cores(seekers.select(*self.seeker, *POSITION), self.seeker)
+        around = self._lookup(
+            _at_every_level(located.withColumn("point", cartesian()), max(depth, 1)),
+            tree.where((F.col("level") <= depth) & (F.col("size") >= self.count)),
+            cube_count,
+            ["level", "cube"],
+            "left",
+        )
+        radius = F.coalesce(F.min(_far_end()), F.lit(2 * EARTH_RADIUS_M))
+        corners = product([F.lit(index).cast("long") for index in (-1, 0)], repeat=3)
+        return (
+            around.groupBy(*self.seeker, *POSITION, "point")
+            .agg(radius.alias("radius"))
+            .withColumn("cube", F.explode(F.array(*[cubes.vector(*corner) for corner in corners])))
+        )
+
+    def descend(self, frontier: DataFrame, level: DataFrame, cube_count: int) -> DataFrame:
+        """Step into the next level, where the nearest cubes that hold enough set the radius."""
+        children = level.withColumns({"child": F.col("cube"), "cube": cubes.parent_of("cube")})
+        its_cubes = Window.partitionBy(*self.seeker)
+        enough = F.sum("size").over(its_cubes.orderBy("far")) >= self.count
+        return (
+            self._reach(frontier, children, cube_count)
+            .withColumn("far", _far_end())
+            .withColumn("radius", F.least("radius", F.when(enough, F.col("far"))))
+            .withColumn("radius", F.min("radius").over(its_cubes))
+            .where(_in_reach())
+            .select(*self.seeker, *POSITION, "point", "radius", F.col("child").alias("cube"))
+        )
+
+    def rank(self, frontier: DataFrame, sites: DataFrame) -> DataFrame:
+        """Measure the candidates in the remaining cubes and keep the best."""
+        boxed = sites.withColumn("box", cubes.point_box()).drop("point")
+        metres = F.floor(distance_m(*POSITION, "site.latitude", "site.longitude") + 0.5)
+        pairs = self._reach(frontier, boxed, sites.count()).withColumn("distance_m", metres)
+        best = first_per_group(pairs, self.seeker, "distance_m", "neighbour_code", count=self.count)
+        rank = F.col("place").alias("neighbour_rank")
+        return best.select(*self.seeker, rank, "neighbour_code", "distance_m")
+
+    def _reach(self, frontier: DataFrame, boxes: DataFrame, box_count: int) -> DataFrame:
+        met = self._lookup(frontier, boxes, box_count, ["cube"], "inner")
+        near = cubes.least_distance(cubes.point_box(), F.col("box"))
+        return met.withColumn("near", near).where(_in_reach())
+
+    def _lookup(
+        self, frontier: DataFrame, boxes: DataFrame, box_count: int, key: list[str], how: str
+    ) -> DataFrame:
+        """The fewer cubes the seekers share, the more salt they need and the less it costs."""
+        salts = min(SALTS, 1 + CUBES_IN_REACH * self.seeker_count // max(box_count, 1))
+        on = [*self.within, *key]
+        return lookup(
+            frontier, boxes, on, how, spread_by=self.seeker, salts=salts, table_rows=box_count
+        )
+
+
+def _cubes_per_level(tree: DataFrame) -> dict[int, int]:
+    """The number of cubes on each level that the walk needs."""
+    counts = {}
+    levels = tree.groupBy("level").agg(F.count("*"), F.max("size")).collect()
+    for level, count, fullest in sorted(levels):
+        counts[level] = count
         if fullest <= LEAF_SIZE:
             break
+    return counts
 
-    seeker = [*within, "station_code"]
-    leaves = sites.withColumn("cube", cubes.cube_of("point", _side(F.lit(depth)))).drop("point")
-    pairs = lookup(frontier, leaves, [*within, "cube"], spread_by=seeker, table_rows=site_count)
-    metres = F.floor(distance_m(*POSITION, "site.latitude", "site.longitude") + 0.5)
-    pairs = pairs.select(*seeker, "neighbour_code", metres.alias("distance_m"))
-    best = first_per_group(pairs, seeker, "distance_m", "neighbour_code", count=count)
-    rank = F.col("place").alias("neighbour_rank")
-    return best.select(*seeker, rank, "neighbour_code", "distance_m")
 
+def _cube_at(level: Column) -> Column:
+    sides = [ROOT_SIDE_M / cubes.SPLIT**number for number in range(DEEPEST_LEVEL + 1)]
+    return cubes.cube_of("point", F.get(F.lit(sides), level))
 
-def _sites(candidates: DataFrame, count: int, within: Sequence[str]) -> DataFrame:
-    """The candidates that can be chosen at all: at each position, those with the lowest codes."""
-    return first_per_group(candidates, [*within, *POSITION], "station_code", count=count).select(
-        *within,
-        F.col("station_code").alias("neighbour_code"),
-        F.struct(*POSITION).alias("site"),
-        cartesian().alias("point"),
-    )
 
+def _at_every_level(points: DataFrame, depth: int) -> DataFrame:
+    levels = points.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(depth))))
+    return levels.withColumn("cube", _cube_at(F.col("level")))
 
-def _at_the_roots(seekers: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Each seeker with the eight root cubes, partitioned as every level's pruning needs it."""
-    corners = product([F.lit(index).cast("long") for index in (-1, 0)], repeat=3)
-    roots = F.explode(F.array(*[cubes.vector(*corner) for corner in corners]))
-    seeker = [*within, "station_code"]
-    spread = spread_over_cores(seekers.select(*seeker, *POSITION), seeker)
-    return spread.withColumn("point", cartesian()).withColumn("cube", roots)
 
+def _far_end() -> Column:
+    return cubes.greatest_distance(cubes.point_box(), F.col("box"))
 
-def _side(level: Column) -> Column:
-    return ROOT_SIDE_M / F.pow(F.lit(cubes.SPLIT), level)
 
-
-def _summarize(sites: DataFrame, within: Sequence[str]) -> DataFrame:
-    """Per level and occupied ``child`` cube: its enclosing ``cube``, ``size`` and tight ``box``."""
-    return (
-        sites.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(DEEPEST_LEVEL))))
-        .groupBy(*within, "level", cubes.cube_of("point", _side(F.col("level"))).alias("child"))
-        .agg(F.count("*").alias("size"), cubes.bounding_box().alias("box"))
-        .withColumn("cube", cubes.parent_of("child"))
-        .sortWithinPartitions("level")
-    )
-
-
-def _descend(
-    frontier: DataFrame, children: DataFrame, child_count: int, count: int, within: Sequence[str]
-) -> DataFrame:
-    """Step into the child cubes, and drop those beyond a radius known to hold enough candidates."""
-    seeker = [*within, "station_code"]
-    here, box = cubes.point_box(), F.col("box")
-    its_cubes = Window.partitionBy(*seeker)
-    enough = F.sum("size").over(its_cubes.orderBy("far")) >= count
-    return (
-        lookup(frontier, children, [*within, "cube"], spread_by=seeker, table_rows=child_count)
-        .withColumn("near", cubes.least_distance(here, box))
-        .withColumn("far", cubes.greatest_distance(here, box))
-        .withColumn("radius", F.when(enough, F.col("far")).otherwise(float("inf")))
-        .withColumn("radius", F.min("radius").over(its_cubes))
-        .where(F.col("near") <= F.col("radius") + TIE_MARGIN_M)
-        .select(*seeker, *POSITION, "point", F.col("child").alias("cube"))
-    )
+def _in_reach() -> Column:
+    return F.col("near") <= F.col("radius") + TIE_MARGIN_M
