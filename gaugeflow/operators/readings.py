@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean
-from gaugeflow.functions.times import date_of, dated_within, dated_within_own_range, month_of
+from gaugeflow.functions.times import date_of, dated_within_own_range, month_of
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.sequences import number_rows, time_block
 from gaugeflow.schemas import READING, SERIES
@@ -41,12 +41,14 @@ def of_series(pool: DataFrame, series: DataFrame) -> DataFrame:
 def around_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
     """The pool rows of the variables and whole months that the windows span between them.
 
-    The bounds become constants, so the scan skips the files and pages outside them.
+    The bounds become constants that reach the scan. Spark cannot skip Parquet pages by a
+    zone-less timestamp, so a stored ``reading_date`` is used where the pool has one.
     """
     variables, start, end = windows.agg(
         F.collect_set("variable"), F.min(month_of("start_date")), F.max(F.last_day("end_date"))
     ).first()
-    return pool.where(F.col("variable").isin(variables) & dated_within(start, end))
+    day = F.col("reading_date") if "reading_date" in pool.columns else date_of()
+    return pool.where(F.col("variable").isin(variables) & day.between(start, end))
 
 
 def within_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:

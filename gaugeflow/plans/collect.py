@@ -134,8 +134,11 @@ class Collector:
         )
 
     def _fetch(self, tasks: DataFrame, now: datetime) -> None:
-        """Replies are saved first so that they are asked for once, and the log last so that it
-        never claims readings that the pool lacks."""
+        """Ask for one batch and save what comes back.
+
+        Replies are saved first so that they are asked for once, and the log last so that it never
+        claims readings that the pool lacks.
+        """
         replies = self.archive.replies.append(ask(self.provider, tasks, now))
         parsed = materialize(parse_replies(replies))
         self.archive.add_readings(kept_readings(parsed))

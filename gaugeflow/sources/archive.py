@@ -5,11 +5,13 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.functions.times import date_of
 from gaugeflow.operators.joins import narrow
 from gaugeflow.operators.readings import in_storage_order
 from gaugeflow.operators.state import checked_ranges, series_state
 from gaugeflow.schemas import (
     CHECKED_RANGES,
+    DATE,
     FETCH_LOG,
     LONG,
     POOL,
@@ -20,6 +22,8 @@ from gaugeflow.schemas import (
 )
 from gaugeflow.sources.folders import PartedTable
 
+# The date is stored beside the time, because only a date lets a scan skip files and pages.
+DATED_POOL = struct(POOL, reading_date=DATE)
 # Log rows written here also say how many readings were kept and which request they served.
 # ``turn`` identifies one request of one run.
 LOGGED_FETCH = struct(FETCH_LOG, readings=LONG, request_id=LONG, turn=LONG)
@@ -42,7 +46,7 @@ class Archive:
     ) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.readings = PartedTable(spark, f"{folder}/pool", POOL)
+        self.readings = PartedTable(spark, f"{folder}/pool", DATED_POOL)
         self.fetches = PartedTable(spark, f"{folder}/log", LOGGED_FETCH)
         self.replies = PartedTable(spark, f"{folder}/replies", SERIES_REPLIES)
         self._adopted_state = PartedTable(spark, f"{folder}/adopted/state", SERIES_STATE)
@@ -51,11 +55,12 @@ class Archive:
         self._base_log = base_log
 
     def pool(self) -> DataFrame:
-        """All pool rows. Those written here are marked ``appended``."""
+        """All pool rows with their ``reading_date``; those written here are ``appended``."""
         own = self.readings.read().withColumn("appended", F.lit(True))
         if self._base_pool is None:
             return own
-        return self._base_pool.select(*POOL.names, F.lit(False).alias("appended")).unionByName(own)
+        base = self._base_pool.withColumns({"reading_date": date_of(), "appended": F.lit(False)})
+        return base.select(*own.columns).union(own)
 
     def log(self) -> DataFrame:
         """All fetch log rows."""
@@ -85,7 +90,8 @@ class Archive:
 
     def add_readings(self, rows: DataFrame) -> None:
         """Append pool rows, ordered so that they compress well and readers can skip pages."""
-        self.readings.append(rows.sortWithinPartitions("variable", "station_code", "datetime"))
+        dated = rows.withColumn("reading_date", date_of())
+        self.readings.append(dated.sortWithinPartitions("variable", "station_code", "datetime"))
 
     def add_fetches(self, results: DataFrame) -> None:
         """Append log rows. Call this only once their readings are in the pool."""

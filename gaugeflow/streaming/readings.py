@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics.rain import STATION_DAY, settled, telemetric_rain_rows
-from gaugeflow.functions.times import dated_within, moment, operational_day
+from gaugeflow.functions.times import moment, operational_day
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.readings import current_readings, is_plausible, newest_rows, of_series
 from gaugeflow.operators.sequences import first_per_group
@@ -30,6 +30,7 @@ from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob, compute
 HEAVY_RAIN_MM = 50.0
 SILENT_AFTER = timedelta(hours=48)
 
+_DAY_ROWS = struct(POOL, operational_day=DATE)
 _TOTALS = struct(
     station_code=TEXT, operational_day=DATE, readings=LONG, rain_mm=DOUBLE, heavy=BOOLEAN
 )
@@ -72,18 +73,16 @@ class OperationalRainStream(StreamJob):
         super().__init__(spark, folder)
         self._stations = stations
         self._heavy_mm = heavy_mm
-        self._readings = FoldedTable(spark, f"{folder}/readings", POOL, _newest_in_time_order)
+        self._readings = FoldedTable(spark, f"{folder}/readings", _DAY_ROWS, _newest_by_day)
         self._totals = KeyedTable(spark, f"{folder}/totals", _TOTALS, STATION_DAY)
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        rain = telemetric_rain_rows(batch, self._stations).where(operational_day().isNotNull())
-        arrived = self._readings.merge(_newest_in_time_order(rain), batch_id)
-        touched = arrived.select("station_code", operational_day().alias("operational_day"))
-        first, last = touched.agg(F.min("operational_day"), F.max("operational_day")).first()
-        if first is None:
-            return
-        saved = self._readings.parts.read().where(dated_within(first - timedelta(days=1), last))
-        saved = saved.withColumn("operational_day", operational_day())
+        day = F.col("operational_day")
+        rain = telemetric_rain_rows(batch, self._stations)
+        rain = rain.withColumn("operational_day", operational_day()).where(day.isNotNull())
+        touched = self._readings.merge(_newest_by_day(rain), batch_id).select(*STATION_DAY)
+        first, last = touched.agg(F.min(day), F.max(day)).first()
+        saved = self._readings.parts.read().where(day.between(first, last))
         rows = lookup(saved, touched.distinct(), STATION_DAY, "left_semi", spread_by=["datetime"])
         counted = F.when(is_plausible(), F.col("value"))
         totals = (
@@ -140,9 +139,9 @@ class LatestReadingStream(StreamJob):
         return self._board.read().withColumn("silent", silent)
 
 
-def _newest_in_time_order(rows: DataFrame) -> DataFrame:
-    """Time order lets a later batch skip the pages of days that it does not touch."""
-    return newest_rows(rows).sortWithinPartitions("datetime")
+def _newest_by_day(rows: DataFrame) -> DataFrame:
+    """Day order lets a later batch skip the pages of the days that it does not touch."""
+    return newest_rows(rows, per=["operational_day"]).sortWithinPartitions("operational_day")
 
 
 def _latest_two(rows: DataFrame) -> DataFrame:
