@@ -60,6 +60,11 @@ def narrow(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
     return facts.join(F.broadcast(keys), list(on), "left_semi")
 
 
+def fits_broadcast(table: DataFrame) -> bool:
+    """Whether a table is within the session's broadcast threshold."""
+    return _estimated_bytes(table) <= _broadcast_threshold(table)
+
+
 def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
