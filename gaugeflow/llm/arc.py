@@ -29,22 +29,24 @@ _LEADING_FIELDS = (
     rb"(?P<url>[A-Za-z][\w+.-]{0,30}:[^\n]{0,16000}?) (?P<ip>[^ \n]+)"
     rb" (?P<date>\d{8}(?:\d\d){0,3}) (?P<type>[^\n]{0,500}?)"
 )
+_VERSION_2_FIELDS = rb" [\d-]+ [^ \n]+ [^ \n]+ [\d-]+ [^ \n]+"
 _LENGTH = rb" (?P<length>\d{1,15})\r?\n"
 _HEADER_LINES = {
     1: re.compile(b"(?m)^" + _LEADING_FIELDS + _LENGTH),
-    2: re.compile(b"(?m)^" + _LEADING_FIELDS + rb" [\d-]+ [^ \n]+ [^ \n]+ [\d-]+ [^ \n]+" + _LENGTH),
+    2: re.compile(b"(?m)^" + _LEADING_FIELDS + _VERSION_2_FIELDS + _LENGTH),
 }
 _FILE_HEADER = re.compile(rb"filedesc://[^\n]*\n(?P<version>\d{1,9}) ")
 _BLANK_LINES = re.compile(rb"[\r\n]*")
 
 
 def read_arc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
-    """The records of ARC files, given as ``path`` and ``content``, plain or gzipped, in WARC's terms.
+    """The records of plain or gzipped ARC files (``path``, ``content``), in WARC's terms.
 
-    A file's description becomes a ``warcinfo``, a captured HTTP exchange a ``response`` and anything
-    else a ``resource``. ``record_id`` is a UUID made from the file's name and the record's place,
-    address, time and payload, so converting a file again gives the same ids. ``payload_digest`` is
-    the SHA-1 of what follows the HTTP header. Without ``payloads`` that column stays null.
+    A file's description becomes a ``warcinfo``, a captured HTTP exchange a ``response`` and
+    anything else a ``resource``. ``record_id`` is a UUID made from the file's name and the record's
+    place, address, time and payload, so converting a file again gives the same ids.
+    ``payload_digest`` is the SHA-1 of what follows the HTTP header. Without ``payloads`` that
+    column stays null.
 
     Damage gives a row with only ``archive``, ``position`` and a ``reject_reason``, and reading goes
     on at the next header line. A null or empty file has no records, a repeated one is read again,

@@ -58,7 +58,8 @@ def inflate(content: bytes) -> tuple[bytes, bool]:
 def gzip_member(record: bytes) -> bytes:
     """A record compressed for `write_members`, which needs it to end in a zero byte.
 
-    A member ends in its length, highest byte last. One of 16 MiB or more gets an empty one after it.
+    A member ends in its length, highest byte last. One of 16 MiB or more gets an empty one after
+    it.
     """
     member = zlib.compress(record, 1, _GZIP_FORMAT)
     return member + zlib.compress(b"", 1, _GZIP_FORMAT) if member[-1] else member
@@ -101,7 +102,7 @@ def _columns(records: list[dict]) -> Columns:
 
 
 def _members(content: bytes) -> Iterator[bytes | None]:
-    """Each member's bytes. After a damaged one, which gives None, the next magic number is tried."""
+    """Each member's bytes. A damaged one gives None, and the next magic number is tried."""
     start = 0
     while 0 <= start < len(content):
         inflater, pieces, end = zlib.decompressobj(_GZIP_FORMAT), [], start

@@ -40,7 +40,8 @@ def build(passages: Iterable[tuple[int, bytes]]) -> dict[str, bytes]:
             if longest[target] == longest[state] + 1:
                 link[last] = target
                 continue
-            twin = add_state(dict(edges[target]), link[target], longest[state] + 1, earliest[target])
+            moves = dict(edges[target])
+            twin = add_state(moves, link[target], longest[state] + 1, earliest[target])
             link[target] = link[last] = twin
             while state >= 0 and edges[state][symbol] == target:
                 edges[state][symbol] = twin

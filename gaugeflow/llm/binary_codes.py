@@ -19,7 +19,7 @@ _TEST_PAIRS = 4000
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Maps unit vectors to codes. Near vectors share a key and differ in at most ``radius`` bits."""
+    """Maps unit vectors to codes. Near ones share a key and differ in at most ``radius`` bits."""
 
     centre: np.ndarray
     projection: np.ndarray

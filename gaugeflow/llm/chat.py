@@ -27,7 +27,7 @@ UNKNOWN_SPEAKER = "unknown"
 
 @dataclass(frozen=True)
 class ChatTemplate:
-    """A message is ``opening``, the role and name, a line feed, the content, ``closing``, ``gap``."""
+    """A message is ``opening``, role and name, a line feed, content, ``closing``, ``gap``."""
 
     opening: str = "<|im_start|>"
     closing: str = "<|im_end|>"

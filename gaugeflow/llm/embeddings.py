@@ -92,7 +92,9 @@ def _with_content(rows: DataFrame) -> DataFrame:
     """Add a 128-bit fingerprint of each vector that can have links."""
     finite = F.forall("embedding", lambda x: F.coalesce(F.abs(x) < float("inf"), F.lit(False)))
     usable = F.col("vec_id").isNotNull() & finite & F.exists("embedding", lambda x: x != 0)
-    halves = {name: F.when(F.col("usable"), F.xxhash64(F.lit(name), "embedding")) for name in _CONTENT}
+    halves = {
+        name: F.when(F.col("usable"), F.xxhash64(F.lit(name), "embedding")) for name in _CONTENT
+    }
     return rows.withColumn("usable", usable).withColumns(halves).drop("usable")
 
 

@@ -13,7 +13,7 @@ UNDETERMINED = "und"
 
 
 def fit_language_model(docs: DataFrame, *, max_rows: int = 8000) -> SubwordModel:
-    """Learn ``lang`` from the ``text`` of at most ``max_rows`` documents, evenly from all languages.
+    """Learn ``lang`` from the ``text`` of at most ``max_rows`` documents, evenly by language.
 
     ``doc_id`` only decides which documents are drawn. Rows with a null language or without a letter
     teach nothing; if there are no others, the model knows no language.

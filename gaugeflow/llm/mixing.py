@@ -164,9 +164,10 @@ def _count_words(texts: pa.Array) -> Columns:
 
 
 def _sized(docs: DataFrame, base_rate: Column | None) -> DataFrame:
-    given = F.lit(1.0) if base_rate is None else F.nanvl(F.coalesce(base_rate, F.lit(1.0)), F.lit(1))
+    given = F.nanvl(F.coalesce(F.lit(base_rate), F.lit(1.0)), F.lit(1.0))
     held = F.least(F.greatest(given, F.lit(0.001)), F.lit(1000.0)).alias("base_rate")
-    return annotate(docs.select(*_identity(), "text", held), _count_words, "size long", F.col("text"))
+    rows = docs.select(*_identity(), "text", held)
+    return annotate(rows, _count_words, "size long", F.col("text"))
 
 
 def _duals(classes: DataFrame, weights: Weights, share: float, max_copies: int) -> list[_Dual]:
@@ -229,7 +230,7 @@ def _rounded(rated: DataFrame) -> DataFrame:
 
 
 def round_rates(sizes: np.ndarray, rates: np.ndarray, draws: np.ndarray) -> np.ndarray:
-    """Round each rate down or up so that the words taken stay close to those that the rates ask for.
+    """Round each rate down or up so that the words taken stay close to what the rates ask for.
 
     Documents queue in an order drawn by the fractions of their rates (Rosén's Pareto sampling), and
     each is rounded up if it still fits. The miss is at most half of the largest document.

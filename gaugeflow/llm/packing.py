@@ -84,7 +84,7 @@ def pack_pieces(
     """
     row = unused_name()
     numbered = pieces.drop("sequence_id", "offset").withColumn(row, F.monotonically_increasing_id())
-    numbered = lasting_table(numbered)
+    numbered = lasting_table(numbered, compression="zstd")
     length = F.col("length").cast("long")
     unfit = ~F.coalesce(length.between(1, capacity), F.lit(False))
     short, refused = numbered.agg(F.count_if(length < capacity), F.count_if(unfit)).first()
@@ -101,7 +101,7 @@ def pack_pieces(
     dealt = numbered.where(length < capacity).select(row, length, lot).toDF("row", "length", "lot")
     schema = "row long, sequence_id long, offset long"
     places = map_groups(dealt, "lot", pack_lots, schema, shuffle_tasks(dealt, lots))
-    alone = {"sequence_id": F.coalesce("sequence_id", row), "offset": F.coalesce("offset", F.lit(0))}
+    alone = {"sequence_id": F.coalesce("sequence_id", row), "offset": F.zeroifnull("offset")}
     placed = numbered.join(places.withColumnRenamed("row", row), row, "left")
     return placed.withColumns(alone).drop(row)
 

@@ -17,7 +17,8 @@ from gaugeflow.llm.boosting import sigmoid
 _TAIL = 0.02
 _STEPS = 400
 _LEARNING_RATE = 0.1
-_WEIGHT_DECAY = 3e-5
+# Each unit of weight must lower the loss by this much of one positive example's share.
+_WEIGHT_COST = 0.05
 
 # Takes the margins of the positive and the unlabelled rows, and gives the slopes to descend.
 Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
@@ -98,7 +99,8 @@ def _held_out_rankings(known: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray
             start = np.zeros(known.shape[1])
             weights = _descend(known[other::2], mixed[other::2], start, _sample_slopes)
             weights[0] = 0
-            scores[0][half::2], scores[1][half::2] = known[half::2] @ weights, mixed[half::2] @ weights
+            for found, rows in zip(scores, (known, mixed)):
+                found[half::2] = rows[half::2] @ weights
     return scores
 
 
@@ -125,7 +127,8 @@ def _descend(known: np.ndarray, mixed: np.ndarray, start: np.ndarray, slopes: Sl
     weights, mean, square = start.copy(), 0.0, 0.0
     for step in range(1, _STEPS + 1):
         known_slopes, mixed_slopes = slopes(known @ weights, mixed @ weights)
-        gradient = known_slopes @ known + mixed_slopes @ mixed + _WEIGHT_DECAY * weights
+        gradient = known_slopes @ known + mixed_slopes @ mixed
+        gradient[1:] -= _WEIGHT_COST / len(known)
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread

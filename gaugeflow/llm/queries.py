@@ -44,9 +44,10 @@ FROM texts LEFT JOIN kept USING (doc_id)
 
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Plan a mix of as many words as the corpus has, in which sources weigh 1, 2, 3, 1 and so on."""
+    """Plan a mix as large as the corpus, in which sources weigh 1, 2, 3, 1 and so on."""
     plan = plan_mix(read_table(spark, data_dir, "documents"), cycling_weights)
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "source", "rate", "copies")
+    words = ["size", "source_size", "target", "taken"]
+    return plan.select("doc_id", *words, "source", "rate", "copies")
 
 
 def repeated_spans(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -95,6 +96,6 @@ def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Pack all documents into sequences of 1024 tokens, and list each piece's place and checksum."""
+    """Pack all documents into sequences of 1024 tokens; list each piece's place and checksum."""
     pieces = cut_into_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))

@@ -28,7 +28,8 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) ->
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows without an id or without words are in no group and stay. Of rows that share an id, one does.
+    Rows without an id or without words are in no group and stay. Of rows that share an id, one
+    does.
     """
     verdicts = (
         near_duplicates(docs)
@@ -51,7 +52,8 @@ def drop_repeated_passages(spark: SparkSession, docs: DataFrame, data_dir: str)
 
     A document that loses all of its words goes. One that had none stays as it is.
     """
-    cut = remove_repeated_spans(_wrapped(docs))
+    textless = F.col("row").withField("text", F.lit(""))
+    cut = remove_repeated_spans(_wrapped(docs).withColumn("row", textless))
     changed = F.col("n_removed") > 0
     row = F.col("row").withField("text", F.col("kept_text"))
     if "n_chars" in docs.columns:

@@ -12,6 +12,8 @@ from gaugeflow.sources.folders import hadoop_path
 from gaugeflow.sources.scratch import temporary_folder
 
 _RELEASE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Writers and readers hold a whole row group in memory.
+_ROW_GROUP_BYTES = 32 << 20
 
 
 class Staging:
@@ -40,16 +42,17 @@ class Staging:
             file_system.delete(located, True)
 
 
-def lasting_table(rows: DataFrame) -> DataFrame:
+def lasting_table(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` into a table that a returned frame may read until the application ends."""
-    return _written(rows)[0]
+    return _written(rows, compression)[0]
 
 
-def _written(rows: DataFrame) -> tuple[DataFrame, str]:
+def _written(rows: DataFrame, compression: str | None = None) -> tuple[DataFrame, str]:
     spark = rows.sparkSession
     folder = temporary_folder(spark)
+    writer = rows.write.mode("append").option("parquet.block.size", _ROW_GROUP_BYTES)
     with _releasing_shuffles(spark):
-        rows.write.mode("append").option("parquet.block.size", 32 << 20).parquet(folder)
+        writer.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(folder), folder
 
 

@@ -116,7 +116,8 @@ def fit_subword_model(examples: list[np.ndarray], labels: list[str], seed: int =
     random = np.random.default_rng(seed)
     aside = np.zeros(len(labels), bool)
     for answer in range(len(classes)):
-        aside[np.flatnonzero(answers == answer)[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+        members = np.flatnonzero(answers == answer)
+        aside[members[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
     aside &= aside.sum() >= _MIN_CALIBRATION_EXAMPLES
 
     def excerpts(rows: np.ndarray, count: int):

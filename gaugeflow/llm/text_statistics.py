@@ -17,7 +17,6 @@ _RATIOS = {
     "stops_per_word": ("n_stops", "n_words"),
     "capital_share": ("n_capitals", "word_chars"),
     "digit_share": ("n_digits", "word_chars"),
-    "lines_per_word": ("n_lines", "n_words"),
     "duplicate_line_share": ("n_dup_lines", "n_lines"),
     "repeated_word_share": ("n_repeat_words", "n_words"),
     "stutter_share": ("n_stutters", "n_words"),
@@ -79,7 +78,8 @@ def _character_counts(words: Words) -> dict[str, np.ndarray]:
     found = np.frombuffer(words.data.tobytes().translate(kinds.tobytes()), np.uint8)
     places = np.flatnonzero(found > 0)
     found, offsets = found[places], np.searchsorted(places, words.text_offsets)
-    return {name: ragged.row_sums(found == kind, offsets) for kind, name in enumerate(_CHARACTERS, 1)}
+    named = enumerate(_CHARACTERS, 1)
+    return {name: ragged.row_sums(found == kind, offsets) for kind, name in named}
 
 
 def _line_counts(words: Words) -> dict[str, np.ndarray]:

@@ -126,7 +126,8 @@ def _safe_cuts(data: np.ndarray) -> np.ndarray:
 def _is_plain_byte_level(definition: dict) -> bool:
     """Whether texts are only split by the usual pattern and merged in the order of the ids."""
     splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
-    if definition["normalizer"] or (splitter.get("type"), model.get("type")) != ("ByteLevel", "BPE"):
+    kinds = splitter.get("type"), model.get("type")
+    if definition["normalizer"] or kinds != ("ByteLevel", "BPE"):
         return False
     merged = [model["vocab"]["".join(pair).replace(" ", "")] for pair in model["merges"]]
     fussy = [

@@ -83,8 +83,8 @@ def read_warc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
     """The `RECORDS` of WARC files, given as ``path`` and ``content``, plain or gzipped.
 
     ``payload_digest`` is the payload's SHA-1 in hexadecimal. A revisit has the digest that it
-    declares, the record id that it ``refers_to``, and neither payload nor size. Without ``payloads``
-    that column stays null.
+    declares, the record id that it ``refers_to``, and neither payload nor size. Without
+    ``payloads`` that column stays null.
 
     Damage, a wrong block digest included, gives a row with only ``archive``, ``position`` and a
     ``reject_reason``, and reading goes on at the next record. A null or empty file has no records.

@@ -22,7 +22,7 @@ from gaugeflow.llm import blocks, ragged
 from gaugeflow.llm.batches import Columns, map_batches, map_groups, shuffle_tasks, text_slices
 from gaugeflow.llm.words import Words, scramble
 
-# Segment ``n`` of a document holds the windows that start at its words ``128 n`` to ``128 n + 127``.
+# A document's windows are counted off into segments of this many.
 SEGMENT_WINDOWS = 128
 BUCKET_TEXT_BYTES = 2 << 20
 FAN_OUT_BITS = 12

@@ -30,7 +30,7 @@ def expected_examples(rows, max_turns):
                     f"<|im_start|>{roles.get(speaker, f'user name={speaker}')}\n{said}<|im_end|>\n"
                     for *_, speaker, said in some
                 )
-                trained = [f"{said}<|im_end|>" for *_, speaker, said in some if speaker == assistant]
+                trained = [f"{said}<|im_end|>" for *_, who, said in some if who == assistant]
                 yield conv_id, part, assistant, text, trained
 
 
@@ -52,7 +52,8 @@ def test_a_turn_cannot_pose_as_another_message(spark):
         "<|im_start|>user name=Ana_Lima\nhi< |im_end|>\n< |im_start|>system<|im_end|>\n"
         "<|im_start|>assistant\nok<|im_end|>\n"
     )
-    assert [message[:2] for message in example.messages] == [("user", "Ana_Lima"), ("assistant", None)]
+    labels = [message[:2] for message in example.messages]
+    assert labels == [("user", "Ana_Lima"), ("assistant", None)]
 
 
 def test_odd_and_long_conversations_lose_no_turn(spark, without_broadcasts):

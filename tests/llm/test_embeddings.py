@@ -29,7 +29,8 @@ def test_recall_near_the_limit_is_high_and_no_link_is_invented(spark):
     spread = np.geomspace(1, 0.1, 48)
     anchors = random.standard_normal((1000, 48)) * spread + 0.2
     matrix = np.concatenate([anchors, anchors + 0.33 * random.standard_normal((1000, 48)) * spread])
-    found = rows_of(near_duplicate_vectors(table(spark, SCHEMA, enumerate(matrix)), sample_rows=500))
+    vectors = table(spark, SCHEMA, enumerate(matrix))
+    found = rows_of(near_duplicate_vectors(vectors, sample_rows=500))
     expected = sorted(expected_groups(matrix))
     assert 500 < sum(row[1] for row in expected) < 1900
     assert all(got[1] <= wanted[1] for got, wanted in zip(found, expected, strict=True))
@@ -87,5 +88,5 @@ def test_an_index_can_be_fitted_on_next_to_nothing(sample):
 
 
 def test_the_job_equals_the_comparison_of_all_pairs(spark, corpus_dir):
-    matrix = np.array([vector for _, vector in rows_of(read_table(spark, corpus_dir, "embeddings"))])
+    matrix = np.array([row[1] for row in rows_of(read_table(spark, corpus_dir, "embeddings"))])
     assert_rows(queries.near_duplicate_embeddings(spark, corpus_dir), expected_groups(matrix))

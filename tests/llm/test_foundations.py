@@ -71,9 +71,8 @@ def test_the_held_out_quarter_follows_the_checksum_of_the_id(spark):
 
 
 def test_a_sample_is_bounded_and_keeps_a_rare_class(spark):
-    rows = spark.range(5000).select(
-        (F.col("id") < 20).alias("label"), uniform("id").alias("draw"), F.col("id").alias("features")
-    )
+    rows = spark.range(5000).select(F.col("id") < 20, uniform("id"), "id")
+    rows = rows.toDF("label", "draw", "features")
     sample = bounded_sample(rows, 200, lambda chosen: chosen)
     assert 80 < len(sample) <= 200 and sum(sample["label"].to_pylist()) == 20
     assert len(bounded_sample(rows.withColumn("draw", F.lit(0.0)), 200, lambda some: some)) == 200

@@ -50,7 +50,8 @@ def test_odd_rows_are_judged_on_their_whole_text(spark):
     late_change = f"{speech('aa', 1, 20_000)} {speech('cc', 1, 80_000)}"
     texts = [None, "", "12 + 3 ²", *[speech("bb", 99, 40).upper()] * 2, late_change, "Привет, мир"]
     docs = table(spark, SCHEMA, [(n, text, "aa") for n, text in enumerate(texts)])
-    judged = identify_language(docs.withColumn("score", F.lit("?")), model).orderBy("doc_id").collect()
+    judged = identify_language(docs.withColumn("score", F.lit("?")), model)
+    judged = judged.orderBy("doc_id").collect()
     assert model.classes == ("aa", "bb", "cc")
     assert [row.lang_pred for row in judged[:6]] == ["und"] * 3 + ["bb", "bb", "cc"]
     assert [row.rejected for row in judged] == [True] * 3 + [False] * 3 + [True]

@@ -34,7 +34,7 @@ def expected_groups(rows, width):
         and 10 * (shared := len(left & right)) >= 8 * (len(left) + len(right) - shared)
     ]
     groups = smallest_reachable([doc_id for doc_id, _ in rows], links)
-    return [(doc_id, len(found), groups[doc_id], groups[doc_id] == doc_id) for doc_id, found in sets]
+    return [(one, len(found), groups[one], groups[one] == one) for one, found in sets]
 
 
 def test_odd_rows_ties_and_chains(spark):
@@ -54,7 +54,7 @@ def test_odd_rows_ties_and_chains(spark):
         (80, prose(3, 30_000)),
         (81, edited(prose(3, 30_000), 1, 300)),
     ]
-    clashing = {name: F.lit(name) for name in ("node", "token", "signature", "component_id", "kept")}
+    clashing = dict.fromkeys(["node", "token", "signature", "component_id", "kept"], F.lit("?"))
     expected = expected_groups(rows, 5)
     assert {(31, 80, 30, False), (32, 79, 32, True), (60, 106, 41, False)} <= set(expected)
     assert_rows(near_duplicates(documents(spark, rows).withColumns(clashing)), expected)

@@ -55,7 +55,7 @@ def fills_of(rows, capacity):
     return list(fills.values())
 
 
-@settings(max_examples=300, deadline=None)
+@settings(max_examples=300)
 @given(st.lists(st.none() | TEXTS | st.text(max_size=20), min_size=1, max_size=6))
 @example([*ODD_TEXTS, " " * 40_000, "y" * 40_000, prose(1, 2000)])
 def test_ids_equal_those_of_the_tokenizer(both_encoders, texts):
@@ -85,7 +85,6 @@ def test_the_search_saves_bins_that_best_fit_wastes():
     assert len(improve(start, 1024, max_sweeps=12)) - fewest <= 0.7 * (len(start) - fewest)
 
 
-@settings(deadline=None)
 @given(st.lists(st.integers(1, 30), min_size=1, max_size=60))
 def test_every_item_is_placed_and_no_bin_overflows(sizes):
     fills = np.bincount(assign_bins(np.array(sizes), 30, 12), sizes)
@@ -100,7 +99,7 @@ def test_documents_come_back_from_their_sequences(spark, tokenizer):
     pieces = cut_into_pieces(documents(spark, rows).withColumn("ids", F.lit(1)), capacity=16)
     clashing = dict.fromkeys(["offset", "row", "lot"], F.lit("?"))
     placed = pack_pieces(pieces.withColumns(clashing), capacity=16, pieces_per_lot=20)
-    expected = [(doc_id, *piece) for doc_id, text in rows for piece in pieces_of(tokenizer, text, 16)]
+    expected = [(one, *piece) for one, text in rows for piece in pieces_of(tokenizer, text, 16)]
     assert_rows(placed.select(*pieces.columns), expected)
     fills_of(placed.collect(), 16)
     unpacked = [

@@ -29,7 +29,7 @@ def counts_of(text):
     lines = [line for line in (text or "").split("\n") if words_of(line)]
     windows = list(zip(words, words[1:], words[2:]))
     seen = Counter(windows)
-    repeated = {at + step for at, found in enumerate(windows) if seen[found] > 1 for step in range(3)}
+    repeated = {at + n for at, found in enumerate(windows) if seen[found] > 1 for n in range(3)}
     symbols = sum(character in "#*$%&|<>" for character in text or "")
     return len(words), len("".join(words)), symbols, len(lines) - len(set(lines)), len(repeated)
 
