@@ -16,7 +16,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to a folder's documents, each to the Parquet table that the last one wrote."""
+    """Apply the stages to a folder's documents, each to the table that the one before wrote."""
     docs = read_table(spark, sf_dir, "documents")
     *filters, (_, pack) = STAGES
     with Staging() as staging:
