@@ -8,7 +8,14 @@ from gaugeflow.plans.experiment import Experiment, Workspace, collect_regional_r
 from gaugeflow.plans.intake import Area, Codes, Layer, Region, Request
 from gaugeflow.session import build_session
 from gaugeflow.sources.archive import Archive
-from gaugeflow.sources.providers import FunctionProvider, LiveProvider, Provider, RecordedProvider
+from gaugeflow.sources.file_cache import FileCache
+from gaugeflow.sources.providers import (
+    FunctionProvider,
+    LiveProvider,
+    Provider,
+    RecordedProvider,
+    TableProvider,
+)
 from gaugeflow.sources.soap import SoapClient
 from gaugeflow.sources.stores import Stores
 
@@ -19,6 +26,7 @@ __all__ = [
     "Collector",
     "Experiment",
     "FetchPolicy",
+    "FileCache",
     "FunctionProvider",
     "GaugeflowError",
     "Geography",
@@ -31,6 +39,7 @@ __all__ = [
     "Request",
     "SoapClient",
     "Stores",
+    "TableProvider",
     "ValidationError",
     "Workspace",
     "build_session",

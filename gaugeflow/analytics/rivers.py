@@ -10,9 +10,15 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import peak, varies
 from gaugeflow.functions.times import date_of, duration
-from gaugeflow.operators.joins import lookup, narrow
+from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.nearest import nearest_stations
-from gaugeflow.operators.readings import daily_flow, daily_rain, filled, plausible_readings
+from gaugeflow.operators.readings import (
+    daily_flow,
+    daily_rain,
+    filled,
+    of_stations,
+    plausible_readings,
+)
 from gaugeflow.operators.sequences import collapse_runs, exact_percentile, time_block
 from gaugeflow.operators.stations import of_type
 from gaugeflow.schemas import SERIES
@@ -138,7 +144,7 @@ def rain_response(
     def period(days_later: int) -> Column:
         return F.floor((F.unix_date("reading_date") + days_later) / (2 * max_lag_days + 1))
 
-    rain = daily_rain(narrow(pool, gauges, ["station_code"])).select(
+    rain = daily_rain(of_stations(pool, gauges)).select(
         F.col("station_code").alias("gauge_code"),
         F.col("reading_date").alias("rain_date"),
         "rain_mm",
@@ -147,11 +153,10 @@ def rain_response(
     spread = F.stddev_pop("flow") * F.stddev_pop("rain_mm")
     correlation = F.try_divide(F.covar_pop("flow", "rain_mm"), spread)
     bounded = F.when(F.abs(correlation) > 1, F.signum(correlation)).otherwise(correlation)
+    flows = daily_flow(of_stations(pool, matches)).join(matches, "station_code")
+    flows = flows.withColumn("period", period(0))
     return (
-        daily_flow(narrow(pool, matches, ["station_code"]))
-        .join(matches, "station_code")
-        .withColumn("period", period(0))
-        .join(rain, ["gauge_code", "period"])
+        lookup(flows, rain, ["gauge_code", "period"], spread_by=["station_code"], salts=4)
         .withColumn("lag_days", F.datediff("reading_date", "rain_date"))
         .where(F.col("lag_days").between(0, max_lag_days))
         .groupBy("station_code", "lag_days", "gauge_code")

@@ -3,15 +3,19 @@
 import argparse
 import inspect
 import logging
+import pkgutil
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
-from typing import get_args
+from typing import get_args, get_origin
+from urllib.parse import urldefrag
 
 from gaugeflow.errors import GaugeflowError
 from gaugeflow.plans.intake import Area
 from gaugeflow.queries.catalog import jobs
 from gaugeflow.session import build_session
 from gaugeflow.sources.folders import publish
+from gaugeflow.sources.providers import LiveProvider, Provider
+from gaugeflow.sources.soap import SoapClient
 
 
 def area(text: str) -> Area:
@@ -20,13 +24,34 @@ def area(text: str) -> Area:
     return Area(south=south, north=north, west=west, east=east)
 
 
+def clock_time(text: str) -> datetime:
+    """Read an ISO time, or ``now`` for the real clock."""
+    return datetime.now() if text == "now" else datetime.fromisoformat(text)
+
+
+def provider(text: str) -> Provider:
+    """Read a SOAP service as ``URL#NAMESPACE``, or any provider as ``module:name``.
+
+    The name may also be that of a class or function that makes the provider without arguments.
+    """
+    url, namespace = urldefrag(text)
+    if namespace:
+        return LiveProvider(SoapClient(url, namespace))
+    try:
+        found = pkgutil.resolve_name(text)
+    except (ImportError, AttributeError) as error:
+        raise argparse.ArgumentTypeError(str(error)) from error
+    return found() if callable(found) else found
+
+
 _READERS = {
     str: str,
     int: int,
     float: float,
     date: date.fromisoformat,
-    datetime: datetime.fromisoformat,
+    datetime: clock_time,
     Area: area,
+    Provider: provider,
 }
 
 
@@ -45,9 +70,15 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(arguments: Sequence[str] | None = None) -> None:
-    """Run one job and show or save its result."""
+    """Run one job and show or save its result.
+
+    A job's default clock suits recorded data, so one that is given a provider uses the real clock.
+    """
     options = vars(build_parser().parse_args(arguments))
     job, save = options.pop("job"), options.pop("save")
+    if "now" in options and options["now"] is None:
+        default = inspect.signature(job).parameters["now"].default
+        options["now"] = datetime.now() if options.get("provider") else default
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gaugeflow").setLevel(logging.INFO)
     try:
@@ -71,7 +102,10 @@ def _add_options(command: argparse.ArgumentParser, job: Callable) -> None:
         elif parameter.default is parameter.empty:
             command.add_argument(flag, type=_READERS[kind], required=True)
         elif kind in _READERS:
-            default = parameter.default
             command.add_argument(
-                flag, type=_READERS[kind], default=default, help=f"default: {default}"
+                flag,
+                type=_READERS[kind],
+                nargs="+" if get_origin(parameter.annotation) is Sequence else None,
+                default=None if name == "now" else parameter.default,
+                help=f"default: {parameter.default}",
             )

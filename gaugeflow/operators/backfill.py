@@ -12,10 +12,16 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.text import translate_with
 from gaugeflow.functions.times import days_in_range, duration, moment, month_of
-from gaugeflow.operators.intervals import UNCHECKED, envelope, number_islands, split_by_coverage
+from gaugeflow.operators.intervals import (
+    UNCHECKED,
+    envelope,
+    number_islands,
+    split_by_coverage,
+    split_by_fetch,
+)
 from gaugeflow.operators.joins import share_of
-from gaugeflow.operators.state import attach_state, result_counts
-from gaugeflow.schemas import DATE_RANGE, SERIES
+from gaugeflow.operators.state import attach_state, result_counts, state_after
+from gaugeflow.schemas import DATE_RANGE, FETCH_LOG, SERIES
 from gaugeflow.vocabulary import (
     ACTIVE,
     DAILY_DATA_TYPES,
@@ -125,34 +131,65 @@ def plan_tasks(
     long call is cheaper than several short ones.
     """
     keys = [name for name in demand.columns if name not in DATE_RANGE]
-    follows_tail = F.col("is_live") & (F.col("status") == ACTIVE) & (not policy.backfill_active)
-    reason = F.lit(REFRESH) if policy.refresh else F.when(follows_tail, TAIL).otherwise(BACKFILL)
-    is_tail = F.col("reason") == TAIL
-    yesterday = F.when(is_tail, F.date_sub("end_date", 1))
-    due = (
-        with_retry_flags(attach_state(demand, state), now, policy)
-        .withColumn("reason", reason)
-        .where(~F.col("in_cooldown") & (~is_tail | F.col("tail_due")))
-        .withColumn("start_date", F.greatest("start_date", yesterday))
-    )
-    if policy.refresh:
-        return due.select(*keys, "reason", *DATE_RANGE, days_in_range().alias("wanted_days"))
     return (
-        split_by_coverage(due, checked)
-        .where(is_tail | _is_target())
+        _with_due_start(demand_pieces(demand, state, checked, policy), now, policy)
+        .withColumn("start_date", F.col("due_start"))
+        .where(F.col("start_date").isNotNull())
         .groupBy(*keys, "reason")
         .agg(*envelope(), F.sum(days_in_range()).alias("wanted_days"))
     )
 
 
+def demand_pieces(
+    demand: DataFrame, state: DataFrame, checked: DataFrame, policy: FetchPolicy = DEFAULT_POLICY
+) -> DataFrame:
+    """Demand cut into pieces of one ``coverage``, each with all that planning needs to know."""
+    known = attach_state(demand, state).withColumn("last_date", F.col("end_date"))
+    if policy.refresh:
+        return known.withColumn("coverage", F.lit(UNCHECKED))
+    return split_by_coverage(known, checked)
+
+
+def next_turns(pieces: DataFrame, now: datetime, policy: FetchPolicy = DEFAULT_POLICY) -> DataFrame:
+    """Per series, the task of the first request that has one, and the pieces of later requests.
+
+    ``is_task`` tells the two apart. The task is the one that `plan_tasks` would give.
+    """
+    series = Window.partitionBy(*SERIES)
+    request, due_start = F.col("request_id"), F.col("due_start")
+    is_served = (request == F.col("served")) & due_start.isNotNull()
+    is_task = (is_served & (due_start == F.col("task_start"))).alias("is_task")
+    dates = {
+        "start_date": F.when(is_served, due_start).otherwise(F.col("start_date")),
+        "end_date": F.when(is_served, F.col("task_end")).otherwise(F.col("end_date")),
+    }
+    return (
+        _with_due_start(pieces, now, policy)
+        .withColumn("served", F.min(F.when(due_start.isNotNull(), request)).over(series))
+        .withColumn("task_start", F.min(F.when(is_served, due_start)).over(series))
+        .withColumn("task_end", F.max(F.when(is_served, F.col("end_date"))).over(series))
+        .withColumns(dates)
+        .where(is_task | (request > F.col("served")))
+        .select(*pieces.columns, is_task)
+    )
+
+
+def pieces_after(pieces: DataFrame, fetches: DataFrame) -> DataFrame:
+    """Fold one new log row per series into its pieces, without going back to the log."""
+    fetch = F.col("fetch")
+    joined = pieces.join(fetches.select(*SERIES, F.struct(*FETCH_LOG.names).alias("fetch")), SERIES)
+    return split_by_fetch(joined.withColumns(state_after(fetch)), fetch).drop("fetch")
+
+
 def number_tasks(tasks: DataFrame, after: int) -> DataFrame:
     """Give each task its own ``seq`` above ``after``, the same on every attempt.
 
-    Tasks are counted in many interleaved lanes, so no single partition has to count them all.
+    Tasks are counted in many interleaved lanes, so no single partition has to count them all. The
+    tasks of one series share a lane, in which later requests get higher numbers.
     """
-    identity = ["request_id", *SERIES]
-    laned = tasks.withColumn("_lane", share_of(identity, NUMBERING_LANES))
-    place = F.row_number().over(Window.partitionBy("_lane").orderBy(*identity)).cast("long")
+    laned = tasks.withColumn("_lane", share_of(SERIES, NUMBERING_LANES))
+    in_lane = Window.partitionBy("_lane").orderBy("request_id", *SERIES)
+    place = F.row_number().over(in_lane).cast("long")
     seq = (place - 1) * NUMBERING_LANES + F.col("_lane") + (after + 1)
     return laned.withColumn("seq", seq).drop("_lane")
 
@@ -191,6 +228,18 @@ def report_per_request(requests: DataFrame, demand: DataFrame, fetches: DataFram
     )
 
 
+def _with_due_start(pieces: DataFrame, now: datetime, policy: FetchPolicy) -> DataFrame:
+    """Add the ``reason`` for a call, and the day from which a piece is due; null if it is not."""
+    follows_tail = F.col("is_live") & (F.col("status") == ACTIVE) & (not policy.backfill_active)
+    reason = F.lit(REFRESH) if policy.refresh else F.when(follows_tail, TAIL).otherwise(BACKFILL)
+    is_tail = F.col("reason") == TAIL
+    start = F.greatest("start_date", F.when(is_tail, F.date_sub("last_date", 1)))
+    wanted = F.when(is_tail, F.col("tail_due")).otherwise(_is_target() | policy.refresh)
+    is_due = wanted & ~F.col("in_cooldown") & (start <= F.col("end_date"))
+    flagged = with_retry_flags(pieces, now, policy).withColumn("reason", reason)
+    return flagged.withColumn("due_start", F.when(is_due, start))
+
+
 def _is_target() -> Column:
     coverage = F.col("coverage")
     return (coverage == UNCHECKED) | ((coverage == EMPTY) & F.col("empties_expired"))

@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.schemas import SERIES
-from gaugeflow.vocabulary import EMPTY, HAS_DATA
+from gaugeflow.vocabulary import EMPTY, ERROR, HAS_DATA
 
 UNCHECKED = "unchecked"
 
@@ -105,7 +105,31 @@ def split_by_coverage(wanted: DataFrame, checked: DataFrame) -> DataFrame:
     )
 
 
+def split_by_fetch(pieces: DataFrame, fetch: Column) -> DataFrame:
+    """Cut pieces of one ``coverage`` further by a new ``fetch``, a log row as a struct."""
+    start, end, coverage = F.col("start_date"), F.col("end_date"), F.col("coverage")
+    first, last, result = fetch["start_date"], fetch["end_date"], fetch["result"]
+    covered = F.when((result == ERROR) | (coverage == EMPTY), coverage).otherwise(result)
+    names = ["start_date", "end_date", "coverage"]
+    parts = [
+        (start, F.least(end, F.date_sub(first, 1)), coverage),
+        (F.greatest(start, first), F.least(end, last), covered),
+        (F.greatest(start, F.date_add(last, 1)), end, coverage),
+    ]
+    cut = F.explode(F.array(*[_struct(names, part) for part in parts]))
+    return (
+        pieces.withColumn("_part", cut)
+        .withColumns({name: F.col("_part")[name] for name in names})
+        .where(start <= end)
+        .drop("_part")
+    )
+
+
 def unchecked_ranges(wanted: DataFrame, checked: DataFrame) -> DataFrame:
     """The parts of each wanted range that no checked range of its series covers."""
     pieces = split_by_coverage(wanted, checked)
     return pieces.where(F.col("coverage") == UNCHECKED).drop("coverage")
+
+
+def _struct(names: Sequence[str], values: Sequence[Column]) -> Column:
+    return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 SALTS = 16
 BYTES_PER_ROW = 64
+BYTES_PER_TASK = 16 << 20
 
 
 def share_of(columns: Sequence[str], shares: int) -> Column:
@@ -14,9 +15,17 @@ def share_of(columns: Sequence[str], shares: int) -> Column:
     return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("int")
 
 
+def task_count(rows: DataFrame) -> int:
+    """One task per core, or more for large data, up to the session's shuffle partitions."""
+    spark = rows.sparkSession
+    most = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    by_size = min(_estimated_bytes(rows) // BYTES_PER_TASK, most)
+    return max(spark.sparkContext.defaultParallelism, by_size)
+
+
 def spread_over_cores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Partition small rows that cost much work, which Spark would bundle by their size alone."""
-    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, *columns)
+    return rows.repartition(task_count(rows), *columns)
 
 
 def lookup(
@@ -49,15 +58,11 @@ def lookup(
     return shares.join(copies, [*on, "_salt"], how).drop("_salt")
 
 
-def narrow(facts: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Drop the facts of unwanted keys if that needs no shuffle, and otherwise keep them all.
-
-    This saves work ahead of an aggregation whose result is joined to the wanted keys anyway.
-    """
-    keys = wanted.select(*on)
-    if _estimated_bytes(keys) > _broadcast_threshold(keys):
-        return facts
-    return facts.join(F.broadcast(keys), list(on), "left_semi")
+def narrow(
+    facts: DataFrame, wanted: DataFrame, on: Sequence[str], *, spread_by: Sequence[str]
+) -> DataFrame:
+    """The facts of the wanted keys. The size of ``wanted`` only decides how they are joined."""
+    return lookup(facts, wanted.select(*on), on, "left_semi", spread_by=spread_by)
 
 
 def fits_broadcast(table: DataFrame) -> bool:

@@ -11,8 +11,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean
-from gaugeflow.functions.times import date_of, dated_within_own_range, month_of
-from gaugeflow.operators.joins import lookup
+from gaugeflow.functions.times import date_of, dated_within_own_range
+from gaugeflow.operators.joins import lookup, narrow
 from gaugeflow.operators.sequences import number_rows, time_block
 from gaugeflow.schemas import READING, SERIES
 from gaugeflow.vocabulary import FLOW, RAIN
@@ -29,23 +29,22 @@ def filled(pool: DataFrame) -> DataFrame:
 
 def of_stations(pool: DataFrame, stations: DataFrame) -> DataFrame:
     """The pool rows of the given stations."""
-    codes = stations.select("station_code")
-    return lookup(pool, codes, ["station_code"], "left_semi", spread_by=_POOL_ROW)
+    return narrow(pool, stations, ["station_code"], spread_by=_POOL_ROW)
 
 
 def of_series(pool: DataFrame, series: DataFrame) -> DataFrame:
     """The pool rows of the given series."""
-    return lookup(pool, series.select(*SERIES), SERIES, "left_semi", spread_by=_POOL_ROW)
+    return narrow(pool, series, SERIES, spread_by=_POOL_ROW)
 
 
 def around_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
-    """The pool rows of the variables and whole months that the windows span between them.
+    """The pool rows of the variables and dates that the windows span between them.
 
     The bounds become constants that reach the scan. Spark cannot skip Parquet pages by a
     zone-less timestamp, so a stored ``reading_date`` is used where the pool has one.
     """
     variables, start, end = windows.agg(
-        F.collect_set("variable"), F.min(month_of("start_date")), F.max(F.last_day("end_date"))
+        F.collect_set("variable"), F.min("start_date"), F.max("end_date")
     ).first()
     day = F.col("reading_date") if "reading_date" in pool.columns else date_of()
     return pool.where(F.col("variable").isin(variables) & day.between(start, end))
@@ -68,15 +67,19 @@ def newest_rows(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 
 def winning_row(pool: DataFrame) -> list[Column]:
-    """Aggregates for the ``value``, ``seq`` and ``fetched_at`` of a reading's newest row.
+    """Aggregates for the ``value``, ``seq`` and ``fetched_at`` of a reading's newest row."""
+    return [F.max_by(name, recency(pool)).alias(name) for name in ("value", "seq", "fetched_at")]
+
+
+def recency(pool: DataFrame) -> Column:
+    """The rank of a pool row among those of its reading; the highest wins.
 
     Where the pool marks rows as ``appended``, as an archive's does, those win at equal ``seq``.
     One number holds both ranks, because ranking by a struct would rule out hash aggregation.
     """
-    recency = F.col("seq")
     if "appended" in pool.columns:
-        recency = recency * 2 + F.col("appended").cast("long")
-    return [F.max_by(name, recency).alias(name) for name in ("value", "seq", "fetched_at")]
+        return F.col("seq") * 2 + F.col("appended").cast("long")
+    return F.col("seq")
 
 
 def is_plausible() -> Column:

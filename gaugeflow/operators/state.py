@@ -66,7 +66,7 @@ def series_state(log: DataFrame, initial: DataFrame | None = None) -> DataFrame:
     )
     if initial is not None:
         return _carried_on(initial, tallies)
-    status = _status(F.col("consecutive_errors"), F.lit(UNKNOWN))
+    status = _status(F.col("consecutive_errors"), F.lit(UNKNOWN), F.col("had_data"))
     return tallies.withColumn("status", status).select(*SERIES_STATE.names)
 
 
@@ -75,6 +75,20 @@ def attach_state(rows: DataFrame, state: DataFrame) -> DataFrame:
     return rows.join(state, SERIES, "left").fillna({"status": UNKNOWN, "consecutive_errors": 0})
 
 
+def state_after(fetch: Column) -> dict[str, Column]:
+    """A row's state fields once its series has had one more ``fetch``, a log row as a struct."""
+    result = fetch["result"]
+    streak = F.when(result == ERROR, F.col("consecutive_errors") + 1).otherwise(0)
+    had_data = F.when(result != ERROR, result == HAS_DATA)
+    return {
+        "status": _status(streak, F.col("status"), had_data),
+        "consecutive_errors": streak,
+        "known_data_start": F.least("known_data_start", F.when(had_data, fetch["data_start"])),
+        "known_data_end": F.greatest("known_data_end", F.when(had_data, fetch["data_end"])),
+        "last_checked": fetch["checked_at"],
+    }
+
+
 def condense_log(log: DataFrame) -> DataFrame:
     """A short log that gives the same state and checked days, whatever rows join it later.
 
@@ -161,11 +175,11 @@ def _streak_errors(log: DataFrame) -> DataFrame:
     return errors.where(after_last_answer("seq")).select(*FETCH_LOG.names)
 
 
-def _status(streak: Column, unanswered: Column) -> Column:
+def _status(streak: Column, unanswered: Column, had_data: Column) -> Column:
     return (
         F.when(streak >= FAILING_STREAK, ERROR)
-        .when(F.col("had_data"), ACTIVE)
-        .when(~F.col("had_data"), INACTIVE)
+        .when(had_data, ACTIVE)
+        .when(~had_data, INACTIVE)
         .otherwise(unanswered)
     )
 
@@ -175,9 +189,10 @@ def _carried_on(initial: DataFrame, tallies: DataFrame) -> DataFrame:
     saved = initial.select(*SERIES, F.struct(*STATE_FIELDS).alias("saved"))
     carried = F.when(F.col("had_data").isNull(), F.col("saved.consecutive_errors"))
     logged_streak = F.col("consecutive_errors") + F.coalesce(carried, F.lit(0))
+    unanswered = F.coalesce("saved.status", F.lit(UNKNOWN))
     return saved.join(tallies, SERIES, "full").select(
         *SERIES,
-        _status(logged_streak, F.coalesce("saved.status", F.lit(UNKNOWN))).alias("status"),
+        _status(logged_streak, unanswered, F.col("had_data")).alias("status"),
         F.coalesce(logged_streak, carried).alias("consecutive_errors"),
         F.least("known_data_start", "saved.known_data_start").alias("known_data_start"),
         F.greatest("known_data_end", "saved.known_data_end").alias("known_data_end"),

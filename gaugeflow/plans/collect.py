@@ -4,16 +4,19 @@ import logging
 import math
 from dataclasses import dataclass, replace
 from datetime import datetime, timedelta
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import moment
+from gaugeflow.functions.times import date_of, moment
 from gaugeflow.operators.backfill import (
     DEFAULT_POLICY,
     FetchPolicy,
+    demand_pieces,
+    next_turns,
     number_tasks,
-    plan_tasks,
+    pieces_after,
     route,
 )
 from gaugeflow.operators.geography import Geography
@@ -21,37 +24,62 @@ from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.rejects import accepted, fail_on_rejects
 from gaugeflow.operators.requests import check_requests
 from gaugeflow.operators.selection import select_stations
-from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.operators.state import attach_state
 from gaugeflow.plans.intake import Request, admit_requests, request_table
 from gaugeflow.schemas import DATE_RANGE, SERIES, STATE_FIELDS
 from gaugeflow.sources.archive import Archive
-from gaugeflow.sources.providers import Provider
-from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.series_xml import fetch_results, kept_readings, parse_replies
-from gaugeflow.vocabulary import ERROR, RAIN
+from gaugeflow.sources.providers import Provider, RecordedProvider
+from gaugeflow.sources.runs import open_run
+from gaugeflow.sources.scratch import materialize, materialize_apart
+from gaugeflow.sources.series_xml import as_parsed, fetch_outcome, kept_readings, parse_replies
+from gaugeflow.vocabulary import DAILY_METHOD, RAIN
 
 logger = logging.getLogger(__name__)
 
 
 def task_results(tasks: DataFrame, parsed: DataFrame, now: datetime) -> DataFrame:
     """Each task with the result of its parsed reply. A task without a reply has failed."""
-    outcomes = fetch_results(parsed).select("seq", "result", "readings", "data_start", "data_end")
-    answered = tasks.join(outcomes, "seq", "left").fillna({"result": ERROR, "readings": 0})
-    return answered.withColumn("checked_at", moment(now))
+    call, served = ["seq", *SERIES, *DATE_RANGE], ["request_id", "turn"]
+    return (
+        parsed.unionByName(tasks.select(*call, *served), allowMissingColumns=True)
+        .groupBy(*call)
+        .agg(*fetch_outcome(), *[F.max(name).alias(name) for name in served])
+        .where(F.col("turn").isNotNull())
+        .withColumn("checked_at", moment(now))
+    )
+
+
+def rehearse(tasks: DataFrame, provider: RecordedProvider) -> DataFrame:
+    """The ``result`` and ``readings`` that each task would get from recorded replies.
+
+    Many requests may want one series, so its reply is parsed once and reduced to counts per day.
+    """
+    day = date_of().cast("timestamp_ntz").alias("datetime")
+    days = (
+        parse_replies(provider.replies_for(tasks))
+        .groupBy(*SERIES, "method", "reject_reason", day)
+        .count()
+    )
+    return (
+        tasks.join(days, SERIES, "left")
+        .fillna({"method": DAILY_METHOD})
+        .groupBy("request_id", *SERIES)
+        .agg(*fetch_outcome(F.col("count")))
+    )
 
 
 def ask(provider: Provider, tasks: DataFrame, now: datetime) -> DataFrame:
-    """The provider's raw replies to numbered tasks. Every action on them asks again."""
-    return provider.fetch_series(route(tasks)).withColumn("fetched_at", moment(now))
+    """The provider's raw answers to numbered tasks. Every action on them asks again."""
+    calls = route(tasks).withColumn("fetched_at", moment(now))
+    return provider.fetch_series(calls).withColumn("fetched_at", moment(now))
 
 
 @dataclass(frozen=True)
 class Collector:
     """Fetches what requests need into an archive.
 
-    A run is identified by its requests, clock and policy. Started again with the same ones, it
-    fetches only the tasks that are not logged yet.
+    A run stays on record as open until it has finished. Started again with the same requests and
+    policy, at whatever time, it continues and fetches only the tasks that are not logged yet.
 
     Attributes:
         batch_size: Save after about this many calls, which bounds what a stop can lose of a
@@ -71,12 +99,16 @@ class Collector:
         geography: Geography | None = None,
         *,
         refresh: bool = False,
+        strict: bool = False,
     ) -> DataFrame:
         """Quarantine the invalid requests, run the others, and return the run's log rows.
 
-        With ``refresh`` each request's whole period is fetched again, to pick up revisions.
+        With ``refresh`` each request's whole period is fetched again, to pick up revisions. In
+        ``strict`` mode an invalid request raises ``ValidationError`` before anything is fetched.
         """
         geography = geography or Geography.of(self.archive.spark)
+        if strict:
+            fail_on_rejects(check_requests(requests, geography, now.date()))
         valid = admit_requests(requests, geography, now.date(), self.archive.folder)
         collector = replace(self, policy=replace(self.policy, refresh=True)) if refresh else self
         return collector.serve(select_stations(valid, stations, geography), now)
@@ -86,30 +118,28 @@ class Collector:
 
         A request must see what earlier ones fetched, but only for the same series. So each wave
         serves, for all series at once, the next request that needs anything. There are as many
-        waves as one series has tasks, however many requests there are.
+        waves as one series has tasks, however many requests there are. The log is read once, and
+        each wave's results are then folded into the demand that still waits.
         """
-        run = F.lit(repr((now, self.policy)))
-        turn = F.xxhash64(run, "experiment", "request_id", *DATE_RANGE, "is_live")
+        request = F.xxhash64("experiment", "request_id", "variable", *DATE_RANGE, "is_live")
         columns = ["request_id", *SERIES, "station_type", *DATE_RANGE, "is_live"]
-        demand = materialize(demand.select(*columns, turn.alias("turn")))
-
-        last_seq = self.archive.last_seq()
-        pending = demand
-        if self.archive.fetches.live_parts():
-            pending = _later_turns(demand, self._logged(demand, now), "left")
-        while not pending.isEmpty():
-            planned = plan_tasks(pending, *self.archive.history(pending), now, self.policy)
-            due = first_per_group(planned, SERIES, "request_id")
-            tasks = materialize(number_tasks(due, after=last_seq))
-            count, last_seq = tasks.agg(F.count("*"), F.max("seq")).first()
-            if not count:
-                break
-            logger.info("Fetching %d tasks", count)
-            batches = math.ceil(count / (self.batch_size or count))
-            for batch in range(batches):
-                self._fetch(tasks.where(share_of(["seq"], batches) == batch), now)
-            pending = _later_turns(pending, tasks, "inner")
-        return self._logged(demand, now)
+        demand = demand.select(*columns, request.alias("turn"))
+        demand = materialize(number_tasks(demand, after=self.archive.last_seq()))
+        requests = demand.agg(F.min("turn"), F.max("turn")).first()
+
+        with open_run(self.archive, (*requests, self.policy), now) as started:
+            run = F.lit(repr((started, self.policy)))
+            demand = demand.withColumn("turn", F.xxhash64(run, "turn"))
+            pending = demand
+            if self.archive.fetches.live_parts():
+                pending = _later_turns(demand, self._logged(demand, started))
+            waiting = demand_pieces(pending, *self.archive.history(pending), self.policy)
+            while waiting is not None:
+                tasks, waiting = materialize_apart(next_turns(waiting, now, self.policy), "is_task")
+                if tasks is not None:
+                    fetches = self._fetch_in_batches(tasks, now)
+                    waiting = None if waiting is None else pieces_after(waiting, fetches)
+        return self._logged(demand, started)
 
     def probe(
         self, stations: DataFrame, now: datetime, *, variable: str = RAIN, days: int = 30
@@ -133,27 +163,33 @@ class Collector:
             "station_code", "probe_start", "probe_end", "result", *STATE_FIELDS
         )
 
-    def _fetch(self, tasks: DataFrame, now: datetime) -> None:
-        """Ask for one batch and save what comes back.
+    def _fetch_in_batches(self, tasks: DataFrame, now: datetime) -> DataFrame:
+        count = math.ceil(tasks.count() / self.batch_size) if self.batch_size else 1
+        logger.info("Fetching the tasks that are due in %d batches", count)
+        batches = (tasks.where(share_of(["seq"], count) == batch) for batch in range(count))
+        return reduce(DataFrame.union, [self._fetch(batch, now) for batch in batches])
 
-        Replies are saved first so that they are asked for once, and the log last so that it never
+    def _fetch(self, tasks: DataFrame, now: datetime) -> DataFrame:
+        """Ask for one batch, save what comes back, and return its log rows.
+
+        Answers are saved first so that they are asked for once, and the log last so that it never
         claims readings that the pool lacks.
         """
-        replies = self.archive.replies.append(ask(self.provider, tasks, now))
-        parsed = materialize(parse_replies(replies))
+        answers = ask(self.provider, tasks, now)
+        if "payload" in answers.columns:
+            parsed = materialize(parse_replies(self.archive.replies.append(answers)))
+        else:
+            parsed = materialize(as_parsed(answers))
         self.archive.add_readings(kept_readings(parsed))
-        self.archive.add_fetches(task_results(tasks, parsed, now))
-
-    def _logged(self, demand: DataFrame, now: datetime) -> DataFrame:
-        made_now = self.archive.fetches.read().where(F.col("checked_at") == moment(now))
-        return made_now.join(demand, [*SERIES, "turn"], "left_semi").drop("turn")
+        return self.archive.add_fetches(task_results(tasks, parsed, now))
 
+    def _logged(self, demand: DataFrame, started: datetime) -> DataFrame:
+        recent = self.archive.fetches.read().where(F.col("checked_at") >= moment(started))
+        return recent.join(demand, [*SERIES, "turn"], "left_semi").drop("turn", "origin")
 
-def _later_turns(demand: DataFrame, served: DataFrame, how: str) -> DataFrame:
-    """The demand that comes after each series' last served request.
 
-    A left join also keeps the series that were not served at all.
-    """
+def _later_turns(demand: DataFrame, served: DataFrame) -> DataFrame:
+    """The demand that comes after each series' last served request, if it had any."""
     last = served.groupBy(*SERIES).agg(F.max("request_id").alias("served"))
     is_later = F.col("served").isNull() | (F.col("request_id") > F.col("served"))
-    return materialize(demand.join(last, SERIES, how).where(is_later).drop("served"))
+    return materialize(demand.join(last, SERIES, "left").where(is_later).drop("served"))

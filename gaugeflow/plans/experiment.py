@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.errors import GaugeflowError, ValidationError
+from gaugeflow.functions.times import moment
 from gaugeflow.operators.backfill import DEFAULT_POLICY, FetchPolicy, report_per_request
 from gaugeflow.operators.geography import Geography
 from gaugeflow.operators.rejects import accepted, fail_on_rejects
@@ -18,9 +19,9 @@ from gaugeflow.plans.intake import Region, Request, request_table
 from gaugeflow.plans.inventory import INVENTORY_LIFETIME, InventoryCache
 from gaugeflow.plans.publish import Publisher
 from gaugeflow.sources.archive import Archive
-from gaugeflow.sources.file_cache import read_cached_readings, read_state_files
+from gaugeflow.sources.file_cache import FileCache
 from gaugeflow.sources.providers import Provider
-from gaugeflow.sources.quarantine import quarantine
+from gaugeflow.sources.quarantine import quarantine_once
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.state_json import parse_state_files, saved_state
 from gaugeflow.sources.stores import Stores
@@ -85,15 +86,19 @@ class Workspace:
         """An experiment of named requests, which run in the order given."""
         return Experiment(self, name, requests)
 
-    def adopt_file_cache(self, folder: str) -> None:
-        """Take over a file-per-station cache, so that nothing in it is fetched again.
+    def adopt_file_cache(self, cache: FileCache | str) -> None:
+        """Take over a file-per-station cache or its folder, so that nothing in it is fetched again.
 
-        Corrupt state files count as absent and go to the quarantine.
+        Corrupt state files and the leftovers of stopped writes count as absent and are listed in
+        the quarantine. The cache is only read, and adopting it again changes nothing.
         """
-        files = materialize(parse_state_files(read_state_files(self.spark, folder)))
-        quarantine(files, self.folder, "state_files")
-        self.archive.add_readings(read_cached_readings(self.spark, folder))
-        self.archive.adopt(*saved_state(files))
+        if not isinstance(cache, FileCache):
+            cache = FileCache.in_folder(self.spark, cache)
+        files = materialize(parse_state_files(cache.state_files))
+        quarantine_once(files, self.folder, "state_files", "file_path")
+        quarantine_once(cache.leftovers(), self.folder, "leftover_files", "file_path")
+        readings = cache.sound_readings().withColumn("fetched_at", moment(self.clock()))
+        self.archive.adopt(readings, *saved_state(files))
 
     def probe(self, stations: DataFrame, *, variable: str = RAIN, days: int = 30) -> DataFrame:
         """Learn which of the stations have reported a variable lately."""
@@ -131,10 +136,15 @@ class Experiment:
         """Bring the store in line with the pool and return its path. No call is made."""
         return self._publish(self._resolve(offline=True), overwrite=overwrite)
 
-    def run(self, *, refresh: bool = False) -> str:
-        """Download and then publish; return the store's path."""
+    def run(self, *, refresh: bool = False, fetch_from: date | None = None) -> str:
+        """Download and then publish; return the store's path.
+
+        Days before ``fetch_from`` are published as the pool has them, and not asked for.
+        """
         resolved = self._resolve()
-        self.workspace.collector(refresh=refresh).serve(resolved.demand, resolved.now)
+        start = F.greatest("start_date", F.lit(fetch_from))
+        demand = resolved.demand.where(start <= F.col("end_date")).withColumn("start_date", start)
+        self.workspace.collector(refresh=refresh).serve(demand, resolved.now)
         return self._publish(resolved, overwrite=False)
 
     def open(
@@ -162,8 +172,9 @@ class Experiment:
 
     def _publish(self, resolved: "_Resolved", *, overwrite: bool) -> str:
         space = self.workspace
-        publisher = Publisher(space.stores, resolved.valid, resolved.demand, resolved.stations)
-        publisher.publish(space.archive.pool(), resolved.now, overwrite=overwrite)
+        stores = replace(space.stores, only=self.name)
+        publisher = Publisher(stores, resolved.valid, resolved.demand, resolved.stations)
+        publisher.publish(space.archive, resolved.now, overwrite=overwrite)
         return self.store_path
 
 
@@ -187,17 +198,18 @@ def collect_regional_rain(
 ) -> Experiment:
     """Collect and publish one region's telemetric rain, by default live from yesterday.
 
-    A live run extends the region's live store: it keeps the earliest start published there.
-    An unknown region or impossible dates raise ``ValidationError`` before anything is fetched.
+    A live run extends the region's live store, which keeps the earliest start published there;
+    only the days from ``start`` are fetched. An unknown region or impossible dates raise
+    ``ValidationError`` before anything is fetched.
     """
     name = f"{region}-telemetric-rain"
     today = workspace.clock().date()
-    start = start or today - timedelta(days=1)
+    first = start = start or today - timedelta(days=1)
     if end is not None:
         name = f"{name}-{start}-{end}"
     elif start <= today:
-        start = min(start, workspace.stores.first_date(name) or start)
-    rain = Request(start=start, end=end, station_type=TELEMETRIC, selection=Region(region))
+        first = min(start, workspace.stores.first_date(name) or start)
+    rain = Request(start=first, end=end, station_type=TELEMETRIC, selection=Region(region))
     experiment = workspace.experiment(name, rain=rain)
-    experiment.run(refresh=refresh)
+    experiment.run(refresh=refresh, fetch_from=start)
     return experiment

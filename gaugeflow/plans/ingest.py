@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from gaugeflow.operators.joins import share_of
-from gaugeflow.sources.archive import Archive
+from gaugeflow.sources.archive import DELIVERED, Archive
 from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.series_xml import failed_replies, fetch_results, kept_readings, parse_replies
@@ -30,10 +30,11 @@ def ingest(archive: Archive, replies: DataFrame, batches: int = 1) -> int:
 def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> Iterator[Progress]:
     """Ingest as ``ingest`` does, reporting after each write. The caller may stop at any point.
 
-    The log is written last and is the only record of progress. After a stop between the two
-    writes the same readings are pooled again under the same ``seq``, and copies count once.
+    The log is written last and is the only record of progress. After a stop between the two writes
+    the same readings are pooled again under the same ``seq``, and copies count once. Fetches that
+    the archive's own collector numbered say nothing about a reply with the same number.
     """
-    offered, logged = (table.select("seq").distinct() for table in (replies, archive.log()))
+    offered, logged = (rows.select("seq").distinct() for rows in (replies, archive.log(DELIVERED)))
     unlogged = materialize(offered.join(logged, "seq", "left_anti"))
     for batch in range(batches):
         share = unlogged.where(share_of(["seq"], batches) == batch)

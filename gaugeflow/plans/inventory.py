@@ -92,11 +92,14 @@ class InventoryCache:
         if provider is None:
             raise InventoryError(f"The {kind} inventory is missing or stale and the job is offline")
         logger.info("Fetching the %s inventory", kind)
-        records = materialize(_PARSERS[kind](provider.fetch_inventory(self.spark, kind, now)))
+        listing = provider.fetch_inventory(self.spark, kind, now)
+        is_xml = "payload" in listing.columns
+        records = materialize(_PARSERS[kind](listing) if is_xml else check_stations(listing))
         quarantine(records, self.folder, "inventory_records")
         if accepted(records).isEmpty():
             raise InventoryError(f"The new {kind} inventory holds no station")
-        self._save(kind, records.withColumn("confirmed_at", moment(now)), "reply_id", "record_pos")
+        list_order = ["reply_id", "record_pos"] if is_xml else ["record_id"]
+        self._save(kind, records.withColumn("confirmed_at", moment(now)), *list_order)
 
     def _save(self, kind: str, records: DataFrame, *list_order: str) -> None:
         last_first = [F.desc(column) for column in list_order]

@@ -7,17 +7,13 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import date_of, moment, month_of
-from gaugeflow.operators.joins import narrow
-from gaugeflow.operators.readings import around_windows, filled, positive_total
+from gaugeflow.functions.times import moment
+from gaugeflow.operators.readings import filled, positive_total, recency, within_windows
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
 from gaugeflow.operators.revisions import count_changes
-from gaugeflow.operators.selection import (
-    experiment_readings,
-    experiment_stations,
-    experiment_windows,
-)
-from gaugeflow.schemas import SERIES, STATION_ATTRIBUTES
+from gaugeflow.operators.selection import experiment_stations, experiment_windows
+from gaugeflow.schemas import DATE_RANGE, READING, SERIES, STATION_ATTRIBUTES
+from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.stores import (
     MANIFEST,
@@ -30,9 +26,15 @@ from gaugeflow.sources.stores import (
 
 logger = logging.getLogger(__name__)
 
+_RANKED = ["experiment", *READING, "value", "recency"]
+
 
 class Publisher:
-    """Keeps the stores of valid requests, resolved to their ``demand``, in line with a pool."""
+    """Keeps the stores of valid requests, resolved to their ``demand``, in line with a pool.
+
+    A store remembers which parts of the pool and which dates it has seen. As long as its requests
+    and stations stay the same, its next version is the old one plus the pool rows it has not seen.
+    """
 
     def __init__(
         self, stores: Stores, valid: DataFrame, demand: DataFrame, stations: DataFrame
@@ -41,57 +43,78 @@ class Publisher:
         members = members.select("experiment", "station_code", *STATION_ATTRIBUTES)
         self._stores = stores
         self._descriptions = _descriptions(valid)
+        self._selected = demand.select("experiment", "request_id", "station_code")
         self._stations = materialize(members)
         self._windows = experiment_windows(demand)
 
-    def publish(self, pool: DataFrame, now: datetime, *, overwrite: bool = False) -> int:
-        """Rebuild the stores that are missing or stale, or all of them; return how many.
-
-        A store is current if its manifest has the signature of what it would be built from now.
-        """
-        manifests = self._descriptions.join(self._signatures(pool), "experiment")
-        if not overwrite:
-            saved = self._stores.read(MANIFEST)
-            manifests = manifests.join(saved, ["experiment", "signature"], "left_anti")
-        stale = materialize(manifests.withColumn("built_at", moment(now)))
-        count = stale.count()
-        logger.info("Building %d stores", count)
-        if count:
-            stations = self._stations.join(stale, "experiment", "left_semi")
-            windows = self._windows.join(stale, "experiment", "left_semi")
-            self._stores.write_all(stale, stations, experiment_readings(windows, pool))
-        return count
-
-    def _signatures(self, pool: DataFrame) -> DataFrame:
-        """A hash of each experiment's requests, stations and the pool's months that it reads."""
-        requests = self._descriptions.drop("coverage")
+    def publish(self, archive: Archive, now: datetime, *, overwrite: bool = False) -> int:
+        """Write the stores that are missing or stale, or build all afresh; return how many."""
+        plan = materialize(self._plan(archive, overwrite))
+        lags = ~F.col("afresh") & (F.col("seen_part") < F.col("pool_part"))
+        has_grown = ~F.col("afresh") & (F.col("seen_until") < F.col("coverage.end_date"))
+        afresh, grown, oldest_part = plan.agg(
+            F.count_if("afresh"), F.count_if(has_grown), F.min(F.when(lags, F.col("seen_part")))
+        ).first()
+
+        unseen = []
+        if oldest_part is not None:
+            recent = self._rows_for(plan.where(lags), archive.pool_after(oldest_part))
+            unseen.append(recent.where(F.col("part") > F.col("seen_part")).select(*_RANKED))
+        if grown:
+            new_days = self._rows_for(plan.where(has_grown), archive.pool(), after="seen_until")
+            unseen.append(new_days.select(*_RANKED))
+        sources, updated = [], []
+        if unseen:
+            additions = materialize(reduce(DataFrame.union, unseen))
+            updated = additions.agg(F.collect_set("experiment")).first()[0]
+            old = [version for name in updated for version in self._stores.current_versions(name)]
+            sources += [additions, self._stores.read(OBSERVATIONS, old)]
+        if afresh:
+            sources.append(self._rows_for(plan.where("afresh"), archive.pool()).select(*_RANKED))
+
+        logger.info("Building %d stores and updating %d", afresh, len(updated))
+        is_stale = F.col("afresh") | F.col("experiment").isin(updated)
+        if afresh or updated:
+            self._write(plan.where(is_stale).withColumn("built_at", moment(now)), sources)
+        if unseen:
+            seen = {"seen_part": F.col("pool_part"), "seen_until": F.col("coverage.end_date")}
+            self._stores.note_progress(plan.where(~is_stale).withColumns(seen))
+        return afresh + len(updated)
+
+    def _plan(self, archive: Archive, overwrite: bool) -> DataFrame:
+        """Each store's next manifest, its progress, and whether it must be built ``afresh``."""
+        requests = self._descriptions.drop("coverage").withColumn("pool", F.lit(archive.identity()))
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
-        inputs = (requests, self._stations, self._months_read(pool))
+        inputs = (requests, self._stations, self._selected)
         hashes = reduce(DataFrame.union, [rows.select("experiment", row_hash) for rows in inputs])
-        return hashes.groupBy("experiment").agg(F.bit_xor("hash").alias("signature"))
-
-    def _months_read(self, pool: DataFrame) -> DataFrame:
-        """A summary of each month of pool rows that a window reaches into.
-
-        Only these summaries are shuffled. Windows are cut to the days with data, so a live store
-        does not go stale merely because a day has passed.
-        """
-        months = (
-            narrow(filled(around_windows(pool, self._windows)), self._windows, SERIES)
-            .groupBy(*SERIES, month_of().alias("month"))
-            .agg(
-                F.count("*").alias("rows"),
-                F.bit_xor(F.xxhash64("seq", "datetime", "value")).alias("content"),
-                F.min(date_of()).alias("data_start"),
-                F.max(date_of()).alias("data_end"),
-            )
+        signatures = hashes.groupBy("experiment").agg(F.bit_xor("hash").alias("signature"))
+        continues = (F.col("seen_part") <= F.col("pool_part")) & (
+            F.col("seen_until") <= F.col("coverage.end_date")
         )
         return (
-            self._windows.join(months, SERIES)
-            .withColumn("start_date", F.greatest("start_date", "data_start"))
-            .withColumn("end_date", F.least("end_date", "data_end"))
-            .where(F.col("start_date") <= F.col("end_date"))
+            self._descriptions.join(signatures, "experiment")
+            .join(self._stores.progress(), ["experiment", "signature"], "left")
+            .withColumn("pool_part", F.lit(archive.last_part()).cast("long"))
+            .withColumn("afresh", ~continues.eqNullSafe(True) | overwrite)
+        )
+
+    def _rows_for(self, plan: DataFrame, pool: DataFrame, after: str | None = None) -> DataFrame:
+        """The pool rows in the planned stores' windows, optionally only those ``after`` a date."""
+        windows = self._windows.join(plan, "experiment")
+        if after is not None:
+            start = F.greatest("start_date", F.date_add(after, 1))
+            windows = windows.where(start <= F.col("end_date")).withColumn("start_date", start)
+        windows = materialize(windows.select("experiment", *SERIES, *DATE_RANGE, "seen_part"))
+        return within_windows(filled(pool), windows).withColumn("recency", recency(pool))
+
+    def _write(self, manifests: DataFrame, sources: list[DataFrame]) -> None:
+        observations = (
+            reduce(DataFrame.unionByName, sources)
+            .groupBy("experiment", *READING)
+            .agg(F.max_by("value", "recency").alias("value"), F.max("recency").alias("recency"))
         )
+        stations = self._stations.join(manifests, "experiment", "left_semi")
+        self._stores.write_all(manifests, stations, observations)
 
 
 def stored_station_summary(stores: Stores) -> DataFrame:

@@ -1,25 +1,32 @@
 """Collect readings into the pool and the log. The default provider replays recorded replies."""
 
+from collections.abc import Sequence
 from dataclasses import replace
 from datetime import date, datetime
+from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.errors import GaugeflowError
-from gaugeflow.operators.joins import lookup, narrow
-from gaugeflow.operators.readings import current_readings, positive_total
+from gaugeflow.functions.times import moment
+from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.readings import current_readings, of_series, positive_total
 from gaugeflow.operators.revisions import count_changes
+from gaugeflow.operators.state import attach_state, with_range_totals
 from gaugeflow.plans.collect import Collector
 from gaugeflow.plans.experiment import Workspace, collect_regional_rain
 from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
 from gaugeflow.plans.intake import Request, request_table
 from gaugeflow.queries.inputs import HISTORY_START, NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, POSITION, SERIES
-from gaugeflow.sources.providers import LiveProvider, Provider
+from gaugeflow.sources.file_cache import FileCache
+from gaugeflow.sources.providers import LiveProvider, Provider, TableProvider
 from gaugeflow.sources.soap import SoapClient
 from gaugeflow.sources.stores import OBSERVATIONS, STATIONS
-from gaugeflow.vocabulary import RAIN, VARIABLES
+from gaugeflow.vocabulary import RAIN, TELEMETRIC, VARIABLES
+
+SCHEDULE = (datetime(2024, 2, 12, 12), datetime(2024, 2, 17, 12), NOW)
 
 
 def fetch_from_live_service(
@@ -37,7 +44,8 @@ def fetch_from_live_service(
     inputs = Inputs(spark, data_dir)
     provider = LiveProvider(SoapClient(url, namespace), workers)
     collector = replace(_collector(inputs, out_dir, provider), batch_size=batch_size)
-    collector.collect(_all_variables(spark, start, None), inputs.stations, datetime.now())
+    requests = _all_variables(spark, start, None)
+    collector.collect(requests, inputs.stations, datetime.now(), strict=True)
     return collector.archive.replies.read()
 
 
@@ -53,11 +61,12 @@ def incremental_collect(
     """Collect every variable of every station live; show each task and its series afterwards."""
     inputs = Inputs(spark, data_dir)
     collector = _collector(inputs, out_dir, provider)
-    fetches = collector.collect(_all_variables(spark, start, None), inputs.stations, now)
+    requests = _all_variables(spark, start, None)
+    fetches = collector.collect(requests, inputs.stations, now, strict=True)
     state, _ = collector.archive.history(fetches)
     return (
         fetches.select(*SERIES, *DATE_RANGE, "result", F.col("readings").alias("returned"))
-        .join(_holdings(narrow(collector.archive.pool(), fetches, SERIES)), SERIES, "left")
+        .join(_holdings(of_series(collector.archive.pool(), fetches)), SERIES, "left")
         .fillna(0, ["readings", "value_sum"])
         .join(state.select(*SERIES, "status", "consecutive_errors", "known_data_end"), SERIES)
     )
@@ -76,7 +85,7 @@ def forced_refresh_collect(
     inputs = Inputs(spark, data_dir)
     collector = _collector(inputs, out_dir, provider)
     requests = _all_variables(spark, start, now.date())
-    fetches = collector.collect(requests, inputs.stations, now, refresh=True)
+    fetches = collector.collect(requests, inputs.stations, now, refresh=True, strict=True)
 
     refetched = fetches.where(F.col("readings") > 0).select(*SERIES, F.col("seq").alias("refetch"))
     rows = lookup(collector.archive.pool(), refetched, SERIES, spread_by=["datetime", "seq"])
@@ -173,6 +182,94 @@ def resume_ingest_after_stop(
     return state.join(fetches, SERIES).join(held, SERIES, "left").fillna(0, ["readings"])
 
 
+def adopt_file_cache(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    cache_dir: str | None = None,
+    start: date = date(2022, 7, 1),
+    end: date = date(2022, 10, 31),
+    now: datetime = datetime(2023, 1, 1),
+    provider: Provider | None = None,
+) -> DataFrame:
+    """Take over a file-per-station cache, then collect only what it leaves due; show each series.
+
+    The cache is the folder ``cache_dir``, or else the tables ``state_files`` and
+    ``cached_readings``. The archive starts empty, and by default the given pool answers its calls.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "adoption")
+    workspace = Workspace(spark, folder, provider or TableProvider(inputs.pool), clock=lambda: now)
+    workspace.adopt_file_cache(
+        cache_dir or FileCache(inputs.table("state_files"), inputs.table("cached_readings"))
+    )
+    requests = _all_variables(spark, start, end)
+    fetches = workspace.collector().collect(requests, inputs.stations, now, strict=True)
+
+    archive = workspace.archive
+    state, ranges = archive.history()
+    imported = archive.adopted_state().select(*SERIES, F.lit(True).alias("imported"))
+    adopted = archive.adopted_readings().groupBy(*SERIES).agg(F.count("*").alias("adopted"))
+    series = (
+        inputs.catalogued_series.join(imported, SERIES, "full")
+        .join(adopted, SERIES, "full")
+        .join(fetches.select(*SERIES, *DATE_RANGE, "result"), SERIES, "left")
+        .join(_holdings(archive.pool()), SERIES, "left")
+        .fillna({"imported": False, "adopted": 0, "readings": 0, "value_sum": 0})
+    )
+    described = with_range_totals(attach_state(series, state), ranges)
+    return described.select(*series.columns, "status", "checked_days")
+
+
+def live_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str,
+    start: date = date(2024, 1, 1),
+    variable: str = RAIN,
+    now: datetime | None = None,
+    provider: Provider | None = None,
+) -> DataFrame:
+    """Collect and publish all working telemetric stations once, continuing from ``out_dir``.
+
+    The run is on the real clock unless ``now`` is given. By default the snapshots and the pool
+    serve as the provider, as they stood at that time. Shows each stored station with its task.
+    """
+    inputs, now = Inputs(spark, data_dir), now or datetime.now()
+    provider = provider or TableProvider(inputs.pool, inputs.snapshots, as_known_then=True)
+    workspace = Workspace(spark, str(out_dir), provider, clock=lambda: now)
+    request = Request(start=start, variable=variable, station_type=TELEMETRIC)
+    experiment = workspace.experiment(f"live-{variable}", live=request)
+    experiment.run()
+
+    store = workspace.stores.open(experiment.name, ordered=False)
+    of_this_run = (F.col("checked_at") == moment(now)) & (F.col("variable") == variable)
+    fetches = workspace.archive.log().where(of_this_run)
+    return (
+        store[STATIONS]
+        .join(fetches, "station_code", "left")
+        .join(store[OBSERVATIONS].groupBy("station_code").agg(*_totals()), "station_code", "left")
+        .withColumn("run_at", moment(now))
+        .select("run_at", "station_code", "name", *DATE_RANGE, "result", "readings", "value_sum")
+        .fillna(0)
+    )
+
+
+def scheduled_live_runs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    schedule: Sequence[datetime] = SCHEDULE,
+    provider: Provider | None = None,
+) -> DataFrame:
+    """Start a live experiment from nothing, and run it again at each time of a schedule."""
+    folder = output_folder(spark, out_dir, "live-runs")
+    runs = [live_run(spark, data_dir, out_dir=folder, now=at, provider=provider) for at in schedule]
+    return reduce(DataFrame.union, runs)
+
+
 def _collector(inputs: Inputs, out_dir: str | None, provider: Provider | None) -> Collector:
     archive = inputs.archive(output_folder(inputs.spark, out_dir, "collection"))
     return Collector(archive, provider or inputs.recorded_provider)
@@ -184,8 +281,8 @@ def _all_variables(spark: SparkSession, start: date, end: date | None) -> DataFr
 
 
 def _holdings(pool: DataFrame) -> DataFrame:
-    return (
-        current_readings(pool)
-        .groupBy(*SERIES)
-        .agg(F.count("*").alias("readings"), positive_total().alias("value_sum"))
-    )
+    return current_readings(pool).groupBy(*SERIES).agg(*_totals())
+
+
+def _totals() -> list[Column]:
+    return [F.count("*").alias("readings"), positive_total().alias("value_sum")]

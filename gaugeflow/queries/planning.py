@@ -9,14 +9,13 @@ from gaugeflow.functions.times import days_in_range, duration
 from gaugeflow.operators import backfill, state
 from gaugeflow.operators.backfill import DEFAULT_POLICY, FetchPolicy
 from gaugeflow.operators.intervals import envelope, merge_ranges, unchecked_ranges
-from gaugeflow.plans.collect import ask, task_results
+from gaugeflow.plans.collect import rehearse
 from gaugeflow.queries.inputs import HISTORY_START, NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, SERIES, SERIES_STATE
 from gaugeflow.sources.file_cache import write_state_files
 from gaugeflow.sources.folders import publish
 from gaugeflow.sources.quarantine import publish_checked
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.series_xml import parse_replies
 from gaugeflow.sources.state_json import parse_state_files, render_state_files, saved_state
 
 
@@ -176,9 +175,8 @@ def collection_report(
     inputs = Inputs(spark, data_dir)
     valid = inputs.valid_requests(now)
     demand = materialize(inputs.demand(valid))
-    tasks = materialize(backfill.number_tasks(_tasks(inputs, demand, now, policy), after=0))
-    parsed = parse_replies(materialize(ask(inputs.recorded_provider, tasks, now)))
-    return backfill.report_per_request(valid, demand, task_results(tasks, parsed, now))
+    tasks = materialize(_tasks(inputs, demand, now, policy))
+    return backfill.report_per_request(valid, demand, rehearse(tasks, inputs.recorded_provider))
 
 
 def _history(inputs: Inputs) -> tuple[DataFrame, DataFrame]:

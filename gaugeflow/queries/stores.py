@@ -29,21 +29,21 @@ def materialize_stores(
     """Build every experiment's store from the pool, offline, and summarize each stored station."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "stores")
     stores, publisher = _publisher(inputs, folder, now)
-    publisher.publish(inputs.pool, now, overwrite=overwrite)
+    publisher.publish(Archive(spark, folder, base_pool=inputs.pool), now, overwrite=overwrite)
     return stored_station_summary(stores)
 
 
 def update_stale_stores(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
-    """Merge new replies into the pool, rebuild the stores they affect and show what changed."""
+    """Merge new replies into the pool, update the stores they affect and show what changed."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "stores")
     stores, publisher = _publisher(inputs, folder, now)
     archive = Archive(spark, folder, base_pool=inputs.pool)
-    publisher.publish(archive.pool(), now)
+    publisher.publish(archive, now)
     before = stores.current_versions()
     ingest(archive, inputs.replies)
-    publisher.publish(archive.pool(), now)
+    publisher.publish(archive, now)
     return store_changes(stores, before)
 
 

@@ -1,11 +1,14 @@
 """Replay the input tables through the streaming jobs, stopping and resuming on the way."""
 
+from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
-from gaugeflow.streaming.base import replay
+from gaugeflow.sources.tables import TABLE_SCHEMAS, table_path
+from gaugeflow.streaming.base import StreamJob, replay
 from gaugeflow.streaming.catalog import CatalogStream
 from gaugeflow.streaming.fetches import SeriesStateStream, ServiceHealthStream
 from gaugeflow.streaming.readings import LatestReadingStream, OperationalRainStream, PoolStream
@@ -14,7 +17,7 @@ from gaugeflow.streaming.readings import LatestReadingStream, OperationalRainStr
 def stream_upsert(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Merge raw replies into a pool as they arrive."""
     folder = output_folder(spark, out_dir, "pool-stream")
-    pool = replay(Inputs(spark, data_dir).replies, lambda: PoolStream(spark, folder), "seq")
+    pool = _replay(spark, data_dir, "series_replies", lambda: PoolStream(spark, folder))
     return pool.drop("fetched_at")
 
 
@@ -23,23 +26,25 @@ def stream_station_state(
 ) -> DataFrame:
     """Keep every series' state and checked ranges current as fetch results arrive."""
     folder = output_folder(spark, out_dir, "state-stream")
-    return replay(Inputs(spark, data_dir).log, lambda: SeriesStateStream(spark, folder), "seq")
+    return _replay(spark, data_dir, "fetch_log", lambda: SeriesStateStream(spark, folder))
 
 
 def stream_operational_rain(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep operational-day rain totals and heavy-rain alerts current as readings are revised."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "rain-stream")
-    return replay(inputs.pool, lambda: OperationalRainStream(spark, folder, inputs.stations), "seq")
+    folder = output_folder(spark, out_dir, "rain-stream")
+    open_job = partial(OperationalRainStream, spark, folder, Inputs(spark, data_dir).stations)
+    return _replay(spark, data_dir, "observation_pool", open_job)
 
 
 def stream_latest_readings(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Keep a board of each series' two latest readings and of which have fallen silent."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "board-stream")
-    return replay(inputs.pool, lambda: LatestReadingStream(spark, folder, lambda: now), "seq")
+    folder = output_folder(spark, out_dir, "board-stream")
+    open_job = partial(LatestReadingStream, spark, folder, lambda: now)
+    return _replay(spark, data_dir, "observation_pool", open_job)
 
 
 def stream_service_health(
@@ -47,13 +52,19 @@ def stream_service_health(
 ) -> DataFrame:
     """Watch the service's error rate in six-hour windows, to tell outages from failing stations."""
     folder = output_folder(spark, out_dir, "health-stream")
-    return replay(Inputs(spark, data_dir).log, lambda: ServiceHealthStream(spark, folder), "seq")
+    return _replay(spark, data_dir, "fetch_log", lambda: ServiceHealthStream(spark, folder))
 
 
 def stream_station_catalog(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
     """Keep a catalog of every station ever listed, marking those that no longer are."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "catalog-stream")
-    catalog = replay(inputs.pages, lambda: CatalogStream(spark, folder), "reply_id")
+    folder = output_folder(spark, out_dir, "catalog-stream")
+    catalog = _replay(spark, data_dir, "inventory_replies", lambda: CatalogStream(spark, folder))
     return catalog.drop("state", "municipality", "basin", "subbasin", "river")
+
+
+def _replay(
+    spark: SparkSession, data_dir: str, table: str, open_job: Callable[[], StreamJob]
+) -> DataFrame:
+    return replay(spark, table_path(data_dir, table), TABLE_SCHEMAS[table], open_job)

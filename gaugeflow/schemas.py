@@ -85,6 +85,8 @@ CHECKED_RANGES = struct(SERIES_KEY, kind=TEXT, start_date=DATE, end_date=DATE)
 
 STATE_FILES = struct(file_path=TEXT, body=TEXT)
 
+CACHED_READINGS = struct(file_path=TEXT, station_code=TEXT, datetime=TIMESTAMP, value=DOUBLE)
+
 REQUESTS = struct(
     request_id=LONG,
     experiment=TEXT,
@@ -111,3 +113,21 @@ RING = T.ArrayType(struct(x=DOUBLE, y=DOUBLE))
 REGION_OUTLINES = struct(outline_id=LONG, acronym=TEXT, rings=T.ArrayType(RING))
 
 LAYER_FILES = struct(layer=TEXT, body=TEXT)
+
+# The coordinate system that a layer declares for itself; see ``projections.declared_system``.
+GRID = struct(
+    method=TEXT,
+    semi_major_m=DOUBLE,
+    inverse_flattening=DOUBLE,
+    shift_x=DOUBLE,
+    shift_y=DOUBLE,
+    shift_z=DOUBLE,
+    origin_latitude=DOUBLE,
+    origin_longitude=DOUBLE,
+    scale_factor=DOUBLE,
+    false_easting=DOUBLE,
+    false_northing=DOUBLE,
+    unit_m=DOUBLE,
+)
+
+SURVEY_LAYERS = struct(LAYER_FILES, grid=GRID)

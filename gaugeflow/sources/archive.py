@@ -1,13 +1,15 @@
 """Everything collected so far: the pool of readings, the fetch log and the raw replies."""
 
 from functools import reduce
+from hashlib import sha256
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import date_of
 from gaugeflow.operators.joins import narrow
-from gaugeflow.operators.readings import in_storage_order
+from gaugeflow.operators.readings import in_storage_order, newest_rows
 from gaugeflow.operators.state import checked_ranges, series_state
 from gaugeflow.schemas import (
     CHECKED_RANGES,
@@ -15,18 +17,30 @@ from gaugeflow.schemas import (
     FETCH_LOG,
     LONG,
     POOL,
+    READING,
     SERIES,
     SERIES_REPLIES,
     SERIES_STATE,
+    TEXT,
     struct,
 )
-from gaugeflow.sources.folders import PartedTable
+from gaugeflow.sources.folders import PartedTable, hadoop_path
+from gaugeflow.sources.scratch import materialize
 
 # The date is stored beside the time, because only a date lets a scan skip files and pages.
 DATED_POOL = struct(POOL, reading_date=DATE)
 # Log rows written here also say how many readings were kept and which request they served.
 # ``turn`` identifies one request of one run.
-LOGGED_FETCH = struct(FETCH_LOG, readings=LONG, request_id=LONG, turn=LONG)
+LOGGED_FETCH = struct(FETCH_LOG, readings=LONG, request_id=LONG, turn=LONG, origin=TEXT)
+
+# Who numbered a fetch: this archive's collector, or whoever made it elsewhere.
+COLLECTED = "collected"
+DELIVERED = "delivered"
+# Adopted readings have this ``seq``, so that any fetch overrides them.
+ADOPTED_SEQ = 0
+
+# A byte of compressed XML takes long to parse, so small row groups let many tasks share the work.
+_REPLY_GROUP_BYTES = 1 << 20
 
 
 class Archive:
@@ -48,7 +62,7 @@ class Archive:
         self.folder = str(folder)
         self.readings = PartedTable(spark, f"{folder}/pool", DATED_POOL)
         self.fetches = PartedTable(spark, f"{folder}/log", LOGGED_FETCH)
-        self.replies = PartedTable(spark, f"{folder}/replies", SERIES_REPLIES)
+        self.replies = PartedTable(spark, f"{folder}/replies", SERIES_REPLIES, _REPLY_GROUP_BYTES)
         self._adopted_state = PartedTable(spark, f"{folder}/adopted/state", SERIES_STATE)
         self._adopted_ranges = PartedTable(spark, f"{folder}/adopted/ranges", CHECKED_RANGES)
         self._base_pool = base_pool
@@ -62,18 +76,53 @@ class Archive:
         base = self._base_pool.withColumns({"reading_date": date_of(), "appended": F.lit(False)})
         return base.select(*own.columns).union(own)
 
-    def log(self) -> DataFrame:
-        """All fetch log rows."""
-        own = self.fetches.read().select(*FETCH_LOG.names)
-        return own if self._base_log is None else self._base_log.select(*own.columns).union(own)
+    def pool_after(self, part: int) -> DataFrame:
+        """The rows of the pool's parts with a higher number, which they carry as ``part``."""
+        parts = [later for later in self.readings.live_parts() if later.number > part]
+        number = F.regexp_extract("_metadata.file_path", r"/part=(\d+)-[^/]+/[^/]+$", 1)
+        marks = {"appended": F.lit(True), "part": (number if parts else F.lit(None)).cast(LONG)}
+        return self.readings.read(parts).withColumns(marks)
+
+    def last_part(self) -> int:
+        """The number of the pool's newest part; -1 before the first."""
+        return max((part.number for part in self.readings.live_parts()), default=-1)
+
+    def identity(self) -> str:
+        """Tells this pool, however far it has grown, from one in another place or on another base.
+
+        A base in files is known by their names, sizes and times, so none of its rows is read.
+        """
+        base, marks = self._base_pool, [self.folder]
+        if base is not None and (files := sorted(base.inputFiles())):
+            file_system, first = hadoop_path(self.spark, unquote(files[0]))
+            status = file_system.getFileStatus(first)
+            marks += [*files, status.getLen(), status.getModificationTime()]
+        elif base is not None:
+            marks += base.agg(F.sum(F.xxhash64(*POOL.names).cast("decimal(38)"))).first()
+        return sha256(repr(marks).encode()).hexdigest()
+
+    def log(self, origin: str | None = None) -> DataFrame:
+        """The fetch log rows of one origin, or all. Those of the base count as delivered."""
+        own = self.fetches.read()
+        if origin is not None:
+            by_turn = F.when(F.col("turn").isNull(), DELIVERED).otherwise(COLLECTED)
+            own = own.where(F.coalesce("origin", by_turn) == origin)
+        own = own.select(*FETCH_LOG.names)
+        if self._base_log is None or origin == COLLECTED:
+            return own
+        return self._base_log.select(*own.columns).union(own)
 
     def history(self, series: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
-        """The state and the checked ranges of at least the given series, or of all."""
-        log = self.log() if series is None else narrow(self.log(), series, SERIES)
+        """The state and the checked ranges of the given series, or of all."""
+
+        def wanted(rows: DataFrame, spread_by: str) -> DataFrame:
+            return rows if series is None else narrow(rows, series, SERIES, spread_by=[spread_by])
+
+        log = wanted(self.log(), "seq")
         if not self._adopted_state.live_parts():
             return series_state(log), checked_ranges(log)
-        ranges = checked_ranges(log).unionByName(self._adopted_ranges.read())
-        return series_state(log, self._adopted_state.read()), ranges
+        ranges = checked_ranges(log).unionByName(wanted(self._adopted_ranges.read(), "start_date"))
+        return series_state(log, wanted(self.adopted_state(), "status")), ranges
 
     def last_seq(self) -> int:
         """The highest ``seq`` in use, even by a fetch that was stopped before it was logged.
@@ -93,17 +142,40 @@ class Archive:
         dated = rows.withColumn("reading_date", date_of())
         self.readings.append(dated.sortWithinPartitions("variable", "station_code", "datetime"))
 
-    def add_fetches(self, results: DataFrame) -> None:
-        """Append log rows. Call this only once their readings are in the pool."""
-        absent = [name for name in ("request_id", "turn") if name not in results.columns]
-        self.fetches.append(results.select("*", *[F.lit(None).cast(LONG).alias(n) for n in absent]))
+    def add_fetches(self, results: DataFrame) -> DataFrame:
+        """Append log rows, once their readings are in the pool, and return them as written.
+
+        Rows with a ``turn`` come from this archive's collector, and any others were delivered.
+        """
+        if "turn" in results.columns:
+            return self.fetches.append(results.withColumn("origin", F.lit(COLLECTED)))
+        unasked = dict.fromkeys(("request_id", "turn"), F.lit(None).cast(LONG))
+        return self.fetches.append(results.withColumns(unasked | {"origin": F.lit(DELIVERED)}))
 
     def consolidate(self) -> None:
         """Rewrite the many small parts that frequent runs leave as one sorted part per table."""
         self.readings.replace(in_storage_order(self.readings.read()))
         self.fetches.replace(self.fetches.read().orderBy("seq"))
 
-    def adopt(self, state: DataFrame, ranges: DataFrame) -> None:
-        """Take over what another collector knew before the log began."""
-        self._adopted_ranges.replace(ranges)
-        self._adopted_state.replace(state)
+    def adopt(self, readings: DataFrame, state: DataFrame, ranges: DataFrame) -> None:
+        """Take over what another collector knew before the log began, readings first.
+
+        Readings and series that were adopted before stay as they are, so a repeat writes nothing.
+        """
+        readings = newest_rows(readings.withColumn("seq", F.lit(ADOPTED_SEQ).cast(LONG)))
+        if self.readings.live_parts():
+            readings = materialize(readings.join(self.adopted_readings(), READING, "left_anti"))
+        if not self.readings.live_parts() or not readings.isEmpty():
+            self.add_readings(readings)
+        known = self.adopted_state()
+        if not (state := state.join(known, SERIES, "left_anti")).isEmpty():
+            self._adopted_ranges.append(ranges.join(known, SERIES, "left_anti"))
+            self._adopted_state.append(state)
+
+    def adopted_readings(self) -> DataFrame:
+        """The pool rows that were adopted, whether or not a fetch has overridden them since."""
+        return self.readings.read().where(F.col("seq") == ADOPTED_SEQ)
+
+    def adopted_state(self) -> DataFrame:
+        """The state of the adopted series as it was before the log began."""
+        return self._adopted_state.read()

@@ -6,52 +6,107 @@
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from functools import partial
-from pathlib import Path
+from pathlib import PurePosixPath
 
+from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
+from gaugeflow.errors import ValidationError
 from gaugeflow.functions.text import translate_with
-from gaugeflow.schemas import LONG, OBSERVATIONS, POOL, SNAPSHOTS, STATIONS, TEXT, TIMESTAMP, struct
+from gaugeflow.schemas import (
+    CACHED_READINGS,
+    LONG,
+    OBSERVATIONS,
+    SNAPSHOTS,
+    STATE_FILES,
+    STATIONS,
+    TEXT,
+    TIMESTAMP,
+    struct,
+)
 from gaugeflow.session import ship_with_tasks
+from gaugeflow.sources.folders import exists, glob, hadoop_path
+from gaugeflow.sources.scratch import is_shared
+from gaugeflow.sources.tables import literal_table
 from gaugeflow.vocabulary import ACTIVE_INVENTORY, FULL_INVENTORY
 
 ship_with_tasks(__name__)
 
 INVENTORY_FILES = {"inventory.json": FULL_INVENTORY, "active_inventory.json": ACTIVE_INVENTORY}
 
+_SERIES_FILE = r"(?s)\Aobservations/([^/]+)/.+\.parquet\z"
+
+
+@dataclass(frozen=True)
+class FileCache:
+    """A cache's state documents as ``STATE_FILES``, and its files' rows as ``CACHED_READINGS``."""
+
+    state_files: DataFrame
+    readings: DataFrame
+
+    @classmethod
+    def in_folder(cls, spark: SparkSession, folder: str) -> "FileCache":
+        """The cache in a folder. Leftovers of stopped writes may be unreadable and stay closed."""
+        if not exists(spark, folder):
+            raise FileNotFoundError(f"There is no cache at {folder}")
+        leftovers = glob(spark, f"{folder}/observations/*/.*.part")
+        names = ({"file_path": "/".join(path.split("/")[-3:])} for path in leftovers)
+        readings = literal_table(spark, CACHED_READINGS, names)
+        if glob(spark, f"{folder}/observations/*"):
+            reader = spark.read.schema(CACHED_READINGS).option("pathGlobFilter", "*.parquet")
+            files = reader.parquet(f"{folder}/observations/*")
+            readings = files.withColumn("file_path", _path_in_cache()).union(readings)
+        return cls(read_state_files(spark, folder), readings)
+
+    def sound_readings(self) -> DataFrame:
+        """The rows of the finished files, as ``OBSERVATIONS``."""
+        finished = self.readings.where(F.col("file_path").rlike(_SERIES_FILE))
+        variable = F.regexp_extract("file_path", _SERIES_FILE, 1)
+        return finished.withColumn("variable", variable).select(*OBSERVATIONS.names)
+
+    def leftovers(self) -> DataFrame:
+        """The ``file_path`` of each unfinished file, with a ``reject_reason``."""
+        files = self.readings.select("file_path").where(~F.col("file_path").rlike(_SERIES_FILE))
+        return files.distinct().withColumn("reject_reason", F.lit("unfinished_write"))
+
 
 def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
     """The ``file_path`` and ``body`` of every state document."""
+    if not glob(spark, f"{folder}/meta/*"):
+        return literal_table(spark, STATE_FILES)
     files = spark.read.text(f"{folder}/meta/*", wholetext=True, pathGlobFilter="*.json")
-    path = F.regexp_extract("_metadata.file_path", "meta/[^/]+/[^/]+$", 0)
-    return files.select(path.alias("file_path"), F.col("value").alias("body"))
+    return files.select(_path_in_cache().alias("file_path"), F.col("value").alias("body"))
 
 
 def write_state_files(files: DataFrame, folder: str) -> None:
-    """Write each ``body`` to its ``file_path`` in a new folder on a mount that executors share."""
-    root = Path(folder).resolve()
-    root.mkdir(parents=True)
-    files.select("file_path", "body").foreachPartition(partial(_write_files, root))
-
-
-def _write_files(root: Path, files: Iterable[Row]) -> None:
+    """Write each ``body`` to its ``file_path`` in a new folder, which may be given by any URI.
+
+    The executors write the files, so a folder that they do not share is refused.
+    """
+    spark = files.sparkSession
+    if not is_shared(spark, folder):
+        raise ValidationError(f"The executors do not share the folder {folder}")
+    file_system, located = hadoop_path(spark, folder)
+    if file_system.exists(located):
+        raise FileExistsError(f"{folder} already exists")
+    file_system.mkdirs(located)
+    uri = file_system.makeQualified(located).toUri().toASCIIString()
+    files.select("file_path", "body").foreachPartition(partial(_write_files, uri))
+
+
+def _write_files(uri: str, files: Iterable[Row]) -> None:
+    file_system, root = FileSystem.from_uri(uri)
     for file_path, body in files:
-        target = (root / file_path).resolve()
-        if not target.is_relative_to(root):
-            raise ValueError(f"{file_path!r} leads out of {root}")
-        target.parent.mkdir(parents=True, exist_ok=True)
-        target.write_text(body, encoding="utf-8")
-
-
-def read_cached_readings(spark: SparkSession, folder: str) -> DataFrame:
-    """The cached readings as pool rows. Their ``seq`` is 0, so any later fetch overrides them."""
-    files = spark.read.schema(OBSERVATIONS).parquet(f"{folder}/observations/*")
-    variable = F.regexp_extract("_metadata.file_path", "([^/]+)/[^/]+$", 1)
-    origin = {"seq": F.lit(0).cast(LONG), "variable": variable, "fetched_at": _modified_at()}
-    return files.withColumns(origin).select(*POOL.names)
+        target = PurePosixPath(root, file_path)
+        if ".." in target.parts or not target.is_relative_to(root):
+            raise ValueError(f"{file_path!r} leads out of {uri}")
+        file_system.create_dir(str(target.parent))
+        with file_system.open_output_stream(str(target)) as stream:
+            stream.write(body.encode())
 
 
 def read_cached_inventories(spark: SparkSession, folder: str) -> DataFrame:
@@ -70,6 +125,12 @@ def read_cached_inventories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def _path_in_cache() -> Column:
+    """The last three names of a file's path, which Spark gives as a URI."""
+    names = F.substring_index("_metadata.file_path", "/", -3)
+    return F.url_decode(F.replace(names, F.lit("+"), F.lit("%2B")))
+
+
 def _modified_at() -> Column:
     """A file's modification time on the clock of the session's time zone."""
     return F.col("_metadata.file_modification_time").cast(TIMESTAMP)

@@ -6,6 +6,7 @@ Nothing here replaces or removes existing data: new content always goes to a new
 import re
 from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +15,7 @@ from pyspark.sql.types import StructType
 from gaugeflow.sources.tables import literal_table
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
+_PART_MARKER = re.compile(r"(.*/part=(\d+)-\w+-(more|all|from)(\d+)?)/_SUCCESS")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -22,6 +24,18 @@ def hadoop_path(spark: SparkSession, path: str):
     return located.getFileSystem(spark._jsc.hadoopConfiguration()), located
 
 
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether there is a file or folder at a path."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.exists(located)
+
+
+def size_of(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of all files under a folder."""
+    file_system, located = hadoop_path(spark, path)
+    return file_system.getContentSummary(located).getLength()
+
+
 def glob(spark: SparkSession, pattern: str) -> list[str]:
     """The paths that match a pattern, in ascending order."""
     file_system, located = hadoop_path(spark, pattern)
@@ -47,52 +61,64 @@ def publish(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) ->
     return spark.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
 
 
+class Part(NamedTuple):
+    """A finished part of a table. It stands for the parts numbered from ``first`` to its own."""
+
+    number: int
+    first: int
+    path: str
+
+
 @dataclass(frozen=True)
 class PartedTable:
     """A Parquet table that grows by whole, numbered parts and has one writer at a time.
 
     A part counts once Spark has marked its write as successful, so the leftovers of a stopped
-    job are never read. A part either adds to the earlier ones or stands for all of them.
+    job are never read. A part either adds to the earlier ones or stands for the latest of them.
     """
 
     spark: SparkSession
     folder: str
     schema: StructType
+    row_group_bytes: int = 128 << 20
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return them as written. A ``number`` that is taken is not written again."""
         return self._write(rows, number, "more")
 
-    def replace(self, rows: DataFrame, number: int | None = None) -> DataFrame:
-        """Make ``rows`` the table's whole content. Earlier parts stay on disk, unread."""
-        return self._write(rows, number, "all")
-
-    def read(self) -> DataFrame:
-        """The table as it stands now; later writes do not change the returned frame."""
-        return self._read(self.live_parts())
-
-    def live_parts(self) -> list[str]:
-        """The folders that make up the table, oldest first."""
-        parts = list(self._finished_parts().values())
-        whole = [place for place, part in enumerate(parts) if part.endswith("-all")]
-        return parts[max(whole, default=0) :]
+    def replace(self, rows: DataFrame, number: int | None = None, *, first: int = 0) -> DataFrame:
+        """Let ``rows`` stand for all parts from number ``first`` on. Those stay on disk, unread."""
+        return self._write(rows, number, f"from{first}" if first else "all")
 
-    def _finished_parts(self) -> dict[int, str]:
-        markers = glob(self.spark, f"{self.folder}/part=*/_SUCCESS")
-        parts = [re.fullmatch(r"(.*/part=(\d+)[^/]*)/_SUCCESS", marker) for marker in markers]
-        return {int(part[2]): part[1] for part in parts}
+    def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
+        """Some parts, or the table as it stands now. Later writes do not change the frame."""
+        paths = [part.path for part in (self.live_parts() if parts is None else parts)]
+        if not paths:
+            return literal_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*paths)
+
+    def live_parts(self) -> list[Part]:
+        """The parts that make up the table, oldest first."""
+        live = []
+        for part in reversed(self._finished_parts().values()):
+            if not live or part.number < live[-1].first:
+                live.append(part)
+        return live[::-1]
+
+    def _finished_parts(self) -> dict[int, Part]:
+        parts = {}
+        for marker in glob(self.spark, f"{self.folder}/part=*/_SUCCESS"):
+            path, number, scope, first = _PART_MARKER.fullmatch(marker).groups("0")
+            parts[int(number)] = Part(int(number), int(number if scope == "more" else first), path)
+        return parts
 
     def _write(self, rows: DataFrame, number: int | None, scope: str) -> DataFrame:
         parts = self._finished_parts()
         if number is None:
             number = max(parts, default=-1) + 1
-        if number not in parts:
-            parts[number] = f"{self.folder}/part={unique_name(number)}-{scope}"
-            writer = rows.select(*self.schema.names).write
-            writer.option(_MARK_SUCCESS, "true").parquet(parts[number])
-        return self._read([parts[number]])
-
-    def _read(self, parts: list[str]) -> DataFrame:
-        if not parts:
-            return literal_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*parts)
+        if number in parts:
+            return self.read([parts[number]])
+        path = f"{self.folder}/part={unique_name(number)}-{scope}"
+        writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, "true")
+        writer.option("parquet.block.size", self.row_group_bytes).parquet(path)
+        return self.spark.read.schema(self.schema).parquet(path)

@@ -1,10 +1,11 @@
-"""Where replies come from: a live service, a recording of one, or a function of the user's."""
+"""Where replies come from: a live service, a recording of one, tables, or the user's functions."""
 
 import time
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import partial
+from functools import cached_property, partial
+from itertools import batched
 from typing import Protocol
 
 import pyarrow as pa
@@ -12,10 +13,21 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.errors import InventoryError
-from gaugeflow.operators.sequences import first_per_group
+from gaugeflow.functions.times import moment
+from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.readings import current_readings, within_windows
 from gaugeflow.operators.stations import latest_listing
-from gaugeflow.schemas import DATE_RANGE, INVENTORY_REPLIES, SERIES, SERIES_REPLIES, struct
+from gaugeflow.schemas import (
+    DATE_RANGE,
+    INVENTORY_REPLIES,
+    SERIES,
+    SERIES_REPLIES,
+    SNAPSHOTS,
+    TEXT,
+    struct,
+)
 from gaugeflow.session import ship_with_tasks
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import literal_table
 from gaugeflow.vocabulary import (
     ACTIVE_INVENTORY,
@@ -30,6 +42,7 @@ ship_with_tasks(__name__)
 
 CALL = ["seq", *SERIES, *DATE_RANGE, "method"]
 ANSWER = struct(**{name: SERIES_REPLIES[name].dataType for name in (*CALL, "payload", "error")})
+RECORDS_PER_BATCH = 10_000
 
 # The service's inventory methods and their parameters. Blank filters ask for everything.
 FULL_INVENTORY_FILTERS = (
@@ -55,10 +68,14 @@ class Provider(Protocol):
     """Answers whole tables of calls. Spark may repeat a call, so calls must be safe to repeat."""
 
     def fetch_inventory(self, spark: SparkSession, kind: str, now: datetime) -> DataFrame:
-        """The XML pages of the current inventory of one kind, as ``INVENTORY_REPLIES``."""
+        """One kind's current inventory: XML as ``INVENTORY_REPLIES`` or rows as ``SNAPSHOTS``."""
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
-        """One ``ANSWER`` row per routed task. A task left unanswered counts as an error."""
+        """Answer routed tasks, made at their ``fetched_at``. One left unanswered is an error.
+
+        An answer in XML is an ``ANSWER`` row, or copies of one. An answer in rows has the task's
+        ``CALL`` columns, ``error``, and one ``value`` per ``datetime``, both null if there is none.
+        """
 
 
 @dataclass(frozen=True)
@@ -76,16 +93,56 @@ class RecordedProvider:
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         """A series without a saved reply gets a daily reply without records, which is empty."""
-        newest = first_per_group(self.series_replies, SERIES, F.desc("seq"))
-        recorded = newest.select(*SERIES, "method", "payload", "error")
-        unrecorded = F.col("method").isNull()
-        return (
-            calls.drop("method")
-            .join(recorded, SERIES, "left")
-            .withColumn("payload", F.when(unrecorded, "").otherwise(F.col("payload")))
-            .fillna({"method": DAILY_METHOD})
-            .select(*ANSWER.names)
+        asked = calls.select(*CALL).drop("method")
+        unrecorded = asked.join(self._newest, SERIES, "left_anti").withColumns(
+            {"method": F.lit(DAILY_METHOD), "payload": F.lit(""), "error": F.lit(None)}
         )
+        recorded = self._newest_replies().drop(*DATE_RANGE).withColumnRenamed("seq", "recorded")
+        answered = lookup(recorded, asked, SERIES, spread_by=["recorded"], salts=1)
+        return answered.select(*ANSWER.names).unionByName(unrecorded)
+
+    def replies_for(self, series: DataFrame) -> DataFrame:
+        """The saved reply that answers each of the given series, as it was recorded."""
+        return self._newest_replies().join(series, SERIES, "left_semi")
+
+    def _newest_replies(self) -> DataFrame:
+        return self.series_replies.join(self._newest, [*SERIES, "seq"], "left_semi")
+
+    @cached_property
+    def _newest(self) -> DataFrame:
+        """Each series' highest ``seq``, found once and without reading any payload."""
+        return materialize(self.series_replies.groupBy(*SERIES).agg(F.max("seq").alias("seq")))
+
+
+@dataclass(frozen=True)
+class TableProvider:
+    """Answers in rows from the tables of another system, such as an upstream archive.
+
+    Attributes:
+        pool: Readings with all their revisions. A task gets the newest values in its dates.
+        snapshots: Inventories. A call gets the latest of its kind that was fetched by then.
+        as_known_then: Hide the pool rows that were fetched after the time of the call.
+    """
+
+    pool: DataFrame
+    snapshots: DataFrame | None = None
+    as_known_then: bool = False
+
+    def fetch_inventory(self, spark: SparkSession, kind: str, now: datetime) -> DataFrame:
+        if self.snapshots is None:
+            raise InventoryError("This provider has no inventories")
+        known = (F.col("inventory_kind") == kind) & (F.col("fetched_at") <= moment(now))
+        return latest_listing(self.snapshots.where(known))
+
+    def fetch_series(self, calls: DataFrame) -> DataFrame:
+        asked = calls.select(*CALL, F.col("fetched_at").alias("asked_at"))
+        rows = within_windows(self.pool, asked.withColumnRenamed("seq", "call"))
+        if self.as_known_then:
+            rows = rows.where(F.col("fetched_at") <= F.col("asked_at"))
+        readings = current_readings(rows, per=["call", *DATE_RANGE, "method"])
+        readings = readings.withColumnRenamed("call", "seq")
+        answers = readings.unionByName(calls.select(*CALL), allowMissingColumns=True)
+        return answers.select(*CALL, "datetime", "value", F.lit(None).cast(TEXT).alias("error"))
 
 
 @dataclass(frozen=True)
@@ -116,19 +173,25 @@ class LiveProvider:
 
 @dataclass(frozen=True)
 class FunctionProvider:
-    """Gets readings, rather than XML, from any other source. Stations must come from snapshots.
+    """Gets stations and readings, rather than XML, from any other source.
 
     Attributes:
         read: A picklable function of ``station_code``, ``variable``, ``start_date`` and
             ``end_date`` that gives (time, value) pairs. Whatever it raises becomes an error.
+        list_stations: A picklable function of an inventory kind that gives one mapping of
+            ``STATIONS`` columns per station. Without it, stations must come from snapshots.
         workers: How many calls may be under way at once.
     """
 
     read: Callable[..., Iterable[tuple[datetime, float]]]
+    list_stations: Callable[[str], Iterable[Mapping]] | None = None
     workers: int = 4
 
     def fetch_inventory(self, spark: SparkSession, kind: str, now: datetime) -> DataFrame:
-        raise InventoryError(f"This provider has no {kind} inventory; supply a fresh snapshot")
+        if self.list_stations is None:
+            raise InventoryError(f"This provider has no {kind} inventory; supply a fresh snapshot")
+        call = literal_table(spark, SNAPSHOTS, [{"inventory_kind": kind, "fetched_at": now}])
+        return call.mapInArrow(partial(_list_records, self.list_stations), SNAPSHOTS)
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         """The readings are written as telemetry, so that all replies are saved and judged alike."""
@@ -156,6 +219,17 @@ def _render_readings(read: Callable, method: str, parameters: dict) -> str:
     return f"<DocumentElement>{''.join(rows)}</DocumentElement>"
 
 
+def _list_records(
+    list_stations: Callable, calls: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    for batch in calls:
+        for call in batch.to_pylist():
+            stations = enumerate(list_stations(call["inventory_kind"]))
+            records = ({**call, **station, "record_id": number} for number, station in stations)
+            for some in batched(records, RECORDS_PER_BATCH):
+                yield pa.RecordBatch.from_pylist(some, batch.schema)
+
+
 def _download_page(
     transport: Transport, method: str, parameters: dict, pages: Iterable[pa.RecordBatch]
 ) -> Iterator[pa.RecordBatch]:

@@ -9,8 +9,15 @@ from gaugeflow.sources.folders import PartedTable, publish
 
 def quarantine(checked: DataFrame, folder: str, subject: str, part: int | None = None) -> DataFrame:
     """Append the rejected rows to ``<folder>/quarantine/<subject>`` and return them."""
-    table = PartedTable(checked.sparkSession, f"{folder}/quarantine/{subject}", checked.schema)
-    return table.append(rejected(checked), part)
+    return _table(checked, folder, subject).append(rejected(checked), part)
+
+
+def quarantine_once(checked: DataFrame, folder: str, subject: str, key: str) -> None:
+    """Append the rejected rows whose ``key`` is not in the quarantine yet, if there are any."""
+    table = _table(checked, folder, subject)
+    unlisted = rejected(checked).join(table.read(), key, "left_anti")
+    if not table.live_parts() or not unlisted.isEmpty():
+        table.append(unlisted)
 
 
 def publish_checked(checked: DataFrame, path: str) -> DataFrame:
@@ -18,3 +25,7 @@ def publish_checked(checked: DataFrame, path: str) -> DataFrame:
     verdict = F.when(F.col("reject_reason").isNull(), "accepted").otherwise("quarantined")
     split = checked.withColumn("verdict", verdict)
     return publish(split, path, partition_by=["verdict"]).drop("verdict")
+
+
+def _table(checked: DataFrame, folder: str, subject: str) -> PartedTable:
+    return PartedTable(checked.sparkSession, f"{folder}/quarantine/{subject}", checked.schema)

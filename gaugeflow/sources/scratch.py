@@ -6,7 +6,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.errors import GaugeflowError
-from gaugeflow.sources.folders import hadoop_path
+from gaugeflow.sources.folders import exists, hadoop_path
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -21,6 +21,22 @@ def shared_folder(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def is_shared(spark: SparkSession, path: str) -> bool:
+    """Whether all executors reach the same folder by a path.
+
+    A local path qualifies only on a single machine, or inside the cluster's shared folder.
+    """
+
+    def qualified(folder: str) -> str:
+        file_system, located = hadoop_path(spark, folder)
+        return f"{file_system.makeQualified(located).toString()}/"
+
+    if spark.sparkContext.master.partition("[")[0] == "local":
+        return True
+    place = qualified(path)
+    return not place.startswith("file:") or place.startswith(qualified(shared_folder(spark)))
+
+
 def new_folder(spark: SparkSession, label: str) -> str:
     """A path in the shared folder that nothing uses yet."""
     return f"{shared_folder(spark)}/gaugeflow/{label}-{uuid4().hex}"
@@ -45,3 +61,13 @@ def materialize(rows: DataFrame) -> DataFrame:
     folder = temporary_folder(spark)
     rows.write.mode("append").parquet(folder)
     return spark.read.schema(rows.schema).parquet(folder)
+
+
+def materialize_apart(rows: DataFrame, flag: str) -> tuple[DataFrame | None, DataFrame | None]:
+    """Compute a frame once into the rows with a flag and those without; None stands for no rows."""
+    spark = rows.sparkSession
+    folder = temporary_folder(spark)
+    rows.write.mode("append").partitionBy(flag).parquet(folder)
+    reader = spark.read.schema(rows.drop(flag).schema)
+    sides = (f"{folder}/{flag}={value}" for value in ("true", "false"))
+    return tuple(reader.parquet(side) if exists(spark, side) else None for side in sides)

@@ -49,6 +49,18 @@ def parse_replies(replies: DataFrame) -> DataFrame:
     )
 
 
+def as_parsed(answers: DataFrame) -> DataFrame:
+    """Answers that came as rows of ``datetime`` and ``value``, in the form of `parse_replies`."""
+    arrived = F.col("error").isNull()
+    return answers.withColumns(
+        {
+            "payload": F.lit(None).cast("string"),
+            "reject_reason": first_failed(transport_error=arrived),
+            "datetime": F.when(arrived & F.col("value").isNotNull(), F.col("datetime")),
+        }
+    ).select(*_REPLY, "datetime", "value")
+
+
 def all_readings(parsed: DataFrame) -> DataFrame:
     """Every reading of the parsed replies, whatever dates were asked for."""
     return parsed.where(F.col("datetime").isNotNull()).select("seq", "datetime", *SERIES, "value")
@@ -61,27 +73,24 @@ def kept_readings(parsed: DataFrame) -> DataFrame:
 
 def fetch_results(parsed: DataFrame) -> DataFrame:
     """The fetch log row of each parsed reply, with the number of ``readings`` that it keeps."""
+    results = parsed.groupBy("seq", *SERIES, *DATE_RANGE, "fetched_at").agg(*fetch_outcome())
+    return results.withColumn("checked_at", F.col("fetched_at")).drop("fetched_at")
+
+
+def fetch_outcome(readings: Column | int = 1) -> list[Column]:
+    """Aggregates for the ``result``, ``readings`` and data extent of one fetch's parsed rows.
+
+    Each row stands for so many ``readings``. Rows without a ``method`` come from no reply.
+    """
     kept_date = F.when(_is_kept(), date_of())
-    tallies = parsed.groupBy("seq", *SERIES, *DATE_RANGE, "fetched_at", "reject_reason").agg(
-        F.count(kept_date).alias("readings"),
+    count = F.sum(F.when(_is_kept(), readings).otherwise(0))
+    is_sound = F.bool_or(F.col("method").isNotNull() & F.col("reject_reason").isNull())
+    return [
+        F.when(~is_sound, ERROR).when(count > 0, HAS_DATA).otherwise(EMPTY).alias("result"),
+        count.alias("readings"),
         F.min(kept_date).alias("data_start"),
         F.max(kept_date).alias("data_end"),
-    )
-    result = (
-        F.when(F.col("reject_reason").isNotNull(), ERROR)
-        .when(F.col("readings") > 0, HAS_DATA)
-        .otherwise(EMPTY)
-    )
-    return tallies.select(
-        "seq",
-        *SERIES,
-        *DATE_RANGE,
-        result.alias("result"),
-        "readings",
-        "data_start",
-        "data_end",
-        F.col("fetched_at").alias("checked_at"),
-    )
+    ]
 
 
 def failed_replies(parsed: DataFrame) -> DataFrame:
@@ -140,7 +149,7 @@ def _month_records(replies: DataFrame) -> DataFrame:
     """
     first = F.get("records", 0)
     has_undated = F.exists("records", lambda record: ~has_xml_field(record, TIME_TAG))
-    has_stray_tag = F.regexp_like(first, _prefixed_field("(?![0-9]+>)[A-Za-z0-9]*+(?<!Status)"))
+    has_stray_tag = F.regexp_like(first, _prefixed_field(r"(?![0-9]+>)[^\s<>/]*+(?<!Status)"))
     answers = (
         _answers(replies, DAILY_METHOD, DAILY_TAGS)
         .withColumn("records", xml_records("xml", "SerieHistorica"))

@@ -6,6 +6,7 @@
 
 A store keeps its path for good. Each build adds a version and writes its manifest last; readers
 take the newest version that has one, so a stopped build leaves the old store as it was.
+``<root>/checks`` notes how far stores that needed no new version have been compared with the pool.
 """
 
 import re
@@ -21,7 +22,7 @@ from gaugeflow import schemas
 from gaugeflow.errors import ValidationError
 from gaugeflow.operators.readings import in_storage_order
 from gaugeflow.schemas import BOOLEAN, DATE, LONG, READING, TEXT, TIMESTAMP, struct
-from gaugeflow.sources.folders import glob, unique_name
+from gaugeflow.sources.folders import PartedTable, exists, glob, unique_name
 from gaugeflow.sources.tables import literal_table
 from gaugeflow.vocabulary import EXPERIMENT_NAME
 
@@ -43,21 +44,33 @@ _COVERAGE = struct(start_date=DATE, end_date=DATE, variables=_LABELS, selectors=
 _OWNER = struct(experiment=TEXT)
 _SCHEMAS = {
     STATIONS: struct(_OWNER, schemas.STATIONS),
-    OBSERVATIONS: struct(_OWNER, schemas.OBSERVATIONS),
+    # ``recency`` lets later pool rows be merged in without the earlier ones.
+    OBSERVATIONS: struct(_OWNER, schemas.OBSERVATIONS, recency=LONG),
     MANIFEST: struct(
-        _OWNER, requests=ArrayType(_REQUEST), coverage=_COVERAGE, signature=LONG, built_at=TIMESTAMP
+        _OWNER,
+        requests=ArrayType(_REQUEST),
+        coverage=_COVERAGE,
+        signature=LONG,
+        pool_part=LONG,
+        build=TEXT,
+        built_at=TIMESTAMP,
     ),
 }
+_CHECKS = struct(_OWNER, build=TEXT, seen_part=LONG, seen_until=DATE)
 MANIFEST_REQUEST = _REQUEST.names
 MANIFEST_COVERAGE = _COVERAGE.names
 
 
 @dataclass(frozen=True)
 class Stores:
-    """The stores under one root folder, which has one writer at a time."""
+    """The stores under one root folder, which has one writer at a time.
+
+    With ``only`` the name of an experiment, the other stores are neither listed nor read.
+    """
 
     spark: SparkSession
     root: str
+    only: str | None = None
 
     def path(self, experiment: str) -> str:
         """The folder of an experiment's store."""
@@ -67,6 +80,7 @@ class Stores:
 
     def current_versions(self, experiment: str | None = None) -> list[str]:
         """The folder of the newest finished version of one store, or of each."""
+        experiment = self.only if experiment is None else experiment
         store = f"{self.root}/experiment=*" if experiment is None else self.path(experiment)
         manifests = glob(self.spark, f"{store}/version=*/table={MANIFEST}/*.json")
         newest = {file.rsplit("/", 3)[0]: file.rsplit("/", 2)[0] for file in manifests}
@@ -75,14 +89,33 @@ class Stores:
     def read(self, table: str, versions: Iterable[str] | None = None) -> DataFrame:
         """One table of the given versions, or of all current ones, with its ``experiment``."""
         schema = _SCHEMAS[table]
-        wanted = set(self.current_versions() if versions is None else versions)
-        written = glob(self.spark, f"{self.root}/experiment=*/version=*/table={table}")
-        folders = [folder for folder in written if folder.rpartition("/")[0] in wanted]
+        wanted = self.current_versions() if versions is None else versions
+        folders = [f"{version}/table={table}" for version in wanted]
+        folders = [folder for folder in folders if exists(self.spark, folder)]
         if not folders:
             return literal_table(self.spark, schema)
         reader = self.spark.read.schema(schema).option("basePath", str(self.root))
         return reader.load(folders, _format_of(table)).select(*schema.names)
 
+    def progress(self) -> DataFrame:
+        """Each store's ``build`` and ``signature``, and how far it is known to agree with the pool.
+
+        That is up to the pool's part ``seen_part``, for the dates up to ``seen_until``.
+        """
+        checked = self.read(MANIFEST).join(self._checks().read(), ["experiment", "build"], "left")
+        return checked.select(
+            "experiment",
+            "build",
+            "signature",
+            F.coalesce("seen_part", "pool_part").alias("seen_part"),
+            F.coalesce("seen_until", "coverage.end_date").alias("seen_until"),
+        )
+
+    def note_progress(self, checked: DataFrame) -> None:
+        """Record new rows of `progress` for stores that stay as they are."""
+        others = self._checks().read().join(checked, "experiment", "left_anti")
+        self._checks().replace(others.unionByName(checked.select(*_CHECKS.names)))
+
     def first_date(self, experiment: str) -> date | None:
         """The earliest date that a store was built for; None if there is no such store."""
         version = self.current_versions(experiment)
@@ -110,7 +143,7 @@ class Stores:
         if not version:
             raise FileNotFoundError(f"There is no store at {self.path(experiment)}")
         stations = self.read(STATIONS, version).drop("experiment")
-        observations = self.read(OBSERVATIONS, version).drop("experiment")
+        observations = self.read(OBSERVATIONS, version).drop("experiment", "recency")
         for column, value in {"station_code": station_code, "variable": variable}.items():
             if value is not None:
                 observations = observations.where(F.col(column) == value)
@@ -133,10 +166,11 @@ class Stores:
         if self.current_versions(experiment) and not overwrite:
             raise FileExistsError(f"There is a store at {self.path(experiment)} already")
         manifest = {"experiment": experiment, "built_at": built_at}
+        unranked = F.lit(None).cast(LONG)
         self.write_all(
             literal_table(self.spark, _SCHEMAS[MANIFEST], [manifest]),
             stations.withColumn("experiment", F.lit(experiment)),
-            observations.withColumn("experiment", F.lit(experiment)),
+            observations.withColumns({"experiment": F.lit(experiment), "recency": unranked}),
         )
         return self.path(experiment)
 
@@ -149,7 +183,10 @@ class Stores:
         self._append(STATIONS, version, stations)
         observations = in_storage_order(observations, per=["experiment"])
         self._append(OBSERVATIONS, version, observations, "variable")
-        self._append(MANIFEST, version, manifests)
+        self._append(MANIFEST, version, manifests.withColumn("build", F.lit(version)))
+
+    def _checks(self) -> PartedTable:
+        return PartedTable(self.spark, f"{self.root}/checks", _CHECKS)
 
     def _append(self, table: str, version: str, rows: DataFrame, *partition_by: str) -> None:
         (

@@ -20,12 +20,19 @@ TABLE_SCHEMAS = {
     "collect_requests": schemas.REQUESTS,
     "region_outlines": schemas.REGION_OUTLINES,
     "layer_files": schemas.LAYER_FILES,
+    "cached_readings": schemas.CACHED_READINGS,
+    "survey_layers": schemas.SURVEY_LAYERS,
 }
 
 
+def table_path(data_dir: str, name: str) -> str:
+    """Where a table lies. It may be one file or a folder of files."""
+    return f"{data_dir}/{name}.parquet"
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read ``<data_dir>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
+    """Read a table with its declared schema."""
+    return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def literal_table(

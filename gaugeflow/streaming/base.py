@@ -1,28 +1,34 @@
 """What the streaming jobs share: tables that batches merge into, and starting and replaying."""
 
+import math
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from gaugeflow.operators.joins import share_of
+from gaugeflow.operators.joins import task_count
 from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.schemas import LONG, struct
-from gaugeflow.sources.folders import PartedTable, publish
+from gaugeflow.sources.folders import Part, PartedTable, size_of
 from gaugeflow.sources.scratch import temporary_folder
 
 MAX_LIVE_PARTS = 24
+# A batch takes new files up to this size, or a single larger file.
+MAX_BATCH_BYTES = 16 << 30
+MIN_REPLAY_BATCHES = 3
 
 
 class FoldedTable:
     """A table whose content is ``fold`` applied to all the rows that batches have added.
 
     ``fold`` must give the same result when some of its input is already folded or comes twice.
-    Now and then the parts are folded into one, which keeps reading cheap.
+    Now and then the latest parts are folded into one, which keeps reading cheap. An older part
+    joins in only once the later ones are as large, so a row is rewritten logarithmically often.
     """
 
     def __init__(
@@ -37,14 +43,23 @@ class FoldedTable:
 
     def merge(self, rows: DataFrame, batch_id: int) -> DataFrame:
         """Add a batch's rows unless they are there already; return them as written."""
-        if len(self.parts.live_parts()) >= MAX_LIVE_PARTS:
-            self.parts.replace(self._fold(self.parts.read()), 2 * batch_id)
+        earlier = [part for part in self.parts.live_parts() if part.number < 2 * batch_id]
+        if len(earlier) >= MAX_LIVE_PARTS:
+            recent = self._worth_folding(earlier)
+            folded = self._fold(self.parts.read(recent))
+            self.parts.replace(folded, 2 * batch_id, first=recent[0].first)
         return self.parts.append(rows, 2 * batch_id + 1)
 
     def read(self) -> DataFrame:
         """The table's current content."""
         return self._fold(self.parts.read())
 
+    def _worth_folding(self, parts: list[Part]) -> list[Part]:
+        """The parts from the oldest one that the later ones outweigh, and at least the last two."""
+        sizes = [size_of(self.parts.spark, part.path) for part in parts]
+        outweighed = (place for place, size in enumerate(sizes) if size <= sum(sizes[place + 1 :]))
+        return parts[next(outweighed, len(parts) - 2) :]
+
 
 class KeyedTable(FoldedTable):
     """A table in which each batch's rows replace the earlier rows with the same key."""
@@ -99,8 +114,8 @@ class StreamJob(ABC):
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch's rows while several writes use them, as one partition per core at most."""
-    cached = rows.coalesce(rows.sparkSession.sparkContext.defaultParallelism).persist()
+    """Cache a batch's rows while several writes use them, in no more partitions than they need."""
+    cached = rows.coalesce(task_count(rows)).persist()
     try:
         cached.count()
         yield cached
@@ -108,22 +123,42 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
-def watch_folder(spark: SparkSession, folder: str, schema: StructType) -> DataFrame:
-    """A stream of the Parquet files that arrive anywhere under a folder."""
-    return spark.readStream.schema(schema).option("recursiveFileLookup", True).parquet(str(folder))
+def watch_folder(
+    spark: SparkSession,
+    folder: str,
+    schema: StructType,
+    *,
+    batch_bytes: int = MAX_BATCH_BYTES,
+    names: str = "*",
+) -> DataFrame:
+    """A stream of the Parquet files, however old, that lie or arrive anywhere under a folder."""
+    options = {"recursiveFileLookup": True, "pathGlobFilter": names, "maxFileAge": "36500d"}
+    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
+    return reader.parquet(str(folder))
 
 
 def replay(
-    table: DataFrame, open_job: Callable[[], StreamJob], split_by: str, deliveries: int = 3
+    spark: SparkSession,
+    path: str,
+    schema: StructType,
+    open_job: Callable[[], StreamJob],
+    batch_bytes: int = MAX_BATCH_BYTES,
 ) -> DataFrame:
-    """Feed an existing table through a streaming job, and return the job's result.
+    """Feed an existing table through a streaming job in bounded batches; return the job's result.
 
-    The table arrives in a watched folder in several deliveries, which keeps each batch of a large
-    backfill small. The job stops after each one and is opened afresh from its saved progress.
+    The files are streamed where they lie. The job stops after the first one and is opened afresh
+    from its saved progress for the rest. A batch is made of whole files, so only a table of too
+    few files for several batches is first split into more, in one pass.
     """
-    spark = table.sparkSession
-    folder = temporary_folder(spark)
-    for number in range(deliveries):
-        publish(table.where(share_of([split_by], deliveries) == number), f"{folder}/{number}")
-        open_job().start(watch_folder(spark, folder, table.schema)).awaitTermination()
+    table = spark.read.schema(schema).parquet(path)
+    if len(table.inputFiles()) < MIN_REPLAY_BATCHES:
+        path, rows_per_file = temporary_folder(spark), math.ceil(table.count() / MIN_REPLAY_BATCHES)
+        table.write.mode("append").option("maxRecordsPerFile", rows_per_file).parquet(path)
+        table = spark.read.schema(schema).parquet(path)
+    first_file = unquote(min(table.inputFiles()))
+    later_bytes = size_of(spark, path) - size_of(spark, first_file)
+    batch_bytes = max(1, min(batch_bytes, later_bytes * 2 // MIN_REPLAY_BATCHES))
+    for names in (first_file.rpartition("/")[2], "*"):
+        stream = watch_folder(spark, path, schema, batch_bytes=batch_bytes, names=names)
+        open_job().start(stream).awaitTermination()
     return open_job().result()

@@ -46,7 +46,7 @@ class Series:
     def task(self, start, end, is_live, now, refresh=False):
         """The (start, end, reason, wanted days) to fetch; None if nothing is due."""
         age = now - (self.last_checked or now)
-        if self.errors and age < timedelta(hours=24):
+        if self.errors > 0 and self.last_checked and age < timedelta(hours=24):
             return None
         wanted, reason = days_of(start, end), "refresh"
         if not refresh and is_live and self.status == "active":

@@ -31,7 +31,8 @@ def read_layer(body):
     if not isinstance(document, dict) or document.get("type") != "FeatureCollection":
         return None
     crs = document.get("crs", {"properties": {"name": "4326"}}) or {}
-    code = re.search("[0-9]+$", crs.get("properties", {}).get("name", ""))
+    name = crs.get("properties", {}).get("name", "")
+    code = re.search("[0-9]+$", "4326" if name.upper().endswith(("CRS84", "CRS:84")) else name)
     features = []
     for feature in document.get("features", []):
         geometry = feature.get("geometry") or {}

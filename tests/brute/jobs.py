@@ -4,7 +4,7 @@ import hashlib
 import math
 import re
 from collections import Counter, defaultdict
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta
 from statistics import fmean
 
 from tests.brute import geometry, parsing
@@ -68,13 +68,20 @@ def state_from_json(net):
                 yield path, position, *state, *bounds
 
 
-def continue_from_state_files(net):
+def _imported(net):
     imported = {}
     for _, body in net.table("state_files"):
         if document := parsing.state_document(body):
             state, ranges = document
-            days = [days_of(start, end) for start, end, _ in ranges if start and end]
-            imported[state[:2]] = Series(*state[2:], data_days=set().union(*days))
+            series = imported[state[:2]] = Series(*state[2:])
+            for start, end, kind in ranges:
+                days = series.empty_days if kind == "empty" else series.data_days
+                days |= days_of(start, end) if start and end else set()
+    return imported
+
+
+def continue_from_state_files(net):
+    imported = _imported(net)
     return [
         (*key, *series.state, len(series.data_days | series.empty_days), key in imported)
         for key, series in net.states(initial=imported).items()
@@ -341,6 +348,48 @@ def regional_rain_run(net):
                         yield code, when, "chuva", value, name, latitude, longitude
 
 
+def _serve_rows(series, held, upstream, start, end, is_live, now):
+    """Plan one series' task, answer it from upstream readings, and give its dates and result."""
+    task = series.task(start, end, is_live, now)
+    if task is None:
+        return None, None, None
+    readings = _within(upstream, *task[:2])
+    outcome = (*task[:2], "has_data" if readings else "empty")
+    series.note(*outcome, *extent(readings), now)
+    held |= readings
+    return outcome
+
+
+def adopt_file_cache(net):
+    imported, upstream, held = _imported(net), net.pool(), defaultdict(dict)
+    for path, code, when, value in net.table("cached_readings"):
+        if path.endswith(".parquet") and when and value is not None:
+            held[code, path.split("/")[1]][when] = value
+    requested = set(_every_series(net))
+    period = date(2022, 7, 1), date(2022, 10, 31), False, datetime(2023, 1, 1)
+    for key in requested | imported.keys() | held.keys():
+        series, adopted, task = imported.get(key, Series()), len(held[key]), (None,) * 3
+        if key in requested:
+            task = _serve_rows(series, held[key], upstream[key], *period)
+        totals = len(held[key]), _positive_sum(held[key].values())
+        checked_days = len(series.data_days | series.empty_days)
+        yield *key, key in imported, adopted, *task, *totals, series.status, checked_days
+
+
+def scheduled_live_runs(net):
+    states, held, obtained = defaultdict(Series), defaultdict(dict), datetime.min
+    for now in (datetime(2024, 2, number, 12) for number in (12, 17, 20)):
+        if now - obtained > timedelta(hours=168):
+            listed, obtained = {s.station_code: s for s in net.latest_snapshot("active", now)}, now
+        upstream = net.pool(now)
+        for code, station in listed.items():
+            if station.station_type == "telemetric":
+                request = date(2024, 1, 1), now.date(), True, now
+                task = _serve_rows(states[code], held[code], upstream[code, "chuva"], *request)
+                totals = len(held[code]), _positive_sum(held[code].values())
+                yield now, code, station.name, *task, *totals
+
+
 def upsert_observations(net):
     before = net.pool()
     for key, held in net.merge_replies(net.pool()).items():

@@ -2,6 +2,7 @@
 
 import re
 from collections import defaultdict, namedtuple
+from datetime import datetime
 from functools import cache, cached_property
 
 import pyarrow.parquet as pq
@@ -106,11 +107,11 @@ class Network:
         """(request, station) pairs in running order."""
         return [(r, s) for r in self.requests for s in self.selected(r, self.table("stations"))]
 
-    def pool(self):
+    def pool(self, known_at=datetime.max):
         """A fresh copy of the current (seq, value) per series and time."""
         series = defaultdict(dict)
         for row in self.table("observation_pool"):
-            if row.datetime and row.value is not None:
+            if row.datetime and row.value is not None and row.fetched_at <= known_at:
                 series[row.station_code, row.variable][row.datetime] = row.seq, row.value
         return series
 
@@ -155,10 +156,10 @@ class Network:
             for position, fields in enumerate(parsing.flat_records(page.payload, "Table"), 1)
         ]
 
-    def latest_snapshot(self, kind):
+    def latest_snapshot(self, kind, known_at=datetime.max):
         """The accepted records of a kind's latest snapshot, in list order."""
         rows = [row for row in self.table("station_snapshots") if row.inventory_kind == kind]
-        latest = max(row.fetched_at for row in rows)
+        latest = max(row.fetched_at for row in rows if row.fetched_at <= known_at)
         return [
             row._replace(station_code=code)
             for row in rows

@@ -4,10 +4,13 @@ import math
 from contextlib import contextmanager
 from datetime import date, datetime, timedelta
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugeflow import schemas
-from gaugeflow.sources.tables import literal_table
+from gaugeflow.sources.tables import TABLE_SCHEMAS, literal_table
 from gaugeflow.vocabulary import DAILY_METHOD
 
 NOW = datetime(2024, 2, 20, 12)
@@ -72,6 +75,13 @@ def replies_of(spark, rows):
     return literal_table(spark, schemas.SERIES_REPLIES, rows)
 
 
+def write_table(folder, name, rows):
+    """Write one input table, and return its folder for a job to read."""
+    table = pa.Table.from_pylist(list(rows), to_arrow_schema(TABLE_SCHEMAS[name]))
+    pq.write_table(table, f"{folder}/{name}.parquet")
+    return str(folder)
+
+
 def tags(**fields):
     return "".join(f"<{name}>{text}</{name}>" for name, text in fields.items())
 

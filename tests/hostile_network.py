@@ -8,11 +8,6 @@ import json
 import random
 from datetime import datetime, timedelta
 
-import pyarrow as pa
-import pyarrow.parquet as pq
-from pyspark.sql.pandas.types import to_arrow_schema
-
-from gaugeflow.sources.tables import TABLE_SCHEMAS
 from gaugeflow.vocabulary import DAILY_METHOD, STATION_TYPES, TELEMETRY_METHOD, VARIABLES
 from tests.helpers import (
     INF,
@@ -28,6 +23,7 @@ from tests.helpers import (
     station_record,
     tags,
     telemetry,
+    write_table,
 )
 
 CODES = ["007", "7", "Ä", "a/b", "𝟘", "￮", *(f"{number:04d}" for number in range(30))]
@@ -50,14 +46,15 @@ def write_tables(folder, seed=0):
         "collect_requests": _requests,
         "region_outlines": _outlines,
         "layer_files": _layers,
+        "cached_readings": _cached_readings,
+        "survey_layers": lambda _: [],
     }
     for name, build in builders.items():
         rows = list(build(draw))
         if name in ("inventory_replies", "observation_pool", "fetch_log", "series_replies"):
             rows += draw.choices(rows, k=len(rows) // 5)
         draw.shuffle(rows)
-        table = pa.Table.from_pylist(rows, to_arrow_schema(TABLE_SCHEMAS[name]))
-        pq.write_table(table, f"{folder}/{name}.parquet")
+        write_table(folder, name, rows)
 
 
 def _position(draw):
@@ -211,6 +208,15 @@ def _state_files(draw):
         yield {"file_path": f"meta/{number}.json", "body": draw.choice([body] * 24 + damaged)}
 
 
+def _cached_readings(draw):
+    for code in [*draw.sample(CODES, 20), "uncatalogued"]:
+        name = draw.choice([f"{code}.parquet"] * 4 + [f".{code}.parquet.part"])
+        file = {"file_path": f"observations/{draw.choice(VARIABLES)}/{name}", "station_code": code}
+        for when in [None, *(datetime(2022, 6, 1) + timedelta(n) for n in range(0, 200, 9))]:
+            value = draw.choice([None, NAN, -999.0, 0.5, 77.0])
+            yield from [file | {"datetime": when, "value": value}] * draw.randint(1, 2)
+
+
 def _requests(draw):
     selections = [
         None,
@@ -281,6 +287,7 @@ def _layers(draw):
             None, polygon(diamond), {"type": "Point", "coordinates": [1, 2]}, twins
         ),
         "web": collection(polygon(_box(-5.1e6, -3e7, 1e5, -2.4e6)), crs=mercator),
+        "plain": collection(polygon(diamond), crs={"properties": {"name": "OGC:1.3:crs84"}}),
         "world": collection(polygon(_box(-180, -90, 180, 90))),
         "torn": collection(polygon(diamond))[:-1],
         "trailing": collection(polygon(diamond)) + "]",

@@ -1,9 +1,13 @@
-from datetime import date
+from datetime import date, datetime
 
 import pytest
 
-from gaugeflow import cli
+from gaugeflow import FunctionProvider, Provider, cli
 from gaugeflow.queries import selection
+from tests.helpers import NOW, rows_of
+from tests.stub_service import StubService
+
+PROVIDER = FunctionProvider(read=dict)
 
 
 @pytest.fixture
@@ -55,3 +59,28 @@ def test_filters_and_columns_reach_the_scan(spark, data_dir, capsys):
     for pushed in ("EqualTo(variable,chuva)", "LessThan(datetime,", "LessThanOrEqual(latitude,"):
         assert pushed in plan
     assert "fetched_at" not in plan and "municipality" not in plan
+
+
+def test_a_chosen_provider_runs_on_the_real_clock(spark, tmp_path, run, monkeypatch):
+    service = StubService(tmp_path / "calls")
+    monkeypatch.setattr(cli, "SoapClient", lambda url, namespace: service)
+    options = ["--provider", "https://example.org/service#urn:gauges", "--out-dir", tmp_path]
+    run("live_run", "unused", *options, "--save", tmp_path / "run")
+    result = spark.read.parquet(f"{tmp_path}/run")
+    assert rows_of(result, "station_code", "end_date", "readings") == [("T", date.today(), 1)]
+
+
+def test_a_job_keeps_its_own_clock_only_without_a_provider(spark, run, monkeypatch):
+    def job(spark, data_dir, *, now: datetime = NOW, provider: Provider | None = None):
+        """Note the options."""
+        given.append((now.date(), provider))
+        return spark.range(0)
+
+    given = []
+    monkeypatch.setattr(cli, "jobs", lambda: {"job": job})
+    run("job", "tables")
+    run("job", "tables", "--now", "now")
+    run("job", "tables", "--provider", "tests.test_cli:PROVIDER")
+    run("job", "tables", "--provider", "tests.test_cli:PROVIDER", "--now", NOW.isoformat())
+    today, then = date.today(), NOW.date()
+    assert given == [(then, None), (today, None), (today, PROVIDER), (then, PROVIDER)]

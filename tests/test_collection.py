@@ -15,6 +15,7 @@ from gaugeflow import (
     RecordedProvider,
     Request,
     SoapClient,
+    ValidationError,
 )
 from gaugeflow.operators.audits import reconcile
 from gaugeflow.operators.readings import current_readings
@@ -36,6 +37,7 @@ from tests.helpers import (
     replies_of,
     reply,
     rows_of,
+    setting,
     station,
     stations_of,
 )
@@ -202,3 +204,48 @@ def test_a_stopped_ingest_neither_loses_nor_doubles_a_reply(spark, tmp_path):
     assert rows_of(archive.log(), "seq") == [(seq,) for seq in range(1, 9)]
     assert rows_of(archive.history()[0], "status", "consecutive_errors") == [("active", 2)]
     assert rows_of(current_readings(archive.pool()), "value") == [(6.0,)]
+
+
+def test_a_delivered_reply_is_not_taken_for_a_collected_fetch_with_its_number(spark, collector):
+    requests = request_table(spark, "trial", {"main": Request(start=day(1), end=day(3))})
+    [(seq,)] = rows_of(collector.collect(requests, stations_of(spark, [station("A")]), NOW), "seq")
+    late = replies_of(spark, [reply(seq, month_record(DataHora=day(1), Chuva02="7"), code="B")])
+    assert (ingest(collector.archive, late), ingest(collector.archive, late)) == (1, 0)
+    readings = current_readings(collector.archive.pool())
+    assert rows_of(readings, "station_code", "value") == [("A", 1.5), ("B", 7.0)]
+
+
+def test_a_stopped_refresh_is_continued_under_a_later_clock_and_a_finished_one_is_not(
+    spark, collector, service, monkeypatch
+):
+    fetch_series = LiveProvider.fetch_series
+
+    def stop_after_first_batch(provider, calls):
+        if service.calls():
+            raise KeyboardInterrupt
+        return fetch_series(provider, calls)
+
+    codes = list("ABCDEFGH")
+    requests = request_table(spark, "trial", {"again": Request(start=day(1), end=day(3))})
+    run = requests, stations_of(spark, map(station, codes))
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(LiveProvider, "fetch_series", stop_after_first_batch)
+        replace(collector, batch_size=4).collect(*run, NOW, refresh=True)
+    assert 0 < len(service.calls()) < len(codes)
+    resumed = collector.collect(*run, NOW + timedelta(minutes=1), refresh=True)
+    assert service.stations_asked() == [code for code, in rows_of(resumed, "station_code")] == codes
+    collector.collect(*run, NOW + timedelta(minutes=2), refresh=True)
+    assert service.stations_asked() == sorted(codes * 2)
+
+
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_the_history_of_some_series_holds_no_others(spark, tmp_path, broadcast_bytes):
+    log = log_of(spark, [fetch(seq, "empty", code=code) for seq, code in enumerate("ABCA")])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        state, ranges = Archive(spark, tmp_path, base_log=log).history(log.where("seq = 0"))
+        assert rows_of(state, "station_code") + rows_of(ranges, "station_code") == [("A",)] * 3
+
+
+def test_a_refresh_of_impossible_dates_fails(spark, data_dir):
+    with pytest.raises(ValidationError, match="bad_dates"):
+        collection.forced_refresh_collect(spark, data_dir, start=day(99))

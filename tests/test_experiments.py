@@ -1,4 +1,5 @@
 import json
+from contextlib import contextmanager
 from dataclasses import replace
 from datetime import datetime, timedelta
 from pathlib import Path
@@ -9,6 +10,7 @@ import pytest
 
 from gaugeflow import (
     Codes,
+    FunctionProvider,
     GaugeflowError,
     Geography,
     InventoryError,
@@ -22,7 +24,17 @@ from gaugeflow import (
 )
 from gaugeflow.sources.file_cache import read_cached_inventories
 from gaugeflow.sources.tables import literal_table
-from tests.helpers import NOW, at, day, pool_of, reading, replies_of, rows_of, station_record
+from tests.helpers import (
+    NOW,
+    at,
+    day,
+    pool_of,
+    reading,
+    replies_of,
+    rows_of,
+    station,
+    station_record,
+)
 from tests.stub_service import StubService
 
 FIRST_DAYS = Request(start=day(1), end=day(3), selection=Codes(["A"]))
@@ -90,6 +102,56 @@ def test_a_later_live_run_fetches_the_tail_and_extends_the_same_store(workspace,
         ("DadosHidrometeorologicos", "2024-02-19"),
         ("DadosHidrometeorologicos", "2024-02-22"),
     ]
+    third = collect_regional_rain(later(workspace, days=5), refresh=True)
+    assert service.calls()[-1]["dataInicio"] == "2024-02-24"
+    assert third.open("observations").count() == 3
+
+
+def test_an_update_reads_only_new_parts_and_equals_a_fresh_build(spark, tmp_path, workspace):
+    @contextmanager
+    def unreadable_pool():
+        files = {file: file.read_bytes() for file in tmp_path.glob("work/pool/*/*.parquet")}
+        for file in files:
+            file.write_bytes(b"deliberately damaged, so that any scan fails")
+        yield
+        for file, content in files.items():
+            file.write_bytes(content)
+
+    def add(*rows):
+        workspace.archive.add_readings(pool_of(spark, rows))
+
+    def published(**options):
+        versions = len(list(Path(experiment.publish(**options)).iterdir()))
+        return versions, rows_of(experiment.open("observations"), "datetime", "value")
+
+    workspace.inventories.current(workspace.provider, NOW, ["full"])
+    experiment = workspace.experiment("live", main=Request(start=day(1), selection=Codes(["A"])))
+    add(reading(at(1), 1.0, seq=5), reading(at(2), 2.0, seq=5), reading(at(52), 52.0))
+    assert published() == (1, [(at(1), 1), (at(2), 2)])
+    with unreadable_pool():
+        add(reading(at(1), 9.0, code="down"))
+        assert published()[0] == 1
+    with unreadable_pool():
+        assert published()[0] == 1
+        add(reading(at(1), 10.0, seq=4), reading(at(2), 20.0, seq=6), reading(at(3), 30.0))
+        updated = [(at(1), 1), (at(2), 20), (at(3), 30)]
+        assert published() == (2, updated)
+    experiment = replace(experiment, workspace=later(workspace, days=1))
+    assert published() == (3, [*updated, (at(52), 52)])
+    assert published(overwrite=True) == (4, [*updated, (at(52), 52)])
+
+
+def test_functions_can_provide_stations_as_well_as_readings(workspace):
+    listed = [station(" A "), station("B", latitude=91.0), station("A", name="renamed")]
+    provider = FunctionProvider(lambda **_: [(datetime(2024, 1, 2), 2.0)], lambda kind: listed)
+    experiment = replace(workspace, provider=provider).experiment("own", main=FIRST_DAYS)
+    experiment.run()
+    assert rows_of(experiment.open("stations"), "station_code", "name") == [("A", "renamed")]
+    assert rows_of(experiment.open("observations"), "value") == [(2.0,)]
+    barren = replace(provider, list_stations=lambda kind: [])
+    with pytest.raises(InventoryError, match="no station"):
+        workspace.inventories.current(barren, NOW + timedelta(days=8), ["full"])
+    assert workspace.inventories.saved("full").count() == 1
 
 
 def test_impossible_requests_are_refused_before_any_call(workspace, service):
@@ -141,6 +203,9 @@ def test_an_adopted_file_cache_is_not_fetched_again(spark, tmp_path, workspace,
     (cache / "inventory.json").write_text(json.dumps([listed], indent=2))
     (cache / "meta/chuva/A.json").write_text(json.dumps(state, indent=2))
     pq.write_table(pa.table(readings), cache / "observations/chuva/A.parquet")
+    # Two damaged files, made up for the test.
+    (cache / "meta/chuva/B.json").write_text("{")
+    (cache / "observations/chuva/.B.parquet.part").write_text("PAR1")
 
     workspace = replace(workspace, snapshots=read_cached_inventories(spark, cache))
     workspace.adopt_file_cache(cache)
@@ -148,3 +213,12 @@ def test_an_adopted_file_cache_is_not_fetched_again(spark, tmp_path, workspace,
     experiment.run()
     assert rows_of(experiment.open("observations")) == [("A", "chuva", at(2), 8.0)]
     assert service.calls() == []
+
+    files = {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")}
+    workspace.adopt_file_cache(cache)
+    assert files == {file: file.stat().st_mtime_ns for file in tmp_path.rglob("*")}
+    listed = spark.read.schema("file_path string").parquet(f"{workspace.folder}/quarantine/*/*")
+    assert rows_of(listed.dropna(), "file_path") == [
+        ("meta/chuva/B.json",),
+        ("observations/chuva/.B.parquet.part",),
+    ]

@@ -29,7 +29,7 @@ def test_job_matches_brute_force(spark, hostile, name):
 
 
 def test_exported_documents_import_as_the_same_state(spark, hostile, tmp_path):
-    documents = JOBS["state_to_json"](spark, hostile.folder, unpack_to=tmp_path / "cache")
+    documents = JOBS["state_to_json"](spark, hostile.folder, unpack_to=f"file://{tmp_path}/cache")
     exported = {path: rest for path, *rest in rows_of(documents)}
     assert all((tmp_path / "cache" / path).read_text() == exported[path][0] for path in exported)
     states = hostile.states()

@@ -105,8 +105,8 @@ def test_a_salted_lookup_spreads_one_busy_key_over_many_tasks(spark, without_bro
     assert shares[-1][0] < 4 * 20_000 / SALTS
 
 
-def test_narrowing_never_costs_a_shuffle(spark, rows, series):
-    wanted = spark.range(2, 3).toDF("key")
-    assert narrow(rows, wanted, ["key"]).count() == len(series[2])
-    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "-1"):
-        assert narrow(rows, wanted, ["key"]) is rows
+@pytest.mark.parametrize("broadcast_bytes", ["10m", "-1"])
+def test_narrowing_gives_the_same_rows_at_any_size(spark, rows, series, broadcast_bytes):
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", broadcast_bytes):
+        narrowed = narrow(rows, spark.range(2, 3).toDF("key"), ["key"], spread_by=rows.columns)
+        assert narrowed.count() == len(series[2])

@@ -6,8 +6,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import GaugeflowError, Stores, ValidationError
+from gaugeflow.sources.file_cache import read_state_files, write_state_files
 from gaugeflow.sources.folders import PartedTable, publish
-from gaugeflow.sources.scratch import materialize, shared_folder
+from gaugeflow.sources.scratch import is_shared, materialize, shared_folder
 from tests.helpers import NAN, NOW, assert_rows, at, pool_of, reading, rows_of, station, stations_of
 
 
@@ -69,6 +70,22 @@ def test_a_cluster_must_name_its_shared_folder():
     assert shared_folder(cluster) == "hdfs:///shared"
 
 
+def test_state_files_go_to_a_uri_but_never_to_a_folder_that_executors_do_not_share(
+    spark, tmp_path, monkeypatch
+):
+    rows = [("meta/chuva/007.json", '{"code": "007"}'), ("meta/cota/a b+.json", '{"code":\n"é"}')]
+    files = spark.createDataFrame(rows, "file_path string, body string").coalesce(2)
+    write_state_files(files, f"file://{tmp_path}/my cache")
+    assert rows_of(read_state_files(spark, f"{tmp_path}/my cache")) == rows
+    with pytest.raises(FileExistsError):
+        write_state_files(files, f"{tmp_path}/my cache")
+    shared = shared_folder(spark)
+    monkeypatch.setattr(spark.sparkContext, "master", "yarn")
+    assert is_shared(spark, f"{shared}/cache")
+    with pytest.raises(ValidationError, match="do not share"):
+        write_state_files(files, f"{tmp_path}/scattered")
+
+
 def test_a_store_reads_back_in_order_with_its_leading_zeros(store):
     tables = store.open("007")
     keys = [tuple(row[:3]) for row in tables["observations"].collect()]

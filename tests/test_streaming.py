@@ -1,8 +1,10 @@
+import os
 from datetime import timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.sources.folders import PartedTable
 from gaugeflow.streaming import base
 from gaugeflow.streaming.fetches import SeriesStateStream, ServiceHealthStream
 from gaugeflow.streaming.readings import LatestReadingStream, OperationalRainStream, PoolStream
@@ -115,3 +117,43 @@ def test_a_table_folds_its_parts_now_and_then(spark, tmp_path, monkeypatch):
         table.merge(batches[number], number)
     assert len(table.parts.live_parts()) == 2
     assert rows_of(table.read()) == [(0, 0), (1, 1), (2, 2), (3, 3), (4, 3)]
+
+
+def test_small_batches_never_rewrite_a_large_part(spark, tmp_path):
+    large = spark.range(300_000, numPartitions=1).withColumn("seen", F.xxhash64("id"))
+    table = base.KeyedTable(spark, str(tmp_path), large.schema, ["id"])
+    table.merge(large, 0)
+    [first] = table.parts.live_parts()
+    for number in range(1, 51):
+        table.merge(spark.range(number, number + 1, 1, 1).withColumn("seen", -F.col("id")), number)
+    live = table.parts.live_parts()
+    assert live[0] == first and len(live) < base.MAX_LIVE_PARTS
+    assert table.parts.read(live[1:]).count() == table.read().where("seen = -id").count() == 50
+
+
+def test_a_table_of_many_files_is_streamed_in_place_like_one_of_a_single_file(
+    spark, tmp_path, monkeypatch
+):
+    class Counting(base.StreamJob):
+        def merge(self, batch, batch_id):
+            self.parts.append(batch, batch_id)
+
+        @property
+        def parts(self):
+            return PartedTable(spark, f"{self.folder}/rows", rows.schema)
+
+        def result(self):
+            return self.parts.read()
+
+    def replayed(name, files, **options):
+        rows.repartition(files).write.parquet(f"{tmp_path}/{name}")
+        for age, file in enumerate(sorted(tmp_path.glob(f"{name}/*.parquet"))):
+            os.utime(file, (0, 1e9 - age * 1e7))
+        job = Counting(spark, f"{tmp_path}/{name}-job")
+        result = base.replay(spark, f"{tmp_path}/{name}", rows.schema, lambda: job, **options)
+        return rows_of(result), len(job.parts.live_parts())
+
+    rows = spark.range(600)
+    assert replayed("single", 1) == (rows_of(rows), 3)
+    monkeypatch.delattr(base, "temporary_folder")
+    assert replayed("many", 5, batch_bytes=1) == (rows_of(rows), 5)
