@@ -5,11 +5,14 @@ Mercator the series in Karney, *Transverse Mercator with an accuracy of a few na
 """
 
 import math
+from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from gaugeflow.errors import ValidationError
+
 METRES_PER_DEGREE = 111_320.0
 
 
@@ -19,7 +22,7 @@ class Datum:
 
     radius: float
     inverse_flattening: float
-    shift: tuple[float, float, float] = (0.0, 0.0, 0.0)
+    shift: tuple[float, float, float] | None = None
 
     @property
     def flattening(self) -> float:
@@ -43,9 +46,14 @@ class Datum:
         """The radius of curvature across the meridian, at a latitude in radians."""
         return self.radius / F.sqrt(1 - self.eccentricity_squared * F.sin(lat) ** 2)
 
+    def isometric_latitude(self, lat: Column) -> Column:
+        """How far north a conformal cylinder of radius 1 puts a latitude in radians."""
+        e = math.sqrt(self.eccentricity_squared)
+        return F.atanh(F.sin(lat)) - e * F.atanh(e * F.sin(lat))
+
     def locate(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
         """Restate a WGS 84 position, in degrees, on this datum."""
-        if not any(self.shift):
+        if self.shift is None:
             return longitude, latitude
         lon, lat = F.radians(longitude), F.radians(latitude)
         normal = WGS84.normal_radius(lat)
@@ -56,7 +64,8 @@ class Datum:
         return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, from_axis))
 
 
-# Datums with their ellipsoids and shifts as the EPSG registry gives them.
+# Common datums. The shifts of the two older ones are country-wide averages, good to a few metres,
+# and have not been checked against the EPSG registry. For more, a layer declares its own grid.
 WGS84 = Datum(6378137.0, 298.257223563)
 SIRGAS2000 = Datum(6378137.0, 298.257222101)
 SAD69 = Datum(6378160.0, 298.25, (-66.87, 4.37, -38.52))
@@ -65,7 +74,7 @@ CORREGO_ALEGRE = Datum(6378388.0, 297.0, (-205.57, 168.77, -4.12))
 
 @dataclass(frozen=True, kw_only=True)
 class CoordinateSystem:
-    """Longitude and latitude on a datum. Subclasses project them onto a plane in metres."""
+    """Longitude and latitude on a datum. Subclasses project them onto a plane."""
 
     datum: Datum = WGS84
     units_per_degree = 1.0
@@ -76,32 +85,62 @@ class CoordinateSystem:
 
 
 @dataclass(frozen=True, kw_only=True)
-class WebMercator(CoordinateSystem):
-    """The spherical Mercator of web maps."""
+class Projection(CoordinateSystem):
+    """A plane on which ``x`` and ``y`` are scaled from an origin, offset, and given in a unit."""
+
+    meridian: float = 0.0
+    origin_latitude: float = 0.0
+    scale: float = 1.0
+    false_easting: float = 0.0
+    false_northing: float = 0.0
+    unit_m: float = 1.0
 
-    units_per_degree = METRES_PER_DEGREE
+    @property
+    def units_per_degree(self) -> float:
+        return METRES_PER_DEGREE / self.unit_m
 
     def project(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
-        stretched = F.log(F.tan(math.pi / 4 + F.radians(latitude) / 2))
-        return self.datum.radius * F.radians(longitude), self.datum.radius * stretched
+        degrees_east = longitude - self.meridian
+        lon = F.radians(degrees_east - 360 * F.rint(degrees_east / 360))
+        east, north = self.metres(lon, F.radians(latitude))
+        if self.origin_latitude:
+            north -= self.metres(F.lit(0.0), F.lit(math.radians(self.origin_latitude)))[1]
+        return (
+            (self.false_easting + self.scale * east) / self.unit_m,
+            (self.false_northing + self.scale * north) / self.unit_m,
+        )
+
+    def metres(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        """Metres east of the meridian and north of the equator, from radians east and north."""
+        raise NotImplementedError
+
+
+class WebMercator(Projection):
+    """The spherical Mercator of web maps."""
+
+    def metres(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        return self.datum.radius * lon, self.datum.radius * F.log(F.tan(math.pi / 4 + lat / 2))
+
+
+class Mercator(Projection):
+    """The ellipsoidal Mercator of sea charts."""
+
+    def metres(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        return self.datum.radius * lon, self.datum.radius * self.datum.isometric_latitude(lat)
 
 
 @dataclass(frozen=True, kw_only=True)
-class TransverseMercator(CoordinateSystem):
-    """UTM zones and local grids of the same kind, with their origin on the equator."""
+class TransverseMercator(Projection):
+    """UTM zones, whose scale and easting are the defaults, and local grids of the same kind."""
 
-    meridian: float
     scale: float = 0.9996
     false_easting: float = 500_000.0
-    false_northing: float = 0.0
-    units_per_degree = METRES_PER_DEGREE
     # The series diverges further than this many degrees from the central meridian.
     reach_degrees = 70
 
-    def project(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
-        n, e = self.datum.third_flattening, math.sqrt(self.datum.eccentricity_squared)
-        lon, sin_lat = _east_of(self.meridian, longitude), F.sin(F.radians(latitude))
-        conformal = F.sinh(F.atanh(sin_lat) - e * F.atanh(e * sin_lat))
+    def metres(self, lon: Column, lat: Column) -> tuple[Column, Column]:
+        n, radius = self.datum.third_flattening, self.datum.meridian_radius
+        conformal = F.sinh(self.datum.isometric_latitude(lat))
         xi = F.atan2(conformal, F.cos(lon))
         eta = F.atanh(F.sin(lon) / F.hypot(conformal, F.lit(1.0)))
         terms = {
@@ -111,37 +150,59 @@ class TransverseMercator(CoordinateSystem):
         }
         east = sum((a * F.cos(k * xi) * F.sinh(k * eta) for k, a in terms.items()), eta)
         north = sum((a * F.sin(k * xi) * F.cosh(k * eta) for k, a in terms.items()), xi)
-        radius = self.scale * self.datum.meridian_radius
         in_reach = F.abs(lon) <= math.radians(self.reach_degrees)
-        return (
-            F.when(in_reach, self.false_easting + radius * east),
-            self.false_northing + radius * north,
-        )
-
+        return F.when(in_reach, radius * east), radius * north
 
-@dataclass(frozen=True, kw_only=True)
-class Polyconic(CoordinateSystem):
-    """The American polyconic of national maps, with its origin on the equator."""
 
-    meridian: float
-    false_easting: float = 0.0
-    false_northing: float = 0.0
-    units_per_degree = METRES_PER_DEGREE
+class Polyconic(Projection):
+    """The American polyconic of national maps."""
 
-    def project(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
+    def metres(self, lon: Column, lat: Column) -> tuple[Column, Column]:
         n = self.datum.third_flattening
-        lon, lat = _east_of(self.meridian, longitude), F.radians(latitude)
         terms = {2: -3 * n / 2 + 9 * n**3 / 16, 4: 15 * n**2 / 16, 6: -35 * n**3 / 48}
         arc = self.datum.meridian_radius * sum((a * F.sin(k * lat) for k, a in terms.items()), lat)
         cone = F.try_divide(self.datum.normal_radius(lat), F.tan(lat))
         turn = lon * F.sin(lat)
         east = F.coalesce(cone * F.sin(turn), self.datum.radius * lon)
-        north = F.coalesce(arc + 2 * cone * F.sin(turn / 2) ** 2, F.lit(0.0))
-        return self.false_easting + east, self.false_northing + north
+        return east, F.coalesce(arc + 2 * cone * F.sin(turn / 2) ** 2, F.lit(0.0))
+
+
+_METHODS = {
+    "geographic": CoordinateSystem,
+    "mercator": Mercator,
+    "transverse_mercator": TransverseMercator,
+    "polyconic": Polyconic,
+}
 
 
-def _east_of(meridian: float, longitude: Column) -> Column:
-    return F.radians(F.pmod(longitude - meridian + 180, F.lit(360.0)) - 180)
+def declared_system(grid: Mapping) -> CoordinateSystem:
+    """The system that the fields of ``schemas.GRID`` describe, or else a ``ValidationError``.
+
+    The shifts take the datum's centred coordinates to WGS 84. Without them, WGS 84 latitudes and
+    longitudes are used as they are. A ``geographic`` grid needs nothing but its datum.
+    """
+
+    def number(name: str, above: float = -math.inf) -> float:
+        if grid[name] is None or not above < grid[name] < math.inf:
+            raise ValidationError(f"A grid cannot have {grid[name]} as its {name}")
+        return grid[name]
+
+    if grid["method"] not in _METHODS:
+        raise ValidationError(f"A grid's method is one of {list(_METHODS)}, not {grid['method']!r}")
+    shifts = [f"shift_{axis}" for axis in "xyz"]
+    shift = None if all(grid[name] is None for name in shifts) else tuple(map(number, shifts))
+    datum = Datum(number("semi_major_m", 0), number("inverse_flattening", 1), shift)
+    if grid["method"] == "geographic":
+        return CoordinateSystem(datum=datum)
+    return _METHODS[grid["method"]](
+        datum=datum,
+        meridian=number("origin_longitude"),
+        origin_latitude=number("origin_latitude"),
+        scale=number("scale_factor", 0),
+        false_easting=number("false_easting"),
+        false_northing=number("false_northing"),
+        unit_m=number("unit_m", 0),
+    )
 
 
 def _utm_zones(
@@ -164,8 +225,11 @@ WEB_SYSTEMS = {
 }
 ALL_SYSTEMS = {
     **WEB_SYSTEMS,
-    # Not an EPSG code, but how the name OGC:CRS84 ends.
-    84: CoordinateSystem(),
+    # NAD83 and ETRS89 share the ellipsoid of SIRGAS 2000, and also lie within 2 m of WGS 84.
+    4269: CoordinateSystem(datum=SIRGAS2000),
+    4258: CoordinateSystem(datum=SIRGAS2000),
+    **_utm_zones(25828, range(28, 38), SIRGAS2000, south=False),
+    3395: Mercator(),
     4618: CoordinateSystem(datum=SAD69),
     4225: CoordinateSystem(datum=CORREGO_ALEGRE),
     5880: Polyconic(datum=SIRGAS2000, meridian=-54, false_easting=5e6, false_northing=1e7),

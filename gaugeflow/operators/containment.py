@@ -133,12 +133,17 @@ def points_in_zones(
 def _project(points: DataFrame, systems: Mapping[int, CoordinateSystem]) -> DataFrame:
     """One row per point and coordinate system, with ``epsg``, ``x`` and ``y``."""
 
+    def located(system: CoordinateSystem) -> Column:
+        return F.array(*system.datum.locate(F.col("longitude"), F.col("latitude")))
+
     def image(code: int) -> Column:
-        system = systems[code]
-        x, y = system.project(*system.datum.locate(F.col("longitude"), F.col("latitude")))
-        return F.struct(F.lit(code).alias("epsg"), x.alias("x"), y.alias("y"))
+        x, y = systems[code].project(F.col(places[code])[0], F.col(places[code])[1])
+        return F.struct(F.lit(code).cast("long").alias("epsg"), x.alias("x"), y.alias("y"))
 
-    return points.select("*", F.inline(F.array(*map(image, systems))))
+    # Changing the datum in a step of its own keeps it out of every term of the projections.
+    places = {code: f"_place{number}" for number, code in enumerate(systems)}
+    on_datums = points.withColumns({places[code]: located(systems[code]) for code in systems})
+    return on_datums.select(*points.columns, F.inline(F.array(*map(image, systems))))
 
 
 def _edges() -> Column:

@@ -2,11 +2,18 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.projections import ALL_SYSTEMS, LONGITUDE_LATITUDE, CoordinateSystem
+from gaugeflow.errors import ValidationError
+from gaugeflow.functions.projections import (
+    ALL_SYSTEMS,
+    LONGITUDE_LATITUDE,
+    CoordinateSystem,
+    declared_system,
+)
 from gaugeflow.operators.containment import points_in_zones
 from gaugeflow.operators.rejects import rejected
 from gaugeflow.schemas import LAYER_FILES, REGION_OUTLINES
@@ -14,12 +21,20 @@ from gaugeflow.sources.geojson import layer_rings, parse_layers
 from gaugeflow.sources.tables import literal_table
 from gaugeflow.vocabulary import WHOLE_COUNTRY
 
+UNSUPPORTED_SYSTEM = "unsupported_coordinate_system"
+# Every station is projected into each system in use, and each adds its formulas to the plan.
+MAX_GRIDS = 200
+
 _RING = ["epsg", "ring_pos", "points"]
 
 
 @dataclass(frozen=True)
 class Geography:
-    """Region outlines, GeoJSON layer files, and the coordinate systems that layers may use."""
+    """Region outlines, GeoJSON layer files, and the coordinate systems that layers may name.
+
+    Layer files may also have a ``grid`` column (``schemas.GRID``). Where it is filled, it declares
+    the layer's coordinate system, whatever the file itself says.
+    """
 
     outlines: DataFrame
     layer_files: DataFrame
@@ -41,6 +56,17 @@ class Geography:
             systems,
         )
 
+    @cached_property
+    def layer_systems(self) -> Mapping[int, CoordinateSystem]:
+        """The named systems, and the declared grids under negative codes of their own."""
+        if "grid" not in self.layer_files.columns:
+            return self.systems
+        grids = self.layer_files.where(F.col("grid").isNotNull()).select(_grid_code(), "grid")
+        declared = grids.distinct().limit(MAX_GRIDS + 1).collect()
+        if len(declared) > MAX_GRIDS:
+            raise ValidationError(f"One job can serve at most {MAX_GRIDS} different declared grids")
+        return {**self.systems, **{code: declared_system(grid) for code, grid in declared}}
+
     def region_rings(self) -> DataFrame:
         """The rings of every region, with its acronym as ``zone``; the country has them all."""
         return (
@@ -54,7 +80,7 @@ class Geography:
         files = self.layer_files
         if names is not None:
             files = files.join(names, "layer", "left_semi")
-        return layer_rings(parse_layers(files)).select(F.col("layer").alias("zone"), *_RING)
+        return layer_rings(_parsed(files)).select(F.col("layer").alias("zone"), *_RING)
 
     def stations_by_region(self, stations: DataFrame) -> DataFrame:
         """Pair stations with each ``region`` that they lie strictly inside."""
@@ -63,18 +89,36 @@ class Geography:
 
     def stations_by_layer(self, stations: DataFrame) -> DataFrame:
         """Pair stations with each ``layer`` whose polygons, taken together, hold them."""
-        pairs = points_in_zones(stations, self.layer_rings(), self.systems)
+        pairs = points_in_zones(stations, self.layer_rings(), self.layer_systems)
         return pairs.withColumnRenamed("zone", "layer")
 
     def stations_by_feature(self, stations: DataFrame, layer: str) -> DataFrame:
         """Pair stations with the ``feature_pos`` of each feature of one layer that holds them."""
-        rings = layer_rings(parse_layers(self.layer_files.where(F.col("layer") == layer)))
+        rings = layer_rings(_parsed(self.layer_files.where(F.col("layer") == layer)))
         zones = rings.select(F.col("feature_pos").alias("zone"), *_RING)
-        pairs = points_in_zones(stations, zones, self.systems)
+        pairs = points_in_zones(stations, zones, self.layer_systems)
         return pairs.withColumnRenamed("zone", "feature_pos")
 
     def unusable_layers(self) -> DataFrame:
         """Layers that select nothing because they are unreadable or in an unknown system."""
-        unknown = F.when(~F.col("epsg").isin(*self.systems), "unsupported_coordinate_system")
+        unknown = F.when(~F.col("epsg").isin(*self.layer_systems), UNSUPPORTED_SYSTEM)
         reason = F.coalesce("reject_reason", unknown).alias("reject_reason")
-        return rejected(parse_layers(self.layer_files).select("layer", "epsg", reason))
+        return rejected(_parsed(self.layer_files).select("layer", "epsg", reason))
+
+
+def _parsed(files: DataFrame) -> DataFrame:
+    layers = parse_layers(files)
+    if "grid" not in files.columns:
+        return layers
+    # A declared grid makes up for a ``crs`` that names no system.
+    reason, is_declared = F.col("reject_reason"), F.col("grid").isNotNull()
+    return layers.withColumns(
+        {
+            "epsg": F.when(is_declared, _grid_code()).otherwise(F.col("epsg")),
+            "reject_reason": F.when(~is_declared | (reason != "no_coordinate_system"), reason),
+        }
+    )
+
+
+def _grid_code() -> Column:
+    return -1 - F.shiftrightunsigned(F.xxhash64(F.to_json("grid")), 1)

@@ -160,5 +160,5 @@ def _in_zones(
         of_kind(GEOMETRY, geography.layer_rings(layers))
     )
     rings = rings.join(wanted.select("zone"), "zone", "left_semi")
-    members = points_in_zones(candidates, rings, geography.systems)
+    members = points_in_zones(candidates, rings, geography.layer_systems)
     return lookup(members, wanted, ["zone"], spread_by=candidates.columns, table_rows=count)

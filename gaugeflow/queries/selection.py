@@ -1,26 +1,28 @@
 """Check requests, and resolve them to stations and readings."""
 
 import logging
-from dataclasses import asdict, replace
+from dataclasses import asdict
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.projections import ALL_SYSTEMS
+from gaugeflow.errors import ValidationError
 from gaugeflow.functions.times import dated_within
 from gaugeflow.operators import selection
-from gaugeflow.operators.geography import Geography
-from gaugeflow.operators.joins import lookup, narrow
-from gaugeflow.operators.readings import current_readings, of_series
+from gaugeflow.operators.geography import UNSUPPORTED_SYSTEM, Geography
+from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.readings import current_readings, of_series, of_stations
 from gaugeflow.operators.rejects import accepted
 from gaugeflow.operators.requests import check_requests, experiment_coverage
 from gaugeflow.operators.stations import check_stations, in_box, latest_listing, of_type
 from gaugeflow.plans.intake import Area
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, SERIES, STATION_ATTRIBUTES
+from gaugeflow.sources.folders import exists
 from gaugeflow.sources.quarantine import publish_checked, quarantine
 from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.tables import table_path
 from gaugeflow.vocabulary import RAIN
 
 logger = logging.getLogger(__name__)
@@ -41,7 +43,7 @@ def latest_rain_in_box(
     stations = stations.select("station_code", "name", "station_type")
     pool = Inputs(spark, data_dir).pool
     rain = pool.where((F.col("variable") == RAIN) & dated_within(start, end))
-    readings = current_readings(narrow(rain, stations, ["station_code"])).drop("variable")
+    readings = current_readings(of_stations(rain, stations)).drop("variable")
     return lookup(readings, stations, ["station_code"], spread_by=["datetime"])
 
 
@@ -101,9 +103,22 @@ def select_by_polygon(
 def select_by_projected_layer(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:
-    """Find the stations inside each layer, UTM zones, national grids and older datums included."""
+    """Find the stations inside each layer, in whatever coordinate system it names or declares.
+
+    Layers with a grid of their own come from ``survey_layers``, if there is such a table. An
+    unreadable file is quarantined, but a system that cannot be resolved fails the job.
+    """
     inputs = Inputs(spark, data_dir)
-    return _layer_members(inputs, replace(inputs.geography, systems=ALL_SYSTEMS), out_dir)
+    files = inputs.table("layer_files")
+    if exists(spark, table_path(data_dir, "survey_layers")):
+        files = inputs.table("survey_layers").unionByName(files, allowMissingColumns=True)
+    geography = Geography.of(spark, layer_files=files)
+    unresolved = geography.unusable_layers().where(F.col("reject_reason") == UNSUPPORTED_SYSTEM)
+    if example := unresolved.first():
+        raise ValidationError(
+            f"Layer {example.layer} is in the unknown system {example.epsg}; declare its grid"
+        )
+    return _layer_members(inputs, geography, out_dir)
 
 
 def _layer_members(inputs: Inputs, geography: Geography, out_dir: str | None) -> DataFrame:

@@ -23,11 +23,13 @@ def read_layer_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_layers(files: DataFrame) -> DataFrame:
     """One row per file with its ``epsg`` code and ``features``, or else a ``reject_reason``.
 
-    A file without a ``crs`` member is in longitude and latitude, as RFC 7946 has it.
+    A file without a ``crs`` member is in longitude and latitude, as RFC 7946 has it, and so is
+    one that names ``CRS84``.
     """
     crs = F.col("collection.crs")
     crs_name = F.try_variant_get(crs, "$.properties.name", "string")
     declared = F.regexp_extract(crs_name, r"([0-9]+)\z", 1).try_cast("int")
+    is_plain = crs.isNull() | crs_name.rlike(r"(?i)CRS:?84\z")
     reason = first_failed(
         not_an_object=F.col("collection").isNotNull(),
         not_a_feature_collection=F.col("collection.type") == "FeatureCollection",
@@ -35,7 +37,7 @@ def parse_layers(files: DataFrame) -> DataFrame:
     )
     return (
         files.withColumn("collection", json_object(F.col("body"), _COLLECTION))
-        .withColumn("epsg", F.when(crs.isNull(), LONGITUDE_LATITUDE).otherwise(declared))
+        .withColumn("epsg", F.when(is_plain, LONGITUDE_LATITUDE).otherwise(declared))
         .select(*files.columns, "epsg", "collection.features", reason.alias("reject_reason"))
     )
 
@@ -54,8 +56,9 @@ def layer_rings(layers: DataFrame) -> DataFrame:
     points = F.transform(
         "ring", lambda place: F.struct(F.get(place, 0).alias("x"), F.get(place, 1).alias("y"))
     )
+    texts = layers.select("layer", "epsg", F.posexplode(features).alias("feature_index", "text"))
     return (
-        layers.select("layer", "epsg", F.posexplode(features).alias("feature_index", "text"))
+        texts.repartition("layer", "feature_index")
         .withColumn("feature", F.from_json("text", _FEATURE))
         .withColumn("feature_name", F.from_json("feature.properties", "name string")["name"])
         .select("*", F.posexplode(polygons).alias("polygon_index", "polygon"))

@@ -1,3 +1,4 @@
+import json
 import math
 import random
 from itertools import product
@@ -5,13 +6,21 @@ from itertools import product
 import pytest
 from pyspark.sql import functions as F
 
+from gaugeflow.errors import ValidationError
 from gaugeflow.functions import projections
-from gaugeflow.functions.projections import ALL_SYSTEMS, Datum, Polyconic, TransverseMercator
+from gaugeflow.functions.projections import (
+    ALL_SYSTEMS,
+    Datum,
+    Mercator,
+    Polyconic,
+    TransverseMercator,
+)
 from gaugeflow.operators.containment import points_in_boxes, points_in_zones
+from gaugeflow.queries.selection import select_by_projected_layer
 from gaugeflow.schemas import DOUBLE, LONG, RING, TEXT, struct
 from gaugeflow.sources.tables import literal_table
 from tests.brute.geometry import Zone, metres
-from tests.helpers import assert_rows, rows_of
+from tests.helpers import assert_rows, rows_of, station, write_table
 
 CLARKE_1866 = Datum(6378206.4, 294.9786982)
 
@@ -108,6 +117,12 @@ def test_a_local_grid_selects_by_projected_position(spark):
             (-75, 40),
             (1776774.5, 1319657.8),
         ),
+        (
+            Polyconic(datum=CLARKE_1866, meridian=-96, origin_latitude=30),
+            (-75, 40),
+            (1776774.5, 1319657.8),
+        ),
+        (Mercator(datum=CLARKE_1866, meridian=-180), (-75, 35), (11688673.7, 4139145.6)),
         (ALL_SYSTEMS[5880], (-54.0, 0.0), (5_000_000.0, 10_000_000.0)),
         (ALL_SYSTEMS[3857], (180.0, 85.0511287798), (20037508.34, 20037508.34)),
     ],
@@ -120,3 +135,59 @@ def test_an_older_datum_moves_a_position_north_east_by_tens_of_metres(spark):
     longitude, latitude = evaluate(spark, projections.SAD69.locate, -47.0, -22.0)
     assert longitude > -47 and latitude > -22
     assert 60 < metres((latitude, longitude), (-22, -47)) < 75
+
+
+def layer(name, ring, crs=None, **grid):
+    feature = {"geometry": {"type": "Polygon", "coordinates": [ring]}}
+    named = crs and {"properties": {"name": crs}}
+    body = {"type": "FeatureCollection", "crs": named, "features": [feature]}
+    ellipsoid = {"semi_major_m": 6378137.0, "inverse_flattening": 298.257223563}
+    return {"layer": name, "body": json.dumps(body), "grid": ellipsoid | grid if grid else None}
+
+
+def test_layers_select_in_the_system_that_they_name_or_declare(spark, tmp_path):
+    # At 23 degrees south, 0.001 degrees are 110.7 m (363 feet) north and 102.5 m (336 feet) east,
+    # and the northing of UTM zone 23 south is 7,456,480 m.
+    places = {"origin": (-23.0, -45.0), "north": (-22.999, -45.0), "east": (-23.0, -44.999)}
+    in_feet = {
+        "origin_latitude": -23.0,
+        "origin_longitude": -45.0,
+        "scale_factor": 1.0,
+        "false_easting": 304.8,
+        "false_northing": -609.6,
+        "unit_m": 0.3048,
+    }
+    # This datum's centre lies 102.5 m to the west, which moves every station as far to the east.
+    shifted = {"shift_x": -72.5, "shift_y": -72.5, "shift_z": 0.0}
+    write_table(tmp_path, "stations", [station(code, *place) for code, place in places.items()])
+    zone = layer("local_grid", box(499_950, 7_456_430, 500_150, 7_456_530), "EPSG:32723")
+    write_table(tmp_path, "layer_files", [zone, {"layer": "torn", "body": "{"}])
+    town = box(995, -1642, 1005, -1632)
+    declared = [
+        layer("town", town, "EPSG:3857", method="transverse_mercator", **in_feet),
+        layer("sheet", box(1331, -2005, 1341, -1995), method="polyconic", **in_feet),
+        layer("old", box(-44.9991, -23.0001, -44.9989, -22.9999), method="geographic", **shifted),
+    ]
+    found = select_by_projected_layer(spark, write_table(tmp_path, "survey_layers", declared))
+    assert rows_of(found, "layer", "station_code") == [
+        ("local_grid", "east"),
+        ("local_grid", "origin"),
+        ("old", "origin"),
+        ("sheet", "east"),
+        ("town", "north"),
+    ]
+
+
+@pytest.mark.parametrize(
+    ("system", "complaint"),
+    [
+        ({"crs": "EPSG:2154"}, "unknown system 2154"),
+        ({"method": "conic"}, "not 'conic'"),
+        ({"method": "mercator"}, "origin_longitude"),
+    ],
+)
+def test_a_system_that_cannot_be_resolved_fails_the_job(spark, tmp_path, system, complaint):
+    write_table(tmp_path, "layer_files", [])
+    folder = write_table(tmp_path, "survey_layers", [layer("plot", box(0, 0, 1, 1), **system)])
+    with pytest.raises(ValidationError, match=complaint):
+        select_by_projected_layer(spark, folder)
