@@ -23,6 +23,14 @@ class Grid:
     west: float = -74.0
     east: float = -35.0
 
+    def nodes(self) -> list[tuple[float, float]]:
+        """The latitude and longitude of every node."""
+        rows, columns = (
+            range(math.ceil(low / self.step), math.floor(high / self.step) + 1)
+            for low, high in ((self.south, self.north), (self.west, self.east))
+        )
+        return [(row * self.step, column * self.step) for row in rows for column in columns]
+
     def nodes_near(self, points: DataFrame, radius_km: float) -> DataFrame:
         """Pair points with the nodes within a radius, adding ``distance_km``.
 

@@ -16,7 +16,6 @@ from gaugeflow.models.training import Scores, as_vectors, feature_list, fit_and_
 from gaugeflow.operators.readings import daily_flow
 
 DAYS_BACK = 3
-_FEATURE_COUNT = 2 * (DAYS_BACK - 1)
 _LARGEST_LOG = math.floor(math.log(sys.float_info.max))
 
 
@@ -46,7 +45,7 @@ def flow_examples(pool: DataFrame) -> DataFrame:
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit the model in one pass over the examples and save it."""
     regression = LinearRegression(solver="normal", regParam=1e-6)
-    fit_and_save(regression, examples, model_path, width=_FEATURE_COUNT, prior=[0.0])
+    fit_and_save(regression, examples, model_path)
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:

@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.sphere import has_position
 from gaugeflow.functions.times import month_of
 from gaugeflow.models.training import Scores, as_vectors, feature_list, fit_and_save, report_scores
+from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.nearest import nearest_stations
 from gaugeflow.operators.readings import daily_rain
 from gaugeflow.operators.stations import of_type
@@ -28,7 +29,6 @@ RANGES_KM = (15, 50, 150)
 NORMAL_WEIGHT = 0.1
 
 _DAY = ["station_code", "reading_date"]
-_FEATURE_COUNT = 2 + len(RANGES_KM)
 
 
 def rain_examples(pool: DataFrame, stations: DataFrame) -> DataFrame:
@@ -59,7 +59,7 @@ def train(examples: DataFrame, model_path: str) -> None:
     """Fit the model to all observed days that are not hidden, and save it."""
     visible = examples.withColumn("label", _visible_rain()).where(F.col("label").isNotNull())
     regression = LinearRegression(solver="normal", regParam=1e-2)
-    fit_and_save(regression, visible, model_path, width=_FEATURE_COUNT, prior=[0.0])
+    fit_and_save(regression, visible, model_path)
 
 
 def complete(examples: DataFrame, model_path: str) -> DataFrame:
@@ -138,9 +138,9 @@ def _rain_nearby(months: DataFrame) -> DataFrame:
     packs = months.select(F.col("station_code").alias("neighbour_code"), "month", "days")
     weights = {f"weight_{km}": F.exp(-F.col("distance_m") / (1000 * km)) for km in RANGES_KM}
     rains = {f"rain_{km}": F.col(f"weight_{km}") * F.col("rain_mm") for km in RANGES_KM}
+    others = links.where(F.col("neighbour_code") != F.col("station_code"))
     return (
-        links.where(F.col("neighbour_code") != F.col("station_code"))
-        .join(packs, ["neighbour_code", "month"])
+        lookup(others, packs, ["neighbour_code", "month"], spread_by=["station_code"], salts=4)
         .withColumns(weights)
         .repartition("station_code")
         .select("station_code", *weights, F.inline("days"))

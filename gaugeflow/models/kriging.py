@@ -1,19 +1,28 @@
-"""Daily rain maps with their uncertainty, by ordinary kriging in a moving neighbourhood.
+"""Daily rain maps with their uncertainty, by kriging each day's departures from its mean.
 
 Gauges are first averaged per cell and day. A crowd of gauges then counts once rather than
-outweighing its surroundings, and geometry bounds the size of every kriging system without any
-gauge being left out.
+outweighing its surroundings, and geometry bounds the size of every kriging system and of every
+day's task without any gauge being left out.
 """
 
+from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics.grids import NODE, Grid
-from gaugeflow.functions.sphere import EARTH_RADIUS_M, distance_m, has_position
+from gaugeflow.functions.sphere import (
+    AXES,
+    EARTH_RADIUS_M,
+    cartesian,
+    chord_m,
+    distance_m,
+    has_position,
+)
+from gaugeflow.operators import cubes
 from gaugeflow.operators.readings import daily_rain
 from gaugeflow.schemas import POSITION
 from gaugeflow.session import ship_with_tasks
@@ -23,10 +32,16 @@ ship_with_tasks(__name__)
 CELL_DEGREES = 0.5
 MAP_GRID = Grid(step=1.0)
 SEARCH_RADIUS_KM = 150.0
-# The variogram compares each cell with the next few occupied ones along both axes of the grid.
-CELLS_AHEAD = 4
-LAG_STEP_KM = 40.0
-MAX_LAG_KM = 800.0
+LAG_STEP_KM = 25.0
+
+_EARTH_RADIUS_KM = EARTH_RADIUS_M / 1000
+# Steps north and east towards the eight points of the compass.
+_COMPASS = [step for step in product((-1, 0, 1), repeat=2) if any(step)]
+_NODES_AT_ONCE = 256
+_MAP = (
+    "reading_date date, latitude double, longitude double, gauges long, nearest_km double,"
+    " rain_mm double, standard_error_mm double"
+)
 
 
 class Variogram(NamedTuple):
@@ -40,124 +55,175 @@ class Variogram(NamedTuple):
         """The semivariance between two different gauges."""
         return self.nugget + self.sill * -np.expm1(-distance_km / self.range_km)
 
+    def correlation(self, distance_km: np.ndarray) -> np.ndarray:
+        """The correlation between two different gauges."""
+        return 1 - self.at(distance_km) / (self.nugget + self.sill)
 
-# Assumed until a network has gauges at enough distances to learn from.
-PRIOR_VARIOGRAM = Variogram(nugget=5.0, sill=50.0, range_km=200.0)
 
+def gauge_rain(pool: DataFrame, stations: DataFrame) -> DataFrame:
+    """The daily rain of the stations whose position is known, with that position."""
+    located = stations.where(has_position()).select("station_code", *POSITION)
+    return daily_rain(pool).join(located, "station_code").drop("station_code")
 
-def cell_rain(pool: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per day and occupied cell: its ``gauges``, their mean position and their mean rain."""
-    row, column = (F.floor(F.col(axis) / CELL_DEGREES) for axis in POSITION)
-    return (
-        daily_rain(pool)
-        .join(stations.where(has_position()).select("station_code", *POSITION), "station_code")
-        .groupBy("reading_date", row.alias("row"), column.alias("column"))
-        .agg(
-            F.count("*").alias("gauges"),
-            *[F.avg(name).alias(name) for name in (*POSITION, "rain_mm")],
-        )
-    )
 
+def cell_rain(gauges: DataFrame) -> DataFrame:
+    """Per day and occupied cell: its ``gauges``, their mean position and rain, and its ``rim``.
 
-def semivariances(cells: DataFrame) -> DataFrame:
-    """The empirical variogram: one row per class of distance up to ``MAX_LAG_KM``."""
+    The rim lists the position of the outermost gauge towards each point of the compass.
+    """
+    row, column = (F.floor(F.col(axis) / CELL_DEGREES) for axis in POSITION)
+    outermost = [
+        F.max_by(F.array(*POSITION), north * F.col("latitude") + east * F.col("longitude"))
+        for north, east in _COMPASS
+    ]
+    return gauges.groupBy("reading_date", row.alias("row"), column.alias("column")).agg(
+        F.count("*").alias("gauges"),
+        *[F.avg(name).alias(name) for name in (*POSITION, "rain_mm")],
+        F.array_distinct(F.array(*outermost)).alias("rim"),
+    )
 
-    def pairs_along(line: str, step: str) -> DataFrame:
-        along = Window.partitionBy("reading_date", line).orderBy(step)
-        cell = F.struct(*POSITION, "rain_mm")
-        ahead = F.array(*[F.lead(cell, count + 1).over(along) for count in range(CELLS_AHEAD)])
-        return cells.withColumn("ahead", ahead).withColumn("other", F.explode("ahead"))
 
-    half_square = (F.col("rain_mm") - F.col("other.rain_mm")) ** 2 / 2
+def semivariances(cells: DataFrame, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
+    """The empirical variogram by class of distance, from all pairs of cells that kriging can meet.
+
+    Those lie at most twice the search radius apart, and so in the same cube of that side or in
+    touching ones. Pairs are added up as they are found.
+    """
+    cell = F.struct("row", "column", *POSITION, "rain_mm")
+    cube = cubes.cube_of("point", chord_m(2000 * radius_km)).alias("cube")
+    tiled = cells.withColumn("point", cartesian()).select("reading_date", cube, cell.alias("one"))
+    # Half of the touching cubes are enough, since the other half look back at this one.
+    steps = [list(step) for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
+    beside = cubes.vector(*[F.col("cube")[a] + F.col("step")[i] for i, a in enumerate(AXES)])
+    around = tiled.withColumn("step", F.explode(F.lit(steps))).select(
+        "reading_date", beside.alias("cube"), "step", F.col("one").alias("other")
+    )
+    ends = [f"{end}.{axis}" for end in ("one", "other") for axis in POSITION]
     return (
-        pairs_along("row", "column")
-        .union(pairs_along("column", "row"))
-        .withColumn(
-            "distance_km", distance_m(*POSITION, "other.latitude", "other.longitude") / 1000
-        )
-        .where(F.col("other").isNotNull() & (F.col("distance_km") < MAX_LAG_KM))
+        tiled.join(around.hint("merge"), ["reading_date", "cube"])
+        .where((F.col("step") != F.lit(steps[0])) | (F.col("one") < F.col("other")))
+        .withColumn("distance_km", distance_m(*ends) / 1000)
+        .where(F.col("distance_km") <= 2 * radius_km)
         .groupBy(F.floor(F.col("distance_km") / LAG_STEP_KM).alias("lag"))
         .agg(
             F.avg("distance_km").alias("distance_km"),
-            F.avg(half_square).alias("semivariance"),
+            F.avg((F.col("one.rain_mm") - F.col("other.rain_mm")) ** 2 / 2).alias("semivariance"),
             F.count("*").alias("pairs"),
         )
     )
 
 
-def fit_variogram(lags: DataFrame) -> Variogram:
-    """Fit the model to the twenty or so classes, favouring short and well-filled ones."""
+def fit_variogram(lags: DataFrame) -> Variogram | None:
+    """Fit the model to the dozen classes, favouring short and well-filled ones.
+
+    There is no model if gauges lie at fewer than three distances or never differ.
+    """
     classes = lags.orderBy("lag").select("distance_km", "semivariance", "pairs").collect()
-    if len(classes) < len(Variogram._fields):
-        return PRIOR_VARIOGRAM
-    distance, observed, pairs = np.array(classes, dtype=float).T
-    weight = np.sqrt(pairs / np.maximum(distance, LAG_STEP_KM))
+    distance, observed, pairs = np.array(classes, dtype=float).reshape(-1, 3).T
+    if len(classes) < len(Variogram._fields) or not 0 < observed.max() < np.inf:
+        return None
+    weight = np.sqrt(pairs / np.maximum(distance, LAG_STEP_KM)) / observed.max()
     # A small nugget keeps the systems solvable when two cells' gauges nearly coincide.
-    floor = max(observed.max(), 1.0) * 1e-3
+    floor = observed.max() * 1e-3
 
     def fit_with(range_km: float) -> Variogram:
         design = np.column_stack([np.ones_like(distance), Variogram(0, 1, range_km).at(distance)])
         nugget, sill = np.linalg.lstsq(design * weight[:, None], observed * weight)[0]
         return Variogram(float(max(nugget, floor)), float(max(sill, floor)), float(range_km))
 
-    fits = map(fit_with, np.geomspace(LAG_STEP_KM / 4, 2 * MAX_LAG_KM, 60))
+    fits = map(fit_with, np.geomspace(LAG_STEP_KM / 4, 2 * distance.max(), 60))
     return min(fits, key=lambda fit: np.sum((weight * (fit.at(distance) - observed)) ** 2))
 
 
 def krige(
+    gauges: DataFrame,
     cells: DataFrame,
-    variogram: Variogram,
+    variogram: Variogram | None,
     grid: Grid = MAP_GRID,
     radius_km: float = SEARCH_RADIUS_KM,
 ) -> DataFrame:
-    """Per day and node with a gauge in reach: ``rain_mm`` and its ``standard_error_mm``."""
-    km_per_degree = np.radians(EARTH_RADIUS_M / 1000).item()
-    north, east = (
-        (F.col(axis) - F.col(node)) * km_per_degree for axis, node in zip(POSITION, NODE)
-    )
-    sample = F.array(east * F.cos(F.radians("node_latitude")), north, "rain_mm")
-
-    @F.arrow_udf("rain_mm double, variance double")
-    def solve(neighbourhoods: pa.Array) -> pa.Array:
-        return _solve_batch(variogram, neighbourhoods)
-
-    return (
-        grid.nodes_near(cells, radius_km)
-        .groupBy("reading_date", *NODE)
-        .agg(
-            F.sum("gauges").alias("gauges"),
-            F.min("distance_km").alias("nearest_km"),
-            F.collect_list(sample).alias("samples"),
-        )
-        .withColumn("estimate", solve("samples"))
-        .withColumnsRenamed(dict(zip(NODE, POSITION)))
-        .select(
-            "reading_date",
-            *POSITION,
-            "gauges",
-            "nearest_km",
-            F.greatest("estimate.rain_mm", F.lit(0.0)).alias("rain_mm"),
-            F.sqrt("estimate.variance").alias("standard_error_mm"),
-        )
+    """``rain_mm`` and its ``standard_error_mm`` at every node, for every day with any reading.
+
+    ``gauges`` counts the day's gauges in the cells within the radius. A node without any gets the
+    day's mean and the largest error. Without a variogram the estimate is the plain mean of those
+    cells, and the error is null.
+
+    ``nearest_km`` is always the distance to a gauge that reported that day: the nearest one if any
+    is within the radius, and otherwise the nearest of those on the rim of their cell.
+    """
+    nodes = np.array(grid.nodes())
+    numbers = {tuple(node): number for number, node in enumerate(nodes.tolist())}
+
+    def map_day(day_cells: pa.Table, day_nearest: pa.Table) -> pa.Table:
+        parts = np.split(nodes, range(_NODES_AT_ONCE, len(nodes), _NODES_AT_ONCE))
+        day = _Day(day_cells.combine_chunks().to_batches()[0], variogram, radius_km)
+        count, nearest_km, rain, error = map(np.concatenate, zip(*map(day.estimate, parts)))
+        served = [numbers[node] for node in zip(*(day_nearest[axis].to_pylist() for axis in NODE))]
+        nearest_km[served] = day_nearest["nearest_km"].to_numpy()
+        date = pa.repeat(day_cells["reading_date"][0], len(nodes))
+        columns = [date, *nodes.T, count, nearest_km, rain, pa.array(error, mask=np.isnan(error))]
+        return pa.table(columns, [field.split()[0] for field in _MAP.split(",")])
+
+    nearest = (
+        grid.nodes_near(gauges, radius_km)
+        .groupBy(F.col("reading_date").alias("day"), *NODE)
+        .agg(F.min("distance_km").alias("nearest_km"))
     )
-
-
-def _solve_batch(variogram: Variogram, neighbourhoods: pa.Array) -> pa.Array:
-    """Solve all systems of one size at once. Samples are (east, north, rain) around the node."""
-    sizes = neighbourhoods.value_lengths().to_numpy()
-    starts = np.cumsum(sizes) - sizes
-    samples = neighbourhoods.flatten().flatten().to_numpy().reshape(-1, 3)
-    rain, variance = np.empty(len(sizes)), np.empty(len(sizes))
-    for size in np.unique(sizes):
-        nodes = np.flatnonzero(sizes == size)
-        east, north, observed = np.moveaxis(samples[starts[nodes, None] + np.arange(size)], 2, 0)
-        apart = np.hypot(east[:, :, None] - east[:, None], north[:, :, None] - north[:, None])
-        system = np.ones((len(nodes), size + 1, size + 1))
-        system[:, :size, :size] = variogram.at(apart)
-        system *= 1 - np.eye(size + 1)
-        target = np.ones((len(nodes), size + 1))
-        target[:, :size] = variogram.at(np.hypot(east, north))
-        weights = np.linalg.solve(system, target[:, :, None])[:, :, 0]
-        rain[nodes] = np.sum(weights[:, :size] * observed, axis=1)
-        variance[nodes] = np.sum(weights * target, axis=1)
-    return pa.StructArray.from_arrays([rain, variance], ["rain_mm", "variance"])
+    # A day's few rows become a whole map, so Spark must not bundle the days by their size.
+    tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    days = cells.repartition(tasks, "reading_date").groupBy("reading_date")
+    nearest_by_day = nearest.repartition(tasks, "day").groupBy("day")
+    return days.cogroup(nearest_by_day).applyInArrow(map_day, _MAP)
+
+
+class _Day:
+    """The cells of one day, from which any node can be estimated."""
+
+    def __init__(
+        self, cells: pa.RecordBatch, variogram: Variogram | None, radius_km: float
+    ) -> None:
+        rain = cells["rain_mm"].to_numpy()
+        self._variogram = variogram
+        self._least_cosine = np.cos(radius_km / _EARTH_RADIUS_KM)
+        self._mean, self._departures = rain.mean(), rain - rain.mean()
+        self._gauges = cells["gauges"].to_numpy()
+        self._centres = _directions(np.column_stack([cells[axis].to_numpy() for axis in POSITION]))
+        self._rim = _directions(cells["rim"].flatten().flatten().to_numpy().reshape(-1, 2))
+
+    def estimate(self, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
+        """Each node's gauges, its distance to the nearest on a rim, its rain and standard error."""
+        places = _directions(nodes)
+        served, cells = np.nonzero(places @ self._centres.T >= self._least_cosine)
+        sizes = np.bincount(served, minlength=len(nodes))
+        if self._variogram is None:
+            weights, error = 1 / sizes[served], np.full(len(nodes), np.nan)
+        else:
+            weights, error = self._solve(places, served, cells, sizes)
+        rain = self._mean + np.bincount(served, weights * self._departures[cells], len(nodes))
+        gauges = np.bincount(served, self._gauges[cells], len(nodes)).astype(np.int64)
+        return gauges, _km((places @ self._rim.T).max(axis=1)), np.maximum(rain, 0), error
+
+    def _solve(self, places: np.ndarray, served: np.ndarray, cells: np.ndarray, sizes: np.ndarray):
+        """The weight of each pair of a node and a cell, and each node's standard error."""
+        model, centres = self._variogram, self._centres[cells]
+        targets = model.correlation(_km((places[served] * centres).sum(axis=1)))
+        weights = np.empty(len(cells))
+        for size in np.unique(sizes[served]):
+            pairs = np.flatnonzero(sizes[served] == size).reshape(-1, size)
+            systems = model.correlation(_km(centres[pairs] @ centres[pairs].transpose(0, 2, 1)))
+            systems[:, range(size), range(size)] = 1
+            weights[pairs] = np.linalg.solve(systems, targets[pairs][:, :, None])[:, :, 0]
+        unexplained = 1 - np.bincount(served, weights * targets, len(places))
+        # The day's mean gets the weight that is left, and is itself only an estimate.
+        of_mean = (1 - np.bincount(served, weights, len(places))) ** 2 / len(self._centres)
+        return weights, np.sqrt((model.nugget + model.sill) * (unexplained + of_mean))
+
+
+def _directions(positions: np.ndarray) -> np.ndarray:
+    """Rows of latitude and longitude as unit vectors from the Earth's centre."""
+    lat, lon = np.radians(positions).T
+    return np.column_stack([np.cos(lat) * np.cos(lon), np.cos(lat) * np.sin(lon), np.sin(lat)])
+
+
+def _km(cosines: np.ndarray) -> np.ndarray:
+    return _EARTH_RADIUS_KM * np.arccos(np.clip(cosines, -1, 1))

@@ -32,8 +32,8 @@ def fetch_examples(log: DataFrame) -> DataFrame:
 
 def train(examples: DataFrame, model_path: str) -> None:
     """Fit a logistic regression and save it."""
-    regression = LogisticRegression(regParam=1e-3, maxIter=30, tol=1e-4)
-    fit_and_save(regression, examples, model_path, width=len(_features()), prior=[0.0, 1.0])
+    regression = LogisticRegression(family="binomial", regParam=1e-3, maxIter=30, tol=1e-4)
+    fit_and_save(regression, examples, model_path)
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
@@ -49,7 +49,7 @@ def predict(examples: DataFrame, model_path: str) -> DataFrame:
 
 def evaluate(predictions: DataFrame, training: DataFrame, report_path: str) -> Scores:
     """Report the Brier score beside that of always expecting the training share of data."""
-    share = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
+    share = training.agg(F.avg("label")).first()[0]
     outcome = F.col("had_data").cast("double")
     return report_scores(predictions, F.col("probability") - outcome, share - outcome, report_path)
 

@@ -1,7 +1,7 @@
 """Fitting, saving and judging the Spark ML models."""
 
 import logging
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable
 from typing import NamedTuple
 
 from pyspark.ml import Estimator
@@ -9,6 +9,7 @@ from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.errors import ValidationError
 from gaugeflow.sources.folders import publish
 
 logger = logging.getLogger(__name__)
@@ -33,18 +34,14 @@ def as_vectors(examples: DataFrame) -> DataFrame:
     return examples.withColumn("features", array_to_vector("features"))
 
 
-def fit_and_save(
-    estimator: Estimator, examples: DataFrame, path: str, *, width: int, prior: Sequence[float]
-) -> None:
-    """Fit to ``label`` and ``width`` ``features``, and save the model at a new path.
+def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> None:
+    """Fit to ``label`` and ``features``, and save the model at a new path.
 
-    One featureless example is added per ``prior`` label, so that a network without any history
-    still gets a neutral model.
+    Without any example there is nothing to learn from, and ``ValidationError`` is raised.
     """
-    neutral = examples.sparkSession.range(1).select(
-        F.explode(F.lit(list(prior))).alias("label"), feature_list([F.lit(0)] * width)
-    )
-    estimator.fit(as_vectors(examples.select(*neutral.columns).union(neutral))).save(path)
+    if examples.isEmpty():
+        raise ValidationError(f"There are no training examples for the model at {path}")
+    estimator.fit(as_vectors(examples.select("label", "features"))).save(path)
 
 
 def report_scores(held_out: DataFrame, error: Column, baseline_error: Column, path: str) -> Scores:

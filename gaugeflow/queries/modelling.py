@@ -80,6 +80,7 @@ def rain_gap_fill(spark: SparkSession, data_dir: str, *, out_dir: str | None = N
 def kriged_rain_map(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Learn how rain varies with distance, and map daily rain with its uncertainty."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "kriging")
-    cells = materialize(kriging.cell_rain(inputs.pool, inputs.stations))
+    gauges = materialize(kriging.gauge_rain(inputs.pool, inputs.stations))
+    cells = materialize(kriging.cell_rain(gauges))
     lags = publish(kriging.semivariances(cells), f"{folder}/variogram")
-    return kriging.krige(cells, kriging.fit_variogram(lags))
+    return kriging.krige(gauges, cells, kriging.fit_variogram(lags))

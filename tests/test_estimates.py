@@ -3,6 +3,7 @@
 import math
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
+from itertools import combinations
 from statistics import fmean
 
 import numpy as np
@@ -10,10 +11,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics import summaries
-from gaugeflow.analytics.grids import Grid
-from gaugeflow.models import forecast, gap_fill, kriging, outcomes, regimes
+from gaugeflow.errors import ValidationError
+from gaugeflow.models import forecast, gap_fill, outcomes, regimes
 from gaugeflow.queries import modelling, pool, sql
-from gaugeflow.sources.scratch import materialize
+from tests.brute.geometry import metres
 from tests.helpers import (
     assert_rows,
     at,
@@ -25,6 +26,7 @@ from tests.helpers import (
     rows_of,
     station,
     stations_of,
+    write_table,
 )
 
 
@@ -211,23 +213,51 @@ def test_few_distinct_profiles_get_one_cluster_each(spark):
     assert assigned == [("A", 1), ("B", 0), ("C", 1)]
 
 
-def test_kriging_recovers_a_smooth_field_and_is_less_sure_away_from_gauges(spark):
+def test_kriging_recovers_a_smooth_field_at_the_nodes_that_it_was_not_shown(spark, tmp_path):
     def field(number, latitude, longitude):
         return 20 + 10 * np.sin(latitude / 2 + number) + 10 * np.cos(longitude / 2 - 2 * number)
 
     places = np.random.default_rng(0).uniform((-20, -50), (-14, -44), (200, 2)).tolist()
-    stations = [station(str(n), *place) for n, place in enumerate(places)]
+    write_table(tmp_path, "stations", [station(str(n), *place) for n, place in enumerate(places)])
     falls = [
         reading(at(number), field(number, *place), code=str(n))
         for n, place in enumerate(places)
         for number in range(1, 8)
     ]
-    cells = materialize(kriging.cell_rain(pool_of(spark, falls), stations_of(spark, stations)))
-    variogram = kriging.fit_variogram(kriging.semivariances(cells))
-    nodes = kriging.krige(cells, variogram, Grid(step=1.0)).toPandas()
+    folder = write_table(tmp_path, "observation_pool", falls)
+    nodes = modelling.kriged_rain_map(spark, folder, out_dir=tmp_path).toPandas()
+    places_and_days = nodes.groupby(["reading_date", "latitude", "longitude"])
+    assert len(nodes) == len(places_and_days) == 7 * 41 * 40
 
     truth = field(nodes.reading_date.map(lambda date: date.day), nodes.latitude, nodes.longitude)
-    near, far = nodes.nearest_km < 30, nodes.nearest_km > 100
+    near, far, bare = nodes.nearest_km < 30, nodes.nearest_km > 100, nodes.gauges == 0
     assert np.std((nodes.rain_mm - truth)[near]) < 0.1 * np.std(truth)
     assert nodes.standard_error_mm[near].max() < nodes.standard_error_mm[far].min()
-    assert np.mean(abs(nodes.rain_mm - truth) < 2 * nodes.standard_error_mm) > 0.9
+    assert nodes.standard_error_mm[~bare].max() < nodes.standard_error_mm[bare].min()
+    assert np.mean((abs(nodes.rain_mm - truth) < 2 * nodes.standard_error_mm)[~bare]) > 0.9
+    for node in nodes[nodes.reading_date == day(1)].itertuples():
+        distances = [metres((node.latitude, node.longitude), place) / 1000 for place in places]
+        assert min(abs(node.nearest_km - km) for km in distances) < 1e-3
+        assert node.nearest_km <= min(distances) * (1.0001 if min(distances) <= 150 else 1.05)
+
+    cells = defaultdict(list)
+    for place in places:
+        cells[place[0] // 0.5, place[1] // 0.5].append(place)
+    centres = [np.mean(members, axis=0) for members in cells.values()]
+    in_reach = sum(metres(*pair) <= 300_000 for pair in combinations(centres, 2))
+    lags = spark.read.parquet(f"{tmp_path}/variogram")
+    assert lags.agg(F.sum("pairs")).first()[0] == 7 * in_reach
+
+
+def test_too_few_gauges_for_a_variogram_give_a_map_without_errors(spark, tmp_path):
+    write_table(tmp_path, "stations", [station("A"), station("B", -14.6, -46.6)])
+    falls = [reading(at(1), 2.0), reading(at(1), 4.0, code="B")]
+    nodes = modelling.kriged_rain_map(spark, write_table(tmp_path, "observation_pool", falls))
+    rows = {row[1:3]: row[3:] for row in rows_of(nodes)}
+    assert rows[-15, -47] == (2, 0, 3, None)
+    assert {row[2:] for row in rows.values()} == {(3, None)}
+
+
+def test_a_model_is_not_fitted_without_examples(spark, tmp_path):
+    with pytest.raises(ValidationError, match="no training examples"):
+        forecast.train(forecast.flow_examples(pool_of(spark, [])), str(tmp_path / "model"))
