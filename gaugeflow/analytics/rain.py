@@ -105,24 +105,24 @@ def peak_totals(rain: DataFrame, hours: Sequence[int] = PEAK_DURATIONS_HOURS) ->
 
     A dry reading adds nothing and never beats the window before it, so only wet readings and each
     year's first one are kept. These are worked on a month at a time, with a copy of the hours
-    before. A total is the difference of two running sums, so long windows cost no more than short.
+    before. Each window is added up afresh, so a huge value spoils no window that lacks it.
     """
     longest = timedelta(hours=max(hours))
     if longest > timedelta(weeks=4):
         raise ValidationError("A window cannot be longer than the shortest month")
 
-    def fallen_until(hours_ago: int) -> Column:
-        fallen = F.expr(
+    def fallen_within(length: int) -> Column:
+        reach = timedelta(hours=length) // timedelta(microseconds=1) - 1
+        return F.expr(
             "sum(value) OVER (PARTITION BY station_code, month ORDER BY datetime "
-            f"RANGE BETWEEN UNBOUNDED PRECEDING AND INTERVAL {hours_ago} HOURS PRECEDING)"
+            f"RANGE BETWEEN INTERVAL {reach} MICROSECONDS PRECEDING AND CURRENT ROW)"
         )
-        return F.coalesce(fallen, F.lit(0.0))
 
     year = F.year(date_of()).alias("calendar_year")
     wet = rain.where(F.col("value") > 0).select("station_code", year, "datetime", "value")
     openers = rain.groupBy("station_code", year).agg(F.min("datetime").alias("datetime"))
     reached_month = F.trunc((F.col("datetime") + duration(longest)).cast("date"), "month")
-    totals = F.array(*[settled(fallen_until(0) - fallen_until(length)) for length in hours])
+    totals = F.array(*[settled(fallen_within(length)) for length in hours])
     wettest = peak("total", "datetime")
     return (
         wet.unionByName(openers.withColumn("value", F.lit(0.0)))

@@ -5,7 +5,7 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.analytics import grids, rain, rivers
+from gaugeflow.analytics import grids, homogeneity, rain, rivers
 from gaugeflow.functions import times
 from gaugeflow.operators.readings import current_readings
 from gaugeflow.operators.sites import station_sites
@@ -104,6 +104,19 @@ def colocated_station_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return station_sites(Inputs(spark, data_dir).positions)
 
 
+def long_term_trends(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Test every long rain and flow record for a trend, allowing for the seasons."""
+    return homogeneity.seasonal_trends(Inputs(spark, data_dir).pool)
+
+
+def double_mass_curves(
+    spark: SparkSession, data_dir: str, *, radius_km: float = 100.0
+) -> DataFrame:
+    """Compare each rain gauge's accumulated rain with its neighbours', to expose drift."""
+    inputs = Inputs(spark, data_dir)
+    return homogeneity.double_mass(inputs.pool, inputs.stations, radius_km=radius_km)
+
+
 def _telemetric_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return rain.telemetric_rain(inputs.pool, inputs.stations)

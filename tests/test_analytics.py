@@ -1,10 +1,10 @@
 """Boundary cases of the pool operators and of the rain and river products."""
 
-from datetime import timedelta
+from datetime import date, datetime, timedelta
 
 import pytest
 
-from gaugeflow.analytics import grids, quality, rain, rivers
+from gaugeflow.analytics import grids, homogeneity, quality, rain, rivers
 from gaugeflow.operators import audits, revisions
 from tests.helpers import (
     INF,
@@ -104,6 +104,50 @@ def test_rain_windows_exclude_their_start_and_reach_into_the_year_before(spark):
         rain.peak_totals(pool, [1000])
 
 
+def test_a_huge_value_spoils_only_the_windows_that_hold_it(spark):
+    peaks = rain.peak_totals(pool_of(spark, [reading(at(-1), 1e20), reading(at(10), 42.0)]))
+    assert rows_of(peaks, "calendar_year", "peak_mm") == [(2023, 1e20)] * 4 + [(2024, 42.0)] * 4
+
+
+def test_a_trend_compares_like_months_and_allows_for_ties(spark):
+    def month(code, year, number, value, days=25):
+        return [reading(datetime(year, number, n + 1), value, code=code) for n in range(days)]
+
+    falls = month("A", 2019, 1, 99.0, days=24)
+    for year, january, july in [(2020, 1, 50), (2021, 2, 50), (2022, 3, 52), (2024, 9, 54)]:
+        falls += month("A", year, 1, float(january)) + month("A", year, 7, float(july))
+        falls += month("flat", year, 1, 0.1) + month("flat", year, 7, 0.1, days=31)
+        falls += month("short", year, 1, float(january))
+    # Eleven of twelve pairs rise. Each season has a variance of 156 / 18, less 1 for the tie.
+    assert_rows(
+        homogeneity.seasonal_trends(pool_of(spark, falls), min_months=8),
+        [
+            ("A", "chuva", 8, 11, 1.0, 10 / (312 / 18 - 1) ** 0.5, "rising"),
+            ("flat", "chuva", 8, 0, 0.0, 0.0, "none"),
+        ],
+    )
+
+
+def test_a_gauge_is_compared_with_its_neighbours_in_complete_months(spark):
+    def month(code, number, total, days=31):
+        falls = [total, *[0.0] * (days - 1)]
+        return [reading(datetime(2023, number, n + 1), mm, code=code) for n, mm in enumerate(falls)]
+
+    # A degree of latitude is 111.2 km.
+    places = {"A": -15.0, "twin": -15.0, "near": -15.899, "far": -14.1}
+    falls = [*month("A", 1, 10.0), *month("twin", 1, 0.0), *month("far", 1, 500.0)]
+    falls += [*month("A", 3, 7.0), *month("near", 3, 9.0, days=30)]
+    falls += [*month("A", 5, 30.0), *month("twin", 5, 10.0), *month("near", 5, 30.0)]
+    stations = stations_of(spark, [station(*place) for place in places.items()])
+    assert_rows(
+        homogeneity.double_mass(pool_of(spark, falls), stations).where("station_code = 'A'"),
+        [
+            ("A", date(2023, 1, 1), 10.0, 1, 0.0, 10.0, 0.0, None, 1.5),
+            ("A", date(2023, 5, 1), 30.0, 2, 20.0, 40.0, 20.0, 2.0, None),
+        ],
+    )
+
+
 def test_a_dry_spell_ends_at_rain_or_at_a_missing_day(spark):
     values = [0.9] * 10 + [1.0] + [0.0] * 9 + [-999.0] + [0.0] * 12
     spells = rain.dry_periods(pool_of(spark, series(values)))
