@@ -177,8 +177,14 @@ def next_turns(pieces: DataFrame, now: datetime, policy: FetchPolicy = DEFAULT_P
 def pieces_after(pieces: DataFrame, fetches: DataFrame) -> DataFrame:
     """Fold one new log row per series into its pieces, without going back to the log."""
     fetch = F.col("fetch")
-    joined = pieces.join(fetches.select(*SERIES, F.struct(*FETCH_LOG.names).alias("fetch")), SERIES)
-    return split_by_fetch(joined.withColumns(state_after(fetch)), fetch).drop("fetch")
+    results = fetches.select(*SERIES, F.struct(*FETCH_LOG.names).alias("fetch"))
+    # A window, unlike a join, shares its one shuffle with the planning that follows.
+    informed = (
+        pieces.unionByName(results, allowMissingColumns=True)
+        .withColumn("fetch", F.max(fetch).over(Window.partitionBy(*SERIES)))
+        .where(F.col("coverage").isNotNull())
+    )
+    return split_by_fetch(informed.withColumns(state_after(fetch)), fetch).drop("fetch")
 
 
 def number_tasks(tasks: DataFrame, after: int) -> DataFrame:

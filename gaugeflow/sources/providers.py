@@ -4,7 +4,7 @@ import time
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from dataclasses import dataclass
 from datetime import datetime
-from functools import cached_property, partial
+from functools import partial
 from itertools import batched
 from typing import Protocol
 
@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 
 from gaugeflow.errors import InventoryError
 from gaugeflow.functions.times import moment
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import lookup, narrow
 from gaugeflow.operators.readings import current_readings, within_windows
+from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.operators.stations import latest_listing
 from gaugeflow.schemas import (
     DATE_RANGE,
@@ -94,24 +95,18 @@ class RecordedProvider:
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         """A series without a saved reply gets a daily reply without records, which is empty."""
         asked = calls.select(*CALL).drop("method")
-        unrecorded = asked.join(self._newest, SERIES, "left_anti").withColumns(
-            {"method": F.lit(DAILY_METHOD), "payload": F.lit(""), "error": F.lit(None)}
-        )
-        recorded = self._newest_replies().drop(*DATE_RANGE).withColumnRenamed("seq", "recorded")
-        answered = lookup(recorded, asked, SERIES, spread_by=["recorded"], salts=1)
-        return answered.select(*ANSWER.names).unionByName(unrecorded)
+        saved = self.series_replies.drop(*DATE_RANGE).withColumnRenamed("seq", "recorded")
+        blank = asked.withColumns({"method": F.lit(DAILY_METHOD), "payload": F.lit("")})
+        offers = lookup(saved, asked, SERIES, spread_by=["recorded"], salts=4)
+        offers = offers.unionByName(blank, allowMissingColumns=True)
+        # Spark keeps only each task's newest offer before it shuffles any payload.
+        return first_per_group(offers, ["seq"], F.desc("recorded")).select(*ANSWER.names)
 
     def replies_for(self, series: DataFrame) -> DataFrame:
-        """The saved reply that answers each of the given series, as it was recorded."""
-        return self._newest_replies().join(series, SERIES, "left_semi")
-
-    def _newest_replies(self) -> DataFrame:
-        return self.series_replies.join(self._newest, [*SERIES, "seq"], "left_semi")
-
-    @cached_property
-    def _newest(self) -> DataFrame:
-        """Each series' highest ``seq``, found once and without reading any payload."""
-        return materialize(self.series_replies.groupBy(*SERIES).agg(F.max("seq").alias("seq")))
+        """The saved reply that answers each of the given series, chosen on its keys alone."""
+        keys = narrow(self.series_replies.select(*SERIES, "seq"), series, SERIES, spread_by=["seq"])
+        newest = materialize(keys.groupBy(*SERIES).agg(F.max("seq").alias("seq")))
+        return self.series_replies.join(newest, [*SERIES, "seq"], "left_semi")
 
 
 @dataclass(frozen=True)
