@@ -18,6 +18,7 @@ from gaugeflow.schemas import READING, SERIES
 from gaugeflow.vocabulary import FLOW, RAIN
 
 _POOL_ROW = ["datetime", "seq"]
+_STORAGE_ORDER = ["variable", "station_code", "datetime"]
 
 
 def filled(pool: DataFrame) -> DataFrame:
@@ -129,5 +130,14 @@ def in_storage_order(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     Ranges rather than hashes let a busy station run on over several files, and give every file
     tight bounds for readers that filter by station.
     """
-    order = [*per, "variable", "station_code", "datetime"]
+    order = [*per, *_STORAGE_ORDER]
     return readings.repartitionByRange(*order).sortWithinPartitions(*order)
+
+
+def merged_in_storage_order(
+    rows: DataFrame, aggregates: Sequence[Column], per: Sequence[str] = ()
+) -> DataFrame:
+    """Aggregate each reading's rows and arrange the result `in_storage_order`, in one shuffle."""
+    order = [*per, *_STORAGE_ORDER]
+    merged = rows.repartitionByRange(*order).groupBy(*per, *READING).agg(*aggregates)
+    return merged.sortWithinPartitions(*order)

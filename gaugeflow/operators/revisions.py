@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.aggregates import varies
 from gaugeflow.functions.times import moment
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import filled, winning_row
+from gaugeflow.operators.readings import filled, merged_in_storage_order, winning_row
 from gaugeflow.operators.sequences import even_blocks, number_rows, with_neighbours
 from gaugeflow.schemas import POOL, READING
 from gaugeflow.sources.scratch import materialize
@@ -25,12 +25,13 @@ def upsert(pool: DataFrame, batch: DataFrame) -> DataFrame:
     """The winning rows of a pool and a batch of new rows, which wins at equal ``seq``.
 
     ``change_kind`` says whether the batch inserted a reading, revised it or left it unchanged.
+    The rows come in storage order.
     """
     rows = pool.select(*POOL.names, F.lit(False).alias("appended")).unionByName(
         batch.select(*POOL.names, F.lit(True).alias("appended"))
     )
     earlier = F.max_by("value", F.when(~F.col("appended"), F.col("seq"))).alias("earlier")
-    merged = filled(rows).groupBy(*READING).agg(*winning_row(rows), earlier)
+    merged = merged_in_storage_order(filled(rows), [*winning_row(rows), earlier])
     return merged.withColumn("change_kind", _change_kind()).drop("earlier")
 
 

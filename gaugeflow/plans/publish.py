@@ -8,7 +8,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import moment
-from gaugeflow.operators.readings import filled, positive_total, recency, within_windows
+from gaugeflow.operators.readings import (
+    filled,
+    merged_in_storage_order,
+    positive_total,
+    recency,
+    within_windows,
+)
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
 from gaugeflow.operators.revisions import count_changes
 from gaugeflow.operators.selection import experiment_stations, experiment_windows
@@ -108,11 +114,9 @@ class Publisher:
         return within_windows(filled(pool), windows).withColumn("recency", recency(pool))
 
     def _write(self, manifests: DataFrame, sources: list[DataFrame]) -> None:
-        observations = (
-            reduce(DataFrame.unionByName, sources)
-            .groupBy("experiment", *READING)
-            .agg(F.max_by("value", "recency").alias("value"), F.max("recency").alias("recency"))
-        )
+        newest = [F.max_by("value", "recency").alias("value"), F.max("recency").alias("recency")]
+        rows = reduce(DataFrame.unionByName, sources)
+        observations = merged_in_storage_order(rows, newest, per=["experiment"])
         stations = self._stations.join(manifests, "experiment", "left_semi")
         self._stores.write_all(manifests, stations, observations)
 

@@ -21,7 +21,7 @@ def dedupe_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_pool(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the pool to a new folder with one row per reading, in storage order."""
-    compacted = revisions.compact(Inputs(spark, data_dir).pool)
+    compacted = readings.in_storage_order(revisions.compact(Inputs(spark, data_dir).pool))
     return readings.number_readings(_publish_pool(compacted, output_folder(spark, out_dir, "pool")))
 
 
@@ -38,7 +38,7 @@ def upsert_observations(
 
 def _publish_pool(rows: DataFrame, folder: str) -> DataFrame:
     path = f"{folder}/observation_pool.parquet"
-    return publish(readings.in_storage_order(rows), path, partition_by=["variable"])
+    return publish(rows, path, partition_by=["variable"])
 
 
 def pool_as_of(

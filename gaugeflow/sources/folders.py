@@ -4,6 +4,7 @@ Nothing here replaces or removes existing data: new content always goes to a new
 """
 
 import re
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -15,7 +16,7 @@ from pyspark.sql.types import StructType
 from gaugeflow.sources.tables import literal_table
 
 _MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
-_PART_MARKER = re.compile(r"(.*/part=(\d+)-\w+-(more|all|from)(\d+)?)/_SUCCESS")
+_PART_NAME = re.compile(r"/part=(\d+)-\w+-(more|all|from)(\d+)?$")
 
 
 def hadoop_path(spark: SparkSession, path: str):
@@ -36,10 +37,24 @@ def size_of(spark: SparkSession, path: str) -> int:
     return file_system.getContentSummary(located).getLength()
 
 
-def glob(spark: SparkSession, pattern: str) -> list[str]:
+def glob(spark: SparkSession, pattern: str) -> Sequence[str]:
     """The paths that match a pattern, in ascending order."""
     file_system, located = hadoop_path(spark, pattern)
-    return sorted(found.getPath().toString() for found in file_system.globStatus(located) or [])
+    return _Listing(file_system.globStatus(located) or [])
+
+
+class _Listing(Sequence):
+    """Paths that are fetched from the JVM only when they are looked at."""
+
+    def __init__(self, statuses) -> None:
+        self._statuses = statuses
+        self._length = len(statuses)
+
+    def __len__(self) -> int:
+        return self._length
+
+    def __getitem__(self, place: int) -> str:
+        return self._statuses[range(self._length)[place]].getPath().toString()
 
 
 def unique_name(number: int) -> str:
@@ -98,27 +113,39 @@ class PartedTable:
         return self.spark.read.schema(self.schema).parquet(*paths)
 
     def live_parts(self) -> list[Part]:
-        """The parts that make up the table, oldest first."""
-        live = []
-        for part in reversed(self._finished_parts().values()):
-            if not live or part.number < live[-1].first:
+        """The parts that make up the table, oldest first. Superseded ones are not visited."""
+        folders, live = self._folders(), []
+        place = len(folders)
+        while place:
+            place -= 1
+            if self._is_finished(part := _part(folders[place])):
                 live.append(part)
+                place = bisect_left(folders, (part.first,), hi=place, key=_part)
         return live[::-1]
 
-    def _finished_parts(self) -> dict[int, Part]:
-        parts = {}
-        for marker in glob(self.spark, f"{self.folder}/part=*/_SUCCESS"):
-            path, number, scope, first = _PART_MARKER.fullmatch(marker).groups("0")
-            parts[int(number)] = Part(int(number), int(number if scope == "more" else first), path)
-        return parts
+    def _folders(self) -> Sequence[str]:
+        return glob(self.spark, f"{self.folder}/part=*")
+
+    def _is_finished(self, part: Part) -> bool:
+        return exists(self.spark, f"{part.path}/_SUCCESS")
+
+    def _numbered(self, number: int) -> list[Part]:
+        folders = self._folders()
+        places = range(*(bisect_left(folders, (n,), key=_part) for n in (number, number + 1)))
+        return list(filter(self._is_finished, (_part(folders[place]) for place in places)))
 
     def _write(self, rows: DataFrame, number: int | None, scope: str) -> DataFrame:
-        parts = self._finished_parts()
         if number is None:
-            number = max(parts, default=-1) + 1
-        if number in parts:
-            return self.read([parts[number]])
+            finished = filter(self._is_finished, map(_part, reversed(self._folders())))
+            number = next((part.number + 1 for part in finished), 0)
+        elif taken := self._numbered(number):
+            return self.read(taken[-1:])
         path = f"{self.folder}/part={unique_name(number)}-{scope}"
         writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, "true")
         writer.option("parquet.block.size", self.row_group_bytes).parquet(path)
         return self.spark.read.schema(self.schema).parquet(path)
+
+
+def _part(path: str) -> Part:
+    number, scope, first = _PART_NAME.search(path).groups("0")
+    return Part(int(number), int(number if scope == "more" else first), path)

@@ -81,10 +81,8 @@ class Stores:
     def current_versions(self, experiment: str | None = None) -> list[str]:
         """The folder of the newest finished version of one store, or of each."""
         experiment = self.only if experiment is None else experiment
-        store = f"{self.root}/experiment=*" if experiment is None else self.path(experiment)
-        manifests = glob(self.spark, f"{store}/version=*/table={MANIFEST}/*.json")
-        newest = {file.rsplit("/", 3)[0]: file.rsplit("/", 2)[0] for file in manifests}
-        return list(newest.values())
+        stores = f"{self.root}/experiment=*" if experiment is None else self.path(experiment)
+        return list(filter(None, map(self._newest_version, glob(self.spark, stores))))
 
     def read(self, table: str, versions: Iterable[str] | None = None) -> DataFrame:
         """One table of the given versions, or of all current ones, with its ``experiment``."""
@@ -166,25 +164,33 @@ class Stores:
         if self.current_versions(experiment) and not overwrite:
             raise FileExistsError(f"There is a store at {self.path(experiment)} already")
         manifest = {"experiment": experiment, "built_at": built_at}
-        unranked = F.lit(None).cast(LONG)
+        added = {"experiment": F.lit(experiment), "recency": F.lit(None).cast(LONG)}
         self.write_all(
             literal_table(self.spark, _SCHEMAS[MANIFEST], [manifest]),
             stations.withColumn("experiment", F.lit(experiment)),
-            observations.withColumns({"experiment": F.lit(experiment), "recency": unranked}),
+            in_storage_order(observations.withColumns(added), per=["experiment"]),
         )
         return self.path(experiment)
 
     def write_all(self, manifests: DataFrame, stations: DataFrame, observations: DataFrame) -> None:
-        """Give every experiment in ``manifests`` a new version, with one job per table."""
+        """Give every experiment in ``manifests`` a new version, with one job per table.
+
+        The ``observations`` must be in storage order per experiment.
+        """
         numbers = [re.search(r"=(\d+)-\w+$", folder)[1] for folder in self.current_versions()]
         version = unique_name(max(map(int, numbers), default=0) + 1)
         by_code = ["experiment", "station_code"]
         stations = stations.repartitionByRange(*by_code).sortWithinPartitions(*by_code)
         self._append(STATIONS, version, stations)
-        observations = in_storage_order(observations, per=["experiment"])
         self._append(OBSERVATIONS, version, observations, "variable")
         self._append(MANIFEST, version, manifests.withColumn("build", F.lit(version)))
 
+    def _newest_version(self, store: str) -> str | None:
+        for version in reversed(glob(self.spark, f"{store}/version=*")):
+            if glob(self.spark, f"{version}/table={MANIFEST}/*.json"):
+                return version
+        return None
+
     def _checks(self) -> PartedTable:
         return PartedTable(self.spark, f"{self.root}/checks", _CHECKS)
 

@@ -6,6 +6,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import GaugeflowError, Stores, ValidationError
+from gaugeflow.queries.pool import upsert_observations
+from gaugeflow.queries.stores import materialize_stores
 from gaugeflow.sources.file_cache import read_state_files, write_state_files
 from gaugeflow.sources.folders import PartedTable, publish
 from gaugeflow.sources.scratch import is_shared, materialize, shared_folder
@@ -101,6 +103,16 @@ def test_store_files_are_split_by_variable_and_sorted(store):
         assert keys == sorted(keys)
 
 
+@pytest.mark.parametrize("job", [materialize_stores, upsert_observations])
+def test_merged_readings_are_written_in_storage_order(spark, hostile, tmp_path, job):
+    job(spark, hostile.folder, out_dir=tmp_path)
+    files = list(tmp_path.rglob("variable=*/*.parquet"))
+    assert len(files) >= 4
+    for file in files:
+        keys = pq.ParquetFile(file).read(["station_code", "datetime"])
+        assert keys == keys.sort_by([(name, "ascending") for name in keys.column_names])
+
+
 def test_filters_reach_the_files_and_leave_the_stations_whole(store, capsys):
     tables = store.open("007", station_code="7", variable="chuva")
     assert (tables["stations"].count(), tables["observations"].count()) == (2, 50)
