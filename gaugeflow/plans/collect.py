@@ -107,9 +107,7 @@ class Collector:
         ``strict`` mode an invalid request raises ``ValidationError`` before anything is fetched.
         """
         geography = geography or Geography.of(self.archive.spark)
-        if strict:
-            fail_on_rejects(check_requests(requests, geography, now.date()))
-        valid = admit_requests(requests, geography, now.date(), self.archive.folder)
+        valid = admit_requests(requests, geography, now.date(), self.archive.folder, strict=strict)
         collector = replace(self, policy=replace(self.policy, refresh=True)) if refresh else self
         return collector.serve(select_stations(valid, stations, geography), now)
 

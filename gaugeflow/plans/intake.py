@@ -8,7 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.operators.geography import Geography
-from gaugeflow.operators.rejects import accepted
+from gaugeflow.operators.rejects import accepted, fail_on_rejects
 from gaugeflow.operators.requests import AREA, CODES, GEOMETRY, REGION, check_requests
 from gaugeflow.schemas import REQUESTS
 from gaugeflow.sources.quarantine import quarantine
@@ -86,10 +86,17 @@ def request_table(
 
 
 def admit_requests(
-    requests: DataFrame, geography: Geography, today: date, folder: str | None = None
+    requests: DataFrame,
+    geography: Geography,
+    today: date,
+    folder: str | None = None,
+    *,
+    strict: bool = False,
 ) -> DataFrame:
-    """The valid requests, resolved. Given a ``folder``, the others go to its quarantine."""
+    """The valid requests, resolved. Others fail a ``strict`` job or go to a folder's quarantine."""
     checked = materialize(check_requests(requests, geography, today))
-    if folder is not None:
+    if strict:
+        fail_on_rejects(checked)
+    elif folder is not None:
         quarantine(checked, folder, "requests")
     return accepted(checked)

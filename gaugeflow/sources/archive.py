@@ -90,7 +90,8 @@ class Archive:
     def identity(self) -> str:
         """Tells this pool, however far it has grown, from one in another place or on another base.
 
-        A base in files is known by their names, sizes and times, so none of its rows is read.
+        A base in files is known by their names and the first one's size and time, so no row is
+        read.
         """
         base, marks = self._base_pool, [self.folder]
         if base is not None and (files := sorted(base.inputFiles())):

@@ -123,18 +123,13 @@ def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
         cached.unpersist()
 
 
-def watch_folder(
-    spark: SparkSession,
-    folder: str,
-    schema: StructType,
-    *,
-    batch_bytes: int = MAX_BATCH_BYTES,
-    names: str = "*",
-) -> DataFrame:
-    """A stream of the Parquet files, however old, that lie or arrive anywhere under a folder."""
-    options = {"recursiveFileLookup": True, "pathGlobFilter": names, "maxFileAge": "36500d"}
-    reader = spark.readStream.schema(schema).options(maxBytesPerTrigger=batch_bytes, **options)
-    return reader.parquet(str(folder))
+def watch_folder(spark: SparkSession, folder: str, schema: StructType, **options) -> DataFrame:
+    """A stream of the Parquet files that arrive anywhere under a folder, in bounded batches.
+
+    ``options`` are those of Spark's file source.
+    """
+    options = {"recursiveFileLookup": True, "maxBytesPerTrigger": MAX_BATCH_BYTES} | options
+    return spark.readStream.schema(schema).options(**options).parquet(str(folder))
 
 
 def replay(
@@ -158,7 +153,9 @@ def replay(
     first_file = unquote(min(table.inputFiles()))
     later_bytes = size_of(spark, path) - size_of(spark, first_file)
     batch_bytes = max(1, min(batch_bytes, later_bytes * 2 // MIN_REPLAY_BATCHES))
+    # By default Spark would skip files that are a week older than the newest.
+    options = {"maxBytesPerTrigger": batch_bytes, "maxFileAge": "36500d"}
     for names in (first_file.rpartition("/")[2], "*"):
-        stream = watch_folder(spark, path, schema, batch_bytes=batch_bytes, names=names)
+        stream = watch_folder(spark, path, schema, pathGlobFilter=names, **options)
         open_job().start(stream).awaitTermination()
     return open_job().result()
