@@ -1,5 +1,7 @@
 """Run NumPy code in Spark tasks on Arrow batches of bounded size."""
 
+import ctypes
+import os
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from uuid import uuid4
 
@@ -18,6 +20,9 @@ Columns = Mapping[str, object]
 # Arrays derived from this much text stay in the processor's cache.
 TEXT_BYTES = 1 << 19
 _ROW_BYTES = 64
+# Spark's default is ten times as much, and a batch is held several times on both sides.
+BATCH_BYTES = 6_000_000
+_BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
 
 
 def text_slices(texts: pa.Array, budget: int = TEXT_BYTES) -> Iterator[slice]:
@@ -41,8 +46,11 @@ def annotate(
 
     def measured(*columns: pa.Array) -> pa.Array:
         found = (measure(*(column[part] for column in columns)) for part in text_slices(columns[0]))
-        return pa.concat_arrays([_batch(part, fields).to_struct_array() for part in found])
+        results = pa.concat_arrays([_batch(part, fields).to_struct_array() for part in found])
+        _return_free_memory()
+        return results
 
+    _bound_batches(rows)
     # The mark keeps the optimizer from evaluating the function again for a filter on its result.
     result = F.arrow_udf(measured, schema).asNondeterministic()(text, *more)
     name = unused_name()
@@ -57,8 +65,10 @@ def map_batches(
     fields = _arrow_schema(schema)
 
     def mapped(batches):
-        return (_batch(columns, fields) for columns in work(batches))
+        yield from (_batch(columns, fields) for columns in work(batches))
+        _return_free_memory()
 
+    _bound_batches(rows)
     mapped.__name__ = work.__name__
     return rows.mapInArrow(mapped, schema)
 
@@ -90,6 +100,19 @@ def shuffle_tasks(rows: DataFrame, groups: int) -> int:
     return max(1, min(2 * groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
 
 
+def _bound_batches(rows: DataFrame) -> None:
+    """Limit the size of the session's Arrow batches, unless the user has chosen one."""
+    if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:
+        rows.sparkSession.conf.set(_BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
+def _return_free_memory() -> None:
+    """Workers outlive their tasks, and their allocators would keep the most they ever needed."""
+    pa.default_memory_pool().release_unused()
+    if os.name == "posix" and (trim := getattr(ctypes.CDLL(None), "malloc_trim", None)):
+        trim(0)
+
+
 def _whole_groups(batches: Iterable[pa.RecordBatch], key: str) -> Iterator[pa.RecordBatch]:
     held, open_key = [], None
     for batch in filter(len, batches):

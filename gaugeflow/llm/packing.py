@@ -30,7 +30,7 @@ from gaugeflow.llm.tokens import Encoder, TokenizerFile
 
 SEQUENCE_TOKENS = 1024
 # The more text is encoded at once, the more of its words are repeats.
-_ENCODED_BYTES = 6 << 20
+_ENCODED_BYTES = 8 << 20
 
 _PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
@@ -51,9 +51,10 @@ def cut_into_pieces(
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
-    encoder = Encoder(TokenizerFile.read(tokenizer_path))
+    tokenizer = TokenizerFile.read(tokenizer_path)
 
     def tokenize(batches):
+        encoder = Encoder(tokenizer)
         for batch in batches:
             for part in text_slices(batch["text"], _ENCODED_BYTES):
                 ids, offsets = encoder.encode(batch["text"][part])
