@@ -8,11 +8,11 @@ serves all stations, including those that it never saw.
 import math
 import sys
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.models.training import Scores, as_vectors, feature_list, fit_and_save, report_scores
+from gaugeflow.models.training import Scores, feature_list, fit_and_save, regress, report_scores
 from gaugeflow.operators.readings import daily_flow
 
 DAYS_BACK = 3
@@ -49,8 +49,11 @@ def train(examples: DataFrame, model_path: str) -> None:
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
-    """Forecast with the saved model; ``predicted`` is finite and not negative."""
-    scored = LinearRegressionModel.load(model_path).transform(as_vectors(examples))
+    """Forecast with the saved model; ``predicted`` is finite and not negative.
+
+    A model that had no examples expects yesterday's flow again.
+    """
+    scored = regress(examples, model_path, untrained=F.lit(0.0))
     log_flow = F.log1p("previous_flow") + F.col("prediction")
     predicted = F.expm1(F.least(F.greatest(log_flow, F.lit(0.0)), F.lit(_LARGEST_LOG)))
     return scored.withColumn("predicted", predicted).drop("features", "label", "prediction")

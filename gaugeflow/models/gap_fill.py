@@ -6,13 +6,13 @@ neighbours stays near its normal. One day of every month is hidden from training
 normals, and serves as the test.
 """
 
-from pyspark.ml.regression import LinearRegression, LinearRegressionModel
+from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.sphere import has_position
 from gaugeflow.functions.times import month_of
-from gaugeflow.models.training import Scores, as_vectors, feature_list, fit_and_save, report_scores
+from gaugeflow.models.training import Scores, feature_list, fit_and_save, regress, report_scores
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.nearest import nearest_stations
 from gaugeflow.operators.readings import daily_rain
@@ -63,8 +63,11 @@ def train(examples: DataFrame, model_path: str) -> None:
 
 
 def complete(examples: DataFrame, model_path: str) -> DataFrame:
-    """Series without gaps: ``rain_mm`` is as observed unless the day ``is_estimated``."""
-    scored = LinearRegressionModel.load(model_path).transform(as_vectors(examples))
+    """Series without gaps: ``rain_mm`` is as observed unless the day ``is_estimated``.
+
+    A model that had no examples expects the gauge's normal for the season.
+    """
+    scored = regress(examples, model_path, untrained=F.col("features")[1])
     estimate = F.greatest("prediction", F.lit(0.0))
     return scored.select(
         *_DAY,

@@ -6,7 +6,14 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import date_of, days_in_range
-from gaugeflow.models.training import Scores, as_vectors, feature_list, fit_and_save, report_scores
+from gaugeflow.models.training import (
+    Scores,
+    as_vectors,
+    feature_list,
+    fit_and_save,
+    is_trained,
+    report_scores,
+)
 from gaugeflow.operators.sequences import even_blocks, with_neighbours
 from gaugeflow.schemas import SERIES
 from gaugeflow.vocabulary import EMPTY, ERROR, HAS_DATA
@@ -37,19 +44,21 @@ def train(examples: DataFrame, model_path: str) -> None:
 
 
 def predict(examples: DataFrame, model_path: str) -> DataFrame:
-    """Each fetch's ``probability`` of data by the saved model, beside whether it ``had_data``."""
-    scored = LogisticRegressionModel.load(model_path).transform(as_vectors(examples))
-    return scored.select(
-        "seq",
-        *SERIES,
-        (F.col("label") == 1).alias("had_data"),
-        vector_to_array("probability")[1].alias("probability"),
-    )
+    """Each fetch's ``probability`` of data by the saved model, beside whether it ``had_data``.
+
+    A model that had no examples gives even chances.
+    """
+    probability = F.lit(0.5)
+    if is_trained(examples.sparkSession, model_path):
+        examples = LogisticRegressionModel.load(model_path).transform(as_vectors(examples))
+        probability = vector_to_array("probability")[1]
+    had_data = (F.col("label") == 1).alias("had_data")
+    return examples.select("seq", *SERIES, had_data, probability.alias("probability"))
 
 
 def evaluate(predictions: DataFrame, training: DataFrame, report_path: str) -> Scores:
     """Report the Brier score beside that of always expecting the training share of data."""
-    share = training.agg(F.avg("label")).first()[0]
+    share = training.agg(F.coalesce(F.avg("label"), F.lit(0.5))).first()[0]
     outcome = F.col("had_data").cast("double")
     return report_scores(predictions, F.col("probability") - outcome, share - outcome, report_path)
 

@@ -6,14 +6,16 @@ from typing import NamedTuple
 
 from pyspark.ml import Estimator
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import Column, DataFrame
+from pyspark.ml.regression import LinearRegressionModel
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.errors import ValidationError
-from gaugeflow.sources.folders import publish
+from gaugeflow.sources.folders import exists, publish
 
 logger = logging.getLogger(__name__)
 
+_UNTRAINED = "no_examples"
+
 
 class Scores(NamedTuple):
     """Mean squared errors on held-out rows; None without any rows."""
@@ -37,11 +39,25 @@ def as_vectors(examples: DataFrame) -> DataFrame:
 def fit_and_save(estimator: Estimator, examples: DataFrame, path: str) -> None:
     """Fit to ``label`` and ``features``, and save the model at a new path.
 
-    Without any example there is nothing to learn from, and ``ValidationError`` is raised.
+    Without any example nothing is fitted, and the path only records that.
     """
     if examples.isEmpty():
-        raise ValidationError(f"There are no training examples for the model at {path}")
-    estimator.fit(as_vectors(examples.select("label", "features"))).save(path)
+        logger.warning("There are no training examples for the model at %s", path)
+        publish(examples, f"{path}/{_UNTRAINED}")
+    else:
+        estimator.fit(as_vectors(examples.select("label", "features"))).save(path)
+
+
+def is_trained(spark: SparkSession, path: str) -> bool:
+    """False if `fit_and_save` had no examples for the model at a path."""
+    return not exists(spark, f"{path}/{_UNTRAINED}")
+
+
+def regress(examples: DataFrame, path: str, *, untrained: Column) -> DataFrame:
+    """Add the ``prediction`` of a saved linear regression, or ``untrained`` if there is none."""
+    if not is_trained(examples.sparkSession, path):
+        return examples.withColumn("prediction", untrained)
+    return LinearRegressionModel.load(path).transform(as_vectors(examples))
 
 
 def report_scores(held_out: DataFrame, error: Column, baseline_error: Column, path: str) -> Scores:

@@ -11,7 +11,6 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics import summaries
-from gaugeflow.errors import ValidationError
 from gaugeflow.models import forecast, gap_fill, outcomes, regimes
 from gaugeflow.queries import modelling, pool, sql
 from tests.brute.geometry import metres
@@ -258,6 +257,11 @@ def test_too_few_gauges_for_a_variogram_give_a_map_without_errors(spark, tmp_pat
     assert {row[2:] for row in rows.values()} == {(3, None)}
 
 
-def test_a_model_is_not_fitted_without_examples(spark, tmp_path):
-    with pytest.raises(ValidationError, match="no training examples"):
-        forecast.train(forecast.flow_examples(pool_of(spark, [])), str(tmp_path / "model"))
+def test_without_examples_no_model_is_fitted_and_neutral_values_are_given(spark, tmp_path):
+    fetches = outcomes.fetch_examples(log_of(spark, [fetch(1, "empty")]))
+    outcomes.train(fetches.limit(0), str(tmp_path))
+    assert [path.name for path in tmp_path.iterdir()] == ["no_examples"]
+    assert rows_of(outcomes.predict(fetches, str(tmp_path)), "probability") == [(0.5,)]
+    schema = "station_code string, reading_date date, observed_mm double, features array<double>"
+    gap = spark.createDataFrame([("A", day(1), None, [1.0, 2.0])], schema)
+    assert rows_of(gap_fill.complete(gap, str(tmp_path)), "rain_mm") == [(2.0,)]
