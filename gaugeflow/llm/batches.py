@@ -78,12 +78,12 @@ def map_groups(
     key: str,
     work: Callable[[pa.RecordBatch, np.ndarray], Iterable[Columns]],
     schema: str,
-    tasks: int | None = None,
+    groups: int | None = None,
 ) -> DataFrame:
     """Hand ``work`` batches of whole groups of an integer ``key``, and the groups' offsets.
 
-    Many small groups share one call. The caller must bound the size of a group. Give ``tasks``
-    where the work is far greater than the size of the rows suggests.
+    Many small groups share one call. The caller must bound the size of a group. If the keys
+    count ``groups`` groups of like size from 0, saying so deals them out evenly in turn.
     """
 
     def grouped(batches):
@@ -91,15 +91,14 @@ def map_groups(
             yield from work(batch, ragged.run_offsets(batch[key].to_numpy()))
 
     grouped.__name__ = work.__name__
-    dealt = rows.repartition(tasks, key) if tasks else rows.repartition(key)
+    if groups is None:
+        dealt = rows.repartition(key)
+    else:
+        tasks = min(groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+        dealt = rows.repartitionById(tasks, (F.col(key) % tasks).cast("int"))
     return map_batches(dealt.sortWithinPartitions(key), grouped, schema)
 
 
-def shuffle_tasks(rows: DataFrame, groups: int) -> int:
-    """The session's number of shuffle partitions, or fewer if most would stay empty."""
-    return max(1, min(2 * groups, int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))))
-
-
 def _bound_batches(rows: DataFrame) -> None:
     """Limit the size of the session's Arrow batches, unless the user has chosen one."""
     if rows.sparkSession.conf.get(_BATCH_BYTES_SETTING, None) is None:

@@ -16,14 +16,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.errors import ValidationError
 from gaugeflow.llm import ragged
-from gaugeflow.llm.batches import (
-    Columns,
-    map_batches,
-    map_groups,
-    shuffle_tasks,
-    text_slices,
-    unused_name,
-)
+from gaugeflow.llm.batches import Columns, map_batches, map_groups, text_slices, unused_name
 from gaugeflow.llm.bins import assign_bins
 from gaugeflow.llm.staging import lasting_table
 from gaugeflow.llm.tokens import Encoder, TokenizerFile
@@ -101,7 +94,7 @@ def pack_pieces(
     lot = F.pmod(F.xxhash64(row), F.lit(lots))
     dealt = numbered.where(length < capacity).select(row, length, lot).toDF("row", "length", "lot")
     schema = "row long, sequence_id long, offset long"
-    places = map_groups(dealt, "lot", pack_lots, schema, shuffle_tasks(dealt, lots))
+    places = map_groups(dealt, "lot", pack_lots, schema, groups=lots)
     alone = {"sequence_id": F.coalesce("sequence_id", row), "offset": F.zeroifnull("offset")}
     placed = numbered.join(places.withColumnRenamed("row", row), row, "left")
     return placed.withColumns(alone).drop(row)

@@ -23,7 +23,6 @@ from gaugeflow.llm.batches import (
     annotate,
     map_batches,
     map_groups,
-    shuffle_tasks,
     text_slices,
     unused_name,
 )
@@ -139,7 +138,7 @@ def _automata(reference: DataFrame, shards: int) -> DataFrame:
 
     rows = reference.select("shard", "doc_id", "passage")
     schema = f"shard long, {automaton.SCHEMA}"
-    return map_groups(rows, "shard", build_automata, schema, shuffle_tasks(rows, shards))
+    return map_groups(rows, "shard", build_automata, schema, groups=shards)
 
 
 def _matches(

@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.llm import blocks, ragged
-from gaugeflow.llm.batches import Columns, map_batches, map_groups, shuffle_tasks, text_slices
+from gaugeflow.llm.batches import Columns, map_batches, map_groups, text_slices
 from gaugeflow.llm.words import Words, scramble
 
 # A document's windows are counted off into segments of this many.
@@ -78,8 +78,7 @@ def _exchange(messages: DataFrame, bits: int, open_bits: int | None) -> DataFram
             postings = np.concatenate([blocks.unpack(block, 3) for block in packed], axis=1)
             yield from _sift(postings, int(buckets[start]), bits, open_bits)
 
-    tasks = shuffle_tasks(messages, 1 << bits)
-    return map_groups(messages, "bucket", sift_buckets, _MESSAGES, tasks)
+    return map_groups(messages, "bucket", sift_buckets, _MESSAGES, groups=1 << bits)
 
 
 def _sift(postings: np.ndarray, bucket: int, bits: int, open_bits: int | None) -> Iterator[Columns]:
