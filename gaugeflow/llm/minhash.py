@@ -132,7 +132,7 @@ def _links(
         sets = with_component(prefixes, groups, "doc_id")
         affordable, before = _COMPARISONS_PER_PASS * documents, work
     trials = staging.table(_merged(sets, lists, rule))
-    return [*links, _confirmed(trials, texts, rule)]
+    return [*links, staging.table(_confirmed(trials, texts, rule))]
 
 
 def _open_lists(sets: DataFrame, tile_side: int, seed: int) -> DataFrame:
