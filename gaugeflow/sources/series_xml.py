@@ -36,16 +36,29 @@ _LAST_DATE = "9999-12-31"
 def parse_replies(replies: DataFrame) -> DataFrame:
     """One row per reply and ``datetime``, with the last readable ``value`` given for it.
 
-    Every reply yields at least one row; rows with a null ``datetime`` only stand for the reply.
-    A failed reply has just that row, with its ``reject_reason``, and it alone keeps its
-    ``payload``. Copies of a reply count once.
+    A reply without readings yields one row with a null ``datetime``, which only stands for it. For
+    a failed reply that row has the ``reject_reason``, and it alone keeps its ``payload``. Copies of
+    a reply count once. Each reply is settled where it is read, so one row per reply is shuffled.
     """
     candidates = _daily_candidates(replies).unionByName(_telemetry_candidates(replies))
-    is_readable = F.col("value").isNotNull()
+
+    def numbered(reading: Column, position: Column) -> Column:
+        return F.struct(reading["datetime"], position.alias("position"), reading["value"])
+
+    def is_readable(reading: Column) -> Column:
+        return reading["datetime"].isNotNull() & reading["value"].isNotNull()
+
+    def is_last(reading: Column, place: Column) -> Column:
+        return ~reading["datetime"].eqNullSafe(F.get("in_order", place + 1)["datetime"])
+
+    in_order = F.sort_array(F.transform(F.filter("candidates", is_readable), numbered))
     return (
-        candidates.groupBy(*_REPLY, "datetime")
-        .agg(F.max_by("value", F.when(is_readable, F.col("position"))).alias("value"))
-        .withColumn("datetime", F.when(is_readable, F.col("datetime")))
+        candidates.select(*_REPLY, in_order.alias("in_order"))
+        .select(*_REPLY, F.filter("in_order", is_last).alias("readings"))
+        .groupBy(*_REPLY)
+        .agg(F.max("readings").alias("readings"))
+        .select(*_REPLY, F.inline_outer("readings"))
+        .drop("position")
     )
 
 
@@ -142,7 +155,7 @@ def _prefixed_field(suffix: str) -> Column:
 
 
 def _month_records(replies: DataFrame) -> DataFrame:
-    """The month records of daily replies.
+    """Daily replies with their month ``records``.
 
     A reply with an undated record or an unexpected value tag gives none. That is an error unless
     even its first record is undated, which is how the service says that it has nothing.
@@ -157,32 +170,36 @@ def _month_records(replies: DataFrame) -> DataFrame:
     )
     judged = _judge(answers, F.col("refused") & has_xml_field(first, TIME_TAG), "bad_record")
     usable = F.when(~F.col("refused"), F.col("records"))
-    return judged.select(*_REPLY, "tag", F.posexplode_outer(usable).alias("record_no", "record"))
+    return judged.select(*_REPLY, "tag", usable.alias("records"))
+
+
+def _reading(datetime: Column, text: Column) -> Column:
+    return F.struct(datetime.alias("datetime"), to_number(text).alias("value"))
 
 
 def _daily_candidates(replies: DataFrame) -> DataFrame:
     day_field = _prefixed_field("[0-9]++")
-    # Fields are listed backwards, so that the first match of a repeated tag is its last text.
-    fields = (
-        _month_records(replies)
-        .select(
-            *_REPLY,
-            "record_no",
-            to_timestamp(xml_field("record", TIME_TAG)).alias("month"),
-            F.reverse(F.regexp_extract_all("record", day_field, 2)).alias("days"),
-            F.reverse(F.regexp_extract_all("record", day_field, 3)).alias("texts"),
+
+    def fields(record: Column) -> Column:
+        # Fields are listed backwards, so that the first match of a repeated tag is its last text.
+        return F.struct(
+            to_timestamp(xml_field(record, TIME_TAG)).alias("start"),
+            F.reverse(F.regexp_extract_all(record, day_field, 2)).alias("days"),
+            F.reverse(F.regexp_extract_all(record, day_field, 3)).alias("texts"),
         )
-        .select("*", F.posexplode_outer("days").alias("from_end", "day"))
-        .where(F.array_position("days", F.col("day")).eqNullSafe(F.col("from_end") + 1))
-    )
-    offset = F.col("day").try_cast("int") - 1
-    on_calendar = offset <= F.datediff(F.lit(_LAST_DATE), date_of("month"))
-    return fields.select(
-        *_REPLY,
-        (F.shiftleft(F.col("record_no").cast("long"), 32) - F.col("from_end")).alias("position"),
-        F.when(on_calendar, F.col("month") + F.make_dt_interval(offset)).alias("datetime"),
-        to_number(F.get("texts", F.col("from_end"))).alias("value"),
-    )
+
+    def readings(month: Column) -> Column:
+        def of_day(day: Column, from_end: Column) -> Column:
+            offset = day.try_cast("int") - 1
+            counts = F.array_position(month["days"], day) == from_end + 1
+            on_calendar = offset <= F.datediff(F.lit(_LAST_DATE), month["start"].cast("date"))
+            datetime = F.when(counts & on_calendar, month["start"] + F.make_dt_interval(offset))
+            return _reading(datetime, F.get(month["texts"], from_end))
+
+        return F.reverse(F.transform(month["days"], of_day))
+
+    candidates = F.flatten(F.transform(F.transform("records", fields), readings))
+    return _month_records(replies).select(*_REPLY, candidates.alias("candidates"))
 
 
 def _telemetry_candidates(replies: DataFrame) -> DataFrame:
@@ -190,16 +207,11 @@ def _telemetry_candidates(replies: DataFrame) -> DataFrame:
     split = F.arrow_udf(_split_documents, "array<struct<time string, value string>>")
     answers = _answers(replies, TELEMETRY_METHOD, TELEMETRY_TAGS)
     answers = answers.withColumn("records", split("xml", "tag"))
-    return (
-        _judge(answers, F.col("records").isNull(), "malformed_xml")
-        .select(*_REPLY, F.posexplode_outer("records").alias("position", "record"))
-        .select(
-            *_REPLY,
-            F.col("position").cast("long"),
-            to_timestamp(F.col("record.time")).alias("datetime"),
-            to_number(F.col("record.value")).alias("value"),
-        )
+    judged = _judge(answers, F.col("records").isNull(), "malformed_xml")
+    candidates = F.transform(
+        "records", lambda record: _reading(to_timestamp(record["time"]), record["value"])
     )
+    return judged.select(*_REPLY, candidates.alias("candidates"))
 
 
 def _split_documents(payloads: pa.Array, tags: pa.Array) -> pa.Array:
