@@ -16,6 +16,7 @@ from uuid import NAMESPACE_URL, uuid5
 from pyspark.sql import DataFrame
 
 from gaugeflow.llm.archive_files import records_of, split_http
+from gaugeflow.llm.cursor import ByteStream, Cursor
 
 RECORDS = (
     "archive string, position long, arc_version int, record_id string, record_type string,"
@@ -36,7 +37,7 @@ _HEADER_LINES = {
     2: re.compile(b"(?m)^" + _LEADING_FIELDS + _VERSION_2_FIELDS + _LENGTH),
 }
 _FILE_HEADER = re.compile(rb"filedesc://[^\n]*\n(?P<version>\d{1,9}) ")
-_BLANK_LINES = re.compile(rb"[\r\n]*")
+_BLANK_LINES = re.compile(rb"[\r\n]+")
 
 
 def read_arc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
@@ -55,37 +56,45 @@ def read_arc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
     return records_of(archives, parse_arc, RECORDS, payloads)
 
 
-def parse_arc(file_name: str, data: bytes) -> Iterator[dict]:
+def parse_arc(file_name: str, data: ByteStream) -> Iterator[dict]:
     """The rows of `read_arc` for one file."""
-    version, position = None, 0
-    while (position := _BLANK_LINES.match(data, position).end()) < len(data):
-        place = {"position": position}
-        if described := _FILE_HEADER.match(data, position):
+    cursor, version = Cursor(data), None
+    while not cursor.at_end():
+        if blank := cursor.match(_BLANK_LINES):
+            cursor.skip(len(blank[0]))
+            continue
+        place = {"position": cursor.position}
+        if described := cursor.match(_FILE_HEADER):
             version = int(described["version"])
         if version not in _HEADER_LINES:
             yield place | {"reject_reason": "unknown_version"}
-            following = _FILE_HEADER.search(data, position + 1)
-        else:
-            header = _HEADER_LINES[version].match(data, position)
-            if not (fault := _fault(header, data, bool(described))):
-                position = header.end() + int(header["length"])
-                yield place | _record(file_name, version, header, data[header.end() : position])
-                continue
+            cursor.skip_to_next(_FILE_HEADER)
+            continue
+        header = cursor.match(_HEADER_LINES[version])
+        if fault := _fault(header, cursor, bool(described)):
             yield place | {"reject_reason": fault}
-            following = _HEADER_LINES[version].search(data, position + 1)
-        position = following.start() if following else len(data)
+            cursor.skip_to_next(_HEADER_LINES[version])
+        else:
+            block = cursor.peek(len(header[0]), _record_size(header))
+            yield place | _record(f"{file_name} {cursor.position}", version, header, block)
+            cursor.skip(_record_size(header))
+
+
+def _record_size(header: re.Match) -> int:
+    return len(header[0]) + int(header["length"])
 
 
-def _fault(header: re.Match | None, data: bytes, describes_file: bool) -> str | None:
+def _fault(header: re.Match | None, cursor: Cursor, describes_file: bool) -> str | None:
     if header is None:
         return "bad_header_line"
     if _capture_time(header["date"]) is None:
         return "bad_date"
-    end = header.end() + int(header["length"])
-    if end > len(data):
+    end = _record_size(header)
+    last, following = cursor.peek(end - 1, end), cursor.peek(end, end + 1)
+    if not last:
         return "cut_off"
     # Writers disagree on whether a file description's length counts the line feed after it.
-    closed = data[end : end + 1] in b"\r\n" or (describes_file and data[end - 1] == ord("\n"))
+    closed = following in b"\r\n" or (describes_file and last == b"\n")
     return None if closed else "wrong_length"
 
 
@@ -97,11 +106,11 @@ def _capture_time(digits: bytes) -> datetime | None:
         return None
 
 
-def _record(file_name: str, version: int, header: re.Match, block: bytes) -> dict:
+def _record(origin: str, version: int, header: re.Match, block: bytes) -> dict:
     url, address, date, content_type = map(_text, header.group("url", "ip", "date", "type"))
     http_header, payload = split_http(block)
     digest = sha1(payload).hexdigest()
-    identity = f"{file_name} {header.start()} {url} {date} {digest}"
+    identity = f"{origin} {url} {date} {digest}"
     other_type = "warcinfo" if url.startswith("filedesc:") else "resource"
     return {
         "arc_version": version,

@@ -8,33 +8,52 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.batches import Columns, map_batches
+from gaugeflow.llm.cursor import ByteStream
 from gaugeflow.sources.folders import glob, hadoop_path
 
 _GZIP_MAGIC = b"\x1f\x8b"
 _GZIP_FORMAT = 31
 _READ_BYTES = 1 << 14
+_HELD_MEMBER_BYTES = 4 << 20
 _BATCH_BYTES = 4 << 20
 _RECORD_BYTES = 1000
 
 
 def read_archives(spark: SparkSession, path: str) -> DataFrame:
-    """The ``path`` and ``content`` of the files at a path or pattern. A task holds a whole file."""
+    """The ``path`` and ``content`` of the files at a path or pattern, as they are stored."""
     return spark.read.format("binaryFile").load(path).select("path", "content")
 
 
 def records_of(
-    archives: DataFrame, parse: Callable[[str, bytes], Iterator[dict]], schema: str, payloads: bool
+    archives: DataFrame,
+    parse: Callable[[str, ByteStream], Iterator[dict]],
+    schema: str,
+    payloads: bool,
 ) -> DataFrame:
-    """The records that ``parse`` finds in each file's name and inflated bytes, by ``archive``."""
+    """The records that ``parse`` finds in each file's name and inflated bytes, by ``archive``.
+
+    A task holds a file as it is stored, and inflates it only a few megabytes past the record that
+    is being read.
+    """
+
+    def parse_file(path: str | None, content: bytes) -> Iterator[dict]:
+        intact = True
+
+        def sound_pieces():
+            nonlocal intact
+            for piece in inflate(content):
+                intact &= piece is not None
+                yield piece or b""
+
+        yield from parse((path or "").rpartition("/")[2], sound_pieces())
+        if not intact:
+            yield {"position": 0, "reject_reason": "damaged_gzip"}
 
     def parse_archives(batches):
         held, size = [], 0
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                data, intact = inflate(content.as_py() or b"")
-                if not intact:
-                    held.append({"archive": path, "position": 0, "reject_reason": "damaged_gzip"})
-                for record in parse((path or "").rpartition("/")[2], data):
+                for record in parse_file(path, content.as_py() or b""):
                     payload = record.get("payload") if payloads else None
                     held.append(record | {"archive": path, "payload": payload})
                     size += _RECORD_BYTES + len(payload or b"")
@@ -47,12 +66,28 @@ def records_of(
     return map_batches(archives.select("path", "content"), parse_archives, schema)
 
 
-def inflate(content: bytes) -> tuple[bytes, bool]:
-    """A plain or gzipped file's bytes, and whether it is intact. Damaged members are left out."""
+def inflate(content: bytes) -> Iterator[bytes | None]:
+    """A plain or gzipped file's bytes, piece by piece.
+
+    A damaged member gives just a None, and the next magic number is tried. A member too large to
+    hold is inflated twice: once to check it, and once to hand it on.
+    """
     if not content.startswith(_GZIP_MAGIC):
-        return content, True
-    members = list(_members(content))
-    return b"".join(filter(None, members)), None not in members
+        yield content
+        return
+    start = 0
+    while 0 <= start < len(content):
+        member, held, size = _Member(content, start), [], 0
+        for piece in member.pieces():
+            size += len(piece)
+            if size <= _HELD_MEMBER_BYTES:
+                held.append(piece)
+        if member.end is None:
+            yield None
+            start = content.find(_GZIP_MAGIC, start + 1)
+        else:
+            yield from held if size <= _HELD_MEMBER_BYTES else member.pieces()
+            start = member.end
 
 
 def gzip_member(record: bytes) -> bytes:
@@ -101,20 +136,22 @@ def _columns(records: list[dict]) -> Columns:
     return {name: [record.get(name) for record in records] for name in set().union(*records)}
 
 
-def _members(content: bytes) -> Iterator[bytes | None]:
-    """Each member's bytes. A damaged one gives None, and the next magic number is tried."""
-    start = 0
-    while 0 <= start < len(content):
-        inflater, pieces, end = zlib.decompressobj(_GZIP_FORMAT), [], start
-        try:
-            while not inflater.eof and end < len(content):
-                pieces.append(inflater.decompress(content[end : end + _READ_BYTES]))
-                end = min(end + _READ_BYTES, len(content))
-        except zlib.error:
-            pieces.clear()
-        if inflater.eof:
-            yield b"".join(pieces)
-            start = end - len(inflater.unused_data)
-        else:
-            yield None
-            start = content.find(_GZIP_MAGIC, start + 1)
+class _Member:
+    """The gzip member at a place in a file. It gets an ``end`` once it has inflated soundly."""
+
+    def __init__(self, content: bytes, start: int) -> None:
+        self._content, self._start = content, start
+        self.end: int | None = None
+
+    def pieces(self) -> Iterator[bytes]:
+        """Its inflated bytes, up to any damage."""
+        inflater = zlib.decompressobj(_GZIP_FORMAT)
+        for place in range(self._start, len(self._content), _READ_BYTES):
+            stored = self._content[place : place + _READ_BYTES]
+            try:
+                yield inflater.decompress(stored)
+            except zlib.error:
+                return
+            if inflater.eof:
+                self.end = place + len(stored) - len(inflater.unused_data)
+                return

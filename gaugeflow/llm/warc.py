@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm.arc import read_arc
 from gaugeflow.llm.archive_files import gzip_member, records_of, split_http, write_members
 from gaugeflow.llm.batches import map_batches, text_slices
+from gaugeflow.llm.cursor import ByteStream, Cursor
 from gaugeflow.llm.staging import Staging, lasting_table
 from gaugeflow.operators.joins import lookup
 
@@ -125,22 +126,21 @@ def render_record(record: dict) -> bytes:
     return f"WARC/1.1\r\n{''.join(lines)}\r\n".encode() + block + _RECORD_END
 
 
-def parse_warc(_file_name: str, data: bytes) -> Iterator[dict]:
+def parse_warc(_file_name: str, data: ByteStream) -> Iterator[dict]:
     """The rows of `read_warc` for one file."""
-    position = 0
-    while position < len(data):
-        place = {"position": position}
-        head = _HEAD.match(data, position)
+    cursor = Cursor(data)
+    while not cursor.at_end():
+        place = {"position": cursor.position}
+        head = cursor.match(_HEAD)
         fields = _fields(head["fields"]) if head else {}
         length = fields.get("content-length", "")
-        end = head.end() + int(length) if length.isdecimal() and len(length) < 16 else None
-        if end is None or not data.startswith(_RECORD_END, end):
+        end = len(head[0]) + int(length) if length.isdecimal() and len(length) < 16 else None
+        if end is None or cursor.peek(end, end + len(_RECORD_END)) != _RECORD_END:
             yield place | {"reject_reason": "bad_header" if end is None else "wrong_length"}
-            following = _RECORD_START.search(data, position + 1)
-            position = following.start() if following else len(data)
+            cursor.skip_to_next(_RECORD_START)
         else:
-            yield place | _record(fields, data[head.end() : end])
-            position = end + len(_RECORD_END)
+            yield place | _record(fields, cursor.peek(len(head[0]), end))
+            cursor.skip(end + len(_RECORD_END))
 
 
 def _compress_records(batches):
