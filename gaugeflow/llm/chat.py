@@ -51,16 +51,19 @@ def rotate_perspectives(
     """Render each conversation once for every participant, with that one as the assistant.
 
     ``turns`` has ``conv_id``, ``turn``, ``text`` and the column named by ``speaker``; others are
-    ignored. A conversation of over ``max_turns`` turns is cut into consecutive parts, and no turn
-    is lost. Each participant who speaks in a part gives one row of ``conv_id``, ``part`` (from 0),
+    ignored. Each participant gets the whole dialogue, in rows of ``conv_id``, ``part`` (from 0),
     ``assistant``, ``messages`` (``role``, ``name``, ``content``), the rendered ``text``, and
-    ``loss_spans``: the half-open ranges of code points that hold the assistant's content and
-    closing marker.
+    ``loss_spans``: the half-open ranges of code points in that row's text that hold the assistant's
+    content and closing marker.
+
+    ``max_turns`` only bounds the size of a row. Parts are chunks of one example, not examples of
+    their own: every participant gets all of them, also those in which they are silent, and in order
+    of ``part`` they concatenate to the uncut rendering.
 
     System speakers keep the role ``system``. A null speaker is a user named ``unknown``. Neither is
-    a participant, so a part with no one else gives no row. A null text is empty. Turns are ordered
-    by number, null last, then by speaker and text, and repeated rows count once. The rows without a
-    ``conv_id`` form one conversation. An empty table gives an empty one.
+    a participant, so a conversation with no one else gives no row. A null text is empty. Turns are
+    ordered by number, null last, then by speaker and text, and repeated rows count once. The rows
+    without a ``conv_id`` form one conversation. An empty table gives an empty one.
     """
     if max_turns < 1:
         raise ValueError("max_turns must be at least 1")
@@ -72,14 +75,9 @@ def rotate_perspectives(
     )
     # Inside a struct, a null id joins like any other.
     rows = turns.select(F.struct("conv_id").alias("key"), said.alias("said"))
-    speakers = F.array_distinct(F.array_compact("dialogue.speaker"))
-    participants = F.filter(speakers, lambda name: ~name.isin(*system_speakers))
     messages = F.transform("dialogue", lambda turn: _message(turn, system_speakers, template))
     return (
-        _with_parts(rows, max_turns)
-        .groupBy("key", "part")
-        .agg(F.sort_array(F.collect_set("said")).alias("dialogue"))
-        .withColumn("assistant", F.explode(participants))
+        _perspectives(rows, system_speakers, max_turns)
         .select("key.conv_id", "part", "assistant", messages.alias("messages"))
         .withColumns(_rendering(template))
     )
@@ -113,11 +111,22 @@ def with_token_masks(examples: DataFrame, *, tokenizer_path: str | None = None)
     return annotate(examples, tokenize, schema, F.make_valid_utf8("text"), F.col("loss_spans"))
 
 
-def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
-    """Add each turn's ``part``. Only the turns of long conversations need to be numbered."""
+def _perspectives(rows: DataFrame, system_speakers: Sequence[str], max_turns: int) -> DataFrame:
+    """The ``dialogue`` of every ``part``, once for each ``assistant`` of its whole conversation."""
+
+    def takes_part(name: Column) -> Column:
+        return name.isNotNull() & ~name.isin(*system_speakers)
+
+    dialogue = F.sort_array(F.collect_set("said")).alias("dialogue")
     lengths = rows.groupBy("key").count()
     long_ones = lasting_table(lengths.where(F.col("count") > max_turns).select("key"))
-    short = lookup(rows, long_ones, ["key"], "left_anti", spread_by=["said"])
+    present = F.filter(F.array_distinct("dialogue.speaker"), takes_part)
+    short = (
+        lookup(rows, long_ones, ["key"], "left_anti", spread_by=["said"])
+        .groupBy("key")
+        .agg(dialogue)
+        .select("*", F.lit(0).alias("part"), F.explode(present).alias("assistant"))
+    )
     # Sorted ranges split even one huge conversation evenly; their sizes then give its positions.
     ordered = lasting_table(
         lookup(rows, long_ones, ["key"], "left_semi", spread_by=["said"])
@@ -125,6 +134,14 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
         .orderBy("key", "said")
         .withColumns({"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()})
     )
+    speakers = ordered.select("key", F.col("said.speaker").alias("assistant"))
+    participants = speakers.where(takes_part(F.col("assistant"))).distinct()
+    parts = _with_parts(ordered, max_turns).groupBy("key", "part").agg(dialogue)
+    return lookup(parts, participants, ["key"], spread_by=["part"]).unionByName(short)
+
+
+def _with_parts(ordered: DataFrame, max_turns: int) -> DataFrame:
+    """Add each turn's ``part``, from its sorted ``range`` and its ``row`` in that."""
     earlier = F.sum("turns").over(Window.partitionBy("key").orderBy("range")) - F.col("turns")
     shifts = (
         ordered.groupBy("key", "range")
@@ -133,7 +150,7 @@ def _with_parts(rows: DataFrame, max_turns: int) -> DataFrame:
     )
     numbered = lookup(ordered, shifts, ["key", "range"], spread_by=["row"], salts=2)
     part = F.floor((F.col("row") + F.col("shift")) / max_turns).alias("part")
-    return numbered.select("key", "said", part).unionByName(short.withColumn("part", F.lit(0)))
+    return numbered.select("key", "said", part)
 
 
 def _message(turn: Column, system_speakers: Sequence[str], template: ChatTemplate) -> Column:
