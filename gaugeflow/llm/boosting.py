@@ -44,6 +44,7 @@ def fit_forest(
     labels: np.ndarray,
     directions: np.ndarray,
     *,
+    weights: np.ndarray | None = None,
     trees: int = 60,
     depth: int = 4,
     learning_rate: float = 0.2,
@@ -51,15 +52,17 @@ def fit_forest(
     """Boost trees on the logistic loss. Without rows, every prediction is one half.
 
     The prediction never falls as a feature with direction 1 grows, and never rises as one with
-    direction -1 does; 0 leaves a feature free.
+    direction -1 does; 0 leaves a feature free. ``weights`` scale each row's loss, by default by 1.
     """
-    base = float(np.log((labels.sum() + 1) / (len(labels) - labels.sum() + 1)))
+    weights = np.ones(len(labels)) if weights is None else weights
+    base = float(np.log((weights @ labels + 1) / (weights @ (1 - labels) + 1)))
     grower = _Grower(features, directions, learning_rate)
     margins = np.full(len(labels), base)
     roots = []
     for _ in range(trees):
         chances = sigmoid(margins)
-        roots.append(grower.grow(chances - labels, chances * (1 - chances), depth, margins))
+        slopes, curves = weights * (chances - labels), weights * chances * (1 - chances)
+        roots.append(grower.grow(slopes, curves, depth, margins))
     return Forest(base, depth, np.array(roots), *map(np.array, zip(*grower.nodes)))
 
 

@@ -12,8 +12,11 @@ from gaugeflow.llm.sampling import bounded_sample, uniform
 
 def labelled_statistics(
     docs: DataFrame, labels: DataFrame, max_rows: int
-) -> tuple[np.ndarray, np.ndarray]:
-    """The features and the ``quality``, 0 or 1, of at most ``max_rows`` labelled documents."""
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The features, ``quality`` (0 or 1) and weights of at most ``max_rows`` labelled documents.
+
+    Each class is thinned at its own rate. The weights average 1 and restore the classes' balance.
+    """
     known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
     label = F.col("quality").cast("int").alias("label")
     candidates = known.select("doc_id", label, uniform("doc_id").alias("draw"))
@@ -37,7 +40,8 @@ def _described(rows: DataFrame) -> DataFrame:
     return annotate(rows, text_statistics.describe, "features array<double>", F.col("text"))
 
 
-def _arrays(sample: pa.RecordBatch | None) -> tuple[np.ndarray, np.ndarray]:
+def _arrays(sample: pa.RecordBatch | None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     if sample is None:
-        return np.empty((0, len(text_statistics.FEATURES))), np.empty(0, int)
-    return ragged.to_matrix(sample["features"]), sample["label"].to_numpy()
+        return np.empty((0, len(text_statistics.FEATURES))), np.empty(0, int), np.empty(0)
+    features, weights = ragged.to_matrix(sample["features"]), 1 / sample["rate"].to_numpy()
+    return features, sample["label"].to_numpy(), weights / weights.mean()

@@ -27,7 +27,7 @@ def fit_quality_classifier(
     trusted document the model scores every text one half.
     """
     labels = trusted.select("doc_id", F.lit(1).alias("quality"))
-    positives, _ = labelled_statistics(docs, labels, max_positives)
+    positives, *_ = labelled_statistics(docs, labels, max_positives)
     return fit_positive_unlabelled(positives, unlabelled_statistics(docs, max_unlabelled), prior)
 
 

@@ -48,11 +48,14 @@ def fit_quality_trees(
     feature grows) or -1 (it never rises). Other labels and null ids are ignored; a repeated label
     counts once, and a document with both labels counts for both. Without any usable label the
     trees score every text one half.
+
+    The sample is weighted to the balance of all labels, so a score means the same at every size.
     """
     if unknown := monotonic.keys() - set(FEATURES):
         raise ValueError(f"Unknown features: {sorted(unknown)}")
-    features, answers = labelled_statistics(docs, labels, max_rows)
-    return fit_forest(features, answers, np.array([monotonic.get(name, 0) for name in FEATURES]))
+    features, answers, weights = labelled_statistics(docs, labels, max_rows)
+    directions = np.array([monotonic.get(name, 0) for name in FEATURES])
+    return fit_forest(features, answers, directions, weights=weights)
 
 
 def apply_quality_rules(docs: DataFrame, trees: Forest, *, min_score: float = 0.5) -> DataFrame:

@@ -2,6 +2,7 @@
 
 from collections.abc import Callable
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,16 +29,21 @@ def bounded_sample(
     """Collect at most ``max_rows`` examples, about equally many per ``label``; None without rows.
 
     ``rows`` has a non-null ``label`` and a `uniform` ``draw``. They are thinned where they are
-    read, and ``describe`` then reduces the remaining ones to ``features`` of bounded size.
+    read, and ``describe`` then reduces the remaining ones to ``features`` of bounded size. An
+    example's ``rate`` is the chance that a row with its label had of being drawn.
     """
     counts = rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
     if len(counts) > MAX_CLASSES:
         raise ValidationError(f"Cannot learn more than {MAX_CLASSES} classes")
     if not counts:
         return None
-    labels = F.lit([label for label, _ in counts])
-    shares = F.lit([max_rows / len(counts) / count for _, count in counts])
-    thinned = rows.where(F.col("draw") <= F.map_from_arrays(labels, shares)[F.col("label")])
-    examples = describe(thinned).select("draw", "label", "features")
-    sample = examples.orderBy(*examples.columns).limit(max_rows).toArrow()
-    return next(filter(len, sample.combine_chunks().to_batches()), None)
+    shares = {label: max_rows / len(counts) / count for label, count in counts}
+    share = F.map_from_arrays(F.lit(list(shares)), F.lit(list(shares.values())))[F.col("label")]
+    examples = describe(rows.where(F.col("draw") <= share)).select("draw", "label", "features")
+    collected = examples.orderBy(*examples.columns).limit(max_rows).toArrow()
+    sample = next(filter(len, collected.combine_chunks().to_batches()), None)
+    if sample is None:
+        return None
+    highest_draw = sample["draw"][-1].as_py() if len(sample) == max_rows else 1.0
+    rates = np.minimum([shares[label] for label in sample["label"].to_pylist()], highest_draw)
+    return sample.append_column("rate", pa.array(rates))

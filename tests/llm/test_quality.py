@@ -96,6 +96,15 @@ def test_both_sides_of_the_base_rules_and_the_trees_verdict(spark, docs):
     )
 
 
+@pytest.mark.parametrize("max_rows", [400, 1500, 12_000])
+def test_a_tree_score_means_the_same_however_far_the_labels_are_thinned(spark, max_rows):
+    alike = spark.range(3500).select(F.col("id").alias("doc_id"), F.lit(prose(1, 60)).alias("text"))
+    labels = alike.select("doc_id", (F.col("doc_id") % 7 > 0).cast("int").alias("quality"))
+    trees = fit_quality_trees(alike, labels, max_rows=max_rows)
+    judged = apply_quality_rules(alike.limit(1), trees).first()
+    assert judged.tree_score == pytest.approx(6 / 7, abs=0.03)
+
+
 def test_the_classifier_scores_odd_rows(spark, docs):
     trusted = table(spark, "doc_id long", [(None,), (1,), *((n,) for n in range(200) if n % 5 > 2)])
     model = fit_quality_classifier(docs.withColumn("label", F.lit(3)), trusted)
