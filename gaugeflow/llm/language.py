@@ -1,13 +1,17 @@
 """Identify the language of texts, and reject those whose language stays in doubt."""
 
+from collections import defaultdict
+from functools import partial
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import Columns, annotate
+from gaugeflow.llm.batches import Columns, annotate, map_batches, text_slices
 from gaugeflow.llm.sampling import bounded_sample, uniform
-from gaugeflow.llm.subwords import SubwordModel, Subwords, fit_subword_model
+from gaugeflow.llm.staging import Staging
+from gaugeflow.llm.subwords import SubwordModel, Subwords, fit_on_excerpts, fit_subword_model
 
 UNDETERMINED = "und"
 
@@ -17,21 +21,31 @@ def fit_language_model(docs: DataFrame, *, max_rows: int = 8000) -> SubwordModel
 
     ``doc_id`` only decides which documents are drawn. Rows with a null language or without a letter
     teach nothing; if there are no others, the model knows no language.
+
+    Every step of training learns from a random excerpt of a whole drawn text. Tasks cut the
+    excerpts out, so the memory that training needs does not grow with the length of the texts.
     """
 
-    def excerpt(texts: pa.Array) -> Columns:
-        return {"features": Subwords(texts).examples()}
+    def count(texts: pa.Array) -> Columns:
+        return {"subwords": Subwords(texts).counts()}
 
     def describe(rows: DataFrame) -> DataFrame:
-        described = annotate(rows, excerpt, "features array<int>", F.make_valid_utf8("text"))
-        return described.where(F.size("features") > 0)
+        nonlocal drawn
+        valid = rows.withColumn("text", F.make_valid_utf8("text"))
+        counted = annotate(valid, count, "subwords long", F.col("text"))
+        lettered = counted.where(F.col("subwords") > 0)
+        drawn = staging.table(lettered.withColumn("digest", F.sha2("text", 256)))
+        return drawn.withColumn("features", F.struct("subwords", "digest"))
 
     labelled = docs.select("text", F.col("lang").alias("label"), uniform("doc_id").alias("draw"))
-    sample = bounded_sample(labelled.dropna(subset="label"), max_rows, describe)
-    if sample is None:
-        return fit_subword_model([], [])
-    examples = [example.values.to_numpy() for example in sample["features"]]
-    return fit_subword_model(examples, sample["label"].to_pylist())
+    drawn = None
+    with Staging() as staging:
+        sample = bounded_sample(labelled.dropna(subset="label"), max_rows, describe)
+        if sample is None:
+            return fit_subword_model([], [])
+        counts, digests = sample["features"].flatten()
+        read = partial(_read_excerpts, drawn, digests.to_pylist())
+        return fit_on_excerpts(counts.to_numpy(), sample["label"].to_pylist(), read)
 
 
 def identify_language(
@@ -63,3 +77,27 @@ def identify_language(
 
     schema = "lang_pred string, score double, rejected boolean"
     return annotate(docs, predict, schema, F.make_valid_utf8("text"))
+
+
+def _read_excerpts(
+    drawn: DataFrame, digests: list[str], wanted: list[tuple[int, int, int]]
+) -> list[np.ndarray]:
+    """A `subwords.ExcerptReader` for the ``drawn`` texts; ``digests`` names each row's text."""
+    cuts = defaultdict(list)
+    for number, (row, start, stop) in enumerate(wanted):
+        cuts[digests[row]].append((number, start, stop))
+
+    def cut_out(batches):
+        for batch in batches:
+            for part in text_slices(batch["text"]):
+                examples = Subwords(batch["text"][part]).examples()
+                found = {
+                    number: example.values[start:stop].to_numpy()
+                    for digest, example in zip(batch["digest"][part].to_pylist(), examples)
+                    for number, start, stop in cuts.get(digest, ())
+                }
+                yield {"number": list(found), "excerpt": list(found.values())}
+
+    texts = drawn.select("digest", "text").distinct()
+    excerpts = map_batches(texts, cut_out, "number int, excerpt array<int>").toArrow()
+    return [excerpt.values.to_numpy() for excerpt in excerpts.sort_by("number")["excerpt"]]

@@ -3,6 +3,7 @@
 See Joulin et al., *Bag of tricks for efficient text classification* (2016).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import product
 
@@ -15,10 +16,10 @@ from gaugeflow.llm import ragged
 MAX_LETTERS = 4
 BUCKET_BITS = 17
 DIMENSIONS = 16
-# A training example holds at most this many subwords, in runs from all over its text.
-EXAMPLE_SUBWORDS = 512
+# One step of training reads at most this many subwords, from anywhere in a text.
+EXCERPT_SUBWORDS = 512
 
-_RUN = 16
+_EXCERPTS_AT_ONCE = 20_000
 _PLACES_AT_ONCE = 1 << 15
 _HASH_FACTOR = np.uint32(2654435761)
 _MAX_STEPS = 20_000
@@ -28,6 +29,9 @@ _CALIBRATION_EVERY = 5
 _MIN_CALIBRATION_EXAMPLES = 20
 _LABEL_DOUBT = 0.002
 
+# Takes the row, start and stop of each excerpt, and gives their subwords in the same order.
+ExcerptReader = Callable[[list[tuple[int, int, int]]], list[np.ndarray]]
+
 
 class Subwords:
     """The hashed runs of one to four letters in a column of texts, word boundaries included.
@@ -69,14 +73,8 @@ class Subwords:
         return sums
 
     def examples(self) -> pa.Array:
-        """Each text's training example: all its subwords, or evenly spaced runs of them."""
-        found = self.buckets.T[self.buckets.T > 0]
-        counts = self.counts()
-        taken = np.minimum(counts, EXAMPLE_SUBWORDS)
-        places = ragged.ranges(np.zeros_like(taken), taken)
-        skipped = np.repeat(counts - taken, taken) * (places // _RUN) // (EXAMPLE_SUBWORDS // _RUN)
-        chosen = np.repeat(ragged.offsets_of(counts)[:-1], taken) + places + skipped
-        return ragged.to_lists(found[chosen], ragged.offsets_of(taken))
+        """Each text's training example: all its subwords, in order of their places."""
+        return ragged.to_lists(self.buckets.T[self.buckets.T > 0], ragged.offsets_of(self.counts()))
 
 
 @dataclass(frozen=True)
@@ -107,7 +105,18 @@ class SubwordModel:
 
 
 def fit_subword_model(examples: list[np.ndarray], labels: list[str], seed: int = 0) -> SubwordModel:
-    """Train on `Subwords.examples`, none of them empty.
+    """Train on `Subwords.examples` that are held in memory, none of them empty."""
+
+    def read(wanted: list[tuple[int, int, int]]) -> list[np.ndarray]:
+        return [examples[row][start:stop] for row, start, stop in wanted]
+
+    return fit_on_excerpts(np.array(list(map(len, examples)), int), labels, read, seed)
+
+
+def fit_on_excerpts(
+    counts: np.ndarray, labels: list[str], read: ExcerptReader, seed: int = 0
+) -> SubwordModel:
+    """Train on texts of ``counts`` subwords, none 0. Each step draws its excerpt from a whole text.
 
     Every fifth example of each class is set aside to calibrate the probabilities, unless there are
     too few for that to be worth it.
@@ -122,15 +131,18 @@ def fit_subword_model(examples: list[np.ndarray], labels: list[str], seed: int =
 
     def excerpts(rows: np.ndarray, count: int):
         """Random examples, each cut to a random length so that short texts are learned as well."""
-        for row in random.choice(rows, count):
-            length = min(len(examples[row]), EXAMPLE_SUBWORDS >> random.integers(6))
-            start = random.integers(len(examples[row]) - length + 1)
-            yield examples[row][start : start + length], answers[row]
+        for done in range(0, count, _EXCERPTS_AT_ONCE):
+            chosen = random.choice(rows, min(_EXCERPTS_AT_ONCE, count - done))
+            longest = EXCERPT_SUBWORDS >> random.integers(6, size=len(chosen))
+            lengths = np.minimum(counts[chosen], longest)
+            starts = random.integers(counts[chosen] - lengths + 1)
+            wanted = zip(chosen.tolist(), starts.tolist(), (starts + lengths).tolist())
+            yield from zip(read(list(wanted)), answers[chosen], strict=True)
 
     # Subwords that training never meets keep a zero embedding, so unknown scripts favour no class.
     embeddings = np.zeros(((1 << BUCKET_BITS) + 1, DIMENSIONS), np.float32)
     output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(classes))).astype(np.float32)
-    steps = min(_MAX_STEPS * max(1, len(classes) // 10), _EPOCHS * len(examples))
+    steps = min(_MAX_STEPS * max(1, len(classes) // 10), _EPOCHS * len(labels))
     for step, (buckets, answer) in enumerate(excerpts(np.flatnonzero(~aside), steps)):
         _descend(embeddings, output, buckets, answer, 1 - step / steps)
     if not aside.any():
@@ -168,7 +180,7 @@ def _calibration(scores: np.ndarray, counts: np.ndarray, answers: np.ndarray) ->
 
 
 def _calibrated(scores: np.ndarray, counts: np.ndarray, sharpness: float, power: float):
-    evidence = np.minimum(counts / EXAMPLE_SUBWORDS, 1)
+    evidence = np.minimum(counts / EXCERPT_SUBWORDS, 1)
     return _softmax(scores * (sharpness * evidence**power)[:, None])
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import queries
 from gaugeflow.llm.language import fit_language_model, identify_language
-from gaugeflow.llm.subwords import EXAMPLE_SUBWORDS, Subwords, fit_subword_model
+from gaugeflow.llm.subwords import Subwords, fit_subword_model
 from tests.helpers import rows_of
 from tests.llm.corpus import table
 
@@ -28,7 +28,7 @@ def test_subwords_ignore_case_and_stay_inside_words():
     examples = subwords.examples().to_pylist()
     assert subwords.counts().tolist() == [8, 8, 16, 16, 0, 0, 4000]
     assert examples[0] == examples[1] and sorted(examples[2]) == sorted(examples[3])
-    assert len(examples[6]) == EXAMPLE_SUBWORDS and set(examples[6]) == set(examples[0])
+    assert examples[6] == examples[0] * 500
 
 
 def test_scores_are_calibrated_on_texts_too_short_to_be_sure_of():
@@ -59,6 +59,17 @@ def test_odd_rows_are_judged_on_their_whole_text(spark):
     assert judged[6].lang_pred in model.classes
 
 
+def test_training_reaches_every_stretch_of_a_long_text(spark):
+    # Two made-up languages, each one long text in which no word occurs twice.
+    words = [chr(0x4E00 + n) * 2 for n in range(1000)]
+    texts = {"aa": " ".join(words[:500]), "bb": " ".join(words[500:])}
+    lessons = [(n, texts[lang], lang) for n, lang in enumerate(list(texts) * 20)]
+    model, alone = fit_language_model(table(spark, SCHEMA, lessons)), Subwords(pa.array(words))
+    assert model.embeddings[alone.examples().values.to_numpy()].any(axis=1).mean() > 0.99
+    guesses = model.probabilities(alone, alone.counts()).argmax(axis=1)
+    assert (guesses == np.arange(1000) // 500).mean() > 0.98
+
+
 def test_a_model_without_examples_rejects_everything(spark):
     nothing = table(spark, SCHEMA, [])
     model = fit_language_model(nothing)
