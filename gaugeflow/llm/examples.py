@@ -1,4 +1,4 @@
-"""Bounded samples of document statistics for the quality models to learn from."""
+"""Document statistics for the quality models to learn from."""
 
 import numpy as np
 import pyarrow as pa
@@ -29,11 +29,11 @@ def labelled_statistics(
     return _arrays(bounded_sample(candidates, max_rows, describe))
 
 
-def unlabelled_statistics(docs: DataFrame, max_rows: int) -> np.ndarray:
-    """The features of at most ``max_rows`` documents, drawn evenly from all."""
-    draw = uniform(F.lit("unlabelled"), "doc_id").alias("draw")
-    candidates = docs.select("text", F.lit(0).alias("label"), draw)
-    return _arrays(bounded_sample(candidates, max_rows, _described))[0]
+def unlabelled_statistics(docs: DataFrame) -> DataFrame:
+    """The ``features`` of every document, followed by the half, 0 or 1, that it is dealt to."""
+    half = (uniform(F.lit("half"), "doc_id", "features") < 0.5).cast("double")
+    described = _described(docs.select("doc_id", "text"))
+    return described.select(F.array_append("features", half).alias("features"))
 
 
 def _described(rows: DataFrame) -> DataFrame:

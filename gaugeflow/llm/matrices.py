@@ -1,0 +1,72 @@
+"""Sums over all rows of a matrix, whether it fits in memory or stays in a table."""
+
+from collections.abc import Callable
+from dataclasses import dataclass
+
+import numpy as np
+from pyspark.sql import DataFrame
+
+from gaugeflow.llm import ragged
+from gaugeflow.llm.batches import map_batches
+
+_BLOCK_ROWS = 4096
+
+# Takes a block of rows, which may be empty.
+OfBlock = Callable[[np.ndarray], np.ndarray]
+
+
+@dataclass(frozen=True)
+class HeldMatrix:
+    """Rows in memory, in blocks that stay in the processor's cache."""
+
+    blocks: list[np.ndarray]
+
+    @classmethod
+    def of(cls, rows: np.ndarray) -> "HeldMatrix":
+        return cls(np.array_split(rows, len(rows) // _BLOCK_ROWS + 1))
+
+    def map(self, change: OfBlock) -> "HeldMatrix":
+        """The matrix with ``change`` applied to every block."""
+        return HeldMatrix(list(map(change, self.blocks)))
+
+    def total(self, measure: OfBlock) -> np.ndarray:
+        """The sum of the vectors that ``measure`` gives for all blocks."""
+        return sum(map(measure, self.blocks))
+
+
+@dataclass(frozen=True)
+class StoredMatrix:
+    """The ``features`` of a table with at least one row. Each total takes one Spark job."""
+
+    table: DataFrame
+    prepare: OfBlock = np.asarray
+
+    def map(self, change: OfBlock) -> "StoredMatrix":
+        """The matrix with ``change`` applied to every block."""
+        prepare = self.prepare
+        return StoredMatrix(self.table, lambda rows: change(prepare(rows)))
+
+    def total(self, measure: OfBlock) -> np.ndarray:
+        """The sum of the vectors that ``measure`` gives for all blocks."""
+        prepare = self.prepare
+
+        def add_up(batches):
+            blocks = (ragged.to_matrix(batch["features"]) for batch in filter(len, batches))
+            subtotal = sum(measure(prepare(block)) for block in blocks)
+            if np.ndim(subtotal):
+                yield {"subtotal": [subtotal.astype(float)]}
+
+        subtotals = map_batches(self.table, add_up, "subtotal array<double>").toArrow()
+        return ragged.to_matrix(subtotals["subtotal"].combine_chunks()).sum(axis=0)
+
+
+Matrix = HeldMatrix | StoredMatrix
+
+
+def matrix_of(table: DataFrame, width: int, max_held_rows: int) -> Matrix:
+    """All ``features`` of a table, each ``width`` long. Its size only decides where they lie."""
+    if table.count() > max_held_rows:
+        return StoredMatrix(table)
+    rows = ragged.to_matrix(table.toArrow()["features"].combine_chunks()).reshape(-1, width)
+    # Sorted, so that rounding does not depend on the table's partitions.
+    return HeldMatrix.of(rows[np.lexsort(rows.T)])

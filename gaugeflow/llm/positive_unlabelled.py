@@ -8,10 +8,12 @@ going below zero. See Kiryo et al., *Positive-unlabeled learning with non-negati
 
 from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 
 from gaugeflow.llm.boosting import sigmoid
+from gaugeflow.llm.matrices import HeldMatrix, Matrix
 
 # The share of the positives that may lie beyond either end of a feature's usual range.
 _TAIL = 0.02
@@ -20,8 +22,8 @@ _LEARNING_RATE = 0.1
 # Each unit of weight must lower the loss by this much of one positive example's share.
 _WEIGHT_COST = 0.05
 
-# Takes the margins of the positive and the unlabelled rows, and gives the slopes to descend.
-Slopes = Callable[[np.ndarray, np.ndarray], tuple[np.ndarray, np.ndarray]]
+# Whether each half of the rows teaches each of three rankings. Ranking 0 or 1 leaves that half out.
+_TEACHES = np.array([[0, 1, 1], [1, 0, 1]])
 
 
 @dataclass(frozen=True)
@@ -33,9 +35,9 @@ class UsualRange:
     scale: np.ndarray
 
     @classmethod
-    def of(cls, positives: np.ndarray, unlabelled: np.ndarray) -> "UsualRange":
+    def of(cls, positives: np.ndarray, deviation: np.ndarray) -> "UsualRange":
         low, high = np.quantile(positives, [_TAIL, 1 - _TAIL], axis=0)
-        return cls(low, high, high - low + unlabelled.std(axis=0) + 1e-9)
+        return cls(low, high, high - low + deviation + 1e-9)
 
     def inputs(self, features: np.ndarray) -> np.ndarray:
         """A constant, and from 0 to 1 how far each feature lies below and above its range."""
@@ -59,76 +61,120 @@ class PositiveUnlabelledModel:
 def fit_positive_unlabelled(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
 ) -> PositiveUnlabelledModel:
-    """Minimise the non-negative risk. If either sample is empty, every row scores one half."""
-    if not len(positives) or not len(unlabelled):
+    """`fit_on_matrix` for unlabelled rows in an array, which alternate between the halves."""
+    halved = np.column_stack([unlabelled, np.arange(len(unlabelled)) % 2])
+    return fit_on_matrix(positives, HeldMatrix.of(halved), prior)
+
+
+def fit_on_matrix(
+    positives: np.ndarray, unlabelled: Matrix, prior: float | None = None
+) -> PositiveUnlabelledModel:
+    """Minimise the non-negative risk over all rows. If either kind has none, all score one half.
+
+    An ``unlabelled`` row holds its features and then its half, 0 or 1. For the prior, each half is
+    scored by a ranking that was learned from the other.
+    """
+    sizes = unlabelled.total(lambda rows: np.bincount(_halves(rows), minlength=2))
+    size = sizes.sum()
+    if not len(positives) or not size:
         nothing = np.zeros((1, positives.shape[1]))
         weights = np.zeros(2 * nothing.size + 1)
-        return PositiveUnlabelledModel(UsualRange.of(nothing, nothing), weights, 0.5)
-    usual = UsualRange.of(positives, unlabelled)
-    known, mixed = usual.inputs(positives), usual.inputs(unlabelled)
-    ranking = _descend(known, mixed, np.zeros(known.shape[1]), _sample_slopes)
+        return PositiveUnlabelledModel(UsualRange.of(nothing, nothing[0]), weights, 0.5)
+    mean = unlabelled.total(lambda rows: rows[:, :-1].sum(axis=0)) / size
+    variance = unlabelled.total(lambda rows: ((rows[:, :-1] - mean) ** 2).sum(axis=0)) / size
+    usual = UsualRange.of(positives, np.sqrt(variance))
+    known = usual.inputs(positives)
+    mixed = unlabelled.map(lambda rows: np.column_stack([usual.inputs(rows[:, :-1]), rows[:, -1]]))
+    rankings = _rankings(known, mixed, sizes)
     if prior is None:
-        prior = estimate_prior(*_held_out_rankings(known, mixed))
+        prior = estimate_prior(*_held_out_scores(known, mixed, sizes, rankings))
     # Positives are as likely as negatives where the samples' log-odds equal -log(2 * prior).
-    ranking[0] += np.log(2 * prior)
-    weights = _descend(known, mixed, ranking, lambda p, u: _risk_slopes(p, u, prior))
+    start = rankings[:, 2].copy()
+    start[0] += np.log(2 * prior)
+    weights = _descend(start, partial(_risk_gradient, known, mixed, size, prior), len(known))
     return PositiveUnlabelledModel(usual, weights, prior)
 
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: np.ndarray) -> float:
+def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: Matrix) -> float:
     """The share of positives among the unlabelled rows, from scores that rank positives high.
 
     Above a high enough score all rows are positive, so the shares of the two samples that reach it
     differ by the prior. The score with the lowest upper confidence bound on that ratio is used.
     """
     cuts = np.unique(positive_scores)
-    positive, unlabelled = (
-        1 - np.searchsorted(np.sort(scores), cuts) / len(scores)
-        for scores in (positive_scores, unlabelled_scores)
-    )
-    doubt = sum(np.sqrt(2 / len(scores)) for scores in (positive_scores, unlabelled_scores))
+
+    def histogram(scores: np.ndarray) -> np.ndarray:
+        return np.bincount(np.searchsorted(cuts, scores, side="right"), minlength=len(cuts) + 1)
+
+    histograms = histogram(positive_scores), unlabelled_scores.total(histogram)
+    positive, unlabelled = (1 - counts.cumsum()[:-1] / counts.sum() for counts in histograms)
+    doubt = sum(np.sqrt(2 / counts.sum()) for counts in histograms)
     best = np.argmin((unlabelled + doubt) / positive)
     return float(np.clip(unlabelled[best] / positive[best], 0.001, 0.999))
 
 
-def _held_out_rankings(known: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Score each half of both samples with a model that tells the other halves apart."""
-    scores = np.zeros(len(known)), np.zeros(len(mixed))
-    if min(len(known), len(mixed)) > 1:
-        for half, other in ((0, 1), (1, 0)):
-            start = np.zeros(known.shape[1])
-            weights = _descend(known[other::2], mixed[other::2], start, _sample_slopes)
-            weights[0] = 0
-            for found, rows in zip(scores, (known, mixed)):
-                found[half::2] = rows[half::2] @ weights
-    return scores
+def _halves(rows: np.ndarray) -> np.ndarray:
+    return rows[:, -1].astype(int)
+
+
+def _rankings(known: np.ndarray, mixed: Matrix, sizes: np.ndarray) -> np.ndarray:
+    """Three logistic models, one a column, that tell positive rows from unlabelled ones.
+
+    Both kinds have the same total weight. The models share each pass over the unlabelled rows.
+    """
+    teaches = _TEACHES[np.arange(len(known)) % 2]
+    positives = np.maximum(teaches.sum(axis=0), 1)
+    shares = _TEACHES / np.maximum(sizes @ _TEACHES, 1)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        def of_mixed(rows: np.ndarray) -> np.ndarray:
+            inputs = rows[:, :-1]
+            return (inputs.T @ (sigmoid(inputs @ weights) * shares[_halves(rows)])).ravel()
+
+        of_known = known.T @ (sigmoid(-(known @ weights)) * teaches) / positives
+        return mixed.total(of_mixed).reshape(weights.shape) - of_known
+
+    return _descend(np.zeros((known.shape[1], _TEACHES.shape[1])), gradient, positives)
 
 
-def _sample_slopes(known: np.ndarray, mixed: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The logistic loss of telling the two samples apart, each with the same total weight."""
-    return -sigmoid(-known) / len(known), sigmoid(mixed) / len(mixed)
+def _held_out_scores(
+    known: np.ndarray, mixed: Matrix, sizes: np.ndarray, rankings: np.ndarray
+) -> tuple[np.ndarray, Matrix]:
+    """Score each row by the ranking that left its half out. If a half is empty, all score 0."""
+    weights = rankings[1:].T * (len(known) > 1 and sizes.all())
 
+    def score(inputs: np.ndarray, halves: np.ndarray) -> np.ndarray:
+        return (inputs[:, 1:] * weights[halves]).sum(axis=1)
 
-def _risk_slopes(known: np.ndarray, mixed: np.ndarray, prior: float) -> tuple[np.ndarray, ...]:
-    """The non-negative risk under the sigmoid loss.
+    positive_scores = score(known, np.arange(len(known)) % 2)
+    return positive_scores, mixed.map(lambda rows: score(rows[:, :-1], _halves(rows)))
+
+
+def _risk_gradient(
+    known: np.ndarray, mixed: Matrix, size: int, prior: float, weights: np.ndarray
+) -> np.ndarray:
+    """The gradient of the non-negative risk under the sigmoid loss.
 
     While the negatives' estimated risk is below zero the model has overfitted, and it steps back.
     """
-    known_chance, mixed_chance = sigmoid(known), sigmoid(mixed)
-    known_slope = prior * known_chance * (1 - known_chance) / len(known)
-    mixed_slope = mixed_chance * (1 - mixed_chance) / len(mixed)
-    if mixed_chance.mean() < prior * known_chance.mean():
-        return known_slope, -mixed_slope
-    return -2 * known_slope, mixed_slope
+
+    def loss_and_gradient(inputs: np.ndarray) -> np.ndarray:
+        chances = sigmoid(inputs @ weights)
+        return np.append(chances.sum(), (chances * (1 - chances)) @ inputs)
+
+    positive = prior * loss_and_gradient(known) / len(known)
+    negative = mixed.total(lambda rows: loss_and_gradient(rows[:, :-1])) / size - positive
+    return -negative[1:] if negative[0] < 0 else negative[1:] - positive[1:]
 
 
-def _descend(known: np.ndarray, mixed: np.ndarray, start: np.ndarray, slopes: Slopes) -> np.ndarray:
-    """Full-batch Adam on a linear model in which being unusual never raises the score."""
+def _descend(
+    start: np.ndarray, gradient_at: Callable[[np.ndarray], np.ndarray], positives: int | np.ndarray
+) -> np.ndarray:
+    """Full-batch Adam on linear models in which being unusual never raises the score."""
     weights, mean, square = start.copy(), 0.0, 0.0
     for step in range(1, _STEPS + 1):
-        known_slopes, mixed_slopes = slopes(known @ weights, mixed @ weights)
-        gradient = known_slopes @ known + mixed_slopes @ mixed
-        gradient[1:] -= _WEIGHT_COST / len(known)
+        gradient = gradient_at(weights)
+        gradient[1:] -= _WEIGHT_COST / positives
         mean, square = 0.9 * mean + 0.1 * gradient, 0.99 * square + 0.01 * gradient**2
         spread = np.sqrt(square / (1 - 0.99**step)) + 1e-8
         weights -= _LEARNING_RATE * mean / (1 - 0.9**step) / spread

@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from gaugeflow.llm import text_statistics
 from gaugeflow.llm.batches import Columns, annotate
 from gaugeflow.llm.examples import labelled_statistics, unlabelled_statistics
-from gaugeflow.llm.positive_unlabelled import PositiveUnlabelledModel, fit_positive_unlabelled
+from gaugeflow.llm.matrices import matrix_of
+from gaugeflow.llm.positive_unlabelled import PositiveUnlabelledModel, fit_on_matrix
+from gaugeflow.llm.staging import Staging
 
 
 def fit_quality_classifier(
@@ -17,18 +19,24 @@ def fit_quality_classifier(
     *,
     prior: float | None = None,
     max_positives: int = 10_000,
-    max_unlabelled: int = 20_000,
+    max_held_rows: int = 500_000,
 ) -> PositiveUnlabelledModel:
     """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from the whole corpus.
 
-    At most ``max_positives`` trusted and ``max_unlabelled`` arbitrary documents are used, and only
-    the statistics of their texts. ``prior`` is the share of good documents in ``docs``; by default
-    it is estimated from the two samples. Null and repeated trusted ids add nothing. Without any
-    trusted document the model scores every text one half.
+    It uses the statistics of at most ``max_positives`` trusted documents and of all ``docs``.
+    ``prior`` is the share of good documents in ``docs``; by default it is estimated from all their
+    scores. Null and repeated trusted ids add nothing. Without any trusted document the model scores
+    every text one half.
+
+    The statistics of up to ``max_held_rows`` documents are summed in memory. With more, each step
+    of training takes the same sums in a Spark job.
     """
     labels = trusted.select("doc_id", F.lit(1).alias("quality"))
     positives, *_ = labelled_statistics(docs, labels, max_positives)
-    return fit_positive_unlabelled(positives, unlabelled_statistics(docs, max_unlabelled), prior)
+    with Staging() as staging:
+        statistics = staging.table(unlabelled_statistics(docs))
+        unlabelled = matrix_of(statistics, len(text_statistics.FEATURES) + 1, max_held_rows)
+        return fit_on_matrix(positives, unlabelled, prior)
 
 
 def score_quality(

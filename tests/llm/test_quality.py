@@ -9,7 +9,7 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import queries
+from gaugeflow.llm import positive_unlabelled, queries
 from gaugeflow.llm.boosting import fit_forest
 from gaugeflow.llm.positive_unlabelled import fit_positive_unlabelled
 from gaugeflow.llm.quality_classifier import fit_quality_classifier, score_quality
@@ -116,6 +116,25 @@ def test_the_classifier_scores_odd_rows(spark, docs):
     assert scores[: len(scores) // 2] == scores[len(scores) // 2 :]
 
 
+def test_every_document_of_a_large_corpus_counts_in_the_prior(spark):
+    good = prose(1, 20)
+    text = F.when(F.col("id") % 3 > 0, good).otherwise(spoiled(good))
+    corpus = spark.range(30_001).select(F.col("id").alias("doc_id"), text.alias("text"))
+    model = fit_quality_classifier(corpus, corpus.where("doc_id % 30 = 1"))
+    assert model.prior == pytest.approx(20_000 / 30_001, abs=1e-12)
+
+
+def test_the_classifier_is_the_same_however_many_rows_memory_may_hold(spark, docs, monkeypatch):
+    # Each step is a Spark job, and a few of them show whether the sums agree.
+    monkeypatch.setattr(positive_unlabelled, "_STEPS", 5)
+    trusted = docs.where("doc_id % 5 > 2")
+    held = fit_quality_classifier(docs, trusted)
+    stored = fit_quality_classifier(docs.repartition(3), trusted, max_held_rows=0)
+    assert stored.prior == pytest.approx(held.prior) and held.prior < 0.9
+    assert np.allclose(stored.usual.scale, held.usual.scale)
+    assert np.allclose(stored.weights, held.weights, atol=1e-6) and held.weights[1:].any()
+
+
 def test_empty_tables_give_undecided_models_and_empty_results(spark):
     nothing, labels = documents(spark, []), table(spark, LABELS, [])
     trees, model = fit_quality_trees(nothing, labels), fit_quality_classifier(nothing, labels)
