@@ -1,6 +1,6 @@
 """Ready-made corpus jobs. Each applies one operator to a whole table of a folder."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.llm.chat import rotate_perspectives, with_token_masks
@@ -12,9 +12,12 @@ from gaugeflow.llm.packing import cut_into_pieces, pack_pieces
 from gaugeflow.llm.quality_classifier import fit_quality_classifier, score_quality
 from gaugeflow.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from gaugeflow.llm.sampling import held_out
+from gaugeflow.llm.search import rank_documents
 from gaugeflow.llm.shingles import Resemblance
 from gaugeflow.llm.substrings import remove_repeated_spans
 from gaugeflow.llm.tables import read_table
+from gaugeflow.llm.toxicity import fit_toxicity_model, score_toxicity
+from gaugeflow.llm.whitening import Moments, fit_whitening, identity_error, whiten
 
 # What `repeated_spans` returns, in DuckDB's SQL and by the plainest method.
 REPEATED_SPANS_SQL = r"""
@@ -42,6 +45,43 @@ SELECT doc_id, len(words) AS n_words, len(words) - coalesce(n_kept, 0) AS n_remo
 FROM texts LEFT JOIN kept USING (doc_id)
 """
 
+# What `benchmark_matches` returns, in DuckDB's SQL and by a plain join on terms.
+BENCHMARK_MATCHES_SQL = r"""
+WITH texts AS (
+    SELECT false AS is_item, doc_id AS id, text FROM documents
+    UNION ALL
+    SELECT true, item_id, text FROM benchmark
+), terms AS (
+    SELECT is_item, id, unnest(regexp_extract_all(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+'
+    )) AS term
+    FROM texts
+), postings AS (
+    SELECT id AS doc_id, term, count(*) AS tf FROM terms WHERE NOT is_item GROUP BY ALL
+), counted AS (
+    SELECT *, sum(tf) OVER (PARTITION BY doc_id) AS length, count(*) OVER (PARTITION BY term) AS df,
+        count(DISTINCT doc_id) OVER () AS docs, sum(tf) OVER () AS total
+    FROM postings
+), scores AS (
+    SELECT id AS item_id, doc_id, sum(
+        floor(1000 * ln((2 * docs + 2) / (2 * df + 1)))::BIGINT
+        * ((1000000000 * tf) // (1000 * tf + 8 * (10 + (90 * length * docs) // total)))
+    )::BIGINT AS score
+    FROM (SELECT DISTINCT id, term FROM terms WHERE is_item) JOIN counted USING (term)
+    GROUP BY ALL
+)
+SELECT item_id, row_number() OVER (PARTITION BY item_id ORDER BY score DESC, doc_id)::INT AS rank,
+    doc_id, score
+FROM scores
+WHERE score > 0
+QUALIFY rank <= 10
+"""
+
+# Fixed-point embeddings count steps of 1/64 from an origin that keeps them positive.
+_STEPS_PER_UNIT = 64
+_ORIGIN = 1_000_000
+
 
 def balanced_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """Plan a mix as large as the corpus, in which sources weigh 1, 2, 3, 1 and so on."""
@@ -99,3 +139,57 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pack all documents into sequences of 1024 tokens; list each piece's place and checksum."""
     pieces = cut_into_pieces(read_table(spark, data_dir, "documents"))
     return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def benchmark_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Find the ten documents that match each benchmark item best by BM25."""
+    docs, items = (read_table(spark, data_dir, name) for name in ("documents", "benchmark"))
+    return rank_documents(docs, items)
+
+
+def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whiten all embeddings, in fixed point, to 32 components; one row per vector and component.
+
+    ``deviation`` is the exact squared distance from the mean, times the squared count ``n``; it is
+    null beyond 64 bits. ``identity_error`` is measured on the result. Vectors that `fit_whitening`
+    cannot use give no rows, nor do those with an entry too large for 64-bit fixed point.
+    """
+
+    def in_fixed_point(entry: Column) -> Column:
+        steps = _STEPS_PER_UNIT * entry
+        return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + _ORIGIN)
+
+    vectors = read_table(spark, data_dir, "embeddings")
+    vectors = vectors.withColumn("embedding", F.transform("embedding", in_fixed_point))
+    model = fit_whitening(vectors)
+    whitened = whiten(vectors, model)
+    error = identity_error(whitened, len(model.variances))
+    measured = whitened.withColumn("deviation", _deviation("embedding", model.moments))
+    return measured.select("vec_id", "deviation", F.posexplode("whitened")).select(
+        "vec_id",
+        (F.col("pos") + 1).alias("component"),
+        F.lit(model.moments.count).cast("long").alias("n"),
+        "deviation",
+        F.col("col").alias("whitened"),
+        F.lit(model.explained)[F.col("pos")].alias("explained"),
+        F.lit(error).alias("identity_error"),
+    )
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score every document after learning from the toxicity labels outside the held-out third."""
+    docs, is_held_out = read_table(spark, data_dir, "documents"), held_out(fold=1, folds=3)
+    model = fit_toxicity_model(docs, read_table(spark, data_dir, "labels").where(~is_held_out))
+    scored = score_toxicity(docs, model)
+    return scored.select("doc_id", is_held_out.alias("held_out"), "score", "predicted")
+
+
+def _deviation(vector: str, moments: Moments) -> Column:
+    def offset(entry: Column, entry_sum: Column) -> Column:
+        return F.try_subtract(F.try_multiply(entry, F.lit(moments.count)), entry_sum)
+
+    def add_square(so_far: Column, term: Column) -> Column:
+        return F.try_add(so_far, F.try_multiply(term, term))
+
+    offsets = F.zip_with(vector, F.lit(moments.sums).cast("array<long>"), offset)
+    return F.aggregate(offsets, F.lit(0).cast("long"), add_square)

@@ -13,9 +13,9 @@ MAX_CLASSES = 1000
 _RESOLUTION = 1 << 52
 
 
-def held_out(doc_id: str = "doc_id") -> Column:
-    """Whether a document is in the quarter kept for evaluation. One without an id is not."""
-    return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % 4).eqNullSafe(2)
+def held_out(doc_id: str = "doc_id", *, fold: int = 2, folds: int = 4) -> Column:
+    """Whether a document is in the fold kept for evaluation. One without an id is not."""
+    return (F.crc32(F.col(doc_id).cast("string").cast("binary")) % folds).eqNullSafe(fold)
 
 
 def uniform(*columns: Column | str) -> Column:

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 SCHEMAS = {
     "documents": "doc_id long, text string, lang string, source string, n_chars long",
-    "labels": "doc_id long, quality long",
+    "labels": "doc_id long, quality long, toxic long",
+    "benchmark": "item_id long, text string",
     "embeddings": "vec_id long, embedding array<double>",
     "pages": "page_id long, url string, html string",
     "conversations": "conv_id long, turn long, role string, text string",
