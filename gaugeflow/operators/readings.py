@@ -11,14 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean
-from gaugeflow.functions.times import date_of, dated_within_own_range
+from gaugeflow.functions.times import date_of, dated_within_own_range, month_of
 from gaugeflow.operators.joins import lookup, narrow
 from gaugeflow.operators.sequences import number_rows, time_block
+from gaugeflow.operators.skipping import around
 from gaugeflow.schemas import READING, SERIES
 from gaugeflow.vocabulary import FLOW, RAIN
 
 _POOL_ROW = ["datetime", "seq"]
-_STORAGE_ORDER = ["variable", "station_code", "datetime"]
 
 
 def filled(pool: DataFrame) -> DataFrame:
@@ -34,27 +34,31 @@ def of_stations(pool: DataFrame, stations: DataFrame) -> DataFrame:
 
 
 def of_series(pool: DataFrame, series: DataFrame) -> DataFrame:
-    """The pool rows of the given series."""
-    return narrow(pool, series, SERIES, spread_by=_POOL_ROW)
+    """The pool rows of the given series. Files and row groups without any of them are skipped."""
+    return narrow(around(pool, series), series, SERIES, spread_by=_POOL_ROW)
 
 
-def around_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
-    """The pool rows of the variables and dates that the windows span between them.
+def within_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
+    """Pair pool rows with each window of their series whose date range holds them.
 
-    The bounds become constants that reach the scan. Spark cannot skip Parquet pages by a
-    zone-less timestamp, so a stored ``reading_date`` is used where the pool has one.
+    A row is tried against all windows of its series, so each series should have few.
     """
-    variables, start, end = windows.agg(
-        F.collect_set("variable"), F.min("start_date"), F.max("end_date")
-    ).first()
-    day = F.col("reading_date") if "reading_date" in pool.columns else date_of()
-    return pool.where(F.col("variable").isin(variables) & day.between(start, end))
+    paired = lookup(around(pool, windows, dated=True), windows, SERIES, spread_by=_POOL_ROW)
+    return paired.where(dated_within_own_range())
 
 
-def within_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
-    """Pair pool rows with each window of their series whose date range holds them."""
-    paired = lookup(around_windows(pool, windows), windows, SERIES, spread_by=_POOL_ROW)
-    return paired.where(dated_within_own_range())
+def within_many_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
+    """The same pairs as `within_windows`, but a row only meets the windows that touch its month."""
+    months = F.sequence(F.lit(0), F.months_between(month_of("end_date"), "_month").cast("int"))
+    monthly = (
+        windows.withColumn("_month", month_of("start_date"))
+        .withColumn("_later", F.explode(months))
+        .select(*windows.columns, F.add_months("_month", F.col("_later")).alias("_month"))
+    )
+    rows = around(pool, windows, dated=True).withColumn("_month", month_of())
+    key = [*SERIES, "_month"]
+    paired = lookup(rows, monthly, key, spread_by=_POOL_ROW, salts=2, table_rows=monthly.count())
+    return paired.where(dated_within_own_range()).drop("_month")
 
 
 def current_readings(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
@@ -122,22 +126,3 @@ def number_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``reading_no``, which counts each series' readings by time from 1."""
     numbered = number_rows(readings, [*per, *SERIES], "datetime", time_block())
     return numbered.withColumnRenamed("number", "reading_no").drop("length")
-
-
-def in_storage_order(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
-    """Arrange rows for writing: by variable, each station's rows together in time order.
-
-    Ranges rather than hashes let a busy station run on over several files, and give every file
-    tight bounds for readers that filter by station.
-    """
-    order = [*per, *_STORAGE_ORDER]
-    return readings.repartitionByRange(*order).sortWithinPartitions(*order)
-
-
-def merged_in_storage_order(
-    rows: DataFrame, aggregates: Sequence[Column], per: Sequence[str] = ()
-) -> DataFrame:
-    """Aggregate each reading's rows and arrange the result `in_storage_order`, in one shuffle."""
-    order = [*per, *_STORAGE_ORDER]
-    merged = rows.repartitionByRange(*order).groupBy(*per, *READING).agg(*aggregates)
-    return merged.sortWithinPartitions(*order)

@@ -9,11 +9,17 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.aggregates import varies
 from gaugeflow.functions.times import moment
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import filled, merged_in_storage_order, winning_row
+from gaugeflow.operators.layout import merged_in_storage_order
+from gaugeflow.operators.readings import filled, winning_row
 from gaugeflow.operators.sequences import even_blocks, number_rows, with_neighbours
 from gaugeflow.schemas import POOL, READING
 from gaugeflow.sources.scratch import materialize
 
+# What a merge did to a reading.
+INSERTED = "inserted"
+REVISED = "revised"
+UNCHANGED = "unchanged"
+
 
 def compact(pool: DataFrame) -> DataFrame:
     """The winning row of every reading, with the number of fetches that gave it as ``versions``."""
@@ -25,36 +31,37 @@ def upsert(pool: DataFrame, batch: DataFrame) -> DataFrame:
     """The winning rows of a pool and a batch of new rows, which wins at equal ``seq``.
 
     ``change_kind`` says whether the batch inserted a reading, revised it or left it unchanged.
-    The rows come in storage order.
+    The rows come in storage order, whose ranges follow from the key columns of both tables.
     """
     rows = pool.select(*POOL.names, F.lit(False).alias("appended")).unionByName(
         batch.select(*POOL.names, F.lit(True).alias("appended"))
     )
     earlier = F.max_by("value", F.when(~F.col("appended"), F.col("seq"))).alias("earlier")
-    merged = merged_in_storage_order(filled(rows), [*winning_row(rows), earlier])
-    return merged.withColumn("change_kind", _change_kind()).drop("earlier")
+    merged = merged_in_storage_order(filled(rows), [*winning_row(rows), earlier], keys=rows)
+    return merged.withColumn("change_kind", change_kind()).drop("earlier")
 
 
 def count_changes(before: DataFrame, after: DataFrame, per: Sequence[str]) -> DataFrame:
     """Count the readings of ``after`` that are ``added``, ``revised`` or ``unchanged``."""
     key = list(dict.fromkeys([*per, *READING]))
-    kind = _change_kind()
+    kind = change_kind()
     return (
         after.join(before.select(*key, F.col("value").alias("earlier")), key, "left")
         .groupBy(*per)
         .agg(
-            F.count_if(kind == "inserted").alias("added"),
-            F.count_if(kind == "revised").alias("revised"),
-            F.count_if(kind == "unchanged").alias("unchanged"),
+            F.count_if(kind == INSERTED).alias("added"),
+            F.count_if(kind == REVISED).alias("revised"),
+            F.count_if(kind == UNCHANGED).alias("unchanged"),
         )
     )
 
 
-def _change_kind() -> Column:
+def change_kind() -> Column:
+    """How a reading's ``value`` relates to its ``earlier`` one. NaN equals NaN."""
     return (
-        F.when(F.col("earlier").isNull(), "inserted")
-        .when(F.col("earlier") != F.col("value"), "revised")
-        .otherwise("unchanged")
+        F.when(F.col("earlier").isNull(), INSERTED)
+        .when(F.col("earlier") != F.col("value"), REVISED)
+        .otherwise(UNCHANGED)
     )
 
 

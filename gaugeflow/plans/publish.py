@@ -4,20 +4,15 @@ import logging
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import moment
-from gaugeflow.operators.readings import (
-    filled,
-    merged_in_storage_order,
-    positive_total,
-    recency,
-    within_windows,
-)
+from gaugeflow.operators.intervals import merge_ranges
+from gaugeflow.operators.readings import filled, positive_total, recency, within_windows
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
-from gaugeflow.operators.revisions import count_changes
-from gaugeflow.operators.selection import experiment_stations, experiment_windows
+from gaugeflow.operators.revisions import change_kind
+from gaugeflow.operators.selection import experiment_stations
 from gaugeflow.schemas import DATE_RANGE, READING, SERIES, STATION_ATTRIBUTES
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.scratch import materialize
@@ -26,20 +21,22 @@ from gaugeflow.sources.stores import (
     MANIFEST_COVERAGE,
     MANIFEST_REQUEST,
     OBSERVATIONS,
+    PERIOD,
     STATIONS,
     Stores,
 )
 
 logger = logging.getLogger(__name__)
 
-_RANKED = ["experiment", *READING, "value", "recency"]
+_RANKED = ["experiment", *READING, "value", "recency", "earlier"]
 
 
 class Publisher:
     """Keeps the stores of valid requests, resolved to their ``demand``, in line with a pool.
 
-    A store remembers which parts of the pool and which dates it has seen. As long as its requests
-    and stations stay the same, its next version is the old one plus the pool rows it has not seen.
+    A store remembers which parts of the pool and which dates it has seen. As long as its requests,
+    its stations and the files of the pool's base stay the same, an update merges the rows that it
+    has not seen into the periods that they fall in, and neither reads nor writes the others.
     """
 
     def __init__(
@@ -51,7 +48,7 @@ class Publisher:
         self._descriptions = _descriptions(valid)
         self._selected = demand.select("experiment", "request_id", "station_code")
         self._stations = materialize(members)
-        self._windows = experiment_windows(demand)
+        self._windows = merge_ranges(demand, ["experiment", *SERIES])
 
     def publish(self, archive: Archive, now: datetime, *, overwrite: bool = False) -> int:
         """Write the stores that are missing or stale, or build all afresh; return how many."""
@@ -69,27 +66,33 @@ class Publisher:
         if grown:
             new_days = self._rows_for(plan.where(has_grown), archive.pool(), after="seen_until")
             unseen.append(new_days.select(*_RANKED))
-        sources, updated = [], []
-        if unseen:
-            additions = materialize(reduce(DataFrame.union, unseen))
-            updated = additions.agg(F.collect_set("experiment")).first()[0]
-            old = [version for name in updated for version in self._stores.current_versions(name)]
-            sources += [additions, self._stores.read(OBSERVATIONS, old)]
+
+        sources, updated = [], 0
         if afresh:
             sources.append(self._rows_for(plan.where("afresh"), archive.pool()).select(*_RANKED))
-
-        logger.info("Building %d stores and updating %d", afresh, len(updated))
-        is_stale = F.col("afresh") | F.col("experiment").isin(updated)
-        if afresh or updated:
-            self._write(plan.where(is_stale).withColumn("built_at", moment(now)), sources)
+        stale = plan.where("afresh")
+        if unseen:
+            additions = materialize(reduce(DataFrame.union, unseen))
+            touched = additions.withColumn("period", self._stores.period()).select(*PERIOD)
+            touched = materialize(touched.distinct())
+            updates = plan.join(touched, "experiment", "left_semi")
+            if updated := updates.count():
+                sources += [additions, self._held_in(updates, touched)]
+                stale = stale.unionByName(updates)
+
+        logger.info("Building %d stores and updating %d", afresh, updated)
+        if sources:
+            self._write(stale.withColumn("built_at", moment(now)), sources)
         if unseen:
             seen = {"seen_part": F.col("pool_part"), "seen_until": F.col("coverage.end_date")}
-            self._stores.note_progress(plan.where(~is_stale).withColumns(seen))
-        return afresh + len(updated)
+            current = plan.join(stale, "experiment", "left_anti")
+            self._stores.note_progress(current.withColumns(seen))
+        return afresh + updated
 
     def _plan(self, archive: Archive, overwrite: bool) -> DataFrame:
         """Each store's next manifest, its progress, and whether it must be built ``afresh``."""
-        requests = self._descriptions.drop("coverage").withColumn("pool", F.lit(archive.identity()))
+        basis = {"pool": F.lit(archive.identity()), "months": F.lit(self._stores.period_months)}
+        requests = self._descriptions.drop("coverage").withColumns(basis)
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
         inputs = (requests, self._stations, self._selected)
         hashes = reduce(DataFrame.union, [rows.select("experiment", row_hash) for rows in inputs])
@@ -102,6 +105,7 @@ class Publisher:
             .join(self._stores.progress(), ["experiment", "signature"], "left")
             .withColumn("pool_part", F.lit(archive.last_part()).cast("long"))
             .withColumn("afresh", ~continues.eqNullSafe(True) | overwrite)
+            .withColumn("periods", F.when(~F.col("afresh"), F.col("periods")))
         )
 
     def _rows_for(self, plan: DataFrame, pool: DataFrame, after: str | None = None) -> DataFrame:
@@ -111,13 +115,28 @@ class Publisher:
             start = F.greatest("start_date", F.date_add(after, 1))
             windows = windows.where(start <= F.col("end_date")).withColumn("start_date", start)
         windows = materialize(windows.select("experiment", *SERIES, *DATE_RANGE, "seen_part"))
-        return within_windows(filled(pool), windows).withColumn("recency", recency(pool))
+        ranks = {"recency": recency(pool), "earlier": F.lit(None).cast("double")}
+        return within_windows(filled(pool), windows).withColumns(ranks)
+
+    def _held_in(self, plan: DataFrame, touched: DataFrame) -> DataFrame:
+        """What the planned stores hold in the ``touched`` periods, also as the ``earlier`` value."""
+        periods = plan.select("experiment", F.inline("periods")).join(touched, PERIOD, "left_semi")
+        held = self._stores.read_periods(periods)
+        return held.withColumn("earlier", F.col("value")).select(*_RANKED)
 
     def _write(self, manifests: DataFrame, sources: list[DataFrame]) -> None:
-        newest = [F.max_by("value", "recency").alias("value"), F.max("recency").alias("recency")]
-        rows = reduce(DataFrame.unionByName, sources)
-        observations = merged_in_storage_order(rows, newest, per=["experiment"])
         stations = self._stations.join(manifests, "experiment", "left_semi")
+        rows = reduce(DataFrame.unionByName, sources)
+        observations = (
+            self._stores.in_lanes(rows, self._stations)
+            .groupBy(*PERIOD, "lane", "station_code", "datetime")
+            .agg(
+                F.max_by("value", "recency").alias("value"),
+                F.max("recency").alias("recency"),
+                F.max("earlier").alias("earlier"),
+            )
+            .withColumn("change_kind", change_kind())
+        )
         self._stores.write_all(manifests, stations, observations)
 
 
@@ -140,26 +159,29 @@ def stored_station_summary(stores: Stores) -> DataFrame:
 
 
 def store_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
-    """Per experiment: how its current observations differ from those of earlier versions."""
-    before, after = set(earlier_versions), set(stores.current_versions())
+    """Per experiment: what the one publication since the earlier versions did to its observations.
 
-    def sizes(versions: set[str], name: str) -> DataFrame:
-        observations = stores.read(OBSERVATIONS, versions)
-        return observations.groupBy("experiment").agg(F.count("*").alias(name))
+    Only manifests are read. A store that was built afresh counts all its readings as added.
+    """
 
-    changes = count_changes(
-        stores.read(OBSERVATIONS, before - after),
-        stores.read(OBSERVATIONS, after - before),
-        per=["experiment"],
-    )
+    def total(count: str, only_if: Column) -> Column:
+        return F.sum(F.when(only_if, F.col(f"period.{count}")).otherwise(0))
+
+    earlier = {version.rpartition("=")[2] for version in earlier_versions}
+    is_new = (F.col("period.build") == F.col("build")) & ~F.col("build").isin(earlier)
+    readings = total("readings", F.col("period").isNotNull())
+    added, revised = total("added", is_new), total("revised", is_new)
     return (
-        stores.read(MANIFEST, after)
-        .select("experiment")
-        .join(sizes(before, "readings_before"), "experiment", "left")
-        .join(sizes(after, "readings_after"), "experiment", "left")
-        .join(changes.drop("unchanged"), "experiment", "left")
-        .fillna(0)
-        .withColumn("changed", F.col("added") + F.col("revised") > 0)
+        stores.read(MANIFEST)
+        .withColumn("period", F.explode_outer("periods"))
+        .groupBy("experiment")
+        .agg(
+            (readings - added).alias("readings_before"),
+            readings.alias("readings_after"),
+            added.alias("added"),
+            revised.alias("revised"),
+            (added + revised > 0).alias("changed"),
+        )
     )
 
 

@@ -13,7 +13,7 @@ from gaugeflow.schemas import POSITION
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.providers import RecordedProvider
 from gaugeflow.sources.scratch import new_folder
-from gaugeflow.sources.tables import read_table
+from gaugeflow.sources.tables import read_table, table_path
 from gaugeflow.vocabulary import VARIABLES
 
 NOW = datetime(2024, 2, 20, 12)
@@ -76,9 +76,17 @@ class Inputs:
     def recorded_provider(self) -> RecordedProvider:
         return RecordedProvider(self.replies, self.pages)
 
+    @property
+    def pool_path(self) -> str:
+        return table_path(self.data_dir, "observation_pool")
+
+    @property
+    def log_path(self) -> str:
+        return table_path(self.data_dir, "fetch_log")
+
     def archive(self, folder: str) -> Archive:
         """An archive in ``folder`` on top of the given pool and log."""
-        return Archive(self.spark, folder, base_pool=self.pool, base_log=self.log)
+        return Archive(self.spark, folder, base_pool=self.pool_path, base_log=self.log_path)
 
     def valid_requests(self, now: datetime, folder: str | None = None) -> DataFrame:
         """The valid requests. Given a ``folder``, the others go to its quarantine."""

@@ -6,8 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gaugeflow.analytics import quality, summaries
 from gaugeflow.operators import audits, readings, revisions
+from gaugeflow.operators.layout import in_storage_order
 from gaugeflow.operators.rejects import rejected
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
+from gaugeflow.sources.archive import POOL_LAYOUT
 from gaugeflow.sources.folders import publish
 from gaugeflow.sources.quarantine import publish_checked, quarantine
 from gaugeflow.sources.scratch import materialize
@@ -21,7 +23,8 @@ def dedupe_last_wins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def compact_pool(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
     """Rewrite the pool to a new folder with one row per reading, in storage order."""
-    compacted = readings.in_storage_order(revisions.compact(Inputs(spark, data_dir).pool))
+    pool = Inputs(spark, data_dir).pool
+    compacted = in_storage_order(revisions.compact(pool), keys=pool)
     return readings.number_readings(_publish_pool(compacted, output_folder(spark, out_dir, "pool")))
 
 
@@ -37,8 +40,7 @@ def upsert_observations(
 
 
 def _publish_pool(rows: DataFrame, folder: str) -> DataFrame:
-    path = f"{folder}/observation_pool.parquet"
-    return publish(rows, path, partition_by=["variable"])
+    return publish(rows, f"{folder}/observation_pool.parquet", **POOL_LAYOUT)
 
 
 def pool_as_of(

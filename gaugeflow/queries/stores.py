@@ -29,7 +29,7 @@ def materialize_stores(
     """Build every experiment's store from the pool, offline, and summarize each stored station."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "stores")
     stores, publisher = _publisher(inputs, folder, now)
-    publisher.publish(Archive(spark, folder, base_pool=inputs.pool), now, overwrite=overwrite)
+    publisher.publish(Archive(spark, folder, base_pool=inputs.pool_path), now, overwrite=overwrite)
     return stored_station_summary(stores)
 
 
@@ -39,7 +39,7 @@ def update_stale_stores(
     """Merge new replies into the pool, update the stores they affect and show what changed."""
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "stores")
     stores, publisher = _publisher(inputs, folder, now)
-    archive = Archive(spark, folder, base_pool=inputs.pool)
+    archive = Archive(spark, folder, base_pool=inputs.pool_path)
     publisher.publish(archive, now)
     before = stores.current_versions()
     ingest(archive, inputs.replies)

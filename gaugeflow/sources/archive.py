@@ -1,15 +1,13 @@
 """Everything collected so far: the pool of readings, the fetch log and the raw replies."""
 
-from functools import reduce
-from hashlib import sha256
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gaugeflow.functions.times import date_of
 from gaugeflow.operators.joins import narrow
-from gaugeflow.operators.readings import in_storage_order, newest_rows
+from gaugeflow.operators.layout import STORAGE_ORDER, in_storage_order
+from gaugeflow.operators.readings import current_readings, newest_rows
 from gaugeflow.operators.state import checked_ranges, series_state
 from gaugeflow.schemas import (
     CHECKED_RANGES,
@@ -24,7 +22,8 @@ from gaugeflow.schemas import (
     TEXT,
     struct,
 )
-from gaugeflow.sources.folders import PartedTable, hadoop_path
+from gaugeflow.sources.file_facts import fingerprint, footer_maximum
+from gaugeflow.sources.folders import PartedTable
 from gaugeflow.sources.scratch import materialize
 
 # The date is stored beside the time, because only a date lets a scan skip files and pages.
@@ -39,15 +38,26 @@ DELIVERED = "delivered"
 # Adopted readings have this ``seq``, so that any fetch overrides them.
 ADOPTED_SEQ = 0
 
+# How pools are written, so that a reader of a few series can skip the others. Parquet rules out
+# a row group by its dictionary of codes, and writes the Bloom filter where there are too many.
+POOL_LAYOUT = {
+    "partition_by": ["variable"],
+    "options": {
+        "parquet.block.row.count.limit": 1_000_000,
+        "parquet.bloom.filter.enabled#station_code": True,
+        "parquet.bloom.filter.adaptive.enabled": True,
+    },
+}
 # A byte of compressed XML takes long to parse, so small row groups let many tasks share the work.
-_REPLY_GROUP_BYTES = 1 << 20
+_REPLY_LAYOUT = {"options": {"parquet.block.size": 1 << 20}}
 
 
 class Archive:
     """Append-only tables in one folder, shared by all experiments and written by one at a time.
 
     A pool and log that no longer grow can be given as a base. They are read in place and never
-    copied or changed, so a run writes only what it fetched.
+    copied or changed, so a run writes only what it fetched. Give a large base by its Parquet path
+    rather than as a frame, since only then can footers stand in for its rows.
     """
 
     def __init__(
@@ -55,18 +65,19 @@ class Archive:
         spark: SparkSession,
         folder: str,
         *,
-        base_pool: DataFrame | None = None,
-        base_log: DataFrame | None = None,
+        base_pool: DataFrame | str | None = None,
+        base_log: DataFrame | str | None = None,
     ) -> None:
         self.spark = spark
         self.folder = str(folder)
-        self.readings = PartedTable(spark, f"{folder}/pool", DATED_POOL)
+        self.readings = PartedTable(spark, f"{folder}/pool", DATED_POOL, **POOL_LAYOUT)
         self.fetches = PartedTable(spark, f"{folder}/log", LOGGED_FETCH)
-        self.replies = PartedTable(spark, f"{folder}/replies", SERIES_REPLIES, _REPLY_GROUP_BYTES)
+        self.replies = PartedTable(spark, f"{folder}/replies", SERIES_REPLIES, **_REPLY_LAYOUT)
         self._adopted_state = PartedTable(spark, f"{folder}/adopted/state", SERIES_STATE)
         self._adopted_ranges = PartedTable(spark, f"{folder}/adopted/ranges", CHECKED_RANGES)
-        self._base_pool = base_pool
-        self._base_log = base_log
+        self._bases = [base for base in (base_pool, base_log) if base is not None]
+        self._base_pool = _as_frame(spark, base_pool, POOL)
+        self._base_log = _as_frame(spark, base_log, FETCH_LOG)
 
     def pool(self) -> DataFrame:
         """All pool rows with their ``reading_date``; those written here are ``appended``."""
@@ -76,10 +87,15 @@ class Archive:
         base = self._base_pool.withColumns({"reading_date": date_of(), "appended": F.lit(False)})
         return base.select(*own.columns).union(own)
 
+    def series(self, station_code: str, variable: str) -> DataFrame:
+        """The current readings of one series, from only the row groups that hold any."""
+        is_wanted = (F.col("station_code") == station_code) & (F.col("variable") == variable)
+        return current_readings(self.pool().where(is_wanted))
+
     def pool_after(self, part: int) -> DataFrame:
         """The rows of the pool's parts with a higher number, which they carry as ``part``."""
         parts = [later for later in self.readings.live_parts() if later.number > part]
-        number = F.regexp_extract("_metadata.file_path", r"/part=(\d+)-[^/]+/[^/]+$", 1)
+        number = F.regexp_extract("_metadata.file_path", r".*/part=(\d+)-", 1)
         marks = {"appended": F.lit(True), "part": (number if parts else F.lit(None)).cast(LONG)}
         return self.readings.read(parts).withColumns(marks)
 
@@ -90,17 +106,10 @@ class Archive:
     def identity(self) -> str:
         """Tells this pool, however far it has grown, from one in another place or on another base.
 
-        A base in files is known by their names and the first one's size and time, so no row is
-        read.
+        A base in which any file has changed is another base.
         """
-        base, marks = self._base_pool, [self.folder]
-        if base is not None and (files := sorted(base.inputFiles())):
-            file_system, first = hadoop_path(self.spark, unquote(files[0]))
-            status = file_system.getFileStatus(first)
-            marks += [*files, status.getLen(), status.getModificationTime()]
-        elif base is not None:
-            marks += base.agg(F.sum(F.xxhash64(*POOL.names).cast("decimal(38)"))).first()
-        return sha256(repr(marks).encode()).hexdigest()
+        base = None if self._base_pool is None else fingerprint(self._base_pool)
+        return f"{self.folder} on {base}"
 
     def log(self, origin: str | None = None) -> DataFrame:
         """The fetch log rows of one origin, or all. Those of the base count as delivered."""
@@ -128,20 +137,22 @@ class Archive:
     def last_seq(self) -> int:
         """The highest ``seq`` in use, even by a fetch that was stopped before it was logged.
 
-        Saved replies were numbered above the base, so the base is scanned only until there is one.
+        It comes from the files' footers. A base that was given as a frame has to be scanned, but
+        only until a fetch has been collected, since that is numbered above it.
         """
-        replies = self.replies.read()
-        if self.replies.live_parts() and not replies.isEmpty():
-            tables = [replies, self.readings.read(), self.fetches.read()]
-        else:
-            tables = [self.pool(), self.log()]
-        used = reduce(DataFrame.union, [table.select("seq") for table in tables])
-        return used.agg(F.max("seq")).first()[0] or 0
+        tables = (self.readings, self.fetches, self.replies)
+        paths = [part.path for table in tables for part in table.live_parts()]
+        paths += [str(base) for base in self._bases if not isinstance(base, DataFrame)]
+        used = [footer_maximum(self.spark, paths, "seq")]
+        frames = [base for base in self._bases if isinstance(base, DataFrame)]
+        if frames and self.log(COLLECTED).isEmpty():
+            used += [frame.agg(F.max("seq")).first()[0] for frame in frames]
+        return max(seq or 0 for seq in used)
 
     def add_readings(self, rows: DataFrame) -> None:
         """Append pool rows, ordered so that they compress well and readers can skip pages."""
         dated = rows.withColumn("reading_date", date_of())
-        self.readings.append(dated.sortWithinPartitions("variable", "station_code", "datetime"))
+        self.readings.append(dated.sortWithinPartitions(*STORAGE_ORDER))
 
     def add_fetches(self, results: DataFrame) -> DataFrame:
         """Append log rows, once their readings are in the pool, and return them as written.
@@ -155,7 +166,8 @@ class Archive:
 
     def consolidate(self) -> None:
         """Rewrite the many small parts that frequent runs leave as one sorted part per table."""
-        self.readings.replace(in_storage_order(self.readings.read()))
+        readings = self.readings.read()
+        self.readings.replace(in_storage_order(readings, keys=readings))
         self.fetches.replace(self.fetches.read().orderBy("seq"))
 
     def adopt(self, readings: DataFrame, state: DataFrame, ranges: DataFrame) -> None:
@@ -180,3 +192,11 @@ class Archive:
     def adopted_state(self) -> DataFrame:
         """The state of the adopted series as it was before the log began."""
         return self._adopted_state.read()
+
+
+def _as_frame(
+    spark: SparkSession, base: DataFrame | str | None, schema: StructType
+) -> DataFrame | None:
+    if base is None or isinstance(base, DataFrame):
+        return base
+    return spark.read.schema(schema).parquet(str(base))

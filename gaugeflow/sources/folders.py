@@ -5,8 +5,8 @@ Nothing here replaces or removes existing data: new content always goes to a new
 
 import re
 from bisect import bisect_left
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass, field
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -62,7 +62,9 @@ def unique_name(number: int) -> str:
     return f"{number:010d}-{uuid4().hex[:12]}"
 
 
-def publish(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) -> DataFrame:
+def publish(
+    rows: DataFrame, path: str, *, partition_by: Sequence[str] = (), options: Mapping | None = None
+) -> DataFrame:
     """Write a new table beside ``path``, move it there once it is whole, and read it back."""
     spark = rows.sparkSession
     file_system, target = hadoop_path(spark, path)
@@ -70,7 +72,7 @@ def publish(rows: DataFrame, path: str, *, partition_by: Sequence[str] = ()) ->
         raise FileExistsError(f"{path} already exists")
     parent, slash, name = str(path).rstrip("/").rpartition("/")
     unfinished = f"{parent}{slash}_unfinished-{name}-{uuid4().hex}"
-    rows.write.partitionBy(*partition_by).parquet(unfinished)
+    rows.write.options(**(options or {})).partitionBy(*partition_by).parquet(unfinished)
     if not file_system.rename(hadoop_path(spark, unfinished)[1], target):
         raise OSError(f"Could not move {unfinished} to {path}")
     return spark.read.schema(rows.schema).parquet(str(path)).select(*rows.columns)
@@ -95,7 +97,8 @@ class PartedTable:
     spark: SparkSession
     folder: str
     schema: StructType
-    row_group_bytes: int = 128 << 20
+    partition_by: Sequence[str] = ()
+    options: Mapping = field(default_factory=dict)
 
     def append(self, rows: DataFrame, number: int | None = None) -> DataFrame:
         """Add rows and return them as written. A ``number`` that is taken is not written again."""
@@ -110,7 +113,8 @@ class PartedTable:
         paths = [part.path for part in (self.live_parts() if parts is None else parts)]
         if not paths:
             return literal_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*paths)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*paths).select(*self.schema.names)
 
     def live_parts(self) -> list[Part]:
         """The parts that make up the table, oldest first. Superseded ones are not visited."""
@@ -142,8 +146,8 @@ class PartedTable:
             return self.read(taken[-1:])
         path = f"{self.folder}/part={unique_name(number)}-{scope}"
         writer = rows.select(*self.schema.names).write.option(_MARK_SUCCESS, "true")
-        writer.option("parquet.block.size", self.row_group_bytes).parquet(path)
-        return self.spark.read.schema(self.schema).parquet(path)
+        writer.options(**self.options).partitionBy(*self.partition_by).parquet(path)
+        return self.read([_part(path)])
 
 
 def _part(path: str) -> Part:

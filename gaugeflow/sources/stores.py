@@ -1,11 +1,12 @@
 """Published stores: the stations and observations of each experiment, as plain Parquet.
 
     <root>/experiment=<name>/version=<id>/table=stations/
-                                          table=observations/variable=<variable>/
+                                          table=observations/period=<first day>/variable=<variable>/
                                           table=manifest/
 
 A store keeps its path for good. Each build adds a version and writes its manifest last; readers
-take the newest version that has one, so a stopped build leaves the old store as it was.
+take the newest version that has one, so a stopped build leaves the old store as it was. A version
+holds only the periods that it changed, and its manifest names the build that holds each other one.
 ``<root>/checks`` notes how far stores that needed no new version have been compared with the pool.
 """
 
@@ -14,22 +15,31 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 from datetime import date, datetime
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType
 
 from gaugeflow import schemas
 from gaugeflow.errors import ValidationError
-from gaugeflow.operators.readings import in_storage_order
+from gaugeflow.functions.times import period_of
+from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.revisions import INSERTED, REVISED
 from gaugeflow.schemas import BOOLEAN, DATE, LONG, READING, TEXT, TIMESTAMP, struct
 from gaugeflow.sources.folders import PartedTable, exists, glob, unique_name
 from gaugeflow.sources.tables import literal_table
-from gaugeflow.vocabulary import EXPERIMENT_NAME
+from gaugeflow.vocabulary import EXPERIMENT_NAME, TELEMETRIC
 
 STATIONS = "stations"
 OBSERVATIONS = "observations"
 MANIFEST = "manifest"
 
+PERIOD_MONTHS = 12
+# The observations that are written, and later replaced, together.
+PERIOD = ["experiment", "period", "variable"]
+# A period's stations are dealt into lanes that are expected to bring this many readings each.
+ROWS_PER_LANE = 8_000_000
+_TELEMETRIC_READINGS_PER_DAY = 48
+
 _LABELS = ArrayType(TEXT)
 _REQUEST = struct(
     request_name=TEXT,
@@ -41,11 +51,13 @@ _REQUEST = struct(
     selectors=_LABELS,
 )
 _COVERAGE = struct(start_date=DATE, end_date=DATE, variables=_LABELS, selectors=_LABELS, grid=TEXT)
+# ``added`` and ``revised`` compare a period with the one that it replaced.
+_PERIOD = struct(period=DATE, variable=TEXT, build=TEXT, readings=LONG, added=LONG, revised=LONG)
 _OWNER = struct(experiment=TEXT)
 _SCHEMAS = {
     STATIONS: struct(_OWNER, schemas.STATIONS),
     # ``recency`` lets later pool rows be merged in without the earlier ones.
-    OBSERVATIONS: struct(_OWNER, schemas.OBSERVATIONS, recency=LONG),
+    OBSERVATIONS: struct(_OWNER, schemas.OBSERVATIONS, period=DATE, recency=LONG, change_kind=TEXT),
     MANIFEST: struct(
         _OWNER,
         requests=ArrayType(_REQUEST),
@@ -54,6 +66,7 @@ _SCHEMAS = {
         pool_part=LONG,
         build=TEXT,
         built_at=TIMESTAMP,
+        periods=ArrayType(_PERIOD),
     ),
 }
 _CHECKS = struct(_OWNER, build=TEXT, seen_part=LONG, seen_until=DATE)
@@ -65,12 +78,16 @@ MANIFEST_COVERAGE = _COVERAGE.names
 class Stores:
     """The stores under one root folder, which has one writer at a time.
 
-    With ``only`` the name of an experiment, the other stores are neither listed nor read.
+    Attributes:
+        only: The name of an experiment. The other stores are then neither listed nor read.
+        period_months: The length of the periods that observations are written in. Shorter ones
+            make updates cheaper and split a busy series further, but take more files.
     """
 
     spark: SparkSession
     root: str
     only: str | None = None
+    period_months: int = PERIOD_MONTHS
 
     def path(self, experiment: str) -> str:
         """The folder of an experiment's store."""
@@ -86,17 +103,29 @@ class Stores:
 
     def read(self, table: str, versions: Iterable[str] | None = None) -> DataFrame:
         """One table of the given versions, or of all current ones, with its ``experiment``."""
-        schema = _SCHEMAS[table]
+        if table == OBSERVATIONS:
+            return self.read_periods(self.periods(versions))
         wanted = self.current_versions() if versions is None else versions
-        folders = [f"{version}/table={table}" for version in wanted]
-        folders = [folder for folder in folders if exists(self.spark, folder)]
-        if not folders:
-            return literal_table(self.spark, schema)
-        reader = self.spark.read.schema(schema).option("basePath", str(self.root))
-        return reader.load(folders, _format_of(table)).select(*schema.names)
+        folders = (f"{version}/table={table}" for version in wanted)
+        return self._load(table, [folder for folder in folders if exists(self.spark, folder)])
+
+    def periods(self, versions: Iterable[str] | None = None) -> DataFrame:
+        """One row per ``PERIOD`` of the given versions, or of all current ones."""
+        return self.read(MANIFEST, versions).select("experiment", F.inline("periods"))
+
+    def read_periods(self, periods: DataFrame) -> DataFrame:
+        """The observations in some rows of `periods`. No other folder is listed."""
+        layout = f"experiment=%s/version=%s/table={OBSERVATIONS}/period=%s/variable=%s"
+        names = "experiment", "build", F.col("period").cast(TEXT), "variable"
+        folders = periods.select(F.format_string(layout, *names)).collect()
+        return self._load(OBSERVATIONS, [f"{self.root}/{folder}" for (folder,) in folders])
+
+    def period(self) -> Column:
+        """The period that a reading is written to."""
+        return period_of(self.period_months)
 
     def progress(self) -> DataFrame:
-        """Each store's ``build`` and ``signature``, and how far it is known to agree with the pool.
+        """Each store's ``build``, ``signature`` and ``periods``, and how much pool it has seen.
 
         That is up to the pool's part ``seen_part``, for the dates up to ``seen_until``.
         """
@@ -105,6 +134,7 @@ class Stores:
             "experiment",
             "build",
             "signature",
+            "periods",
             F.coalesce("seen_part", "pool_part").alias("seen_part"),
             F.coalesce("seen_until", "coverage.end_date").alias("seen_until"),
         )
@@ -141,7 +171,7 @@ class Stores:
         if not version:
             raise FileNotFoundError(f"There is no store at {self.path(experiment)}")
         stations = self.read(STATIONS, version).drop("experiment")
-        observations = self.read(OBSERVATIONS, version).drop("experiment", "recency")
+        observations = self.read(OBSERVATIONS, version).select(*schemas.OBSERVATIONS.names)
         for column, value in {"station_code": station_code, "variable": variable}.items():
             if value is not None:
                 observations = observations.where(F.col(column) == value)
@@ -164,26 +194,81 @@ class Stores:
         if self.current_versions(experiment) and not overwrite:
             raise FileExistsError(f"There is a store at {self.path(experiment)} already")
         manifest = {"experiment": experiment, "built_at": built_at}
-        added = {"experiment": F.lit(experiment), "recency": F.lit(None).cast(LONG)}
+        owner = {"experiment": F.lit(experiment)}
+        marks = {"recency": F.lit(None).cast(LONG), "change_kind": F.lit(INSERTED)}
+        stations = stations.withColumns(owner)
         self.write_all(
             literal_table(self.spark, _SCHEMAS[MANIFEST], [manifest]),
-            stations.withColumn("experiment", F.lit(experiment)),
-            in_storage_order(observations.withColumns(added), per=["experiment"]),
+            stations,
+            self.in_lanes(observations.withColumns(owner | marks), stations),
         )
         return self.path(experiment)
 
+    def in_lanes(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
+        """Add each reading's ``period`` and ``lane``, and partition by ``PERIOD`` and lane.
+
+        A station's rows of one period share a lane. The number of lanes follows from a count of
+        each experiment's ``stations``, so the readings need not be computed twice to sample them.
+        """
+        is_telemetric = F.col("station_type") == TELEMETRIC
+        per_day = F.sum(F.when(is_telemetric, _TELEMETRIC_READINGS_PER_DAY).otherwise(1))
+        lanes = F.ceil(per_day * (31 * self.period_months / ROWS_PER_LANE)).alias("lanes")
+        counts = stations.groupBy("experiment").agg(lanes)
+        counted = lookup(readings, counts, ["experiment"], "left", spread_by=READING)
+        lane = F.pmod(F.xxhash64("station_code"), F.coalesce("lanes", F.lit(1)))
+        laned = counted.withColumns({"period": self.period(), "lane": lane}).drop("lanes")
+        return laned.repartition(*PERIOD, "lane")
+
     def write_all(self, manifests: DataFrame, stations: DataFrame, observations: DataFrame) -> None:
         """Give every experiment in ``manifests`` a new version, with one job per table.
 
-        The ``observations`` must be in storage order per experiment.
+        The ``observations`` must be `in_lanes`. Of the ``periods`` that a manifest comes with, it
+        keeps those for which there are no new observations.
         """
         numbers = [re.search(r"=(\d+)-\w+$", folder)[1] for folder in self.current_versions()]
         version = unique_name(max(map(int, numbers), default=0) + 1)
         by_code = ["experiment", "station_code"]
         stations = stations.repartitionByRange(*by_code).sortWithinPartitions(*by_code)
+        observations = observations.sortWithinPartitions(*PERIOD, "station_code", "datetime")
         self._append(STATIONS, version, stations)
-        self._append(OBSERVATIONS, version, observations, "variable")
-        self._append(MANIFEST, version, manifests.withColumn("build", F.lit(version)))
+        self._append(OBSERVATIONS, version, observations, "period", "variable")
+        self._append(MANIFEST, version, self._with_periods_of(version, manifests))
+
+    def _with_periods_of(self, version: str, manifests: DataFrame) -> DataFrame:
+        """Enter the periods just written, which are counted from one narrow column."""
+
+        def is_kept(old: Column) -> Column:
+            def replaces(new: Column) -> Column:
+                return (new["period"] == old["period"]) & (new["variable"] == old["variable"])
+
+            return ~F.exists("written", replaces)
+
+        folders = f"{self.root}/experiment={self.only or '*'}/version={version}/table={OBSERVATIONS}"
+        written = (
+            self._load(OBSERVATIONS, list(glob(self.spark, folders)))
+            .groupBy(*PERIOD)
+            .agg(
+                F.lit(version).alias("build"),
+                F.count("*").alias("readings"),
+                F.count_if(F.col("change_kind") == INSERTED).alias("added"),
+                F.count_if(F.col("change_kind") == REVISED).alias("revised"),
+            )
+            .groupBy("experiment")
+            .agg(F.collect_list(F.struct(*_PERIOD.names)).alias("written"))
+        )
+        periods = F.sort_array(F.concat(F.filter("periods", is_kept), "written"))
+        return (
+            manifests.join(written, "experiment", "left")
+            .withColumns({name: F.coalesce(name, F.array()) for name in ("periods", "written")})
+            .withColumns({"periods": periods, "build": F.lit(version)})
+        )
+
+    def _load(self, table: str, folders: list[str]) -> DataFrame:
+        schema = _SCHEMAS[table]
+        if not folders:
+            return literal_table(self.spark, schema)
+        reader = self.spark.read.schema(schema).option("basePath", str(self.root))
+        return reader.load(folders, _format_of(table)).select(*schema.names)
 
     def _newest_version(self, store: str) -> str | None:
         for version in reversed(glob(self.spark, f"{store}/version=*")):

@@ -39,6 +39,18 @@ def setting(spark, name, value):
         spark.conf.set(name, before)
 
 
+def counting(frame):
+    """The frame, and an accumulator of the number of its rows that have been computed."""
+    computed = frame.sparkSession.sparkContext.accumulator(0)
+
+    def count(batches):
+        for batch in batches:
+            computed.add(len(batch))
+            yield batch
+
+    return frame.mapInArrow(count, frame.schema), computed
+
+
 def station(code, latitude=-15.0, longitude=-47.0, station_type="pluviometrica", **more):
     place = {"latitude": latitude, "longitude": longitude}
     return {"station_code": code, "name": code, "station_type": station_type, **place, **more}
@@ -82,6 +94,22 @@ def write_table(folder, name, rows):
     return str(folder)
 
 
+def wreck_row_groups(file, is_doomed=lambda rows: True, column="value"):
+    """Deliberately corrupt one column of some row groups, so that a scan that reads them fails.
+
+    Gives the number of row groups that were corrupted, and the number that were spared.
+    """
+    parquet, content = pq.ParquetFile(file), bytearray(file.read_bytes())
+    doomed = [n for n in range(parquet.num_row_groups) if is_doomed(parquet.read_row_group(n))]
+    for number in doomed:
+        chunk = parquet.metadata.row_group(number).column(parquet.schema.names.index(column))
+        start = chunk.dictionary_page_offset or chunk.data_page_offset
+        content[start : start + chunk.total_compressed_size] = b"\xff" * chunk.total_compressed_size
+    file.write_bytes(content)
+    file.with_name(f".{file.name}.crc").unlink(missing_ok=True)
+    return len(doomed), parquet.num_row_groups - len(doomed)
+
+
 def tags(**fields):
     return "".join(f"<{name}>{text}</{name}>" for name, text in fields.items())
 

@@ -110,7 +110,8 @@ def test_a_later_live_run_fetches_the_tail_and_extends_the_same_store(workspace,
 def test_an_update_reads_only_new_parts_and_equals_a_fresh_build(spark, tmp_path, workspace):
     @contextmanager
     def unreadable_pool():
-        files = {file: file.read_bytes() for file in tmp_path.glob("work/pool/*/*.parquet")}
+        files = {file: file.read_bytes() for file in tmp_path.glob("work/pool/**/*.parquet")}
+        assert files
         for file in files:
             file.write_bytes(b"deliberately damaged, so that any scan fails")
         yield

@@ -95,8 +95,9 @@ def test_a_store_reads_back_in_order_with_its_leading_zeros(store):
     assert [row.station_code for row in tables["stations"].collect()] == ["007", "7"]
 
 
-def test_store_files_are_split_by_variable_and_sorted(store):
-    files = list(Path(store.path("007")).glob("*/table=observations/*/*.parquet"))
+def test_store_files_are_split_by_period_and_variable_and_sorted(store):
+    files = list(Path(store.path("007")).glob("*/table=observations/*/*/*.parquet"))
+    assert {file.parents[1].name for file in files} == {"period=2023-01-01"}
     assert {file.parent.name for file in files} == {"variable=chuva", "variable=vazao"}
     for file in files:
         keys = [tuple(row.values())[:2] for row in pq.ParquetFile(file).read().to_pylist()]
