@@ -194,7 +194,7 @@ def number_tasks(tasks: DataFrame, after: int) -> DataFrame:
     tasks of one series share a lane, in which later requests get higher numbers.
     """
     laned = tasks.withColumn("_lane", share_of(SERIES, NUMBERING_LANES))
-    in_lane = Window.partitionBy("_lane").orderBy("request_id", *SERIES)
+    in_lane = Window.partitionBy("_lane").orderBy("request_id", *SERIES, "start_date")
     place = F.row_number().over(in_lane).cast("long")
     seq = (place - 1) * NUMBERING_LANES + F.col("_lane") + (after + 1)
     return laned.withColumn("seq", seq).drop("_lane")

@@ -9,7 +9,7 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import date_of, moment
+from gaugeflow.functions.times import date_of, dated_within_own_range, moment
 from gaugeflow.operators.backfill import (
     DEFAULT_POLICY,
     FetchPolicy,
@@ -29,9 +29,16 @@ from gaugeflow.plans.intake import Request, admit_requests, request_table
 from gaugeflow.schemas import DATE_RANGE, SERIES, STATE_FIELDS
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.providers import Provider, RecordedProvider
+from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.runs import open_run
 from gaugeflow.sources.scratch import materialize, materialize_apart
-from gaugeflow.sources.series_xml import as_parsed, fetch_outcome, kept_readings, parse_replies
+from gaugeflow.sources.series_xml import (
+    as_parsed,
+    failed_replies,
+    fetch_outcome,
+    kept_readings,
+    parse_replies,
+)
 from gaugeflow.vocabulary import DAILY_METHOD, RAIN
 
 logger = logging.getLogger(__name__)
@@ -135,7 +142,7 @@ class Collector:
             while waiting is not None:
                 tasks, waiting = materialize_apart(next_turns(waiting, now, self.policy), "is_task")
                 if tasks is not None:
-                    fetches = self._fetch_in_batches(tasks, now)
+                    fetches = self.fetch(tasks, now)
                     waiting = None if waiting is None else pieces_after(waiting, fetches)
         return self._logged(demand, started)
 
@@ -161,23 +168,33 @@ class Collector:
             "station_code", "probe_start", "probe_end", "result", *STATE_FIELDS
         )
 
-    def _fetch_in_batches(self, tasks: DataFrame, now: datetime) -> DataFrame:
-        count = math.ceil(tasks.count() / self.batch_size) if self.batch_size else 1
+    def fetch(
+        self, tasks: DataFrame, now: datetime, *, only_asked_dates: bool = False
+    ) -> DataFrame:
+        """Ask for numbered tasks, batch by batch; save what comes back and return its log rows.
+
+        With ``only_asked_dates``, readings outside a task's dates are discarded whatever its method.
+        """
+        count = max(math.ceil(tasks.count() / self.batch_size), 1) if self.batch_size else 1
         logger.info("Fetching the tasks that are due in %d batches", count)
         batches = (tasks.where(share_of(["seq"], count) == batch) for batch in range(count))
-        return reduce(DataFrame.union, [self._fetch(batch, now) for batch in batches])
-
-    def _fetch(self, tasks: DataFrame, now: datetime) -> DataFrame:
-        """Ask for one batch, save what comes back, and return its log rows.
+        logged = [self._fetch_batch(batch, now, only_asked_dates) for batch in batches]
+        return reduce(DataFrame.union, logged)
 
-        Answers are saved first so that they are asked for once, and the log last so that it never
-        claims readings that the pool lacks.
+    def _fetch_batch(self, tasks: DataFrame, now: datetime, only_asked_dates: bool) -> DataFrame:
+        """Answers are saved first so that they are asked for once, and the log last so that it
+        never claims readings that the pool lacks. Of answers in rows only the failed ones stay.
         """
         answers = ask(self.provider, tasks, now)
         if "payload" in answers.columns:
             parsed = materialize(parse_replies(self.archive.replies.append(answers)))
         else:
             parsed = materialize(as_parsed(answers))
+            if not (failed := failed_replies(parsed)).isEmpty():
+                quarantine(failed, self.archive.folder, "answers")
+        if only_asked_dates:
+            asked_time = F.when(dated_within_own_range(), F.col("datetime"))
+            parsed = parsed.withColumn("datetime", asked_time)
         self.archive.add_readings(kept_readings(parsed))
         return self.archive.add_fetches(task_results(tasks, parsed, now))
 

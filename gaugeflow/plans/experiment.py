@@ -18,13 +18,14 @@ from gaugeflow.plans.collect import Collector
 from gaugeflow.plans.intake import Region, Request, request_table
 from gaugeflow.plans.inventory import INVENTORY_LIFETIME, InventoryCache
 from gaugeflow.plans.publish import Publisher
+from gaugeflow.plans.repair import repair_holes
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.file_cache import FileCache
 from gaugeflow.sources.providers import Provider
 from gaugeflow.sources.quarantine import quarantine_once
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.state_json import parse_state_files, saved_state
-from gaugeflow.sources.stores import Stores
+from gaugeflow.sources.stores import PERIOD_MONTHS, Stores
 from gaugeflow.vocabulary import RAIN, TELEMETRIC
 
 
@@ -35,24 +36,26 @@ class Workspace:
     Attributes:
         provider: Where replies come from. Without one the workspace is offline.
         geography: The regions and layers that requests may name.
-        base_pool: Readings collected earlier, read in place.
-        base_log: Fetches made earlier, read in place.
+        base_pool: Readings collected earlier, as a Parquet path or a frame, read in place.
+        base_log: Fetches made earlier, likewise.
         snapshots: Inventories cached earlier.
         batch_size: How many calls are made between two saves.
         clock: Gives the local time; it is read once per job.
+        period_months: How much of a store one new reading causes to be written again.
     """
 
     spark: SparkSession
     folder: str
     provider: Provider | None = None
     geography: Geography | None = None
-    base_pool: DataFrame | None = None
-    base_log: DataFrame | None = None
+    base_pool: DataFrame | str | None = None
+    base_log: DataFrame | str | None = None
     snapshots: DataFrame | None = None
     policy: FetchPolicy = DEFAULT_POLICY
     inventory_lifetime: timedelta = INVENTORY_LIFETIME
     batch_size: int | None = None
     clock: Callable[[], datetime] = datetime.now
+    period_months: int = PERIOD_MONTHS
 
     @property
     def archive(self) -> Archive:
@@ -69,7 +72,7 @@ class Workspace:
     @property
     def stores(self) -> Stores:
         """The experiments' published stores."""
-        return Stores(self.spark, f"{self.folder}/stores")
+        return Stores(self.spark, f"{self.folder}/stores", period_months=self.period_months)
 
     def collector(self, *, refresh: bool = False, backfill_active: bool = False) -> Collector:
         """A collector for the shared archive; the options turn on those of the policy."""
@@ -96,10 +99,15 @@ class Workspace:
             cache = FileCache.in_folder(self.spark, cache)
         files = materialize(parse_state_files(cache.state_files))
         quarantine_once(files, self.folder, "state_files", "file_path")
-        quarantine_once(cache.leftovers(), self.folder, "leftover_files", "file_path")
-        readings = cache.sound_readings().withColumn("fetched_at", moment(self.clock()))
+        leftovers = cache.leftovers.withColumn("reject_reason", F.lit("unfinished_write"))
+        quarantine_once(leftovers, self.folder, "leftover_files", "file_path")
+        readings = cache.readings.withColumn("fetched_at", moment(self.clock()))
         self.archive.adopt(readings, *saved_state(files))
 
+    def repair(self, stations: DataFrame | None = None) -> DataFrame:
+        """Ask again for the days that are logged as having data but hold none; see `repair_holes`."""
+        return repair_holes(self.collector(), self.clock(), stations)
+
     def probe(self, stations: DataFrame, *, variable: str = RAIN, days: int = 30) -> DataFrame:
         """Learn which of the stations have reported a variable lately."""
         return self.collector().probe(stations, self.clock(), variable=variable, days=days)

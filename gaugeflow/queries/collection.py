@@ -1,6 +1,6 @@
 """Collect readings into the pool and the log. The default provider replays recorded replies."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import replace
 from datetime import date, datetime
 from functools import reduce
@@ -18,12 +18,15 @@ from gaugeflow.plans.collect import Collector
 from gaugeflow.plans.experiment import Workspace, collect_regional_rain
 from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
 from gaugeflow.plans.intake import Request, request_table
+from gaugeflow.plans.repair import repair_holes
 from gaugeflow.queries.inputs import HISTORY_START, NOW, Inputs, output_folder
 from gaugeflow.schemas import DATE_RANGE, POSITION, SERIES
-from gaugeflow.sources.file_cache import FileCache
-from gaugeflow.sources.providers import LiveProvider, Provider, TableProvider
+from gaugeflow.sources.file_cache import FileCache, finished_readings
+from gaugeflow.sources.folders import exists
+from gaugeflow.sources.providers import LiveProvider, Provider, TableProvider, as_provider
 from gaugeflow.sources.soap import SoapClient
 from gaugeflow.sources.stores import OBSERVATIONS, STATIONS
+from gaugeflow.sources.tables import table_path
 from gaugeflow.vocabulary import RAIN, TELEMETRIC, VARIABLES
 
 SCHEDULE = (datetime(2024, 2, 12, 12), datetime(2024, 2, 17, 12), NOW)
@@ -151,8 +154,8 @@ def regional_rain_run(
         output_folder(spark, out_dir, "regional-rain"),
         provider or inputs.recorded_provider,
         inputs.geography,
-        base_pool=inputs.pool,
-        base_log=inputs.log,
+        base_pool=inputs.pool_path,
+        base_log=inputs.log_path,
         snapshots=inputs.snapshots,
         clock=lambda: now,
     )
@@ -201,7 +204,7 @@ def adopt_file_cache(
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "adoption")
     workspace = Workspace(spark, folder, provider or TableProvider(inputs.pool), clock=lambda: now)
     workspace.adopt_file_cache(
-        cache_dir or FileCache(inputs.table("state_files"), inputs.table("cached_readings"))
+        cache_dir or FileCache.in_tables(*map(inputs.table, ("state_files", "cached_readings")))
     )
     requests = _all_variables(spark, start, end)
     fetches = workspace.collector().collect(requests, inputs.stations, now, strict=True)
@@ -221,6 +224,27 @@ def adopt_file_cache(
     return described.select(*series.columns, "status", "checked_days")
 
 
+def repair_silent_holes(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    now: datetime = NOW,
+    provider: Provider | Callable | None = None,
+) -> DataFrame:
+    """Ask again for exactly the days wrongly marked as having data; show what each hole gained.
+
+    ``provider`` may also be a plain function, as `FunctionProvider` takes it. By default the
+    finished files of an older collector's cache, in ``cached_readings``, answer the calls.
+    """
+    inputs = Inputs(spark, data_dir)
+    if provider is None:
+        cached = finished_readings(inputs.table("cached_readings"))
+        provider = TableProvider(cached.withColumns({"seq": F.lit(0), "fetched_at": moment(now)}))
+    stations = inputs.stations if exists(spark, table_path(data_dir, "stations")) else None
+    return repair_holes(_collector(inputs, out_dir, as_provider(provider)), now, stations)
+
+
 def live_run(
     spark: SparkSession,
     data_dir: str,

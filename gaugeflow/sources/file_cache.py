@@ -5,14 +5,18 @@
     <folder>/observations/<variable>/<code>.parquet
 """
 
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import batched
 from pathlib import PurePosixPath
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType
 
 from gaugeflow.errors import ValidationError
@@ -29,9 +33,9 @@ from gaugeflow.schemas import (
     struct,
 )
 from gaugeflow.session import ship_with_tasks
-from gaugeflow.sources.folders import exists, glob, hadoop_path
+from gaugeflow.sources.folders import exists, hadoop_path
+from gaugeflow.sources.listing import list_files, located, spread, uri_of
 from gaugeflow.sources.scratch import is_shared
-from gaugeflow.sources.tables import literal_table
 from gaugeflow.vocabulary import ACTIVE_INVENTORY, FULL_INVENTORY
 
 ship_with_tasks(__name__)
@@ -39,47 +43,90 @@ ship_with_tasks(__name__)
 INVENTORY_FILES = {"inventory.json": FULL_INVENTORY, "active_inventory.json": ACTIVE_INVENTORY}
 
 _SERIES_FILE = r"(?s)\Aobservations/([^/]+)/.+\.parquet\z"
+# The row groups of a larger file are shared between several tasks.
+BYTES_PER_SHARE = 32 << 20
+_STATE_FILES_PER_BATCH = 1000
 
 
 @dataclass(frozen=True)
 class FileCache:
-    """A cache's state documents as ``STATE_FILES``, and its files' rows as ``CACHED_READINGS``."""
+    """A cache as tables.
+
+    Attributes:
+        state_files: The state documents, as ``STATE_FILES``.
+        readings: The rows of the finished reading files, as ``OBSERVATIONS``.
+        leftovers: The ``file_path`` of each reading file whose write was stopped.
+    """
 
     state_files: DataFrame
     readings: DataFrame
+    leftovers: DataFrame
+
+    @classmethod
+    def in_tables(cls, state_files: DataFrame, cached_readings: DataFrame) -> "FileCache":
+        """The cache whose files have been loaded into two tables."""
+        leftovers = cached_readings.select("file_path").where(~_is_finished()).distinct()
+        return cls(state_files, finished_readings(cached_readings), leftovers)
 
     @classmethod
     def in_folder(cls, spark: SparkSession, folder: str) -> "FileCache":
-        """The cache in a folder. Leftovers of stopped writes may be unreadable and stay closed."""
+        """The cache in a folder, which the executors list and read.
+
+        Leftovers, which include reading files without a byte, stay closed. Any other unreadable
+        reading file fails the job, since its state would mark the lost days as checked.
+        """
         if not exists(spark, folder):
             raise FileNotFoundError(f"There is no cache at {folder}")
-        leftovers = glob(spark, f"{folder}/observations/*/.*.part")
-        names = ({"file_path": "/".join(path.split("/")[-3:])} for path in leftovers)
-        readings = literal_table(spark, CACHED_READINGS, names)
-        if glob(spark, f"{folder}/observations/*"):
-            reader = spark.read.schema(CACHED_READINGS).option("pathGlobFilter", "*.parquet")
-            files = reader.parquet(f"{folder}/observations/*")
-            readings = files.withColumn("file_path", _path_in_cache()).union(readings)
-        return cls(read_state_files(spark, folder), readings)
-
-    def sound_readings(self) -> DataFrame:
-        """The rows of the finished files, as ``OBSERVATIONS``."""
-        finished = self.readings.where(F.col("file_path").rlike(_SERIES_FILE))
-        variable = F.regexp_extract("file_path", _SERIES_FILE, 1)
-        return finished.withColumn("variable", variable).select(*OBSERVATIONS.names)
-
-    def leftovers(self) -> DataFrame:
-        """The ``file_path`` of each unfinished file, with a ``reject_reason``."""
-        files = self.readings.select("file_path").where(~F.col("file_path").rlike(_SERIES_FILE))
-        return files.distinct().withColumn("reject_reason", F.lit("unfinished_write"))
+        files = list_files(spark, folder, "observations/*/*")
+        files = files.where(_is_finished() | F.col("file_path").endswith(".part"))
+        is_whole = _is_finished() & (F.col("size") > 0)
+        shares = (
+            files.where(is_whole)
+            .withColumn("shares", F.ceil(F.col("size") / BYTES_PER_SHARE))
+            .withColumn("share", F.explode(F.sequence(F.lit(0), F.col("shares") - 1)))
+        )
+        rows = spread(shares, "file_path", "share").mapInArrow(_read_shares, CACHED_READINGS)
+        leftovers = files.where(~is_whole).select("file_path")
+        return cls(read_state_files(spark, folder), finished_readings(rows), leftovers)
+
+
+def finished_readings(cached_readings: DataFrame) -> DataFrame:
+    """The rows of the finished files among some ``CACHED_READINGS``, as ``OBSERVATIONS``."""
+    variable = F.regexp_extract("file_path", _SERIES_FILE, 1)
+    finished = cached_readings.where(_is_finished()).withColumn("variable", variable)
+    return finished.select(*OBSERVATIONS.names)
 
 
 def read_state_files(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``file_path`` and ``body`` of every state document."""
-    if not glob(spark, f"{folder}/meta/*"):
-        return literal_table(spark, STATE_FILES)
-    files = spark.read.text(f"{folder}/meta/*", wholetext=True, pathGlobFilter="*.json")
-    return files.select(_path_in_cache().alias("file_path"), F.col("value").alias("body"))
+    """The ``file_path`` and ``body`` of every state document, even an empty one."""
+    return list_files(spark, folder, "meta/*/*.json").mapInArrow(_read_texts, STATE_FILES)
+
+
+def _is_finished() -> Column:
+    return F.col("file_path").rlike(_SERIES_FILE)
+
+
+def _read_texts(files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def read(file: dict, file_system: FileSystem, path: str) -> dict:
+        with file_system.open_input_stream(path) as stream:
+            return {"file_path": file["file_path"], "body": stream.read().decode(errors="replace")}
+
+    texts = (read(*file) for file in located(files))
+    return map(pa.RecordBatch.from_pylist, batched(texts, _STATE_FILES_PER_BATCH))
+
+
+def _read_shares(shares: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(CACHED_READINGS)
+    for share, file_system, path in located(shares):
+        try:
+            with file_system.open_input_file(path) as stream:
+                file = pq.ParquetFile(stream)
+                groups = range(share["share"], file.num_row_groups, share["shares"])
+                for rows in file.iter_batches(row_groups=groups) if groups else ():
+                    rows = rows.append_column("file_path", pa.repeat(share["file_path"], len(rows)))
+                    yield rows.select(schema.names).cast(schema)
+        except (pa.ArrowException, KeyError) as error:
+            raise OSError(f"Cannot read the readings in {path}") from error
 
 
 def write_state_files(files: DataFrame, folder: str) -> None:
@@ -90,12 +137,11 @@ def write_state_files(files: DataFrame, folder: str) -> None:
     spark = files.sparkSession
     if not is_shared(spark, folder):
         raise ValidationError(f"The executors do not share the folder {folder}")
-    file_system, located = hadoop_path(spark, folder)
-    if file_system.exists(located):
+    file_system, target = hadoop_path(spark, folder)
+    if file_system.exists(target):
         raise FileExistsError(f"{folder} already exists")
-    file_system.mkdirs(located)
-    uri = file_system.makeQualified(located).toUri().toASCIIString()
-    files.select("file_path", "body").foreachPartition(partial(_write_files, uri))
+    file_system.mkdirs(target)
+    files.select("file_path", "body").foreachPartition(partial(_write_files, uri_of(spark, folder)))
 
 
 def _write_files(uri: str, files: Iterable[Row]) -> None:
@@ -125,12 +171,6 @@ def read_cached_inventories(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _path_in_cache() -> Column:
-    """The last three names of a file's path, which Spark gives as a URI."""
-    names = F.substring_index("_metadata.file_path", "/", -3)
-    return F.url_decode(F.replace(names, F.lit("+"), F.lit("%2B")))
-
-
 def _modified_at() -> Column:
     """A file's modification time on the clock of the session's time zone."""
     return F.col("_metadata.file_modification_time").cast(TIMESTAMP)

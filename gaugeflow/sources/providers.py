@@ -7,42 +7,41 @@ from datetime import datetime
 from functools import partial
 from itertools import batched
 from typing import Protocol
+from zoneinfo import ZoneInfo
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.errors import InventoryError
 from gaugeflow.functions.times import moment
 from gaugeflow.operators.joins import lookup, narrow
-from gaugeflow.operators.readings import current_readings, within_windows
+from gaugeflow.operators.readings import current_readings, within_many_windows
 from gaugeflow.operators.sequences import first_per_group
 from gaugeflow.operators.stations import latest_listing
 from gaugeflow.schemas import (
     DATE_RANGE,
+    DOUBLE,
     INVENTORY_REPLIES,
     SERIES,
     SERIES_REPLIES,
     SNAPSHOTS,
     TEXT,
+    TIMESTAMP,
     struct,
 )
 from gaugeflow.session import ship_with_tasks
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import literal_table
-from gaugeflow.vocabulary import (
-    ACTIVE_INVENTORY,
-    DAILY_METHOD,
-    FULL_INVENTORY,
-    TELEMETRY_METHOD,
-    TELEMETRY_TAGS,
-    TIME_TAG,
-)
+from gaugeflow.sources.typed_answers import READINGS, readings_of
+from gaugeflow.vocabulary import ACTIVE_INVENTORY, DAILY_METHOD, FULL_INVENTORY, TELEMETRY_METHOD
 
 ship_with_tasks(__name__)
 
 CALL = ["seq", *SERIES, *DATE_RANGE, "method"]
-ANSWER = struct(**{name: SERIES_REPLIES[name].dataType for name in (*CALL, "payload", "error")})
+_CALL = struct(**{name: SERIES_REPLIES[name].dataType for name in CALL})
+ANSWER = struct(_CALL, payload=TEXT, error=TEXT)
+ROW_ANSWER = struct(_CALL, datetime=TIMESTAMP, value=DOUBLE, error=TEXT)
 RECORDS_PER_BATCH = 10_000
 
 # The service's inventory methods and their parameters. Blank filters ask for everything.
@@ -74,8 +73,8 @@ class Provider(Protocol):
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         """Answer routed tasks, made at their ``fetched_at``. One left unanswered is an error.
 
-        An answer in XML is an ``ANSWER`` row, or copies of one. An answer in rows has the task's
-        ``CALL`` columns, ``error``, and one ``value`` per ``datetime``, both null if there is none.
+        An answer in XML is an ``ANSWER`` row, or copies of one. An answer in rows has a
+        ``ROW_ANSWER`` per ``datetime``, or a single one without a time if there is no reading.
         """
 
 
@@ -131,7 +130,7 @@ class TableProvider:
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         asked = calls.select(*CALL, F.col("fetched_at").alias("asked_at"))
-        rows = within_windows(self.pool, asked.withColumnRenamed("seq", "call"))
+        rows = within_many_windows(self.pool, asked.withColumnRenamed("seq", "call"))
         if self.as_known_then:
             rows = rows.where(F.col("fetched_at") <= F.col("asked_at"))
         readings = current_readings(rows, per=["call", *DATE_RANGE, "method"])
@@ -163,7 +162,11 @@ class LiveProvider:
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
         texts = [F.col(column).cast("string").alias(p) for p, column in SERIES_PARAMETERS.items()]
-        return _call_each(calls, F.struct(*texts), self.transport, self.workers, self.pause_seconds)
+        return (
+            calls.select(*CALL, F.struct(*texts).alias("parameters"))
+            .repartition(self.workers, "seq")
+            .mapInArrow(partial(_make_calls, self.transport, self.pause_seconds), ANSWER)
+        )
 
 
 @dataclass(frozen=True)
@@ -172,15 +175,24 @@ class FunctionProvider:
 
     Attributes:
         read: A picklable function of ``station_code``, ``variable``, ``start_date`` and
-            ``end_date`` that gives (time, value) pairs. Whatever it raises becomes an error.
+            ``end_date``. It gives (time, value) pairs or a table of them, as `readings_of` says.
+            If it raises, or any part of its answer is unusable, the call is an error.
         list_stations: A picklable function of an inventory kind that gives one mapping of
             ``STATIONS`` columns per station. Without it, stations must come from snapshots.
         workers: How many calls may be under way at once.
+        zone: The time zone of the stations' clocks, such as ``America/Sao_Paulo``. Times that
+            come with a zone are restated in it, and are unusable without it.
     """
 
-    read: Callable[..., Iterable[tuple[datetime, float]]]
+    read: Callable[..., object]
     list_stations: Callable[[str], Iterable[Mapping]] | None = None
     workers: int = 4
+    zone: str | None = None
+
+    def __post_init__(self) -> None:
+        """Fail on an unknown zone now, rather than in every call."""
+        if self.zone is not None:
+            ZoneInfo(self.zone)
 
     def fetch_inventory(self, spark: SparkSession, kind: str, now: datetime) -> DataFrame:
         if self.list_stations is None:
@@ -189,29 +201,39 @@ class FunctionProvider:
         return call.mapInArrow(partial(_list_records, self.list_stations), SNAPSHOTS)
 
     def fetch_series(self, calls: DataFrame) -> DataFrame:
-        """The readings are written as telemetry, so that all replies are saved and judged alike."""
-        as_telemetry = calls.withColumn("method", F.lit(TELEMETRY_METHOD))
-        transport = partial(_render_readings, self.read)
-        return _call_each(as_telemetry, F.struct(*SERIES, *DATE_RANGE), transport, self.workers, 0)
+        """A function is asked for exact dates, as telemetry is, so no answer is cut back."""
+        return (
+            calls.withColumn("method", F.lit(TELEMETRY_METHOD))
+            .select(*CALL)
+            .repartition(self.workers, "seq")
+            .mapInArrow(partial(_read_each, self.read, self.zone), ROW_ANSWER)
+        )
+
+
+def as_provider(source: Provider | Callable[..., object]) -> Provider:
+    """A provider as it is, or a plain function as the ``read`` of a `FunctionProvider`."""
+    return source if hasattr(source, "fetch_series") else FunctionProvider(source)
 
 
-def _call_each(
-    calls: DataFrame, parameters: Column, transport: Transport, workers: int, pause_seconds: float
-) -> DataFrame:
-    return (
-        calls.select(*CALL, parameters.alias("parameters"))
-        .repartition(workers, "seq")
-        .mapInArrow(partial(_make_calls, transport, pause_seconds), ANSWER)
-    )
+def _read_each(
+    read: Callable, zone: str | None, batches: Iterable[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """A worker holds one answer at a time, and hands back none of it before all is checked."""
+    no_reading = pa.RecordBatch.from_pylist([{}], READINGS)
+    for batch in batches:
+        for index, question in enumerate(batch.select([*SERIES, *DATE_RANGE]).to_pylist()):
+            try:
+                readings, error = readings_of(read(**question), zone), None
+            except Exception as failure:
+                readings, error = READINGS.empty_table(), _described(failure)
+            for rows in readings.to_batches(RECORDS_PER_BATCH) if len(readings) else [no_reading]:
+                call = [pa.repeat(column[index], len(rows)) for column in batch.columns]
+                errors = pa.repeat(pa.scalar(error, pa.string()), len(rows))
+                yield pa.record_batch([*call, *rows.columns, errors], ROW_ANSWER.names)
 
 
-def _render_readings(read: Callable, method: str, parameters: dict) -> str:
-    tag = TELEMETRY_TAGS[parameters["variable"]]
-    rows = [
-        f"<row><{TIME_TAG}>{when}</{TIME_TAG}><{tag}>{value}</{tag}></row>"
-        for when, value in read(**parameters)
-    ]
-    return f"<DocumentElement>{''.join(rows)}</DocumentElement>"
+def _described(failure: Exception) -> str:
+    return f"{type(failure).__name__}: {failure}"
 
 
 def _list_records(
@@ -245,7 +267,7 @@ def _make_calls(
             try:
                 payload, error = transport(call["method"], given), None
             except Exception as failure:
-                payload, error = None, f"{type(failure).__name__}: {failure}"
+                payload, error = None, _described(failure)
             answer = batch.slice(index, 1).select(CALL)
             answer = answer.append_column("payload", pa.array([payload], pa.string()))
             yield answer.append_column("error", pa.array([error], pa.string()))

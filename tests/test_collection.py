@@ -24,7 +24,7 @@ from gaugeflow.plans.ingest import POOLED, ingest, ingest_stepwise
 from gaugeflow.plans.intake import request_table
 from gaugeflow.queries import collection
 from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.series_xml import fetch_results, kept_readings, parse_replies
+from gaugeflow.sources.series_xml import as_parsed, fetch_results, kept_readings
 from tests.helpers import (
     NOW,
     at,
@@ -77,7 +77,7 @@ def test_a_function_can_provide_readings(spark):
 
     tasks = log_of(spark, [fetch(n, "empty", 3, 4, code, "nivel") for n, code in enumerate("ABC")])
     tasks = tasks.withColumn("station_type", F.lit("fluviometrica"))
-    parsed = parse_replies(materialize(ask(FunctionProvider(read), tasks, NOW)))
+    parsed = as_parsed(materialize(ask(FunctionProvider(read), tasks, NOW)))
     results = dict(rows_of(fetch_results(parsed), "station_code", "result"))
     assert results == {"A": "has_data", "B": "empty", "C": "error"}
     assert rows_of(kept_readings(parsed), "datetime", "value") == [(at(3, 0.5), 1e-7)]
