@@ -114,7 +114,10 @@ class StreamJob(ABC):
 
 @contextmanager
 def computed_once(rows: DataFrame) -> Iterator[DataFrame]:
-    """Cache a batch's rows while several writes use them, in no more partitions than they need."""
+    """Cache a batch's rows while several writes use them, in no more partitions than they need.
+
+    They are computed even if their writes turn out to be done, since only that commits any state.
+    """
     cached = rows.coalesce(task_count(rows)).persist()
     try:
         cached.count()

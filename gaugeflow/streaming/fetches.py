@@ -5,14 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.state import (
-    checked_ranges,
-    condense_log,
-    result_counts,
-    series_state,
-    with_range_totals,
-)
+from gaugeflow.operators.state import checked_ranges, result_counts, series_state, with_range_totals
 from gaugeflow.schemas import (
     BOOLEAN,
     DOUBLE,
@@ -23,7 +16,9 @@ from gaugeflow.schemas import (
     TIMESTAMP,
     struct,
 )
-from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob, computed_once
+from gaugeflow.streaming.base import KeyedTable, StreamJob, computed_once
+from gaugeflow.streaming.condensers import RESULTS, condense_fetches
+from gaugeflow.streaming.keyed import condensed_history
 
 HEALTH_WINDOW = timedelta(hours=6)
 # Fewer failures than this in a window point to single stations rather than to the service.
@@ -44,20 +39,26 @@ _HEALTH = struct(
 class SeriesStateStream(StreamJob):
     """Keeps every series' status, error streak, extent and checked days current, for good.
 
-    The job remembers a condensed log rather than a running status, because a late answer can cut
-    an error streak short. The state of the series in a batch is derived from it by the same
-    operators as in a batch job, so a busy series is never handed to one task.
+    Spark's state store holds a condensed log of each series rather than a running status, because
+    a late answer can cut an error streak short. A batch reads only that of its own series, and
+    derives their state from it by the same operators as a batch job.
     """
 
+    output_mode = "update"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self._log = FoldedTable(spark, f"{folder}/condensed_log", FETCH_LOG, condense_log)
         self._state = KeyedTable(spark, f"{folder}/state", _STATE, SERIES)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        results, result = F.lit(RESULTS), F.col("result")
+        coded = stream.withColumn("result", F.array_position(results, result) - 1)
+        log = condensed_history(coded.select(*FETCH_LOG.names).where(result >= 0), condense_fetches)
+        return log.withColumn("result", F.get(results, result.cast("int")))
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        touched = self._log.merge(condense_log(batch), batch_id).select(*SERIES).distinct()
-        log = lookup(self._log.parts.read(), touched, SERIES, "left_semi", spread_by=["seq"])
-        self._state.merge(with_range_totals(series_state(log), checked_ranges(log)), batch_id)
+        with computed_once(batch) as log:
+            self._state.merge(with_range_totals(series_state(log), checked_ranges(log)), batch_id)
 
     def result(self) -> DataFrame:
         return self._state.read()
@@ -94,7 +95,6 @@ class ServiceHealthStream(StreamJob):
         )
 
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        """The batch is run even if it is written already, since only that commits its state."""
         with computed_once(batch) as windows:
             self._windows.merge(windows, batch_id)
 

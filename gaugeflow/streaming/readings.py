@@ -3,20 +3,20 @@
 from collections.abc import Callable
 from datetime import datetime, timedelta
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics.rain import STATION_DAY, settled, telemetric_rain_rows
 from gaugeflow.functions.times import moment, operational_day
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import current_readings, is_plausible, newest_rows, of_series
-from gaugeflow.operators.sequences import first_per_group
+from gaugeflow.operators.readings import current_readings, filled, is_plausible, newest_rows
 from gaugeflow.schemas import (
     BOOLEAN,
     DATE,
     DOUBLE,
     LONG,
     POOL,
+    READING,
     SERIES,
     SERIES_KEY,
     TEXT,
@@ -26,6 +26,8 @@ from gaugeflow.schemas import (
 from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.series_xml import failed_replies, kept_readings, parse_replies
 from gaugeflow.streaming.base import FoldedTable, KeyedTable, StreamJob, computed_once
+from gaugeflow.streaming.condensers import latest_two
+from gaugeflow.streaming.keyed import condensed_history
 
 HEAVY_RAIN_MM = 50.0
 SILENT_AFTER = timedelta(hours=48)
@@ -100,9 +102,11 @@ class LatestReadingStream(StreamJob):
     """Keeps a board of each series' two latest readings.
 
     A reading among the two latest overall is among the two latest of its own batch, so two rows
-    per series are all that has to be remembered.
+    per series are all that Spark's state store has to hold.
     """
 
+    output_mode = "update"
+
     def __init__(
         self,
         spark: SparkSession,
@@ -113,25 +117,21 @@ class LatestReadingStream(StreamJob):
         super().__init__(spark, folder)
         self._clock = clock
         self._silent_after = silent_after
-        self._readings = FoldedTable(spark, f"{folder}/readings", POOL, _latest_two)
         self._board = KeyedTable(spark, f"{folder}/board", _BOARD, SERIES)
 
+    def prepare(self, stream: DataFrame) -> DataFrame:
+        return condensed_history(filled(stream).select(*READING, "value", "seq"), latest_two)
+
     def merge(self, batch: DataFrame, batch_id: int) -> None:
-        def at_place(place: int, column: str) -> Column:
-            return F.max(F.when(F.col("place") == place, F.col(column)))
-
-        arrived = self._readings.merge(_latest_two(batch), batch_id)
-        board = (
-            _latest_two(of_series(self._readings.parts.read(), arrived))
-            .groupBy(*SERIES)
-            .agg(
-                at_place(1, "datetime").alias("latest_at"),
-                at_place(1, "value").alias("latest_value"),
-                at_place(2, "datetime").alias("previous_at"),
-                at_place(2, "value").alias("previous_value"),
+        has_two = F.count("*") > 1
+        with computed_once(batch) as latest:
+            board = latest.groupBy(*SERIES).agg(
+                F.max("datetime").alias("latest_at"),
+                F.max_by("value", "datetime").alias("latest_value"),
+                F.when(has_two, F.min("datetime")).alias("previous_at"),
+                F.when(has_two, F.min_by("value", "datetime")).alias("previous_value"),
             )
-        )
-        self._board.merge(board, batch_id)
+            self._board.merge(board, batch_id)
 
     def result(self) -> DataFrame:
         """Silence comes with time rather than with data, so it is judged when the board is read."""
@@ -142,7 +142,3 @@ class LatestReadingStream(StreamJob):
 def _newest_by_day(rows: DataFrame) -> DataFrame:
     """Day order lets a later batch skip the pages of the days that it does not touch."""
     return newest_rows(rows, per=["operational_day"]).sortWithinPartitions("operational_day")
-
-
-def _latest_two(rows: DataFrame) -> DataFrame:
-    return first_per_group(newest_rows(rows), SERIES, F.desc("datetime"), count=2)

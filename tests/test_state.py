@@ -9,8 +9,9 @@ from gaugeflow import FetchPolicy, schemas
 from gaugeflow.operators import backfill, state
 from gaugeflow.operators.intervals import unchecked_ranges
 from gaugeflow.schemas import BOOLEAN, DATE, LONG, TEXT
-from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import literal_table
+from gaugeflow.streaming.base import watch_folder
+from gaugeflow.streaming.fetches import SeriesStateStream
 from tests.brute.collector import Series
 from tests.helpers import NOW, assert_rows, day, fetch, log_of, rows_of
 
@@ -66,14 +67,15 @@ def test_state_and_its_changes_match_folding_fetch_by_fetch(spark, every_history
     assert_rows(state.status_changes(log).select("seq", "from_status", "to_status"), changes)
 
 
-def test_a_condensed_log_gives_the_same_state_whatever_joins_it(spark, every_history):
-    def summary(log):
-        return state.with_range_totals(state.series_state(log), state.checked_ranges(log))
-
+def test_a_condensed_log_gives_the_same_state_whatever_joins_it(spark, tmp_path, every_history):
     rows = random.Random(3).sample(every_history, len(every_history))
-    condensed = materialize(state.condense_log(log_of(spark, rows[:1200])))
-    assert condensed.count() < 1200
-    assert_rows(summary(condensed.union(log_of(spark, rows[1000:]))), summary(log_of(spark, rows)))
+    for arrivals in (rows[:1200], rows[1000:]):
+        log_of(spark, arrivals).write.mode("append").parquet(f"{tmp_path}/log")
+        job = SeriesStateStream(spark, tmp_path)
+        job.start(watch_folder(spark, f"{tmp_path}/log", schemas.FETCH_LOG)).awaitTermination()
+    log = log_of(spark, rows)
+    expected = state.with_range_totals(state.series_state(log), state.checked_ranges(log))
+    assert_rows(job.result(), expected)
 
 
 def test_ranges_merge_within_a_kind_when_they_nest_or_touch(spark):

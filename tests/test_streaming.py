@@ -1,11 +1,15 @@
 import os
 from datetime import timedelta
 
+import numpy as np
 import pytest
+from hypothesis import given
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from gaugeflow.sources.folders import PartedTable
 from gaugeflow.streaming import base
+from gaugeflow.streaming.condensers import latest_two
 from gaugeflow.streaming.fetches import SeriesStateStream, ServiceHealthStream
 from gaugeflow.streaming.readings import LatestReadingStream, OperationalRainStream, PoolStream
 from tests.helpers import (
@@ -69,6 +73,57 @@ def test_a_late_answer_cuts_an_error_streak_short(spark, tmp_path, deliver):
     assert rows_of(deliver(job, late), *shown) == [("active", 2, 9)]
 
 
+def test_a_batch_touches_only_the_state_of_its_own_series_even_after_a_crash(
+    spark, tmp_path, deliver
+):
+    everyone = [fetch(n, "has_data", 1, 5, code=str(n)) for n in range(200)]
+    deliver(SeriesStateStream(spark, tmp_path), log_of(spark, everyone))
+    forget_last_commit(tmp_path)
+    few = log_of(spark, [fetch(500, "empty", 9, 9, code="7"), fetch(501, "error", code="new")])
+    few.write.mode("append").parquet(f"{tmp_path}/arrivals")
+    job = SeriesStateStream(spark, tmp_path)
+    query = job.start(base.watch_folder(spark, f"{tmp_path}/arrivals", few.schema))
+    query.awaitTermination()
+
+    [store] = query.lastProgress.stateOperators
+    assert (store.numRowsTotal, store.numRowsUpdated) == (201, 2)
+    assert store.customMetrics["rocksdbGetCount"] <= 4
+    assert store.customMetrics["rocksdbTotalBytesReadThroughIterator"] == 0
+    changed = job.result().where("status != 'active'")
+    assert job.result().count() == 201
+    assert rows_of(changed, "station_code", "consecutive_errors", "checked_days") == [
+        ("7", 0, 6),
+        ("new", 1, 0),
+    ]
+
+
+def test_a_busy_series_is_remembered_by_a_few_rows(spark, tmp_path, deliver):
+    seq = F.col("id") % 100_000
+    start = F.date_add(F.lit(day(1)), (seq % 50).cast("int"))
+    result = F.when((seq % 7 == 0) | (seq > 99_997), "error").otherwise("has_data")
+    fetches = {"seq": seq, "start_date": start, "end_date": start, "result": result}
+    template = log_of(spark, [fetch(0, "has_data")])
+    busy = spark.range(200_000).crossJoin(template).withColumns(fetches).select(*template.columns)
+    state = deliver(SeriesStateStream(spark, tmp_path), busy)
+    assert rows_of(state, "consecutive_errors", "range_count", "checked_days") == [(2, 1, 50)]
+    saved = spark.read.format("statestore").load(f"{tmp_path}/progress")
+    [(size,)] = rows_of(saved, F.length("value.groupState.records"))
+    assert size < 200
+
+
+@given(st.lists(st.tuples(st.integers(0, 3), st.integers(-2, 2), st.integers(0, 3)), min_size=1))
+def test_the_two_latest_readings_of_each_series_are_kept(rows):
+    records = np.array([row[1:] for row in rows], [("datetime", "M8[us]"), ("seq", "i8")])
+    series, kept = latest_two(np.array([row[0] for row in rows]), records)
+    winners = {(owner, time): seq for owner, time, seq in sorted(rows)}
+    expected = [
+        (owner, time, seq)
+        for (owner, time), seq in winners.items()
+        if sum(other == owner and later > time for other, later in winners) < 2
+    ]
+    assert list(zip(series, kept["datetime"].astype(int), kept["seq"])) == expected
+
+
 def test_revisions_withdraw_an_alert_and_a_whole_day(spark, tmp_path, deliver):
     stations = stations_of(spark, [station("A", station_type="telemetric")])
     job, shown = OperationalRainStream(spark, tmp_path, stations), [
