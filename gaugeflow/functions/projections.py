@@ -2,19 +2,15 @@
 
 Formulas follow Snyder, *Map Projections: A Working Manual* (1987), and for the transverse
 Mercator the series in Karney, *Transverse Mercator with an accuracy of a few nanometers* (2011).
+A system's numbers may be columns, so that every row can have its own; see `grids`.
 """
 
 import math
-from collections.abc import Mapping
 from dataclasses import dataclass
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from gaugeflow.errors import ValidationError
-
-METRES_PER_DEGREE = 111_320.0
-
 
 @dataclass(frozen=True)
 class Datum:
@@ -48,7 +44,7 @@ class Datum:
 
     def isometric_latitude(self, lat: Column) -> Column:
         """How far north a conformal cylinder of radius 1 puts a latitude in radians."""
-        e = math.sqrt(self.eccentricity_squared)
+        e = self.eccentricity_squared**0.5
         return F.atanh(F.sin(lat)) - e * F.atanh(e * F.sin(lat))
 
     def locate(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
@@ -60,8 +56,12 @@ class Datum:
         x = normal * F.cos(lat) * F.cos(lon) - self.shift[0]
         y = normal * F.cos(lat) * F.sin(lon) - self.shift[1]
         z = normal * (1 - WGS84.eccentricity_squared) * F.sin(lat) - self.shift[2]
-        from_axis = F.hypot(x, y) * (1 - self.eccentricity_squared)
-        return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(z, from_axis))
+        # Bowring's step allows for the point's height above this ellipsoid.
+        from_axis, squeeze = F.hypot(x, y), 1 - self.flattening
+        reduced, bulge = F.atan2(z, from_axis * squeeze), self.radius * self.eccentricity_squared
+        rise = z + bulge / squeeze * F.sin(reduced) ** 3
+        run = from_axis - bulge * F.cos(reduced) ** 3
+        return F.degrees(F.atan2(y, x)), F.degrees(F.atan2(rise, run))
 
 
 # Common datums. The shifts of the two older ones are country-wide averages, good to a few metres,
@@ -77,7 +77,6 @@ class CoordinateSystem:
     """Longitude and latitude on a datum. Subclasses project them onto a plane."""
 
     datum: Datum = WGS84
-    units_per_degree = 1.0
 
     def project(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
         """``x`` and ``y`` of a position on the system's datum; null where it has no image."""
@@ -95,10 +94,6 @@ class Projection(CoordinateSystem):
     false_northing: float = 0.0
     unit_m: float = 1.0
 
-    @property
-    def units_per_degree(self) -> float:
-        return METRES_PER_DEGREE / self.unit_m
-
     def project(self, longitude: Column, latitude: Column) -> tuple[Column, Column]:
         degrees_east = longitude - self.meridian
         lon = F.radians(degrees_east - 360 * F.rint(degrees_east / 360))
@@ -167,44 +162,6 @@ class Polyconic(Projection):
         return east, F.coalesce(arc + 2 * cone * F.sin(turn / 2) ** 2, F.lit(0.0))
 
 
-_METHODS = {
-    "geographic": CoordinateSystem,
-    "mercator": Mercator,
-    "transverse_mercator": TransverseMercator,
-    "polyconic": Polyconic,
-}
-
-
-def declared_system(grid: Mapping) -> CoordinateSystem:
-    """The system that the fields of ``schemas.GRID`` describe, or else a ``ValidationError``.
-
-    The shifts take the datum's centred coordinates to WGS 84. Without them, WGS 84 latitudes and
-    longitudes are used as they are. A ``geographic`` grid needs nothing but its datum.
-    """
-
-    def number(name: str, above: float = -math.inf) -> float:
-        if grid[name] is None or not above < grid[name] < math.inf:
-            raise ValidationError(f"A grid cannot have {grid[name]} as its {name}")
-        return grid[name]
-
-    if grid["method"] not in _METHODS:
-        raise ValidationError(f"A grid's method is one of {list(_METHODS)}, not {grid['method']!r}")
-    shifts = [f"shift_{axis}" for axis in "xyz"]
-    shift = None if all(grid[name] is None for name in shifts) else tuple(map(number, shifts))
-    datum = Datum(number("semi_major_m", 0), number("inverse_flattening", 1), shift)
-    if grid["method"] == "geographic":
-        return CoordinateSystem(datum=datum)
-    return _METHODS[grid["method"]](
-        datum=datum,
-        meridian=number("origin_longitude"),
-        origin_latitude=number("origin_latitude"),
-        scale=number("scale_factor", 0),
-        false_easting=number("false_easting"),
-        false_northing=number("false_northing"),
-        unit_m=number("unit_m", 0),
-    )
-
-
 def _utm_zones(
     first_code: int, zones: range, datum: Datum, *, south: bool
 ) -> dict[int, CoordinateSystem]:

@@ -6,13 +6,15 @@ points times shapes, and neither side has to fit in memory.
 """
 
 import math
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.projections import LONGITUDE_LATITUDE, CoordinateSystem
+from gaugeflow.functions.grids import Grids, grid_fault, grid_of, named_grid
+from gaugeflow.functions.projections import CoordinateSystem
 from gaugeflow.operators.joins import lookup, spread_over_cores
+from gaugeflow.schemas import GRID
 from gaugeflow.sources.scratch import materialize
 
 BOUNDS = ["min_x", "max_x", "min_y", "max_y"]
@@ -25,6 +27,8 @@ CELLS_ACROSS = 4
 GRID_LIMIT = 191.0
 MAX_CELLS_PER_BOX = 36
 MAX_BANDS_PER_EDGE = 3
+# A ring with its grid is as large as this many ordinary rows.
+_ROWS_PER_RING = 4
 
 
 def with_bounds(rings: DataFrame) -> DataFrame:
@@ -40,26 +44,18 @@ def with_bounds(rings: DataFrame) -> DataFrame:
     )
 
 
-def points_in_boxes(
-    points: DataFrame,
-    boxes: DataFrame,
-    box_count: int,
-    *,
-    on: Sequence[str] = (),
-    units_per_degree: Column | float = 1.0,
-) -> DataFrame:
+def points_in_boxes(points: DataFrame, boxes: DataFrame, box_count: int) -> DataFrame:
     """Pair points (``x``, ``y``) with the boxes (``BOUNDS``) that hold them, edges included.
 
-    ``box_count`` is an upper bound on the number of boxes.
+    Coordinates are in degrees, and ``box_count`` is an upper bound on the number of boxes.
     """
 
     def cell(coordinate: str) -> Column:
-        degrees = F.col(coordinate) / units_per_degree
-        clamped = F.greatest(F.least(degrees, F.lit(GRID_LIMIT)), F.lit(-GRID_LIMIT))
+        clamped = F.greatest(F.least(coordinate, F.lit(GRID_LIMIT)), F.lit(-GRID_LIMIT))
         return F.floor(clamped / F.col("_size"))
 
     extent = F.greatest(F.col("max_x") - F.col("min_x"), F.col("max_y") - F.col("min_y"))
-    fitting = [F.when(extent / units_per_degree <= CELLS_ACROSS * s, s) for s in CELL_SIZES[:-1]]
+    fitting = [F.when(extent <= CELLS_ACROSS * s, s) for s in CELL_SIZES[:-1]]
     box_cells = (
         boxes.withColumn("_size", F.coalesce(*fitting, F.lit(CELL_SIZES[-1])))
         .withColumn("_column", F.explode(F.sequence(cell("min_x"), cell("max_x"))))
@@ -68,15 +64,9 @@ def points_in_boxes(
     point_cells = points.withColumn("_size", F.explode(F.lit(list(CELL_SIZES))))
     point_cells = point_cells.withColumns({"_column": cell("x"), "_row": cell("y")})
     grid = ["_size", "_column", "_row"]
-    pairs = lookup(
-        point_cells,
-        box_cells,
-        [*on, *grid],
-        spread_by=points.columns,
-        table_rows=box_count * MAX_CELLS_PER_BOX,
-    )
-    inside = [F.col(axis).between(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in "xy"]
-    return pairs.where(inside[0] & inside[1]).drop(*grid)
+    cell_count = box_count * MAX_CELLS_PER_BOX
+    pairs = lookup(point_cells, box_cells, grid, spread_by=points.columns, table_rows=cell_count)
+    return pairs.where(_is_in_bounds()).drop(*grid)
 
 
 def points_in_zones(
@@ -85,30 +75,37 @@ def points_in_zones(
     """Pair distinct points with every ``zone`` whose interior holds them.
 
     ``points`` has ``latitude`` and ``longitude``. ``rings`` has ``zone``, ``epsg``, ``ring_pos``
-    (1 for an outline, more for a hole) and ``points``; rings in other ``systems`` are ignored.
+    (1 for an outline, more for a hole), ``points``, and optionally a ``grid`` that overrides the
+    code. Rings with an unsound grid, or with none and a code not among the ``systems``, are ignored.
 
     A zone is the union of its polygons. Its boundary is outside, but a border or corner that its
     polygons surround completely is inside. To decide this without building the union, a ray is
     cast east to count the polygons just beside the point. Turning once around the point, each
     edge that touches it then enters or leaves a polygon, and the count must never drop to 0.
     """
-    measured = materialize(_measured(rings.where(F.col("epsg").isin(*systems))))
-    ring_count, vertices, codes = measured.agg(
-        F.count("*"), F.coalesce(F.sum("vertices"), F.lit(0)), F.collect_set("epsg")
+    if "grid" in rings.columns:
+        is_declared = F.col("grid").isNotNull()
+        rings = rings.withColumn("epsg", F.when(~is_declared, F.col("epsg")))
+        rings = rings.where(_is_among(systems) | (is_declared & grid_fault().isNull()))
+    else:
+        rings = rings.where(_is_among(systems)).withColumn("grid", F.lit(None).cast(GRID))
+    measured = materialize(_measured(rings))
+    ring_count, vertices, codes, methods, shifted = measured.agg(
+        F.count("*"),
+        F.coalesce(F.sum("vertices"), F.lit(0)),
+        F.collect_set("epsg"),
+        F.collect_set("grid.method"),
+        F.count("grid.shift_x") > 0,
     ).first()
-    used = {code: systems[code] for code in sorted(codes)}
-    used = used or {LONGITUDE_LATITUDE: CoordinateSystem()}
-    units = F.coalesce(
-        *[F.when(F.col("epsg") == code, system.units_per_degree) for code, system in used.items()]
+    named = {code: systems[code] for code in codes}
+    grids = Grids(
+        [*methods, *(grid_of(system)["method"] for system in named.values())],
+        shifted or any(system.datum.shift for system in named.values()),
     )
+    grid = F.coalesce("grid", named_grid("epsg", named)).alias("grid")
+    outlines = measured.where("sense != 0").select("zone", "ring_id", "band_height", *BOUNDS, grid)
     # While the rings can be broadcast, spreading the points is the only shuffle.
-    near = points_in_boxes(
-        _project(spread_over_cores(points, points.columns), used),
-        measured.select("zone", "ring_id", "epsg", "band_height", *BOUNDS),
-        ring_count,
-        on=["epsg"],
-        units_per_degree=units,
-    )
+    near = _near_rings(spread_over_cores(points, points.columns), outlines, ring_count, grids)
     beside = lookup(
         near.withColumn("band", _band("y")),
         _banded_edges(measured),
@@ -130,20 +127,29 @@ def points_in_zones(
     )
 
 
-def _project(points: DataFrame, systems: Mapping[int, CoordinateSystem]) -> DataFrame:
-    """One row per point and coordinate system, with ``epsg``, ``x`` and ``y``."""
+def _is_among(systems: Mapping[int, CoordinateSystem]) -> Column:
+    return F.col("epsg").isin(*systems)
 
-    def located(system: CoordinateSystem) -> Column:
-        return F.array(*system.datum.locate(F.col("longitude"), F.col("latitude")))
 
-    def image(code: int) -> Column:
-        x, y = systems[code].project(F.col(places[code])[0], F.col(places[code])[1])
-        return F.struct(F.lit(code).cast("long").alias("epsg"), x.alias("x"), y.alias("y"))
+def _near_rings(points: DataFrame, outlines: DataFrame, count: int, grids: Grids) -> DataFrame:
+    """Pair points with the rings whose bounds hold them, at ``x`` and ``y`` in each ring's system.
 
-    # Changing the datum in a step of its own keeps it out of every term of the projections.
-    places = {code: f"_place{number}" for number, code in enumerate(systems)}
-    on_datums = points.withColumns({places[code]: located(systems[code]) for code in systems})
-    return on_datums.select(*points.columns, F.inline(F.array(*map(image, systems))))
+    A point is projected only into the systems of the rings whose envelope in degrees it lies in.
+    """
+    in_degrees = points.withColumns({"x": F.col("longitude"), "y": F.col("latitude")})
+    if grids.are_plain:
+        return points_in_boxes(in_degrees, outlines.drop("grid"), count)
+    outlines = grids.from_equator(outlines)
+    envelopes = grids.envelopes(outlines).select("ring_id", *BOUNDS)
+    candidates = points_in_boxes(in_degrees, envelopes, 2 * count).drop("x", "y", *BOUNDS)
+    rows = count * _ROWS_PER_RING
+    paired = lookup(candidates, outlines, ["ring_id"], spread_by=points.columns, table_rows=rows)
+    return grids.with_images(paired).drop("grid").where(_is_in_bounds())
+
+
+def _is_in_bounds() -> Column:
+    inside = [F.col(axis).between(F.col(f"min_{axis}"), F.col(f"max_{axis}")) for axis in "xy"]
+    return inside[0] & inside[1]
 
 
 def _edges() -> Column:
@@ -174,6 +180,7 @@ def _measured(rings: DataFrame) -> DataFrame:
         .select(
             "zone",
             "epsg",
+            "grid",
             "edges",
             "vertices",
             *BOUNDS,

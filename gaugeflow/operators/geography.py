@@ -2,18 +2,13 @@
 
 from collections.abc import Mapping
 from dataclasses import dataclass
-from functools import cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gaugeflow.errors import ValidationError
-from gaugeflow.functions.projections import (
-    ALL_SYSTEMS,
-    LONGITUDE_LATITUDE,
-    CoordinateSystem,
-    declared_system,
-)
+from gaugeflow.functions.grids import grid_fault
+from gaugeflow.functions.projections import ALL_SYSTEMS, LONGITUDE_LATITUDE, CoordinateSystem
 from gaugeflow.operators.containment import points_in_zones
 from gaugeflow.operators.rejects import rejected
 from gaugeflow.schemas import LAYER_FILES, REGION_OUTLINES
@@ -22,8 +17,6 @@ from gaugeflow.sources.tables import literal_table
 from gaugeflow.vocabulary import WHOLE_COUNTRY
 
 UNSUPPORTED_SYSTEM = "unsupported_coordinate_system"
-# Every station is projected into each system in use, and each adds its formulas to the plan.
-MAX_GRIDS = 200
 
 _RING = ["epsg", "ring_pos", "points"]
 
@@ -32,8 +25,8 @@ _RING = ["epsg", "ring_pos", "points"]
 class Geography:
     """Region outlines, GeoJSON layer files, and the coordinate systems that layers may name.
 
-    Layer files may also have a ``grid`` column (``schemas.GRID``). Where it is filled, it declares
-    the layer's coordinate system, whatever the file itself says.
+    Layer files may come as ``LAYER_PAGES``, and may have a ``grid`` column (``schemas.GRID``).
+    Where that is filled, it declares the layer's coordinate system, whatever the file itself says.
     """
 
     outlines: DataFrame
@@ -56,16 +49,12 @@ class Geography:
             systems,
         )
 
-    @cached_property
-    def layer_systems(self) -> Mapping[int, CoordinateSystem]:
-        """The named systems, and the declared grids under negative codes of their own."""
-        if "grid" not in self.layer_files.columns:
-            return self.systems
-        grids = self.layer_files.where(F.col("grid").isNotNull()).select(_grid_code(), "grid")
-        declared = grids.distinct().limit(MAX_GRIDS + 1).collect()
-        if len(declared) > MAX_GRIDS:
-            raise ValidationError(f"One job can serve at most {MAX_GRIDS} different declared grids")
-        return {**self.systems, **{code: declared_system(grid) for code, grid in declared}}
+    def layer_digests(self) -> DataFrame:
+        """Each ``layer`` with the ``digest`` of its whole file."""
+        files, of_body = self.layer_files, F.sha2("body", 256)
+        if "digest" not in files.columns:
+            return files.select("layer", of_body.alias("digest"))
+        return files.select("layer", F.coalesce("digest", of_body).alias("digest")).distinct()
 
     def region_rings(self) -> DataFrame:
         """The rings of every region, with its acronym as ``zone``; the country has them all."""
@@ -80,7 +69,7 @@ class Geography:
         files = self.layer_files
         if names is not None:
             files = files.join(names, "layer", "left_semi")
-        return layer_rings(_parsed(files)).select(F.col("layer").alias("zone"), *_RING)
+        return self._rings_of(files, zone="layer")
 
     def stations_by_region(self, stations: DataFrame) -> DataFrame:
         """Pair stations with each ``region`` that they lie strictly inside."""
@@ -89,21 +78,41 @@ class Geography:
 
     def stations_by_layer(self, stations: DataFrame) -> DataFrame:
         """Pair stations with each ``layer`` whose polygons, taken together, hold them."""
-        pairs = points_in_zones(stations, self.layer_rings(), self.layer_systems)
+        pairs = points_in_zones(stations, self.layer_rings(), self.systems)
         return pairs.withColumnRenamed("zone", "layer")
 
     def stations_by_feature(self, stations: DataFrame, layer: str) -> DataFrame:
         """Pair stations with the ``feature_pos`` of each feature of one layer that holds them."""
-        rings = layer_rings(_parsed(self.layer_files.where(F.col("layer") == layer)))
-        zones = rings.select(F.col("feature_pos").alias("zone"), *_RING)
-        pairs = points_in_zones(stations, zones, self.layer_systems)
+        rings = self._rings_of(self.layer_files.where(F.col("layer") == layer), zone="feature_pos")
+        pairs = points_in_zones(stations, rings, self.systems)
         return pairs.withColumnRenamed("zone", "feature_pos")
 
     def unusable_layers(self) -> DataFrame:
-        """Layers that select nothing because they are unreadable or in an unknown system."""
-        unknown = F.when(~F.col("epsg").isin(*self.layer_systems), UNSUPPORTED_SYSTEM)
-        reason = F.coalesce("reject_reason", unknown).alias("reject_reason")
-        return rejected(_parsed(self.layer_files).select("layer", "epsg", reason))
+        """Layers that select nothing because they are unreadable or their system has a ``fault``."""
+        return self._unusable(self.layer_files)
+
+    def _unusable(self, files: DataFrame) -> DataFrame:
+        unknown = F.format_string("it names the unknown system %d; declare its grid", "epsg")
+        fault = F.when(~F.col("epsg").isin(*self.systems), unknown)
+        if "grid" in files.columns:
+            fault = F.when(F.col("grid").isNull(), fault).otherwise(grid_fault())
+        reason = F.coalesce("reject_reason", F.when(F.isnotnull("fault"), UNSUPPORTED_SYSTEM))
+        judged = _parsed(files).withColumn("fault", fault).withColumn("reject_reason", reason)
+        return rejected(judged.select("layer", "epsg", "reject_reason", "fault")).distinct()
+
+    def _rings_of(self, files: DataFrame, zone: str) -> DataFrame:
+        """An unknown code only leaves a layer empty, but a faulty grid is the caller's mistake."""
+        columns = [F.col(zone).alias("zone"), *_RING]
+        if "grid" in files.columns:
+            fail_on_unresolved(self._unusable(files.where(grid_fault().isNotNull())))
+            columns.append("grid")
+        return layer_rings(_parsed(files)).select(*columns)
+
+
+def fail_on_unresolved(unusable: DataFrame) -> None:
+    """Raise a ``ValidationError`` that names a readable layer whose system cannot be resolved."""
+    if example := unusable.where(F.col("reject_reason") == UNSUPPORTED_SYSTEM).first():
+        raise ValidationError(f"Layer {example.layer} cannot be placed: {example.fault}")
 
 
 def _parsed(files: DataFrame) -> DataFrame:
@@ -111,14 +120,6 @@ def _parsed(files: DataFrame) -> DataFrame:
     if "grid" not in files.columns:
         return layers
     # A declared grid makes up for a ``crs`` that names no system.
-    reason, is_declared = F.col("reject_reason"), F.col("grid").isNotNull()
-    return layers.withColumns(
-        {
-            "epsg": F.when(is_declared, _grid_code()).otherwise(F.col("epsg")),
-            "reject_reason": F.when(~is_declared | (reason != "no_coordinate_system"), reason),
-        }
-    )
-
-
-def _grid_code() -> Column:
-    return -1 - F.shiftrightunsigned(F.xxhash64(F.to_json("grid")), 1)
+    reason = F.col("reject_reason")
+    stands = F.col("grid").isNull() | (reason != "no_coordinate_system")
+    return layers.withColumn("reject_reason", F.when(stands, reason))

@@ -34,9 +34,7 @@ def check_requests(requests: DataFrame, geography: Geography, today: date) -> Da
     A request for a layer also gets the ``layer_digest`` of that layer's content.
     """
     regions = geography.outlines.select(F.col("acronym").alias("known_region")).distinct()
-    layers = geography.layer_files.select(
-        F.col("layer").alias("known_layer"), F.sha2("body", 256).alias("layer_digest")
-    )
+    layers = geography.layer_digests().toDF("known_layer", "layer_digest")
     resolved = requests.withColumns(
         {
             "variable": F.coalesce("variable", F.lit(RAIN)),

@@ -157,8 +157,8 @@ def _in_zones(
     )
     layers = requests.where(selects_by(GEOMETRY)).select("selection.layer")
     rings = of_kind(REGION, geography.region_rings()).unionByName(
-        of_kind(GEOMETRY, geography.layer_rings(layers))
+        of_kind(GEOMETRY, geography.layer_rings(layers)), allowMissingColumns=True
     )
     rings = rings.join(wanted.select("zone"), "zone", "left_semi")
-    members = points_in_zones(candidates, rings, geography.layer_systems)
+    members = points_in_zones(candidates, rings, geography.systems)
     return lookup(members, wanted, ["zone"], spread_by=candidates.columns, table_rows=count)

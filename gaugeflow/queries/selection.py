@@ -7,10 +7,9 @@ from datetime import date, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.errors import ValidationError
 from gaugeflow.functions.times import dated_within
 from gaugeflow.operators import selection
-from gaugeflow.operators.geography import UNSUPPORTED_SYSTEM, Geography
+from gaugeflow.operators.geography import Geography, fail_on_unresolved
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.readings import current_readings, of_series, of_stations
 from gaugeflow.operators.rejects import accepted
@@ -112,19 +111,18 @@ def select_by_projected_layer(
     files = inputs.table("layer_files")
     if exists(spark, table_path(data_dir, "survey_layers")):
         files = inputs.table("survey_layers").unionByName(files, allowMissingColumns=True)
-    geography = Geography.of(spark, layer_files=files)
-    unresolved = geography.unusable_layers().where(F.col("reject_reason") == UNSUPPORTED_SYSTEM)
-    if example := unresolved.first():
-        raise ValidationError(
-            f"Layer {example.layer} is in the unknown system {example.epsg}; declare its grid"
-        )
-    return _layer_members(inputs, geography, out_dir)
+    return _layer_members(inputs, Geography.of(spark, layer_files=files), out_dir, strict=True)
 
 
-def _layer_members(inputs: Inputs, geography: Geography, out_dir: str | None) -> DataFrame:
+def _layer_members(
+    inputs: Inputs, geography: Geography, out_dir: str | None, *, strict: bool = False
+) -> DataFrame:
     folder = output_folder(inputs.spark, out_dir, "layers")
-    if unusable := quarantine(geography.unusable_layers(), folder, "layers").count():
-        logger.warning("%d layers select nothing; see %s/quarantine/layers", unusable, folder)
+    unusable = quarantine(geography.unusable_layers(), folder, "layers")
+    if strict:
+        fail_on_unresolved(unusable)
+    if count := unusable.count():
+        logger.warning("%d layers select nothing; see %s/quarantine/layers", count, folder)
     members = geography.stations_by_layer(inputs.positions)
     return members.select("layer", "station_code", "station_type")
 

@@ -114,7 +114,10 @@ REGION_OUTLINES = struct(outline_id=LONG, acronym=TEXT, rings=T.ArrayType(RING))
 
 LAYER_FILES = struct(layer=TEXT, body=TEXT)
 
-# The coordinate system that a layer declares for itself; see ``projections.declared_system``.
+# A layer file cut into several small ones. ``digest`` is the SHA-256 of the whole.
+LAYER_PAGES = struct(LAYER_FILES, features_before=LONG, digest=TEXT)
+
+# The coordinate system that a layer declares for itself; see ``functions.grids``.
 GRID = struct(
     method=TEXT,
     semi_major_m=DOUBLE,

@@ -1,27 +1,59 @@
 """Polygon rings from GeoJSON feature collections."""
 
+import posixpath
+import re
+from collections.abc import Iterable, Iterator
+from functools import partial
+
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from gaugeflow.functions.markup import json_object
 from gaugeflow.functions.projections import LONGITUDE_LATITUDE
 from gaugeflow.functions.text import first_failed
+from gaugeflow.schemas import LAYER_PAGES
+from gaugeflow.session import ship_with_tasks
+from gaugeflow.sources.feature_pages import feature_pages
+from gaugeflow.sources.folders import hadoop_path
+from gaugeflow.sources.listing import list_files, located
+from gaugeflow.sources.scratch import materialize
+
+ship_with_tasks(__name__)
+
+PAGE_SIZE = 1 << 20
 
 _COLLECTION = "type string, crs variant, features array<string>"
 _FEATURE = "properties string, geometry struct<type string, coordinates string>"
 _POLYGON = "array<array<array<double>>>"
 
 
-def read_layer_files(spark: SparkSession, path: str) -> DataFrame:
-    """Read GeoJSON files as a table of ``layer`` and ``body``; a file's stem names its layer."""
-    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
-    return spark.read.text(path, wholetext=True).select(
-        F.regexp_replace(name, r"\.[^.]*$", "").alias("layer"), F.col("value").alias("body")
-    )
+def read_layer_files(spark: SparkSession, path: str, page_size: int = PAGE_SIZE) -> DataFrame:
+    """Stream GeoJSON files of any size into ``LAYER_PAGES`` of about ``page_size`` characters.
+
+    ``path`` is a folder, a file, or a pattern of file names in a folder. A file's stem names its
+    layer, and it may be compressed, as in ``plots.geojson.gz``. The pages serve wherever a table of
+    layer files does, and spread the features of one file over many tasks.
+    """
+    file_system, place = hadoop_path(spark, path)
+    folder, names = (path, "[!._]*") if file_system.isDirectory(place) else posixpath.split(path)
+    files = list_files(spark, folder or ".", names)
+    if files.isEmpty():
+        raise FileNotFoundError(f"There are no layer files at {path}")
+    return materialize(files.mapInArrow(partial(_read_pages, page_size), LAYER_PAGES))
+
+
+def _read_pages(page_size: int, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    schema = to_arrow_schema(LAYER_PAGES)
+    for file, file_system, path in located(files):
+        layer = re.sub(r"\.[^.]*(\.(gz|bz2|zst))?$", "", file["file_path"])
+        for page in feature_pages(partial(file_system.open_input_stream, path), page_size):
+            yield pa.RecordBatch.from_pylist([page | {"layer": layer}], schema)
 
 
 def parse_layers(files: DataFrame) -> DataFrame:
-    """One row per file with its ``epsg`` code and ``features``, or else a ``reject_reason``.
+    """Each file, or page of one, with its ``epsg`` code and ``features`` or a ``reject_reason``.
 
     A file without a ``crs`` member is in longitude and latitude, as RFC 7946 has it, and so is
     one that names ``CRS84``.
@@ -46,7 +78,7 @@ def layer_rings(layers: DataFrame) -> DataFrame:
     """One row per polygon ring of the sound layers, with its ``points`` in order.
 
     Positions count from 1, and ring 1 is a polygon's outline. Features of other geometry types
-    give no rows but keep their place in the count.
+    give no rows but keep their place in the count. A layer's ``grid``, if given, stays with it.
     """
     features = F.when(F.col("reject_reason").isNull(), F.col("features"))
     kind, coordinates = F.col("feature.geometry.type"), F.col("feature.geometry.coordinates")
@@ -56,20 +88,23 @@ def layer_rings(layers: DataFrame) -> DataFrame:
     points = F.transform(
         "ring", lambda place: F.struct(F.get(place, 0).alias("x"), F.get(place, 1).alias("y"))
     )
-    texts = layers.select("layer", "epsg", F.posexplode(features).alias("feature_index", "text"))
+    system = [name for name in ("epsg", "grid") if name in layers.columns]
+    before = F.col("features_before").cast("int") if "features_before" in layers.columns else 0
     return (
-        texts.repartition("layer", "feature_index")
+        layers.select("*", F.posexplode(features).alias("index", "text"))
+        .select("layer", *system, (before + F.col("index") + 1).alias("feature_pos"), "text")
+        .repartition("layer", "feature_pos")
         .withColumn("feature", F.from_json("text", _FEATURE))
         .withColumn("feature_name", F.from_json("feature.properties", "name string")["name"])
         .select("*", F.posexplode(polygons).alias("polygon_index", "polygon"))
         .select("*", F.posexplode("polygon").alias("ring_index", "ring"))
         .select(
             "layer",
-            (F.col("feature_index") + 1).alias("feature_pos"),
+            "feature_pos",
             (F.col("polygon_index") + 1).alias("polygon_pos"),
             (F.col("ring_index") + 1).alias("ring_pos"),
             "feature_name",
-            "epsg",
+            *system,
             points.alias("points"),
         )
     )

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.errors import ValidationError
 from gaugeflow.functions import projections
+from gaugeflow.functions.grids import METHODS, Grids
 from gaugeflow.functions.projections import (
     ALL_SYSTEMS,
     Datum,
@@ -15,9 +16,10 @@ from gaugeflow.functions.projections import (
     Polyconic,
     TransverseMercator,
 )
-from gaugeflow.operators.containment import points_in_boxes, points_in_zones
+from gaugeflow.operators.containment import BOUNDS, points_in_boxes, points_in_zones
 from gaugeflow.queries.selection import select_by_projected_layer
-from gaugeflow.schemas import DOUBLE, LONG, RING, TEXT, struct
+from gaugeflow.schemas import DOUBLE, GRID, LONG, RING, TEXT, struct
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import literal_table
 from tests.brute.geometry import Zone, metres
 from tests.helpers import assert_rows, rows_of, station, write_table
@@ -184,10 +186,109 @@ def test_layers_select_in_the_system_that_they_name_or_declare(spark, tmp_path):
         ({"crs": "EPSG:2154"}, "unknown system 2154"),
         ({"method": "conic"}, "not 'conic'"),
         ({"method": "mercator"}, "origin_longitude"),
+        ({"method": "geographic", "shift_x": 1.0, "shift_y": math.nan}, "NaN as its shift_y"),
     ],
 )
 def test_a_system_that_cannot_be_resolved_fails_the_job(spark, tmp_path, system, complaint):
     write_table(tmp_path, "layer_files", [])
     folder = write_table(tmp_path, "survey_layers", [layer("plot", box(0, 0, 1, 1), **system)])
-    with pytest.raises(ValidationError, match=complaint):
+    with pytest.raises(ValidationError, match=f"Layer plot .*{complaint}"):
         select_by_projected_layer(spark, folder)
+
+
+def random_grid(draw, latitude, longitude):
+    """A made-up system with its origin at a position."""
+    method, shifted = draw.choice(list(METHODS)), draw.random() < 0.5
+    return {
+        "method": method,
+        "semi_major_m": draw.uniform(6_377_000, 6_379_000),
+        "inverse_flattening": draw.uniform(293, 301),
+        **{f"shift_{axis}": draw.uniform(-300, 300) for axis in "xyz" if shifted},
+        "origin_latitude": 0.0 if method in ("mercator", "web_mercator") else latitude,
+        "origin_longitude": longitude,
+        "scale_factor": draw.uniform(0.5, 1.5),
+        "false_easting": draw.uniform(-1e7, 1e7),
+        "false_northing": draw.uniform(-1e7, 1e7),
+        "unit_m": draw.choice([1.0, 0.3048]),
+    }
+
+
+def with_images(spark, places):
+    """Places with their own grids, and ``x`` and ``y`` in those."""
+    grids = Grids(METHODS, shifted=True)
+    schema = struct(number=LONG, latitude=DOUBLE, longitude=DOUBLE, grid=GRID)
+    rows = [dict(zip(schema.names, (number, *place))) for number, place in enumerate(places)]
+    return materialize(grids.with_images(grids.from_equator(literal_table(spark, schema, rows))))
+
+
+def test_parameters_in_columns_reproduce_published_examples(spark):
+    clarke = {"semi_major_m": 6378206.4, "inverse_flattening": 294.9786982}
+    plain = clarke | {"scale_factor": 1, "false_easting": 0, "false_northing": 0, "unit_m": 1}
+
+    def grid(method, latitude, longitude, **more):
+        origin = {"origin_latitude": latitude, "origin_longitude": longitude}
+        return plain | origin | {"method": method} | more
+
+    places = [
+        (40.5, -73.5, grid("transverse_mercator", 0, -75, scale_factor=0.9996)),
+        (40, -75, grid("polyconic", 30, -96, false_northing=100, unit_m=2)),
+        (35, -75, grid("mercator", 0, -180)),
+        (1, 2, clarke | {"method": "geographic"}),
+    ]
+    expected = [(127106.5, 4484124.4), (888387.25, 659878.9), (11688673.7, 4139145.6), (2, 1)]
+    found = rows_of(with_images(spark, places), "number", "x", "y")
+    assert all(math.dist(image, expected[number]) < 0.15 for number, *image in found)
+
+
+def test_an_envelope_holds_every_position_in_its_box_and_little_more(spark):
+    draw, places = random.Random(8), []
+    for _ in range(6000):
+        latitude, longitude = draw.uniform(-89.99, 89.99), draw.uniform(-180, 180)
+        meridian = longitude + draw.choice([2, 60, 180]) * draw.uniform(-1, 1)
+        places.append((latitude, longitude, random_grid(draw, draw.uniform(-80, 80), meridian)))
+    # Each position lies on a corner of a box whose sides run from a metre to 10,000 km.
+    unit = F.when(F.col("grid.method") == "geographic", 1e-5).otherwise(1)
+    bounds = {}
+    for axis in "xy":
+        lot = F.abs(F.xxhash64("number", F.lit(axis)))
+        other = F.col(axis) + F.pow(10, lot % 8) * unit * F.when(lot % 3 == 0, 1).otherwise(-1)
+        bounds |= {f"min_{axis}": F.least(axis, other), f"max_{axis}": F.greatest(axis, other)}
+    boxes = with_images(spark, places).dropna(subset=["x", "y"]).withColumns(bounds)
+    is_plot = (F.col("max_x") - F.col("min_x") + F.col("max_y") - F.col("min_y")) < 300 * unit
+    boxes = boxes.withColumn("is_plot", is_plot).drop("x", "y")
+
+    envelopes = Grids(METHODS, shifted=True).envelopes(boxes)
+    held, heights = [], []
+    for number, is_plot, west, east, south, north in rows_of(envelopes, "number", "is_plot", *BOUNDS):
+        latitude, longitude, grid = places[number]
+        if west <= longitude <= east and south <= latitude <= north:
+            held.append((number,))
+        if is_plot and abs(latitude) < 60 and abs(longitude - grid["origin_longitude"]) < 3:
+            heights.append(north - south)
+    assert held == rows_of(boxes, "number") and len(held) > 5000
+    assert len(heights) > 100 and max(heights) < 0.1
+
+
+def test_a_thousand_grids_take_no_larger_plan_than_a_few(spark, tmp_path, capsys):
+    draw = random.Random(9)
+    positions = [(n // 40 * 2 - 25.0, (n % 40 * 2 + 320) % 360 - 180.0) for n in range(1000)]
+    places = [(*at, random_grid(draw, at[0] + 0.3, at[1] - 0.2)) for at in positions]
+    layers = []
+    for number, x, y in rows_of(with_images(spark, places), "number", "x", "y"):
+        grid = places[number][2]
+        half = 3e-4 if grid["method"] == "geographic" else 30
+        layers.append(layer(str(number), box(x - half, y - half, x + half, y + half), **grid))
+    inside = [station(str(number), *at) for number, at in enumerate(positions)]
+    beside = [station(f"beside {lat} {lon}", lat + 0.001, lon) for lat, lon in positions]
+
+    plan_sizes = []
+    for count in (40, 1000):
+        (folder := tmp_path / str(count)).mkdir()
+        write_table(folder, "stations", inside + beside)
+        write_table(folder, "layer_files", [])
+        write_table(folder, "survey_layers", layers[:count])
+        found = select_by_projected_layer(spark, str(folder))
+        found.explain("formatted")
+        plan_sizes.append(len(capsys.readouterr().out))
+        assert_rows(found.select("layer", "station_code"), [(str(n),) * 2 for n in range(count)])
+    assert plan_sizes[1] < 1.1 * plan_sizes[0]
