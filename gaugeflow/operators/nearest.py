@@ -6,6 +6,7 @@ radius and dropping the cubes beyond it. A seeker in a crowd and one far out at
 handful of small cubes.
 """
 
+import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import product
@@ -32,15 +33,20 @@ TIE_MARGIN_M = 1.01
 
 
 def nearest_stations(
-    seekers: DataFrame, candidates: DataFrame, count: int, *, within: Sequence[str] = ()
+    seekers: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    *,
+    within: Sequence[str] = (),
+    max_distance_m: float = math.inf,
 ) -> DataFrame:
     """For each seeker the ``count`` nearest candidates, by whole metres and then by code.
 
     Both frames have ``station_code``, ``latitude``, ``longitude`` and the ``within`` columns,
     which a pair must agree on. The result has those of the seeker, less its position, with
-    ``neighbour_rank``, ``neighbour_code`` and ``distance_m``.
+    ``neighbour_rank``, ``neighbour_code`` and ``distance_m``, which is at most ``max_distance_m``.
     """
-    search = _Search(count, list(within), seekers.count())
+    search = _Search(count, list(within), seekers.count(), max_distance_m)
     sites = materialize(search.sites(candidates))
     tree = materialize(search.summarize(sites))
     cube_counts = _cubes_per_level(tree)
@@ -59,6 +65,7 @@ class _Search:
     count: int
     within: list[str]
     seeker_count: int
+    max_distance_m: float
 
     @property
     def seeker(self) -> list[str]:
@@ -93,7 +100,7 @@ class _Search:
             ["level", "cube"],
             "left",
         )
-        radius = F.coalesce(F.min(_far_end()), F.lit(2 * EARTH_RADIUS_M))
+        radius = F.least(F.min(_far_end()), F.lit(min(2 * EARTH_RADIUS_M, self.max_distance_m)))
         corners = product([F.lit(index).cast("long") for index in (-1, 0)], repeat=3)
         return (
             around.groupBy(*self.seeker, *POSITION, "point")
@@ -120,6 +127,7 @@ class _Search:
         boxed = sites.withColumn("box", cubes.point_box()).drop("point")
         metres = F.floor(distance_m(*POSITION, "site.latitude", "site.longitude") + 0.5)
         pairs = self._reach(frontier, boxed, sites.count()).withColumn("distance_m", metres)
+        pairs = pairs.where(F.col("distance_m") <= self.max_distance_m)
         best = first_per_group(pairs, self.seeker, "distance_m", "neighbour_code", count=self.count)
         rank = F.col("place").alias("neighbour_rank")
         return best.select(*self.seeker, rank, "neighbour_code", "distance_m")

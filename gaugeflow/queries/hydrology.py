@@ -5,12 +5,17 @@ from datetime import date, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.analytics import grids, homogeneity, rain, rivers
+from gaugeflow.analytics import grids, homogeneity, rain, rain_screening, river_records, rivers
 from gaugeflow.functions import times
+from gaugeflow.models.curves import rating_curves
 from gaugeflow.operators.readings import current_readings
+from gaugeflow.operators.rejects import accepted
 from gaugeflow.operators.sites import station_sites
 from gaugeflow.operators.stations import of_type
-from gaugeflow.queries.inputs import NOW, Inputs
+from gaugeflow.queries.inputs import NOW, Inputs, output_folder
+from gaugeflow.sources.folders import publish
+from gaugeflow.sources.quarantine import quarantine
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.vocabulary import TELEMETRIC
 
 
@@ -117,6 +122,40 @@ def double_mass_curves(
     return homogeneity.double_mass(inputs.pool, inputs.stations, radius_km=radius_km)
 
 
+def river_model_inputs(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    out_dir: str | None = None,
+    max_gap_days: int = river_records.MAX_GAP_DAYS,
+) -> DataFrame:
+    """Publish each river's daily flow and nearby rain, screened and completed, with their origins.
+
+    Flagged readings go to the quarantine. The rating curves and the ranks of the rain gauges are
+    those of their own jobs, which use all readings.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "river-records")
+    screened = materialize(river_records.screened_days(inputs.pool))
+    quarantine(screened.drop("reading_date"), folder, "readings")
+    days, curves = accepted(screened), rating_curves(inputs.pool)
+    gauges = materialize(rivers.nearest_gauges(inputs.pool, inputs.stations))
+    flows = river_records.completed_flows(days, inputs.stations, curves, max_gap_days)
+    records = river_records.with_nearby_rain(flows, days, gauges).repartition("station_code")
+    return publish(records.sortWithinPartitions("station_code", "reading_date"), f"{folder}/records")
+
+
+def rain_neighbour_check(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, radius_km: float = 100.0
+) -> DataFrame:
+    """Screen each gauge's daily rain against its neighbours' and quarantine the suspect totals."""
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "rain-screening")
+    rule = rain_screening.NeighbourRule(radius_km=radius_km)
+    checked = rain_screening.check_against_neighbours(inputs.pool, inputs.stations, rule)
+    is_suspect = F.col("verdict").isin(rain_screening.TOO_WET, rain_screening.TOO_DRY)
+    split = checked.withColumn("table", F.when(is_suspect, "quarantine").otherwise("screened"))
+    return publish(split, f"{folder}/daily_rain", partition_by=["table"]).drop("table")
+
+
 def _telemetric_rain(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     return rain.telemetric_rain(inputs.pool, inputs.stations)
