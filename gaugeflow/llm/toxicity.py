@@ -1,8 +1,8 @@
 """Score toxicity by a sparse logistic regression over hashed word n-grams and skip-grams.
 
-Training uses every labelled document. They are dealt into shards of bounded size, each of which
-runs FTRL-proximal from the shared model; after a few passes a shuffle averages the shards' states.
-A shard's penalties weigh against its own examples alone, so they mean the same at any corpus size.
+The labelled documents are dealt into shards of bounded size, each of which runs FTRL-proximal from
+the shared model; after a few passes a shuffle averages the shards' states. A shard's penalties
+weigh against its own examples alone, so they mean the same however many shards there are.
 """
 
 import math
@@ -16,9 +16,9 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm.batches import Columns, annotate, map_groups, text_slices
 from gaugeflow.llm.ftrl import Ftrl
+from gaugeflow.llm.sampling import uniform
 from gaugeflow.llm.staging import Staging
 from gaugeflow.llm.word_grams import WordGrams, distinct
-from gaugeflow.operators.joins import lookup
 
 SHARD_BYTES = 16 << 20
 _EXAMPLE_BYTES = 256
@@ -47,22 +47,24 @@ def fit_toxicity_model(
     docs: DataFrame,
     labels: DataFrame,
     *,
+    max_examples: int = 250_000,
     grams: WordGrams = WordGrams(),
     learner: Ftrl = Ftrl(),
     rounds: int = 3,
     passes_per_round: int = 6,
     shard_bytes: int = SHARD_BYTES,
 ) -> ToxicityModel:
-    """Learn ``labels.toxic`` (0 or 1) from the whole ``text`` of all labelled ``docs``.
+    """Learn ``labels.toxic`` (0 or 1) from the whole ``text`` of up to ``max_examples`` ``docs``.
 
-    ``doc_id`` only matches the tables and shuffles the examples. Null ids, other label values and
-    labels without a document are ignored; a document labelled both ways is toxic. Repeated rows
+    ``doc_id`` only matches the tables and draws the examples. Null ids, other label values and
+    labels without a document are never drawn; a document labelled both ways is toxic. Repeated rows
     count once, and a null text is an empty one. A feature enters a shard's model once two of its
     examples have it. Without examples the model has no weights and scores every text one half.
     """
     state = _State(np.empty(0, np.int32), np.empty(0), np.empty(0))
     with Staging() as staging:
-        examples = staging.table(_examples(docs, labels))
+        matched = staging.table(_matched_labels(docs, labels))
+        examples = staging.table(_examples(docs, matched, max_examples))
         size = examples.agg(F.sum(F.octet_length("text") + _EXAMPLE_BYTES)).first()[0] or 0
         shards = math.ceil(size / shard_bytes)
         for done in range(0, rounds * passes_per_round if shards else 0, passes_per_round):
@@ -99,12 +101,20 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel, *, min_score: float =
     return annotate(docs, score, "score double, predicted int", F.make_valid_utf8("text"))
 
 
-def _examples(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """The distinct labelled texts, each with a ``draw`` that decides its shard and its place."""
+def _matched_labels(docs: DataFrame, labels: DataFrame) -> DataFrame:
     known = labels.where(F.col("toxic").cast("double").isin(0, 1)).groupBy("doc_id")
     known = known.agg(F.max(F.col("toxic").cast("int")).alias("label"))
+    return known.join(docs.select("doc_id").distinct(), "doc_id")
+
+
+def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
+    """The distinct drawn texts, each with a ``draw`` that decides its shard and its place."""
+    lot = uniform("doc_id")
+    thinned = labels.where(lot * labels.count() <= max_examples)
+    # The limit bounds the broadcast, which spares the other texts a shuffle.
+    drawn = F.broadcast(thinned.orderBy(lot).limit(max_examples))
     text = F.make_valid_utf8(F.coalesce("text", F.lit(""))).alias("text")
-    labelled = lookup(docs.select("doc_id", text), known, ["doc_id"], spread_by=["text"], salts=4)
+    labelled = docs.select("doc_id", "text").join(drawn, "doc_id").select("doc_id", text, "label")
     return labelled.select(F.xxhash64("doc_id", "text").alias("draw"), "text", "label").distinct()
 
 

@@ -99,7 +99,8 @@ def test_model_ignores_partitions_copies_and_stray_labels(spark, examples, model
     docs, labels = examples
     strays = labels_of(spark, [(None, 1), (1, None), (2, 7), *[(-i, 1) for i in range(1, 5000)]])
     dirty = docs.union(docs).repartition(7).selectExpr("*", "1 AS toxic", "2 AS label", "3 AS draw")
-    again = fit_toxicity_model(dirty, labels.union(labels).union(strays), shard_bytes=200_000)
+    labels = labels.union(labels).union(strays)
+    again = fit_toxicity_model(dirty, labels, max_examples=1800, shard_bytes=200_000)
     assert again.buckets.tolist() == model.buckets.tolist()
     np.testing.assert_allclose(again.weights, model.weights, atol=1e-6)
 
