@@ -14,6 +14,7 @@ from gaugeflow.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from gaugeflow.llm.sampling import held_out
 from gaugeflow.llm.search import rank_documents
 from gaugeflow.llm.shingles import Resemblance
+from gaugeflow.llm.staging import lasting_table
 from gaugeflow.llm.substrings import remove_repeated_spans
 from gaugeflow.llm.tables import read_table
 from gaugeflow.llm.toxicity import fit_toxicity_model, score_toxicity
@@ -159,8 +160,8 @@ def whitened_embeddings(spark: SparkSession, data_dir: str) -> DataFrame:
         steps = _STEPS_PER_UNIT * entry
         return F.when(F.abs(steps) < 2.0**62, F.floor(steps) + _ORIGIN)
 
-    vectors = read_table(spark, data_dir, "embeddings")
-    vectors = vectors.withColumn("embedding", F.transform("embedding", in_fixed_point))
+    fixed = F.transform("embedding", in_fixed_point).alias("embedding")
+    vectors = lasting_table(read_table(spark, data_dir, "embeddings").select("vec_id", fixed))
     model = fit_whitening(vectors)
     whitened = whiten(vectors, model)
     error = identity_error(whitened, len(model.variances))
