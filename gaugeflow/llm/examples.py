@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeflow.llm import ragged, text_statistics
 from gaugeflow.llm.batches import annotate
 from gaugeflow.llm.sampling import bounded_sample, uniform
+from gaugeflow.llm.staging import Staging
 
 
 def labelled_statistics(
@@ -15,25 +16,29 @@ def labelled_statistics(
 ) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """The features, ``quality`` (0 or 1) and weights of at most ``max_rows`` labelled documents.
 
-    Each class is thinned at its own rate. The weights average 1 and restore the classes' balance.
+    Labels are matched to documents first, and each class is then thinned at its own rate. The
+    weights average 1 and restore the classes' balance.
     """
-    known = labels.where(F.col("quality").isin(0, 1) & F.col("doc_id").isNotNull())
+    known = labels.where(F.col("quality").isin(0, 1))
     label = F.col("quality").cast("int").alias("label")
-    candidates = known.select("doc_id", label, uniform("doc_id").alias("draw"))
+    matched = known.select("doc_id", label).distinct().join(docs[["doc_id"]].distinct(), "doc_id")
 
     def describe(chosen: DataFrame) -> DataFrame:
         # The limit bounds the broadcast, which spares the texts a shuffle.
-        bounded = chosen.orderBy("draw", "label").limit(max_rows).distinct()
+        bounded = chosen.orderBy("draw", "label").limit(max_rows)
         return _described(docs.select("doc_id", "text").join(F.broadcast(bounded), "doc_id"))
 
-    return _arrays(bounded_sample(candidates, max_rows, describe))
+    with Staging() as staging:
+        candidates = staging.table(matched).withColumn("draw", uniform("doc_id"))
+        return _arrays(bounded_sample(candidates, max_rows, describe))
 
 
 def unlabelled_statistics(docs: DataFrame) -> DataFrame:
-    """The ``features`` of every document, followed by the half, 0 or 1, that it is dealt to."""
+    """Per distinct document: a random ``draw``, and its ``features`` followed by a half, 0 or 1."""
     half = (uniform(F.lit("half"), "doc_id", "features") < 0.5).cast("double")
     described = _described(docs.select("doc_id", "text"))
-    return described.select(F.array_append("features", half).alias("features"))
+    draw = F.xxhash64("doc_id", "features").alias("draw")
+    return described.select(draw, F.array_append("features", half).alias("features")).distinct()
 
 
 def _described(rows: DataFrame) -> DataFrame:

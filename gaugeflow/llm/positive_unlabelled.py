@@ -4,6 +4,9 @@ The unlabelled examples are a mixture of both classes. Subtracting the positives
 loss estimates the loss on the unseen negatives without bias, and training keeps that estimate from
 going below zero. See Kiryo et al., *Positive-unlabeled learning with non-negative risk estimator*
 (2017), and for the class prior Garg et al., *Mixture proportion estimation and PU learning* (2021).
+
+The unlabelled rows come in random shards of bounded size. Each shard descends on its own risk from
+a common start and the weights are averaged, so training reads all rows four times at any size.
 """
 
 from collections.abc import Callable
@@ -13,7 +16,9 @@ from functools import partial
 import numpy as np
 
 from gaugeflow.llm.boosting import sigmoid
-from gaugeflow.llm.matrices import HeldMatrix, Matrix
+
+# Sums the arrays of a given shape that a function makes from the rows of each shard.
+ShardTotal = Callable[[Callable[[np.ndarray], np.ndarray], tuple[int, ...]], np.ndarray]
 
 # The share of the positives that may lie beyond either end of a feature's usual range.
 _TAIL = 0.02
@@ -61,110 +66,108 @@ class PositiveUnlabelledModel:
 def fit_positive_unlabelled(
     positives: np.ndarray, unlabelled: np.ndarray, prior: float | None = None
 ) -> PositiveUnlabelledModel:
-    """`fit_on_matrix` for unlabelled rows in an array, which alternate between the halves."""
+    """`fit_on_shards` for one shard in memory, whose rows alternate between the halves."""
     halved = np.column_stack([unlabelled, np.arange(len(unlabelled)) % 2])
-    return fit_on_matrix(positives, HeldMatrix.of(halved), prior)
+    return fit_on_shards(positives, lambda measure, shape: measure(halved), prior)
 
 
-def fit_on_matrix(
-    positives: np.ndarray, unlabelled: Matrix, prior: float | None = None
+def fit_on_shards(
+    positives: np.ndarray, total: ShardTotal, prior: float | None = None
 ) -> PositiveUnlabelledModel:
-    """Minimise the non-negative risk over all rows. If either kind has none, all score one half.
+    """Minimise the non-negative risk. If either kind has no rows, all score one half.
 
-    An ``unlabelled`` row holds its features and then its half, 0 or 1. For the prior, each half is
+    An unlabelled row holds its features and then its half, 0 or 1. For the prior, each half is
     scored by a ranking that was learned from the other.
     """
-    sizes = unlabelled.total(lambda rows: np.bincount(_halves(rows), minlength=2))
-    size = sizes.sum()
+    width = positives.shape[1]
+    sums = total(lambda rows: np.array([(rows[:, :-1] ** n).sum(0) for n in range(3)]), (3, width))
+    size = sums[0, 0]
     if not len(positives) or not size:
-        nothing = np.zeros((1, positives.shape[1]))
-        weights = np.zeros(2 * nothing.size + 1)
-        return PositiveUnlabelledModel(UsualRange.of(nothing, nothing[0]), weights, 0.5)
-    mean = unlabelled.total(lambda rows: rows[:, :-1].sum(axis=0)) / size
-    variance = unlabelled.total(lambda rows: ((rows[:, :-1] - mean) ** 2).sum(axis=0)) / size
-    usual = UsualRange.of(positives, np.sqrt(variance))
-    known = usual.inputs(positives)
-    mixed = unlabelled.map(lambda rows: np.column_stack([usual.inputs(rows[:, :-1]), rows[:, -1]]))
-    rankings = _rankings(known, mixed, sizes)
+        nothing = UsualRange.of(np.zeros((1, width)), np.zeros(width))
+        return PositiveUnlabelledModel(nothing, np.zeros(2 * width + 1), 0.5)
+    usual = UsualRange.of(positives, np.sqrt(np.maximum(sums[2] / size - (sums[1] / size) ** 2, 0)))
+    known, known_halves = usual.inputs(positives), np.arange(len(positives)) % 2
+
+    def inputs_and_halves(rows: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return usual.inputs(rows[:, :-1]), rows[:, -1].astype(int)
+
+    def rank(rows: np.ndarray) -> np.ndarray:
+        return len(rows) / size * _rankings(known, known_halves, *inputs_and_halves(rows))
+
+    rankings = total(rank, (known.shape[1], _TEACHES.shape[1]))
     if prior is None:
-        prior = estimate_prior(*_held_out_scores(known, mixed, sizes, rankings))
+        scores = partial(_held_out_scores, rankings * (len(known) > 1 and size > 1))
+        cuts = np.unique(scores(known, known_halves))
+
+        def histogram(inputs: np.ndarray, halves: np.ndarray) -> np.ndarray:
+            places = np.searchsorted(cuts, scores(inputs, halves), side="right")
+            return np.bincount(places, minlength=len(cuts) + 1)
+
+        counts = total(lambda rows: histogram(*inputs_and_halves(rows)), (len(cuts) + 1,))
+        prior = estimate_prior(histogram(known, known_halves), counts)
     # Positives are as likely as negatives where the samples' log-odds equal -log(2 * prior).
     start = rankings[:, 2].copy()
     start[0] += np.log(2 * prior)
-    weights = _descend(start, partial(_risk_gradient, known, mixed, size, prior), len(known))
-    return PositiveUnlabelledModel(usual, weights, prior)
 
+    def minimise(rows: np.ndarray) -> np.ndarray:
+        risk = partial(non_negative_risk, known, usual.inputs(rows[:, :-1]), prior)
+        return len(rows) / size * _descend(start, lambda weights: risk(weights)[1], len(known))
+
+    return PositiveUnlabelledModel(usual, total(minimise, start.shape), prior)
 
-def estimate_prior(positive_scores: np.ndarray, unlabelled_scores: Matrix) -> float:
-    """The share of positives among the unlabelled rows, from scores that rank positives high.
+
+def estimate_prior(positive_counts: np.ndarray, unlabelled_counts: np.ndarray) -> float:
+    """The share of positives among the unlabelled rows, from histograms of a score over both kinds.
 
     Above a high enough score all rows are positive, so the shares of the two samples that reach it
     differ by the prior. The score with the lowest upper confidence bound on that ratio is used.
     """
-    cuts = np.unique(positive_scores)
-
-    def histogram(scores: np.ndarray) -> np.ndarray:
-        return np.bincount(np.searchsorted(cuts, scores, side="right"), minlength=len(cuts) + 1)
-
-    histograms = histogram(positive_scores), unlabelled_scores.total(histogram)
+    histograms = positive_counts, unlabelled_counts
     positive, unlabelled = (1 - counts.cumsum()[:-1] / counts.sum() for counts in histograms)
     doubt = sum(np.sqrt(2 / counts.sum()) for counts in histograms)
     best = np.argmin((unlabelled + doubt) / positive)
     return float(np.clip(unlabelled[best] / positive[best], 0.001, 0.999))
 
 
-def _halves(rows: np.ndarray) -> np.ndarray:
-    return rows[:, -1].astype(int)
-
+def non_negative_risk(
+    known: np.ndarray, mixed: np.ndarray, prior: float, weights: np.ndarray
+) -> tuple[float, np.ndarray]:
+    """The non-negative risk under the sigmoid loss, and the gradient to descend along.
 
-def _rankings(known: np.ndarray, mixed: Matrix, sizes: np.ndarray) -> np.ndarray:
-    """Three logistic models, one a column, that tell positive rows from unlabelled ones.
-
-    Both kinds have the same total weight. The models share each pass over the unlabelled rows.
+    While the negatives' estimated risk is below zero the model has overfitted, and it steps back.
     """
-    teaches = _TEACHES[np.arange(len(known)) % 2]
-    positives = np.maximum(teaches.sum(axis=0), 1)
-    shares = _TEACHES / np.maximum(sizes @ _TEACHES, 1)
 
-    def gradient(weights: np.ndarray) -> np.ndarray:
-        def of_mixed(rows: np.ndarray) -> np.ndarray:
-            inputs = rows[:, :-1]
-            return (inputs.T @ (sigmoid(inputs @ weights) * shares[_halves(rows)])).ravel()
-
-        of_known = known.T @ (sigmoid(-(known @ weights)) * teaches) / positives
-        return mixed.total(of_mixed).reshape(weights.shape) - of_known
-
-    return _descend(np.zeros((known.shape[1], _TEACHES.shape[1])), gradient, positives)
-
-
-def _held_out_scores(
-    known: np.ndarray, mixed: Matrix, sizes: np.ndarray, rankings: np.ndarray
-) -> tuple[np.ndarray, Matrix]:
-    """Score each row by the ranking that left its half out. If a half is empty, all score 0."""
-    weights = rankings[1:].T * (len(known) > 1 and sizes.all())
-
-    def score(inputs: np.ndarray, halves: np.ndarray) -> np.ndarray:
-        return (inputs[:, 1:] * weights[halves]).sum(axis=1)
+    def loss_and_gradient(inputs: np.ndarray) -> np.ndarray:
+        chances = sigmoid(inputs @ weights)
+        return np.append(chances.sum(), (chances * (1 - chances)) @ inputs) / len(inputs)
 
-    positive_scores = score(known, np.arange(len(known)) % 2)
-    return positive_scores, mixed.map(lambda rows: score(rows[:, :-1], _halves(rows)))
+    positive = prior * loss_and_gradient(known)
+    negative = loss_and_gradient(mixed) - positive
+    gradient = -negative[1:] if negative[0] < 0 else negative[1:] - positive[1:]
+    return prior - positive[0] + max(negative[0], 0), gradient
 
 
-def _risk_gradient(
-    known: np.ndarray, mixed: Matrix, size: int, prior: float, weights: np.ndarray
+def _rankings(
+    known: np.ndarray, known_halves: np.ndarray, mixed: np.ndarray, mixed_halves: np.ndarray
 ) -> np.ndarray:
-    """The gradient of the non-negative risk under the sigmoid loss.
+    """Three logistic models, one a column, that tell positive rows from unlabelled ones.
 
-    While the negatives' estimated risk is below zero the model has overfitted, and it steps back.
+    Both kinds have the same total weight.
     """
+    lessons = _TEACHES[known_halves], _TEACHES[mixed_halves]
+    counts = [np.maximum(teaches.sum(axis=0), 1) for teaches in lessons]
+    known_shares, mixed_shares = map(np.divide, lessons, counts)
+
+    def gradient(weights: np.ndarray) -> np.ndarray:
+        of_known = known.T @ (sigmoid(-(known @ weights)) * known_shares)
+        return mixed.T @ (sigmoid(mixed @ weights) * mixed_shares) - of_known
+
+    return _descend(np.zeros((known.shape[1], _TEACHES.shape[1])), gradient, counts[0])
 
-    def loss_and_gradient(inputs: np.ndarray) -> np.ndarray:
-        chances = sigmoid(inputs @ weights)
-        return np.append(chances.sum(), (chances * (1 - chances)) @ inputs)
 
-    positive = prior * loss_and_gradient(known) / len(known)
-    negative = mixed.total(lambda rows: loss_and_gradient(rows[:, :-1])) / size - positive
-    return -negative[1:] if negative[0] < 0 else negative[1:] - positive[1:]
+def _held_out_scores(rankings: np.ndarray, inputs: np.ndarray, halves: np.ndarray) -> np.ndarray:
+    """Score each row by the ranking that left its half out."""
+    return (inputs[:, 1:] * rankings[1:].T[halves]).sum(axis=1)
 
 
 def _descend(

@@ -1,16 +1,18 @@
 """Score document quality after seeing only trusted good documents and unlabelled ones."""
 
+from math import ceil
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import text_statistics
+from gaugeflow.llm import ragged, text_statistics
 from gaugeflow.llm.batches import Columns, annotate
 from gaugeflow.llm.examples import labelled_statistics, unlabelled_statistics
-from gaugeflow.llm.matrices import matrix_of
-from gaugeflow.llm.positive_unlabelled import PositiveUnlabelledModel, fit_on_matrix
+from gaugeflow.llm.positive_unlabelled import PositiveUnlabelledModel, fit_on_shards
 from gaugeflow.llm.staging import Staging
+from gaugeflow.llm.totals import total_over_shards
 
 
 def fit_quality_classifier(
@@ -19,7 +21,7 @@ def fit_quality_classifier(
     *,
     prior: float | None = None,
     max_positives: int = 10_000,
-    max_held_rows: int = 500_000,
+    shard_rows: int = 25_000,
 ) -> PositiveUnlabelledModel:
     """Learn what sets the documents whose ``doc_id`` is in ``trusted`` apart from the whole corpus.
 
@@ -28,15 +30,22 @@ def fit_quality_classifier(
     scores. Null and repeated trusted ids add nothing. Without any trusted document the model scores
     every text one half.
 
-    The statistics of up to ``max_held_rows`` documents are summed in memory. With more, each step
-    of training takes the same sums in a Spark job.
+    Tasks train on shards of about ``shard_rows`` documents, and repeated rows count once.
     """
     labels = trusted.select("doc_id", F.lit(1).alias("quality"))
     positives, *_ = labelled_statistics(docs, labels, max_positives)
     with Staging() as staging:
         statistics = staging.table(unlabelled_statistics(docs))
-        unlabelled = matrix_of(statistics, len(text_statistics.FEATURES) + 1, max_held_rows)
-        return fit_on_matrix(positives, unlabelled, prior)
+        shards = max(ceil(statistics.count() / shard_rows), 1)
+        dealt = statistics.withColumn("shard", F.pmod("draw", F.lit(shards)))
+
+        def total(measure, shape):
+            def of_shard(rows: pa.RecordBatch) -> np.ndarray:
+                return measure(ragged.to_matrix(rows.sort_by("draw")["features"]))
+
+            return total_over_shards(dealt, shards, of_shard, shape)
+
+        return fit_on_shards(positives, total, prior)
 
 
 def score_quality(

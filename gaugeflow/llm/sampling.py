@@ -9,7 +9,6 @@ from pyspark.sql import functions as F
 
 from gaugeflow.errors import ValidationError
 
-MAX_CLASSES = 1000
 _RESOLUTION = 1 << 52
 
 
@@ -32,9 +31,9 @@ def bounded_sample(
     read, and ``describe`` then reduces the remaining ones to ``features`` of bounded size. An
     example's ``rate`` is the chance that a row with its label had of being drawn.
     """
-    counts = rows.groupBy("label").count().limit(MAX_CLASSES + 1).collect()
-    if len(counts) > MAX_CLASSES:
-        raise ValidationError(f"Cannot learn more than {MAX_CLASSES} classes")
+    counts = rows.groupBy("label").count().limit(max_rows + 1).collect()
+    if len(counts) > max_rows:
+        raise ValidationError(f"A sample of {max_rows} rows is too small to hold every class")
     if not counts:
         return None
     shares = {label: max_rows / len(counts) / count for label, count in counts}

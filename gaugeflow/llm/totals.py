@@ -1,30 +1,50 @@
 """Sums of arrays over a whole table, of which Spark's driver receives only the total."""
 
 from collections.abc import Callable
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import map_batches
+from gaugeflow.llm.batches import Columns, map_batches, map_groups
 
+Measure = Callable[[pa.RecordBatch], np.ndarray]
 
-def total(
-    rows: DataFrame, measure: Callable[[pa.RecordBatch], np.ndarray], shape: tuple[int, ...]
-) -> np.ndarray:
+_CELLS = "cell long, value double"
+
+
+def total(rows: DataFrame, measure: Measure, shape: tuple[int, ...]) -> np.ndarray:
     """The sum of the arrays that ``measure`` gives for batches of ``rows``; zeros without rows.
 
     Each task adds up its own batches, and a shuffle adds up the tasks cell by cell.
     """
 
     def add_up(batches):
-        subtotal = sum(map(measure, filter(len, batches)), np.zeros(shape)).ravel()
-        cells = np.flatnonzero(subtotal)
-        yield {"cell": cells, "value": subtotal[cells]}
+        yield _cells(sum(map(measure, filter(len, batches)), np.zeros(shape)))
+
+    return _summed(map_batches(rows, add_up, _CELLS), shape)
+
+
+def total_over_shards(
+    rows: DataFrame, shards: int, measure: Measure, shape: tuple[int, ...]
+) -> np.ndarray:
+    """Like `total`, but ``measure`` gets one whole ``shard``. The caller must bound their size."""
+
+    def measure_shards(batch, offsets):
+        return (_cells(measure(batch[start:stop])) for start, stop in pairwise(offsets))
+
+    return _summed(map_groups(rows, "shard", measure_shards, _CELLS, shards), shape)
+
+
+def _cells(array: np.ndarray) -> Columns:
+    cells = np.flatnonzero(array)
+    return {"cell": cells, "value": array.ravel()[cells].astype(float)}
+
 
-    subtotals = map_batches(rows, add_up, "cell long, value double")
-    sums = subtotals.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
+def _summed(cells: DataFrame, shape: tuple[int, ...]) -> np.ndarray:
+    sums = cells.groupBy("cell").agg(F.sum("value").alias("value")).toArrow()
     result = np.zeros(shape)
     result.flat[sums["cell"].to_numpy()] = sums["value"].to_numpy()
     return result

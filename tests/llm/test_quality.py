@@ -1,5 +1,6 @@
 """Document statistics, boosted trees and positive-unlabelled learning."""
 
+import math
 from collections import Counter
 
 import numpy as np
@@ -9,9 +10,10 @@ from hypothesis import example, given
 from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import positive_unlabelled, queries
+from gaugeflow.llm import queries
 from gaugeflow.llm.boosting import fit_forest
-from gaugeflow.llm.positive_unlabelled import fit_positive_unlabelled
+from gaugeflow.llm.examples import labelled_statistics
+from gaugeflow.llm.positive_unlabelled import fit_positive_unlabelled, non_negative_risk
 from gaugeflow.llm.quality_classifier import fit_quality_classifier, score_quality
 from gaugeflow.llm.quality_rules import apply_quality_rules, fit_quality_trees
 from gaugeflow.llm.sampling import held_out
@@ -124,15 +126,54 @@ def test_every_document_of_a_large_corpus_counts_in_the_prior(spark):
     assert model.prior == pytest.approx(20_000 / 30_001, abs=1e-12)
 
 
-def test_the_classifier_is_the_same_however_many_rows_memory_may_hold(spark, docs, monkeypatch):
-    # Each step is a Spark job, and a few of them show whether the sums agree.
-    monkeypatch.setattr(positive_unlabelled, "_STEPS", 5)
+def test_several_shards_learn_what_one_does(spark, docs):
     trusted = docs.where("doc_id % 5 > 2")
-    held = fit_quality_classifier(docs, trusted)
-    stored = fit_quality_classifier(docs.repartition(3), trusted, max_held_rows=0)
-    assert stored.prior == pytest.approx(held.prior) and held.prior < 0.9
-    assert np.allclose(stored.usual.scale, held.usual.scale)
-    assert np.allclose(stored.weights, held.weights, atol=1e-6) and held.weights[1:].any()
+    whole = fit_quality_classifier(docs, trusted)
+    sharded = fit_quality_classifier(docs.repartition(3), trusted, shard_rows=50)
+    assert sharded.prior == pytest.approx(whole.prior, abs=0.03) and whole.prior < 0.9
+    assert np.allclose(sharded.usual.scale, whole.usual.scale) and whole.weights[1:].any()
+    verdicts = (score_quality(docs, m).select("doc_id", "predicted") for m in (whole, sharded))
+    assert_rows(*verdicts)
+
+
+@pytest.mark.parametrize(("prior", "overfitted"), [(0.2, False), (0.99, True)])
+def test_the_risk_and_its_gradient_equal_the_plain_ones(prior, overfitted):
+    random = np.random.default_rng(3)
+    known, mixed = random.normal(1, 1, (30, 3)), random.normal(0, 1, (50, 3))
+    weights = np.array([0.5, 1.0, 0.2])
+
+    def risks(weights):
+        def loss(rows, label):
+            return sum(1 / (1 + math.exp(label * (row @ weights))) for row in rows) / len(rows)
+
+        return np.array([prior * loss(known, 1), loss(mixed, -1) - prior * loss(known, -1)])
+
+    positive, negative = risks(weights)
+    slopes = np.array([risks(weights + h) - risks(weights - h) for h in 1e-6 * np.eye(3)]) / 2e-6
+    risk, gradient = non_negative_risk(known, mixed, prior, weights)
+    assert (negative < 0) == overfitted and risk == pytest.approx(positive + max(negative, 0))
+    assert gradient == pytest.approx(-slopes[:, 1] if overfitted else slopes.sum(axis=1), abs=1e-8)
+
+
+def test_labels_of_other_documents_take_no_place_in_the_sample(spark, docs):
+    labels = spark.range(300_000).selectExpr("id AS doc_id", "int(id % 5 > 0) AS quality")
+    _, answers, _ = labelled_statistics(docs, labels, max_rows=400)
+    assert np.bincount(answers).tolist() == [40, 160]
+
+
+def test_flat_arrays_score_like_a_walk_down_each_tree():
+    features = np.random.default_rng(4).integers(5, size=(300, 3)).astype(float)
+    forest = fit_forest(features, features @ [1, -1, 0.5] > 1, np.array([1, 0, 0]), trees=8)
+
+    def walk(node, row):
+        if forest.left[node] == node:
+            return forest.value[node]
+        goes_left = row[forest.feature[node]] <= forest.threshold[node]
+        return walk(forest.left[node] if goes_left else forest.left[node] + 1, row)
+
+    rows = np.vstack([features, features + 0.5])
+    margins = [forest.base + sum(walk(root, row) for root in forest.roots) for row in rows]
+    assert forest.probabilities(rows) == pytest.approx([1 / (1 + math.exp(-m)) for m in margins])
 
 
 def test_empty_tables_give_undecided_models_and_empty_results(spark):
@@ -144,7 +185,8 @@ def test_empty_tables_give_undecided_models_and_empty_results(spark):
 
 
 def test_the_jobs_are_right_on_held_out_documents(spark, corpus_dir):
-    labels = dict(rows_of(read_table(spark, corpus_dir, "labels").where(held_out())))
+    unseen = read_table(spark, corpus_dir, "labels").where(held_out())
+    labels = dict(rows_of(unseen, "doc_id", "quality"))
     texts = dict(rows_of(read_table(spark, corpus_dir, "documents"), "doc_id", "text"))
     scores = {row.doc_id: row for row in queries.quality_scores(spark, corpus_dir).collect()}
     verdicts = {row.doc_id: row for row in queries.quality_verdicts(spark, corpus_dir).collect()}
