@@ -1,19 +1,32 @@
 """Identify the language of texts, and reject those whose language stays in doubt."""
 
-from collections import defaultdict
+from collections.abc import Callable
 from functools import partial
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.llm.batches import Columns, annotate, map_batches, text_slices
+from gaugeflow.llm.batches import Columns, annotate, text_slices
 from gaugeflow.llm.sampling import bounded_sample, uniform
 from gaugeflow.llm.staging import Staging
-from gaugeflow.llm.subwords import SubwordModel, Subwords, fit_on_excerpts, fit_subword_model
+from gaugeflow.llm.subwords import (
+    BUCKET_BITS,
+    CALIBRATIONS,
+    DIMENSIONS,
+    SubwordModel,
+    Subwords,
+    fit_subword_model,
+    set_aside,
+    surprises,
+    train,
+)
+from gaugeflow.llm.totals import total_over_shards
 
 UNDETERMINED = "und"
+SHARD_SUBWORDS = 6_000_000
 
 
 def fit_language_model(docs: DataFrame, *, max_rows: int = 8000) -> SubwordModel:
@@ -22,8 +35,8 @@ def fit_language_model(docs: DataFrame, *, max_rows: int = 8000) -> SubwordModel
     ``doc_id`` only decides which documents are drawn. Rows with a null language or without a letter
     teach nothing; if there are no others, the model knows no language.
 
-    Every step of training learns from a random excerpt of a whole drawn text. Tasks cut the
-    excerpts out, so the memory that training needs does not grow with the length of the texts.
+    Training covers every subword of the drawn texts. They are dealt into shards of bounded size,
+    tasks descend on one shard each, and the shards' weights are averaged.
     """
 
     def count(texts: pa.Array) -> Columns:
@@ -44,8 +57,13 @@ def fit_language_model(docs: DataFrame, *, max_rows: int = 8000) -> SubwordModel
         if sample is None:
             return fit_subword_model([], [])
         counts, digests = sample["features"].flatten()
-        read = partial(_read_excerpts, drawn, digests.to_pylist())
-        return fit_on_excerpts(counts.to_numpy(), sample["label"].to_pylist(), read)
+        classes, answers = np.unique(sample["label"].to_numpy(False), return_inverse=True)
+        lessons = pa.table({"digest": digests, "subwords": counts, "answer": answers})
+        aside, texts = set_aside(answers), drawn.select("digest", "text").distinct()
+        model = _trained(texts, lessons.filter(~aside), tuple(classes))
+        trials = lessons.filter(aside)
+        surprise = partial(surprises, model.narrowed())
+        return model.calibrated(_shard_mean(texts, trials, surprise, (len(CALIBRATIONS),)))
 
 
 def identify_language(
@@ -79,25 +97,35 @@ def identify_language(
     return annotate(docs, predict, schema, F.make_valid_utf8("text"))
 
 
-def _read_excerpts(
-    drawn: DataFrame, digests: list[str], wanted: list[tuple[int, int, int]]
-) -> list[np.ndarray]:
-    """A `subwords.ExcerptReader` for the ``drawn`` texts; ``digests`` names each row's text."""
-    cuts = defaultdict(list)
-    for number, (row, start, stop) in enumerate(wanted):
-        cuts[digests[row]].append((number, start, stop))
-
-    def cut_out(batches):
-        for batch in batches:
-            for part in text_slices(batch["text"]):
-                examples = Subwords(batch["text"][part]).examples()
-                found = {
-                    number: example.values[start:stop].to_numpy()
-                    for digest, example in zip(batch["digest"][part].to_pylist(), examples)
-                    for number, start, stop in cuts.get(digest, ())
-                }
-                yield {"number": list(found), "excerpt": list(found.values())}
-
-    texts = drawn.select("digest", "text").distinct()
-    excerpts = map_batches(texts, cut_out, "number int, excerpt array<int>").toArrow()
-    return [excerpt.values.to_numpy() for excerpt in excerpts.sort_by("number")["excerpt"]]
+def _trained(texts: DataFrame, lessons: pa.Table, classes: tuple[str, ...]) -> SubwordModel:
+    def both_layers(examples: list[np.ndarray], answers: np.ndarray) -> np.ndarray:
+        embeddings, output = train(examples, answers, len(classes))
+        return np.vstack([embeddings, output.T])
+
+    buckets = (1 << BUCKET_BITS) + 1
+    weights = _shard_mean(texts, lessons, both_layers, (buckets + len(classes), DIMENSIONS))
+    embeddings, output = np.split(weights.astype(np.float32), [buckets])
+    return SubwordModel(classes, embeddings, output.T)
+
+
+def _shard_mean(
+    texts: DataFrame, lessons: pa.Table, measure: Callable, shape: tuple[int, ...]
+) -> np.ndarray:
+    """The mean over shards of what ``measure`` makes of a shard's examples and their answers.
+
+    The ``lessons`` list the drawn texts by digest. Dealt in turn, they give all shards a like mix.
+    """
+
+    def of_shard(rows: pa.RecordBatch) -> np.ndarray:
+        rows = rows.sort_by([("digest", "ascending"), ("answer", "ascending")])
+        listed = (Subwords(rows["text"][part]).examples() for part in text_slices(rows["text"]))
+        examples = [example.values.to_numpy() for some in listed for example in some]
+        return measure(examples, rows["answer"].to_numpy())
+
+    if not len(lessons):
+        return np.zeros(shape)
+    shards = min(ceil(lessons["subwords"].to_numpy().sum() / SHARD_SUBWORDS), len(lessons))
+    lessons = lessons.sort_by([("answer", "ascending"), ("subwords", "ascending")])
+    dealt = lessons.append_column("shard", pa.array(np.arange(len(lessons)) % shards))
+    rows = texts.join(texts.sparkSession.createDataFrame(dealt), "digest")
+    return total_over_shards(rows, shards, of_shard, shape) / shards

@@ -3,9 +3,8 @@
 See Joulin et al., *Bag of tricks for efficient text classification* (2016).
 """
 
-from collections.abc import Callable
-from dataclasses import dataclass
-from itertools import product
+from dataclasses import dataclass, replace
+from itertools import compress, product
 
 import numpy as np
 import pyarrow as pa
@@ -16,21 +15,20 @@ from gaugeflow.llm import ragged
 MAX_LETTERS = 4
 BUCKET_BITS = 17
 DIMENSIONS = 16
-# One step of training reads at most this many subwords, from anywhere in a text.
+# Training cuts whole texts into excerpts of at most this many subwords, one for each step.
 EXCERPT_SUBWORDS = 512
 
-_EXCERPTS_AT_ONCE = 20_000
 _PLACES_AT_ONCE = 1 << 15
 _HASH_FACTOR = np.uint32(2654435761)
-_MAX_STEPS = 20_000
-_EPOCHS = 60
+# Few texts are read again, until they have given this many steps each or in all.
+_MIN_STEPS_PER_TEXT, _MIN_STEPS = 60, 20_000
 _EMBEDDING_RATE, _OUTPUT_RATE = 8.0, 0.01
 _CALIBRATION_EVERY = 5
 _MIN_CALIBRATION_EXAMPLES = 20
 _LABEL_DOUBT = 0.002
 
-# Takes the row, start and stop of each excerpt, and gives their subwords in the same order.
-ExcerptReader = Callable[[list[tuple[int, int, int]]], list[np.ndarray]]
+# The pairs of sharpness and evidence power that calibration chooses from.
+CALIBRATIONS = list(product(np.geomspace(0.25, 16, 25).tolist(), (0.0, 0.25, 0.5, 0.75)))
 
 
 class Subwords:
@@ -96,6 +94,11 @@ class SubwordModel:
         scores = subwords.sums(self.embeddings) @ self.output / np.maximum(counts, 1)[:, None]
         return _calibrated(scores, counts, self.sharpness, self.evidence_power)
 
+    def calibrated(self, surprises: np.ndarray) -> "SubwordModel":
+        """The model with the least surprised of the `CALIBRATIONS`; as it is without evidence."""
+        sharpness, power = CALIBRATIONS[surprises.argmin()]
+        return replace(self, sharpness=sharpness, evidence_power=power) if surprises.any() else self
+
     def narrowed(self) -> "SubwordModel":
         """The same classifier with the output layer folded in, if that makes the table smaller."""
         if len(self.classes) >= self.embeddings.shape[1]:
@@ -104,53 +107,66 @@ class SubwordModel:
         return SubwordModel(self.classes, table, identity, self.sharpness, self.evidence_power)
 
 
-def fit_subword_model(examples: list[np.ndarray], labels: list[str], seed: int = 0) -> SubwordModel:
-    """Train on `Subwords.examples` that are held in memory, none of them empty."""
+def fit_subword_model(examples: list[np.ndarray], labels: list[str]) -> SubwordModel:
+    """Train and calibrate on `Subwords.examples` that are held in memory, none of them empty."""
+    classes, answers = np.unique(np.array(labels, object), return_inverse=True)
+    aside = set_aside(answers)
+    layers = train(list(compress(examples, ~aside)), answers[~aside], len(classes))
+    model = SubwordModel(tuple(classes), *layers)
+    return model.calibrated(surprises(model, list(compress(examples, aside)), answers[aside]))
 
-    def read(wanted: list[tuple[int, int, int]]) -> list[np.ndarray]:
-        return [examples[row][start:stop] for row, start, stop in wanted]
 
-    return fit_on_excerpts(np.array(list(map(len, examples)), int), labels, read, seed)
+def set_aside(answers: np.ndarray) -> np.ndarray:
+    """Mark every fifth example of each class for calibration, unless too few to be worth it."""
+    aside = np.zeros(len(answers), bool)
+    for answer in np.unique(answers):
+        members = np.flatnonzero(answers == answer)
+        aside[members[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
+    return aside & (aside.sum() >= _MIN_CALIBRATION_EXAMPLES)
 
 
-def fit_on_excerpts(
-    counts: np.ndarray, labels: list[str], read: ExcerptReader, seed: int = 0
-) -> SubwordModel:
-    """Train on texts of ``counts`` subwords, none 0. Each step draws its excerpt from a whole text.
+def train(examples: list[np.ndarray], answers: np.ndarray, classes: int) -> tuple[np.ndarray, ...]:
+    """The embeddings and the output layer after descending over every subword of the examples.
 
-    Every fifth example of each class is set aside to calibrate the probabilities, unless there are
-    too few for that to be worth it.
+    All calls start from the same weights, so their results can be averaged.
     """
-    classes, answers = np.unique(np.array(labels, object), return_inverse=True)
-    random = np.random.default_rng(seed)
-    aside = np.zeros(len(labels), bool)
-    for answer in range(len(classes)):
-        members = np.flatnonzero(answers == answer)
-        aside[members[_CALIBRATION_EVERY - 1 :: _CALIBRATION_EVERY]] = True
-    aside &= aside.sum() >= _MIN_CALIBRATION_EXAMPLES
-
-    def excerpts(rows: np.ndarray, count: int):
-        """Random examples, each cut to a random length so that short texts are learned as well."""
-        for done in range(0, count, _EXCERPTS_AT_ONCE):
-            chosen = random.choice(rows, min(_EXCERPTS_AT_ONCE, count - done))
-            longest = EXCERPT_SUBWORDS >> random.integers(6, size=len(chosen))
-            lengths = np.minimum(counts[chosen], longest)
-            starts = random.integers(counts[chosen] - lengths + 1)
-            wanted = zip(chosen.tolist(), starts.tolist(), (starts + lengths).tolist())
-            yield from zip(read(list(wanted)), answers[chosen], strict=True)
-
+    random = np.random.default_rng(0)
     # Subwords that training never meets keep a zero embedding, so unknown scripts favour no class.
     embeddings = np.zeros(((1 << BUCKET_BITS) + 1, DIMENSIONS), np.float32)
-    output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, len(classes))).astype(np.float32)
-    steps = min(_MAX_STEPS * max(1, len(classes) // 10), _EPOCHS * len(labels))
-    for step, (buckets, answer) in enumerate(excerpts(np.flatnonzero(~aside), steps)):
-        _descend(embeddings, output, buckets, answer, 1 - step / steps)
-    if not aside.any():
-        return SubwordModel(tuple(classes), embeddings, output)
-    trials, expected = zip(*excerpts(np.flatnonzero(aside), 2 * int(aside.sum()) + 500))
-    scores = np.array([embeddings[buckets].mean(axis=0) for buckets in trials]) @ output
-    calibration = _calibration(scores, np.array(list(map(len, trials))), np.array(expected))
-    return SubwordModel(tuple(classes), embeddings, output, *calibration)
+    output = random.normal(0, DIMENSIONS**-0.5, (DIMENSIONS, classes)).astype(np.float32)
+    lessons = []
+    while len(lessons) < min(_MIN_STEPS, _MIN_STEPS_PER_TEXT * len(examples)):
+        lessons += _excerpts(examples, answers, random)
+    for step, number in enumerate(random.permutation(len(lessons))):
+        _descend(embeddings, output, *lessons[number], 1 - step / len(lessons))
+    return embeddings, output
+
+
+def surprises(model: SubwordModel, examples: list[np.ndarray], answers: np.ndarray) -> np.ndarray:
+    """The cross-entropy on excerpts of unseen examples under each of the `CALIBRATIONS`.
+
+    A little weight goes to the wrong answers, so that a flawless sample does not prove certainty.
+    """
+    if not examples:
+        return np.zeros(len(CALIBRATIONS))
+    trials, right = zip(*_excerpts(examples, answers, np.random.default_rng(0)))
+    counts = np.array(list(map(len, trials)))
+    scores = np.array([model.embeddings[trial].mean(axis=0) for trial in trials]) @ model.output
+    expected = np.eye(scores.shape[1])[list(right)] + _LABEL_DOUBT / scores.shape[1]
+    chances = (_calibrated(scores, counts, *choice) for choice in CALIBRATIONS)
+    return np.array([-(expected * np.log(found + 1e-300)).sum() for found in chances])
+
+
+def _excerpts(
+    examples: list[np.ndarray], answers: np.ndarray, random: np.random.Generator
+) -> list[tuple[np.ndarray, int]]:
+    """Cut whole examples into excerpts of random lengths, so that short texts are learned too."""
+    excerpts = []
+    for example, answer in zip(examples, answers):
+        most = len(example) // (EXCERPT_SUBWORDS >> 5)
+        cuts = np.cumsum(EXCERPT_SUBWORDS >> random.integers(6, size=most))
+        excerpts += [(excerpt, answer) for excerpt in np.split(example, cuts[cuts < len(example)])]
+    return excerpts
 
 
 def _descend(
@@ -166,19 +182,6 @@ def _descend(
     output -= np.outer(hidden, pace * _OUTPUT_RATE * error)
 
 
-def _calibration(scores: np.ndarray, counts: np.ndarray, answers: np.ndarray) -> tuple:
-    """The sharpness and evidence power under which the right answers are most likely.
-
-    A little weight goes to the wrong answers, so that a flawless sample does not prove certainty.
-    """
-    expected = np.eye(scores.shape[1])[answers] + _LABEL_DOUBT / scores.shape[1]
-
-    def surprise(choice: tuple[float, float]) -> float:
-        return -(expected * np.log(_calibrated(scores, counts, *choice) + 1e-300)).sum()
-
-    return min(product(np.geomspace(0.25, 16, 25).tolist(), (0.0, 0.25, 0.5, 0.75)), key=surprise)
-
-
 def _calibrated(scores: np.ndarray, counts: np.ndarray, sharpness: float, power: float):
     evidence = np.minimum(counts / EXCERPT_SUBWORDS, 1)
     return _softmax(scores * (sharpness * evidence**power)[:, None])

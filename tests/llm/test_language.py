@@ -1,15 +1,16 @@
 """Language identification: subwords, held-out accuracy, calibration and rejection."""
 
 import random
+import re
 
 import numpy as np
 import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import queries
+from gaugeflow.llm import language, queries
 from gaugeflow.llm.language import fit_language_model, identify_language
-from gaugeflow.llm.subwords import Subwords, fit_subword_model
+from gaugeflow.llm.subwords import BUCKET_BITS, SubwordModel, Subwords, fit_subword_model
 from tests.helpers import rows_of
 from tests.llm.corpus import table
 
@@ -31,6 +32,25 @@ def test_subwords_ignore_case_and_stay_inside_words():
     assert examples[6] == examples[0] * 500
 
 
+def test_scores_are_the_softmax_of_plainly_hashed_and_averaged_subwords():
+    def bucket(run):
+        rolled = 0
+        for character in run:
+            rolled = (rolled + 1 + ord(character) * (character != " ")) * 2654435761 % 2**32
+        return (rolled >> 32 - BUCKET_BITS) + 1
+
+    draw, texts = np.random.default_rng(1), ["a", "Ré, nou-nou 42 漢字!", speech("cc", 1, 9000)]
+    embeddings = np.vstack([np.zeros(3), draw.normal(size=(2**BUCKET_BITS, 3))])
+    model, found = SubwordModel(("x", "y"), embeddings, draw.normal(size=(3, 2))), []
+    for text in texts:
+        words = [f" {word} " for word in re.findall(r"[^\W\d]+", text.lower())]
+        runs = [w[at : at + n] for w in words for n in (1, 2, 3, 4) for at in range(len(w) - n + 1)]
+        odds = np.exp(embeddings[[bucket(r) for r in runs if r != " "]].mean(0) @ model.output)
+        found.append(odds / odds.sum())
+    subwords = Subwords(pa.array(texts))
+    assert np.allclose(model.probabilities(subwords, subwords.counts()), found)
+
+
 def test_scores_are_calibrated_on_texts_too_short_to_be_sure_of():
     langs = list(SYLLABLES) * 700
     texts = pa.array([speech(lang, n, 1 + n % 4) for n, lang in enumerate(langs)])
@@ -59,13 +79,14 @@ def test_odd_rows_are_judged_on_their_whole_text(spark):
     assert judged[6].lang_pred in model.classes
 
 
-def test_training_reaches_every_stretch_of_a_long_text(spark):
+def test_training_reaches_every_subword_of_a_long_text(spark, monkeypatch):
+    monkeypatch.setattr(language, "SHARD_SUBWORDS", 60_000)
     # Two made-up languages, each one long text in which no word occurs twice.
     words = [chr(0x4E00 + n) * 2 for n in range(1000)]
     texts = {"aa": " ".join(words[:500]), "bb": " ".join(words[500:])}
     lessons = [(n, texts[lang], lang) for n, lang in enumerate(list(texts) * 20)]
     model, alone = fit_language_model(table(spark, SCHEMA, lessons)), Subwords(pa.array(words))
-    assert model.embeddings[alone.examples().values.to_numpy()].any(axis=1).mean() > 0.99
+    assert model.embeddings[alone.examples().values.to_numpy()].any(axis=1).all()
     guesses = model.probabilities(alone, alone.counts()).argmax(axis=1)
     assert (guesses == np.arange(1000) // 500).mean() > 0.98
 
