@@ -8,40 +8,33 @@ closest in relative entropy to the documents' base rates. They have the form ::
 with one multiplier per source, and the multipliers minimise a convex dual. Newton's method finds
 them: each iteration is one aggregation across the cluster for the dual's gradient and curvature.
 The rates are then rounded to whole copies. See Hainmueller, *Entropy balancing for causal effects*
-(2012).
+(2012). Sources stay in tables throughout, so there can be as many as there are hosts on the web.
 """
 
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import dataclass
-from fractions import Fraction
-from itertools import cycle, pairwise
-from math import ceil, inf, log
+from collections.abc import Callable, Mapping
+from itertools import pairwise
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gaugeflow.errors import GaugeflowError, ValidationError
-from gaugeflow.llm.batches import Columns, annotate, map_groups
+from gaugeflow.errors import GaugeflowError
+from gaugeflow.llm.batches import map_groups
 from gaugeflow.llm.sampling import uniform
 from gaugeflow.llm.staging import Staging, lasting_table
-from gaugeflow.llm.words import Words
+from gaugeflow.operators.joins import lookup
 from gaugeflow.sources.tables import literal_table
 
-Source = str | None
-Weights = Mapping[Source, float] | Callable[[Sequence[Source]], Mapping[Source, float]]
+Weights = Mapping[str | None, float] | Callable[[DataFrame], DataFrame]
 
-# The dual has one variable per source, and this bounds what is collected and broadcast.
-MAX_SOURCES = 100_000
 TOLERANCE = 1e-6
 _MAX_ITERATIONS = 100
 _DOCUMENTS_PER_LOT = 1000
 # A multiplier of this size takes even a one-word document to the limit, or to nothing.
 _SATURATING = 60.0
 
-_DUAL_COLUMNS = "dual_source string, source_size long, target double, lots long, multiplier double"
+_WORD = r"[^\x20\x09-\x0D]+"
 _ROW = ["doc_id", "source", "text_hash", "size", "base_rate"]
 _PLAN = (
     "doc_id long, source string, text_hash long, size long, base_rate double, source_size long,"
@@ -59,8 +52,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many copies of each document make the sources' words follow ``weights``.
 
-    ``weights`` maps sources to weights, or is a function that makes such a map from all sources in
-    order of code points, null last. The mix has ``share`` times the words of ``docs``. A source's
+    ``weights`` maps sources to weights, or is a function that adds a ``weight`` to a table of each
+    ``source`` and its ``source_size``. The mix has ``share`` times the words of ``docs``. A source's
     target stops at ``max_copies`` times its size, and the excess is shared out again by weight.
     ``base_rate`` (1 by default) favours some documents of a source, for example by quality.
 
@@ -76,11 +69,11 @@ def plan_mix(
     if max_copies < 1 or share < 0:
         raise ValueError("max_copies must be at least 1, and share not negative")
     with Staging() as staging:
-        sized = staging.table(_sized(docs, base_rate).select(*_ROW))
+        sized = staging.table(_sized(docs, base_rate))
         classes = staging.table(sized.groupBy("source", "size", "base_rate").count())
-        duals = _duals(classes, weights, share, max_copies)
-        _solve(classes, duals, max_copies)
-        rated = _with_duals(sized, duals).withColumn("rate", _rate(max_copies))
+        sources = staging.table(_weighed_sources(classes, weights))
+        duals = _solved(classes, capped_targets(sources, share, max_copies), max_copies, staging)
+        rated = _with_duals(sized, duals, ["doc_id", "text_hash"], max_copies)
         plan = _rounded(rated).withColumn("taken", F.col("copies") * F.col("size"))
         return lasting_table(plan)
 
@@ -88,70 +81,57 @@ def plan_mix(
 def apply_mix(docs: DataFrame, plan: DataFrame) -> DataFrame:
     """Repeat each row of ``docs``, unchanged, as often as its `plan_mix` says.
 
-    Of rows that agree in id, source and text, one stands for all and gets all their copies.
+    Of rows that agree in id, source and text, one stands for all and gets all their copies: that
+    with the lowest `tie_breaker`. The texts are shuffled once.
     """
-    identity = F.struct("doc_id", "source", "text_hash").alias("key")
-    rows = (
-        docs.select(*_identity(), F.struct("*").alias("row"))
-        .groupBy(identity)
-        .agg(F.first("row").alias("row"))
-    )
-    planned = plan.where(F.col("copies") > 0).groupBy(identity).agg(F.sum("copies").alias("copies"))
+    key = [F.xxhash64("doc_id", "source").alias("origin"), "text_hash"]
+    keyed = docs.select(*_identity(), F.struct("*").alias("row")).select(*key, "row")
+    rows = keyed.groupBy("origin", "text_hash").agg(F.min_by("row", tie_breaker()).alias("row"))
+    planned = plan.where(F.col("copies") > 0).groupBy(*key).agg(F.sum("copies").alias("copies"))
     repeats = F.explode(F.sequence(F.lit(1), "copies"))
-    return rows.join(planned, "key").select("row", repeats).select("row.*")
-
-
-def cycling_weights(sources: Sequence[Source]) -> dict[Source, int]:
-    """Weigh the sources 1, 2, 3, 1, 2, 3 and so on."""
-    return dict(zip(sources, cycle((1, 2, 3))))
-
-
-def capped_targets(
-    sizes: Mapping[Source, int], weights: Mapping[Source, float], share: float, max_copies: int
-) -> dict[Source, Fraction]:
-    """Share out the words by weight, with no source above ``max_copies`` times its size."""
-    weights = {source: Fraction(weights.get(source, 0)) for source in sizes}
-    if any(weight < 0 for weight in weights.values()):
-        raise ValueError("Weights must not be negative")
-    targets = dict.fromkeys(sizes, Fraction(0))
-    words, weight = Fraction(share) * sum(sizes.values()), sum(weights.values())
-    # Sources reach their limit in this order, so one pass settles all of them.
-    for source in sorted(filter(weights.get, sizes), key=lambda s: sizes[s] / weights[s]):
-        fair = words * weights[source] / weight
-        targets[source] = min(fair, Fraction(max_copies * sizes[source]))
-        words, weight = words - targets[source], weight - weights[source]
-    return targets
-
-
-@dataclass
-class _Dual:
-    """One source's multiplier, and the bounds between which the solution is known to lie."""
-
-    source: Source
-    source_size: int
-    target: float
-    lots: int
-    multiplier: float
-    low: float
-    high: float
-    solved: bool
-
-    def advance(self, words: float, curvature: float) -> None:
-        """Step to where the expected ``words`` would meet the target.
-
-        The step is Newton's for the logarithm of the words, which is nearly linear in the
-        multiplier. One that would leave the bounds is replaced by halving them.
-        """
-        self.solved = abs(words - self.target) <= TOLERANCE * self.target
-        if self.solved:
-            return
-        if words < self.target:
-            self.low = self.multiplier
-        else:
-            self.high = self.multiplier
-        self.multiplier += log(self.target / words) * words / curvature if curvature else inf
-        if not self.low < self.multiplier < self.high:
-            self.multiplier = (self.low + self.high) / 2
+    return rows.join(planned, ["origin", "text_hash"]).select("row", repeats).select("row.*")
+
+
+def tie_breaker(row: str = "row") -> Column:
+    """A hash of all fields of a document but its text, to choose among rows that agree in that."""
+    return F.xxhash64(F.to_json(F.col(row).dropFields("text")))
+
+
+def cycling_weights(sources: DataFrame) -> DataFrame:
+    """Weigh the sources 1, 2, 3, 1, 2, 3 and so on, in order of code points and with null last.
+
+    They are sorted into ranges, and the ranges' sizes then give each one's place in the whole.
+    """
+    marks = {"range": F.spark_partition_id(), "row": F.monotonically_increasing_id()}
+    ordered = lasting_table(sources.orderBy(F.asc_nulls_last("source")).withColumns(marks))
+    ranges = ordered.groupBy("range").agg(F.count("*").alias("n"), F.min("row").alias("first_row"))
+    earlier = F.sum("n").over(Window.orderBy("range")) - F.col("n")
+    shifts = ranges.select("range", (earlier - F.col("first_row")).alias("shift"))
+    weight = ((F.col("row") + F.col("shift")) % 3 + 1).alias("weight")
+    return ordered.join(shifts, "range").select(*sources.columns, weight)
+
+
+def capped_targets(sources: DataFrame, share: float, max_copies: int) -> DataFrame:
+    """Add each source's ``target``: its share by ``weight``, up to ``max_copies`` times its size.
+
+    Each aggregation caps the sources above their limit and raises the words per unit of weight.
+    """
+    weight, limit = F.col("weight"), max_copies * F.col("source_size")
+    level, capped = 0.0, None
+    while True:
+        is_capped = limit <= weight * level
+        count, words, taken, free_weight, lightest = sources.agg(
+            F.count_if(is_capped),
+            F.sum("source_size"),
+            F.sum(F.when(is_capped, limit).otherwise(0)),
+            F.sum(F.when(~is_capped, weight)),
+            F.min(weight),
+        ).first()
+        if (lightest or 0) < 0:
+            raise ValueError("Weights must not be negative")
+        if count == capped or not free_weight:
+            return sources.withColumn("target", F.least(weight * level, limit))
+        level, capped = max(level, (share * words - taken) / free_weight), count
 
 
 def _identity() -> list[Column]:
@@ -159,59 +139,82 @@ def _identity() -> list[Column]:
     return [doc_id, F.col("source"), F.xxhash64("text").alias("text_hash")]
 
 
-def _count_words(texts: pa.Array) -> Columns:
-    return {"size": Words(texts).counts}
-
-
 def _sized(docs: DataFrame, base_rate: Column | None) -> DataFrame:
+    size = F.zeroifnull(F.regexp_count("text", F.lit(_WORD))).cast("long").alias("size")
     given = F.nanvl(F.coalesce(F.lit(base_rate), F.lit(1.0)), F.lit(1.0))
     held = F.least(F.greatest(given, F.lit(0.001)), F.lit(1000.0)).alias("base_rate")
-    rows = docs.select(*_identity(), "text", held)
-    return annotate(rows, _count_words, "size long", F.col("text"))
-
-
-def _duals(classes: DataFrame, weights: Weights, share: float, max_copies: int) -> list[_Dual]:
-    words = F.sum(F.col("size") * F.col("count"))
-    totals = classes.groupBy("source").agg(words, F.sum("count")).limit(MAX_SOURCES + 1).collect()
-    if len(totals) > MAX_SOURCES:
-        raise ValidationError(f"Cannot balance more than {MAX_SOURCES} sources")
-    totals.sort(key=lambda row: (row.source is None, row.source or ""))
-    sizes = {source: size for source, size, _ in totals}
-    weights = weights(list(sizes)) if callable(weights) else weights
-    targets = capped_targets(sizes, weights, share, max_copies)
-    duals = []
-    for source, size, documents in totals:
-        target, lots = targets[source], ceil(documents / _DOCUMENTS_PER_LOT)
-        extreme = -1 if target == 0 else 1 if target == max_copies * size else 0
-        start = extreme * _SATURATING, -_SATURATING, _SATURATING, bool(extreme)
-        duals.append(_Dual(source, size, float(target), lots, *start))
-    return duals
-
-
-def _solve(classes: DataFrame, duals: list[_Dual], max_copies: int) -> None:
-    """A document has one source, so the dual's Hessian is diagonal and each source steps alone."""
-    words = F.col("count") * F.col("size") * F.col("rate")
-    curvature = F.when(F.col("rate") < max_copies, words * F.col("size")).otherwise(0.0)
+    return docs.select(*_identity(), size, held)
+
+
+def _keyed(rows: DataFrame) -> DataFrame:
+    """Inside a struct, the null source joins like any other."""
+    return rows.withColumn("key", F.struct("source"))
+
+
+def _weighed_sources(classes: DataFrame, weights: Weights) -> DataFrame:
+    sources = classes.groupBy("source").agg(
+        F.sum(F.col("size") * F.col("count")).alias("source_size"),
+        F.ceil(F.sum("count") / _DOCUMENTS_PER_LOT).alias("lots"),
+    )
+    if callable(weights):
+        weighed = weights(sources)
+    else:
+        rows = ({"source": source, "weight": weight} for source, weight in weights.items())
+        schema = StructType.fromDDL("source string, weight double")
+        given = _keyed(literal_table(classes.sparkSession, schema, rows)).drop("source")
+        weighed = _keyed(sources).join(given, "key", "left")
+    return weighed.select(*sources.columns, F.zeroifnull("weight").cast("double").alias("weight"))
+
+
+def _solved(classes: DataFrame, sources: DataFrame, max_copies: int, staging: Staging) -> DataFrame:
+    """Each source's ``multiplier``, which is sought between the bounds ``low`` and ``high``."""
+    target = F.col("target")
+    extreme = F.when(target == 0, -1).when(target == max_copies * F.col("source_size"), 1)
+    start = {
+        "multiplier": F.zeroifnull(extreme) * _SATURATING,
+        "low": F.lit(-_SATURATING),
+        "high": F.lit(_SATURATING),
+        "solved": extreme.isNotNull(),
+    }
+    duals = staging.table(_keyed(sources).drop("source", "weight").withColumns(start))
     for _ in range(_MAX_ITERATIONS):
-        unsolved = {dual.source: dual for dual in duals if not dual.solved}
-        if not unsolved:
-            return
-        rated = _with_duals(classes, unsolved.values()).withColumn("rate", _rate(max_copies))
-        for source, *sums in rated.groupBy("source").agg(F.sum(words), F.sum(curvature)).collect():
-            unsolved[source].advance(*sums)
+        if duals.where(~F.col("solved")).isEmpty():
+            return duals
+        duals, earlier = staging.table(_newton_step(classes, duals, max_copies)), duals
+        staging.drop(earlier)
     raise GaugeflowError(f"The mix did not converge in {_MAX_ITERATIONS} iterations")
 
 
-def _with_duals(rows: DataFrame, duals) -> DataFrame:
-    records = (vars(dual) | {"dual_source": dual.source} for dual in duals)
-    table = literal_table(rows.sparkSession, StructType.fromDDL(_DUAL_COLUMNS), records)
-    return rows.join(F.broadcast(table), F.col("source").eqNullSafe(F.col("dual_source")))
+def _newton_step(classes: DataFrame, duals: DataFrame, max_copies: int) -> DataFrame:
+    """Step to where each source's expected words would meet its target.
 
-
-def _rate(max_copies: int) -> Column:
+    A document has one source, so the dual's Hessian is diagonal and each source steps alone. The
+    step is Newton's for the logarithm of the words, which is nearly linear in the multiplier. One
+    that would leave the bounds is replaced by halving them.
+    """
+    expected = F.col("count") * F.col("size") * F.col("rate")
+    curvature = F.sum(F.when(F.col("rate") < max_copies, expected * F.col("size")))
+    rated = _with_duals(classes, duals.where(~F.col("solved")), ["size", "base_rate"], max_copies)
+    sums = rated.groupBy("key").agg(F.sum(expected).alias("words"), curvature.alias("curvature"))
+
+    words, target, multiplier = F.col("words"), F.col("target"), F.col("multiplier")
+    solved = F.col("solved") | (F.abs(words - target) <= TOLERANCE * target)
+    low = F.when(words < target, multiplier).otherwise(F.col("low"))
+    high = F.when(words > target, multiplier).otherwise(F.col("high"))
+    step = multiplier + F.try_divide((F.log(target) - F.log(words)) * words, "curvature")
+    moved = F.when((low < step) & (step < high), step).otherwise((low + high) / 2)
+    after = {"multiplier": F.when(solved, multiplier).otherwise(moved), "low": low, "high": high}
+    stepped = duals.join(sums, "key", "left").withColumns(after | {"solved": solved})
+    return stepped.select(*duals.columns)
+
+
+def _with_duals(rows: DataFrame, duals: DataFrame, spread_by: list, max_copies: int) -> DataFrame:
+    """Add the columns of each row's source, and the ``rate`` that its multiplier gives."""
     tilted = F.col("base_rate") * F.exp(F.col("multiplier") * F.col("size"))
     wanted = (F.col("size") > 0) & (F.col("target") > 0)
-    return F.when(wanted, F.least(tilted, F.lit(float(max_copies)))).otherwise(0.0)
+    rate = F.when(wanted, F.least(tilted, F.lit(float(max_copies)))).otherwise(0.0)
+    joined = lookup(_keyed(rows), duals, ["key"], spread_by=spread_by)
+    return joined.withColumn("rate", rate)
 
 
 def _rounded(rated: DataFrame) -> DataFrame:

@@ -6,6 +6,7 @@
 Token ids are kept as binary, in little-endian unsigned 32-bit numbers.
 """
 
+from collections.abc import Sequence
 from itertools import pairwise
 from math import ceil
 
@@ -34,13 +35,14 @@ def cut_into_pieces(
     tokenizer_path: str | None = None,
     end_id: int = 2,
     capacity: int = SEQUENCE_TOKENS,
+    keep: Sequence[str] = (),
 ) -> DataFrame:
     """Tokenize each ``text``, close it with ``end_id``, and cut it if it exceeds ``capacity``.
 
     Gives ``doc_id``, ``piece`` (from 0), ``start`` (the document's tokens before it), ``length``
     and ``ids``. All pieces of a document but the first are full. A null or empty text is the end id
-    alone. Every row is a document, whether its id is null or repeated, and other columns are
-    ignored. An empty table gives an empty one.
+    alone. Every row is a document, whether its id is null or repeated. Of the other columns, only
+    those to ``keep`` go with its pieces. An empty table gives an empty one.
     """
     if capacity < 1:
         raise ValueError("capacity must be at least 1")
@@ -52,11 +54,13 @@ def cut_into_pieces(
             for part in text_slices(batch["text"], _ENCODED_BYTES):
                 ids, offsets = encoder.encode(batch["text"][part])
                 closed = np.insert(ids, offsets[1:], end_id).astype("<i4", copy=False)
-                yield _pieces(batch["doc_id"][part], closed, np.diff(offsets) + 1, capacity)
+                owners = batch[part].drop_columns("text")
+                yield _pieces(owners, closed, np.diff(offsets) + 1, capacity)
 
     text = F.make_valid_utf8("text").alias("text")
-    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text)
-    return map_batches(texts, tokenize, _PIECES)
+    texts = docs.select(F.col("doc_id").cast("long").alias("doc_id"), text, *keep)
+    kept = "".join(f", `{name}` {kind}" for name, kind in texts.dtypes[2:])
+    return map_batches(texts, tokenize, _PIECES + kept)
 
 
 def pack_pieces(
@@ -115,13 +119,13 @@ def assemble_sequences(placed: DataFrame) -> DataFrame:
     )
 
 
-def _pieces(doc_ids: pa.Array, ids: np.ndarray, totals: np.ndarray, capacity: int) -> Columns:
+def _pieces(owners: pa.RecordBatch, ids: np.ndarray, totals: np.ndarray, capacity: int) -> Columns:
     counts = -(-totals // capacity)
     docs, numbers = ragged.owners(counts), ragged.ranges(np.zeros_like(counts), counts)
     ends = totals[docs] - capacity * (counts[docs] - 1 - numbers)
     starts = np.maximum(ends - capacity, 0)
     return {
-        "doc_id": doc_ids.take(docs),
+        **dict(zip(owners.schema.names, owners.take(docs).columns)),
         "piece": numbers,
         "start": starts,
         "length": ends - starts,

@@ -2,34 +2,43 @@
 
 A stage takes a session, the documents and the folder of the input tables. Every column of the
 documents passes through unchanged unless the stage says otherwise, whatever its name, and an empty
-table gives an empty one.
+table gives an empty one. A text of any length is handled whole, by one task at a time.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gaugeflow.errors import ValidationError
 from gaugeflow.llm.language import fit_language_model, identify_language
 from gaugeflow.llm.minhash import near_duplicates
-from gaugeflow.llm.mixing import apply_mix, cycling_weights, plan_mix
+from gaugeflow.llm.mixing import apply_mix, cycling_weights, plan_mix, tie_breaker
 from gaugeflow.llm.packing import cut_into_pieces, pack_pieces
 from gaugeflow.llm.sampling import held_out
 from gaugeflow.llm.substrings import remove_repeated_spans
+from gaugeflow.llm.subwords import SubwordModel
 
 
-def keep_known_languages(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Learn the languages that ``lang`` names, and drop the texts that the model rejects.
+def keep_known_languages(
+    spark: SparkSession, docs: DataFrame, data_dir: str, *, model: SubwordModel | None = None
+) -> DataFrame:
+    """Drop the texts that a language ``model`` rejects; by default it is learned from ``lang``.
 
-    Null texts and those without a letter go. If no document has a language, all do.
+    Null texts and those without a letter go. Rather than drop all others too, the stage raises a
+    ``ValidationError`` if there is no model and none of them has a language.
     """
-    model = fit_language_model(docs.where(~held_out()))
+    if model is None:
+        model = fit_language_model(docs.where(~held_out()))
+        model = model if model.classes else fit_language_model(docs)
+    if not model.classes and not docs.where(F.col("text").rlike(r"\p{L}")).isEmpty():
+        raise ValidationError("No document has a language to learn from; pass a fitted model")
     return identify_language(_wrapped(docs), model).where(~F.col("rejected")).select("row.*")
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each group of near copies.
 
-    Rows without an id or without words are in no group and stay. Of rows that share an id, one
-    does.
+    Rows without an id or without words are in no group and stay. Of rows that share an id, the
+    one with the lowest hash of its text does, and then that with the lowest `tie_breaker`.
     """
     verdicts = (
         near_duplicates(docs)
@@ -41,7 +50,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, data_dir: str) ->
     repeated = (
         rows.join(special.where("kept"), "doc_id", "left_semi")
         .groupBy("doc_id")
-        .agg(F.min_by("row", F.xxhash64("row.text")).alias("row"))
+        .agg(F.min_by("row", F.struct(F.xxhash64("row.text"), tie_breaker())).alias("row"))
     )
     single = rows.join(special, "doc_id", "left_anti")
     return single.select("row.*").union(repeated.select("row.*"))
@@ -72,11 +81,15 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Tokenize every row, copies included, and place its pieces in training sequences.
+    """Tokenize each distinct document once, and place the pieces of all its copies in sequences.
 
-    Gives the columns of `packing.pack_pieces` instead of those of the documents.
+    Gives the columns of `packing.pack_pieces` instead of those of the documents, and ``copy``,
+    which numbers the rows that agree in id and text from 0.
     """
-    return pack_pieces(cut_into_pieces(docs))
+    distinct = docs.groupBy("doc_id", "text").agg(F.count("*").alias("copies"))
+    pieces = cut_into_pieces(distinct, keep=["copies"])
+    copy = F.explode(F.sequence(F.lit(0), F.col("copies") - 1))
+    return pack_pieces(pieces.withColumn("copy", copy).drop("copies"))
 
 
 def _wrapped(docs: DataFrame) -> DataFrame:

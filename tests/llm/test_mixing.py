@@ -1,6 +1,8 @@
 """Targets, tilted rates and their rounding."""
 
 import random
+from collections import Counter
+from itertools import cycle
 
 import numpy as np
 import pytest
@@ -16,18 +18,41 @@ from tests.llm.corpus import ODD_TEXTS, table, words_of
 SCHEMA = "doc_id long, text string, source string"
 
 
-@given(st.lists(st.integers(0, 500), min_size=1, max_size=8))
-def test_targets_equal_repeated_resharing(sizes):
-    sizes, weights = dict(enumerate(sizes)), cycling_weights(range(len(sizes)))
-    capped = {}
+def plain_targets(sizes):
+    """Share the words by cycling weights, and share again what exceeds three times a size."""
+    in_order = sorted(sizes, key=lambda source: (source is None, source))
+    weights, capped = dict(zip(in_order, cycle((1, 2, 3)))), {}
     while True:
         rest = sizes.keys() - capped.keys()
         words, weight = sum(sizes.values()) - sum(capped.values()), sum(map(weights.get, rest))
         shares = {source: words * weights[source] / weight for source in rest}
         if not (above := {s: 3 * sizes[s] for s in rest if shares[s] > 3 * sizes[s]}):
-            break
+            return capped | shares
         capped |= above
-    assert capped_targets(sizes, weights, 1, 3) == pytest.approx(capped | shares)
+
+
+@pytest.mark.parametrize("count", [0, 3, 400])
+def test_targets_equal_repeated_resharing(spark, count):
+    draw = random.Random(count)
+    names = [None, *(f"{draw.choice('aZé～🙂')}{number}" for number in range(count))]
+    sizes = {name: int(draw.paretovariate(0.7)) - 1 for name in names}
+    sources = cycling_weights(table(spark, "source string, source_size long", sizes.items()))
+    targets = capped_targets(sources, 1, 3).select("source", "target")
+    assert_rows(targets, plain_targets(sizes).items())
+
+
+def test_two_hundred_thousand_sources_are_balanced(spark):
+    docs = spark.range(300_000).selectExpr(
+        "id AS doc_id", "repeat('w ', int(id % 7)) AS text", "string(id % 200000) AS source"
+    )
+    sizes = Counter()
+    for number in range(300_000):
+        sizes[str(number % 200_000)] += number % 7
+    sources = plan_mix(docs, cycling_weights).groupBy("source", "target")
+    found = sources.agg(F.sum(F.col("size") * F.col("rate")), F.sum("taken")).toArrow()
+    targets = np.array(list(map(plain_targets(sizes).get, found["source"].to_pylist())))
+    assert len(targets) == 200_000 and np.allclose(found[1], targets)
+    assert np.allclose(found[2], targets, rtol=2e-6) and np.allclose(found[3], targets, atol=3.01)
 
 
 @given(st.lists(st.tuples(st.integers(1, 999), st.floats(0, 3), st.floats(0.01, 0.99)), min_size=1))
@@ -86,7 +111,11 @@ def test_an_empty_table_gives_an_empty_one(spark):
 def test_the_job_takes_each_source_s_target(spark, corpus_dir):
     plan = queries.balanced_mix(spark, corpus_dir).toPandas()
     sources = plan.groupby("source").agg({"size": "sum", "taken": "sum", "target": "first"})
-    assert sources.target.sum() == pytest.approx(plan["size"].sum())
+    docs, sizes = spark.read.parquet(f"{corpus_dir}/documents.parquet").collect(), Counter()
+    for doc in docs:
+        sizes[doc.source] += len(words_of(doc.text))
+    assert dict(zip(plan.doc_id, plan["size"])) == {d.doc_id: len(words_of(d.text)) for d in docs}
+    assert sources.target.to_dict() == pytest.approx(plain_targets(sizes))
     assert sources.taken.tolist() == pytest.approx(sources.target.tolist(), rel=0.01)
     assert (plan.taken <= 3 * plan["size"]).all()
     assert (plan.source_size == plan.source.map(sources["size"])).all()

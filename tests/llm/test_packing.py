@@ -93,6 +93,23 @@ def test_every_item_is_placed_and_no_bin_overflows(sizes):
     assert len(fills) <= len(start) and fills @ fills >= start @ start
 
 
+def test_small_lots_take_the_fewest_bins_that_an_exhaustive_search_finds():
+    def fewest(sizes, fills=()):
+        if not sizes:
+            return len(fills)
+        size, *rest = sizes
+        options = {(*fills[:n], fill + size, *fills[n + 1 :]) for n, fill in enumerate(fills)}
+        return min(fewest(rest, o) for o in options | {(*fills, size)} if max(o) <= 100)
+
+    draw = random.Random(2)
+    lots = [[draw.randint(18, 55) for _ in range(8)] for _ in range(150)]
+    optimum = np.array(list(map(fewest, lots)))
+    searched = np.array([assign_bins(np.array(lot), 100, 12).max() + 1 for lot in lots])
+    greedy = np.array([len(best_fit_decreasing(lot, 100)) for lot in lots])
+    assert (optimum <= searched).all() and (searched <= optimum + 1).all()
+    assert (searched == optimum).mean() >= 0.98 > (greedy == optimum).mean()
+
+
 def test_documents_come_back_from_their_sequences(spark, tokenizer):
     exact = [" a" * (tokens - 1) for tokens in (15, 16, 17, 32, 33)]
     rows = [*enumerate([*ODD_TEXTS, *exact]), (None, "no id"), *[(99, "again and again")] * 40]

@@ -1,11 +1,18 @@
 """The stages one after another, on a made-up corpus with planted copies and odd rows."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 
+import numpy as np
+import pytest
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline
+from gaugeflow.errors import ValidationError
+from gaugeflow.llm import stages
+from gaugeflow.llm.language import fit_language_model
 from gaugeflow.llm.tables import SCHEMAS
+from gaugeflow.llm.tokens import TokenizerFile
 from tests.helpers import rows_of
 from tests.llm.corpus import edited, prose, table
 
@@ -53,3 +60,31 @@ def test_an_empty_corpus_passes_through_all_stages(spark, tmp_path):
     table(spark, SCHEMAS["documents"], []).write.parquet(str(tmp_path / "documents.parquet"))
     packed = corpus_pipeline.run(spark, str(tmp_path))
     assert packed.collect() == [] and {"doc_id", "ids", "sequence_id"} <= set(packed.columns)
+
+
+def test_copies_of_a_very_long_text_come_out_whole_and_numbered(spark, tmp_path):
+    texts = CLEAN | {40: CLEAN[1], 60: prose(60, 30_000), 61: prose(61, 110_000)}
+    texts[62] = texts[60]
+    rows = [(n, text, "en", "b" if n in (60, 62) else "a", len(text)) for n, text in texts.items()]
+    table(spark, SCHEMAS["documents"], rows).write.parquet(str(tmp_path / "documents.parquet"))
+    ids = defaultdict(list)
+    for row in corpus_pipeline.run(spark, str(tmp_path)).orderBy("piece").collect():
+        ids[row.doc_id, row.copy] += np.frombuffer(row.ids, "<u4").tolist()
+    tokenizer = Tokenizer.from_str(TokenizerFile.read().definition)
+    assert all(tokenizer.decode(found[:-1]) == texts[n] for (n, _), found in ids.items())
+    assert sorted(key for key in ids if key[0] in (40, 60, 62)) == [(60, 0), (60, 1), (60, 2)]
+
+
+def test_a_corpus_without_languages_needs_a_model(spark):
+    docs = table(spark, SCHEMAS["documents"], [(1, "some words", None), (2, "123", None)])
+    with pytest.raises(ValidationError, match="language"):
+        stages.keep_known_languages(spark, docs, "")
+    model = fit_language_model(docs.withColumn("lang", F.lit("en")))
+    assert rows_of(stages.keep_known_languages(spark, docs, "", model=model), "doc_id") == [(1,)]
+
+
+def test_the_order_of_tied_rows_does_not_decide_which_is_mixed(spark):
+    tied = [(1, "same text", lang, "a", 9) for lang in ("de", "en", "fr")]
+    tables = (table(spark, SCHEMAS["documents"], rows).coalesce(1) for rows in (tied, tied[::-1]))
+    one, other = (rows_of(stages.mix_sources(spark, docs, "")) for docs in tables)
+    assert one == other and len(one) == 3
