@@ -83,13 +83,22 @@ def rotate_perspectives(
     )
 
 
-def with_token_masks(examples: DataFrame, *, tokenizer_path: str | None = None) -> DataFrame:
+def with_token_masks(
+    examples: DataFrame,
+    *,
+    tokenizer_path: str | None = None,
+    template: ChatTemplate = ChatTemplate(),
+) -> DataFrame:
     """Add the ``input_ids`` of each ``text``, and a ``loss_mask`` that follows its ``loss_spans``.
 
     The text is tokenized span by span, so no token lies across the edge of a span. A null text has
     no tokens, and null spans mask everything. Columns of the same names are replaced.
+
+    Only the ``template``'s markers, which no turn can hold, become special tokens. Any other, such
+    as the tokenizer's end of text, stays the plain text that a speaker wrote.
     """
-    encoder = Encoder(TokenizerFile.read(tokenizer_path))
+    markers = template.opening, template.closing
+    encoder = Encoder(TokenizerFile.read(tokenizer_path, special=markers))
 
     def tokenize(texts, spans) -> Columns:
         data, text_offsets = ragged.from_binaries(texts)

@@ -1,14 +1,16 @@
-"""Token ids of many texts at once, by a ready-made tokenizer of the ``tokenizers`` library."""
+"""Token ids of many texts at once, by a ready-made tokenizer of the ``tokenizers`` library.
+
+The tokenizer packages are imported when they are first used, so other operators do without them.
+"""
 
 import json
 import os
+from collections.abc import Collection
 from dataclasses import dataclass
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
-import tiktoken
-from tokenizers import Tokenizer
 
 from gaugeflow.llm import ragged
 
@@ -29,25 +31,37 @@ class TokenizerFile:
     """A tokenizer's definition, which travels to the tasks so that they need no file.
 
     A plain byte-level BPE also has the ids of its tokens' bytes, ``ranks``, and of its ``added``
-    tokens. For any other tokenizer both are empty.
+    tokens. For any other tokenizer both are empty. With ``specials_as_text``, the tokens that the
+    definition calls special are spelled out like any other characters.
     """
 
     definition: str
     ranks: dict[bytes, int]
     added: dict[str, int]
+    specials_as_text: bool = False
 
     @classmethod
-    def read(cls, path: str | None = None) -> "TokenizerFile":
-        """Read a tokenizer's JSON file, by default `DEFAULT_FILE` in ``$TOKENIZER_DIR``."""
+    def read(
+        cls, path: str | None = None, special: Collection[str] | None = None
+    ) -> "TokenizerFile":
+        """Read a tokenizer's JSON file, by default `DEFAULT_FILE` in ``$TOKENIZER_DIR``.
+
+        Given ``special``, no other special token is recognised in a text.
+        """
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_FILE)
         definition = file.read_text(encoding="utf-8")
         parsed = json.loads(definition)
+        added, as_text = parsed["added_tokens"], special is not None
+        if as_text:
+            for token in added:
+                token["special"] &= token["content"] not in special
+            definition, added = json.dumps(parsed), [one for one in added if not one["special"]]
         if not _is_plain_byte_level(parsed):
-            return cls(definition, {}, {})
+            return cls(definition, {}, {}, as_text)
         unspelled = dict(enumerate(sorted(set(range(256)) - set(_PRINTABLE)), 0x100))
         vocabulary = parsed["model"]["vocab"].items()
         ranks = {token.translate(unspelled).encode("latin-1"): rank for token, rank in vocabulary}
-        return cls(definition, ranks, {one["content"]: one["id"] for one in parsed["added_tokens"]})
+        return cls(definition, ranks, {one["content"]: one["id"] for one in added}, as_text)
 
 
 class Encoder:
@@ -94,12 +108,20 @@ class Encoder:
         if self._fast is not None and len(text) <= _MAX_FAST_LENGTH:
             return self._fast.encode(text, allowed_special="all")
         if self._general is None:
-            self._general = Tokenizer.from_str(self._file.definition)
-            self._general.no_truncation()
-            self._general.no_padding()
+            self._load_general_engine()
         return self._general.encode(text, add_special_tokens=False).ids
 
+    def _load_general_engine(self) -> None:
+        from tokenizers import Tokenizer
+
+        self._general = Tokenizer.from_str(self._file.definition)
+        self._general.no_truncation()
+        self._general.no_padding()
+        self._general.encode_special_tokens = self._file.specials_as_text
+
     def _load_fast_engine(self) -> None:
+        import tiktoken
+
         ranks, added = self._file.ranks, self._file.added
         self._fast = tiktoken.Encoding(
             "byte-level", pat_str=_BYTE_LEVEL_PATTERN, mergeable_ranks=ranks, special_tokens=added

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from gaugeflow.llm import queries
-from gaugeflow.llm.chat import rotate_perspectives, with_token_masks
+from gaugeflow.llm.chat import ChatTemplate, rotate_perspectives, with_token_masks
 from gaugeflow.llm.tables import SCHEMAS, read_table
 from gaugeflow.llm.tokens import DEFAULT_FILE
 from tests.helpers import assert_rows, rows_of
@@ -106,6 +106,19 @@ def test_parts_concatenate_to_the_uncut_rendering(spark, max_turns):
     assert joined_examples(parted) == joined_examples(uncut)
 
 
+@pytest.mark.parametrize("padding", [0, 20_000])
+def test_a_special_token_in_a_turn_stays_plain_text(spark, padding):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/{DEFAULT_FILE}")
+    end = "<|endoftext|>"
+    # A made-up turn that tries to end the example.
+    turns = table(spark, TURNS, [(1, 0, "Ana", f"Bye{end}" + "y" * padding)])
+    for template, specials in ((ChatTemplate(), 0), (ChatTemplate(closing=end), 1)):
+        rendered = rotate_perspectives(turns, template=template)
+        example = with_token_masks(rendered, template=template).first()
+        assert example.input_ids.count(tokenizer.token_to_id(end)) == specials
+        assert tokenizer.decode(example.input_ids, skip_special_tokens=False) == example.text
+
+
 def test_an_empty_table_gives_an_empty_one(spark):
     assert with_token_masks(rotate_perspectives(table(spark, TURNS, []))).collect() == []
 
