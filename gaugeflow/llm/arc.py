@@ -25,10 +25,11 @@ RECORDS = (
     " reject_reason string"
 )
 
-# Old crawlers left spaces in URLs and content types, and cut dates short.
+# Old crawlers left spaces in URLs and content types, and cut dates short. The first date ends the
+# URL for good, so that a long line is not searched again and again.
 _LEADING_FIELDS = (
-    rb"(?P<url>[A-Za-z][\w+.-]{0,30}:[^\n]{0,16000}?) (?P<ip>[^ \n]+)"
-    rb" (?P<date>\d{8}(?:\d\d){0,3}) (?P<type>[^\n]{0,500}?)"
+    rb"(?>(?P<url>[A-Za-z][\w+.-]*+:[^\n]*?) (?P<ip>[^ \n]++) (?P<date>\d{8}(?:\d\d){0,3}) )"
+    rb"(?P<type>[^\n]*?)"
 )
 _VERSION_2_FIELDS = rb" [\d-]+ [^ \n]+ [^ \n]+ [\d-]+ [^ \n]+"
 _LENGTH = rb" (?P<length>\d{1,15})\r?\n"
@@ -50,8 +51,9 @@ def read_arc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
     column stays null.
 
     Damage gives a row with only ``archive``, ``position`` and a ``reject_reason``, and reading goes
-    on at the next header line. A null or empty file has no records, a repeated one is read again,
-    and other columns are ignored. An empty table gives an empty one.
+    on at the next header line; a line of over a megabyte is not taken for one. A null or empty file
+    has no records, a repeated one is read again, and other columns are ignored. An empty table
+    gives an empty one.
     """
     return records_of(archives, parse_arc, RECORDS, payloads)
 

@@ -88,7 +88,8 @@ def read_warc(archives: DataFrame, *, payloads: bool = True) -> DataFrame:
     ``payloads`` that column stays null.
 
     Damage, a wrong block digest included, gives a row with only ``archive``, ``position`` and a
-    ``reject_reason``, and reading goes on at the next record. A null or empty file has no records.
+    ``reject_reason``, and reading goes on at the next record. A null or empty file has no records,
+    a repeated one is read again, and other columns are ignored. An empty table gives an empty one.
     """
     return records_of(archives, parse_warc, RECORDS, payloads)
 
