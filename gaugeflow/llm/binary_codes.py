@@ -10,8 +10,11 @@ import numpy as np
 import pyarrow as pa
 
 from gaugeflow.errors import ValidationError
+from gaugeflow.llm import ragged
 
 ROTATION_BITS = 128
+# The first so many bits of a code are its sketch, which goes wherever the vector is posted.
+SKETCH_BITS = 256
 MAX_TABLES = 512
 _ROTATION_STEPS = 30
 _TEST_PAIRS = 4000
@@ -19,24 +22,33 @@ _TEST_PAIRS = 4000
 
 @dataclass(frozen=True)
 class Quantiser:
-    """Maps unit vectors to codes. Near ones share a key and differ in at most ``radius`` bits."""
+    """Maps unit vectors to codes. Near ones share a key, and their sketches are within ``radius``.
 
-    centre: np.ndarray
-    projection: np.ndarray
-    key_bits: int
-    radius: int
+    One without a ``projection`` gives all vectors the same code.
+    """
+
+    centre: np.ndarray | None = None
+    projection: np.ndarray | None = None
+    key_bits: int = 1
+    tables: int = 1
+    radius: int = 0
 
-    def keys(self, units: np.ndarray) -> np.ndarray:
-        """Each vector's code as one key per table."""
-        bits = ((units - self.centre) @ self.projection > 0).reshape(len(units), -1, self.key_bits)
-        return (bits @ (1 << np.arange(self.key_bits))).astype(np.int32)
+    def bits(self, units: np.ndarray) -> np.ndarray:
+        """Each vector's code."""
+        if self.projection is None:
+            return np.zeros((len(units), SKETCH_BITS), bool)
+        return (units - self.centre) @ self.projection > 0
 
+    def keys(self, bits: np.ndarray) -> np.ndarray:
+        """One key per table from whole codes, or those of the first tables from their sketches."""
+        tables = min(self.tables, bits.shape[1] // self.key_bits)
+        parts = bits[:, : tables * self.key_bits].reshape(len(bits), tables, self.key_bits)
+        return (parts @ (1 << np.arange(self.key_bits))).astype(np.int32)
 
-def unit_vectors(vectors: pa.Array, dimensions: int) -> np.ndarray:
-    """Finite non-zero vectors in double precision, padded with zeros and scaled to length 1."""
-    matrix = np.zeros((len(vectors), dimensions))
-    filled = np.arange(dimensions) < vectors.value_lengths().to_numpy()[:, None]
-    matrix[filled] = vectors.flatten().to_numpy()
+
+def unit_vectors(vectors: pa.Array) -> np.ndarray:
+    """Equally long, finite, non-zero vectors in double precision, scaled to length 1."""
+    matrix = ragged.to_matrix(vectors).astype(float)
     # Dividing by a power of two is exact, and keeps the squares from overflowing or vanishing.
     _, exponents = np.frexp(np.abs(matrix).max(axis=1, keepdims=True))
     return _normalised(np.ldexp(matrix, -exponents))
@@ -53,38 +65,40 @@ def learn_rotation(points: np.ndarray, random: np.random.Generator) -> np.ndarra
 
 
 def fit_quantiser(
-    units: np.ndarray, key_bits: int, min_cosine: float, recall: float, seed: int = 0
+    units: np.ndarray, key_bits: int, min_cosine: float, recall: float, max_tables: int = MAX_TABLES
 ) -> Quantiser:
     """Learn as many tables as it takes to retrieve the share ``recall`` of the hardest pairs.
 
     The pairs are made by turning sample vectors until their cosine with the original is exactly
     ``min_cosine``. Half of the allowed misses go to the tables and half to the Hamming radius.
     """
-    random = np.random.default_rng(seed)
+    random = np.random.default_rng(0)
     anchors = units[random.integers(len(units), size=_TEST_PAIRS)]
     turned = _turned(anchors, units, min_cosine, random)
     # Shrinking keeps the centre of a tiny sample from falling between two near copies.
     centre = units.sum(axis=0) / (len(units) + units.shape[1])
     centred = units - centre
-    axes = np.linalg.eigh(centred.T @ centred)[1][:, ::-1][:, :ROTATION_BITS]
+    axes = np.linalg.svd(centred, full_matrices=False).Vh[:ROTATION_BITS].T
     points = np.concatenate([centred, turned[: 4 * ROTATION_BITS] - centre]) @ axes
 
+    def flipped(directions: np.ndarray) -> np.ndarray:
+        return ((anchors - centre) @ directions > 0) != ((turned - centre) @ directions > 0)
+
     allowed = (1 - recall) / 2
-    projection = np.empty((units.shape[1], 0))
-    missed, distances = np.ones(_TEST_PAIRS, bool), np.zeros(_TEST_PAIRS, int)
-    for used in range(key_bits, key_bits * MAX_TABLES + 1, key_bits):
+    projection, missed = np.empty((units.shape[1], 0)), np.ones(_TEST_PAIRS, bool)
+    for tables in range(1, max_tables + 1):
+        used = max(tables * key_bits, SKETCH_BITS)
         while projection.shape[1] < used:
             projection = np.hstack([projection, axes @ learn_rotation(points, random)])
-        table = projection[:, used - key_bits : used]
-        flipped = ((anchors - centre) @ table > 0) != ((turned - centre) @ table > 0)
-        missed &= flipped.any(axis=1)
-        distances += flipped.sum(axis=1)
+        missed &= flipped(projection[:, (tables - 1) * key_bits : tables * key_bits]).any(axis=1)
         if missed.mean() <= allowed:
+            distances = flipped(projection[:, :SKETCH_BITS]).sum(axis=1)
             radius = int(np.quantile(distances, 1 - allowed, method="higher"))
-            return Quantiser(centre, projection[:, :used], key_bits, radius)
-    if key_bits == 1:
-        raise ValidationError(f"No binary code retrieves {recall:.2%} of the near pairs")
-    return fit_quantiser(units, key_bits // 2, min_cosine, recall, seed)
+            return Quantiser(centre, projection[:, :used], key_bits, tables, radius)
+    raise ValidationError(
+        f"{max_tables} tables retrieve only {1 - missed.mean():.1%} of the pairs at a cosine of"
+        f" {min_cosine}; allow more tables, or ask for less"
+    )
 
 
 def _turned(

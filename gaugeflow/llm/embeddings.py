@@ -1,11 +1,12 @@
 """Group near copies among embeddings: retrieve by binary codes, then rerank with the vectors.
 
-Each distinct vector is posted in one hash table per key of its code. Vectors in one bucket whose
-whole codes are close are candidates, and only those fetch their original vectors. A crowded bucket
-is cut into tiles, and a tile reports link counts and stars rather than its pairs.
+Each distinct vector is posted in one hash table per key of its code, with a sketch of fixed size.
+Vectors in one bucket whose sketches are close are candidates, and only those fetch their original
+vectors. A crowded bucket is cut into tiles, which report link counts and stars rather than pairs.
 """
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterator, Mapping
 from itertools import pairwise
 
 import numpy as np
@@ -15,7 +16,13 @@ from pyspark.sql import functions as F
 
 from gaugeflow.llm import ragged
 from gaugeflow.llm.batches import map_batches, map_groups
-from gaugeflow.llm.binary_codes import Quantiser, fit_quantiser, unit_vectors
+from gaugeflow.llm.binary_codes import (
+    MAX_TABLES,
+    SKETCH_BITS,
+    Quantiser,
+    fit_quantiser,
+    unit_vectors,
+)
 from gaugeflow.llm.groups import group_ids, stars, with_component
 from gaugeflow.llm.sampling import bounded_sample, uniform
 from gaugeflow.llm.staging import Staging, lasting_table
@@ -26,7 +33,10 @@ _BUCKET_VECTORS = 64
 _MAX_KEY_BITS = 31
 
 _CONTENT = ["content_a", "content_b"]
-_SEAT = ["tile", "node", "table", "side"]
+# The quantiser for the vectors of each length.
+Index = Mapping[int, Quantiser]
+
+_SEAT = ["tile", "node", "length", "sketch", "table", "side"]
 _FINDINGS = "node long, partners long, a long, b long"
 
 
@@ -37,13 +47,15 @@ def near_duplicate_vectors(
     recall: float = 0.995,
     sample_rows: int = 8000,
     tile_side: int = 256,
+    max_tables: int = MAX_TABLES,
 ) -> DataFrame:
     """One row of ``vec_id``, ``n_links``, ``component_id`` and ``kept`` per row of ``vectors``.
 
     Retrieved pairs are linked if their cosine in double precision is at least ``min_cosine``. The
-    index is fitted on at most ``sample_rows`` vectors so that it retrieves the share ``recall`` of
-    the pairs right at that limit, and it holds every vector. ``n_links`` counts the other rows
-    linked directly, and ``component_id`` is the smallest id that links reach.
+    index of each length is fitted on at most ``sample_rows`` vectors so that it retrieves the share
+    ``recall`` of the pairs right at that limit, which is an error if it takes over ``max_tables``.
+    It holds every vector. ``n_links`` counts the other rows linked directly, and ``component_id``
+    is the smallest id that links reach.
 
     Only ``vec_id`` and ``embedding`` are read. A vector that is null, empty or zero, or has a null
     or non-finite component, links with nothing, and vectors of different lengths never link. Equal
@@ -64,14 +76,11 @@ def near_duplicate_vectors(
             )
             .withColumn("node", F.monotonically_increasing_id())
         )
-        size, dimensions = distinct.agg(F.count("*"), F.max(F.size("embedding"))).first()
-        if size:
-            quantiser = _fitted(distinct, size, dimensions, min_cosine, recall, sample_rows)
-            codes = staging.table(_codes(distinct, quantiser))
-            retrieved = _retrieved(codes, quantiser, tile_side, staging)
-            findings = staging.table(_reranked(retrieved, distinct, quantiser, min_cosine))
-        else:
-            findings = vectors.sparkSession.createDataFrame([], _FINDINGS)
+        index = defaultdict(Quantiser)
+        for length, key_bits, sample in _samples(distinct, sample_rows):
+            index[length] = fit_quantiser(sample, key_bits, min_cosine, recall, max_tables)
+        retrieved = _retrieved(staging.table(_codes(distinct, index)), index, tile_side, staging)
+        findings = staging.table(_reranked(retrieved, distinct, index, min_cosine))
 
         partners = findings.dropna(subset="node").groupBy("node").agg(F.sum("partners").alias("n"))
         n_links = (F.col("copies") - 1 + F.coalesce("n", F.lit(0))).alias("n_links")
@@ -98,40 +107,48 @@ def _with_content(rows: DataFrame) -> DataFrame:
     return rows.withColumn("usable", usable).withColumns(halves).drop("usable")
 
 
-def _fitted(
-    distinct: DataFrame, size: int, dimensions: int, cosine: float, recall: float, sample_rows: int
-) -> Quantiser:
+def _samples(distinct: DataFrame, sample_rows: int) -> Iterator[tuple[int, int, np.ndarray]]:
+    """For each length that fills more than one bucket: the bits of its keys, and unit vectors."""
     examples = distinct.select(
         uniform(*_CONTENT).alias("draw"),
-        F.lit(0).alias("label"),
+        F.size("embedding").alias("label"),
         F.col("embedding").alias("features"),
     )
-    sample = bounded_sample(examples, sample_rows, lambda rows: rows)
-    key_bits = min(max(1, (size // _BUCKET_VECTORS).bit_length()), _MAX_KEY_BITS)
-    return fit_quantiser(unit_vectors(sample["features"], dimensions), key_bits, cosine, recall)
+    lengths = examples.groupBy("label").count().where(F.col("count") >= _BUCKET_VECTORS)
+    for length, count in lengths.collect():
+        own = examples.where(F.col("label") == length)
+        sample = bounded_sample(own, sample_rows, lambda rows: rows)
+        key_bits = min((count // _BUCKET_VECTORS).bit_length(), _MAX_KEY_BITS)
+        yield length, key_bits, unit_vectors(sample["features"])
 
 
-def _codes(distinct: DataFrame, quantiser: Quantiser) -> DataFrame:
+def _codes(distinct: DataFrame, index: Index) -> DataFrame:
     def encode_vectors(batches):
         for batch in batches:
-            keys = quantiser.keys(unit_vectors(batch["embedding"], len(quantiser.centre)))
-            lengths = batch["embedding"].value_lengths()
-            yield {"node": batch["node"], "length": lengths, "keys": ragged.from_matrix(keys)}
-
-    rows = distinct.select("node", "embedding")
-    return map_batches(rows, encode_vectors, "node long, length int, keys array<int>")
-
-
-def _retrieved(
-    codes: DataFrame, quantiser: Quantiser, tile_side: int, staging: Staging
-) -> DataFrame:
+            lengths = batch["length"].to_numpy()
+            for length in np.unique(lengths):
+                rows = batch.filter(lengths == length)
+                bits = index[length].bits(unit_vectors(rows["embedding"]))
+                yield {
+                    "node": rows["node"],
+                    "length": rows["length"],
+                    "sketch": list(map(bytes, np.packbits(bits[:, :SKETCH_BITS], axis=1))),
+                    "keys": ragged.from_matrix(index[length].keys(bits)),
+                }
+
+    rows = distinct.select("node", "embedding", F.size("embedding").alias("length"))
+    schema = "node long, length int, sketch binary, keys array<int>"
+    return map_batches(rows, encode_vectors, schema)
+
+
+def _retrieved(codes: DataFrame, index: Index, tile_side: int, staging: Staging) -> DataFrame:
     """The vectors that have a candidate in a tile, once for each such tile.
 
     A bucket is cut into blocks, and there is a tile for every two blocks and for each block with
     itself. ``side`` is -1 or 1 in a tile of two blocks, and 0 in a tile of one.
     """
     postings = codes.select("*", F.posexplode("keys").alias("table", "key")).select(
-        "node", "keys", "table", F.xxhash64("table", "key", "length").alias("bucket")
+        "node", "length", "sketch", "table", F.xxhash64("table", "key", "length").alias("bucket")
     )
     sizes = postings.groupBy("bucket").agg(F.ceil(F.count("*") / tile_side).alias("blocks"))
     crowded = staging.table(sizes.where(F.col("blocks") > 1))
@@ -142,12 +159,12 @@ def _retrieved(
         .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
         .withColumn("tile", F.xxhash64("bucket", F.least(own, other), F.greatest(own, other)))
         .withColumn("side", F.signum(own - other).cast("byte"))
-        .select(*_SEAT, "keys")
+        .select(*_SEAT)
     )
 
     def probe_tiles(batch, offsets):
         wanted = np.zeros(len(batch), bool)
-        for tile, a, b in _candidates(batch, offsets, quantiser):
+        for tile, a, b in _candidates(batch, offsets, index):
             wanted[tile][a] = wanted[tile][b] = True
         yield dict(zip(batch.schema.names, batch.filter(wanted).columns))
 
@@ -155,26 +172,31 @@ def _retrieved(
 
 
 def _candidates(
-    batch: pa.RecordBatch, offsets: np.ndarray, quantiser: Quantiser
+    batch: pa.RecordBatch, offsets: np.ndarray, index: Index
 ) -> Iterator[tuple[slice, np.ndarray, np.ndarray]]:
-    """Each tile's rows, and its pairs within the Hamming radius that no earlier table has."""
-    all_keys = ragged.to_matrix(batch["keys"])
-    tables, sides = batch["table"].to_numpy(), batch["side"].to_numpy()
-    shifts = np.arange(quantiser.key_bits, dtype=np.int32)
+    """Each tile's rows, and its pairs whose sketches are close and show no earlier common key."""
+    sketches = np.unpackbits(ragged.from_binaries(batch["sketch"])[0]).reshape(-1, SKETCH_BITS)
+    tables, sides, lengths = (batch[name].to_numpy() for name in ("table", "side", "length"))
     for start, stop in pairwise(offsets):
-        keys, side, table = all_keys[start:stop], sides[start:stop], tables[start]
-        signs = (keys[:, :, None] >> shifts & 1).reshape(len(keys), -1).astype(np.float32) * 2 - 1
+        bits, side, quantiser = sketches[start:stop], sides[start:stop], index[lengths[start]]
+        signs = bits.astype(np.float32) * 2 - 1
         left, right = np.flatnonzero(side <= 0), np.flatnonzero(side >= 0)
-        near = signs[left] @ signs[right].T >= signs.shape[1] - 2 * quantiser.radius
+        near = signs[left] @ signs[right].T >= SKETCH_BITS - 2 * quantiser.radius
         a, b = np.nonzero(near if side[0] else np.triu(near, 1))
-        a, b = left[a], right[b]
-        first = (keys[a, :table] != keys[b, :table]).all(axis=1)
-        if first.any():
-            yield slice(start, stop), a[first], b[first]
+        if len(a):
+            a, b = _not_met_before(left[a], right[b], quantiser.keys(bits), tables[start])
+        if len(a):
+            yield slice(start, stop), a, b
+
+
+def _not_met_before(a: np.ndarray, b: np.ndarray, keys: np.ndarray, table: int) -> tuple:
+    """A pair counts only in the first table in which it shares a key."""
+    is_new = (keys[a, :table] != keys[b, :table]).all(axis=1)
+    return a[is_new], b[is_new]
 
 
 def _reranked(
-    retrieved: DataFrame, distinct: DataFrame, quantiser: Quantiser, min_cosine: float
+    retrieved: DataFrame, distinct: DataFrame, index: Index, min_cosine: float
 ) -> DataFrame:
     """Rows that count a ``node``'s ``partners`` in one tile, and rows that link ids ``a``-``b``."""
 
@@ -182,8 +204,10 @@ def _reranked(
         ids, copies = batch["original_id"].to_numpy(), batch["copies"].to_numpy()
         partners = np.zeros(len(batch), np.int64)
         found = [stars(ids[:0], ids[:0])]
-        for tile, a, b in _candidates(batch, offsets, quantiser):
-            units = unit_vectors(batch["embedding"][tile], len(quantiser.centre))
+        for tile, a, b in _candidates(batch, offsets, index):
+            units = unit_vectors(batch["embedding"][tile])
+            quantiser, table = index[units.shape[1]], batch["table"][tile.start].as_py()
+            a, b = _not_met_before(a, b, quantiser.keys(quantiser.bits(units)), table)
             linked = (units @ units.T)[a, b] >= min_cosine
             a, b = a[linked] + tile.start, b[linked] + tile.start
             np.add.at(partners, a, copies[b])

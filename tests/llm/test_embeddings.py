@@ -4,7 +4,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from gaugeflow.llm import queries
+from gaugeflow.errors import ValidationError
+from gaugeflow.llm import embeddings, queries
 from gaugeflow.llm.binary_codes import fit_quantiser, learn_rotation
 from gaugeflow.llm.embeddings import near_duplicate_vectors
 from gaugeflow.llm.tables import read_table
@@ -84,9 +85,35 @@ def test_the_learned_rotation_balances_bits_and_lowers_the_quantisation_loss():
 
 @pytest.mark.parametrize("sample", [[[1.0]], [[0.6, 0.8]], [[1.0, 0.0], [-1.0, 0.0]]])
 def test_an_index_can_be_fitted_on_next_to_nothing(sample):
-    assert len(fit_quantiser(np.array(sample), 3, 0.95, 0.99).keys(np.array(sample))) == len(sample)
+    quantiser = fit_quantiser(np.array(sample), 3, 0.95, 0.99)
+    assert len(quantiser.keys(quantiser.bits(np.array(sample)))) == len(sample)
 
 
-def test_the_job_equals_the_comparison_of_all_pairs(spark, corpus_dir):
+def test_a_recall_that_the_tables_cannot_reach_is_an_error():
+    sample = units(np.random.default_rng(4).standard_normal((200, 32)))
+    with pytest.raises(ValidationError, match="3 tables"):
+        fit_quantiser(sample, 20, 0.5, 0.99, max_tables=3)
+
+
+def test_pairs_count_once_with_more_tables_than_a_sketch_holds(spark, monkeypatch):
+    monkeypatch.setattr(embeddings, "_BUCKET_VECTORS", 1)
+    matrix = np.random.default_rng(5).standard_normal((600, 8))
+    assert fit_quantiser(units(matrix), 10, 0.8, 0.995).tables * 10 > 2 * embeddings.SKETCH_BITS
+    found = near_duplicate_vectors(table(spark, SCHEMA, enumerate(matrix)), min_cosine=0.8)
+    links = np.array(rows_of(found, "vec_id", "n_links"))[:, 1]
+    expected = (units(matrix) @ units(matrix).T >= 0.8).sum(axis=1) - 1
+    assert (links <= expected).all() and links.sum() >= 0.98 * expected.sum() > 1000
+
+
+def test_the_job_finds_planted_links_beside_an_overlong_vector(spark, corpus_dir, tmp_path):
     matrix = np.array([row[1] for row in rows_of(read_table(spark, corpus_dir, "embeddings"))])
-    assert_rows(queries.near_duplicate_embeddings(spark, corpus_dir), expected_groups(matrix))
+    noise = units(np.random.default_rng(6).standard_normal((200, matrix.shape[1])))
+    matrix = np.vstack([matrix, units(matrix[:200]) + 0.31 * noise])
+    overlong = [(-1, [1.0] * 50_000), (-2, [2.0] * 50_000)]
+    vectors = table(spark, SCHEMA, [*enumerate(matrix), *overlong])
+    vectors.write.parquet(f"{tmp_path}/embeddings.parquet")
+    found = rows_of(queries.near_duplicate_embeddings(spark, str(tmp_path)))
+    expected = [(-2, 1, -2, True), (-1, 1, -2, False), *sorted(expected_groups(matrix))]
+    missed = [got for got, wanted in zip(found, expected, strict=True) if got != wanted]
+    assert sum(row[1] for row in expected) == 402
+    assert len(missed) <= 8 and not any(row[1] for row in missed)
