@@ -7,6 +7,7 @@ per method, however many systems there are.
 import json
 import math
 from collections.abc import Collection, Mapping
+from dataclasses import dataclass
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -92,20 +93,29 @@ def grid_fault() -> Column:
     )
 
 
+@dataclass(frozen=True)
 class Grids:
-    """Works on rows whose sound grids use only some ``methods``, and shifts only if ``shifted``."""
+    """Works on rows with sound grids. Formulas that none of them needs stay out of the plan.
 
-    def __init__(self, methods: Collection[str], shifted: bool) -> None:
-        self._methods = sorted(set(methods))
-        self._shifted = shifted
+    Attributes:
+        methods: The methods that occur.
+        shifted: Whether any grid has a datum shift.
+        off_equator: Whether any has its origin off the equator.
+    """
+
+    methods: Collection[str]
+    shifted: bool = True
+    off_equator: bool = True
 
     @property
     def are_plain(self) -> bool:
         """Whether ``x`` and ``y`` are simply WGS 84 longitude and latitude in all of them."""
-        return not self._shifted and set(self._methods) <= {GEOGRAPHIC}
+        return not self.shifted and set(self.methods) <= {GEOGRAPHIC}
 
     def from_equator(self, rows: DataFrame) -> DataFrame:
         """Restate each grid with its origin on the equator, as the other methods expect it."""
+        if not self.off_equator:
+            return rows
         latitude, northing = _field("origin_latitude"), _field("false_northing")
         origins = self._projected(rows, _field("origin_longitude"), latitude)
         moved = F.when(latitude != 0, 2 * northing - F.col("y") * _field("unit_m"))
@@ -116,7 +126,7 @@ class Grids:
     def with_images(self, rows: DataFrame) -> DataFrame:
         """Add ``x`` and ``y`` of each WGS 84 position; null where its system cannot show it."""
         position = F.col("longitude"), F.col("latitude")
-        if self._shifted:
+        if self.shifted:
             position = map(F.coalesce, _datum().locate(*position), position)
         return self._projected(rows, *position).select(*rows.columns, "x", "y")
 
@@ -130,13 +140,17 @@ class Grids:
         """
         centre = {axis: (F.col(f"min_{axis}") + F.col(f"max_{axis}")) / 2 for axis in "xy"}
         guessed = self._projected(boxes, *_spherical_inverse(centre["x"], centre["y"]))
-        corrected = (2 * centre[axis] - F.col(axis) for axis in "xy")
-        guessed = self._projected(guessed, *_spherical_inverse(*corrected))
+        if set(self.methods) - {GEOGRAPHIC, "web_mercator"}:
+            # An ellipsoid puts the image up to 22 km off, so aim as far to the other side.
+            corrected = (2 * centre[axis] - F.col(axis) for axis in "xy")
+            guessed = self._projected(guessed, *_spherical_inverse(*corrected))
 
         is_projected = _field("method") != GEOGRAPHIC
         across = (F.expr(f"greatest({axis} - min_{axis}, max_{axis} - {axis})") for axis in "xy")
         on_map = F.hypot(*across) * _field("unit_m") / _field("scale_factor")
-        reach = F.when(is_projected, on_map).otherwise(0) + _datum_offset_m()
+        reach = F.when(is_projected, on_map).otherwise(0)
+        if self.shifted:
+            reach += _datum_offset_m()
         margin = F.least(F.degrees(_MAX_SHRINKING * reach / _field("semi_major_m")), F.lit(180.0))
         around = {
             f"{end}_{axis}": F.when(is_projected, F.col(guess)).otherwise(F.col(f"{end}_{axis}"))
@@ -167,8 +181,9 @@ class Grids:
             system = METHODS[method](datum=_datum(), **own)
             return F.array(*system.project(F.col("_longitude"), F.col("_latitude")))
 
-        place = F.array_position(F.lit(self._methods), _field("method")).cast("int")
-        return F.element_at(F.array(*map(image, self._methods)), place)
+        methods = sorted(set(self.methods))
+        place = F.array_position(F.lit(methods), _field("method")).cast("int")
+        return F.element_at(F.array(*map(image, methods)), place)
 
 
 def _field(name: str) -> Column:

@@ -90,17 +90,20 @@ def points_in_zones(
     else:
         rings = rings.where(_is_among(systems)).withColumn("grid", F.lit(None).cast(GRID))
     measured = materialize(_measured(rings))
-    ring_count, vertices, codes, methods, shifted = measured.agg(
+    ring_count, vertices, codes, methods, shifted, off_equator = measured.agg(
         F.count("*"),
         F.coalesce(F.sum("vertices"), F.lit(0)),
         F.collect_set("epsg"),
         F.collect_set("grid.method"),
         F.count("grid.shift_x") > 0,
+        F.count_if(F.col("grid.origin_latitude") != 0) > 0,
     ).first()
     named = {code: systems[code] for code in codes}
+    described = list(map(grid_of, named.values()))
     grids = Grids(
-        [*methods, *(grid_of(system)["method"] for system in named.values())],
-        shifted or any(system.datum.shift for system in named.values()),
+        [*methods, *(fields["method"] for fields in described)],
+        shifted or any("shift_x" in fields for fields in described),
+        off_equator or any(fields.get("origin_latitude") for fields in described),
     )
     grid = F.coalesce("grid", named_grid("epsg", named)).alias("grid")
     outlines = measured.where("sense != 0").select("zone", "ring_id", "band_height", *BOUNDS, grid)

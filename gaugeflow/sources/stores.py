@@ -227,8 +227,8 @@ class Stores:
         """
         numbers = [re.search(r"=(\d+)-\w+$", folder)[1] for folder in self.current_versions()]
         version = unique_name(max(map(int, numbers), default=0) + 1)
-        by_code = ["experiment", "station_code"]
-        stations = stations.repartitionByRange(*by_code).sortWithinPartitions(*by_code)
+        stations = stations.hint("rebalance", "experiment")
+        stations = stations.sortWithinPartitions("experiment", "station_code")
         observations = observations.sortWithinPartitions(*PERIOD, "station_code", "datetime")
         self._append(STATIONS, version, stations)
         self._append(OBSERVATIONS, version, observations, "period", "variable")
