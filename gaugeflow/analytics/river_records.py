@@ -71,7 +71,7 @@ def completed_flows(
 
 
 def with_nearby_rain(records: DataFrame, days: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Add ``rain_mm`` and ``gauge_code`` of the best-ranked of a station's gauges that has the day."""
+    """Add ``rain_mm`` and ``gauge_code`` from a station's best-ranked gauge that has the day."""
     rain = (
         days.where(F.col("variable") == RAIN)
         .select(F.col("station_code").alias("gauge_code"), "reading_date", "value")

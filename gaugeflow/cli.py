@@ -14,7 +14,7 @@ from gaugeflow.plans.intake import Area
 from gaugeflow.queries.catalog import jobs
 from gaugeflow.session import build_session
 from gaugeflow.sources.folders import publish
-from gaugeflow.sources.providers import LiveProvider, Provider
+from gaugeflow.sources.providers import FunctionProvider, LiveProvider, Provider
 from gaugeflow.sources.soap import SoapClient
 
 
@@ -32,7 +32,8 @@ def clock_time(text: str) -> datetime:
 def provider(text: str) -> Provider:
     """Read a SOAP service as ``URL#NAMESPACE``, or any provider as ``module:name``.
 
-    The name may also be that of a class or function that makes the provider without arguments.
+    The name may also be that of a class or function that makes the provider without arguments, or
+    of a function of ``station_code`` and so on that gives readings.
     """
     url, namespace = urldefrag(text)
     if namespace:
@@ -41,7 +42,10 @@ def provider(text: str) -> Provider:
         found = pkgutil.resolve_name(text)
     except (ImportError, AttributeError) as error:
         raise argparse.ArgumentTypeError(str(error)) from error
-    return found() if callable(found) else found
+    if not callable(found):
+        return found
+    reads = "station_code" in inspect.signature(found).parameters
+    return FunctionProvider(found) if reads else found()
 
 
 _READERS = {

@@ -203,7 +203,7 @@ def _datum_offset_m() -> Column:
 
 
 def _spherical_inverse(x: Column, y: Column) -> tuple[Column, Column]:
-    """Roughly the longitude and latitude at some grid coordinates, and always ones with an image."""
+    """Roughly the position at some grid coordinates, and always one that has an image."""
 
     def within(limit: float, value: Column) -> Column:
         return F.greatest(F.least(value, F.lit(limit)), F.lit(-limit))
@@ -221,7 +221,7 @@ def _spherical_inverse(x: Column, y: Column) -> tuple[Column, Column]:
 
 
 def _widened(boxes: DataFrame) -> DataFrame:
-    """Boxes in degrees with all that lies within ``_margin`` degrees of a great circle from them."""
+    """Boxes in degrees, widened by ``_margin`` degrees of a great circle in every direction."""
     margin, highest = F.col("_margin"), F.greatest(-F.col("min_y"), F.col("max_y"))
     sideways = F.degrees(F.asin(F.sin(F.radians(margin)) / F.cos(F.radians(highest))))
     west, east = F.col("min_x") - sideways, F.col("max_x") + sideways

@@ -29,7 +29,7 @@ def month_of(timestamp: str = "datetime") -> Column:
     return F.trunc(date_of(timestamp), "month")
 
 
-def period_of(months: int, timestamp: str = "datetime") -> Column:
+def period_of(months: Column | int, timestamp: str = "datetime") -> Column:
     """The first day of the period of so many months, such as a quarter, that holds a timestamp."""
     month = month_of(timestamp)
     return F.add_months(month, -F.pmod(F.year(month) * 12 + F.month(month) - 1, F.lit(months)))

@@ -76,7 +76,7 @@ def points_in_zones(
 
     ``points`` has ``latitude`` and ``longitude``. ``rings`` has ``zone``, ``epsg``, ``ring_pos``
     (1 for an outline, more for a hole), ``points``, and optionally a ``grid`` that overrides the
-    code. Rings with an unsound grid, or with none and a code not among the ``systems``, are ignored.
+    code. Rings with an unsound grid, or with only a code that ``systems`` lacks, are ignored.
 
     A zone is the union of its polygons. Its boundary is outside, but a border or corner that its
     polygons surround completely is inside. To decide this without building the union, a ray is

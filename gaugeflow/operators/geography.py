@@ -88,7 +88,7 @@ class Geography:
         return pairs.withColumnRenamed("zone", "feature_pos")
 
     def unusable_layers(self) -> DataFrame:
-        """Layers that select nothing because they are unreadable or their system has a ``fault``."""
+        """Layers that select nothing, being unreadable or in a system that has a ``fault``."""
         return self._unusable(self.layer_files)
 
     def _unusable(self, files: DataFrame) -> DataFrame:

@@ -24,6 +24,8 @@ MIN_ROWS_PER_RANGE = 100_000
 
 # A range is made of whole months of series. So many of those are drawn for each possible range.
 _DRAWS_PER_RANGE = 50
+# Counting one key in so many still tells the size of the smallest range to a few percent.
+_KEYS_PER_COUNT = 16
 _BOUND = ["variable", "station_code", "month"]
 _BOUNDS = "array<struct<variable string, station_code string, month int>>"
 
@@ -50,7 +52,10 @@ def range_bounds(keys: DataFrame) -> list[dict]:
     most = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     draws = most * _DRAWS_PER_RANGE
     chance = (share_of(_BOUND, 1 << 30) + 1) / (1 << 30)
-    counts = keys.groupBy(*_bound_fields()).count().withColumn("priority", F.col("count") / chance)
+    count = F.count("*") * _KEYS_PER_COUNT
+    counted = keys.select(*STORAGE_ORDER).sample(1 / _KEYS_PER_COUNT, seed=0)
+    counts = counted.groupBy(*_bound_fields()).agg(count.alias("count"))
+    counts = counts.withColumn("priority", F.col("count") / chance)
     sample = counts.orderBy(F.desc("priority")).limit(draws).toArrow()
     if not len(sample):
         return []

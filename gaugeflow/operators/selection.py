@@ -10,7 +10,7 @@ from gaugeflow.operators.containment import points_in_boxes, points_in_zones
 from gaugeflow.operators.geography import Geography
 from gaugeflow.operators.intervals import envelope, merge_ranges, number_islands
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import current_readings, within_windows
+from gaugeflow.operators.readings import current_readings, of_series, within_windows
 from gaugeflow.operators.requests import (
     AREA,
     CODES,
@@ -102,6 +102,12 @@ def listed_entries(valid: DataFrame) -> DataFrame:
     return entries.drop("selection")
 
 
+def listed_histories(valid: DataFrame, pool: DataFrame) -> DataFrame:
+    """All current readings of every series that a request names by code."""
+    named = materialize(listed_entries(valid).select(*SERIES).distinct())
+    return current_readings(of_series(pool, named))
+
+
 def listed_code_holdings(valid: DataFrame, stations: DataFrame, pool: DataFrame) -> DataFrame:
     """For each code on a request's list: whether it is ``selected``, and what the pool holds."""
     entry = ["request_id", "station_code"]

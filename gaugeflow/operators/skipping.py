@@ -20,7 +20,7 @@ MAX_LISTED_CODES = 1500
 def around(pool: DataFrame, wanted: DataFrame, *, dated: bool = False) -> DataFrame:
     """The pool rows that may belong to the ``wanted`` series, or if ``dated`` to their date ranges.
 
-    Spark cannot skip by a zone-less timestamp, so a stored ``reading_date`` is used if there is one.
+    Spark cannot skip by a zone-less timestamp, so a stored ``reading_date`` is preferred.
     """
     dates = [F.min("start_date"), F.max("end_date")] if dated else []
     code = F.col("station_code")

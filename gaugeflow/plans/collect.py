@@ -173,7 +173,7 @@ class Collector:
     ) -> DataFrame:
         """Ask for numbered tasks, batch by batch; save what comes back and return its log rows.
 
-        With ``only_asked_dates``, readings outside a task's dates are discarded whatever its method.
+        With ``only_asked_dates``, even telemetry outside a task's dates is discarded.
         """
         count = max(math.ceil(tasks.count() / self.batch_size), 1) if self.batch_size else 1
         logger.info("Fetching the tasks that are due in %d batches", count)
@@ -182,8 +182,10 @@ class Collector:
         return reduce(DataFrame.union, logged)
 
     def _fetch_batch(self, tasks: DataFrame, now: datetime, only_asked_dates: bool) -> DataFrame:
-        """Answers are saved first so that they are asked for once, and the log last so that it
-        never claims readings that the pool lacks. Of answers in rows only the failed ones stay.
+        """Ask for one batch, save what comes back, and return its log rows.
+
+        Answers are saved first so that they are asked for once, and the log last so that it never
+        claims readings that the pool lacks. Of answers in rows, only the failed ones are kept.
         """
         answers = ask(self.provider, tasks, now)
         if "payload" in answers.columns:

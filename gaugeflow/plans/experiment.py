@@ -25,7 +25,7 @@ from gaugeflow.sources.providers import Provider
 from gaugeflow.sources.quarantine import quarantine_once
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.state_json import parse_state_files, saved_state
-from gaugeflow.sources.stores import PERIOD_MONTHS, Stores
+from gaugeflow.sources.stores import Stores
 from gaugeflow.vocabulary import RAIN, TELEMETRIC
 
 
@@ -41,7 +41,7 @@ class Workspace:
         snapshots: Inventories cached earlier.
         batch_size: How many calls are made between two saves.
         clock: Gives the local time; it is read once per job.
-        period_months: How much of a store one new reading causes to be written again.
+        period_months: The length of the stores' periods, if it is not to follow their size.
     """
 
     spark: SparkSession
@@ -55,7 +55,7 @@ class Workspace:
     inventory_lifetime: timedelta = INVENTORY_LIFETIME
     batch_size: int | None = None
     clock: Callable[[], datetime] = datetime.now
-    period_months: int = PERIOD_MONTHS
+    period_months: int | None = None
 
     @property
     def archive(self) -> Archive:
@@ -105,7 +105,7 @@ class Workspace:
         self.archive.adopt(readings, *saved_state(files))
 
     def repair(self, stations: DataFrame | None = None) -> DataFrame:
-        """Ask again for the days that are logged as having data but hold none; see `repair_holes`."""
+        """Ask again for the days wrongly logged as having data; see `repair_holes`."""
         return repair_holes(self.collector(), self.clock(), stations)
 
     def probe(self, stations: DataFrame, *, variable: str = RAIN, days: int = 30) -> DataFrame:

@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import moment
@@ -73,7 +73,7 @@ class Publisher:
         stale = plan.where("afresh")
         if unseen:
             additions = materialize(reduce(DataFrame.union, unseen))
-            touched = additions.withColumn("period", self._stores.period()).select(*PERIOD)
+            touched = self._stores.with_periods(additions, self._stations).select(*PERIOD)
             touched = materialize(touched.distinct())
             updates = plan.join(touched, "experiment", "left_semi")
             if updated := updates.count():
@@ -119,7 +119,7 @@ class Publisher:
         return within_windows(filled(pool), windows).withColumns(ranks)
 
     def _held_in(self, plan: DataFrame, touched: DataFrame) -> DataFrame:
-        """What the planned stores hold in the ``touched`` periods, also as the ``earlier`` value."""
+        """The planned stores' rows in the ``touched`` periods, with their ``earlier`` value."""
         periods = plan.select("experiment", F.inline("periods")).join(touched, PERIOD, "left_semi")
         held = self._stores.read_periods(periods)
         return held.withColumn("earlier", F.col("value")).select(*_RANKED)
@@ -158,26 +158,29 @@ def stored_station_summary(stores: Stores) -> DataFrame:
     return listed.join(held, station, "left").fillna(0, ["variables", "readings", "value_sum"])
 
 
-def store_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
-    """Per experiment: what the one publication since the earlier versions did to its observations.
+def period_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
+    """Per ``PERIOD`` of the stores: what the one publication since the earlier versions did to it.
 
-    Only manifests are read. A store that was built afresh counts all its readings as added.
+    It has its ``readings``, whether it was ``rewritten``, and how many readings that ``added`` and
+    ``revised``. In a store that was built afresh all count as added. Only manifests are read.
     """
+    earlier = stores.periods(earlier_versions).select(*PERIOD, F.col("build").alias("earlier"))
+    is_new = ~F.col("build").eqNullSafe(F.col("earlier"))
+    counts = [F.when(is_new, F.col(name)).otherwise(0).alias(name) for name in ("added", "revised")]
+    both = stores.periods().join(earlier, PERIOD, "left")
+    return both.select(*PERIOD, "readings", is_new.alias("rewritten"), *counts)
 
-    def total(count: str, only_if: Column) -> Column:
-        return F.sum(F.when(only_if, F.col(f"period.{count}")).otherwise(0))
 
-    earlier = {version.rpartition("=")[2] for version in earlier_versions}
-    is_new = (F.col("period.build") == F.col("build")) & ~F.col("build").isin(earlier)
-    readings = total("readings", F.col("period").isNotNull())
-    added, revised = total("added", is_new), total("revised", is_new)
+def store_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
+    """The `period_changes` of every store added up, even of an empty one."""
+    after, added, revised = (F.zeroifnull(F.sum(name)) for name in ("readings", "added", "revised"))
     return (
         stores.read(MANIFEST)
-        .withColumn("period", F.explode_outer("periods"))
+        .join(period_changes(stores, earlier_versions), "experiment", "left")
         .groupBy("experiment")
         .agg(
-            (readings - added).alias("readings_before"),
-            readings.alias("readings_after"),
+            (after - added).alias("readings_before"),
+            after.alias("readings_after"),
             added.alias("added"),
             revised.alias("revised"),
             (added + revised > 0).alias("changed"),

@@ -141,7 +141,8 @@ def river_model_inputs(
     gauges = materialize(rivers.nearest_gauges(inputs.pool, inputs.stations))
     flows = river_records.completed_flows(days, inputs.stations, curves, max_gap_days)
     records = river_records.with_nearby_rain(flows, days, gauges).repartition("station_code")
-    return publish(records.sortWithinPartitions("station_code", "reading_date"), f"{folder}/records")
+    in_order = records.sortWithinPartitions("station_code", "reading_date")
+    return publish(in_order, f"{folder}/records")
 
 
 def rain_neighbour_check(

@@ -11,6 +11,7 @@ from gaugeflow.operators.selection import select_stations
 from gaugeflow.plans.intake import admit_requests
 from gaugeflow.schemas import POSITION
 from gaugeflow.sources.archive import Archive
+from gaugeflow.sources.geojson import read_layer_files
 from gaugeflow.sources.providers import RecordedProvider
 from gaugeflow.sources.scratch import new_folder
 from gaugeflow.sources.tables import read_table, table_path
@@ -84,6 +85,10 @@ class Inputs:
     def log_path(self) -> str:
         return table_path(self.data_dir, "fetch_log")
 
+    def layer_files(self, path: str | None = None) -> DataFrame:
+        """The table of layer files, or else the pages of the GeoJSON files at a ``path``."""
+        return self.table("layer_files") if path is None else read_layer_files(self.spark, path)
+
     def archive(self, folder: str) -> Archive:
         """An archive in ``folder`` on top of the given pool and log."""
         return Archive(self.spark, folder, base_pool=self.pool_path, base_log=self.log_path)

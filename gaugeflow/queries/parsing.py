@@ -8,6 +8,7 @@ from gaugeflow.operators.containment import with_bounds
 from gaugeflow.operators.rejects import fail_on_rejects
 from gaugeflow.queries.inputs import Inputs, output_folder
 from gaugeflow.sources import series_xml
+from gaugeflow.sources.file_cache import read_state_files
 from gaugeflow.sources.folders import publish
 from gaugeflow.sources.geojson import layer_rings, parse_layers
 from gaugeflow.sources.inventory_xml import parse_active_inventory, parse_full_inventory
@@ -75,18 +76,28 @@ def parse_timestamp(spark: SparkSession, data_dir: str) -> DataFrame:
     return texts.withColumn("datetime", to_timestamp(F.col("raw_text")))
 
 
-def state_from_json(spark: SparkSession, data_dir: str, *, out_dir: str | None = None) -> DataFrame:
-    """Import saved state documents, one row per checked range, and quarantine corrupt files."""
-    parsed = parse_state_files(Inputs(spark, data_dir).table("state_files"))
+def state_from_json(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, cache_dir: str | None = None
+) -> DataFrame:
+    """Import saved state documents, one row per checked range, and quarantine corrupt files.
+
+    They are those of the cache in ``cache_dir``, or else the table ``state_files``.
+    """
+    inputs = Inputs(spark, data_dir)
+    files = inputs.table("state_files") if cache_dir is None else read_state_files(spark, cache_dir)
+    parsed = parse_state_files(files)
     path = f"{output_folder(spark, out_dir, 'state')}/state_files"
     return state_range_rows(publish_checked(parsed, path))
 
 
 def polygons_from_geojson(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
-    """Write the layers' polygon rings, quarantine unreadable files, and describe each ring."""
+    """Write the layers' polygon rings, quarantine unreadable files, and describe each ring.
+
+    The layers are streamed from the GeoJSON ``files`` at a path, or else are in ``layer_files``.
+    """
     folder = output_folder(spark, out_dir, "polygons")
-    layers = parse_layers(Inputs(spark, data_dir).table("layer_files"))
+    layers = parse_layers(Inputs(spark, data_dir).layer_files(files))
     quarantine(layers.drop("features"), folder, "layer_files")
     return with_bounds(publish(layer_rings(layers), f"{folder}/polygons")).drop("points")

@@ -8,6 +8,7 @@ from gaugeflow.analytics import quality, summaries
 from gaugeflow.operators import audits, readings, revisions
 from gaugeflow.operators.layout import in_storage_order
 from gaugeflow.operators.rejects import rejected
+from gaugeflow.operators.selection import listed_histories
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
 from gaugeflow.sources.archive import POOL_LAYOUT
 from gaugeflow.sources.folders import publish
@@ -28,6 +29,19 @@ def compact_pool(spark: SparkSession, data_dir: str, *, out_dir: str | None = No
     return readings.number_readings(_publish_pool(compacted, output_folder(spark, out_dir, "pool")))
 
 
+def cluster_pool(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Lay the whole pool out for reads by station, and read the series that requests name from it.
+
+    Unlike compaction, this keeps every row, so revisions and past states can still be looked up.
+    """
+    inputs = Inputs(spark, data_dir)
+    in_order = in_storage_order(inputs.pool, keys=inputs.pool)
+    clustered = _publish_pool(in_order, output_folder(spark, out_dir, "pool"))
+    return listed_histories(inputs.valid_requests(now), clustered)
+
+
 def upsert_observations(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None
 ) -> DataFrame:

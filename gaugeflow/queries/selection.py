@@ -11,13 +11,13 @@ from gaugeflow.functions.times import dated_within
 from gaugeflow.operators import selection
 from gaugeflow.operators.geography import Geography, fail_on_unresolved
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.readings import current_readings, of_series, of_stations
+from gaugeflow.operators.readings import current_readings, of_stations
 from gaugeflow.operators.rejects import accepted
 from gaugeflow.operators.requests import check_requests, experiment_coverage
 from gaugeflow.operators.stations import check_stations, in_box, latest_listing, of_type
 from gaugeflow.plans.intake import Area
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
-from gaugeflow.schemas import DATE_RANGE, SERIES, STATION_ATTRIBUTES
+from gaugeflow.schemas import DATE_RANGE, STATION_ATTRIBUTES
 from gaugeflow.sources.folders import exists
 from gaugeflow.sources.quarantine import publish_checked, quarantine
 from gaugeflow.sources.scratch import materialize
@@ -100,18 +100,19 @@ def select_by_polygon(
 
 
 def select_by_projected_layer(
-    spark: SparkSession, data_dir: str, *, out_dir: str | None = None
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, files: str | None = None
 ) -> DataFrame:
     """Find the stations inside each layer, in whatever coordinate system it names or declares.
 
-    Layers with a grid of their own come from ``survey_layers``, if there is such a table. An
+    The layers are streamed from the GeoJSON ``files`` at a path. Without one they are in
+    ``layer_files`` and, with grids of their own, in ``survey_layers`` if there is such a table. An
     unreadable file is quarantined, but a system that cannot be resolved fails the job.
     """
     inputs = Inputs(spark, data_dir)
-    files = inputs.table("layer_files")
-    if exists(spark, table_path(data_dir, "survey_layers")):
-        files = inputs.table("survey_layers").unionByName(files, allowMissingColumns=True)
-    return _layer_members(inputs, Geography.of(spark, layer_files=files), out_dir, strict=True)
+    layers = inputs.layer_files(files)
+    if files is None and exists(spark, table_path(data_dir, "survey_layers")):
+        layers = inputs.table("survey_layers").unionByName(layers, allowMissingColumns=True)
+    return _layer_members(inputs, Geography.of(spark, layer_files=layers), out_dir, strict=True)
 
 
 def _layer_members(
@@ -138,8 +139,7 @@ def select_for_requests(spark: SparkSession, data_dir: str, *, now: datetime = N
 def scan_pool(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:
     """Read the whole current history of every series that a valid request names by code."""
     inputs = Inputs(spark, data_dir)
-    named = selection.listed_entries(inputs.valid_requests(now)).select(*SERIES).distinct()
-    return current_readings(of_series(inputs.pool, materialize(named)))
+    return selection.listed_histories(inputs.valid_requests(now), inputs.pool)
 
 
 def scan_pool_by_codes(spark: SparkSession, data_dir: str, *, now: datetime = NOW) -> DataFrame:

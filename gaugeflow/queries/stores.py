@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.readings import current_readings, number_readings
 from gaugeflow.plans.ingest import ingest
-from gaugeflow.plans.publish import Publisher, store_changes, stored_station_summary
+from gaugeflow.plans.publish import Publisher, period_changes, store_changes, stored_station_summary
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
 from gaugeflow.schemas import READING
 from gaugeflow.sources.archive import Archive
@@ -37,14 +37,14 @@ def update_stale_stores(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Merge new replies into the pool, update the stores they affect and show what changed."""
-    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "stores")
-    stores, publisher = _publisher(inputs, folder, now)
-    archive = Archive(spark, folder, base_pool=inputs.pool_path)
-    publisher.publish(archive, now)
-    before = stores.current_versions()
-    ingest(archive, inputs.replies)
-    publisher.publish(archive, now)
-    return store_changes(stores, before)
+    return store_changes(*_updated(Inputs(spark, data_dir), out_dir, now))
+
+
+def changed_store_periods(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Update the stores with new replies, and tell their readers which periods to load again."""
+    return period_changes(*_updated(Inputs(spark, data_dir), out_dir, now))
 
 
 def open_store(
@@ -83,6 +83,18 @@ def open_store(
     return named.select(*order, "value", "reading_no", "name").orderBy(*order)
 
 
+def _updated(inputs: Inputs, out_dir: str | None, now: datetime) -> tuple[Stores, list[str]]:
+    """The stores once they have taken in the replies, and their versions before that."""
+    folder = output_folder(inputs.spark, out_dir, "stores")
+    stores, publisher = _publisher(inputs, folder, now)
+    archive = Archive(inputs.spark, folder, base_pool=inputs.pool_path)
+    publisher.publish(archive, now)
+    before = stores.current_versions()
+    ingest(archive, inputs.replies)
+    publisher.publish(archive, now)
+    return stores, before
+
+
 def _publisher(inputs: Inputs, folder: str, now: datetime) -> tuple[Stores, Publisher]:
     stores = Stores(inputs.spark, f"{folder}/stores")
     valid = inputs.valid_requests(now, folder)

@@ -74,7 +74,7 @@ class _Cursor:
         return mark
 
     def items(self, brackets: str) -> Iterator[int]:
-        """Step through a list or object, stopping at the position of each item for it to be read."""
+        """Step through a list or object, giving the position of each item for it to be read."""
         self.take(brackets[0])
         mark = self.take(brackets[1]) if self.peek() == brackets[1] else ","
         while mark == ",":

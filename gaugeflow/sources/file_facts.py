@@ -52,7 +52,7 @@ def footer_maximum(spark: SparkSession, paths: Sequence[str], column: str) -> in
 
 
 def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
-    """A session that reaches the same file systems, so that the caller's settings stay as they are."""
+    """A second session on the same file systems, so that the caller's settings stay untouched."""
     session = spark.newSession()
     inherited = {key: value for key, value in spark.conf.getAll.items() if key.startswith("fs.")}
     for key, value in (inherited | settings).items():

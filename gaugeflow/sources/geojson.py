@@ -16,13 +16,15 @@ from gaugeflow.functions.text import first_failed
 from gaugeflow.schemas import LAYER_PAGES
 from gaugeflow.session import ship_with_tasks
 from gaugeflow.sources.feature_pages import feature_pages
-from gaugeflow.sources.folders import hadoop_path
+from gaugeflow.sources.folders import hadoop_path, publish
 from gaugeflow.sources.listing import list_files, located
-from gaugeflow.sources.scratch import materialize
+from gaugeflow.sources.scratch import temporary_folder
 
 ship_with_tasks(__name__)
 
 PAGE_SIZE = 1 << 20
+# A task reads whole row groups, so each holds only a few pages.
+_PAGE_GROUPS = {"parquet.block.row.count.limit": 16}
 
 _COLLECTION = "type string, crs variant, features array<string>"
 _FEATURE = "properties string, geometry struct<type string, coordinates string>"
@@ -41,7 +43,8 @@ def read_layer_files(spark: SparkSession, path: str, page_size: int = PAGE_SIZE)
     files = list_files(spark, folder or ".", names)
     if files.isEmpty():
         raise FileNotFoundError(f"There are no layer files at {path}")
-    return materialize(files.mapInArrow(partial(_read_pages, page_size), LAYER_PAGES))
+    pages = files.mapInArrow(partial(_read_pages, page_size), LAYER_PAGES)
+    return publish(pages, f"{temporary_folder(spark)}/pages", options=_PAGE_GROUPS)
 
 
 def _read_pages(page_size: int, files: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

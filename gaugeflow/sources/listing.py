@@ -55,7 +55,7 @@ def list_files(spark: SparkSession, folder: str, pattern: str) -> DataFrame:
 
 
 def spread(files: DataFrame, *key: str) -> DataFrame:
-    """Deal rows of a listing to all tasks. Their own size says nothing about the work they bring."""
+    """Deal rows of a listing to all tasks. Their size says nothing of the work they bring."""
     return files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")), *key)
 
 

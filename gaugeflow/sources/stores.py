@@ -33,11 +33,12 @@ STATIONS = "stations"
 OBSERVATIONS = "observations"
 MANIFEST = "manifest"
 
-PERIOD_MONTHS = 12
 # The observations that are written, and later replaced, together.
 PERIOD = ["experiment", "period", "variable"]
-# A period's stations are dealt into lanes that are expected to bring this many readings each.
+# One task is expected to write this many readings. A store's periods are the longest that keep to
+# it, and if even a month is too long, its stations are dealt into several lanes.
 ROWS_PER_LANE = 8_000_000
+_LONGER_PERIODS = (12, 6, 3)
 _TELEMETRIC_READINGS_PER_DAY = 48
 
 _LABELS = ArrayType(TEXT)
@@ -81,13 +82,14 @@ class Stores:
     Attributes:
         only: The name of an experiment. The other stores are then neither listed nor read.
         period_months: The length of the periods that observations are written in. Shorter ones
-            make updates cheaper and split a busy series further, but take more files.
+            make updates cheaper and split a busy series further, but take more files. By default
+            a small store has years and a large one months.
     """
 
     spark: SparkSession
     root: str
     only: str | None = None
-    period_months: int = PERIOD_MONTHS
+    period_months: int | None = None
 
     def path(self, experiment: str) -> str:
         """The folder of an experiment's store."""
@@ -120,10 +122,6 @@ class Stores:
         folders = periods.select(F.format_string(layout, *names)).collect()
         return self._load(OBSERVATIONS, [f"{self.root}/{folder}" for (folder,) in folders])
 
-    def period(self) -> Column:
-        """The period that a reading is written to."""
-        return period_of(self.period_months)
-
     def progress(self) -> DataFrame:
         """Each store's ``build``, ``signature`` and ``periods``, and how much pool it has seen.
 
@@ -204,20 +202,33 @@ class Stores:
         )
         return self.path(experiment)
 
-    def in_lanes(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
-        """Add each reading's ``period`` and ``lane``, and partition by ``PERIOD`` and lane.
+    def with_periods(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
+        """Add each reading's ``period``, and the ``lane`` that all its station's rows share there.
 
-        A station's rows of one period share a lane. The number of lanes follows from a count of
-        each experiment's ``stations``, so the readings need not be computed twice to sample them.
+        Both follow from a count of each experiment's ``stations``, so the readings need not be
+        computed a second time to sample them.
         """
+
+        def lanes_for(months: Column | int) -> Column:
+            return F.ceil(per_day * 31 * months / ROWS_PER_LANE)
+
         is_telemetric = F.col("station_type") == TELEMETRIC
         per_day = F.sum(F.when(is_telemetric, _TELEMETRIC_READINGS_PER_DAY).otherwise(1))
-        lanes = F.ceil(per_day * (31 * self.period_months / ROWS_PER_LANE)).alias("lanes")
-        counts = stations.groupBy("experiment").agg(lanes)
-        counted = lookup(readings, counts, ["experiment"], "left", spread_by=READING)
-        lane = F.pmod(F.xxhash64("station_code"), F.coalesce("lanes", F.lit(1)))
-        laned = counted.withColumns({"period": self.period(), "lane": lane}).drop("lanes")
-        return laned.repartition(*PERIOD, "lane")
+        fitting = [F.when(lanes_for(months) == 1, months) for months in _LONGER_PERIODS]
+        length = F.coalesce(F.lit(self.period_months), *fitting, F.lit(1))
+        layouts = stations.groupBy("experiment").agg(
+            length.alias("months"), lanes_for(length).alias("lanes")
+        )
+        laid_out = lookup(readings, layouts, ["experiment"], "left", spread_by=READING)
+        place = {
+            "period": period_of(F.coalesce("months", F.lit(self.period_months or 1))),
+            "lane": F.pmod(F.xxhash64("station_code"), F.coalesce("lanes", F.lit(1))),
+        }
+        return laid_out.withColumns(place).drop("months", "lanes")
+
+    def in_lanes(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
+        """Readings `with_periods`, partitioned by ``PERIOD`` and ``lane``."""
+        return self.with_periods(readings, stations).repartition(*PERIOD, "lane")
 
     def write_all(self, manifests: DataFrame, stations: DataFrame, observations: DataFrame) -> None:
         """Give every experiment in ``manifests`` a new version, with one job per table.
@@ -243,9 +254,10 @@ class Stores:
 
             return ~F.exists("written", replaces)
 
-        folders = f"{self.root}/experiment={self.only or '*'}/version={version}/table={OBSERVATIONS}"
+        stores = f"{self.root}/experiment={self.only or '*'}"
+        folders = glob(self.spark, f"{stores}/version={version}/table={OBSERVATIONS}")
         written = (
-            self._load(OBSERVATIONS, list(glob(self.spark, folders)))
+            self._load(OBSERVATIONS, list(folders))
             .groupBy(*PERIOD)
             .agg(
                 F.lit(version).alias("build"),

@@ -230,6 +230,26 @@ def update_stale_stores(net):
         yield name, len(old), len(new), added, revised, added + revised > 0
 
 
+def changed_store_periods(net):
+    per_day = Counter()
+    for name, s in {(r.experiment, s) for r, s in net.demand}:
+        per_day[name] += 48 if s.station_type == "telemetric" else 1
+
+    def period_of(name, code, variable, when):
+        months = next((n for n in (12, 6, 3) if per_day[name] * 31 * n <= 8_000_000), 1)
+        return name, date(when.year, when.month - (when.month - 1) % months, 1), variable
+
+    before, after = _stored(net, net.pool()), _stored(net, net.merge_replies(net.pool()))
+    touched = {period_of(*key) for key in _stored(net, net.merge_replies(defaultdict(dict)))}
+    periods = defaultdict(list)
+    for key in after:
+        periods[period_of(*key)].append(key)
+    for period, keys in periods.items():
+        added = sum(key not in before for key in keys)
+        revised = sum(key in before and _differs(before[key], after[key]) for key in keys)
+        yield *period, len(keys), period in touched, added, revised
+
+
 def open_store(net):
     pool, names = net.pool(), {s.station_code: s.name for s in net.table("stations")}
     sizes = Counter(code for (code, _), held in pool.items() for _ in held)

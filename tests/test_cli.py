@@ -70,6 +70,14 @@ def test_a_chosen_provider_runs_on_the_real_clock(spark, tmp_path, run, monkeypa
     assert rows_of(result, "station_code", "end_date", "readings") == [("T", date.today(), 1)]
 
 
+def no_readings(station_code, variable, start_date, end_date):
+    return []
+
+
+def test_a_function_that_gives_readings_can_be_named_as_the_provider():
+    assert cli.provider("tests.test_cli:no_readings").read is no_readings
+
+
 def test_a_job_keeps_its_own_clock_only_without_a_provider(spark, run, monkeypatch):
     def job(spark, data_dir, *, now: datetime = NOW, provider: Provider | None = None):
         """Note the options."""

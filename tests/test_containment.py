@@ -215,7 +215,7 @@ def random_grid(draw, latitude, longitude):
 
 def with_images(spark, places):
     """Places with their own grids, and ``x`` and ``y`` in those."""
-    grids = Grids(METHODS, shifted=True)
+    grids = Grids(METHODS)
     schema = struct(number=LONG, latitude=DOUBLE, longitude=DOUBLE, grid=GRID)
     rows = [dict(zip(schema.names, (number, *place))) for number, place in enumerate(places)]
     return materialize(grids.with_images(grids.from_equator(literal_table(spark, schema, rows))))
@@ -257,9 +257,9 @@ def test_an_envelope_holds_every_position_in_its_box_and_little_more(spark):
     is_plot = (F.col("max_x") - F.col("min_x") + F.col("max_y") - F.col("min_y")) < 300 * unit
     boxes = boxes.withColumn("is_plot", is_plot).drop("x", "y")
 
-    envelopes = Grids(METHODS, shifted=True).envelopes(boxes)
+    envelopes = Grids(METHODS).envelopes(boxes).select("number", "is_plot", *BOUNDS)
     held, heights = [], []
-    for number, is_plot, west, east, south, north in rows_of(envelopes, "number", "is_plot", *BOUNDS):
+    for number, is_plot, west, east, south, north in rows_of(envelopes):
         latitude, longitude, grid = places[number]
         if west <= longitude <= east and south <= latitude <= north:
             held.append((number,))

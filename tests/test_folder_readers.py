@@ -16,12 +16,14 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from gaugeflow import FileCache, Geography, Workspace, schemas
+from gaugeflow.queries.parsing import state_from_json
+from gaugeflow.queries.selection import select_by_projected_layer
 from gaugeflow.sources import file_cache
 from gaugeflow.sources.feature_pages import feature_pages
-from gaugeflow.sources.geojson import layer_rings, parse_layers, read_layer_files
+from gaugeflow.sources.geojson import PAGE_SIZE, layer_rings, parse_layers, read_layer_files
 from gaugeflow.sources.listing import list_files
 from gaugeflow.sources.tables import literal_table, read_table
-from tests.helpers import assert_rows, at, rows_of
+from tests.helpers import assert_rows, at, rows_of, station, write_table
 
 SCALARS = st.none() | st.booleans() | st.floats(allow_nan=False, allow_infinity=False)
 WORDS = st.text('a{}[],:"\\ é🙂', max_size=25)
@@ -86,6 +88,12 @@ def test_files_without_a_byte_are_quarantined_and_a_large_file_is_shared(
     assert rows_of(workspace.archive.adopted_state(), "station_code") == [("_A",)]
 
 
+def test_state_files_import_alike_from_their_folder_and_from_a_table(spark, tmp_path, data_dir):
+    files = rows_of(read_table(spark, data_dir, "state_files"))
+    write_files(tmp_path, {path: body.encode() for path, body in files})
+    assert_rows(state_from_json(spark, "", cache_dir=tmp_path), state_from_json(spark, data_dir))
+
+
 def test_an_unreadable_reading_file_fails_the_adoption_before_any_state(spark, tmp_path):
     state = b'{"code": "A", "variable": "chuva"}'
     write_files(tmp_path, {"meta/chuva/A.json": state, "observations/chuva/A.parquet": b"PAR1"})
@@ -146,3 +154,15 @@ def test_streamed_files_give_the_rings_digests_and_rejects_of_whole_ones(spark,
     assert rows_of(read_layer_files(spark, f"{tmp_path}/no b*"), "layer") == [("no bytes",)]
     with pytest.raises(FileNotFoundError):
         read_layer_files(spark, f"{tmp_path}/absent.geojson")
+
+
+def test_polygons_on_different_pages_still_make_one_layer(spark, tmp_path):
+    other_half = plot(0)
+    other_half["geometry"]["coordinates"] = [[[1, 1], [0, 1], [1, 0], [1, 1]]]
+    layer = {"features": [*map(plot, range(50)), other_half], "type": "FeatureCollection"}
+    (tmp_path / "plots.geojson").write_text(json.dumps(layer, indent=400))
+    places = {"on the seam": (0.5, 0.5), "inside": (0.2, 49.2), "on the rim": (0.5, 1.5)}
+    folder = write_table(tmp_path, "stations", [station(code, *at) for code, at in places.items()])
+    found = select_by_projected_layer(spark, folder, files=f"{tmp_path}/plots.geojson")
+    assert (tmp_path / "plots.geojson").stat().st_size > 2 * PAGE_SIZE
+    assert rows_of(found, "station_code") == [("inside",), ("on the seam",)]

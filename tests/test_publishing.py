@@ -147,15 +147,22 @@ def test_a_build_computes_the_pool_once(spark, tmp_path, stores, resolved):
     assert computed.value == len(HISTORY)
 
 
-def test_a_large_period_is_dealt_to_lanes_that_keep_each_station_together(
-    spark, tmp_path, stores, monkeypatch
+@pytest.mark.parametrize(
+    ("rows_per_lane", "first_months", "is_dealt"),
+    [(20_000, {1}, False), (4000, {1, 4, 7}, False), (300, {2, 5, 9}, True)],
+)
+def test_a_larger_store_has_shorter_periods_and_then_lanes_of_whole_stations(
+    spark, tmp_path, stores, monkeypatch, rows_per_lane, first_months, is_dealt
 ):
-    monkeypatch.setattr(stores_module, "ROWS_PER_LANE", 3000)
+    monkeypatch.setattr(stores_module, "ROWS_PER_LANE", rows_per_lane)
     codes = [str(number) for number in range(40)]
-    rows = [reading(datetime(2023, month, 1), 1.0, code=c) for month in (9, 2, 5) for c in codes]
+    times = [datetime(2023, month, day) for month in (9, 2, 5) for day in (28, 1)]
+    rows = [reading(time, 1.0, code=code) for time in times for code in codes]
     readings, computed = counting(pool_of(spark, rows))
     with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
         stores.write("trial", stations_of(spark, map(station, codes)), readings, built_at=NOW)
-    files = list(tmp_path.glob("stores/**/variable=chuva/*.parquet"))
-    held = [set(pq.ParquetFile(file).read()["station_code"].to_pylist()) for file in files]
-    assert len(files) > 1 and sum(map(len, held)) == len(codes) and computed.value == len(rows)
+    assert computed.value == len(rows)
+    assert {period.month for (period,) in rows_of(stores.periods(), "period")} == first_months
+    for folder in tmp_path.glob("stores/**/variable=chuva"):
+        held = [set(pq.ParquetFile(file).read()[0]) for file in folder.glob("*.parquet")]
+        assert (len(held) > 1) == is_dealt and sum(map(len, held)) == len(codes)
