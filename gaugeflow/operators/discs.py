@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.sphere import AXES, cartesian, chord_m, distance_m
 from gaugeflow.operators import cubes
-from gaugeflow.operators.joins import lookup, spread_over_cores
+from gaugeflow.operators.joins import lookup, share_of, spread_over_cores
 from gaugeflow.schemas import POSITION
 from gaugeflow.sources.scratch import materialize
 
@@ -23,6 +23,8 @@ DEEPEST_LEVEL = 10
 LEAF_SIZE = 16
 # A cube this close to the edge of a disc is split, so that only measured distances decide there.
 EDGE_MARGIN_M = 0.01
+# The stations of one position are dealt into this many shares, since there may be very many.
+SHARES_PER_POSITION = 256
 
 
 def totals_around(
@@ -60,16 +62,28 @@ def totals_around(
         .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
     )
 
-    here = Window.partitionBy(*place)
-    either_side = [
-        F.sum(value).over(here.orderBy(order).rowsBetween(Window.unboundedPreceding, -1))
-        for order in (F.asc("station_code"), F.desc("station_code"))
-    ]
-    return rows.join(elsewhere, place, "left").select(
-        *rows.columns,
-        (F.zeroifnull("count") + F.count("*").over(here) - 1).alias("neighbours"),
-        sum(map(F.zeroifnull, either_side), F.zeroifnull("total")).alias("neighbour_total"),
+    share, here = [*place, "_share"], Window.partitionBy(*place)
+    dealt = rows.withColumn("_share", share_of(["station_code"], SHARES_PER_POSITION))
+    beyond_share = (
+        dealt.groupBy(*share)
+        .agg(F.count("*").alias("members"), F.sum(value).alias("subtotal"))
+        .join(elsewhere, place, "left")
+        .select(
+            *share,
+            (F.zeroifnull("count") + F.sum("members").over(here) - 1).alias("neighbours"),
+            (F.zeroifnull("total") + _sum_of_others("subtotal", place, "_share")).alias("_beyond"),
+        )
     )
+    total = F.col("_beyond") + _sum_of_others(value, share, "station_code")
+    counted = dealt.join(beyond_share, share)
+    return counted.select(*rows.columns, "neighbours", total.alias("neighbour_total"))
+
+
+def _sum_of_others(value: str, group: Sequence[str], member: str) -> Column:
+    """The sum over a group's other members: those before a row, and those after it."""
+    sides = (Window.partitionBy(*group).orderBy(order(member)) for order in (F.asc, F.desc))
+    before = (side.rowsBetween(Window.unboundedPreceding, -1) for side in sides)
+    return sum(F.zeroifnull(F.sum(value).over(frame)) for frame in before)
 
 
 def _tiling(

@@ -91,6 +91,10 @@ class Stores:
     only: str | None = None
     period_months: int | None = None
 
+    def __post_init__(self) -> None:
+        if self.period_months is not None and self.period_months < 1:
+            raise ValidationError(f"A period cannot last {self.period_months} months")
+
     def path(self, experiment: str) -> str:
         """The folder of an experiment's store."""
         if not re.fullmatch(EXPERIMENT_NAME, experiment):
@@ -169,15 +173,15 @@ class Stores:
         if not version:
             raise FileNotFoundError(f"There is no store at {self.path(experiment)}")
         stations = self.read(STATIONS, version).drop("experiment")
+        stations = stations.orderBy("station_code") if ordered else stations
+        if table == STATIONS:
+            return stations
         observations = self.read(OBSERVATIONS, version).select(*schemas.OBSERVATIONS.names)
         for column, value in {"station_code": station_code, "variable": variable}.items():
             if value is not None:
                 observations = observations.where(F.col(column) == value)
-        if ordered:
-            stations = stations.orderBy("station_code")
-            observations = observations.orderBy(*READING)
-        tables = {STATIONS: stations, OBSERVATIONS: observations}
-        return tables if table is None else tables[table]
+        observations = observations.orderBy(*READING) if ordered else observations
+        return observations if table else {STATIONS: stations, OBSERVATIONS: observations}
 
     def write(
         self,
