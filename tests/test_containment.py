@@ -3,6 +3,7 @@ import math
 import random
 from itertools import product
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -21,6 +22,7 @@ from gaugeflow.queries.selection import select_by_projected_layer
 from gaugeflow.schemas import DOUBLE, GRID, LONG, RING, TEXT, struct
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.tables import literal_table
+from tests.brute import surveying
 from tests.brute.geometry import Zone, metres
 from tests.helpers import assert_rows, rows_of, station, write_table
 
@@ -240,6 +242,25 @@ def test_parameters_in_columns_reproduce_published_examples(spark):
     assert all(math.dist(image, expected[number]) < 0.15 for number, *image in found)
 
 
+def test_images_lie_within_a_centimetre_of_the_exact_ones(spark):
+    draw, places = random.Random(7), []
+    while len(places) < 400:
+        latitude, longitude = draw.uniform(-80, 80), draw.uniform(-170, 170)
+        grid = random_grid(draw, draw.uniform(-60, 60), longitude + draw.uniform(-20, 20))
+        places += [(latitude, longitude, grid)] * (grid["method"] != "web_mercator")
+    for number, *image in rows_of(with_images(spark, places), "number", "x", "y"):
+        latitude, longitude, grid = places[number]
+        exact = surveying.project(grid, np.array(longitude), np.array(latitude))
+        unit_m = 111_000 if grid["method"] == "geographic" else grid["unit_m"]
+        assert math.dist(image, exact) * unit_m < 0.01
+
+
+def test_the_job_equals_projecting_every_station_into_every_layer(spark, data_dir, network):
+    expected = list(surveying.layer_members(network))
+    assert len({layer for layer, *_ in expected}) > 15
+    assert_rows(select_by_projected_layer(spark, data_dir), expected)
+
+
 def test_an_envelope_holds_every_position_in_its_box_and_little_more(spark):
     draw, places = random.Random(8), []
     for _ in range(6000):
