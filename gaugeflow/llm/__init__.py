@@ -1,4 +1,4 @@
-"""Prepare text corpora for training language models: filter, deduplicate, mix, format and pack."""
+"""Prepare corpora for language models: filter, deduplicate, search, mix, format and pack."""
 
 from gaugeflow.session import ship_with_tasks
 

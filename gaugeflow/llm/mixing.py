@@ -52,8 +52,8 @@ def plan_mix(
 ) -> DataFrame:
     """Decide how many copies of each document make the sources' words follow ``weights``.
 
-    ``weights`` maps sources to weights, or is a function that adds a ``weight`` to a table of each
-    ``source`` and its ``source_size``. The mix has ``share`` times the words of ``docs``. A source's
+    ``weights`` maps sources to weights, or is a function that adds a ``weight`` to a table of
+    ``source`` and ``source_size``. The mix has ``share`` times the words of ``docs``. A source's
     target stops at ``max_copies`` times its size, and the excess is shared out again by weight.
     ``base_rate`` (1 by default) favours some documents of a source, for example by quality.
 
