@@ -27,7 +27,7 @@ class Ftrl:
 
     rate: float = 1.0
     smoothing: float = 1.0
-    l1: float = 1.0
+    l1: float = 0.5
     l2: float = 0.0
     positive_weight: float = 3.0
     dropout: float = 0.5

@@ -6,7 +6,9 @@ weigh against its own examples alone, so they mean the same however many shards
 """
 
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
+from functools import partial
 from typing import NamedTuple
 
 import numpy as np
@@ -14,11 +16,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gaugeflow.llm.admission import Admission
 from gaugeflow.llm.batches import Columns, annotate, map_groups, text_slices
 from gaugeflow.llm.ftrl import Ftrl
 from gaugeflow.llm.sampling import uniform
 from gaugeflow.llm.staging import Staging
-from gaugeflow.llm.word_grams import WordGrams, distinct
+from gaugeflow.llm.word_grams import INTERCEPT, WordGrams, distinct
 
 SHARD_BYTES = 16 << 20
 _EXAMPLE_BYTES = 256
@@ -49,6 +52,7 @@ def fit_toxicity_model(
     *,
     max_examples: int = 250_000,
     grams: WordGrams = WordGrams(),
+    admission: Admission = Admission(),
     learner: Ftrl = Ftrl(),
     rounds: int = 3,
     passes_per_round: int = 6,
@@ -58,8 +62,8 @@ def fit_toxicity_model(
 
     ``doc_id`` only matches the tables and draws the examples. Null ids, other label values and
     labels without a document are never drawn; a document labelled both ways is toxic. Repeated rows
-    count once, and a null text is an empty one. A feature enters a shard's model once two of its
-    examples have it. Without examples the model has no weights and scores every text one half.
+    count once, and a null text is an empty one. A feature enters the model once it passes the
+    ``admission`` in any shard. Without examples there are no weights, and all texts score one half.
     """
     state = _State(np.empty(0, np.int32), np.empty(0), np.empty(0))
     with Staging() as staging:
@@ -69,7 +73,8 @@ def fit_toxicity_model(
         shards = math.ceil(size / shard_bytes)
         for done in range(0, rounds * passes_per_round if shards else 0, passes_per_round):
             passes = range(done + 1, done + passes_per_round + 1)
-            mixed = staging.table(_train_round(examples, shards, state, grams, learner, passes))
+            train = partial(_train_shard, grams, admission, learner, passes)
+            mixed = staging.table(_train_round(examples, shards, state, train, learner, passes))
             state = _State(*(column.to_numpy() for column in mixed.toArrow().sort_by("bucket")))
     weights = learner.weights(state.pull, state.squares, rounds * passes_per_round)
     return ToxicityModel(grams, state.bucket, weights)
@@ -119,7 +124,7 @@ def _examples(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFram
 
 
 def _train_round(
-    examples: DataFrame, shards: int, state: _State, grams: WordGrams, learner: Ftrl, passes: range
+    examples: DataFrame, shards: int, state: _State, train: Callable, learner: Ftrl, passes: range
 ) -> DataFrame:
     """The mean state of the shards after some passes, for the coordinates that keep a weight."""
     shared = examples.sparkSession.sparkContext.broadcast(tuple(state))
@@ -127,7 +132,7 @@ def _train_round(
     def train_shards(batch: pa.RecordBatch, offsets: np.ndarray):
         for start, stop in zip(offsets, offsets[1:]):
             shard = batch[start:stop].sort_by("draw")
-            yield _train_shard(shard, _State(*shared.value), grams, learner, passes)._asdict()
+            yield train(shard, _State(*shared.value))._asdict()
 
     dealt = examples.withColumn("shard", F.pmod("draw", F.lit(shards)))
     schema = "bucket int, pull double, squares double"
@@ -137,14 +142,21 @@ def _train_round(
 
 
 def _train_shard(
-    shard: pa.RecordBatch, start: _State, grams: WordGrams, learner: Ftrl, passes: range
+    grams: WordGrams,
+    admission: Admission,
+    learner: Ftrl,
+    passes: range,
+    shard: pa.RecordBatch,
+    start: _State,
 ) -> _State:
     """The state of the coordinates that had a weight at the ``start``, or have one at the end."""
-    buckets, examples = _encode(shard["text"], grams, start.bucket)
+    features, labels = _features(shard["text"], grams), shard["label"].to_pylist()
+    known = np.append(start.bucket, np.int32(INTERCEPT))
+    buckets = np.union1d(known, admission.admitted(features, labels, grams))
+    examples = [_look_up(buckets, own, own)[1] for own in features]
     pull, squares = np.zeros((2, len(buckets)))
     inherited = np.searchsorted(buckets, start.bucket)
     pull[inherited], squares[inherited] = start.pull, start.squares
-    labels = shard["label"].to_pylist()
     for number in passes:
         learner.run_pass(pull, squares, examples, labels, number)
     reported = learner.weights(pull, squares, passes[-1]) != 0
@@ -152,17 +164,13 @@ def _train_shard(
     return _State(buckets[reported], pull[reported], squares[reported])
 
 
-def _encode(texts: pa.Array, grams: WordGrams, known: np.ndarray) -> tuple[np.ndarray, list]:
-    """The buckets that are ``known`` or that two texts have, and each text's places among them."""
+def _features(texts: pa.Array, grams: WordGrams) -> list[np.ndarray]:
+    """The distinct buckets of each text."""
     features = []
     for part in text_slices(texts):
         owners, buckets = distinct(grams.occurrences(texts[part]))
         features += np.split(buckets, np.searchsorted(owners, range(1, part.stop - part.start)))
-    listed = np.concatenate([known, known, *features])
-    listed.sort()
-    repeated = listed[1:][listed[1:] == listed[:-1]]
-    admitted = repeated[np.diff(repeated, prepend=-1) > 0]
-    return admitted, [_look_up(admitted, own, own)[1] for own in features]
+    return features
 
 
 def _look_up(known: np.ndarray, owners: np.ndarray, buckets: np.ndarray) -> tuple[np.ndarray, ...]:

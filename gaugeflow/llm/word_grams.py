@@ -44,9 +44,15 @@ class WordGrams:
             for place in places[1:]:
                 hashes = scramble(hashes * np.uint64(2 * place + 1) + prints[place : place + count])
             whole = owners[:count] == owners[places[-1] :]
-            buckets = (hashes[whole] >> np.uint64(64 - self.bits)).view(np.int64) + 1
+            first = 1 if len(places) == 1 else self.first_phrase_bucket
+            buckets = (hashes[whole] >> np.uint64(65 - self.bits)).view(np.int64) + first
             yield owners[:count][whole], buckets
 
+    @property
+    def first_phrase_bucket(self) -> int:
+        """Single words fall into the lower half of the buckets, all other grams into the upper."""
+        return (1 << self.bits - 1) + 1
+
     def _shapes(self) -> list[tuple[int, ...]]:
         runs = [tuple(range(length)) for length in range(1, self.max_words + 1)]
         return runs + [(0, skipped + 1) for skipped in range(1, self.max_skip + 1)]

@@ -17,6 +17,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from gaugeflow.llm import queries
+from gaugeflow.llm.admission import Admission
 from gaugeflow.llm.ftrl import Ftrl
 from gaugeflow.llm.toxicity import fit_toxicity_model, score_toxicity
 from gaugeflow.llm.word_grams import INTERCEPT, WordGrams, distinct
@@ -66,6 +67,30 @@ def test_texts_share_the_buckets_of_the_grams_that_they_share(texts):
     assert all(INTERCEPT in own for own in buckets)
 
 
+@given(st.lists(st.tuples(st.sets(st.integers(1, 8)), st.booleans()), max_size=25))
+def test_admission_equals_a_plain_likelihood_ratio_test(labelled):
+    def log_likelihood(outcomes, rate):
+        return sum(math.log(rate if outcome else 1 - rate) for outcome in outcomes)
+
+    def passes(bucket):
+        own = [label for buckets, label in labelled if bucket in buckets]
+        if len(own) < 2:
+            return False
+        common = np.mean([label for buckets, label in labelled for _ in buckets])
+        ratio = log_likelihood(own, np.mean(own)) - log_likelihood(own, common)
+        return ratio >= (0.3 if bucket <= 4 else 0.9)
+
+    features = [np.array(sorted(buckets), np.int32) for buckets, _ in labelled]
+    labels = [label for _, label in labelled]
+    admitted = Admission(0.3, 0.9).admitted(features, labels, WordGrams(bits=3))
+    assert admitted.tolist() == list(filter(passes, range(1, 9)))
+
+
+def test_words_and_phrases_never_share_a_bucket():
+    (buckets,) = buckets_of(["one two three four"])
+    assert sum(INTERCEPT < bucket < WordGrams().first_phrase_bucket for bucket in buckets) == 4
+
+
 def test_updates_equal_the_published_algorithm():
     alpha, beta, l1, l2 = 0.7, 1.3, 0.2, 0.1
     learner, draw = Ftrl(alpha, beta, l1, l2, positive_weight=2), random.Random(1)
@@ -142,4 +167,4 @@ def test_job_finds_toxic_documents_that_it_was_not_shown(spark, tables):
         [row.predicted for row in scored if row.held_out and truth.get(row.doc_id) == label]
         for label in (0, 1)
     )
-    assert np.mean(toxic) >= 0.8 and np.mean(clean) <= 0.01
+    assert np.mean(toxic) >= 0.85 and np.mean(clean) <= 0.01
