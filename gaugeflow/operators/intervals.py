@@ -48,7 +48,7 @@ def merge_ranges(ranges: DataFrame, keys: Sequence[str], **tallies: Column) -> D
     )
 
 
-def coverage_timeline(checked: DataFrame) -> DataFrame:
+def coverage_timeline(checked: DataFrame, keys: Sequence[str] = SERIES) -> DataFrame:
     """Cut each series' calendar into spans whose ``coverage`` is unchecked, empty or has_data.
 
     A day in ranges of both kinds counts as empty, because such a day is retried. The first span
@@ -67,14 +67,14 @@ def coverage_timeline(checked: DataFrame) -> DataFrame:
         step(F.date_add("end_date", 1), -1),
     )
     changes = (
-        checked.select(*SERIES, "kind", F.inline(steps))
-        .groupBy(*SERIES, "span_start")
+        checked.select(*keys, "kind", F.inline(steps))
+        .groupBy(*keys, "span_start")
         .agg(
             F.sum("change").alias("opened"),
             F.sum(F.when(F.col("kind") == EMPTY, F.col("change")).otherwise(0)).alias("emptied"),
         )
     )
-    by_day = Window.partitionBy(*SERIES).orderBy(F.asc_nulls_first("span_start"))
+    by_day = Window.partitionBy(*keys).orderBy(F.asc_nulls_first("span_start"))
     ranges, empty_ranges = F.sum("opened").over(by_day), F.sum("emptied").over(by_day)
     return (
         changes.withColumns(
@@ -85,14 +85,16 @@ def coverage_timeline(checked: DataFrame) -> DataFrame:
         )
         .where(F.col("span_start").isNull() | (F.col("coverage") != F.col("before")))
         .withColumn("span_end", F.date_sub(F.lead("span_start").over(by_day), 1))
-        .select(*SERIES, "span_start", "span_end", "coverage")
+        .select(*keys, "span_start", "span_end", "coverage")
     )
 
 
-def split_by_coverage(wanted: DataFrame, checked: DataFrame) -> DataFrame:
+def split_by_coverage(
+    wanted: DataFrame, checked: DataFrame, keys: Sequence[str] = SERIES
+) -> DataFrame:
     """Cut each wanted range into maximal pieces of one ``coverage``, which make it up exactly."""
     return (
-        wanted.join(coverage_timeline(checked), SERIES, "left")
+        wanted.join(coverage_timeline(checked, keys), list(keys), "left")
         .withColumns(
             {
                 "start_date": F.greatest("start_date", "span_start"),
@@ -131,5 +133,11 @@ def unchecked_ranges(wanted: DataFrame, checked: DataFrame) -> DataFrame:
     return pieces.where(F.col("coverage") == UNCHECKED).drop("coverage")
 
 
+def subtract_ranges(ranges: DataFrame, others: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The parts of each range that none of the ``others`` with the same keys covers."""
+    pieces = split_by_coverage(ranges, others.withColumn("kind", F.lit(HAS_DATA)), keys)
+    return pieces.where(F.col("coverage") == UNCHECKED).drop("coverage")
+
+
 def _struct(names: Sequence[str], values: Sequence[Column]) -> Column:
     return F.struct(*[value.alias(name) for name, value in zip(names, values, strict=True)])

@@ -4,15 +4,17 @@ import logging
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.times import moment
-from gaugeflow.operators.intervals import merge_ranges
+from gaugeflow.functions.times import dated_within_own_range, moment
+from gaugeflow.operators.intervals import envelope, merge_ranges, subtract_ranges
+from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.readings import filled, positive_total, recency, within_windows
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
 from gaugeflow.operators.revisions import change_kind
 from gaugeflow.operators.selection import experiment_stations
+from gaugeflow.operators.skipping import around
 from gaugeflow.schemas import DATE_RANGE, READING, SERIES, STATION_ATTRIBUTES
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.scratch import materialize
@@ -22,67 +24,79 @@ from gaugeflow.sources.stores import (
     MANIFEST_REQUEST,
     OBSERVATIONS,
     PERIOD,
+    STATION_WINDOW,
     STATIONS,
     Stores,
 )
 
 logger = logging.getLogger(__name__)
 
+_MEMBER = ["experiment", "station_code"]
+_STORED_SERIES = ["experiment", *SERIES]
 _RANKED = ["experiment", *READING, "value", "recency", "earlier"]
 
 
 class Publisher:
     """Keeps the stores of valid requests, resolved to their ``demand``, in line with a pool.
 
-    A store remembers which parts of the pool and which dates it has seen. As long as its requests,
-    its stations and the files of the pool's base stay the same, an update merges the rows that it
-    has not seen into the periods that they fall in, and neither reads nor writes the others.
+    A store remembers which parts of the pool it has seen, and which dates it holds of each series.
+    An update merges in the rows that it has not seen, drops those that are no longer wanted, and
+    rewrites only the periods that these fall in. So a new reading, a station that joins or leaves,
+    and an edited request all cost what they change. A store is built afresh only if the files of
+    the pool's base or the length of its periods have changed.
     """
 
     def __init__(
         self, stores: Stores, valid: DataFrame, demand: DataFrame, stations: DataFrame
     ) -> None:
-        members = experiment_stations(demand, stations)
-        members = members.select("experiment", "station_code", *STATION_ATTRIBUTES)
+        members = experiment_stations(demand, stations).select(*_MEMBER, *STATION_ATTRIBUTES)
+        windows = F.sort_array(F.collect_list(F.struct(*STATION_WINDOW))).alias("windows")
+        wanted = merge_ranges(demand, _STORED_SERIES).groupBy(*_MEMBER).agg(windows)
         self._stores = stores
         self._descriptions = _descriptions(valid)
         self._selected = demand.select("experiment", "request_id", "station_code")
-        self._stations = materialize(members)
-        self._windows = merge_ranges(demand, ["experiment", *SERIES])
+        self._stations = materialize(members.join(wanted, _MEMBER))
 
     def publish(self, archive: Archive, now: datetime, *, overwrite: bool = False) -> int:
         """Write the stores that are missing or stale, or build all afresh; return how many."""
         plan = materialize(self._plan(archive, overwrite))
-        lags = ~F.col("afresh") & (F.col("seen_part") < F.col("pool_part"))
-        has_grown = ~F.col("afresh") & (F.col("seen_until") < F.col("coverage.end_date"))
-        afresh, grown, oldest_part = plan.agg(
-            F.count_if("afresh"), F.count_if(has_grown), F.min(F.when(lags, F.col("seen_part")))
+        afresh, reselected, grown, oldest_part = plan.agg(
+            *map(F.count_if, ("afresh", "reselected", "grown")),
+            F.min(F.when(F.col("lags"), F.col("seen_part"))),
         ).first()
 
         unseen = []
         if oldest_part is not None:
-            recent = self._rows_for(plan.where(lags), archive.pool_after(oldest_part))
-            unseen.append(recent.where(F.col("part") > F.col("seen_part")).select(*_RANKED))
+            unseen.append(self._recent_rows(plan.where("lags"), archive.pool_after(oldest_part)))
         if grown:
-            new_days = self._rows_for(plan.where(has_grown), archive.pool(), after="seen_until")
-            unseen.append(new_days.select(*_RANKED))
+            unseen.append(_ranked_rows(archive.pool(), self._new_days(plan.where("grown"))))
+        if reselected:
+            wanted, held = (
+                _windows_of(stations.join(plan.where("reselected"), "experiment", "left_semi"))
+                for stations in (self._stations, self._stores.read(STATIONS))
+            )
+            gained = subtract_ranges(wanted, held, _STORED_SERIES)
+            lost = subtract_ranges(held, wanted, _STORED_SERIES)
+            unseen.append(_ranked_rows(archive.pool(), gained))
 
-        sources, updated = [], 0
+        stale, sources, updated = plan.where("afresh"), [], 0
         if afresh:
-            sources.append(self._rows_for(plan.where("afresh"), archive.pool()).select(*_RANKED))
-        stale = plan.where("afresh")
+            sources.append(_ranked_rows(archive.pool(), self._windows_for(stale)))
         if unseen:
-            additions = materialize(reduce(DataFrame.union, unseen))
+            additions = materialize(_stacked(unseen))
             touched = self._stores.with_periods(additions, self._stations).select(*PERIOD)
+            if reselected:
+                touched = touched.union(self._periods_holding(lost, plan))
             touched = materialize(touched.distinct())
-            updates = plan.join(touched, "experiment", "left_semi")
+            updates = _without_periods(plan, touched)
             if updated := updates.count():
-                sources += [additions, self._held_in(updates, touched)]
+                kept = self._held_in(plan, touched)
+                sources += [additions, self._still_wanted(kept) if reselected else kept]
                 stale = stale.unionByName(updates)
 
         logger.info("Building %d stores and updating %d", afresh, updated)
         if sources:
-            self._write(stale.withColumn("built_at", moment(now)), sources)
+            self._write(stale.withColumn("built_at", moment(now)), _stacked(sources))
         if unseen:
             seen = {"seen_part": F.col("pool_part"), "seen_until": F.col("coverage.end_date")}
             current = plan.join(stale, "experiment", "left_anti")
@@ -90,43 +104,78 @@ class Publisher:
         return afresh + updated
 
     def _plan(self, archive: Archive, overwrite: bool) -> DataFrame:
-        """Each store's next manifest, its progress, and whether it must be built ``afresh``."""
-        basis = {"pool": F.lit(archive.identity()), "months": F.lit(self._stores.period_months)}
-        requests = self._descriptions.drop("coverage").withColumns(basis)
+        """Each store's next manifest, its progress, and the ways in which it is behind.
+
+        Either it must be built ``afresh``. Or else it may be ``reselected``, with other requests or
+        stations; a live one may have ``grown`` by some days; and it ``lags`` behind new pool parts.
+        """
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
-        inputs = (requests, self._stations, self._selected)
+        inputs = (self._stations.drop("windows"), self._selected)
         hashes = reduce(DataFrame.union, [rows.select("experiment", row_hash) for rows in inputs])
-        signatures = hashes.groupBy("experiment").agg(F.bit_xor("hash").alias("signature"))
-        continues = (F.col("seen_part") <= F.col("pool_part")) & (
-            F.col("seen_until") <= F.col("coverage.end_date")
-        )
+        members = hashes.groupBy("experiment").agg(F.bit_xor("hash").alias("members"))
+        marks = {
+            "basis": F.xxhash64(F.lit(archive.identity()), "months"),
+            "signature": F.xxhash64(F.to_json("requests"), "members"),
+            "pool_part": F.lit(archive.last_part()).cast("long"),
+        }
+        progress = self._stores.progress().withColumnRenamed("signature", "seen_signature")
+        continues = (F.col("seen_part") <= F.col("pool_part")).eqNullSafe(True) & (not overwrite)
+        new_days = F.datediff("coverage.end_date", "seen_until")
+        same_selection = (F.col("signature") == F.col("seen_signature")) & (new_days >= 0)
+        verdicts = {
+            "afresh": ~continues,
+            "reselected": continues & ~same_selection,
+            "grown": continues & same_selection & (new_days > 0),
+            "lags": continues & (F.col("seen_part") < F.col("pool_part")),
+            "periods": F.when(continues, F.col("periods")),
+        }
         return (
-            self._descriptions.join(signatures, "experiment")
-            .join(self._stores.progress(), ["experiment", "signature"], "left")
-            .withColumn("pool_part", F.lit(archive.last_part()).cast("long"))
-            .withColumn("afresh", ~continues.eqNullSafe(True) | overwrite)
-            .withColumn("periods", F.when(~F.col("afresh"), F.col("periods")))
+            self._descriptions.join(members, "experiment", "left")
+            .join(self._stores.layouts(self._stations), "experiment", "left")
+            .withColumns(marks)
+            .join(progress, ["experiment", "basis"], "left")
+            .withColumns(verdicts)
         )
 
-    def _rows_for(self, plan: DataFrame, pool: DataFrame, after: str | None = None) -> DataFrame:
-        """The pool rows in the planned stores' windows, optionally only those ``after`` a date."""
-        windows = self._windows.join(plan, "experiment")
-        if after is not None:
-            start = F.greatest("start_date", F.date_add(after, 1))
-            windows = windows.where(start <= F.col("end_date")).withColumn("start_date", start)
-        windows = materialize(windows.select("experiment", *SERIES, *DATE_RANGE, "seen_part"))
-        ranks = {"recency": recency(pool), "earlier": F.lit(None).cast("double")}
-        return within_windows(filled(pool), windows).withColumns(ranks)
+    def _windows_for(self, plan: DataFrame) -> DataFrame:
+        """The windows that the planned stores want, with how far each store has seen the pool."""
+        seen = plan.select("experiment", "seen_part", "seen_until")
+        return _windows_of(self._stations).join(seen, "experiment")
+
+    def _new_days(self, plan: DataFrame) -> DataFrame:
+        """The ends of the planned stores' windows that lie after the last day they have seen."""
+        start = F.greatest("start_date", F.date_add("seen_until", 1))
+        windows = self._windows_for(plan).withColumn("start_date", start)
+        return windows.where(F.col("start_date") <= F.col("end_date"))
+
+    def _recent_rows(self, plan: DataFrame, parts: DataFrame) -> DataFrame:
+        """The rows of some pool ``parts`` that the planned stores want and have not seen."""
+        rows = _ranked_rows(parts, self._windows_for(plan))
+        return rows.where(F.col("part") > F.col("seen_part"))
+
+    def _periods_holding(self, windows: DataFrame, plan: DataFrame) -> DataFrame:
+        """The ``PERIOD`` of each stored row in some windows. Periods beyond them are not read."""
+        windows = materialize(windows)
+        spans = windows.groupBy("experiment", "variable").agg(*envelope())
+        periods = (
+            plan.select("experiment", "months", F.inline("periods"))
+            .join(spans, ["experiment", "variable"])
+            .where(F.col("period") <= F.col("end_date"))
+            .where(F.add_months("period", F.col("months")) > F.col("start_date"))
+        )
+        stored = around(self._stores.read_periods(periods), windows)
+        return _inside(stored, windows).select(*PERIOD)
 
     def _held_in(self, plan: DataFrame, touched: DataFrame) -> DataFrame:
         """The planned stores' rows in the ``touched`` periods, with their ``earlier`` value."""
         periods = plan.select("experiment", F.inline("periods")).join(touched, PERIOD, "left_semi")
-        held = self._stores.read_periods(periods)
-        return held.withColumn("earlier", F.col("value")).select(*_RANKED)
+        return self._stores.read_periods(periods).withColumn("earlier", F.col("value"))
+
+    def _still_wanted(self, stored: DataFrame) -> DataFrame:
+        return _inside(stored, materialize(_windows_of(self._stations)))
 
-    def _write(self, manifests: DataFrame, sources: list[DataFrame]) -> None:
+    def _write(self, manifests: DataFrame, rows: DataFrame) -> None:
         stations = self._stations.join(manifests, "experiment", "left_semi")
-        rows = reduce(DataFrame.unionByName, sources)
         observations = (
             self._stores.in_lanes(rows, self._stations)
             .groupBy(*PERIOD, "lane", "station_code", "datetime")
@@ -142,10 +191,9 @@ class Publisher:
 
 def stored_station_summary(stores: Stores) -> DataFrame:
     """Per experiment and stored station: how many variables and readings, their span and sum."""
-    station = ["experiment", "station_code"]
     held = (
         stores.read(OBSERVATIONS)
-        .groupBy(*station)
+        .groupBy(*_MEMBER)
         .agg(
             F.count_distinct("variable").alias("variables"),
             F.count("*").alias("readings"),
@@ -154,40 +202,88 @@ def stored_station_summary(stores: Stores) -> DataFrame:
             positive_total().alias("value_sum"),
         )
     )
-    listed = stores.read(STATIONS).select(*station, "name", "station_type")
-    return listed.join(held, station, "left").fillna(0, ["variables", "readings", "value_sum"])
+    listed = stores.read(STATIONS).select(*_MEMBER, "name", "station_type")
+    return listed.join(held, _MEMBER, "left").fillna(0, ["variables", "readings", "value_sum"])
 
 
 def period_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
     """Per ``PERIOD`` of the stores: what the one publication since the earlier versions did to it.
 
-    It has its ``readings``, whether it was ``rewritten``, and how many readings that ``added`` and
-    ``revised``. In a store that was built afresh all count as added. Only manifests are read.
+    It has its ``readings``, whether it was ``rewritten``, and how many readings that ``added``,
+    ``revised`` and ``removed``. A period that lost all its readings is listed with none. Building a
+    store afresh removes all and adds all. Only manifests are read.
     """
-    earlier = stores.periods(earlier_versions).select(*PERIOD, F.col("build").alias("earlier"))
+    earlier = stores.periods(earlier_versions).select(
+        *PERIOD, F.col("build").alias("earlier"), F.col("readings").alias("held")
+    )
     is_new = ~F.col("build").eqNullSafe(F.col("earlier"))
-    counts = [F.when(is_new, F.col(name)).otherwise(0).alias(name) for name in ("added", "revised")]
-    both = stores.periods().join(earlier, PERIOD, "left")
-    return both.select(*PERIOD, "readings", is_new.alias("rewritten"), *counts)
+    readings = F.zeroifnull("readings")
+    added, revised = (F.zeroifnull(F.when(is_new, F.col(name))) for name in ("added", "revised"))
+    both = stores.periods().join(earlier, PERIOD, "full")
+    return both.select(
+        *PERIOD,
+        readings.alias("readings"),
+        is_new.alias("rewritten"),
+        added.alias("added"),
+        revised.alias("revised"),
+        (F.zeroifnull("held") + added - readings).alias("removed"),
+    )
 
 
 def store_changes(stores: Stores, earlier_versions: list[str]) -> DataFrame:
     """The `period_changes` of every store added up, even of an empty one."""
-    after, added, revised = (F.zeroifnull(F.sum(name)) for name in ("readings", "added", "revised"))
+    counts = ("readings", "added", "revised", "removed")
+    after, added, revised, removed = (F.zeroifnull(F.sum(name)) for name in counts)
     return (
         stores.read(MANIFEST)
         .join(period_changes(stores, earlier_versions), "experiment", "left")
         .groupBy("experiment")
         .agg(
-            (after - added).alias("readings_before"),
+            (after - added + removed).alias("readings_before"),
             after.alias("readings_after"),
             added.alias("added"),
             revised.alias("revised"),
-            (added + revised > 0).alias("changed"),
+            (added + revised + removed > 0).alias("changed"),
         )
     )
 
 
+def _windows_of(stations: DataFrame) -> DataFrame:
+    return stations.select(*_MEMBER, F.inline("windows"))
+
+
+def _ranked_rows(pool: DataFrame, windows: DataFrame) -> DataFrame:
+    """The pool rows in the stores' windows, as candidates without an ``earlier`` value."""
+    ranks = {"recency": recency(pool), "earlier": F.lit(None).cast("double")}
+    return within_windows(filled(pool), materialize(windows)).withColumns(ranks)
+
+
+def _stacked(sources: list[DataFrame]) -> DataFrame:
+    return reduce(DataFrame.union, [rows.select(*_RANKED) for rows in sources])
+
+
+def _inside(stored: DataFrame, windows: DataFrame) -> DataFrame:
+    """The stored rows that lie in a window of their own store."""
+    paired = lookup(stored, windows, _STORED_SERIES, spread_by=["datetime"])
+    return paired.where(dated_within_own_range())
+
+
+def _without_periods(plan: DataFrame, touched: DataFrame) -> DataFrame:
+    """The planned stores that need a new version, less the ``touched`` periods that it replaces."""
+
+    def is_kept(old: Column) -> Column:
+        key = F.struct(old["period"].alias("period"), old["variable"].alias("variable"))
+        return ~F.array_contains("touched", key).eqNullSafe(True)
+
+    listed = F.collect_list(F.struct("period", "variable")).alias("touched")
+    return (
+        plan.join(touched.groupBy("experiment").agg(listed), "experiment", "left")
+        .where(F.col("reselected") | F.col("touched").isNotNull())
+        .withColumn("periods", F.filter("periods", is_kept))
+        .drop("touched")
+    )
+
+
 def _descriptions(valid: DataFrame) -> DataFrame:
     """The ``requests`` and ``coverage`` of each manifest. A live request has no end."""
     requests = (

@@ -8,14 +8,16 @@ from pyspark.sql import functions as F
 
 from gaugeflow.operators.joins import lookup
 from gaugeflow.operators.readings import current_readings, number_readings
+from gaugeflow.operators.selection import select_stations
+from gaugeflow.operators.stations import latest_listing, listed_stations
 from gaugeflow.plans.ingest import ingest
 from gaugeflow.plans.publish import Publisher, period_changes, store_changes, stored_station_summary
 from gaugeflow.queries.inputs import NOW, Inputs, output_folder
-from gaugeflow.schemas import READING
+from gaugeflow.schemas import READING, STATION_ATTRIBUTES
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.stores import OBSERVATIONS, STATIONS, Stores
-from gaugeflow.vocabulary import FLOW, RAIN
+from gaugeflow.vocabulary import FLOW, FULL_INVENTORY, RAIN
 
 
 def materialize_stores(
@@ -44,7 +46,30 @@ def changed_store_periods(
     spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
 ) -> DataFrame:
     """Update the stores with new replies, and tell their readers which periods to load again."""
-    return period_changes(*_updated(Inputs(spark, data_dir), out_dir, now))
+    return period_changes(*_updated(Inputs(spark, data_dir), out_dir, now)).drop("removed")
+
+
+def follow_catalog_changes(
+    spark: SparkSession, data_dir: str, *, out_dir: str | None = None, now: datetime = NOW
+) -> DataFrame:
+    """Move the stores from the catalog in use to the latest full inventory, period by period.
+
+    Stations that joined an experiment bring their readings and those that left take theirs away.
+    A station that was only renamed, or moved within a selection, rewrites no period.
+    """
+    inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "stores")
+    stores, valid = Stores(spark, f"{folder}/stores"), inputs.valid_requests(now, folder)
+    archive = Archive(spark, folder, base_pool=inputs.pool_path)
+
+    def publish(catalog: DataFrame) -> None:
+        demand = materialize(select_stations(valid, catalog, inputs.geography))
+        Publisher(stores, valid, demand, catalog).publish(archive, now)
+
+    publish(inputs.stations)
+    before = stores.current_versions()
+    latest = latest_listing(inputs.snapshots.where(F.col("inventory_kind") == FULL_INVENTORY))
+    publish(materialize(listed_stations(latest).select("station_code", *STATION_ATTRIBUTES)))
+    return period_changes(stores, before)
 
 
 def open_store(

@@ -54,15 +54,18 @@ _REQUEST = struct(
 _COVERAGE = struct(start_date=DATE, end_date=DATE, variables=_LABELS, selectors=_LABELS, grid=TEXT)
 # ``added`` and ``revised`` compare a period with the one that it replaced.
 _PERIOD = struct(period=DATE, variable=TEXT, build=TEXT, readings=LONG, added=LONG, revised=LONG)
+_WINDOW = struct(variable=TEXT, start_date=DATE, end_date=DATE)
 _OWNER = struct(experiment=TEXT)
 _SCHEMAS = {
-    STATIONS: struct(_OWNER, schemas.STATIONS),
+    # ``windows`` are the dates that a version holds of each of the station's series.
+    STATIONS: struct(_OWNER, schemas.STATIONS, windows=ArrayType(_WINDOW)),
     # ``recency`` lets later pool rows be merged in without the earlier ones.
     OBSERVATIONS: struct(_OWNER, schemas.OBSERVATIONS, period=DATE, recency=LONG, change_kind=TEXT),
     MANIFEST: struct(
         _OWNER,
         requests=ArrayType(_REQUEST),
         coverage=_COVERAGE,
+        basis=LONG,
         signature=LONG,
         pool_part=LONG,
         build=TEXT,
@@ -73,6 +76,7 @@ _SCHEMAS = {
 _CHECKS = struct(_OWNER, build=TEXT, seen_part=LONG, seen_until=DATE)
 MANIFEST_REQUEST = _REQUEST.names
 MANIFEST_COVERAGE = _COVERAGE.names
+STATION_WINDOW = _WINDOW.names
 
 
 @dataclass(frozen=True)
@@ -127,14 +131,16 @@ class Stores:
         return self._load(OBSERVATIONS, [f"{self.root}/{folder}" for (folder,) in folders])
 
     def progress(self) -> DataFrame:
-        """Each store's ``build``, ``signature`` and ``periods``, and how much pool it has seen.
+        """Each store's ``build`` and ``periods``, and what they were made from.
 
-        That is up to the pool's part ``seen_part``, for the dates up to ``seen_until``.
+        ``basis`` identifies the pool and the periods' length, ``signature`` the requests and
+        stations. The pool was seen up to its part ``seen_part``, for dates up to ``seen_until``.
         """
         checked = self.read(MANIFEST).join(self._checks().read(), ["experiment", "build"], "left")
         return checked.select(
             "experiment",
             "build",
+            "basis",
             "signature",
             "periods",
             F.coalesce("seen_part", "pool_part").alias("seen_part"),
@@ -172,7 +178,7 @@ class Stores:
         version = self.current_versions(experiment)
         if not version:
             raise FileNotFoundError(f"There is no store at {self.path(experiment)}")
-        stations = self.read(STATIONS, version).drop("experiment")
+        stations = self.read(STATIONS, version).select(*schemas.STATIONS.names)
         stations = stations.orderBy("station_code") if ordered else stations
         if table == STATIONS:
             return stations
@@ -198,7 +204,7 @@ class Stores:
         manifest = {"experiment": experiment, "built_at": built_at}
         owner = {"experiment": F.lit(experiment)}
         marks = {"recency": F.lit(None).cast(LONG), "change_kind": F.lit(INSERTED)}
-        stations = stations.withColumns(owner)
+        stations = stations.withColumns(owner | {"windows": F.lit(None).cast(ArrayType(_WINDOW))})
         self.write_all(
             literal_table(self.spark, _SCHEMAS[MANIFEST], [manifest]),
             stations,
@@ -206,11 +212,11 @@ class Stores:
         )
         return self.path(experiment)
 
-    def with_periods(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
-        """Add each reading's ``period``, and the ``lane`` that all its station's rows share there.
+    def layouts(self, stations: DataFrame) -> DataFrame:
+        """The ``months`` of each experiment's periods, and the number of ``lanes`` in one.
 
-        Both follow from a count of each experiment's ``stations``, so the readings need not be
-        computed a second time to sample them.
+        Both follow from a count of its ``stations``, so the readings need not be computed a second
+        time to sample them.
         """
 
         def lanes_for(months: Column | int) -> Column:
@@ -220,9 +226,13 @@ class Stores:
         per_day = F.sum(F.when(is_telemetric, _TELEMETRIC_READINGS_PER_DAY).otherwise(1))
         fitting = [F.when(lanes_for(months) == 1, months) for months in _LONGER_PERIODS]
         length = F.coalesce(F.lit(self.period_months), *fitting, F.lit(1))
-        layouts = stations.groupBy("experiment").agg(
+        return stations.groupBy("experiment").agg(
             length.alias("months"), lanes_for(length).alias("lanes")
         )
+
+    def with_periods(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
+        """Add each reading's ``period``, and the ``lane`` that its station's rows share there."""
+        layouts = self.layouts(stations)
         laid_out = lookup(readings, layouts, ["experiment"], "left", spread_by=READING)
         place = {
             "period": period_of(F.coalesce("months", F.lit(self.period_months or 1))),
@@ -237,8 +247,8 @@ class Stores:
     def write_all(self, manifests: DataFrame, stations: DataFrame, observations: DataFrame) -> None:
         """Give every experiment in ``manifests`` a new version, with one job per table.
 
-        The ``observations`` must be `in_lanes`. Of the ``periods`` that a manifest comes with, it
-        keeps those for which there are no new observations.
+        The ``observations`` must be `in_lanes`. The ``periods`` that a manifest comes with are
+        those that it keeps from earlier builds, and no observation may fall in them.
         """
         numbers = [re.search(r"=(\d+)-\w+$", folder)[1] for folder in self.current_versions()]
         version = unique_name(max(map(int, numbers), default=0) + 1)
@@ -251,13 +261,6 @@ class Stores:
 
     def _with_periods_of(self, version: str, manifests: DataFrame) -> DataFrame:
         """Enter the periods just written, which are counted from one narrow column."""
-
-        def is_kept(old: Column) -> Column:
-            def replaces(new: Column) -> Column:
-                return (new["period"] == old["period"]) & (new["variable"] == old["variable"])
-
-            return ~F.exists("written", replaces)
-
         stores = f"{self.root}/experiment={self.only or '*'}"
         folders = glob(self.spark, f"{stores}/version={version}/table={OBSERVATIONS}")
         written = (
@@ -272,7 +275,7 @@ class Stores:
             .groupBy("experiment")
             .agg(F.collect_list(F.struct(*_PERIOD.names)).alias("written"))
         )
-        periods = F.sort_array(F.concat(F.filter("periods", is_kept), "written"))
+        periods = F.sort_array(F.concat("periods", "written"))
         return (
             manifests.join(written, "experiment", "left")
             .withColumns({name: F.coalesce(name, F.array()) for name in ("periods", "written")})

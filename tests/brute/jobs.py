@@ -190,10 +190,10 @@ def union_stations(net):
     return [(*key, *record) for key, record in chosen.items()]
 
 
-def _stored(net, pool):
+def _stored(net, pool, demand=None):
     return {
         (r.experiment, s.station_code, r.variable, when): value
-        for r, s in net.demand
+        for r, s in (net.demand if demand is None else demand)
         for when, value in _within(pool[s.station_code, r.variable], *r[3:5]).items()
     }
 
@@ -230,21 +230,43 @@ def update_stale_stores(net):
         yield name, len(old), len(new), added, revised, added + revised > 0
 
 
-def changed_store_periods(net):
+def _period_months(demand):
     per_day = Counter()
-    for name, s in {(r.experiment, s) for r, s in net.demand}:
+    for name, s in {(r.experiment, s) for r, s in demand}:
         per_day[name] += 48 if s.station_type == "telemetric" else 1
+    return {
+        name: next((n for n in (12, 6, 3) if rows * 31 * n <= 8_000_000), 1)
+        for name, rows in per_day.items()
+    }
+
 
-    def period_of(name, code, variable, when):
-        months = next((n for n in (12, 6, 3) if per_day[name] * 31 * n <= 8_000_000), 1)
-        return name, date(when.year, when.month - (when.month - 1) % months, 1), variable
+def _by_period(stored, months):
+    periods = defaultdict(set)
+    for key in stored:
+        name, _, variable, when = key
+        first_day = date(when.year, when.month - (when.month - 1) % months[name], 1)
+        periods[name, first_day, variable].add(key)
+    return periods
 
+
+def follow_catalog_changes(net):
+    catalog = {s.station_code: s for s in net.latest_snapshot("full")}.values()
+    demand = [(r, s) for r in net.requests for s in net.selected(r, catalog)]
+    pool, old_months, new_months = net.pool(), _period_months(net.demand), _period_months(demand)
+    before = _by_period(_stored(net, pool), old_months)
+    after = _by_period(_stored(net, pool, demand), new_months)
+    for period in {*before, *after}:
+        old, new = before[period], after[period]
+        kept = len(old & new) if old_months.get(period[0]) == new_months.get(period[0]) else 0
+        added, removed = len(new) - kept, len(old) - kept
+        yield *period, len(new), added + removed > 0, added, 0, removed
+
+
+def changed_store_periods(net):
+    months = _period_months(net.demand)
     before, after = _stored(net, net.pool()), _stored(net, net.merge_replies(net.pool()))
-    touched = {period_of(*key) for key in _stored(net, net.merge_replies(defaultdict(dict)))}
-    periods = defaultdict(list)
-    for key in after:
-        periods[period_of(*key)].append(key)
-    for period, keys in periods.items():
+    touched = _by_period(_stored(net, net.merge_replies(defaultdict(dict))), months)
+    for period, keys in _by_period(after, months).items():
         added = sum(key not in before for key in keys)
         revised = sum(key in before and _differs(before[key], after[key]) for key in keys)
         yield *period, len(keys), period in touched, added, revised

@@ -9,10 +9,10 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 
-from gaugeflow import Archive, Geography, Request, Stores, schemas
+from gaugeflow import Archive, Codes, Geography, Request, Stores, schemas
 from gaugeflow.operators.selection import select_stations
 from gaugeflow.plans.intake import admit_requests, request_table
-from gaugeflow.plans.publish import Publisher, store_changes
+from gaugeflow.plans.publish import Publisher, period_changes, store_changes
 from gaugeflow.sources import stores as stores_module
 from gaugeflow.sources.file_facts import fingerprint
 from gaugeflow.sources.scratch import materialize
@@ -40,12 +40,16 @@ HISTORY = [
 ]
 
 
+def resolve(spark, catalog, **requests):
+    nowhere, stations = Geography.of(spark), stations_of(spark, catalog)
+    valid = admit_requests(request_table(spark, "trial", requests), nowhere, TODAY)
+    return valid, materialize(select_stations(valid, stations, nowhere)), stations
+
+
 @pytest.fixture(scope="module")
 def resolved(spark):
     requests = {name: Request(start=date(2020, 1, 1), variable=name) for name in ("chuva", "vazao")}
-    nowhere, stations = Geography.of(spark), stations_of(spark, [station("A")])
-    valid = admit_requests(request_table(spark, "trial", requests), nowhere, TODAY)
-    return valid, materialize(select_stations(valid, stations, nowhere)), stations
+    return resolve(spark, [station("A")], **requests)
 
 
 @pytest.fixture
@@ -110,6 +114,55 @@ def test_updates_count_their_changes_and_add_up_to_a_fresh_build(spark, tmp_path
     assert_rows(stores.open("trial", "observations"), updated)
 
 
+def test_stations_that_join_or_leave_rewrite_only_their_own_periods(spark, tmp_path, stores):
+    def publish(*catalog):
+        before = stores.current_versions()
+        resolved = resolve(spark, catalog, rain=Request(start=date(2020, 1, 1)))
+        assert Publisher(stores, *resolved).publish(archive, NOW) == 1
+        changes = period_changes(stores, before).where("rewritten")
+        return rows_of(changes.selectExpr("year(period)", "readings", "added", "removed"))
+
+    years = {"A": (2020, 2021, 2023), "B": (2021, 2022), "C": (2023,)}
+    rows = [reading(datetime(year, 5, 1), 1.0, code=code) for code in years for year in years[code]]
+    archive = Archive(spark, tmp_path)
+    archive.add_readings(pool_of(spark, rows))
+    publish(station("A"), station("B"))
+    rewritten = publish(station("A"), station("C"))
+    assert rewritten == [(2021, 1, 0, 1), (2022, 0, 0, 1), (2023, 2, 1, 0)]
+    expected = pool_of(spark, rows).where("station_code != 'B'").select(*schemas.OBSERVATIONS.names)
+    assert_rows(stores.open("trial", "observations"), expected)
+
+    for file in tmp_path.glob("**/variable=*/*.parquet"):
+        wreck_row_groups(file)
+    assert publish(station("A", name="Renamed"), station("C")) == []
+    assert rows_of(stores.open("trial", "stations"), "name") == [("C",), ("Renamed",)]
+
+
+def test_an_edited_request_and_new_readings_are_taken_in_together(spark, tmp_path, stores):
+    def publish(**requests):
+        return Publisher(stores, *resolve(spark, [station("A")], **requests)).publish(archive, NOW)
+
+    archive, flow = Archive(spark, tmp_path), Request(start=date(2023, 1, 1), variable="vazao")
+    archive.add_readings(pool_of(spark, HISTORY))
+    publish(flow=flow, rain=Request(start=date(2021, 4, 1)))
+    before = stores.current_versions()
+
+    # Revisions of a reading that is gained, of one that is dropped and of one that stays.
+    revisions = [HISTORY[place] | {"seq": 6, "value": 2.0} for place in (0, 10, 12)]
+    archive.add_readings(pool_of(spark, revisions))
+    early = Request(start=date(2021, 3, 31), end=date(2022, 6, 29))
+    assert publish(flow=flow, early=early, late=Request(start=date(2022, 7, 1))) == 1
+    rewritten = [f"period={year}-01-01/variable=chuva" for year in (2021, 2022)]
+    assert periods_in(*stores.current_versions()) == rewritten
+    assert rows_of(store_changes(stores, before)) == [("trial", 15, 15, 1, 1, True)]
+    kept = [*HISTORY[2:10:2], HISTORY[14], *HISTORY[16:], revisions[0], revisions[2]]
+    expected = pool_of(spark, kept).select(*schemas.OBSERVATIONS.names)
+    assert_rows(stores.open("trial", "observations"), expected)
+
+    assert publish(rain=Request(start=date(2021, 1, 1), selection=Codes(["unknown"]))) == 1
+    assert all(table.isEmpty() for table in stores.open("trial").values())
+
+
 def test_a_store_is_rebuilt_when_a_later_file_of_the_pool_changes(
     spark, tmp_path, stores, resolved
 ):
