@@ -24,6 +24,7 @@ from gaugeflow.sources.stores import (
     MANIFEST_REQUEST,
     OBSERVATIONS,
     PERIOD,
+    SEEN,
     STATION_WINDOW,
     STATIONS,
     Stores,
@@ -42,8 +43,9 @@ class Publisher:
     A store remembers which parts of the pool it has seen, and which dates it holds of each series.
     An update merges in the rows that it has not seen, drops those that are no longer wanted, and
     rewrites only the periods that these fall in. So a new reading, a station that joins or leaves,
-    and an edited request all cost what they change. A store is built afresh only if the files of
-    the pool's base or the length of its periods have changed.
+    and an edited request all cost what they change. So does a file that is added to the pool's
+    base. A store is built afresh only if the base has changed in any other way, or if the store's
+    size calls for periods of another length.
     """
 
     def __init__(
@@ -60,14 +62,21 @@ class Publisher:
     def publish(self, archive: Archive, now: datetime, *, overwrite: bool = False) -> int:
         """Write the stores that are missing or stale, or build all afresh; return how many."""
         plan = materialize(self._plan(archive, overwrite))
-        afresh, reselected, grown, oldest_part = plan.agg(
+        afresh, reselected, grown, oldest_part, oldest_time = plan.agg(
             *map(F.count_if, ("afresh", "reselected", "grown")),
             F.min(F.when(F.col("lags"), F.col("seen_part"))),
+            F.min(F.when(F.col("lacks_files"), F.col("seen_time"))),
         ).first()
 
         unseen = []
         if oldest_part is not None:
-            unseen.append(self._recent_rows(plan.where("lags"), archive.pool_after(oldest_part)))
+            windows = self._windows_for(plan.where("lags"))
+            recent = _ranked_rows(archive.pool_after(oldest_part), windows)
+            unseen.append(recent.where(F.col("part") > F.col("seen_part")))
+        if oldest_time is not None:
+            windows = self._windows_for(plan.where("lacks_files"))
+            recent = _ranked_rows(archive.base_after(oldest_time), windows)
+            unseen.append(recent.where(F.col("file_time") > F.col("seen_time")))
         if grown:
             unseen.append(_ranked_rows(archive.pool(), self._new_days(plan.where("grown"))))
         if reselected:
@@ -98,7 +107,7 @@ class Publisher:
         if sources:
             self._write(stale.withColumn("built_at", moment(now)), _stacked(sources))
         if unseen:
-            seen = {"seen_part": F.col("pool_part"), "seen_until": F.col("coverage.end_date")}
+            seen = {name: F.col(planned) for name, planned in SEEN.items()}
             current = plan.join(stale, "experiment", "left_anti")
             self._stores.note_progress(current.withColumns(seen))
         return afresh + updated
@@ -107,19 +116,26 @@ class Publisher:
         """Each store's next manifest, its progress, and the ways in which it is behind.
 
         Either it must be built ``afresh``. Or else it may be ``reselected``, with other requests or
-        stations; a live one may have ``grown`` by some days; and it ``lags`` behind new pool parts.
+        stations, and a live one may have ``grown`` by some days. It ``lags`` behind new parts of
+        the pool, and ``lacks_files`` that were added to its base.
         """
         row_hash = F.xxhash64(F.to_json(F.struct("*"))).alias("hash")
         inputs = (self._stations.drop("windows"), self._selected)
         hashes = reduce(DataFrame.union, [rows.select("experiment", row_hash) for rows in inputs])
         members = hashes.groupBy("experiment").agg(F.bit_xor("hash").alias("members"))
+        progress = self._stores.progress().withColumnRenamed("signature", "seen_signature")
+        base = archive.base_history(progress.agg(F.collect_set("seen_time")).first()[0])
+        base_marks = F.map_from_arrays(F.lit(list(base.marks)), F.lit(list(base.marks.values())))
         marks = {
             "basis": F.xxhash64(F.lit(archive.identity()), "months"),
             "signature": F.xxhash64(F.to_json("requests"), "members"),
             "pool_part": F.lit(archive.last_part()).cast("long"),
+            "base_time": F.lit(base.latest).cast("long"),
+            "base_mark": F.lit(base.marks[base.latest]).cast("long"),
         }
-        progress = self._stores.progress().withColumnRenamed("signature", "seen_signature")
-        continues = (F.col("seen_part") <= F.col("pool_part")).eqNullSafe(True) & (not overwrite)
+        same_files = base_marks.cast("map<long, long>")[F.col("seen_time")] == F.col("seen_mark")
+        same_pool = same_files & (F.col("seen_part") <= F.col("pool_part"))
+        continues = same_pool.eqNullSafe(True) & (not overwrite)
         new_days = F.datediff("coverage.end_date", "seen_until")
         same_selection = (F.col("signature") == F.col("seen_signature")) & (new_days >= 0)
         verdicts = {
@@ -127,6 +143,7 @@ class Publisher:
             "reselected": continues & ~same_selection,
             "grown": continues & same_selection & (new_days > 0),
             "lags": continues & (F.col("seen_part") < F.col("pool_part")),
+            "lacks_files": continues & (F.col("seen_time") < F.col("base_time")),
             "periods": F.when(continues, F.col("periods")),
         }
         return (
@@ -139,7 +156,7 @@ class Publisher:
 
     def _windows_for(self, plan: DataFrame) -> DataFrame:
         """The windows that the planned stores want, with how far each store has seen the pool."""
-        seen = plan.select("experiment", "seen_part", "seen_until")
+        seen = plan.select("experiment", *SEEN)
         return _windows_of(self._stations).join(seen, "experiment")
 
     def _new_days(self, plan: DataFrame) -> DataFrame:
@@ -148,11 +165,6 @@ class Publisher:
         windows = self._windows_for(plan).withColumn("start_date", start)
         return windows.where(F.col("start_date") <= F.col("end_date"))
 
-    def _recent_rows(self, plan: DataFrame, parts: DataFrame) -> DataFrame:
-        """The rows of some pool ``parts`` that the planned stores want and have not seen."""
-        rows = _ranked_rows(parts, self._windows_for(plan))
-        return rows.where(F.col("part") > F.col("seen_part"))
-
     def _periods_holding(self, windows: DataFrame, plan: DataFrame) -> DataFrame:
         """The ``PERIOD`` of each stored row in some windows. Periods beyond them are not read."""
         windows = materialize(windows)

@@ -1,5 +1,7 @@
 """Everything collected so far: the pool of readings, the fetch log and the raw replies."""
 
+from collections.abc import Iterable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -22,7 +24,7 @@ from gaugeflow.schemas import (
     TEXT,
     struct,
 )
-from gaugeflow.sources.file_facts import fingerprint, footer_maximum
+from gaugeflow.sources.file_facts import FileHistory, file_history, fingerprint, footer_maximum
 from gaugeflow.sources.folders import PartedTable
 from gaugeflow.sources.scratch import materialize
 
@@ -55,9 +57,10 @@ _REPLY_LAYOUT = {"options": {"parquet.block.size": 1 << 20}}
 class Archive:
     """Append-only tables in one folder, shared by all experiments and written by one at a time.
 
-    A pool and log that no longer grow can be given as a base. They are read in place and never
+    A pool and log that others write can be given as a base. They are read in place and never
     copied or changed, so a run writes only what it fetched. Give a large base by its Parquet path
-    rather than as a frame, since only then can footers stand in for its rows.
+    rather than as a frame, since only then can footers stand in for its rows, and can files that
+    are added to the pool be told from the others.
     """
 
     def __init__(
@@ -77,6 +80,7 @@ class Archive:
         self._adopted_ranges = PartedTable(spark, f"{folder}/adopted/ranges", CHECKED_RANGES)
         self._bases = [base for base in (base_pool, base_log) if base is not None]
         self._base_pool = _as_frame(spark, base_pool, POOL)
+        self._base_has_files = base_pool is not None and not isinstance(base_pool, DataFrame)
         self._base_log = _as_frame(spark, base_log, FETCH_LOG)
 
     def pool(self) -> DataFrame:
@@ -104,12 +108,24 @@ class Archive:
         return max((part.number for part in self.readings.live_parts()), default=-1)
 
     def identity(self) -> str:
-        """Tells this pool, however far it has grown, from one in another place or on another base.
+        """Tells this pool, however far it has grown, from one in another place.
 
-        A base in which any file has changed is another base.
+        A base that was given as a frame is part of it. One given by path has a `base_history`.
         """
-        base = None if self._base_pool is None else fingerprint(self._base_pool)
-        return f"{self.folder} on {base}"
+        is_frame = self._base_pool is not None and not self._base_has_files
+        return f"{self.folder} on {fingerprint(self._base_pool) if is_frame else None}"
+
+    def base_history(self, times: Iterable[int]) -> FileHistory:
+        """The `file_history` of a base pool that was given by path; else that of no files."""
+        if not self._base_has_files:
+            return FileHistory(0, {0: 0})
+        return file_history(self._base_pool, times)
+
+    def base_after(self, time: int) -> DataFrame:
+        """The rows of the base pool's later files, with their ``file_time``. No other is opened."""
+        file_time = F.unix_micros("_metadata.file_modification_time")
+        marks = {"appended": F.lit(False), "file_time": file_time}
+        return self._base_pool.where(file_time > time).withColumns(marks)
 
     def log(self, origin: str | None = None) -> DataFrame:
         """The fetch log rows of one origin, or all. Those of the base count as delivered."""

@@ -2,7 +2,8 @@
 
 import logging
 import re
-from collections.abc import Sequence
+from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from py4j.protocol import Py4JJavaError
@@ -17,6 +18,14 @@ _FROM_FOOTERS = {
     "spark.sql.sources.useV1SourceList": "",
     "spark.sql.parquet.aggregatePushdown": "true",
 }
+_END_OF_TIME = (1 << 63) - 1
+
+
+class FileHistory(NamedTuple):
+    """When a table's ``latest`` file was written, and ``marks`` of its files up to some times."""
+
+    latest: int
+    marks: dict[int, int]
 
 
 def fingerprint(table: DataFrame) -> int:
@@ -24,11 +33,27 @@ def fingerprint(table: DataFrame) -> int:
 
     It sums a hash of every file's path, size and time. A table without files is known by its rows.
     """
-    paths = [re.sub(r"[\\*?[\]{}]", r"\\\g<0>", unquote(file)) for file in table.inputFiles()]
-    if paths:
-        reader = table.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
-        table = reader.load(paths).select("path", "length", "modificationTime")
-    return int(table.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0] or 0)
+    files = _files_of(table)
+    facts = table if files is None else files
+    return int(facts.agg(F.sum(F.xxhash64("*").cast("decimal(38)"))).first()[0] or 0)
+
+
+def file_history(table: DataFrame, times: Iterable[int]) -> FileHistory:
+    """Mark the files written by each of some ``times``, in microseconds, and by the latest one.
+
+    A time's mark stays the same while the table only gains newer files. It changes when an earlier
+    file is removed or written again, or a file arrives with an earlier time. A reader thus needs
+    two numbers, rather than a list of files, to tell whether it has only new files to read.
+    """
+    files, marks, latest = _files_of(table), dict.fromkeys([*times, _END_OF_TIME], 0), 0
+    if files is not None:
+        written, until = F.unix_micros("modificationTime"), F.explode(F.lit(list(marks)))
+        earlier = files.withColumn("until", until).where(written <= F.col("until"))
+        mark = F.bit_xor(F.xxhash64(*files.columns))
+        for time, value, newest in earlier.groupBy("until").agg(mark, F.max(written)).collect():
+            marks[time], latest = value, max(latest, newest)
+    marks[latest] = marks.pop(_END_OF_TIME)
+    return FileHistory(latest, marks)
 
 
 def footer_maximum(spark: SparkSession, paths: Sequence[str], column: str) -> int | None:
@@ -51,6 +76,15 @@ def footer_maximum(spark: SparkSession, paths: Sequence[str], column: str) -> in
         return maximum(spark)
 
 
+def _files_of(table: DataFrame) -> DataFrame | None:
+    """The path, size and time of each of a table's files, if it has any."""
+    paths = [re.sub(r"[\\*?[\]{}]", r"\\\g<0>", unquote(file)) for file in table.inputFiles()]
+    if not paths:
+        return None
+    reader = table.sparkSession.read.format("binaryFile").option("recursiveFileLookup", True)
+    return reader.load(paths).select("path", "length", "modificationTime")
+
+
 def _session_with(spark: SparkSession, settings: dict[str, str]) -> SparkSession:
     """A second session on the same file systems, so that the caller's settings stay untouched."""
     session = spark.newSession()

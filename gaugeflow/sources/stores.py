@@ -68,12 +68,23 @@ _SCHEMAS = {
         basis=LONG,
         signature=LONG,
         pool_part=LONG,
+        base_time=LONG,
+        base_mark=LONG,
         build=TEXT,
         built_at=TIMESTAMP,
         periods=ArrayType(_PERIOD),
     ),
 }
-_CHECKS = struct(_OWNER, build=TEXT, seen_part=LONG, seen_until=DATE)
+_CHECKS = struct(
+    _OWNER, build=TEXT, seen_part=LONG, seen_time=LONG, seen_mark=LONG, seen_until=DATE
+)
+# The fields of a store's progress, and those of a manifest that they start from.
+SEEN = {
+    "seen_part": "pool_part",
+    "seen_time": "base_time",
+    "seen_mark": "base_mark",
+    "seen_until": "coverage.end_date",
+}
 MANIFEST_REQUEST = _REQUEST.names
 MANIFEST_COVERAGE = _COVERAGE.names
 STATION_WINDOW = _WINDOW.names
@@ -134,7 +145,8 @@ class Stores:
         """Each store's ``build`` and ``periods``, and what they were made from.
 
         ``basis`` identifies the pool and the periods' length, ``signature`` the requests and
-        stations. The pool was seen up to its part ``seen_part``, for dates up to ``seen_until``.
+        stations. For the dates up to ``seen_until``, the pool was seen up to part ``seen_part``,
+        and its base up to the files of ``seen_time``, which then had the mark ``seen_mark``.
         """
         checked = self.read(MANIFEST).join(self._checks().read(), ["experiment", "build"], "left")
         return checked.select(
@@ -143,8 +155,7 @@ class Stores:
             "basis",
             "signature",
             "periods",
-            F.coalesce("seen_part", "pool_part").alias("seen_part"),
-            F.coalesce("seen_until", "coverage.end_date").alias("seen_until"),
+            *[F.coalesce(seen, built).alias(seen) for seen, built in SEEN.items()],
         )
 
     def note_progress(self, checked: DataFrame) -> None:

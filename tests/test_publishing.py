@@ -1,5 +1,6 @@
 """Stores that are updated period by period, and that notice any change to the pool's files."""
 
+import os
 from dataclasses import replace
 from datetime import date, datetime
 from pathlib import Path
@@ -14,7 +15,7 @@ from gaugeflow.operators.selection import select_stations
 from gaugeflow.plans.intake import admit_requests, request_table
 from gaugeflow.plans.publish import Publisher, period_changes, store_changes
 from gaugeflow.sources import stores as stores_module
-from gaugeflow.sources.file_facts import fingerprint
+from gaugeflow.sources.file_facts import file_history, fingerprint
 from gaugeflow.sources.scratch import materialize
 from tests.helpers import (
     NAN,
@@ -178,6 +179,39 @@ def test_a_store_is_rebuilt_when_a_later_file_of_the_pool_changes(
     assert publish() == (1, 7)
 
 
+def test_a_file_added_to_the_pool_is_the_only_one_read(spark, tmp_path, stores, resolved):
+    def publish_with(second, rows):
+        """Add a file and publish. It is then damaged, but keeps its size and time."""
+        file = tmp_path / f"base/{second}.parquet"
+        write_pool_file(file, rows)
+        os.utime(file, (second, second))
+        written = publisher.publish(Archive(spark, tmp_path, base_pool=str(file.parent)), NOW)
+        file.write_bytes(bytes(file.stat().st_size))
+        os.utime(file, (second, second))
+        return written
+
+    publisher, revision = Publisher(stores, *resolved), HISTORY[0] | {"seq": 6, "value": 2.0}
+    assert publish_with(100, HISTORY) == 1
+    assert publish_with(200, [HISTORY[0] | {"station_code": "elsewhere"}]) == 0
+    assert publish_with(300, [revision]) == 1
+    assert periods_in(*stores.current_versions()) == ["period=2021-01-01/variable=chuva"]
+    expected = pool_of(spark, [revision, *HISTORY[1:]]).select(*schemas.OBSERVATIONS.names)
+    assert_rows(stores.open("trial", "observations"), expected)
+
+
+def test_only_later_files_leave_the_mark_of_a_time_as_it_was(spark, tmp_path):
+    def mark_after_writing(name, second):
+        write_pool_file(tmp_path / name, HISTORY)
+        os.utime(tmp_path / name, (second, second))
+        pool = spark.read.schema(schemas.POOL).parquet(str(tmp_path))
+        return file_history(pool, [200_000_000]).marks[200_000_000]
+
+    first = mark_after_writing("a.parquet", 200)
+    assert mark_after_writing("later.parquet", 300) == first
+    backdated = mark_after_writing("backdated.parquet", 200)
+    assert len({first, backdated, mark_after_writing("a.parquet", 400)}) == 3
+
+
 def test_a_fingerprint_follows_every_file_whatever_its_name(spark, tmp_path):
     def current():
         reader = spark.read.schema(schemas.POOL).option("recursiveFileLookup", True)
