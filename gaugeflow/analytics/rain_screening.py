@@ -1,9 +1,8 @@
 """Check each gauge's daily rain against the nearest gauges that reported on the same day.
 
 Gauges come and go, so every day has its own neighbours, but a search per day would mostly repeat
-itself. Each gauge therefore gets a shortlist per month, of the nearest gauges with any total in it.
-A day is settled if enough of those have it, or if the shortlist holds every gauge in reach. Only
-the other days get a search of their own.
+itself. One search per month therefore finds the neighbours of all its days, and their totals
+travel in lists of a month.
 """
 
 from dataclasses import dataclass
@@ -12,13 +11,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics.rain import settled
+from gaugeflow.functions.aggregates import bit_set
 from gaugeflow.functions.sphere import has_position
-from gaugeflow.functions.times import month_of
-from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.nearest import nearest_stations
-from gaugeflow.operators.readings import daily_rain
+from gaugeflow.operators.joins import bounded_task_count
+from gaugeflow.operators.months import by_day_of_month, with_nearby_totals
+from gaugeflow.operators.nearest import nearest_on_occasions
+from gaugeflow.operators.readings import daily_rain_by_month
 from gaugeflow.schemas import POSITION
-from gaugeflow.sources.scratch import materialize, materialize_apart
+from gaugeflow.sources.scratch import materialize
 
 UNCHECKED = "unchecked"
 TOO_WET = "too_wet"
@@ -40,7 +40,7 @@ class NeighbourRule:
         min_neighbours: With fewer, a total stays unchecked.
         factor: A total and its neighbours' median may be this many times each other...
         allowance_mm: ...and this much more.
-        shortlist: How many gauges a month's shortlist holds. This changes no result.
+        shortlist: How many of a month's nearest gauges are tried first. This changes no result.
     """
 
     radius_km: float = 100.0
@@ -60,73 +60,44 @@ def check_against_neighbours(
     Suspect totals still serve as neighbours, so no verdict depends on another.
     """
     months = materialize(_gauge_months(pool, stations))
-    days = _by_day(_with_shortlists(months, rule), rule)
-    doubtful, sure = materialize_apart(days, "is_doubtful")
-    checked = days.drop("is_doubtful").limit(0) if sure is None else sure
-    if doubtful is not None:
-        checked = checked.unionByName(_searched_by_day(doubtful, months, rule))
-    return _judged(checked, rule)
+    placed = months.where(has_position())
+    links = nearest_on_occasions(
+        placed,
+        placed,
+        rule.neighbours + 1,
+        within=["month"],
+        max_distance_m=1000 * rule.radius_km,
+        shortlist=rule.shortlist,
+    ).where(F.col("neighbour_code") != F.col("station_code"))
+    own = months.select("station_code", "month", "totals")
+    compared = with_nearby_totals(own, links, placed, bounded_task_count(pool))
+    return _judged(_by_day(compared, rule), rule)
 
 
 def _gauge_months(pool: DataFrame, stations: DataFrame) -> DataFrame:
-    """Per gauge and ``month``: its position, and its ``totals`` as a list of 31 with gaps."""
-    total = F.rint(settled("rain_mm") * _PER_MM).alias("total")
-    on_each_day = [F.max(F.when(F.col("day") == day, F.col("total"))) for day in range(1, 32)]
-    month, day = month_of("reading_date").alias("month"), F.day("reading_date").alias("day")
+    """Per gauge and ``month``: its position, its ``totals``, and their days as ``occasions``."""
+    total = F.rint(settled("rain_mm") * _PER_MM)
     return (
-        daily_rain(pool)
-        .select("station_code", month, day, total)
+        daily_rain_by_month(pool)
+        .withColumns({"day": F.day("reading_date"), "total": total})
         .groupBy("station_code", "month")
-        .agg(F.array(*on_each_day).alias("totals"))
+        .agg(by_day_of_month("total").alias("totals"), bit_set(F.col("day")).alias("occasions"))
         .join(stations.select("station_code", *POSITION), "station_code", "left")
     )
 
 
-def _with_shortlists(months: DataFrame, rule: NeighbourRule) -> DataFrame:
-    placed = months.where(has_position())
-    lists = _nearest_others(placed, placed, "month", "totals", rule.shortlist, rule)
-    return months.join(lists, ["station_code", "month"], "left")
-
-
 def _by_day(months: DataFrame, rule: NeighbourRule) -> DataFrame:
-    """Each day's ``total`` with those ``nearby``, and whether the shortlist may have missed any."""
-    on_the_day = F.transform("nearby", lambda totals: totals[F.col("index")])
-    nearby = F.slice(F.array_compact(on_the_day), 1, rule.neighbours)
-    is_short = F.size("nearby") < rule.neighbours
-    return (
-        _days_of(months)
-        .withColumns({"is_cut": F.size("nearby") >= rule.shortlist, "nearby": nearby})
-        .withColumn("is_doubtful", (F.col("is_cut") & is_short).eqNullSafe(True))
-        .select(*_DAY, *POSITION, "total", "nearby", "is_doubtful")
-    )
+    """Each day's ``total``, with those of the nearest gauges that have one as ``nearby``."""
 
+    def with_nearby(total: Column, index: Column) -> Column:
+        on_the_day = F.array_compact(F.transform("nearby", lambda gauge: gauge["totals"][index]))
+        nearest = F.when(total.isNotNull(), F.slice(on_the_day, 1, rule.neighbours))
+        return F.struct(index.alias("index"), total.alias("total"), nearest.alias("nearby"))
 
-def _searched_by_day(doubtful: DataFrame, months: DataFrame, rule: NeighbourRule) -> DataFrame:
-    dates = doubtful.select("reading_date").distinct()
-    others = _days_of(months.where(has_position())).join(dates, "reading_date", "left_semi")
-    others = materialize(others.select(*_DAY, *POSITION, "total"))
-    found = _nearest_others(doubtful, others, "reading_date", "total", rule.neighbours, rule)
-    return doubtful.drop("nearby").join(found, _DAY, "left")
-
-
-def _days_of(months: DataFrame) -> DataFrame:
-    days = months.select("*", F.posexplode("totals").alias("index", "total"))
+    days = months.select("station_code", "month", F.inline(F.transform("totals", with_nearby)))
     return days.dropna(subset="total").withColumn("reading_date", F.date_add("month", "index"))
 
 
-def _nearest_others(
-    seekers: DataFrame, gauges: DataFrame, period: str, value: str, count: int, rule: NeighbourRule
-) -> DataFrame:
-    """As ``nearby``, the ``value`` of up to so many other gauges of a period, nearest first."""
-    pairs = nearest_stations(
-        seekers, gauges, count + 1, within=[period], max_distance_m=1000 * rule.radius_km
-    ).where(F.col("neighbour_code") != F.col("station_code"))
-    values = gauges.select(F.col("station_code").alias("neighbour_code"), period, value)
-    valued = lookup(pairs, values, ["neighbour_code", period], spread_by=["station_code"], salts=4)
-    in_order = F.sort_array(F.collect_list(F.struct("neighbour_rank", value)))[value]
-    return valued.groupBy("station_code", period).agg(F.slice(in_order, 1, count).alias("nearby"))
-
-
 def _judged(days: DataFrame, rule: NeighbourRule) -> DataFrame:
     def exceeds(one: Column, other: Column) -> Column:
         return one > rule.allowance_mm * _PER_MM + rule.factor * other

@@ -8,9 +8,15 @@ from pyspark.sql import functions as F
 SALTS = 16
 BYTES_PER_ROW = 64
 BYTES_PER_TASK = 16 << 20
+# A reading takes about 3 bytes in Parquet, and over 100 in a hash table or a sort.
+STORED_BYTES_PER_TASK = 2 << 20
+# Up to this many partitions, Spark writes a shuffle without holding its rows in memory.
+UNBUFFERED_PARTITIONS = 200
 
+_UNKNOWN_BYTES = 2**63 - 1
 
-def share_of(columns: Sequence[str], shares: int) -> Column:
+
+def share_of(columns: Sequence[str], shares: Column | int) -> Column:
     """Deal rows into about equal shares, numbered from 0, the same way on every attempt."""
     return F.pmod(F.xxhash64(*columns), F.lit(shares)).cast("int")
 
@@ -23,6 +29,21 @@ def task_count(rows: DataFrame) -> int:
     return max(spark.sparkContext.defaultParallelism, by_size)
 
 
+def tasks_for_memory(rows: DataFrame) -> int:
+    """How many tasks should share a frame if each is to hold its part in memory.
+
+    Left to itself, Spark sizes tasks by compressed bytes and so gives each millions of readings.
+    The count stops at `UNBUFFERED_PARTITIONS`, or at the session's shuffle partitions if more.
+    """
+    allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return min(_source_bytes(rows) // STORED_BYTES_PER_TASK, max(allowed, UNBUFFERED_PARTITIONS))
+
+
+def bounded_task_count(rows: DataFrame) -> int:
+    """One task per core, or the `tasks_for_memory` if those are more."""
+    return max(rows.sparkSession.sparkContext.defaultParallelism, tasks_for_memory(rows))
+
+
 def spread_over_cores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Partition small rows that cost much work, which Spark would bundle by their size alone."""
     return rows.repartition(task_count(rows), *columns)
@@ -74,5 +95,12 @@ def _estimated_bytes(table: DataFrame) -> int:
     return int(str(table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def _source_bytes(rows: DataFrame) -> int:
+    """The known size of the tables behind a frame. Spark's estimate for a join is their product."""
+    tables = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    sizes = (int(str(tables.apply(place).stats().sizeInBytes())) for place in range(tables.size()))
+    return sum(size for size in sizes if size < _UNKNOWN_BYTES)
+
+
 def _broadcast_threshold(table: DataFrame) -> int:
     return table.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

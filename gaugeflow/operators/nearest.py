@@ -1,36 +1,41 @@
 """Exact nearest neighbours on the sphere, at any distance, without comparing all pairs.
 
-Candidates are summarized in nested cubes. Each seeker carries a ``radius`` that is known to hold
-enough of them. All seekers walk down the levels together, one equi-join per level, shrinking the
-radius and dropping the cubes beyond it. A seeker in a crowd and one far out at sea both end with a
-handful of small cubes.
+The candidates in a seeker's own tile give it a radius that is known to hold enough of them. Most
+seekers are done then, since no other tile lies within it. The others also visit the tiles that do.
 """
 
 import math
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import product
+from collections.abc import Iterator, Sequence
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.sphere import EARTH_RADIUS_M, cartesian, distance_m
-from gaugeflow.operators import cubes
-from gaugeflow.operators.joins import SALTS, lookup, spread_over_cores
+from gaugeflow.functions.sphere import EARTH_RADIUS_M
 from gaugeflow.operators.sequences import first_per_group
+from gaugeflow.operators.tiles import (
+    chords,
+    chunks,
+    lists_of,
+    points_of,
+    tile_distances,
+    tiles_around,
+    visit_tiles,
+)
 from gaugeflow.schemas import POSITION
-from gaugeflow.sources.scratch import materialize
-
-# Eight cubes of this side hold the Earth. The deepest level has a side of two metres.
-ROOT_SIDE_M = 2.0**23
-DEEPEST_LEVEL = 11
-# The walk ends at the first level whose fullest cube has no more candidates than this.
-LEAF_SIZE = 64
-# About this many cubes of a level stay within a seeker's radius.
-CUBES_IN_REACH = 4
-# Distances tie when they agree to the metre, so a cube a metre too far may still hold a winner.
+from gaugeflow.session import ship_with_tasks
+
+ship_with_tasks(__name__)
+
+TILE_SIZE = 512
+SHORTLIST = 24
+# Distances tie when they agree to the metre, so a tile a metre too far may still hold a winner.
 TIE_MARGIN_M = 1.01
 
+_DIAMETER_M = 2 * EARTH_RADIUS_M
+
 
 def nearest_stations(
     seekers: DataFrame,
@@ -46,132 +51,110 @@ def nearest_stations(
     which a pair must agree on. The result has those of the seeker, less its position, with
     ``neighbour_rank``, ``neighbour_code`` and ``distance_m``, which is at most ``max_distance_m``.
     """
-    search = _Search(count, list(within), seekers.count(), max_distance_m)
-    sites = materialize(search.sites(candidates))
-    tree = materialize(search.summarize(sites))
-    cube_counts = _cubes_per_level(tree)
-    depth = max(cube_counts, default=0)
-
-    frontier = search.start(seekers, tree, depth, sum(cube_counts.values()))
-    for level, cube_count in cube_counts.items():
-        frontier = search.descend(frontier, tree.where(F.col("level") == level), cube_count)
-    return search.rank(frontier, sites.withColumn("cube", _cube_at(F.lit(depth))))
-
-
-@dataclass(frozen=True)
-class _Search:
-    """The steps of one search. A frontier has one row per seeker and ``cube`` still in reach."""
-
-    count: int
-    within: list[str]
-    seeker_count: int
-    max_distance_m: float
-
-    @property
-    def seeker(self) -> list[str]:
-        return [*self.within, "station_code"]
-
-    def sites(self, candidates: DataFrame) -> DataFrame:
-        """The candidates that can be chosen at all: at each position, the lowest codes."""
-        place = [*self.within, *POSITION]
-        return first_per_group(candidates, place, "station_code", count=self.count).select(
-            *self.within,
-            F.col("station_code").alias("neighbour_code"),
-            F.struct(*POSITION).alias("site"),
-            cartesian().alias("point"),
-        )
-
-    def summarize(self, sites: DataFrame) -> DataFrame:
-        """Per ``level`` and occupied ``cube``: its ``size`` and its tight ``box``."""
-        return (
-            _at_every_level(sites, DEEPEST_LEVEL)
-            .groupBy(*self.within, "level", "cube")
-            .agg(F.count("*").alias("size"), cubes.bounding_box().alias("box"))
-            .sortWithinPartitions("level")
-        )
-
-    def start(self, seekers: DataFrame, tree: DataFrame, depth: int, cube_count: int) -> DataFrame:
-        """The root cubes, with a first radius from the smallest full cube around each seeker."""
-        located = spread_over_cores(seekers.select(*self.seeker, *POSITION), self.seeker)
-        around = self._lookup(
-            _at_every_level(located.withColumn("point", cartesian()), max(depth, 1)),
-            tree.where((F.col("level") <= depth) & (F.col("size") >= self.count)),
-            cube_count,
-            ["level", "cube"],
-            "left",
-        )
-        radius = F.least(F.min(_far_end()), F.lit(min(2 * EARTH_RADIUS_M, self.max_distance_m)))
-        corners = product([F.lit(index).cast("long") for index in (-1, 0)], repeat=3)
-        return (
-            around.groupBy(*self.seeker, *POSITION, "point")
-            .agg(radius.alias("radius"))
-            .withColumn("cube", F.explode(F.array(*[cubes.vector(*corner) for corner in corners])))
-        )
-
-    def descend(self, frontier: DataFrame, level: DataFrame, cube_count: int) -> DataFrame:
-        """Step into the next level, where the nearest cubes that hold enough set the radius."""
-        children = level.withColumns({"child": F.col("cube"), "cube": cubes.parent_of("cube")})
-        its_cubes = Window.partitionBy(*self.seeker)
-        enough = F.sum("size").over(its_cubes.orderBy("far")) >= self.count
-        return (
-            self._reach(frontier, children, cube_count)
-            .withColumn("far", _far_end())
-            .withColumn("radius", F.least("radius", F.when(enough, F.col("far"))))
-            .withColumn("radius", F.min("radius").over(its_cubes))
-            .where(_in_reach())
-            .select(*self.seeker, *POSITION, "point", "radius", F.col("child").alias("cube"))
-        )
-
-    def rank(self, frontier: DataFrame, sites: DataFrame) -> DataFrame:
-        """Measure the candidates in the remaining cubes and keep the best."""
-        boxed = sites.withColumn("box", cubes.point_box()).drop("point")
-        metres = F.floor(distance_m(*POSITION, "site.latitude", "site.longitude") + 0.5)
-        pairs = self._reach(frontier, boxed, sites.count()).withColumn("distance_m", metres)
-        pairs = pairs.where(F.col("distance_m") <= self.max_distance_m)
-        best = first_per_group(pairs, self.seeker, "distance_m", "neighbour_code", count=self.count)
-        rank = F.col("place").alias("neighbour_rank")
-        return best.select(*self.seeker, rank, "neighbour_code", "distance_m")
-
-    def _reach(self, frontier: DataFrame, boxes: DataFrame, box_count: int) -> DataFrame:
-        met = self._lookup(frontier, boxes, box_count, ["cube"], "inner")
-        near = cubes.least_distance(cubes.point_box(), F.col("box"))
-        return met.withColumn("near", near).where(_in_reach())
-
-    def _lookup(
-        self, frontier: DataFrame, boxes: DataFrame, box_count: int, key: list[str], how: str
-    ) -> DataFrame:
-        """The fewer cubes the seekers share, the more salt they need and the less it costs."""
-        salts = min(SALTS, 1 + CUBES_IN_REACH * self.seeker_count // max(box_count, 1))
-        on = [*self.within, *key]
-        return lookup(
-            frontier, boxes, on, how, spread_by=self.seeker, salts=salts, table_rows=box_count
-        )
-
-
-def _cubes_per_level(tree: DataFrame) -> dict[int, int]:
-    """The number of cubes on each level that the walk needs."""
-    counts = {}
-    levels = tree.groupBy("level").agg(F.count("*"), F.max("size")).collect()
-    for level, count, fullest in sorted(levels):
-        counts[level] = count
-        if fullest <= LEAF_SIZE:
-            break
-    return counts
-
-
-def _cube_at(level: Column) -> Column:
-    sides = [ROOT_SIDE_M / cubes.SPLIT**number for number in range(DEEPEST_LEVEL + 1)]
-    return cubes.cube_of("point", F.get(F.lit(sides), level))
-
-
-def _at_every_level(points: DataFrame, depth: int) -> DataFrame:
-    levels = points.withColumn("level", F.explode(F.sequence(F.lit(1), F.lit(depth))))
-    return levels.withColumn("cube", _cube_at(F.col("level")))
-
-
-def _far_end() -> Column:
-    return cubes.greatest_distance(cubes.point_box(), F.col("box"))
-
-
-def _in_reach() -> Column:
-    return F.col("near") <= F.col("radius") + TIE_MARGIN_M
+    once = (rows.withColumn("occasions", F.lit(1)) for rows in (seekers, candidates))
+    pairs = nearest_on_occasions(*once, count, within=within, max_distance_m=max_distance_m)
+    seeker, rank = [*within, "station_code"], F.col("place").alias("neighbour_rank")
+    best = first_per_group(pairs, seeker, "distance_m", "neighbour_code", count=count)
+    return best.select(*seeker, rank, "neighbour_code", "distance_m")
+
+
+def nearest_on_occasions(
+    seekers: DataFrame,
+    candidates: DataFrame,
+    count: int,
+    *,
+    within: Sequence[str] = (),
+    max_distance_m: float = math.inf,
+    shortlist: int = SHORTLIST,
+) -> DataFrame:
+    """Unranked pairs that include a seeker's `nearest_stations` on each of its ``occasions``.
+
+    ``occasions`` is a set of bits in both frames, such as the days of a month on which a station
+    reported, so that one search serves them all. A few further pairs come along at the edges of
+    tiles. The ``shortlist`` nearest candidates of a tile are tried first, which changes no result.
+    """
+    columns = [*within, "station_code", *POSITION, "occasions"]
+    # Of the candidates that differ only in their code, none but the lowest can be chosen.
+    alike = [*within, *POSITION, "occasions"]
+    eligible = first_per_group(candidates.select(*columns), alike, "station_code", count=count)
+    found = visit_tiles(
+        seekers.select(*columns).distinct().withColumn("_radius", F.lit(float(max_distance_m))),
+        eligible.drop("place"),
+        partial(_search_tile, count, max(shortlist, count, 1)),
+        "_found array<struct<neighbour_code string, distance_m long>>",
+        within=within,
+        tile_size=max(TILE_SIZE, 8 * count),
+        summaries=[F.count("*").alias("size"), F.bit_and("occasions").alias("always")],
+    )
+    return found.select(*within, "station_code", F.inline("_found"))
+
+
+def _search_tile(
+    count: int, shortlist: int, seekers: pa.Table, candidates: pa.Table, tiles: pa.Table
+) -> tuple[pa.Table, pa.ListArray]:
+    """List each seeker's best candidates, and shrink its radius if there were enough."""
+    candidates = candidates.sort_by("station_code", null_placement="at_start")
+    none = (np.empty(0, np.int64),) * 4
+    pairs = _best_pairs(seekers, candidates, count, shortlist) if len(candidates) else ()
+    rows, chosen, metres, has_enough = map(np.concatenate, zip(none, *pairs))
+
+    radius, served = seekers["_radius"].to_numpy().copy(), np.flatnonzero(has_enough)
+    radius[rows[served]] = 0
+    np.maximum.at(radius, rows[served], metres[served])
+    seekers = seekers.set_column(seekers.column_names.index("_radius"), "_radius", [radius])
+    codes = candidates["station_code"].combine_chunks().take(chosen)
+    found = pa.StructArray.from_arrays([codes, metres], ["neighbour_code", "distance_m"])
+    onward = _tiles_in_reach(seekers, tiles, count)
+    return seekers.append_column("_found", lists_of(found, rows, len(seekers))), onward
+
+
+def _best_pairs(
+    seekers: pa.Table, candidates: pa.Table, count: int, shortlist: int
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Runs of pairs: the rows of both sides, their metres, and whether the seeker has enough."""
+    places, targets, size = points_of(seekers), points_of(candidates), len(candidates)
+    wanted, present = (side["occasions"].to_numpy() for side in (seekers, candidates))
+    radius = seekers["_radius"].to_numpy()
+    for rows in chunks(len(seekers), size):
+        arcs = _DIAMETER_M * np.arcsin(np.minimum(chords(places[rows], targets) / _DIAMETER_M, 1))
+        ranks = (arcs + 0.5).astype(np.int64) * size + np.arange(size)
+        for width in (min(shortlist, size), size):
+            best = np.sort(np.partition(ranks, width - 1)[:, :width])
+            metres, chosen = np.divmod(best, size)
+            in_reach = metres <= radius[rows, None]
+            offers = (present[chosen] & wanted[rows, None]) * in_reach
+            is_useful, met = _first_offers(offers, count)
+            has_enough = met == wanted[rows]
+            is_done = has_enough | ~in_reach[:, -1] | (width == size)
+            row, place = np.nonzero(is_useful & is_done[:, None])
+            yield rows[row], chosen[row, place], metres[row, place], has_enough[row]
+            if is_done.all():
+                break
+            rows, ranks = rows[~is_done], ranks[~is_done]
+
+
+def _first_offers(offers: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+    """Which offers of a row are among the first ``count`` of any bit, and the bits with so many."""
+    surplus, seen = offers, np.zeros_like(offers)
+    for _ in range(count):
+        seen = np.bitwise_or.accumulate(surplus, axis=1)
+        surplus = np.zeros_like(offers)
+        surplus[:, 1:] = offers[:, 1:] & seen[:, :-1]
+    return surplus != offers, seen[:, -1]
+
+
+def _tiles_in_reach(seekers: pa.Table, tiles: pa.Table, count: int) -> pa.ListArray:
+    """The tiles within each seeker's radius, less those behind one that holds enough by itself."""
+    places, wanted = points_of(seekers), seekers["occasions"].to_numpy()
+    angle = np.minimum(seekers["_radius"].to_numpy() / _DIAMETER_M, np.pi / 2)
+    reach = _DIAMETER_M * np.sin(angle) + TIE_MARGIN_M
+    tiles = tiles_around(tiles, places, reach)
+    is_full, always = tiles["size"].to_numpy() >= count, tiles["always"].to_numpy()
+    visits = []
+    for rows, near, far in tile_distances(tiles, places):
+        suffices = is_full & (wanted[rows, None] & ~always == 0)
+        bound = far.min(axis=1, where=suffices, initial=np.inf) + TIE_MARGIN_M
+        row, tile = np.nonzero(near <= np.minimum(reach[rows], bound)[:, None])
+        visits.append((rows[row], tile))
+    rows, chosen = map(np.concatenate, zip(*visits))
+    return lists_of(tiles["_tile"].combine_chunks().take(chosen), rows, len(seekers))

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean
 from gaugeflow.functions.times import date_of, dated_within_own_range, month_of
-from gaugeflow.operators.joins import lookup, narrow
+from gaugeflow.operators.joins import bounded_task_count, lookup, narrow
 from gaugeflow.operators.sequences import number_rows, time_block
 from gaugeflow.operators.skipping import around
 from gaugeflow.schemas import READING, SERIES
@@ -104,15 +104,33 @@ def plausible_readings(pool: DataFrame, *variables: str) -> DataFrame:
     return current_readings(pool).where(is_plausible())
 
 
-def daily_rain(pool: DataFrame) -> DataFrame:
-    """``rain_mm`` per station and ``reading_date``."""
+def daily_summaries(pool: DataFrame, variable: str, *aggregates: Column) -> DataFrame:
+    """Aggregates of a variable's `plausible_readings` per station, ``month`` and ``reading_date``.
+
+    One shuffle by station and month serves the readings, the days, and any grouping of the result
+    by station and ``month``.
+    """
+    rows = filled(pool).where(F.col("variable") == variable).withColumn("month", month_of())
+    months = rows.repartition(bounded_task_count(pool), "station_code", "month")
     return (
-        plausible_readings(pool, RAIN)
-        .groupBy("station_code", date_of().alias("reading_date"))
-        .agg(F.sum("value").alias("rain_mm"))
+        months.groupBy("station_code", "month", "datetime")
+        .agg(*winning_row(pool))
+        .where(is_plausible())
+        .groupBy("station_code", "month", date_of().alias("reading_date"))
+        .agg(*aggregates)
     )
 
 
+def daily_rain_by_month(pool: DataFrame) -> DataFrame:
+    """``rain_mm`` as one of the `daily_summaries`."""
+    return daily_summaries(pool, RAIN, F.sum("value").alias("rain_mm"))
+
+
+def daily_rain(pool: DataFrame) -> DataFrame:
+    """``rain_mm`` per station and ``reading_date``."""
+    return daily_rain_by_month(pool).drop("month")
+
+
 def daily_flow(pool: DataFrame) -> DataFrame:
     """Mean ``flow`` per station and ``reading_date``."""
     return (

@@ -1,6 +1,9 @@
 import math
 import random
 
+import pytest
+
+from gaugeflow.operators import nearest, tiles
 from gaugeflow.operators.components import connected_components
 from gaugeflow.operators.nearest import nearest_stations
 from gaugeflow.operators.sites import station_sites
@@ -42,6 +45,33 @@ def test_nearest_stations_match_comparing_all_pairs(spark):
     assert_rows(found, expected)
 
 
+@pytest.mark.parametrize("limit_m", [math.inf, 500])
+def test_one_search_over_many_tiles_finds_the_nearest_of_each_occasion(spark, monkeypatch, limit_m):
+    monkeypatch.setattr(nearest, "TILE_SIZE", 32)
+    monkeypatch.setattr(tiles, "VISITORS_PER_SHARE", 20)
+    draw = random.Random(5)
+    rows = [
+        (s["station_code"], s["latitude"], s["longitude"], team, draw.choice([1, 3] * 20 + [4]))
+        for team, size in (("large", 400), ("medium", 150), ("small", 5))
+        for s in scattered(team, draw, size)
+    ]
+    schema = "station_code string, latitude double, longitude double, team string, occasions long"
+    gauges = spark.createDataFrame(rows, schema)
+    found = nearest.nearest_on_occasions(
+        gauges, gauges, 3, within=["team"], max_distance_m=limit_m, shortlist=4
+    )
+    pairs = rows_of(found, "station_code", "distance_m", "neighbour_code")
+
+    expected = set()
+    for code, *here, team, wanted in rows:
+        ranked = sorted((round(metres(here, r[1:3])), r[0], r[4]) for r in rows if r[3] == team)
+        for bit in (1, 2, 4):
+            best = [pair for *pair, present in ranked if present & wanted & bit][:3]
+            expected |= {(code, *pair) for pair in best if pair[0] <= limit_m}
+    assert expected <= set(pairs)
+    assert len(pairs) == len(set(pairs)) < 3 * len(expected)
+
+
 def test_a_seeker_gets_fewer_neighbours_only_if_its_group_has_fewer(spark, without_broadcasts):
     seekers = stations_of(spark, [station("a", 0.0, 0.0, basin="1"), station("b", basin="2")])
     candidates = stations_of(spark, [station("antipode", 0.0, 180.0, basin="1")])
