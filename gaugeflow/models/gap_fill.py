@@ -11,11 +11,11 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.sphere import has_position
-from gaugeflow.functions.times import month_of
 from gaugeflow.models.training import Scores, feature_list, fit_and_save, regress, report_scores
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import bounded_task_count
+from gaugeflow.operators.months import by_day_of_month, with_nearby_totals
 from gaugeflow.operators.nearest import nearest_stations
-from gaugeflow.operators.readings import daily_rain
+from gaugeflow.operators.readings import daily_rain_by_month
 from gaugeflow.operators.stations import of_type
 from gaugeflow.schemas import POSITION
 from gaugeflow.sources.scratch import materialize
@@ -34,9 +34,14 @@ _DAY = ["station_code", "reading_date"]
 def rain_examples(pool: DataFrame, stations: DataFrame) -> DataFrame:
     """One example per daily rain gauge and date in its extent; ``observed_mm`` is null in gaps."""
     months = materialize(
-        daily_rain(pool)
-        .groupBy("station_code", month_of("reading_date").alias("month"))
-        .agg(F.collect_list(F.struct("reading_date", "rain_mm")).alias("days"))
+        daily_rain_by_month(pool)
+        .withColumn("day", F.day("reading_date"))
+        .groupBy("station_code", "month")
+        .agg(
+            by_day_of_month("rain_mm").alias("totals"),
+            F.min("reading_date").alias("first_date"),
+            F.max("reading_date").alias("last_date"),
+        )
         .join(stations.select("station_code", "station_type", *POSITION), "station_code")
     )
     gauge = Window.partitionBy("station_code")
@@ -48,11 +53,8 @@ def rain_examples(pool: DataFrame, stations: DataFrame) -> DataFrame:
         / (F.col(f"weight_{km}") + NORMAL_WEIGHT)
         for km in RANGES_KM
     ]
-    return (
-        _every_day(of_type(months, RAIN_GAUGE))
-        .join(_rain_nearby(months), _DAY, "left")
-        .select(*_DAY, "observed_mm", feature_list([overall, seasonal, *pulls]))
-    )
+    days = _every_day(_with_neighbours(months, bounded_task_count(pool)))
+    return days.select(*_DAY, "observed_mm", feature_list([overall, seasonal, *pulls]))
 
 
 def train(examples: DataFrame, model_path: str) -> None:
@@ -111,43 +113,48 @@ def _mean_of_other_days(window: WindowSpec) -> Column:
     return F.try_divide(total, F.count(rain).over(window) - rain.isNotNull().cast("long"))
 
 
-def _every_day(months: DataFrame) -> DataFrame:
-    """Each observed day, followed by the missing days up to the next one."""
-    by_date = Window.partitionBy("station_code").orderBy("reading_date")
-    missing = F.datediff(F.lead("reading_date").over(by_date), "reading_date") - 1
-    offset = F.col("offset")
-    return (
-        months.select("station_code", F.inline("days"))
-        .withColumn("missing", F.coalesce(missing, F.lit(0)))
-        .withColumn("offset", F.explode(F.sequence(F.lit(0), "missing")))
-        .select(
-            "station_code",
-            F.date_add("reading_date", offset).alias("reading_date"),
-            F.when(offset == 0, F.col("rain_mm")).alias("observed_mm"),
-        )
-    )
+def _with_neighbours(months: DataFrame, tasks: int) -> DataFrame:
+    """The daily gauges' months with those ``nearby``. Stations come and go, so each has its own."""
+    located = months.where(has_position())
+    links = nearest_stations(
+        of_type(located, RAIN_GAUGE), located, NEIGHBOURS + 1, within=["month"]
+    ).where(F.col("neighbour_code") != F.col("station_code"))
+    own = of_type(months, RAIN_GAUGE).drop("station_type", *POSITION)
+    return with_nearby_totals(own, links, located, tasks)
 
 
-def _rain_nearby(months: DataFrame) -> DataFrame:
-    """Per gauge, day and range: the neighbours' total weight and their weighted rain.
+def _every_day(months: DataFrame) -> DataFrame:
+    """Each day of a gauge's extent, and per range its neighbours' total weight and weighted rain.
 
-    Stations come and go, so neighbours are chosen per month. Their rain is shuffled in packs of
-    a month and only then unpacked.
+    A month's row also gives the missing days up to the next one. Days arise only here, after the
+    last shuffle.
     """
-    located = months.where(has_position()).drop("days")
-    links = nearest_stations(
-        of_type(located, RAIN_GAUGE), located, NEIGHBOURS + 1, within=["month"]
-    )
-    packs = months.select(F.col("station_code").alias("neighbour_code"), "month", "days")
-    weights = {f"weight_{km}": F.exp(-F.col("distance_m") / (1000 * km)) for km in RANGES_KM}
-    rains = {f"rain_{km}": F.col(f"weight_{km}") * F.col("rain_mm") for km in RANGES_KM}
-    others = links.where(F.col("neighbour_code") != F.col("station_code"))
+    by_month, places = Window.partitionBy("station_code").orderBy("month"), range(NEIGHBOURS + 1)
+    start = F.nvl2(F.lag("month").over(by_month), "month", "first_date")
+    end = F.coalesce(F.date_sub(F.lead("month").over(by_month), 1), "last_date")
+    neighbours = [F.get("nearby", place) for place in places]
+    weights = {
+        f"weight_{km}_{place}": F.exp(-neighbours[place]["distance_m"] / (1000 * km))
+        for km in RANGES_KM
+        for place in places
+    }
+    rains = {f"rain_of_{place}": F.get(neighbours[place]["totals"], "index") for place in places}
+
+    def sums(km: int) -> list[Column]:
+        terms = [(F.col(f"weight_{km}_{place}"), F.col(f"rain_of_{place}")) for place in places]
+        present = [F.when(rain.isNotNull(), weight).otherwise(0.0) for weight, rain in terms]
+        weighted = [F.coalesce(weight * rain, F.lit(0.0)) for weight, rain in terms]
+        return [sum(present).alias(f"weight_{km}"), sum(weighted).alias(f"rain_{km}")]
+
     return (
-        lookup(others, packs, ["neighbour_code", "month"], spread_by=["station_code"], salts=4)
+        months.withColumns({"start": F.datediff(start, "month"), "end": F.datediff(end, "month")})
         .withColumns(weights)
-        .repartition("station_code")
-        .select("station_code", *weights, F.inline("days"))
+        .withColumn("index", F.explode(F.sequence("start", "end")))
         .withColumns(rains)
-        .groupBy(*_DAY)
-        .agg(*[F.sum(name).alias(name) for name in (*weights, *rains)])
+        .select(
+            "station_code",
+            F.date_add("month", "index").alias("reading_date"),
+            F.get("totals", "index").alias("observed_mm"),
+            *[column for km in RANGES_KM for column in sums(km)],
+        )
     )

@@ -1,7 +1,9 @@
 """Build small tables and compare results."""
 
+import io
 import math
-from contextlib import contextmanager
+import re
+from contextlib import contextmanager, redirect_stdout
 from datetime import date, datetime, timedelta
 
 import pyarrow as pa
@@ -51,6 +53,17 @@ def counting(frame):
     return frame.mapInArrow(count, frame.schema), computed
 
 
+def plan_of(frame):
+    with redirect_stdout(io.StringIO()) as text:
+        frame.explain()
+    return text.getvalue()
+
+
+def shuffles_of(frame):
+    """The partitioning of each shuffle in a frame's plan, the last one first."""
+    return re.findall(r"\bExchange (.*)", plan_of(frame))
+
+
 def station(code, latitude=-15.0, longitude=-47.0, station_type="pluviometrica", **more):
     place = {"latitude": latitude, "longitude": longitude}
     return {"station_code": code, "name": code, "station_type": station_type, **place, **more}
