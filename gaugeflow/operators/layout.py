@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import date_of
-from gaugeflow.operators.joins import share_of
+from gaugeflow.operators.joins import share_of, tasks_for_memory
 from gaugeflow.schemas import READING
 
 STORAGE_ORDER = ["variable", "station_code", "datetime"]
@@ -32,24 +32,26 @@ _BOUNDS = "array<struct<variable string, station_code string, month int>>"
 
 def in_storage_order(readings: DataFrame, keys: DataFrame) -> DataFrame:
     """Sort readings into ranges that hold about equally many of the ``keys``."""
-    return _in_ranges(readings, keys).sortWithinPartitions(*STORAGE_ORDER).drop("_range")
+    return in_ranges(readings, keys).sortWithinPartitions(*STORAGE_ORDER).drop("_range")
 
 
 def merged_in_storage_order(
     rows: DataFrame, aggregates: Sequence[Column], keys: DataFrame
 ) -> DataFrame:
     """Aggregate each reading's rows and arrange the result `in_storage_order`, in one shuffle."""
-    merged = _in_ranges(rows, keys).groupBy("_range", *READING).agg(*aggregates)
+    merged = in_ranges(rows, keys).groupBy("_range", *READING).agg(*aggregates)
     return merged.sortWithinPartitions(*STORAGE_ORDER).drop("_range")
 
 
 def range_bounds(keys: DataFrame) -> list[dict]:
-    """Where each range but the first begins. There are at most as many as shuffle partitions.
+    """Where each range but the first begins.
 
+    There are at most as many as shuffle partitions, unless those would be too large for memory.
     The rows of every series and month are counted, and a priority sample of those counts is
     collected: it holds all the large ones, and gives the others the weight that they stand for.
     """
-    most = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(keys.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    most = max(partitions, tasks_for_memory(keys))
     draws = most * _DRAWS_PER_RANGE
     chance = (share_of(_BOUND, 1 << 30) + 1) / (1 << 30)
     count = F.count("*") * _KEYS_PER_COUNT
@@ -72,7 +74,7 @@ def _bound_fields() -> list[Column]:
     return [F.col("variable"), F.col("station_code"), month.alias("month")]
 
 
-def _in_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
+def in_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Send each row to the partition of its ``_range``, which a binary search finds."""
     bounds = range_bounds(keys)
     listed, number = F.from_json(F.lit(json.dumps(bounds)), _BOUNDS), F.col("_range")

@@ -3,14 +3,14 @@
 from collections.abc import Sequence
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import varies
 from gaugeflow.functions.times import moment
 from gaugeflow.operators.joins import lookup
-from gaugeflow.operators.layout import merged_in_storage_order
-from gaugeflow.operators.readings import filled, winning_row
+from gaugeflow.operators.layout import STORAGE_ORDER, in_ranges, merged_in_storage_order
+from gaugeflow.operators.readings import filled, recency, winning_row
 from gaugeflow.operators.sequences import even_blocks, number_rows, with_neighbours
 from gaugeflow.schemas import POOL, READING
 from gaugeflow.sources.scratch import materialize
@@ -22,9 +22,21 @@ UNCHANGED = "unchanged"
 
 
 def compact(pool: DataFrame) -> DataFrame:
-    """The winning row of every reading, with the number of fetches that gave it as ``versions``."""
-    versions = F.count_distinct("seq").alias("versions")
-    return filled(pool).groupBy(*READING).agg(*winning_row(pool), versions)
+    """The winning row of every reading, with the number of fetches that gave it as ``versions``.
+
+    The rows come in storage order. The one shuffle and sort that this takes also bring each
+    reading's versions together, so nothing is aggregated.
+    """
+    by_seq = Window.partitionBy(*STORAGE_ORDER, "_range").orderBy("seq")
+    winning = {name: F.max_by(name, recency(pool)).over(by_seq) for name in ("value", "fetched_at")}
+    marks = {"versions": F.dense_rank().over(by_seq), "later": F.lead(F.lit(1)).over(by_seq)}
+    return (
+        in_ranges(filled(pool), keys=pool)
+        .withColumns(winning | marks)
+        .where(F.col("later").isNull())
+        .select(*READING, "value", "seq", "fetched_at", F.col("versions").cast("long"))
+        .sortWithinPartitions(*STORAGE_ORDER)
+    )
 
 
 def upsert(pool: DataFrame, batch: DataFrame) -> DataFrame:

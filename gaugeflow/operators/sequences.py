@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import time_bucket
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import bounded_task_count, lookup
 
 TIME_BLOCK = timedelta(days=64)
 MAX_EVEN_BLOCKS = 256
@@ -54,8 +54,10 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, block: Column)
         .count()
         .select(*blocks, before.alias("_before"), F.sum("count").over(series).alias("length"))
     )
-    number = F.col("_before") + F.row_number().over(Window.partitionBy(*blocks).orderBy(order))
-    return blocked.join(offsets, blocks).select(*rows.columns, number.alias("number"), "length")
+    place = F.row_number().over(Window.partitionBy(*blocks).orderBy(order))
+    placed = blocked.repartition(bounded_task_count(rows), *blocks).withColumn("_place", place)
+    number = (F.col("_before") + F.col("_place")).alias("number")
+    return placed.join(offsets, blocks).select(*rows.columns, number, "length")
 
 
 def with_neighbours(

@@ -1,10 +1,12 @@
 """The shapes of plan that keep the jobs' shuffles and memory in proportion to their input."""
 
 from gaugeflow.models import gap_fill
+from gaugeflow.operators import revisions
 from tests.helpers import (
     assert_rows,
     at,
     day,
+    plan_of,
     pool_of,
     reading,
     shuffles_of,
@@ -20,3 +22,12 @@ def test_gap_filling_unpacks_days_only_after_its_last_shuffle(spark):
     assert not any("reading_date" in shuffle for shuffle in shuffles_of(examples))
     expected = [("A", day(n), n if n in (30, 95) else None) for n in range(30, 96)]
     assert_rows(examples.drop("features"), expected)
+
+
+def test_compaction_takes_one_shuffle_and_one_sort(spark):
+    versions = [(1.0, 1), (3.0, 7), (3.0, 7), (2.0, 4), (None, 9)]
+    rows = [reading(at(2), 5.0), *[reading(at(1), *version) for version in versions]]
+    compacted = revisions.compact(pool_of(spark, rows))
+    assert len(shuffles_of(compacted)) == plan_of(compacted).count("Sort [") == 1
+    found = compacted.select("datetime", "value", "seq", "versions")
+    assert_rows(found, [(at(1), 3.0, 7, 3), (at(2), 5.0, 1, 1)])
