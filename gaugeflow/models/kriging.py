@@ -10,19 +10,14 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gaugeflow.analytics.grids import NODE, Grid
-from gaugeflow.functions.sphere import (
-    AXES,
-    EARTH_RADIUS_M,
-    cartesian,
-    chord_m,
-    distance_m,
-    has_position,
-)
-from gaugeflow.operators import cubes
+from gaugeflow.functions.aggregates import bit_set
+from gaugeflow.functions.sphere import EARTH_RADIUS_M, has_position
+from gaugeflow.functions.times import month_of
+from gaugeflow.operators.joins import bounded_task_count
 from gaugeflow.operators.readings import daily_rain
 from gaugeflow.schemas import POSITION
 from gaugeflow.session import ship_with_tasks
@@ -38,6 +33,8 @@ _EARTH_RADIUS_KM = EARTH_RADIUS_M / 1000
 # Steps north and east towards the eight points of the compass.
 _COMPASS = [step for step in product((-1, 0, 1), repeat=2) if any(step)]
 _NODES_AT_ONCE = 256
+_CELLS_AT_ONCE = 128
+_BLOCK_DEGREES = 8
 _MAP = (
     "reading_date date, latitude double, longitude double, gauges long, nearest_km double,"
     " rain_mm double, standard_error_mm double"
@@ -71,48 +68,74 @@ def cell_rain(gauges: DataFrame) -> DataFrame:
 
     The rim lists the position of the outermost gauge towards each point of the compass.
     """
+
+    def outermost(north: int, east: int) -> Column:
+        # One aggregate per axis, because an array in the buffer would rule out hash aggregation.
+        outwards = north * F.col("latitude") + east * F.col("longitude")
+        return F.array(*[F.max_by(axis, outwards) for axis in POSITION])
+
     row, column = (F.floor(F.col(axis) / CELL_DEGREES) for axis in POSITION)
-    outermost = [
-        F.max_by(F.array(*POSITION), north * F.col("latitude") + east * F.col("longitude"))
-        for north, east in _COMPASS
-    ]
-    return gauges.groupBy("reading_date", row.alias("row"), column.alias("column")).agg(
-        F.count("*").alias("gauges"),
-        *[F.avg(name).alias(name) for name in (*POSITION, "rain_mm")],
-        F.array_distinct(F.array(*outermost)).alias("rim"),
+    place = {"month": month_of("reading_date"), "row": row, "column": column}
+    return (
+        gauges.withColumns(place)
+        .repartition(bounded_task_count(gauges), *place)
+        .groupBy("reading_date", *place)
+        .agg(
+            F.count("*").alias("gauges"),
+            *[F.avg(name).alias(name) for name in (*POSITION, "rain_mm")],
+            F.array_distinct(F.array(*[outermost(*step) for step in _COMPASS])).alias("rim"),
+        )
+        .drop("month")
     )
 
 
 def semivariances(cells: DataFrame, radius_km: float = SEARCH_RADIUS_KM) -> DataFrame:
     """The empirical variogram by class of distance, from all pairs of cells that kriging can meet.
 
-    Those lie at most twice the search radius apart, and so in the same cube of that side or in
-    touching ones. Pairs are added up as they are found.
+    Those lie at most twice the search radius apart. Each day's pairs are added up in the task that
+    finds them, so every cell is shuffled once.
     """
-    cell = F.struct("row", "column", *POSITION, "rain_mm")
-    cube = cubes.cube_of("point", chord_m(2000 * radius_km)).alias("cube")
-    tiled = cells.withColumn("point", cartesian()).select("reading_date", cube, cell.alias("one"))
-    # Half of the touching cubes are enough, since the other half look back at this one.
-    steps = [list(step) for step in product((-1, 0, 1), repeat=3) if step >= (0, 0, 0)]
-    beside = cubes.vector(*[F.col("cube")[a] + F.col("step")[i] for i, a in enumerate(AXES)])
-    around = tiled.withColumn("step", F.explode(F.lit(steps))).select(
-        "reading_date", beside.alias("cube"), "step", F.col("one").alias("other")
-    )
-    ends = [f"{end}.{axis}" for end in ("one", "other") for axis in POSITION]
+
+    def add_up(day: pa.Table) -> pa.Table:
+        return _lag_sums(day, 2 * radius_km)
+
+    days = cells.select("reading_date", *POSITION, "rain_mm")
     return (
-        tiled.join(around.hint("merge"), ["reading_date", "cube"])
-        .where((F.col("step") != F.lit(steps[0])) | (F.col("one") < F.col("other")))
-        .withColumn("distance_km", distance_m(*ends) / 1000)
-        .where(F.col("distance_km") <= 2 * radius_km)
-        .groupBy(F.floor(F.col("distance_km") / LAG_STEP_KM).alias("lag"))
+        days.repartition(bounded_task_count(cells), "reading_date")
+        .groupBy("reading_date")
+        .applyInArrow(add_up, "lag long, pairs long, distance_km double, semivariance double")
+        .groupBy("lag")
         .agg(
-            F.avg("distance_km").alias("distance_km"),
-            F.avg((F.col("one.rain_mm") - F.col("other.rain_mm")) ** 2 / 2).alias("semivariance"),
-            F.count("*").alias("pairs"),
+            (F.sum("distance_km") / F.sum("pairs")).alias("distance_km"),
+            (F.sum("semivariance") / F.sum("pairs")).alias("semivariance"),
+            F.sum("pairs").alias("pairs"),
         )
     )
 
 
+def _lag_sums(cells: pa.Table, reach_km: float) -> pa.Table:
+    """Sums over one day's pairs. A cell is compared with the band of latitude just north of it."""
+    cells = cells.sort_by("latitude")
+    latitude, longitude, rain = (cells[name].to_numpy() for name in (*POSITION, "rain_mm"))
+    centres = _directions(np.column_stack([latitude, longitude]))
+    # A little too wide, so that only measured distances decide at the limit.
+    arc = min(reach_km / _EARTH_RADIUS_KM + 1e-6, np.pi)
+    band_ends = latitude.searchsorted(latitude + np.degrees(arc), "right")
+    sums = np.zeros((3, int(arc * _EARTH_RADIUS_KM / LAG_STEP_KM) + 1))
+    for start in range(0, len(cells), _CELLS_AT_ONCE):
+        stop = min(start + _CELLS_AT_ONCE, len(cells))
+        cosines = centres[start:stop] @ centres[start : band_ends[stop - 1]].T
+        one, other = start + np.array(np.nonzero(np.triu(cosines >= np.cos(arc), 1)))
+        half_chords = np.sqrt(sum((axis[one] - axis[other]) ** 2 for axis in centres.T)) / 2
+        km = 2 * _EARTH_RADIUS_KM * np.arcsin(np.minimum(half_chords, 1))
+        one, other, km = (values[km <= reach_km] for values in (one, other, km))
+        lags, halves = (km / LAG_STEP_KM).astype(int), (rain[one] - rain[other]) ** 2 / 2
+        sums += [np.bincount(lags, terms, sums.shape[1]) for terms in (None, km, halves)]
+    lags = np.flatnonzero(sums[0])
+    columns = [lags, sums[0, lags].astype(np.int64), sums[1, lags], sums[2, lags]]
+    return pa.table(columns, ["lag", "pairs", "distance_km", "semivariance"])
+
+
 def fit_variogram(lags: DataFrame) -> Variogram | None:
     """Fit the model to the dozen classes, favouring short and well-filled ones.
 
@@ -157,18 +180,18 @@ def krige(
     def map_day(day_cells: pa.Table, day_nearest: pa.Table) -> pa.Table:
         parts = np.split(nodes, range(_NODES_AT_ONCE, len(nodes), _NODES_AT_ONCE))
         day = _Day(day_cells.combine_chunks().to_batches()[0], variogram, radius_km)
-        count, nearest_km, rain, error = map(np.concatenate, zip(*map(day.estimate, parts)))
+        count, rain, error = map(np.concatenate, zip(*map(day.estimate, parts)))
         served = [numbers[node] for node in zip(*(day_nearest[axis].to_pylist() for axis in NODE))]
+        nearest_km = np.full(len(nodes), np.nan)
         nearest_km[served] = day_nearest["nearest_km"].to_numpy()
+        remote = np.flatnonzero(np.isnan(nearest_km))
+        for part in np.split(remote, range(_NODES_AT_ONCE, len(remote), _NODES_AT_ONCE)):
+            nearest_km[part] = day.km_to_rim(nodes[part])
         date = pa.repeat(day_cells["reading_date"][0], len(nodes))
         columns = [date, *nodes.T, count, nearest_km, rain, pa.array(error, mask=np.isnan(error))]
         return pa.table(columns, [field.split()[0] for field in _MAP.split(",")])
 
-    nearest = (
-        grid.nodes_near(gauges, radius_km)
-        .groupBy(F.col("reading_date").alias("day"), *NODE)
-        .agg(F.min("distance_km").alias("nearest_km"))
-    )
+    nearest = _nearest_gauges(gauges, grid, radius_km)
     # A day's few rows become a whole map, so Spark must not bundle the days by their size.
     tasks = int(cells.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     days = cells.repartition(tasks, "reading_date").groupBy("reading_date")
@@ -176,6 +199,26 @@ def krige(
     return days.cogroup(nearest_by_day).applyInArrow(map_day, _MAP)
 
 
+def _nearest_gauges(gauges: DataFrame, grid: Grid, radius_km: float) -> DataFrame:
+    """``nearest_km`` per ``day`` and node with a gauge in reach, measured once a month."""
+    month, days = month_of("reading_date").alias("month"), bit_set(F.day("reading_date") - 1)
+    months = gauges.groupBy(month, *POSITION).agg(days.alias("days"))
+    on_each_day = [
+        F.min(F.when(F.bit_get("days", F.lit(index)) == 1, F.col("distance_km")))
+        for index in range(31)
+    ]
+    # The gauges of a block share their nodes, so most pairs are combined before the next shuffle.
+    block = [F.floor(F.col(axis) / _BLOCK_DEGREES) for axis in POSITION]
+    return (
+        grid.nodes_near(months.repartition(bounded_task_count(gauges), "month", *block), radius_km)
+        .groupBy("month", *NODE)
+        .agg(F.array(*on_each_day).alias("distances"))
+        .select("month", *NODE, F.posexplode("distances").alias("index", "nearest_km"))
+        .where(F.col("nearest_km").isNotNull())
+        .select(F.date_add("month", "index").alias("day"), *NODE, "nearest_km")
+    )
+
+
 class _Day:
     """The cells of one day, from which any node can be estimated."""
 
@@ -191,7 +234,7 @@ class _Day:
         self._rim = _directions(cells["rim"].flatten().flatten().to_numpy().reshape(-1, 2))
 
     def estimate(self, nodes: np.ndarray) -> tuple[np.ndarray, ...]:
-        """Each node's gauges, its distance to the nearest on a rim, its rain and standard error."""
+        """Each node's gauges, its rain and its standard error."""
         places = _directions(nodes)
         served, cells = np.nonzero(places @ self._centres.T >= self._least_cosine)
         sizes = np.bincount(served, minlength=len(nodes))
@@ -201,7 +244,11 @@ class _Day:
             weights, error = self._solve(places, served, cells, sizes)
         rain = self._mean + np.bincount(served, weights * self._departures[cells], len(nodes))
         gauges = np.bincount(served, self._gauges[cells], len(nodes)).astype(np.int64)
-        return gauges, _km((places @ self._rim.T).max(axis=1)), np.maximum(rain, 0), error
+        return gauges, np.maximum(rain, 0), error
+
+    def km_to_rim(self, nodes: np.ndarray) -> np.ndarray:
+        """Each node's distance to the nearest gauge on the rim of a cell."""
+        return _km((_directions(nodes) @ self._rim.T).max(axis=1))
 
     def _solve(self, places: np.ndarray, served: np.ndarray, cells: np.ndarray, sizes: np.ndarray):
         """The weight of each pair of a node and a cell, and each node's standard error."""

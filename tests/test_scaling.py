@@ -1,7 +1,14 @@
 """The shapes of plan that keep the jobs' shuffles and memory in proportion to their input."""
 
-from gaugeflow.models import gap_fill
+import random
+from collections import defaultdict
+from itertools import combinations
+
+import numpy as np
+
+from gaugeflow.models import gap_fill, kriging
 from gaugeflow.operators import revisions
+from tests.brute.geometry import metres
 from tests.helpers import (
     assert_rows,
     at,
@@ -31,3 +38,20 @@ def test_compaction_takes_one_shuffle_and_one_sort(spark):
     assert len(shuffles_of(compacted)) == plan_of(compacted).count("Sort [") == 1
     found = compacted.select("datetime", "value", "seq", "versions")
     assert_rows(found, [(at(1), 3.0, 7, 3), (at(2), 5.0, 1, 1)])
+
+
+def test_the_variogram_counts_every_pair_of_cells_without_joining_them(spark):
+    draw = random.Random(2)
+    rows = [
+        (day(n % 2), draw.uniform(-9, 9), draw.choice([-1, 1]) * draw.uniform(176, 180), n % 7.0)
+        for n in range(600)
+    ]
+    schema = "reading_date date, latitude double, longitude double, rain_mm double"
+    points, classes = spark.createDataFrame(rows, schema), defaultdict(list)
+    for one, other in combinations(rows, 2):
+        if one[0] == other[0] and (km := metres(one[1:3], other[1:3]) / 1000) <= 300:
+            classes[int(km / 25)].append((km, (one[3] - other[3]) ** 2 / 2))
+    lags = kriging.semivariances(points)
+    assert "Join" not in plan_of(lags)
+    assert "SortAggregate" not in plan_of(kriging.cell_rain(points))
+    assert_rows(lags, [(lag, *np.mean(pairs, 0), len(pairs)) for lag, pairs in classes.items()])
