@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean
 from gaugeflow.functions.times import date_of, dated_within_own_range, month_of
-from gaugeflow.operators.joins import bounded_task_count, lookup, narrow
+from gaugeflow.operators.joins import SALTS, bounded_task_count, fits_broadcast, lookup, narrow
 from gaugeflow.operators.sequences import number_rows, time_block
 from gaugeflow.operators.skipping import around
-from gaugeflow.schemas import READING, SERIES
+from gaugeflow.schemas import DATE_RANGE, READING, SERIES
 from gaugeflow.vocabulary import FLOW, RAIN
 
 _POOL_ROW = ["datetime", "seq"]
+_SHARE_DAYS = 128
 
 
 def filled(pool: DataFrame) -> DataFrame:
@@ -43,8 +44,23 @@ def within_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
 
     A row is tried against all windows of its series, so each series should have few.
     """
-    paired = lookup(around(pool, windows, dated=True), windows, SERIES, spread_by=_POOL_ROW)
-    return paired.where(dated_within_own_range())
+    rows = around(pool, windows, dated=True)
+    if fits_broadcast(windows):
+        return rows.join(F.broadcast(windows), SERIES).where(dated_within_own_range())
+
+    # A busy series is dealt out by stretches of time. Its rows then stay in runs that compress
+    # well, and a window is copied only to the shares that its dates touch.
+    first, last = (_stretch(F.col(end), _SHARE_DAYS) for end in DATE_RANGE)
+    touched = F.explode(F.sequence(first, F.least(last, first + SALTS - 1)))
+    key, tasks = [*SERIES, "_share"], max(map(bounded_task_count, (pool, windows)))
+
+    def dealt(side: DataFrame, stretch: Column) -> DataFrame:
+        shares = side.withColumn("_share", stretch).withColumn("_share", F.pmod("_share", SALTS))
+        return shares.repartition(tasks, *key)
+
+    copies = dealt(windows.where(first <= last), touched).hint("shuffle_hash")
+    paired = dealt(rows, _stretch(date_of(), _SHARE_DAYS)).join(copies, key)
+    return paired.where(dated_within_own_range()).drop("_share")
 
 
 def within_many_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
@@ -144,3 +160,8 @@ def number_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """Add ``reading_no``, which counts each series' readings by time from 1."""
     numbered = number_rows(readings, [*per, *SERIES], "datetime", time_block())
     return numbered.withColumnRenamed("number", "reading_no").drop("length")
+
+
+def _stretch(day: Column, days: int) -> Column:
+    """Number consecutive stretches of so many days."""
+    return F.floor(F.unix_date(day) / days).cast("int")

@@ -7,7 +7,7 @@ from itertools import combinations
 import numpy as np
 
 from gaugeflow.models import gap_fill, kriging
-from gaugeflow.operators import revisions
+from gaugeflow.operators import readings, revisions
 from tests.brute.geometry import metres
 from tests.helpers import (
     assert_rows,
@@ -55,3 +55,16 @@ def test_the_variogram_counts_every_pair_of_cells_without_joining_them(spark):
     assert "Join" not in plan_of(lags)
     assert "SortAggregate" not in plan_of(kriging.cell_rain(points))
     assert_rows(lags, [(lag, *np.mean(pairs, 0), len(pairs)) for lag, pairs in classes.items()])
+
+
+def test_many_windows_meet_the_pool_without_sorting_it(spark, without_broadcasts):
+    days, spans = range(-21_000, 400, 61), [(-20_500, -19_000), (-3000, 1), (-16, -16), (300, 5)]
+    pool = pool_of(spark, [reading(at(n, 23), 1.0, code=code) for n in days for code in "AB"])
+    windows = spark.createDataFrame(
+        [("A", "chuva", day(start), day(end)) for start, end in spans],
+        "station_code string, variable string, start_date date, end_date date",
+    )
+    paired = readings.within_windows(pool, windows)
+    assert "Sort" not in plan_of(paired)
+    expected = [("A", day(a), at(n, 23)) for a, b in spans for n in days if a <= n <= b]
+    assert_rows(paired.select("station_code", "start_date", "datetime"), expected)
