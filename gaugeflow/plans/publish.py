@@ -4,7 +4,7 @@ import logging
 from datetime import datetime
 from functools import reduce
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import dated_within_own_range, moment
@@ -19,6 +19,7 @@ from gaugeflow.schemas import DATE_RANGE, READING, SERIES, STATION_ATTRIBUTES
 from gaugeflow.sources.archive import Archive
 from gaugeflow.sources.scratch import materialize
 from gaugeflow.sources.stores import (
+    LANE_SERIES,
     MANIFEST,
     MANIFEST_COVERAGE,
     MANIFEST_REQUEST,
@@ -188,16 +189,7 @@ class Publisher:
 
     def _write(self, manifests: DataFrame, rows: DataFrame) -> None:
         stations = self._stations.join(manifests, "experiment", "left_semi")
-        observations = (
-            self._stores.in_lanes(rows, self._stations)
-            .groupBy(*PERIOD, "lane", "station_code", "datetime")
-            .agg(
-                F.max_by("value", "recency").alias("value"),
-                F.max("recency").alias("recency"),
-                F.max("earlier").alias("earlier"),
-            )
-            .withColumn("change_kind", change_kind())
-        )
+        observations = _winners(self._stores.in_lanes(rows, self._stations))
         self._stores.write_all(manifests, stations, observations)
 
 
@@ -270,6 +262,23 @@ def _ranked_rows(pool: DataFrame, windows: DataFrame) -> DataFrame:
     return within_windows(filled(pool), materialize(windows)).withColumns(ranks)
 
 
+def _winners(candidates: DataFrame) -> DataFrame:
+    """Each reading's newest candidate, with how it changes the stored one.
+
+    The order in which stores are written also brings a reading's candidates together, so a task
+    sorts its rows once and keeps no hash table of them.
+    """
+    in_order = Window.partitionBy(*LANE_SERIES).orderBy("datetime", "recency")
+    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    time, earlier = F.col("datetime"), F.col("earlier")
+    stored_at = F.max(F.when(earlier.isNotNull(), time)).over(so_far)
+    marks = {
+        "earlier": F.when(stored_at == time, F.last(earlier, ignorenulls=True).over(so_far)),
+        "is_newest": ~F.lead(time).over(in_order).eqNullSafe(time),
+    }
+    return candidates.withColumns(marks).where("is_newest").withColumn("change_kind", change_kind())
+
+
 def _stacked(sources: list[DataFrame]) -> DataFrame:
     return reduce(DataFrame.union, [rows.select(*_RANKED) for rows in sources])
 

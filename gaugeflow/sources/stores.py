@@ -35,6 +35,8 @@ MANIFEST = "manifest"
 
 # The observations that are written, and later replaced, together.
 PERIOD = ["experiment", "period", "variable"]
+# A series' observations in one period. All of them are in the same lane.
+LANE_SERIES = [*PERIOD, "station_code", "lane"]
 # One task is expected to write this many readings. A store's periods are the longest that keep to
 # it, and if even a month is too long, its stations are dealt into several lanes.
 ROWS_PER_LANE = 8_000_000
@@ -265,7 +267,7 @@ class Stores:
         version = unique_name(max(map(int, numbers), default=0) + 1)
         stations = stations.hint("rebalance", "experiment")
         stations = stations.sortWithinPartitions("experiment", "station_code")
-        observations = observations.sortWithinPartitions(*PERIOD, "station_code", "datetime")
+        observations = observations.sortWithinPartitions(*LANE_SERIES, "datetime")
         self._append(STATIONS, version, stations)
         self._append(OBSERVATIONS, version, observations, "period", "variable")
         self._append(MANIFEST, version, self._with_periods_of(version, manifests))

@@ -23,6 +23,7 @@ from tests.helpers import (
     TODAY,
     assert_rows,
     counting,
+    plan_of,
     pool_of,
     reading,
     rows_of,
@@ -253,3 +254,27 @@ def test_a_larger_store_has_shorter_periods_and_then_lanes_of_whole_stations(
     for folder in tmp_path.glob("stores/**/variable=chuva"):
         held = [set(pq.ParquetFile(file).read()[0]) for file in folder.glob("*.parquet")]
         assert (len(held) > 1) == is_dealt and sum(map(len, held)) == len(codes)
+
+
+def test_an_update_merges_its_readings_in_the_sort_that_writes_them(
+    spark, tmp_path, stores, resolved, monkeypatch
+):
+    plans, append = {}, Stores._append
+
+    def noting_plan(self, table, version, rows, *partition_by):
+        plans[table] = plan_of(rows)
+        append(self, table, version, rows, *partition_by)
+
+    monkeypatch.setattr(Stores, "_append", noting_plan)
+    archive, publisher = Archive(spark, tmp_path), Publisher(stores, *resolved)
+    stored = [(1, 1.0, 5), (3, 1.0, 5), (4, NAN, 5)]
+    fetched = [(1, 9.0, 4), (2, 1.0, 6), (3, 2.0, 7), (3, 3.0, 6), (4, NAN, 8)]
+    for batch in (stored, fetched):
+        before = stores.current_versions()
+        rows = [reading(datetime(2023, 5, number), *version) for number, *version in batch]
+        archive.add_readings(pool_of(spark, rows))
+        publisher.publish(archive, NOW)
+    last_stage = plans["observations"].partition("Exchange")[0]
+    assert "Aggregate" not in last_stage and last_stage.count("Sort [") == 1
+    assert_rows(store_changes(stores, before), [("trial", 3, 4, 1, 1, True)])
+    assert_rows(stores.read("observations").select("value"), [(1,), (1,), (2,), (NAN,)])
