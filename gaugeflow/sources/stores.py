@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from gaugeflow import schemas
 from gaugeflow.errors import ValidationError
 from gaugeflow.functions.times import period_of
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import bounded_task_count, lookup, share_of
 from gaugeflow.operators.revisions import INSERTED, REVISED
 from gaugeflow.schemas import BOOLEAN, DATE, LONG, READING, TEXT, TIMESTAMP, struct
 from gaugeflow.sources.folders import PartedTable, exists, glob, unique_name
@@ -254,8 +254,14 @@ class Stores:
         return laid_out.withColumns(place).drop("months", "lanes")
 
     def in_lanes(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
-        """Readings `with_periods`, partitioned by ``PERIOD`` and ``lane``."""
-        return self.with_periods(readings, stations).repartition(*PERIOD, "lane")
+        """Readings `with_periods`, with each ``lane`` renumbered to the task that holds it.
+
+        The lanes of a period go to consecutive tasks, whose number follows the size of the input.
+        """
+        tasks = bounded_task_count(readings)
+        lane = F.pmod(share_of(PERIOD, tasks) + F.col("lane"), F.lit(tasks)).cast("int")
+        laid_out = self.with_periods(readings, stations).withColumn("lane", lane)
+        return laid_out.repartitionById(tasks, "lane")
 
     def write_all(self, manifests: DataFrame, stations: DataFrame, observations: DataFrame) -> None:
         """Give every experiment in ``manifests`` a new version, with one job per table.

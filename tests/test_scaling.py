@@ -1,13 +1,17 @@
 """The shapes of plan that keep the jobs' shuffles and memory in proportion to their input."""
 
 import random
+import re
 from collections import defaultdict
 from itertools import combinations
 
 import numpy as np
+import pytest
+from pyspark.sql import functions as F
 
+from gaugeflow import Stores
 from gaugeflow.models import gap_fill, kriging
-from gaugeflow.operators import readings, revisions
+from gaugeflow.operators import joins, readings, revisions
 from tests.brute.geometry import metres
 from tests.helpers import (
     assert_rows,
@@ -22,6 +26,25 @@ from tests.helpers import (
 )
 
 
+@pytest.fixture
+def large_pool(spark, monkeypatch):
+    """A few readings that count as enough for the most tasks."""
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 1)
+    rows = [reading(at(1), 1.0, code=str(code), variable="vazao") for code in range(400)]
+    return pool_of(spark, rows)
+
+
+def task_counts(frame):
+    """The number of tasks after each shuffle."""
+    return [int(re.search(r", (\d+)\), [A-Z]", shuffle)[1]) for shuffle in shuffles_of(frame)]
+
+
+def in_lanes(pool, folder):
+    rows = pool.withColumn("experiment", F.lit("trial"))
+    members = rows.withColumn("station_type", F.lit("pluviometrica"))
+    return Stores(pool.sparkSession, str(folder)).in_lanes(rows, members)
+
+
 def test_gap_filling_unpacks_days_only_after_its_last_shuffle(spark):
     rows = [reading(at(n), float(n), code=code) for n in (30, 95) for code in "AB"]
     gauges = [station("A"), station("B", -15.1, station_type="telemetric")]
@@ -68,3 +91,7 @@ def test_many_windows_meet_the_pool_without_sorting_it(spark, without_broadcasts
     assert "Sort" not in plan_of(paired)
     expected = [("A", day(a), at(n, 23)) for a, b in spans for n in days if a <= n <= b]
     assert_rows(paired.select("station_code", "start_date", "datetime"), expected)
+
+
+def test_a_large_store_is_written_by_more_tasks(large_pool, tmp_path):
+    assert task_counts(in_lanes(large_pool, tmp_path))[0] == joins.UNBUFFERED_PARTITIONS
