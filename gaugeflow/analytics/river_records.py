@@ -5,10 +5,12 @@ from pyspark.sql import functions as F
 
 from gaugeflow.analytics.quality import flag_readings
 from gaugeflow.functions.aggregates import steady_mean
-from gaugeflow.functions.times import date_of
-from gaugeflow.operators.joins import lookup
+from gaugeflow.functions.times import date_of, month_of
+from gaugeflow.operators.joins import bounded_task_count, partitioned
+from gaugeflow.operators.months import by_day_of_month, with_nearby_totals
 from gaugeflow.operators.stations import of_type
 from gaugeflow.schemas import SERIES
+from gaugeflow.sources.scratch import materialize
 from gaugeflow.vocabulary import FLOW, RAIN, RIVER_GAUGE, STAGE
 
 # Where a day's flow comes from, best first.
@@ -31,9 +33,10 @@ def screened_days(pool: DataFrame) -> DataFrame:
     flagged_time = F.when(F.col("reject_reason").isNotNull(), F.col("datetime")).alias("datetime")
     value = F.when(F.col("variable") == RAIN, F.sum("value")).otherwise(steady_mean("value"))
     return (
-        flag_readings(pool)
-        .groupBy(*SERIES, date_of().alias("reading_date"), flagged_time, "reject_reason")
+        partitioned(flag_readings(pool).withColumn("month", month_of()), *SERIES, "month")
+        .groupBy(*SERIES, "month", date_of().alias("reading_date"), flagged_time, "reject_reason")
         .agg(value.alias("value"))
+        .drop("month")
     )
 
 
@@ -57,9 +60,8 @@ def completed_flows(
     station, measured_on = Window.partitionBy("station_code"), F.when(measured.isNotNull(), date)
     in_record = date.between(F.min(measured_on).over(station), F.max(measured_on).over(station))
     known = (
-        days.where(F.col("variable").isin(FLOW, STAGE))
+        partitioned(days.where(F.col("variable").isin(FLOW, STAGE)), "station_code")
         .join(rivers, "station_code", "left_semi")
-        .repartition("station_code")
         .groupBy(*_DAY)
         .agg(value_of(FLOW).alias("measured"), value_of(STAGE).alias("stage"))
         .join(curves, "station_code", "left")
@@ -71,18 +73,31 @@ def completed_flows(
 
 
 def with_nearby_rain(records: DataFrame, days: DataFrame, gauges: DataFrame) -> DataFrame:
-    """Add ``rain_mm`` and ``gauge_code`` from a station's best-ranked gauge that has the day."""
+    """Add ``rain_mm`` and ``gauge_code`` from a station's best-ranked gauge that has the day.
+
+    Records and rain meet in lists of a month. Each station's rows end up in one partition.
+    """
+    key, day = ["station_code", "month"], F.day("reading_date")
+    calendar = {"month": month_of("reading_date"), "day": day}
     rain = (
-        days.where(F.col("variable") == RAIN)
-        .select(F.col("station_code").alias("gauge_code"), "reading_date", "value")
-        .join(gauges.select("gauge_code"), "gauge_code", "left_semi")
+        partitioned(days.where(F.col("variable") == RAIN).withColumns(calendar), *key)
+        .groupBy(*key)
+        .agg(by_day_of_month("value").alias("totals"))
     )
-    options = records.join(gauges, "station_code", "left")
-    key = ["gauge_code", "reading_date"]
-    offers = lookup(options, rain, key, "left", spread_by=["station_code"], salts=4)
-    rank = F.when(F.col("value").isNotNull(), F.col("gauge_rank"))
-    return offers.groupBy(*records.columns).agg(
-        F.min_by("value", rank).alias("rain_mm"), F.min_by("gauge_code", rank).alias("gauge_code")
+    listed = F.collect_list(F.struct(*records.drop("station_code").columns)).alias("records")
+    months = materialize(records.withColumns(calendar).groupBy(*key).agg(listed))
+    ranked = gauges.withColumnRenamed("gauge_code", "neighbour_code")
+    links = months.select(*key).join(ranked, "station_code")
+    best = F.get(F.filter("nearby", lambda gauge: gauge["totals"][day - 1].isNotNull()), 0)
+    return (
+        with_nearby_totals(months, links, rain, bounded_task_count(days), by="gauge_rank")
+        .select("station_code", "nearby", F.inline("records"))
+        .withColumn("best", best)
+        .select(
+            *records.columns,
+            F.col("best.totals")[day - 1].alias("rain_mm"),
+            F.col("best.neighbour_code").alias("gauge_code"),
+        )
     )
 
 

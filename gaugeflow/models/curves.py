@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import count_distinct_small, varies
 from gaugeflow.functions.times import date_of, month_of
+from gaugeflow.operators.joins import partitioned
 from gaugeflow.operators.readings import filled, plausible_readings
 from gaugeflow.vocabulary import FLOW, STAGE
 
@@ -21,10 +22,10 @@ def rating_curves(pool: DataFrame, *, min_pairs: int = 30) -> DataFrame:
     def newest(variable: str) -> Column:
         return F.max_by("value", F.when(F.col("variable") == variable, F.col("seq")))
 
+    rows = filled(pool).where(F.col("variable").isin(STAGE, FLOW)).withColumn("month", month_of())
     pairs = (
-        filled(pool)
-        .where(F.col("variable").isin(STAGE, FLOW))
-        .groupBy("station_code", "datetime")
+        partitioned(rows, "station_code", "month")
+        .groupBy("station_code", "month", "datetime")
         .agg(newest(STAGE).alias("stage"), newest(FLOW).alias("flow"))
         .where((F.col("stage") > 0) & (F.col("flow") > 0))
         .where(F.greatest("stage", "flow") < float("inf"))

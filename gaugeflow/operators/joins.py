@@ -44,6 +44,13 @@ def bounded_task_count(rows: DataFrame) -> int:
     return max(rows.sparkSession.sparkContext.defaultParallelism, tasks_for_memory(rows))
 
 
+def partitioned(rows: DataFrame, *columns: str) -> DataFrame:
+    """Shuffle by some columns: a large frame into its `tasks_for_memory`, a small one as usual."""
+    tasks = tasks_for_memory(rows)
+    is_large = tasks > rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(tasks, *columns) if is_large else rows.repartition(*columns)
+
+
 def spread_over_cores(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Partition small rows that cost much work, which Spark would bundle by their size alone."""
     return rows.repartition(task_count(rows), *columns)

@@ -10,16 +10,16 @@ def by_day_of_month(value: str) -> Column:
 
 
 def with_nearby_totals(
-    own: DataFrame, links: DataFrame, others: DataFrame, tasks: int
+    own: DataFrame, links: DataFrame, others: DataFrame, tasks: int, *, by: str = "distance_m"
 ) -> DataFrame:
-    """Add to each station and ``month`` the list of those ``nearby``, nearest first.
+    """Add to each station and ``month`` the list of those ``nearby``, ordered ``by`` a column.
 
-    An entry has the ``distance_m`` and ``neighbour_code`` of one of the ``links``, and that
+    An entry has that column and the ``neighbour_code`` of one of the ``links``, and that
     neighbour's ``totals`` in ``others``. A station's rows come together in one of so many tasks.
     """
     key, packs = ["station_code", "month"], others.select("station_code", "month", "totals")
     packs = packs.withColumnRenamed("station_code", "neighbour_code")
-    entry = F.struct("distance_m", "neighbour_code", "totals").alias("entry")
+    entry = F.struct(by, "neighbour_code", "totals").alias("entry")
     # The lists shrink so much on disk that Spark would broadcast far too many of them.
     offered = links.join(packs.hint("merge"), ["neighbour_code", "month"]).select(*key, entry)
     rest = F.struct(*[name for name in own.columns if name not in key]).alias("own")

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import time_bucket
-from gaugeflow.operators.joins import bounded_task_count, lookup
+from gaugeflow.operators.joins import lookup, partitioned
 
 TIME_BLOCK = timedelta(days=64)
 MAX_EVEN_BLOCKS = 256
@@ -55,7 +55,7 @@ def number_rows(rows: DataFrame, keys: Sequence[str], order: str, block: Column)
         .select(*blocks, before.alias("_before"), F.sum("count").over(series).alias("length"))
     )
     place = F.row_number().over(Window.partitionBy(*blocks).orderBy(order))
-    placed = blocked.repartition(bounded_task_count(rows), *blocks).withColumn("_place", place)
+    placed = partitioned(blocked, *blocks).withColumn("_place", place)
     number = (F.col("_before") + F.col("_place")).alias("number")
     return placed.join(offsets, blocks).select(*rows.columns, number, "length")
 
@@ -73,17 +73,18 @@ def with_neighbours(
 
     Rows deeper than ``reach`` inside their block see all their neighbours there. The others are
     worked out on a thinned series, which keeps twice that many rows at each end of every block.
+    A block so short that it would be kept whole is worked out only there.
     """
     whole_block = Window.partitionBy(*keys, "_block")
     in_block = whole_block.orderBy(order)
     everything = in_block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    place = F.row_number().over(in_block)
-    placed = rows.withColumn("_block", block).withColumn(
-        "_depth", F.least(place, F.count("*").over(everything) - place + 1)
+    place, size = F.row_number().over(in_block), F.count("*").over(everything)
+    placed = partitioned(rows.withColumn("_block", block), *keys, "_block").withColumn(
+        "_depth", F.when(size > 4 * reach, F.least(place, size - place + 1)).otherwise(0)
     )
     depth = F.col("_depth")
-    inner = derive(placed, in_block).where(depth > reach)
-    thinned = placed.where(depth <= 2 * reach)
+    inner = derive(placed.where(depth > 0), in_block).where(depth > reach)
+    thinned = partitioned(placed.where(depth <= 2 * reach), *keys)
     outer = derive(thinned, Window.partitionBy(*keys).orderBy(order)).where(depth <= reach)
     return inner.unionByName(outer).drop("_block", "_depth")
 

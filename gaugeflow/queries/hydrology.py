@@ -140,7 +140,7 @@ def river_model_inputs(
     days, curves = accepted(screened), rating_curves(inputs.pool)
     gauges = materialize(rivers.nearest_gauges(inputs.pool, inputs.stations))
     flows = river_records.completed_flows(days, inputs.stations, curves, max_gap_days)
-    records = river_records.with_nearby_rain(flows, days, gauges).repartition("station_code")
+    records = river_records.with_nearby_rain(flows, days, gauges)
     in_order = records.sortWithinPartitions("station_code", "reading_date")
     return publish(in_order, f"{folder}/records")
 

@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import Stores
+from gaugeflow.analytics import river_records
 from gaugeflow.models import gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions
 from tests.brute.geometry import metres
@@ -95,3 +96,18 @@ def test_many_windows_meet_the_pool_without_sorting_it(spark, without_broadcasts
 
 def test_a_large_store_is_written_by_more_tasks(large_pool, tmp_path):
     assert task_counts(in_lanes(large_pool, tmp_path))[0] == joins.UNBUFFERED_PARTITIONS
+
+
+def test_rivers_meet_their_rain_by_the_month(spark, without_broadcasts):
+    key = "station_code string, reading_date date"
+    records = spark.createDataFrame([(code, day(n)) for code in "RS" for n in (30, 31, 32)], key)
+    falls = [("Z", day(30), 1.0), ("B", day(30), 2.0), ("B", day(31), 3.0), ("Z", day(33), 4.0)]
+    days = spark.createDataFrame(falls, f"{key}, value double")
+    gauges = spark.createDataFrame(
+        [("R", 1, "Z"), ("R", 2, "B")], "station_code string, gauge_rank int, gauge_code string"
+    )
+    rain = days.withColumn("variable", F.lit("chuva"))
+    found = river_records.with_nearby_rain(records, rain, gauges)
+    assert not any("reading_date" in shuffle for shuffle in shuffles_of(found))
+    expected = [("R", day(30), 1, "Z"), ("R", day(31), 3, "B"), ("R", day(32), None, None)]
+    assert_rows(found, expected + [("S", day(n), None, None) for n in (30, 31, 32)])
