@@ -13,6 +13,7 @@ from gaugeflow import Stores
 from gaugeflow.analytics import river_records
 from gaugeflow.models import gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions
+from gaugeflow.sources import stores
 from tests.brute.geometry import metres
 from tests.helpers import (
     assert_rows,
@@ -21,6 +22,7 @@ from tests.helpers import (
     plan_of,
     pool_of,
     reading,
+    rows_of,
     shuffles_of,
     station,
     stations_of,
@@ -111,3 +113,10 @@ def test_rivers_meet_their_rain_by_the_month(spark, without_broadcasts):
     assert not any("reading_date" in shuffle for shuffle in shuffles_of(found))
     expected = [("R", day(30), 1, "Z"), ("R", day(31), 3, "B"), ("R", day(32), None, None)]
     assert_rows(found, expected + [("S", day(n), None, None) for n in (30, 31, 32)])
+
+
+def test_the_lanes_of_a_period_never_share_a_task(large_pool, tmp_path, monkeypatch):
+    # A month of the 400 daily gauges takes 20 lanes, and there are as many tasks.
+    monkeypatch.setattr(stores, "ROWS_PER_LANE", 620)
+    monkeypatch.setattr(joins, "UNBUFFERED_PARTITIONS", 20)
+    assert len(set(rows_of(in_lanes(large_pool, tmp_path), F.spark_partition_id()))) == 20
