@@ -1,27 +1,39 @@
 """Totals over all other stations within a radius, without pairing the stations of a crowd.
 
-Positions are summarized in nested cubes. The disc around each position is tiled with the largest
-cubes that lie wholly inside it, and only along its edge with single positions. Values are added up
-once per tile, and each disc then adds up its tiles.
+Each position visits the tiles that the edge of its disc crosses, and takes the ready total of those
+that lie wholly inside. Within a tile, positions that are close together share the total of what all
+their discs hold, so single distances are measured only along the edge.
 """
 
-from collections.abc import Sequence
-from functools import reduce
-from itertools import product
+import math
+from collections.abc import Iterator, Sequence
+from functools import partial
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gaugeflow.functions.sphere import AXES, cartesian, chord_m, distance_m
-from gaugeflow.operators import cubes
-from gaugeflow.operators.joins import lookup, share_of, spread_over_cores
+from gaugeflow.functions.sphere import EARTH_RADIUS_M, chord_m
+from gaugeflow.operators.joins import share_of
+from gaugeflow.operators.tiles import (
+    chords,
+    lists_of,
+    points_of,
+    tile_distances,
+    tiles_around,
+    visit_tiles,
+)
 from gaugeflow.schemas import POSITION
+from gaugeflow.session import ship_with_tasks
 from gaugeflow.sources.scratch import materialize
 
-DEEPEST_LEVEL = 10
-# Cubes are split until none holds more positions than this.
-LEAF_SIZE = 16
-# A cube this close to the edge of a disc is split, so that only measured distances decide there.
+ship_with_tasks(__name__)
+
+TILE_SIZE = 4096
+# So many positions that are close together are served at once.
+BLOCK_SIZE = 64
+# Nothing this close to the edge of a disc is taken whole, so that measured distances decide there.
 EDGE_MARGIN_M = 0.01
 # The stations of one position are dealt into this many shares, since there may be very many.
 SHARES_PER_POSITION = 256
@@ -36,31 +48,19 @@ def totals_around(
     row's neighbours are the other rows that agree on ``within`` and lie at most the radius away.
     A row's own value never enters its total, so even a huge one costs no precision.
     """
-    sites = materialize(rows.select(*POSITION).distinct().withColumn("point", cartesian()))
-    side = chord_m(radius_m) + EDGE_MARGIN_M
-    tree = materialize(
-        sites.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(DEEPEST_LEVEL))))
-        .groupBy("level", _cube_at(F.col("level"), side).alias("cube"))
-        .agg(F.count("*").alias("size"), cubes.bounding_box().alias("box"))
-    )
-    overfull = tree.where(F.col("size") > LEAF_SIZE).agg(F.max("level")).first()[0]
-    depth = 0 if overfull is None else min(overfull + 1, DEEPEST_LEVEL)
-    tiling = materialize(_tiling(sites, tree, radius_m, side, depth))
-
-    own_tiles = [_cube_tile(level, _cube_at(F.lit(level), side)) for level in range(depth + 1)]
-    per_tile = (
-        rows.withColumn("point", cartesian())
-        .withColumn("tile", F.explode(F.array(*own_tiles, _site_tile(F.struct(*POSITION)))))
-        .groupBy(*within, "tile")
-        .agg(F.count("*").alias("count"), F.sum(value).alias("total"))
-    )
-    place = [*within, *POSITION]
-    discs = rows.select(*place).distinct().join(tiling, POSITION)
-    elsewhere = (
-        lookup(discs, materialize(per_tile), [*within, "tile"], spread_by=POSITION, salts=4)
-        .groupBy(*place)
-        .agg(F.sum("count").alias("count"), F.sum("total").alias("total"))
+    place, sums = [*within, *POSITION], [F.sum(name).alias(name) for name in ("count", "total")]
+    held = F.count("*").alias("size"), F.zeroifnull(F.sum(value)).cast("double").alias("sum")
+    sites = materialize(rows.groupBy(*place).agg(*held))
+    visits = visit_tiles(
+        sites.select(*place),
+        sites,
+        partial(_add_up_tile, chord_m(min(radius_m, math.pi * EARTH_RADIUS_M))),
+        "count long, total double",
+        within=within,
+        tile_size=TILE_SIZE,
+        summaries=[F.sum(name).alias(name) for name in ("size", "sum")],
     )
+    elsewhere = visits.groupBy(*place).agg(*sums)
 
     share, here = [*place, "_share"], Window.partitionBy(*place)
     dealt = rows.withColumn("_share", share_of(["station_code"], SHARES_PER_POSITION))
@@ -86,54 +86,48 @@ def _sum_of_others(value: str, group: Sequence[str], member: str) -> Column:
     return sum(F.zeroifnull(F.sum(value).over(frame)) for frame in before)
 
 
-def _tiling(
-    sites: DataFrame, tree: DataFrame, radius_m: float, side: float, depth: int
-) -> DataFrame:
-    """For each position, tiles that together hold exactly the other positions of its disc."""
-    steps = F.lit([list(step) for step in product((-1, 0, 1), repeat=3)])
-    home = _cube_at(F.lit(0), side)
-    beside = cubes.vector(*[home[axis] + F.col("step")[i] for i, axis in enumerate(AXES)])
-    frontier = spread_over_cores(sites, POSITION).withColumn("step", F.explode(steps))
-    frontier = frontier.select(*sites.columns, beside.alias("open"))
-
-    tiles, reach = [], chord_m(radius_m)
-    near = cubes.least_distance(cubes.point_box(), F.col("box"))
-    far = cubes.greatest_distance(cubes.point_box(), F.col("box"))
-    is_whole = ((near > 0) & (far < reach - EDGE_MARGIN_M)).alias("is_whole")
-    for level in range(depth + 1):
-        enclosing = cubes.parent_of("cube") if level else F.col("cube")
-        boxes = tree.where(F.col("level") == level).withColumn("open", enclosing)
-        met = materialize(
-            lookup(frontier, boxes, ["open"], spread_by=POSITION)
-            .where(near <= reach + EDGE_MARGIN_M)
-            .select(*sites.columns, "cube", is_whole)
-        )
-        tiles.append(met.where("is_whole").select(*POSITION, _cube_tile(level, F.col("cube"))))
-        frontier = met.where("not is_whole").select(*sites.columns, F.col("cube").alias("open"))
-
-    leaf = _cube_at(F.lit(depth), side).alias("open")
-    others = sites.select(leaf, F.struct(*POSITION).alias("site"))
-    singles = (
-        lookup(frontier, others, ["open"], spread_by=POSITION)
-        .where(F.col("site") != F.struct(*POSITION))
-        .where(distance_m(*POSITION, "site.latitude", "site.longitude") <= radius_m)
-        .select(*POSITION, _site_tile(F.col("site")))
+def _add_up_tile(
+    reach: float, visitors: pa.Table, sites: pa.Table, tiles: pa.Table
+) -> tuple[pa.Table, pa.ListArray]:
+    """Add up the other sites and the whole tiles in each disc, and list the tiles that it cuts."""
+    centres, points = points_of(visitors), points_of(sites)
+    here, there = (
+        side["latitude"].to_numpy() + 1j * side["longitude"].to_numpy()
+        for side in (visitors, sites)
     )
-    return reduce(DataFrame.union, tiles, singles).toDF(*POSITION, "tile")
-
-
-def _cube_at(level: Column, side: float) -> Column:
-    return cubes.cube_of("point", side / F.pow(F.lit(cubes.SPLIT), level))
-
-
-def _cube_tile(level: int, cube: Column) -> Column:
-    return _tile(level, *[cube[axis] for axis in AXES])
-
-
-def _site_tile(site: Column) -> Column:
-    return _tile(DEEPEST_LEVEL + 1, *[site[axis] for axis in POSITION], F.lit(0))
-
-
-def _tile(level: int, *address: Column) -> Column:
-    parts = [part.cast("double").alias(axis) for part, axis in zip(address, AXES, strict=True)]
-    return F.struct(F.lit(level).alias("level"), *parts)
+    count, total = np.zeros(len(visitors), np.int64), np.zeros(len(visitors))
+
+    def add(rows: np.ndarray, is_inside: np.ndarray, sizes: np.ndarray, sums: np.ndarray) -> None:
+        count[rows] += np.where(is_inside, sizes, 0).sum(axis=-1)
+        total[rows] += np.where(is_inside, sums, 0).sum(axis=-1)
+
+    sizes, sums = sites["size"].to_numpy(), sites["sum"].to_numpy()
+    for rows in _blocks(centres, np.arange(len(centres))):
+        middle = centres[rows].mean(axis=0, keepdims=True)
+        spread = chords(middle, centres[rows]).max() + EDGE_MARGIN_M
+        away = chords(middle, points)[0]
+        in_all = (away > spread) & (away < reach - spread)
+        edge = np.flatnonzero(~in_all & (away <= reach + spread))
+        is_near = chords(centres[rows], points[edge]) <= reach
+        add(rows, in_all, sizes, sums)
+        add(rows, is_near & (here[rows, None] != there[edge]), sizes[edge], sums[edge])
+
+    tiles, visits = tiles_around(tiles, centres, reach + EDGE_MARGIN_M), []
+    for rows, near, far in tile_distances(tiles, centres):
+        is_whole = far < reach - EDGE_MARGIN_M
+        add(rows, is_whole, tiles["size"].to_numpy(), tiles["sum"].to_numpy())
+        row, tile = np.nonzero(~is_whole & (near <= reach + EDGE_MARGIN_M))
+        visits.append((rows[row], tile))
+    rows, chosen = map(np.concatenate, zip(*visits))
+    onward = lists_of(tiles["_tile"].combine_chunks().take(chosen), rows, len(visitors))
+    return visitors.append_column("count", [count]).append_column("total", [total]), onward
+
+
+def _blocks(points: np.ndarray, rows: np.ndarray) -> Iterator[np.ndarray]:
+    """Halve some rows along their widest axis until each part is a block."""
+    if len(rows) <= BLOCK_SIZE:
+        yield rows
+        return
+    axis = np.ptp(points[rows], axis=0).argmax()
+    for half in np.array_split(rows[points[rows, axis].argsort()], 2):
+        yield from _blocks(points, half)

@@ -3,6 +3,7 @@ import random
 
 from pyspark.sql import functions as F
 
+from gaugeflow.operators import discs
 from gaugeflow.operators.discs import totals_around
 from tests.brute.geometry import metres
 from tests.helpers import assert_rows, station, stations_of
@@ -30,3 +31,26 @@ def test_totals_in_crowds_and_across_the_date_line_equal_those_of_all_pairs(spar
     found = totals_around(rows, "value", 100_000, within=["team"])
     expected = map(around, range(len(places)))
     assert_rows(found.select(number, "neighbours", "neighbour_total"), expected)
+
+
+def test_a_disc_visits_a_few_tiles_however_many_stations_it_holds(spark, monkeypatch):
+    visits, visit_tiles = [], discs.visit_tiles
+
+    def noting_visits(*args, **options):
+        visits.append(visit_tiles(*args, **options))
+        return visits[-1]
+
+    monkeypatch.setattr(discs, "visit_tiles", noting_visits)
+    monkeypatch.setattr(discs, "TILE_SIZE", 64)
+    draw = random.Random(2)
+    places = [(draw.gauss(-20, size), draw.gauss(-45, size)) for size in [0.05, 0.05, 0.7] * 300]
+    rows = stations_of(spark, [station(str(n), *place) for n, place in enumerate(places)])
+    rows = rows.withColumn("value", F.col("station_code").cast("double"))
+
+    def around(n):
+        near = [m for m, there in enumerate(places) if metres(places[n], there) <= 100_000]
+        return n, len(near) - 1, sum(near) - n
+
+    found = totals_around(rows, "value", 100_000).select("value", "neighbours", "neighbour_total")
+    assert_rows(found, map(around, range(len(places))))
+    assert len(places) < visits[0].count() < 16 * len(places)
