@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import peak, varies
 from gaugeflow.functions.times import date_of, duration
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import lookup, partitioned
 from gaugeflow.operators.nearest import nearest_stations
 from gaugeflow.operators.readings import (
     daily_flow,
@@ -178,7 +178,7 @@ def separate_baseflow(pool: DataFrame, recession: float = 0.925) -> DataFrame:
     follows_on = F.datediff("reading_date", F.lag("reading_date").over(by_date)) == 1
     change = F.when(follows_on, F.col("flow") - F.lag("flow").over(by_date))
     return (
-        daily_flow(pool)
+        partitioned(daily_flow(pool), "station_code")
         .withColumn("change", change)
         .sortWithinPartitions("station_code", "reading_date")
         .mapInArrow(

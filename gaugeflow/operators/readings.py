@@ -149,11 +149,7 @@ def daily_rain(pool: DataFrame) -> DataFrame:
 
 def daily_flow(pool: DataFrame) -> DataFrame:
     """Mean ``flow`` per station and ``reading_date``."""
-    return (
-        plausible_readings(pool, FLOW)
-        .groupBy("station_code", date_of().alias("reading_date"))
-        .agg(steady_mean("value").alias("flow"))
-    )
+    return daily_summaries(pool, FLOW, steady_mean("value").alias("flow")).drop("month")
 
 
 def number_readings(readings: DataFrame, per: Sequence[str] = ()) -> DataFrame:

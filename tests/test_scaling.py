@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from gaugeflow import Stores
-from gaugeflow.analytics import river_records
+from gaugeflow.analytics import river_records, rivers
 from gaugeflow.models import gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions
 from gaugeflow.sources import stores
@@ -120,3 +120,7 @@ def test_the_lanes_of_a_period_never_share_a_task(large_pool, tmp_path, monkeypa
     monkeypatch.setattr(stores, "ROWS_PER_LANE", 620)
     monkeypatch.setattr(joins, "UNBUFFERED_PARTITIONS", 20)
     assert len(set(rows_of(in_lanes(large_pool, tmp_path), F.spark_partition_id()))) == 20
+
+
+def test_baseflows_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
+    assert task_counts(rivers.separate_baseflow(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
