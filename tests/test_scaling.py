@@ -124,3 +124,7 @@ def test_the_lanes_of_a_period_never_share_a_task(large_pool, tmp_path, monkeypa
 
 def test_baseflows_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
     assert task_counts(rivers.separate_baseflow(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
+
+
+def test_flow_durations_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
+    assert task_counts(rivers.flow_durations(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
