@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gaugeflow.models.training import Scores, feature_list, fit_and_save, regress, report_scores
+from gaugeflow.operators.joins import partitioned
 from gaugeflow.operators.readings import daily_flow
 
 DAYS_BACK = 3
@@ -30,7 +31,7 @@ def flow_examples(pool: DataFrame) -> DataFrame:
     changes = [change(back) for back in range(1, DAYS_BACK)]
     rises = [F.greatest(step, F.lit(0.0)) for step in changes]
     span = F.datediff("reading_date", F.lag("reading_date", DAYS_BACK).over(by_date))
-    examples = daily_flow(pool).select(
+    examples = partitioned(daily_flow(pool), "station_code").select(
         "station_code",
         F.col("reading_date").alias("forecast_date"),
         F.col("flow").alias("observed"),

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow import Stores
 from gaugeflow.analytics import river_records, rivers
-from gaugeflow.models import gap_fill, kriging
+from gaugeflow.models import forecast, gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions
 from gaugeflow.sources import stores
 from tests.brute.geometry import metres
@@ -128,3 +128,7 @@ def test_baseflows_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool)
 
 def test_flow_durations_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
     assert task_counts(rivers.flow_durations(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
+
+
+def test_forecast_examples_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
+    assert task_counts(forecast.flow_examples(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
