@@ -6,7 +6,6 @@
 
 from xml.etree import ElementTree
 
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -203,8 +202,11 @@ def _daily_candidates(replies: DataFrame) -> DataFrame:
 
 
 def _telemetry_candidates(replies: DataFrame) -> DataFrame:
-    """Python only splits the documents, since Spark cannot tell whether XML is well formed."""
-    split = F.arrow_udf(_split_documents, "array<struct<time string, value string>>")
+    """Python only splits the documents, since Spark cannot tell whether XML is well formed.
+
+    They go there as plain rows. An Arrow batch would hold thousands of documents at once.
+    """
+    split = F.udf(_record_texts, "array<struct<time string, value string>>", useArrow=False)
     answers = _answers(replies, TELEMETRY_METHOD, TELEMETRY_TAGS)
     answers = answers.withColumn("records", split("xml", "tag"))
     judged = _judge(answers, F.col("records").isNull(), "malformed_xml")
@@ -214,11 +216,6 @@ def _telemetry_candidates(replies: DataFrame) -> DataFrame:
     return judged.select(*_REPLY, candidates.alias("candidates"))
 
 
-def _split_documents(payloads: pa.Array, tags: pa.Array) -> pa.Array:
-    records = [_record_texts(xml.as_py(), tag.as_py()) for xml, tag in zip(payloads, tags)]
-    return pa.array(records, pa.list_(pa.struct({"time": pa.string(), "value": pa.string()})))
-
-
 def _record_texts(payload: str | None, tag: str) -> list[tuple] | None:
     """The time and value texts of a document's records; None unless it is well formed."""
     try:

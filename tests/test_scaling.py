@@ -13,7 +13,8 @@ from gaugeflow import Stores
 from gaugeflow.analytics import river_records, rivers
 from gaugeflow.models import forecast, gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions
-from gaugeflow.sources import stores
+from gaugeflow.sources import series_xml, stores
+from gaugeflow.vocabulary import TELEMETRY_METHOD
 from tests.brute.geometry import metres
 from tests.helpers import (
     assert_rows,
@@ -22,10 +23,14 @@ from tests.helpers import (
     plan_of,
     pool_of,
     reading,
+    replies_of,
+    reply,
     rows_of,
     shuffles_of,
     station,
     stations_of,
+    tags,
+    telemetry,
 )
 
 
@@ -132,3 +137,11 @@ def test_flow_durations_of_a_large_pool_take_two_shuffles_into_more_tasks(large_
 
 def test_forecast_examples_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
     assert task_counts(forecast.flow_examples(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
+
+
+def test_replies_reach_python_without_being_gathered_into_arrow_batches(spark):
+    payloads = [telemetry(tags(DataHora="2024-01-01 10:00:00", Chuva="1,5")), telemetry(), "<cut"]
+    replies = replies_of(spark, [reply(*sent, TELEMETRY_METHOD) for sent in enumerate(payloads)])
+    results = series_xml.fetch_results(series_xml.parse_replies(replies))
+    assert "Arrow" not in plan_of(results)
+    assert rows_of(results, "seq", "result") == [(0, "has_data"), (1, "empty"), (2, "error")]
