@@ -145,3 +145,12 @@ def test_replies_reach_python_without_being_gathered_into_arrow_batches(spark):
     results = series_xml.fetch_results(series_xml.parse_replies(replies))
     assert "Arrow" not in plan_of(results)
     assert rows_of(results, "seq", "result") == [(0, "has_data"), (1, "empty"), (2, "error")]
+
+
+def test_a_long_reply_is_merged_whole_without_arrow_batches(spark):
+    records = [tags(DataHora=at(1, hour), Chuva=2) for hour in range(5000)]
+    replies = replies_of(spark, [reply(2, telemetry(*records), TELEMETRY_METHOD)])
+    batch = series_xml.kept_readings(series_xml.parse_replies(replies))
+    merged = revisions.upsert(pool_of(spark, [reading(at(1), 1.0)]), batch)
+    assert "Arrow" not in plan_of(merged)
+    assert rows_of(merged.groupBy("change_kind").count()) == [("inserted", 4999), ("revised", 1)]
