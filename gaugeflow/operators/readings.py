@@ -1,8 +1,9 @@
 """Current values in the append-only pool.
 
 A reading is a station, a variable and a time. Fetches repeat and revise readings; the one with
-the highest ``seq`` wins, whatever the clocks say, and a null never erases a value. Everything is
-grouped by reading, so a busy station spreads over all tasks and copies collapse before a shuffle.
+the highest ``seq`` wins, whatever the clocks say, and a null never erases a value. Most readings come
+only once, so rows are shuffled before they are grouped. They go by series and stretch of time, so
+that a busy station spreads over many tasks and rows stay in runs that compress well.
 """
 
 from collections.abc import Sequence
@@ -12,13 +13,21 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.aggregates import steady_mean
 from gaugeflow.functions.times import date_of, dated_within_own_range, month_of
-from gaugeflow.operators.joins import SALTS, bounded_task_count, fits_broadcast, lookup, narrow
+from gaugeflow.operators.joins import (
+    SALTS,
+    bounded_task_count,
+    fits_broadcast,
+    lookup,
+    narrow,
+    partitioned,
+)
 from gaugeflow.operators.sequences import number_rows, time_block
 from gaugeflow.operators.skipping import around
 from gaugeflow.schemas import DATE_RANGE, READING, SERIES
 from gaugeflow.vocabulary import FLOW, RAIN
 
 _POOL_ROW = ["datetime", "seq"]
+_STRETCH_DAYS = 32
 _SHARE_DAYS = 128
 
 
@@ -84,7 +93,10 @@ def current_readings(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
 
 def newest_rows(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The winning pool row of every reading."""
-    return filled(pool).groupBy(*per, *READING).agg(*winning_row(pool))
+    key = [*per, *SERIES, "_stretch"]
+    rows = filled(pool).withColumn("_stretch", _stretch(date_of(), _STRETCH_DAYS))
+    newest = partitioned(rows, *key).groupBy(*key, "datetime").agg(*winning_row(pool))
+    return newest.drop("_stretch")
 
 
 def winning_row(pool: DataFrame) -> list[Column]:

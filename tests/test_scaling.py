@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from gaugeflow import Stores
 from gaugeflow.analytics import river_records, rivers
 from gaugeflow.models import forecast, gap_fill, kriging
-from gaugeflow.operators import joins, readings, revisions
+from gaugeflow.operators import joins, readings, revisions, selection
 from gaugeflow.sources import series_xml, stores
 from gaugeflow.vocabulary import TELEMETRY_METHOD
 from tests.brute.geometry import metres
@@ -154,3 +154,11 @@ def test_a_long_reply_is_merged_whole_without_arrow_batches(spark):
     merged = revisions.upsert(pool_of(spark, [reading(at(1), 1.0)]), batch)
     assert "Arrow" not in plan_of(merged)
     assert rows_of(merged.groupBy("change_kind").count()) == [("inserted", 4999), ("revised", 1)]
+
+
+def test_the_readings_of_experiments_are_grouped_only_after_their_shuffle(spark, large_pool):
+    wanted = {"experiment": F.lit("trial"), "start_date": F.lit(day(1)), "end_date": F.lit(day(2))}
+    windows = large_pool.select("station_code", "variable").withColumns(wanted)
+    found = selection.experiment_readings(windows, large_pool)
+    assert task_counts(found) == [joins.UNBUFFERED_PARTITIONS]
+    assert "Aggregate" not in plan_of(found).partition("Exchange")[2]
