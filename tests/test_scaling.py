@@ -13,7 +13,7 @@ from gaugeflow import Stores
 from gaugeflow.analytics import river_records, rivers
 from gaugeflow.models import forecast, gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions, selection
-from gaugeflow.sources import series_xml, stores
+from gaugeflow.sources import providers, series_xml, stores
 from gaugeflow.vocabulary import TELEMETRY_METHOD
 from tests.brute.geometry import metres
 from tests.helpers import (
@@ -162,3 +162,10 @@ def test_the_readings_of_experiments_are_grouped_only_after_their_shuffle(spark,
     found = selection.experiment_readings(windows, large_pool)
     assert task_counts(found) == [joins.UNBUFFERED_PARTITIONS]
     assert "Aggregate" not in plan_of(found).partition("Exchange")[2]
+
+
+def test_a_table_answers_many_calls_in_more_tasks(large_pool):
+    dates = {"start_date": F.lit(day(1)), "end_date": F.lit(day(40)), "method": F.lit("any")}
+    calls = large_pool.drop("datetime", "value").withColumns(dates)
+    answers = providers.TableProvider(large_pool, as_known_then=True).fetch_series(calls)
+    assert task_counts(answers) == [joins.UNBUFFERED_PARTITIONS]
