@@ -6,7 +6,7 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import bounded_task_count, lookup
 from gaugeflow.operators.readings import current_readings, number_readings
 from gaugeflow.operators.selection import select_stations
 from gaugeflow.operators.stations import latest_listing, listed_stations
@@ -105,7 +105,9 @@ def open_store(
     names = tables[STATIONS].select("station_code", "name")
     named = lookup(numbered, names, ["station_code"], "left", spread_by=["datetime"])
     order = ["read_name", *READING]
-    return named.select(*order, "value", "reading_no", "name").orderBy(*order)
+    listed = named.select(*order, "value", "reading_no", "name")
+    ranges = listed.repartitionByRange(bounded_task_count(tables[OBSERVATIONS]), *order)
+    return ranges.sortWithinPartitions(*order)
 
 
 def _updated(inputs: Inputs, out_dir: str | None, now: datetime) -> tuple[Stores, list[str]]:

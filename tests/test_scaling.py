@@ -13,6 +13,7 @@ from gaugeflow import Stores
 from gaugeflow.analytics import river_records, rivers
 from gaugeflow.models import forecast, gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions, selection
+from gaugeflow.queries.stores import open_store
 from gaugeflow.sources import providers, series_xml, stores
 from gaugeflow.vocabulary import TELEMETRY_METHOD
 from tests.brute.geometry import metres
@@ -31,6 +32,7 @@ from tests.helpers import (
     stations_of,
     tags,
     telemetry,
+    write_table,
 )
 
 
@@ -169,3 +171,14 @@ def test_a_table_answers_many_calls_in_more_tasks(large_pool):
     calls = large_pool.drop("datetime", "value").withColumns(dates)
     answers = providers.TableProvider(large_pool, as_known_then=True).fetch_series(calls)
     assert task_counts(answers) == [joins.UNBUFFERED_PARTITIONS]
+
+
+def test_the_reads_of_a_large_store_are_ordered_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 1)
+    monkeypatch.setattr(joins, "UNBUFFERED_PARTITIONS", spark.sparkContext.defaultParallelism + 9)
+    rows = [reading(at(n), 1.0, code=code, variable="vazao") for n in (3, 1, 2) for code in "BA"]
+    write_table(tmp_path, "stations", [station("A")])
+    found = open_store(spark, write_table(tmp_path, "observation_pool", rows))
+    assert task_counts(found)[0] == joins.UNBUFFERED_PARTITIONS
+    keys = [row[:4] for row in found.collect()]
+    assert len(keys) == 9 and keys == sorted(keys)
