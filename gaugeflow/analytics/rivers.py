@@ -15,6 +15,7 @@ from gaugeflow.operators.nearest import nearest_stations
 from gaugeflow.operators.readings import (
     daily_flow,
     daily_rain,
+    daily_summaries,
     filled,
     of_stations,
     plausible_readings,
@@ -51,20 +52,19 @@ def flow_durations(
 def yearly_flows(pool: DataFrame) -> DataFrame:
     """Per station and year: days with a flow, mean flow, flood peak and lowest seven-day flow."""
     of_day, of_year = peak("value", "datetime"), peak("peak_flow", "peak_at")
-    days = (
-        plausible_readings(pool, FLOW)
-        .groupBy("station_code", date_of().alias("reading_date"))
-        .agg(
-            F.avg("value").alias("flow"),
-            of_day.value.alias("peak_flow"),
-            of_day.at.alias("peak_at"),
-        )
+    days = daily_summaries(
+        pool,
+        FLOW,
+        F.avg("value").alias("flow"),
+        of_day.value.alias("peak_flow"),
+        of_day.at.alias("peak_at"),
     )
     by_date = Window.partitionBy("station_code").orderBy("day_number")
     week = by_date.rangeBetween(1 - LOW_FLOW_DAYS, 0)
     full_week = F.count("*").over(week) == LOW_FLOW_DAYS
     return (
-        days.withColumn("day_number", F.unix_date("reading_date"))
+        partitioned(days, "station_code")
+        .withColumn("day_number", F.unix_date("reading_date"))
         .withColumn("week_flow", F.when(full_week, F.avg("flow").over(week)))
         .groupBy("station_code", F.year("reading_date").alias("calendar_year"))
         .agg(

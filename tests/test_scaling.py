@@ -182,3 +182,7 @@ def test_the_reads_of_a_large_store_are_ordered_by_more_tasks(spark, tmp_path, m
     assert task_counts(found)[0] == joins.UNBUFFERED_PARTITIONS
     keys = [row[:4] for row in found.collect()]
     assert len(keys) == 9 and keys == sorted(keys)
+
+
+def test_yearly_flows_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
+    assert task_counts(rivers.yearly_flows(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
