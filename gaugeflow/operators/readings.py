@@ -1,9 +1,9 @@
 """Current values in the append-only pool.
 
 A reading is a station, a variable and a time. Fetches repeat and revise readings; the one with
-the highest ``seq`` wins, whatever the clocks say, and a null never erases a value. Most readings come
-only once, so rows are shuffled before they are grouped. They go by series and stretch of time, so
-that a busy station spreads over many tasks and rows stay in runs that compress well.
+the highest ``seq`` wins, whatever the clocks say, and a null never erases a value. Most readings
+come only once, so rows are shuffled before they are grouped. They go by series and stretch of time,
+so that a busy station spreads over many tasks and rows stay in runs that compress well.
 """
 
 from collections.abc import Sequence

@@ -22,7 +22,7 @@ from pyspark.sql.types import ArrayType
 from gaugeflow import schemas
 from gaugeflow.errors import ValidationError
 from gaugeflow.functions.times import period_of
-from gaugeflow.operators.joins import bounded_task_count, lookup, share_of
+from gaugeflow.operators.joins import bounded_task_count, fits_broadcast, lookup, share_of
 from gaugeflow.operators.revisions import INSERTED, REVISED
 from gaugeflow.schemas import BOOLEAN, DATE, LONG, READING, TEXT, TIMESTAMP, struct
 from gaugeflow.sources.folders import PartedTable, exists, glob, unique_name
@@ -246,7 +246,11 @@ class Stores:
     def with_periods(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
         """Add each reading's ``period``, and the ``lane`` that its station's rows share there."""
         layouts = self.layouts(stations)
-        laid_out = lookup(readings, layouts, ["experiment"], "left", spread_by=READING)
+        # Spark takes these few rows to be as many as the stations, and would shuffle all readings.
+        count = None if fits_broadcast(layouts) else layouts.count()
+        laid_out = lookup(
+            readings, layouts, ["experiment"], "left", spread_by=READING, table_rows=count
+        )
         place = {
             "period": period_of(F.coalesce("months", F.lit(self.period_months or 1))),
             "lane": F.pmod(F.xxhash64("station_code"), F.coalesce("lanes", F.lit(1))),

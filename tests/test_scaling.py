@@ -27,6 +27,7 @@ from tests.helpers import (
     replies_of,
     reply,
     rows_of,
+    setting,
     shuffles_of,
     station,
     stations_of,
@@ -186,3 +187,9 @@ def test_the_reads_of_a_large_store_are_ordered_by_more_tasks(spark, tmp_path, m
 
 def test_yearly_flows_of_a_large_pool_take_two_shuffles_into_more_tasks(large_pool):
     assert task_counts(rivers.yearly_flows(large_pool)) == [joins.UNBUFFERED_PARTITIONS] * 2
+
+
+def test_many_stations_cost_the_readings_no_shuffle_to_find_their_periods(spark, tmp_path):
+    rows = pool_of(spark, [reading(at(1), 1.0, code=str(code)) for code in range(2000)])
+    with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
+        assert "_salt" not in plan_of(in_lanes(rows, tmp_path))
