@@ -33,10 +33,15 @@ def tasks_for_memory(rows: DataFrame) -> int:
     """How many tasks should share a frame if each is to hold its part in memory.
 
     Left to itself, Spark sizes tasks by compressed bytes and so gives each millions of readings.
-    The count stops at `UNBUFFERED_PARTITIONS`, or at the session's shuffle partitions if more.
+    The count stops at `most_tasks`.
     """
+    return min(_source_bytes(rows) // STORED_BYTES_PER_TASK, most_tasks(rows))
+
+
+def most_tasks(rows: DataFrame) -> int:
+    """`UNBUFFERED_PARTITIONS`, or the session's shuffle partitions if those are more."""
     allowed = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return min(_source_bytes(rows) // STORED_BYTES_PER_TASK, max(allowed, UNBUFFERED_PARTITIONS))
+    return max(allowed, UNBUFFERED_PARTITIONS)
 
 
 def bounded_task_count(rows: DataFrame) -> int:

@@ -14,13 +14,17 @@ from collections.abc import Sequence
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from gaugeflow.functions.times import date_of
-from gaugeflow.operators.joins import share_of, tasks_for_memory
+from gaugeflow.operators.joins import most_tasks, share_of, tasks_for_memory
 from gaugeflow.schemas import READING
 
 STORAGE_ORDER = ["variable", "station_code", "datetime"]
 MIN_ROWS_PER_RANGE = 100_000
+# A task sorts this many readings in under 200 MB.
+ROWS_PER_SORT = 1_000_000
+ROWS_PER_DRAW = 2000
 
 # A range is made of whole months of series. So many of those are drawn for each possible range.
 _DRAWS_PER_RANGE = 50
@@ -77,9 +81,44 @@ def _bound_fields() -> list[Column]:
 def in_ranges(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """Send each row to the partition of its ``_range``, which a binary search finds."""
     bounds = range_bounds(keys)
-    listed, number = F.from_json(F.lit(json.dumps(bounds)), _BOUNDS), F.col("_range")
-    placed = rows.withColumns({"_key": F.struct(*_bound_fields()), "_range": F.lit(0)})
-    for step in (1 << power for power in reversed(range(len(bounds).bit_length()))):
-        is_reached = F.get(listed, number + (step - 1)) <= F.col("_key")
+    listed = F.from_json(F.lit(json.dumps(bounds)), _BOUNDS)
+    return _between(rows, F.struct(*_bound_fields()), listed, len(bounds))
+
+
+def drawn(rows: DataFrame) -> DataFrame:
+    """One row in `ROWS_PER_DRAW`, which is enough to tell where to cut all of them evenly."""
+    return rows.sample(1 / ROWS_PER_DRAW, seed=0)
+
+
+def in_even_ranges(rows: DataFrame, draws: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Send every row to the partition of its ``_range`` of an ``order``, cut at `drawn` rows.
+
+    There are enough ranges to keep all cores busy and each within `ROWS_PER_SORT`, up to the
+    `most_tasks`. Rows that are equal in the ``order`` stay together.
+    """
+    most, cores = most_tasks(rows), rows.sparkSession.sparkContext.defaultParallelism
+    key, count = F.struct(*order), F.size("keys")
+    size = count.cast("long") * ROWS_PER_DRAW
+    full_waves = F.ceil(size / ROWS_PER_SORT / cores) * cores
+    ranges = F.least(full_waves, F.ceil(size / MIN_ROWS_PER_RANGE), F.lit(most))
+    length = F.ceil(F.try_divide(count, ranges))
+    firsts = F.filter("keys", lambda _, place: (place > 0) & (place % length == 0))
+    bounds, bound_count = (
+        draws.select(*order, F.rand(seed=1).alias("chance"))
+        .orderBy("chance")
+        .limit(most * ROWS_PER_SORT // ROWS_PER_DRAW)
+        .agg(F.sort_array(F.collect_list(key)).alias("keys"))
+        .select(F.to_json(firsts), F.size(firsts))
+        .first()
+    )
+    listed = F.from_json(F.lit(bounds), ArrayType(rows.select(*order).schema))
+    return _between(rows, key, listed, bound_count)
+
+
+def _between(rows: DataFrame, key: Column, bounds: Column, count: int) -> DataFrame:
+    """Partition rows by their ``_range``: how many of ``count`` sorted bounds their key reaches."""
+    placed, number = rows.withColumns({"_key": key, "_range": F.lit(0)}), F.col("_range")
+    for step in (1 << power for power in reversed(range(count.bit_length()))):
+        is_reached = F.get(bounds, number + (step - 1)) <= F.col("_key")
         placed = placed.withColumn("_range", F.when(is_reached, number + step).otherwise(number))
-    return placed.drop("_key").repartitionById(len(bounds) + 1, "_range")
+    return placed.drop("_key").repartitionById(count + 1, "_range")

@@ -20,6 +20,7 @@ from gaugeflow.operators.joins import (
     lookup,
     narrow,
     partitioned,
+    tasks_for_memory,
 )
 from gaugeflow.operators.sequences import number_rows, time_block
 from gaugeflow.operators.skipping import around
@@ -86,6 +87,14 @@ def within_many_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
     return paired.where(dated_within_own_range()).drop("_month")
 
 
+def in_sortable_shares(rows: DataFrame) -> DataFrame:
+    """Deal many pool rows out to their `tasks_for_memory`. Few stay where they are."""
+    tasks = tasks_for_memory(rows)
+    if tasks <= rows.sparkSession.sparkContext.defaultParallelism:
+        return rows
+    return rows.repartition(tasks, *SERIES, _stretch(date_of(), _STRETCH_DAYS))
+
+
 def current_readings(pool: DataFrame, per: Sequence[str] = ()) -> DataFrame:
     """The newest ``value`` of every reading, separately for each value of the ``per`` columns."""
     return newest_rows(pool, per).drop("seq", "fetched_at")

@@ -21,6 +21,7 @@ from gaugeflow.operators.backfill import (
 )
 from gaugeflow.operators.geography import Geography
 from gaugeflow.operators.joins import share_of
+from gaugeflow.operators.readings import in_sortable_shares
 from gaugeflow.operators.rejects import accepted, fail_on_rejects
 from gaugeflow.operators.requests import check_requests
 from gaugeflow.operators.selection import select_stations
@@ -197,7 +198,7 @@ class Collector:
         if only_asked_dates:
             asked_time = F.when(dated_within_own_range(), F.col("datetime"))
             parsed = parsed.withColumn("datetime", asked_time)
-        self.archive.add_readings(kept_readings(parsed))
+        self.archive.add_readings(in_sortable_shares(kept_readings(parsed)))
         return self.archive.add_fetches(task_results(tasks, parsed, now))
 
     def _logged(self, demand: DataFrame, started: datetime) -> DataFrame:

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 
 from gaugeflow.operators.joins import share_of
+from gaugeflow.operators.readings import in_sortable_shares
 from gaugeflow.sources.archive import DELIVERED, Archive
 from gaugeflow.sources.quarantine import quarantine
 from gaugeflow.sources.scratch import materialize
@@ -42,7 +43,7 @@ def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> I
             continue
         parsed = materialize(parse_replies(replies.join(share, "seq", "left_semi")))
         quarantine(failed_replies(parsed), archive.folder, "replies")
-        archive.add_readings(kept_readings(parsed))
+        archive.add_readings(in_sortable_shares(kept_readings(parsed)))
         yield Progress(batch, POOLED)
         archive.add_fetches(fetch_results(parsed))
         yield Progress(batch, LOGGED)

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.times import dated_within_own_range, moment
 from gaugeflow.operators.intervals import envelope, merge_ranges, subtract_ranges
 from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.layout import drawn
 from gaugeflow.operators.readings import filled, positive_total, recency, within_windows
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
 from gaugeflow.operators.revisions import change_kind
@@ -35,7 +36,8 @@ logger = logging.getLogger(__name__)
 
 _MEMBER = ["experiment", "station_code"]
 _STORED_SERIES = ["experiment", *SERIES]
-_RANKED = ["experiment", *READING, "value", "recency", "earlier"]
+_STORED_READING = ["experiment", *READING]
+_RANKED = [*_STORED_READING, "value", "recency", "earlier"]
 
 
 class Publisher:
@@ -71,27 +73,30 @@ class Publisher:
 
         unseen = []
         if oldest_part is not None:
-            windows = self._windows_for(plan.where("lags"))
+            windows = materialize(self._windows_for(plan.where("lags")))
             recent = _ranked_rows(archive.pool_after(oldest_part), windows)
             unseen.append(recent.where(F.col("part") > F.col("seen_part")))
         if oldest_time is not None:
-            windows = self._windows_for(plan.where("lacks_files"))
+            windows = materialize(self._windows_for(plan.where("lacks_files")))
             recent = _ranked_rows(archive.base_after(oldest_time), windows)
             unseen.append(recent.where(F.col("file_time") > F.col("seen_time")))
         if grown:
-            unseen.append(_ranked_rows(archive.pool(), self._new_days(plan.where("grown"))))
+            windows = materialize(self._new_days(plan.where("grown")))
+            unseen.append(_ranked_rows(archive.pool(), windows))
         if reselected:
             wanted, held = (
                 _windows_of(stations.join(plan.where("reselected"), "experiment", "left_semi"))
                 for stations in (self._stations, self._stores.read(STATIONS))
             )
-            gained = subtract_ranges(wanted, held, _STORED_SERIES)
+            gained = materialize(subtract_ranges(wanted, held, _STORED_SERIES))
             lost = subtract_ranges(held, wanted, _STORED_SERIES)
             unseen.append(_ranked_rows(archive.pool(), gained))
 
-        stale, sources, updated = plan.where("afresh"), [], 0
+        stale, sources, draws, updated = plan.where("afresh"), [], [], 0
         if afresh:
-            sources.append(_ranked_rows(archive.pool(), self._windows_for(stale)))
+            pool, windows = archive.pool(), materialize(self._windows_for(stale))
+            sources.append(_ranked_rows(pool, windows))
+            draws.append(_drawn_rows(pool, windows))
         if unseen:
             additions = materialize(_stacked(unseen))
             touched = self._stores.with_periods(additions, self._stations).select(*PERIOD)
@@ -102,11 +107,15 @@ class Publisher:
             if updated := updates.count():
                 kept = self._held_in(plan, touched)
                 sources += [additions, self._still_wanted(kept) if reselected else kept]
+                draws += [drawn(additions), drawn(kept)]
                 stale = stale.unionByName(updates)
 
         logger.info("Building %d stores and updating %d", afresh, updated)
         if sources:
-            self._write(stale.withColumn("built_at", moment(now)), _stacked(sources))
+            manifests = stale.withColumn("built_at", moment(now))
+            # Drawing from a base that was given as a frame would compute it a second time.
+            keys = _stacked(draws, _STORED_READING) if archive.is_stored() or not afresh else None
+            self._write(manifests, _stacked(sources), keys)
         if unseen:
             seen = {name: F.col(planned) for name, planned in SEEN.items()}
             current = plan.join(stale, "experiment", "left_anti")
@@ -187,9 +196,9 @@ class Publisher:
     def _still_wanted(self, stored: DataFrame) -> DataFrame:
         return _inside(stored, materialize(_windows_of(self._stations)))
 
-    def _write(self, manifests: DataFrame, rows: DataFrame) -> None:
+    def _write(self, manifests: DataFrame, rows: DataFrame, draws: DataFrame | None) -> None:
         stations = self._stations.join(manifests, "experiment", "left_semi")
-        observations = _winners(self._stores.in_lanes(rows, self._stations))
+        observations = _winners(self._stores.in_lanes(rows, self._stations, draws))
         self._stores.write_all(manifests, stations, observations)
 
 
@@ -259,7 +268,13 @@ def _windows_of(stations: DataFrame) -> DataFrame:
 def _ranked_rows(pool: DataFrame, windows: DataFrame) -> DataFrame:
     """The pool rows in the stores' windows, as candidates without an ``earlier`` value."""
     ranks = {"recency": recency(pool), "earlier": F.lit(None).cast("double")}
-    return within_windows(filled(pool), materialize(windows)).withColumns(ranks)
+    return within_windows(filled(pool), windows).withColumns(ranks)
+
+
+def _drawn_rows(pool: DataFrame, windows: DataFrame) -> DataFrame:
+    """Keys that are distributed like the `_ranked_rows`. Only `drawn` rows have to be joined."""
+    keys = drawn(around(pool, windows, dated=True).select(*READING))
+    return keys.join(windows, SERIES).where(dated_within_own_range())
 
 
 def _winners(candidates: DataFrame) -> DataFrame:
@@ -279,8 +294,8 @@ def _winners(candidates: DataFrame) -> DataFrame:
     return candidates.withColumns(marks).where("is_newest").withColumn("change_kind", change_kind())
 
 
-def _stacked(sources: list[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.union, [rows.select(*_RANKED) for rows in sources])
+def _stacked(sources: list[DataFrame], columns: list[str] = _RANKED) -> DataFrame:
+    return reduce(DataFrame.union, [rows.select(*columns) for rows in sources])
 
 
 def _inside(stored: DataFrame, windows: DataFrame) -> DataFrame:

@@ -83,8 +83,9 @@ def open_store(
     """Write one store of the whole network and read it back through each kind of filter."""
     inputs, name = Inputs(spark, data_dir), "whole-network"
     stores = Stores(spark, f"{output_folder(spark, out_dir, 'stores')}/stores")
-    readings = current_readings(inputs.pool)
-    stores.write(name, inputs.stations, readings, built_at=now, overwrite=overwrite)
+    pool = inputs.pool
+    readings = current_readings(pool)
+    stores.write(name, inputs.stations, readings, built_at=now, overwrite=overwrite, keys=pool)
 
     tables = stores.open(name, ordered=False)
     sizes = tables[OBSERVATIONS].groupBy("station_code").count()

@@ -112,8 +112,11 @@ class Archive:
 
         A base that was given as a frame is part of it. One given by path has a `base_history`.
         """
-        is_frame = self._base_pool is not None and not self._base_has_files
-        return f"{self.folder} on {fingerprint(self._base_pool) if is_frame else None}"
+        return f"{self.folder} on {None if self.is_stored() else fingerprint(self._base_pool)}"
+
+    def is_stored(self) -> bool:
+        """Whether the whole pool lies in files, rather than in a frame that each use computes."""
+        return self._base_pool is None or self._base_has_files
 
     def base_history(self, times: Iterable[int]) -> FileHistory:
         """The `file_history` of a base pool that was given by path; else that of no files."""

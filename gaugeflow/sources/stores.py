@@ -23,6 +23,7 @@ from gaugeflow import schemas
 from gaugeflow.errors import ValidationError
 from gaugeflow.functions.times import period_of
 from gaugeflow.operators.joins import bounded_task_count, fits_broadcast, lookup, share_of
+from gaugeflow.operators.layout import drawn, in_even_ranges
 from gaugeflow.operators.revisions import INSERTED, REVISED
 from gaugeflow.schemas import BOOLEAN, DATE, LONG, READING, TEXT, TIMESTAMP, struct
 from gaugeflow.sources.folders import PartedTable, exists, glob, unique_name
@@ -35,10 +36,10 @@ MANIFEST = "manifest"
 
 # The observations that are written, and later replaced, together.
 PERIOD = ["experiment", "period", "variable"]
-# A series' observations in one period. All of them are in the same lane.
+# A series' observations in one period and lane. All rows of a reading are in the same lane.
 LANE_SERIES = [*PERIOD, "station_code", "lane"]
-# One task is expected to write this many readings. A store's periods are the longest that keep to
-# it, and if even a month is too long, its stations are dealt into several lanes.
+# A store's periods are the longest for which its stations are expected to give at most this many
+# readings. Where nothing else tells their number, a fuller month is dealt into lanes of that size.
 ROWS_PER_LANE = 8_000_000
 _LONGER_PERIODS = (12, 6, 3)
 _TELEMETRIC_READINGS_PER_DAY = 48
@@ -210,18 +211,24 @@ class Stores:
         *,
         built_at: datetime,
         overwrite: bool = False,
+        keys: DataFrame | None = None,
     ) -> str:
-        """Write one store from ready-made tables and return its path."""
+        """Write one store from ready-made tables and return its path.
+
+        For a large store pass ``keys``, a stored table that is distributed like the observations,
+        such as their pool. The tasks then get equal shares however busy some stations are.
+        """
         if self.current_versions(experiment) and not overwrite:
             raise FileExistsError(f"There is a store at {self.path(experiment)} already")
         manifest = {"experiment": experiment, "built_at": built_at}
         owner = {"experiment": F.lit(experiment)}
         marks = {"recency": F.lit(None).cast(LONG), "change_kind": F.lit(INSERTED)}
         stations = stations.withColumns(owner | {"windows": F.lit(None).cast(ArrayType(_WINDOW))})
+        draws = None if keys is None else drawn(keys).withColumns(owner)
         self.write_all(
             literal_table(self.spark, _SCHEMAS[MANIFEST], [manifest]),
             stations,
-            self.in_lanes(observations.withColumns(owner | marks), stations),
+            self.in_lanes(observations.withColumns(owner | marks), stations, draws),
         )
         return self.path(experiment)
 
@@ -257,15 +264,23 @@ class Stores:
         }
         return laid_out.withColumns(place).drop("months", "lanes")
 
-    def in_lanes(self, readings: DataFrame, stations: DataFrame) -> DataFrame:
+    def in_lanes(
+        self, readings: DataFrame, stations: DataFrame, draws: DataFrame | None = None
+    ) -> DataFrame:
         """Readings `with_periods`, with each ``lane`` renumbered to the task that holds it.
 
-        The lanes of a period go to consecutive tasks, whose number follows the size of the input.
+        Given ``draws``, the keys of `drawn` readings, lanes are equally full ranges in which a busy
+        period or station runs on from task to task. Otherwise they hold whole stations, and those
+        of a period go to consecutive tasks, whose number follows the size of the input.
         """
+        laid_out = self.with_periods(readings, stations)
+        if draws is not None:
+            order = [*PERIOD, "station_code", "datetime"]
+            ranges = in_even_ranges(laid_out, self.with_periods(draws, stations), order)
+            return ranges.drop("lane").withColumnRenamed("_range", "lane")
         tasks = bounded_task_count(readings)
         lane = F.pmod(share_of(PERIOD, tasks) + F.col("lane"), F.lit(tasks)).cast("int")
-        laid_out = self.with_periods(readings, stations).withColumn("lane", lane)
-        return laid_out.repartitionById(tasks, "lane")
+        return laid_out.withColumn("lane", lane).repartitionById(tasks, "lane")
 
     def write_all(self, manifests: DataFrame, stations: DataFrame, observations: DataFrame) -> None:
         """Give every experiment in ``manifests`` a new version, with one job per table.

@@ -278,3 +278,21 @@ def test_an_update_merges_its_readings_in_the_sort_that_writes_them(
     assert "Aggregate" not in last_stage and last_stage.count("Sort [") == 1
     assert_rows(store_changes(stores, before), [("trial", 3, 4, 1, 1, True)])
     assert_rows(stores.read("observations").select("value"), [(1,), (1,), (2,), (NAN,)])
+
+
+def test_a_busy_station_is_built_and_updated_in_even_shares(
+    spark, tmp_path, stores, resolved, monkeypatch
+):
+    for name, rows in {"ROWS_PER_SORT": 500, "MIN_ROWS_PER_RANGE": 500, "ROWS_PER_DRAW": 5}.items():
+        monkeypatch.setattr(f"gaugeflow.operators.layout.{name}", rows, raising=False)
+    archive, publisher = Archive(spark, tmp_path), Publisher(stores, *resolved)
+    times = [datetime(2023, 5, 1, n // 3600, n // 60 % 60, n % 60) for n in range(6000)]
+    for seq, batch in enumerate((times[:4000], times[3000:])):
+        before = stores.current_versions()
+        archive.add_readings(pool_of(spark, [reading(time, float(seq), seq) for time in batch]))
+        publisher.publish(archive, NOW)
+    files = tmp_path.glob("stores/**/variable=chuva/*.parquet")
+    assert max(pq.ParquetFile(file).metadata.num_rows for file in files) < 750
+    assert_rows(store_changes(stores, before), [("trial", 4000, 6000, 2000, 1000, True)])
+    expected = [(time, float(place >= 3000)) for place, time in enumerate(times)]
+    assert_rows(stores.read("observations").select("datetime", "value"), expected)

@@ -13,8 +13,10 @@ from gaugeflow import Stores
 from gaugeflow.analytics import river_records, rivers
 from gaugeflow.models import forecast, gap_fill, kriging
 from gaugeflow.operators import joins, readings, revisions, selection
+from gaugeflow.plans.ingest import ingest
 from gaugeflow.queries.stores import open_store
 from gaugeflow.sources import providers, series_xml, stores
+from gaugeflow.sources.archive import Archive
 from gaugeflow.vocabulary import TELEMETRY_METHOD
 from tests.brute.geometry import metres
 from tests.helpers import (
@@ -193,3 +195,13 @@ def test_many_stations_cost_the_readings_no_shuffle_to_find_their_periods(spark,
     rows = pool_of(spark, [reading(at(1), 1.0, code=str(code)) for code in range(2000)])
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "1k"):
         assert "_salt" not in plan_of(in_lanes(rows, tmp_path))
+
+
+def test_a_large_delivery_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(joins, "STORED_BYTES_PER_TASK", 1)
+    records = [tags(DataHora=at(number), Chuva=2) for number in range(1, 361)]
+    archive = Archive(spark, tmp_path)
+    ingest(archive, replies_of(spark, [reply(1, telemetry(*records), TELEMETRY_METHOD)]))
+    files = archive.readings.read().select(F.input_file_name().alias("file"))
+    sizes = [size for _, size in rows_of(files.groupBy("file").count())]
+    assert sum(sizes) == 360 and max(sizes) < 100
