@@ -28,6 +28,9 @@ from gaugeflow.vocabulary import (
 
 ship_with_tasks(__name__)
 
+# Spark hands Python a hundred rows at a time, so a batch holds about a hundred times this much XML.
+XML_BYTES_PER_ROW = 64 << 10
+
 _REPLY = [*SERIES_REPLIES.names, "reject_reason"]
 _LAST_DATE = "9999-12-31"
 
@@ -204,11 +207,14 @@ def _daily_candidates(replies: DataFrame) -> DataFrame:
 def _telemetry_candidates(replies: DataFrame) -> DataFrame:
     """Python only splits the documents, since Spark cannot tell whether XML is well formed.
 
-    They go there as plain rows. An Arrow batch would hold thousands of documents at once.
+    They go there as plain rows, `_spaced` by their length. An Arrow batch would hold thousands of
+    documents at once.
     """
     split = F.udf(_record_texts, "array<struct<time string, value string>>", useArrow=False)
-    answers = _answers(replies, TELEMETRY_METHOD, TELEMETRY_TAGS)
-    answers = answers.withColumn("records", split("xml", "tag"))
+    # Marked like this, the call keeps the optimizer from dropping the blank rows ahead of it.
+    records = split.asNondeterministic()("xml", "tag")
+    spaced = _spaced(_answers(replies, TELEMETRY_METHOD, TELEMETRY_TAGS))
+    answers = spaced.withColumn("records", records).where(F.col("method").isNotNull())
     judged = _judge(answers, F.col("records").isNull(), "malformed_xml")
     candidates = F.transform(
         "records", lambda record: _reading(to_timestamp(record["time"]), record["value"])
@@ -216,6 +222,13 @@ def _telemetry_candidates(replies: DataFrame) -> DataFrame:
     return judged.select(*_REPLY, candidates.alias("candidates"))
 
 
+def _spaced(answers: DataFrame) -> DataFrame:
+    """Follow each long answer with blank rows, so that a batch of rows is bounded in bytes too."""
+    count = (F.zeroifnull(F.octet_length("xml")) / XML_BYTES_PER_ROW).cast("int")
+    blanks = F.array_repeat(F.lit(None), count)
+    return answers.select(F.inline(F.concat(F.array(F.struct(*answers.columns)), blanks)))
+
+
 def _record_texts(payload: str | None, tag: str) -> list[tuple] | None:
     """The time and value texts of a document's records; None unless it is well formed."""
     try:

@@ -2,7 +2,7 @@
 
 import random
 import re
-from collections import defaultdict
+from collections import defaultdict, deque
 from itertools import combinations
 
 import numpy as np
@@ -205,3 +205,17 @@ def test_a_large_delivery_is_sorted_by_more_tasks(spark, tmp_path, monkeypatch):
     files = archive.readings.read().select(F.input_file_name().alias("file"))
     sizes = [size for _, size in rows_of(files.groupBy("file").count())]
     assert sum(sizes) == 360 and max(sizes) < 100
+
+
+def test_python_holds_few_long_replies_at_a_time(spark, monkeypatch):
+    batch = deque(maxlen=int(spark.conf.get("spark.sql.execution.python.udf.maxRecordsPerBatch")))
+
+    def megabytes_in_batch(payload, tag):
+        batch.append(len(payload or ""))
+        return [("2024-01-01 10:00:00", str(sum(batch) >> 20))]
+
+    monkeypatch.setattr(series_xml, "_record_texts", megabytes_in_batch)
+    replies = replies_of(spark, [reply(seq, "x", TELEMETRY_METHOD) for seq in range(20)])
+    long_replies = replies.repartition(1).withColumn("payload", F.repeat("payload", 1 << 20))
+    held = rows_of(series_xml.parse_replies(long_replies), "value")
+    assert len(held) == 20 and all(1 <= megabytes <= 7 for (megabytes,) in held)
