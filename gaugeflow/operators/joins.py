@@ -81,8 +81,7 @@ def lookup(
     Pass ``table_rows``, an upper bound, for a table made by exploding arrays, whose size the
     optimizer underrates.
     """
-    size = _estimated_bytes(table) if table_rows is None else table_rows * BYTES_PER_ROW
-    if size <= _broadcast_threshold(table):
+    if fits_broadcast(table, table_rows):
         return facts.join(F.broadcast(table), list(on), how)
     shares = facts.withColumn("_salt", share_of(spread_by, salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
@@ -98,9 +97,10 @@ def narrow(
     return lookup(facts, wanted.select(*on), on, "left_semi", spread_by=spread_by)
 
 
-def fits_broadcast(table: DataFrame) -> bool:
-    """Whether a table is within the session's broadcast threshold."""
-    return _estimated_bytes(table) <= _broadcast_threshold(table)
+def fits_broadcast(table: DataFrame, table_rows: int | None = None) -> bool:
+    """Whether a table is within the session's broadcast threshold; see `lookup` for its rows."""
+    size = _estimated_bytes(table) if table_rows is None else table_rows * BYTES_PER_ROW
+    return size <= _broadcast_threshold(table)
 
 
 def _estimated_bytes(table: DataFrame) -> int:

@@ -83,7 +83,13 @@ def within_many_windows(pool: DataFrame, windows: DataFrame) -> DataFrame:
     )
     rows = around(pool, windows, dated=True).withColumn("_month", month_of())
     key = [*SERIES, "_month"]
-    paired = lookup(rows, monthly, key, spread_by=_POOL_ROW, salts=2, table_rows=monthly.count())
+    if fits_broadcast(monthly, monthly.count()):
+        paired = rows.join(F.broadcast(monthly), key)
+    else:
+        # Months already spread a busy series. Only the windows are held, so no row is sorted.
+        tasks = max(map(bounded_task_count, (pool, windows)))
+        held = monthly.repartition(tasks, *key).hint("shuffle_hash")
+        paired = rows.repartition(tasks, *key).join(held, key)
     return paired.where(dated_within_own_range()).drop("_month")
 
 

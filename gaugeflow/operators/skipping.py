@@ -27,10 +27,11 @@ def around(pool: DataFrame, wanted: DataFrame, *, dated: bool = False) -> DataFr
     variables, codes, first_code, last_code, *span = wanted.agg(
         F.collect_set("variable"), F.approx_count_distinct(code), F.min(code), F.max(code), *dates
     ).first()
-    pool = pool.where(F.col("variable").isin(variables) & code.between(first_code, last_code))
+    # Dates are tested first, which spares decoding the texts of the rows that they rule out.
     if dated:
         day = F.col("reading_date") if "reading_date" in pool.columns else date_of()
         pool = pool.where(day.between(*span))
+    pool = pool.where(F.col("variable").isin(variables) & code.between(first_code, last_code))
     if 0 < codes <= MAX_LISTED_CODES:
         pool = pool.where(_has_code_in(wanted.agg(F.collect_set(code)).first()[0]))
     return pool

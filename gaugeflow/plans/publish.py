@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gaugeflow.functions.times import dated_within_own_range, moment
 from gaugeflow.operators.intervals import envelope, merge_ranges, subtract_ranges
-from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.joins import lookup, spread_over_cores
 from gaugeflow.operators.layout import drawn
 from gaugeflow.operators.readings import filled, positive_total, recency, within_windows
 from gaugeflow.operators.requests import experiment_coverage, selector_labels
@@ -54,9 +54,10 @@ class Publisher:
     def __init__(
         self, stores: Stores, valid: DataFrame, demand: DataFrame, stations: DataFrame
     ) -> None:
-        members = experiment_stations(demand, stations).select(*_MEMBER, *STATION_ATTRIBUTES)
+        by_member = spread_over_cores(demand, _MEMBER)
+        members = experiment_stations(by_member, stations).select(*_MEMBER, *STATION_ATTRIBUTES)
         windows = F.sort_array(F.collect_list(F.struct(*STATION_WINDOW))).alias("windows")
-        wanted = merge_ranges(demand, _STORED_SERIES).groupBy(*_MEMBER).agg(windows)
+        wanted = merge_ranges(by_member, _STORED_SERIES).groupBy(*_MEMBER).agg(windows)
         self._stores = stores
         self._descriptions = _descriptions(valid)
         self._selected = demand.select("experiment", "request_id", "station_code")
@@ -73,11 +74,11 @@ class Publisher:
 
         unseen = []
         if oldest_part is not None:
-            windows = materialize(self._windows_for(plan.where("lags")))
+            windows = materialize(self._seen_days(plan.where("lags")))
             recent = _ranked_rows(archive.pool_after(oldest_part), windows)
             unseen.append(recent.where(F.col("part") > F.col("seen_part")))
         if oldest_time is not None:
-            windows = materialize(self._windows_for(plan.where("lacks_files")))
+            windows = materialize(self._seen_days(plan.where("lacks_files")))
             recent = _ranked_rows(archive.base_after(oldest_time), windows)
             unseen.append(recent.where(F.col("file_time") > F.col("seen_time")))
         if grown:
@@ -166,9 +167,15 @@ class Publisher:
 
     def _windows_for(self, plan: DataFrame) -> DataFrame:
         """The windows that the planned stores want, with how far each store has seen the pool."""
-        seen = plan.select("experiment", *SEEN)
+        seen = plan.select("experiment", "grown", *SEEN)
         return _windows_of(self._stations).join(seen, "experiment")
 
+    def _seen_days(self, plan: DataFrame) -> DataFrame:
+        """The planned stores' windows without their `_new_days`, which are read whole anyway."""
+        end = F.least("end_date", F.when(F.col("grown"), F.col("seen_until")))
+        windows = self._windows_for(plan).withColumn("end_date", end)
+        return windows.where(F.col("start_date") <= F.col("end_date"))
+
     def _new_days(self, plan: DataFrame) -> DataFrame:
         """The ends of the planned stores' windows that lie after the last day they have seen."""
         start = F.greatest("start_date", F.date_add("seen_until", 1))

@@ -99,9 +99,7 @@ class Archive:
     def pool_after(self, part: int) -> DataFrame:
         """The rows of the pool's parts with a higher number, which they carry as ``part``."""
         parts = [later for later in self.readings.live_parts() if later.number > part]
-        number = F.regexp_extract("_metadata.file_path", r".*/part=(\d+)-", 1)
-        marks = {"appended": F.lit(True), "part": (number if parts else F.lit(None)).cast(LONG)}
-        return self.readings.read(parts).withColumns(marks)
+        return self.readings.read_numbered(parts).withColumn("appended", F.lit(True))
 
     def last_part(self) -> int:
         """The number of the pool's newest part; -1 before the first."""

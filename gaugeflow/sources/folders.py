@@ -11,6 +11,7 @@ from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gaugeflow.sources.tables import literal_table
@@ -110,11 +111,15 @@ class PartedTable:
 
     def read(self, parts: Sequence[Part] | None = None) -> DataFrame:
         """Some parts, or the table as it stands now. Later writes do not change the frame."""
-        paths = [part.path for part in (self.live_parts() if parts is None else parts)]
-        if not paths:
-            return literal_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
-        return reader.parquet(*paths).select(*self.schema.names)
+        return self._scan(self.live_parts() if parts is None else parts).select(*self.schema.names)
+
+    def read_numbered(self, parts: Sequence[Part]) -> DataFrame:
+        """Some parts, with the number of each row's own as ``part``."""
+        rows = self._scan(parts)
+        # Spark makes a column of the folders' names only if it finds a file in them.
+        name = F.col("part") if "part" in rows.columns else F.lit(None)
+        number = F.substring_index(name, "-", 1).cast("long")
+        return rows.select(*self.schema.names, number.alias("part"))
 
     def live_parts(self) -> list[Part]:
         """The parts that make up the table, oldest first. Superseded ones are not visited."""
@@ -127,6 +132,12 @@ class PartedTable:
                 place = bisect_left(folders, (part.first,), hi=place, key=_part)
         return live[::-1]
 
+    def _scan(self, parts: Sequence[Part]) -> DataFrame:
+        if not parts:
+            return literal_table(self.spark, self.schema)
+        reader = self.spark.read.schema(self.schema).option("basePath", self.folder)
+        return reader.parquet(*[part.path for part in parts])
+
     def _folders(self) -> Sequence[str]:
         return glob(self.spark, f"{self.folder}/part=*")
 

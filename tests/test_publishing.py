@@ -296,3 +296,25 @@ def test_a_busy_station_is_built_and_updated_in_even_shares(
     assert_rows(store_changes(stores, before), [("trial", 4000, 6000, 2000, 1000, True)])
     expected = [(time, float(place >= 3000)) for place, time in enumerate(times)]
     assert_rows(stores.read("observations").select("datetime", "value"), expected)
+
+
+def test_a_live_store_takes_in_the_readings_of_new_days_once(spark, tmp_path, stores, monkeypatch):
+    merged, in_lanes = [], Stores.in_lanes
+
+    def noting_rows(self, readings, *others):
+        merged.append(readings.count())
+        return in_lanes(self, readings, *others)
+
+    monkeypatch.setattr(Stores, "in_lanes", noting_rows)
+    nowhere, stations = Geography.of(spark), stations_of(spark, [station("A")])
+    requests = request_table(spark, "trial", {"live": Request(start=date(2024, 1, 1))})
+    archive = Archive(spark, tmp_path)
+    for today in (10, 11):
+        now = datetime(2024, 2, today, 12)
+        rows = [reading(datetime(2024, 2, day), float(today), today) for day in (today - 1, today)]
+        archive.add_readings(pool_of(spark, rows))
+        valid = admit_requests(requests, nowhere, now.date())
+        demand = materialize(select_stations(valid, stations, nowhere))
+        Publisher(stores, valid, demand, stations).publish(archive, now)
+    assert merged == [2, 4]
+    assert rows_of(stores.read("observations"), "value") == [(10.0,), (11.0,), (11.0,)]

@@ -219,3 +219,25 @@ def test_python_holds_few_long_replies_at_a_time(spark, monkeypatch):
     long_replies = replies.repartition(1).withColumn("payload", F.repeat("payload", 1 << 20))
     held = rows_of(series_xml.parse_replies(long_replies), "value")
     assert len(held) == 20 and all(1 <= megabytes <= 7 for (megabytes,) in held)
+
+
+def test_many_calls_meet_the_pool_without_sorting_it(spark, without_broadcasts):
+    days, spans = range(-40, 100, 3), [(-35, 70), (29, 32), (32, 32)]
+    pool = pool_of(spark, [reading(at(n, 23), 1.0, code=code) for n in days for code in "AB"])
+    windows = spark.createDataFrame(
+        [("A", "chuva", day(start), day(end)) for start, end in spans],
+        "station_code string, variable string, start_date date, end_date date",
+    )
+    paired = readings.within_many_windows(pool, windows)
+    assert "Sort" not in plan_of(paired)
+    expected = [("A", day(a), at(n, 23)) for a, b in spans for n in days if a <= n <= b]
+    assert_rows(paired.select("station_code", "start_date", "datetime"), expected)
+
+
+def test_later_parts_are_numbered_without_searching_every_row_for_its_path(spark, tmp_path):
+    archive = Archive(spark, tmp_path)
+    for values in ([0.0], [1.0], [2.0], []):
+        archive.add_readings(pool_of(spark, [reading(at(1), value) for value in values]))
+    assert "regexp" not in plan_of(archive.pool_after(0))
+    assert rows_of(archive.pool_after(0), "part", "value") == [(1, 1.0), (2, 2.0)]
+    assert archive.pool_after(2).isEmpty()
