river_model_inputs: screen readings once and reuse them

Symptom: river_model_inputs read 93.2 million rows for a pool of 16.8 million.
Evidence: The pool was scanned four times (rain, rivers, rating curves, gauge list), the flags worked out the newest river readings twice, and a table of 10.5 million days was read almost whole twice.
Fix: Store the screened river readings and the monthly rain once, and take the quarantine, curves, gauge ranks and daily values from them. Task counts follow the size of the pool.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1615 -> 1269 s, shuffle 8.28 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 3.09 -> 2.31 GB, longest task 13 -> 4 s, peak JVM execution memory of a task 739 -> 236 MB; at 6 GB of input CPU 6603 -> 5925 s, shuffle 46.18 -> 42.38 GB, spill 0.03 -> 0.00 GB, read 17.62 -> 11.99 GB, longest task 12 -> 22 s, peak JVM execution memory of a task 2551 -> 2047 MB; with hot keys, at 1 GB of input CPU 1314 -> 1388 s, shuffle 8.30 -> 7.14 GB, spill 0.00 -> 0.00 GB, read 3.10 -> 2.31 GB, longest task 12 -> 6 s, peak JVM execution memory of a task 739 -> 236 MB.

@@ -87,14 +87,20 @@ def outages(pool: DataFrame) -> DataFrame:
 
 
 def flag_readings(
-    pool: DataFrame, *, spike_factor: float = SPIKE_FACTOR, stuck_readings: int = STUCK_READINGS
+    pool: DataFrame,
+    *,
+    of_rivers: bool | None = None,
+    spike_factor: float = SPIKE_FACTOR,
+    stuck_readings: int = STUCK_READINGS,
 ) -> DataFrame:
     """Every current reading, with a ``reject_reason`` if it should not be trusted.
 
     Any value can be ``not_finite`` or ``negative``. Among a river's remaining values, a ``spike``
     towers over both its neighbours and ``stuck`` ones repeat many times. Rain does both naturally.
+    Set ``of_rivers`` to get only the river variables, or only all the others.
     """
     value = F.col("value")
+    impossible = F.when(F.abs(value) >= float("inf"), "not_finite").when(value < 0, "negative")
 
     def with_flag(readings: DataFrame, window: WindowSpec) -> DataFrame:
         def towers_over(neighbour: Column) -> Column:
@@ -106,7 +112,7 @@ def flag_readings(
 
         previous, following = F.lag(value).over(window), F.lead(value).over(window)
         reach = stuck_readings - 1
-        flag = F.when(towers_over(previous) & towers_over(following), "spike").when(
+        flag = impossible.when(towers_over(previous) & towers_over(following), "spike").when(
             full_runs_until(reach) > full_runs_until(-1), "stuck"
         )
         return (
@@ -118,17 +124,19 @@ def flag_readings(
 
     is_river = F.col("variable").isin(*RIVER_VARIABLES)
     rain, rivers = current_readings(pool.where(~is_river)), current_readings(pool.where(is_river))
-    impossible = F.when(F.abs(value) >= float("inf"), "not_finite").when(value < 0, "negative")
-    unordered = rain.union(rivers.where(~is_plausible())).withColumn("reject_reason", impossible)
+    unordered = rain.withColumn("reject_reason", impossible)
+    # Impossible values travel as a series of their own, so that no sound value is next to one.
     ordered = with_neighbours(
-        rivers.where(is_plausible()),
-        SERIES,
+        filled(rivers).withColumn("is_plausible", is_plausible()),
+        [*SERIES, "is_plausible"],
         "datetime",
         time_block(),
         reach=max(stuck_readings - 1, 1),
         derive=with_flag,
-    )
-    return unordered.unionByName(ordered)
+    ).drop("is_plausible")
+    if of_rivers is None:
+        return unordered.unionByName(ordered)
+    return ordered if of_rivers else unordered
 
 
 def _reading_times(pool: DataFrame) -> DataFrame:

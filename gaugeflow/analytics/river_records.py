@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.analytics.quality import flag_readings
 from gaugeflow.functions.aggregates import steady_mean
 from gaugeflow.functions.times import date_of, month_of
-from gaugeflow.operators.joins import bounded_task_count, partitioned
+from gaugeflow.operators.joins import bounded_task_count
 from gaugeflow.operators.months import by_day_of_month, with_nearby_totals
 from gaugeflow.operators.stations import of_type
 from gaugeflow.schemas import SERIES
@@ -24,24 +24,51 @@ MAX_GAP_DAYS = 7
 _DAY = ["station_code", "reading_date"]
 
 
-def screened_days(pool: DataFrame) -> DataFrame:
+def screened_rivers(pool: DataFrame) -> DataFrame:
+    """The rivers' current readings, with any flag as ``reject_reason``.
+
+    Flagged readings come last, so that a scan for them skips the others once they are stored.
+    """
+    return flag_readings(pool, of_rivers=True).sortWithinPartitions("reject_reason")
+
+
+def screened_rain(pool: DataFrame) -> DataFrame:
+    """The `screened_days` of all other series, as one list of ``totals`` for each ``month``.
+
+    A month has its start as ``datetime`` and its sum as ``value``. Flagged readings keep their own
+    rows, so every station that has any reading is there.
+    """
+    return (
+        screened_days(flag_readings(pool, of_rivers=False))
+        .withColumn("day", F.day("reading_date"))
+        .groupBy(*SERIES, "month", "datetime", "reject_reason")
+        .agg(F.zeroifnull(F.sum("value")).alias("value"), by_day_of_month("value").alias("totals"))
+        .withColumn("datetime", F.coalesce("datetime", F.col("month").cast("timestamp_ntz")))
+    )
+
+
+def screened_days(readings: DataFrame, tasks: int | None = None) -> DataFrame:
     """The daily ``value`` of each series' trusted readings: total rain, and otherwise the mean.
 
-    In the same pass every flagged reading gets a row of its own, with its ``datetime`` and its
-    flag as ``reject_reason``.
+    The ``readings`` come from `flag_readings`. Every flagged one gets a row of its own, with its
+    ``datetime`` and its flag as ``reject_reason``.
     """
     flagged_time = F.when(F.col("reject_reason").isNotNull(), F.col("datetime")).alias("datetime")
     value = F.when(F.col("variable") == RAIN, F.sum("value")).otherwise(steady_mean("value"))
     return (
-        partitioned(flag_readings(pool).withColumn("month", month_of()), *SERIES, "month")
+        readings.withColumn("month", month_of())
+        .repartition(tasks or bounded_task_count(readings), *SERIES, "month")
         .groupBy(*SERIES, "month", date_of().alias("reading_date"), flagged_time, "reject_reason")
         .agg(value.alias("value"))
-        .drop("month")
     )
 
 
 def completed_flows(
-    days: DataFrame, stations: DataFrame, curves: DataFrame, max_gap_days: int = MAX_GAP_DAYS
+    days: DataFrame,
+    stations: DataFrame,
+    curves: DataFrame,
+    max_gap_days: int = MAX_GAP_DAYS,
+    tasks: int | None = None,
 ) -> DataFrame:
     """``flow`` and ``flow_source`` of river stations, daily from their first to their last flow.
 
@@ -60,7 +87,8 @@ def completed_flows(
     station, measured_on = Window.partitionBy("station_code"), F.when(measured.isNotNull(), date)
     in_record = date.between(F.min(measured_on).over(station), F.max(measured_on).over(station))
     known = (
-        partitioned(days.where(F.col("variable").isin(FLOW, STAGE)), "station_code")
+        days.where(F.col("variable").isin(FLOW, STAGE))
+        .repartition(tasks or bounded_task_count(days), "station_code")
         .join(rivers, "station_code", "left_semi")
         .groupBy(*_DAY)
         .agg(value_of(FLOW).alias("measured"), value_of(STAGE).alias("stage"))
@@ -72,25 +100,29 @@ def completed_flows(
     return _with_gaps(known.select(*_DAY, "flow", "flow_source"), max_gap_days)
 
 
-def with_nearby_rain(records: DataFrame, days: DataFrame, gauges: DataFrame) -> DataFrame:
+def with_nearby_rain(
+    records: DataFrame, days: DataFrame, gauges: DataFrame, tasks: int | None = None
+) -> DataFrame:
     """Add ``rain_mm`` and ``gauge_code`` from a station's best-ranked gauge that has the day.
 
-    Records and rain meet in lists of a month. Each station's rows end up in one partition.
+    Records and rain meet in lists of a month, which ``days`` may bring along as `screened_rain`
+    does. Each station's rows end up in one of so many ``tasks``.
     """
     key, day = ["station_code", "month"], F.day("reading_date")
     calendar = {"month": month_of("reading_date"), "day": day}
-    rain = (
-        partitioned(days.where(F.col("variable") == RAIN).withColumns(calendar), *key)
-        .groupBy(*key)
-        .agg(by_day_of_month("value").alias("totals"))
-    )
+    rain, tasks = days.where(F.col("variable") == RAIN), tasks or bounded_task_count(days)
+    if "totals" in rain.columns:
+        rain = rain.repartition(tasks, *key)
+    else:
+        by_month = rain.withColumns(calendar).repartition(tasks, *key).groupBy(*key)
+        rain = by_month.agg(by_day_of_month("value").alias("totals"))
     listed = F.collect_list(F.struct(*records.drop("station_code").columns)).alias("records")
     months = materialize(records.withColumns(calendar).groupBy(*key).agg(listed))
     ranked = gauges.withColumnRenamed("gauge_code", "neighbour_code")
     links = months.select(*key).join(ranked, "station_code")
     best = F.get(F.filter("nearby", lambda gauge: gauge["totals"][day - 1].isNotNull()), 0)
     return (
-        with_nearby_totals(months, links, rain, bounded_task_count(days), by="gauge_rank")
+        with_nearby_totals(months, links, rain, tasks, by="gauge_rank")
         .select("station_code", "nearby", F.inline("records"))
         .withColumn("best", best)
         .select(

@@ -16,16 +16,20 @@ RETURN_YEARS = (2, 10, 50, 100)
 EULER_GAMMA = 0.5772156649
 
 
-def rating_curves(pool: DataFrame, *, min_pairs: int = 30) -> DataFrame:
-    """Fit ``flow = coefficient * stage ^ exponent`` by least squares on the logarithms."""
+def rating_curves(pool: DataFrame, *, min_pairs: int = 30, tasks: int | None = None) -> DataFrame:
+    """Fit ``flow = coefficient * stage ^ exponent`` by least squares on the logarithms.
+
+    Stages and flows are paired in so many ``tasks``, by default as the pool's size calls for.
+    """
 
     def newest(variable: str) -> Column:
         return F.max_by("value", F.when(F.col("variable") == variable, F.col("seq")))
 
     rows = filled(pool).where(F.col("variable").isin(STAGE, FLOW)).withColumn("month", month_of())
+    key = ["station_code", "month"]
+    months = rows.repartition(tasks, *key) if tasks else partitioned(rows, *key)
     pairs = (
-        partitioned(rows, "station_code", "month")
-        .groupBy("station_code", "month", "datetime")
+        months.groupBy(*key, "datetime")
         .agg(newest(STAGE).alias("stage"), newest(FLOW).alias("flow"))
         .where((F.col("stage") > 0) & (F.col("flow") > 0))
         .where(F.greatest("stage", "flow") < float("inf"))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from gaugeflow.analytics import grids, homogeneity, rain, rain_screening, river_records, rivers
 from gaugeflow.functions import times
 from gaugeflow.models.curves import rating_curves
+from gaugeflow.operators.joins import bounded_task_count
 from gaugeflow.operators.readings import current_readings
 from gaugeflow.operators.rejects import accepted
 from gaugeflow.operators.sites import station_sites
@@ -132,15 +133,20 @@ def river_model_inputs(
     """Publish each river's daily flow and nearby rain, screened and completed, with their origins.
 
     Flagged readings go to the quarantine. The rating curves and the ranks of the rain gauges are
-    those of their own jobs, which use all readings.
+    those of their own jobs, which use all current readings, flagged or not.
     """
     inputs, folder = Inputs(spark, data_dir), output_folder(spark, out_dir, "river-records")
-    screened = materialize(river_records.screened_days(inputs.pool))
-    quarantine(screened.drop("reading_date"), folder, "readings")
-    days, curves = accepted(screened), rating_curves(inputs.pool)
-    gauges = materialize(rivers.nearest_gauges(inputs.pool, inputs.stations))
-    flows = river_records.completed_flows(days, inputs.stations, curves, max_gap_days)
-    records = river_records.with_nearby_rain(flows, days, gauges)
+    readings = materialize(river_records.screened_rivers(inputs.pool))
+    rainfall = materialize(river_records.screened_rain(inputs.pool))
+    quarantine(rainfall.drop("month", "totals").unionByName(readings), folder, "readings")
+
+    # The screened tables are much smaller on disk than in memory, so the pool sizes the tasks.
+    tasks = bounded_task_count(inputs.pool)
+    days = accepted(river_records.screened_days(readings, tasks))
+    curves = rating_curves(readings.withColumn("seq", F.lit(0)), tasks=tasks)
+    gauges = materialize(rivers.nearest_gauges(rainfall, inputs.stations))
+    flows = river_records.completed_flows(days, inputs.stations, curves, max_gap_days, tasks)
+    records = river_records.with_nearby_rain(flows, accepted(rainfall), gauges, tasks)
     in_order = records.sortWithinPartitions("station_code", "reading_date")
     return publish(in_order, f"{folder}/records")
 

@@ -9,10 +9,12 @@ import pytest
 from gaugeflow.analytics.rain_screening import NeighbourRule, check_against_neighbours
 from gaugeflow.queries import sql
 from gaugeflow.queries.hydrology import rain_neighbour_check, river_model_inputs
+from gaugeflow.queries.inputs import Inputs
 from tests.helpers import (
     NAN,
     assert_rows,
     at,
+    counting,
     day,
     pool_of,
     reading,
@@ -58,6 +60,51 @@ def test_a_river_record_marks_where_each_day_comes_from(spark, tmp_path):
     assert dates == sorted(dates)
 
 
+def test_river_records_take_one_pass_for_rivers_and_one_for_rain(spark, tmp_path, monkeypatch):
+    rows = [reading(at(1), 2.0, code="R", variable="vazao"), reading(at(1), 3.0, code="G")]
+    pool, computed = counting(pool_of(spark, rows))
+    monkeypatch.setattr(Inputs, "pool", pool)
+    stations = [station("R", station_type="fluviometrica"), station("G")]
+    records = river_model_inputs(spark, write_table(tmp_path, "stations", stations))
+    assert rows_of(records) == [("R", day(1), 2, "measured", 3, "G")]
+    assert computed.value == 2 * len(rows)
+
+
+def test_curves_and_ranks_count_flagged_readings_but_no_empty_ones(
+    spark, tmp_path, without_broadcasts
+):
+    def river(variable, values, seq=2):
+        return [reading(at(n), value, seq, "R", variable) for n, value in values.items()]
+
+    # The curve needs all 30 pairs, the spike on day 15 among them.
+    stages = {n: 100.0 + n for n in range(1, 31)} | {15: 500.0}
+    flows = {n: 2 * stage for n, stage in stages.items()}
+    pool = river("vazao", flows | {32: 300.0}) + river("cota", stages | {31: 200.0})
+    pool += river("vazao", {1: 7.0}, seq=1) + river("vazao", {2: None}, seq=3)
+    # Deliberately damaged rows. G1 has no reading, so G2 to G4 take the three ranks.
+    pool += [reading(at(1), None, code="G1"), reading(None, 1.0, code="G1")]
+    pool += [reading(at(1), -2.0, code="G2"), reading(at(1), 3.0, seq=None, code="G3")]
+    pool += [reading(at(1), 4.0, code="G4"), reading(at(2), 5.0, code="G5")]
+    pool += [reading(at(1), -1.0, code=None), reading(at(1), -1.0, variable=None)]
+    pool += [reading(at(n), 1.5 - n, code="G1", variable="other") for n in (1, 2)]
+    gauges = [station(f"G{n}", -15 - n / 10) for n in range(1, 6)]
+    write_table(tmp_path, "stations", [station("R", station_type="fluviometrica"), *gauges])
+    folder = write_table(tmp_path, "observation_pool", pool * 2)
+
+    records = river_model_inputs(spark, folder, out_dir=tmp_path / "out")
+    expected = {n: (flow, "measured") for n, flow in flows.items()}
+    expected |= {15: (230, "interpolated"), 31: (400, "rated"), 32: (300, "measured")}
+    rain = dict.fromkeys(expected, (None, None)) | {1: (4, "G4")}
+    assert_rows(records, [("R", day(n), *expected[n], *rain[n]) for n in expected])
+    flagged = spark.read.parquet(f"{tmp_path}/out/quarantine/readings").drop("part")
+    assert rows_of(flagged) == [
+        ("G1", "other", at(2), "negative", -0.5),
+        ("G2", "chuva", at(1), "negative", -2),
+        ("R", "cota", at(15), "spike", 500),
+        ("R", "vazao", at(15), "spike", 1000),
+    ]
+
+
 def test_rain_is_judged_at_the_exact_limits(spark, tmp_path):
     places = {"A": (10, 5), "twin": (10, 5), "edge": (10 + AT_THE_LIMIT, 5), "origin": (0, 0)}
     places |= {"beyond": (10 - A_METRE_BEYOND, 5), "by origin": (0, 0.1)}
