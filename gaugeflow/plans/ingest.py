@@ -8,13 +8,28 @@ from pyspark.sql import DataFrame
 from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.readings import in_sortable_shares
 from gaugeflow.sources.archive import DELIVERED, Archive
+from gaugeflow.sources.folders import PartedTable
 from gaugeflow.sources.quarantine import quarantine
-from gaugeflow.sources.scratch import materialize
-from gaugeflow.sources.series_xml import failed_replies, fetch_results, kept_readings, parse_replies
+from gaugeflow.sources.scratch import materialize, temporary_folder
+from gaugeflow.sources.series_xml import (
+    failed_replies,
+    fetch_results,
+    kept_readings,
+    parse_replies,
+    per_reading,
+)
 
 POOLED = "pooled"
 LOGGED = "logged"
 
+# A scan decodes thousands of rows at once, but never more than a row group. Small groups, whose
+# size is checked after every row, keep that bounded however long the replies are.
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1 << 20,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+}
+
 
 class Progress(NamedTuple):
     """A write that has just finished: a batch's readings are ``POOLED``, or it is ``LOGGED``."""
@@ -41,9 +56,17 @@ def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> I
         share = unlogged.where(share_of(["seq"], batches) == batch)
         if share.isEmpty():
             continue
-        parsed = materialize(parse_replies(replies.join(share, "seq", "left_semi")))
-        quarantine(failed_replies(parsed), archive.folder, "replies")
+        settled = _parsed_once(replies.join(share, "seq", "left_semi"))
+        quarantine(failed_replies(settled), archive.folder, "replies")
+        parsed = per_reading(settled)
         archive.add_readings(in_sortable_shares(kept_readings(parsed)))
         yield Progress(batch, POOLED)
         archive.add_fetches(fetch_results(parsed))
         yield Progress(batch, LOGGED)
+
+
+def _parsed_once(replies: DataFrame) -> DataFrame:
+    """Parse replies into a temporary table that has one row for each."""
+    spark, settled = replies.sparkSession, parse_replies(replies, per_reply=True)
+    table = PartedTable(spark, temporary_folder(spark), settled.schema, options=_SMALL_ROW_GROUPS)
+    return table.append(settled)

@@ -35,12 +35,13 @@ _REPLY = [*SERIES_REPLIES.names, "reject_reason"]
 _LAST_DATE = "9999-12-31"
 
 
-def parse_replies(replies: DataFrame) -> DataFrame:
+def parse_replies(replies: DataFrame, *, per_reply: bool = False) -> DataFrame:
     """One row per reply and ``datetime``, with the last readable ``value`` given for it.
 
     A reply without readings yields one row with a null ``datetime``, which only stands for it. For
     a failed reply that row has the ``reject_reason``, and it alone keeps its ``payload``. Copies of
     a reply count once. Each reply is settled where it is read, so one row per reply is shuffled.
+    ``per_reply`` gives those rows instead, each with its list of ``readings``; see `per_reading`.
     """
     candidates = _daily_candidates(replies).unionByName(_telemetry_candidates(replies))
 
@@ -54,14 +55,18 @@ def parse_replies(replies: DataFrame) -> DataFrame:
         return ~reading["datetime"].eqNullSafe(F.get("in_order", place + 1)["datetime"])
 
     in_order = F.sort_array(F.transform(F.filter("candidates", is_readable), numbered))
-    return (
+    settled = (
         candidates.select(*_REPLY, in_order.alias("in_order"))
         .select(*_REPLY, F.filter("in_order", is_last).alias("readings"))
         .groupBy(*_REPLY)
         .agg(F.max("readings").alias("readings"))
-        .select(*_REPLY, F.inline_outer("readings"))
-        .drop("position")
     )
+    return settled if per_reply else per_reading(settled)
+
+
+def per_reading(settled: DataFrame) -> DataFrame:
+    """The usual rows of `parse_replies`, from those that it gives ``per_reply``."""
+    return settled.select(*_REPLY, F.inline_outer("readings")).drop("position")
 
 
 def as_parsed(answers: DataFrame) -> DataFrame:
