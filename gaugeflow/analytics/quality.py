reading_gaps: shuffle readings once, then only runs of equal intervals

Symptom: reading_gaps wrote 561 MB of shuffle and read 712 MB for a pool of 51 MB.
Evidence: Every reading was shuffled three times: to drop repeats (140 MB), to find the one before it (151 MB, read twice) and to meet its series' step (253 MB).
Fix: One shuffle into equally full ranges, which spread a busy series, drops repeats and folds consecutive equal intervals into runs. Only runs are stitched, counted and joined, and only outages are unfolded again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 1354 -> 432 s, shuffle 6.47 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.01 GB, longest task 13 -> 5 s, peak JVM execution memory of a task 705 -> 134 MB; at 6 GB of input CPU 6646 -> 1643 s, shuffle 38.96 -> 9.17 GB, spill 0.00 -> 0.01 GB, read 6.26 -> 5.94 GB, longest task 14 -> 9 s, peak JVM execution memory of a task 705 -> 638 MB; with hot keys, at 1 GB of input CPU 1199 -> 486 s, shuffle 6.48 -> 1.55 GB, spill 0.00 -> 0.00 GB, read 1.14 -> 1.01 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 705 -> 101 MB.

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from gaugeflow.functions.aggregates import count_distinct_small
 from gaugeflow.functions.times import date_of, month_of, whole_seconds
 from gaugeflow.operators.joins import lookup
+from gaugeflow.operators.layout import drawn, in_even_ranges
 from gaugeflow.operators.readings import current_readings, filled, is_plausible
 from gaugeflow.operators.sequences import first_per_group, time_block, with_neighbours
 from gaugeflow.schemas import READING, SERIES
@@ -20,6 +21,7 @@ def completeness_by_month(pool: DataFrame) -> DataFrame:
     """Readings and days with data in every month of each series' extent, empty months included."""
     months = (
         _reading_times(pool)
+        .distinct()
         .groupBy(*SERIES, month_of().alias("month"))
         .agg(
             F.count("*").alias("readings"),
@@ -62,28 +64,36 @@ def completeness_by_month(pool: DataFrame) -> DataFrame:
 
 
 def outages(pool: DataFrame) -> DataFrame:
-    """The intervals between readings that exceed the series' most frequent one."""
+    """The intervals between readings that exceed the series' most frequent one.
 
-    def with_previous(times: DataFrame, window: WindowSpec) -> DataFrame:
-        return times.withColumn("last_before", F.lag("datetime").over(window))
+    The readings are shuffled once. From there on, consecutive equal intervals travel as one run,
+    and only the runs that turn out to be outages are taken apart again.
+    """
+
+    def with_previous(ends: DataFrame, window: WindowSpec) -> DataFrame:
+        return ends.withColumn("start", F.lag("datetime").over(window))
 
-    times = with_neighbours(
-        _reading_times(pool), SERIES, "datetime", time_block(), reach=1, derive=with_previous
+    ends = with_neighbours(
+        _run_ends(pool), SERIES, "datetime", time_block(), reach=1, derive=with_previous
     )
-    intervals = materialize(
-        times.where(F.col("last_before").isNotNull()).select(
+    start, end, count = F.col("start"), F.col("datetime"), F.col("intervals")
+    length = (end - start) / count
+    gap = whole_seconds(start, start + length)
+    runs = materialize(ends.where(start.isNotNull()))
+    lengths = runs.groupBy(*SERIES, gap.alias("step_seconds")).agg(F.sum(count).alias("count"))
+    steps = first_per_group(lengths, SERIES, F.desc("count"), "step_seconds")
+    return (
+        lookup(runs, steps.select(*SERIES, "step_seconds"), SERIES, spread_by=["datetime"])
+        .where(gap > F.col("step_seconds"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), count)))
+        .select(
             *SERIES,
-            "last_before",
-            F.col("datetime").alias("first_after"),
-            whole_seconds(F.col("last_before"), F.col("datetime")).alias("gap_seconds"),
+            (start + length * (F.col("number") - 1)).alias("last_before"),
+            (start + length * F.col("number")).alias("first_after"),
+            gap.alias("gap_seconds"),
+            "step_seconds",
         )
     )
-    lengths = intervals.groupBy(*SERIES, F.col("gap_seconds").alias("step_seconds")).count()
-    steps = first_per_group(lengths, SERIES, F.desc("count"), "step_seconds")
-    paced = lookup(
-        intervals, steps.select(*SERIES, "step_seconds"), SERIES, spread_by=["first_after"]
-    )
-    return paced.where(F.col("gap_seconds") > F.col("step_seconds"))
 
 
 def flag_readings(
@@ -140,4 +150,25 @@ def flag_readings(
 
 
 def _reading_times(pool: DataFrame) -> DataFrame:
-    return filled(pool).select(*READING).distinct()
+    """The series and time of every pool row that has a value, repeats included."""
+    return filled(pool).select(*READING)
+
+
+def _run_ends(pool: DataFrame) -> DataFrame:
+    """The times at which a series changes pace, each so many equal ``intervals`` after the last.
+
+    The work is cut into equally full ranges, so that a busy or often refetched series runs on over
+    several tasks. A series' first and last time in each range count as ends too.
+    """
+    times, time, place = _reading_times(pool), F.col("datetime"), F.col("place")
+    in_range = Window.partitionBy(*SERIES, "_range").orderBy(time)
+    previous, following = F.lag(time).over(in_range), F.lead(time).over(in_range)
+    keeps_pace = time - previous == following - time
+    return (
+        in_even_ranges(times, drawn(times), READING)
+        .withColumn("is_repeat", previous.eqNullSafe(time))
+        .where(~F.col("is_repeat"))
+        .withColumns({"place": F.row_number().over(in_range), "keeps_pace": keeps_pace})
+        .where(~F.col("keeps_pace").eqNullSafe(True))
+        .select(*READING, (place - F.lag(place, 1, 0).over(in_range)).alias("intervals"))
+    )
