@@ -3,7 +3,8 @@
 from collections.abc import Iterator
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
+from pyspark.sql import functions as F
 
 from gaugeflow.operators.joins import share_of
 from gaugeflow.operators.readings import in_sortable_shares
@@ -51,11 +52,11 @@ def ingest_stepwise(archive: Archive, replies: DataFrame, batches: int = 1) -> I
     the archive's own collector numbered say nothing about a reply with the same number.
     """
     offered, logged = (rows.select("seq").distinct() for rows in (replies, archive.log(DELIVERED)))
-    unlogged = materialize(offered.join(logged, "seq", "left_anti"))
-    for batch in range(batches):
-        share = unlogged.where(share_of(["seq"], batches) == batch)
-        if share.isEmpty():
-            continue
+    batch_of, waiting = share_of(["seq"], batches), Observation()
+    unlogged = offered.join(logged, "seq", "left_anti")
+    unlogged = materialize(unlogged.observe(waiting, F.collect_set(batch_of).alias("batches")))
+    for batch in sorted(waiting.get["batches"]):
+        share = unlogged.where(batch_of == batch)
         settled = _parsed_once(replies.join(share, "seq", "left_semi"))
         quarantine(failed_replies(settled), archive.folder, "replies")
         parsed = per_reading(settled)

@@ -53,6 +53,22 @@ def test_long_replies_are_read_back_a_few_at_a_time(spark, tmp_path, parsed_row_
     assert sum(parsed_row_groups()) == 6 and max(parsed_row_groups()) <= 3
 
 
+def test_batches_without_a_reply_cost_no_job(spark, tmp_path):
+    context, replies = spark.sparkContext, replies_of(spark, [hourly(1, 2)])
+
+    def jobs_for(batches):
+        folder = str(tmp_path / str(batches))
+        context.setLocalProperty("spark.jobGroup.id", folder)
+        try:
+            assert ingest(Archive(spark, folder), replies, batches) == 1
+        finally:
+            context.setLocalProperty("spark.jobGroup.id", None)
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        return len(context.statusTracker().getJobIdsForGroup(folder))
+
+    assert jobs_for(20) == jobs_for(2) > 0
+
+
 def test_odd_replies_reach_the_pool_the_log_and_the_quarantine_once(spark, tmp_path):
     month = month_record(DataHora=day(1), Chuva01=1, Chuva02=2, Chuva03="x")
     rows = [reply(1, month), reply(2, month, code=None), reply(3, month, start_date=day(9))]
